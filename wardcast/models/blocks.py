@@ -1,0 +1,126 @@
+"""Training data as cached partitions of bounded size, and the one operation that learners need on it.
+
+Every learner here is a short series of passes. In a pass each task works on its own block of stays,
+and Spark adds up the small arrays that the tasks return. All fits of a search share each pass, so
+185 fits take about as many Spark jobs as three. Tasks keep no state between passes: a block that is
+lost with its executor is simply computed again.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wardcast.functions.numeric import shuffled
+from wardcast.models.predictors import as_matrix
+from wardcast.settings import SEED
+
+BLOCK_ROWS = 16_384
+MIN_BLOCKS = 4
+MIN_BLOCK_ROWS = 64
+FAN_IN = 16
+PARTIAL_SCHEMA = "job bigint, item bigint, part bigint, amounts binary"
+
+
+class Holdout(NamedTuple):
+    """The fold that a fit must not see."""
+
+    column: str
+    fold: int
+
+
+class Fit(NamedTuple):
+    """One model to fit: a learner's settings, on all rows or on all but one fold."""
+
+    settings: Any
+    holdout: Holdout | None = None
+
+
+class Block(NamedTuple):
+    """The rows of block ``number`` that one fit may see, in the order of their keys."""
+
+    number: int
+    inputs: np.ndarray
+    labels: np.ndarray
+
+
+class TrainingBlocks:
+    """Rows with ``stay_id``, a 0/1 ``label``, ``input_values`` and fold columns, dealt at random into blocks.
+
+    Use it in a ``with`` statement, which caches the blocks and releases them. The blocks depend only
+    on the rows, never on the cluster, so a fit is the same wherever it runs. While there are fewer
+    blocks than cores, each is held by several tasks, which share the fits of a pass between them.
+    """
+
+    def __init__(self, examples: DataFrame, width: int, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS):
+        self.examples, self.width, self.block_rows = examples, width, block_rows
+        folds = sorted({fit.holdout.column for fit in fits if fit.holdout})
+        self._cells = examples.groupBy("label", *folds).count().collect()
+        n_rows = sum(cell["count"] for cell in self._cells)
+        self.n_blocks = max(math.ceil(n_rows / block_rows), min(MIN_BLOCKS, n_rows // MIN_BLOCK_ROWS), 1)
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        self._lanes = max(1, min(len(fits), cores // self.n_blocks))
+        first_task = f"CAST(pmod({shuffled('stay_id', SEED, 'block')}, {self.n_blocks}) AS INT) * {self._lanes}"
+        tasks = f"explode(sequence({first_task}, {first_task} + {self._lanes - 1})) AS task"
+        dealt = examples.selectExpr("stay_id", "label", "input_values", *folds, tasks)
+        self._blocks = dealt.repartitionById(self.n_blocks * self._lanes, "task").sortWithinPartitions("stay_id")
+
+    def __enter__(self) -> Self:
+        self._blocks.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._blocks.unpersist()
+
+    def class_counts(self, holdout: Holdout | None) -> np.ndarray:
+        """The numbers of negatives and of positives that a fit sees."""
+        seen = [cell for cell in self._cells if holdout is None or cell[holdout.column] != holdout.fold]
+        return np.array([sum(cell["count"] for cell in seen if cell.label == label) for label in (0, 1)])
+
+    def balanced_weights(self, holdout: Holdout | None) -> np.ndarray:
+        """The weight of a negative and of a positive that gives each class half of the total."""
+        counts = self.class_counts(holdout)
+        return counts.sum() / (2 * counts)
+
+    def sum[S](
+        self, work: Callable[[Block, S], Iterable[tuple[int, np.ndarray]]], jobs: Sequence[tuple[Holdout | None, S]]
+    ) -> list[dict[int, np.ndarray]]:
+        """One pass. Per job, call ``work`` with its state on every block, and add up the arrays by item."""
+        lanes = self._lanes
+
+        def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := [batch for batch in batches if len(batch)]):
+                return
+            rows = pa.concat_batches(batches)
+            number, lane = divmod(rows["task"][0].as_py(), lanes)
+            inputs, labels = as_matrix(rows["input_values"]), rows["label"].to_numpy()
+            for job in range(lane, len(jobs), lanes):
+                holdout, state = jobs[job]
+                seen = rows[holdout.column].to_numpy() != holdout.fold if holdout else slice(None)
+                block = Block(number, inputs[seen], labels[seen])
+                if len(block.labels) and (found := list(work(block, state))):
+                    yield pa.RecordBatch.from_pylist([_partial(job, item, number, array) for item, array in found])
+
+        partials, n_parts = self._blocks.mapInArrow(on_task, PARTIAL_SCHEMA), self.n_blocks
+        while n_parts > FAN_IN:
+            merged = partials.selectExpr("job", "item", f"part div {FAN_IN} AS merged", "part", "amounts")
+            partials = merged.groupBy("job", "item", "merged").applyInArrow(_merge_partials, PARTIAL_SCHEMA)
+            n_parts = math.ceil(n_parts / FAN_IN)
+
+        totals = [{} for _ in jobs]
+        for job, item, _, amounts in sorted(partials.collect(), key=lambda partial: partial.part):
+            totals[job][item] = totals[job].get(item, 0.0) + np.frombuffer(amounts)
+        return totals
+
+
+def _partial(job: int, item: int, part: int, amounts: np.ndarray) -> dict:
+    return {"job": job, "item": item, "part": part, "amounts": amounts.astype(np.float64).tobytes()}
+
+
+def _merge_partials(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
+    """Add up at most ``FAN_IN`` arrays, in a fixed order so that rounding is the same on every run."""
+    total = sum(np.frombuffer(amounts) for amounts in partials.sort_by("part")["amounts"].to_pylist())
+    return pa.Table.from_pylist([_partial(*(value.as_py() for value in key), total)])

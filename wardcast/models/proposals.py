@@ -1,0 +1,91 @@
+"""How one block proposes the splits of a tree. What the leaves predict is measured on all blocks afterwards."""
+
+from typing import NamedTuple, Self
+
+import numpy as np
+
+BINS = 32
+MIN_GAIN = 1e-9
+NODE_FIELDS = 6
+LEAF = np.array([[-1.0, 0, 0, 0, 0, 0]])
+
+
+class Binned(NamedTuple):
+    """A block's inputs as quantile bins: code k holds the values above edge k - 1 and up to edge k."""
+
+    codes: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, inputs: np.ndarray) -> Self:
+        """Bin a non-empty rows-by-features matrix."""
+        edges = np.sort(inputs, axis=0)[np.arange(BINS - 1) * len(inputs) // (BINS - 1)].T
+        return cls(np.column_stack([own.searchsorted(column) for own, column in zip(edges, inputs.T)]), edges)
+
+
+def tree_random(seed: int, tree: int, block: int) -> np.random.Generator:
+    """The generator that draws a tree's rows from a block: the same in every pass and every retry."""
+    return np.random.default_rng([seed, tree, block])
+
+
+def propose_tree(
+    binned: Binned,
+    target: np.ndarray,
+    weight: np.ndarray,
+    *,
+    max_depth: int,
+    min_rows: int = 0,
+    min_weight: float = 0.0,
+    l2: float = 0.0,
+    features_per_split: tuple[int, np.random.Generator] | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split greedily, level by level, to raise the sum over leaves of ``target^2 / (weight + l2)``.
+
+    ``target`` is already weighted. Returns the nodes, laid out for ``TreeEnsemble.of``, and each row's leaf.
+    """
+    codes, n_features = binned.codes, binned.codes.shape[1]
+    rows, slot = np.arange(len(codes)), np.zeros(len(codes), dtype=np.intp)
+    leaf, levels, n_nodes = slot.copy(), [LEAF.copy()], 1
+    while len(levels) <= max_depth and (width := len(levels[-1])):
+        if features_per_split:
+            n_tried, random = features_per_split
+            tried = random.random((width, n_features)).argpartition(n_tried - 1)[:, :n_tried]
+            seen = codes[rows[:, None], tried[slot]]
+        else:
+            n_tried, tried, seen = n_features, np.broadcast_to(np.arange(n_features), (width, n_features)), codes[rows]
+        cells = (seen + np.arange(n_tried) * BINS + slot[:, None] * (n_tried * BINS)).ravel()
+
+        def sides(amount: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+            """Per node, tried feature and bin: the sum of ``amount`` left and right of a cut after the bin."""
+            repeated = None if amount is None else amount[rows].repeat(n_tried)
+            left = np.bincount(cells, repeated, width * n_tried * BINS).reshape(width, n_tried, BINS).cumsum(axis=2)
+            return left.reshape(width, -1), (left[..., -1:] - left).reshape(width, -1)
+
+        (target_left, target_right), (weight_left, weight_right) = sides(target), sides(weight)
+        allowed = np.minimum(weight_left, weight_right) > min_weight
+        if min_rows > 1:
+            allowed &= np.minimum(*sides(None)) >= min_rows
+        floor = l2 + np.finfo(float).tiny
+        fit = target_left**2 / (weight_left + floor) + target_right**2 / (weight_right + floor)
+        unsplit = fit[:, -1].copy()
+        fit *= allowed
+        best = fit.argmax(axis=1)
+        splits = fit[np.arange(width), best] > unsplit + MIN_GAIN
+        feature, cut = tried[np.arange(width), best // BINS], best % BINS
+
+        left_slot = 2 * (splits.cumsum() - 1)
+        left_child = n_nodes + left_slot[splits]
+        levels[-1][splits, :4] = np.column_stack(
+            [feature[splits], binned.edges[feature[splits], cut[splits]], left_child, left_child + 1]
+        )
+        rows, slot = rows[splits[slot]], slot[splits[slot]]
+        slot = left_slot[slot] + (codes[rows, feature[slot]] > cut[slot])
+        leaf[rows] = n_nodes + slot
+        levels.append(LEAF.repeat(2 * len(left_child), axis=0))
+        n_nodes += len(levels[-1])
+    return np.concatenate(levels), leaf
+
+
+def proposed_trees(found: dict[int, np.ndarray], numbers: range) -> list[np.ndarray]:
+    """The trees with these numbers from the results of a pass; a block without rows proposes a single leaf."""
+    return [found.get(number, LEAF).reshape(-1, NODE_FIELDS) for number in numbers]
