@@ -98,3 +98,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             np.testing.assert_array_equal(got, wanted, err_msg=name)
+
+
+def pairwise_auc(scores, outcomes) -> float:
+    """The share of positive-negative pairs in which the positive scores higher, ties counting half."""
+    scores, outcomes = np.asarray(scores), np.asarray(outcomes)
+    negatives, positives = np.sort(scores[outcomes == 0]), scores[outcomes == 1]
+    beaten = negatives.searchsorted(positives, "left") + negatives.searchsorted(positives, "right")
+    return beaten.mean() / (2 * len(negatives))

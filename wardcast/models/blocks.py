@@ -38,6 +38,11 @@ class Fit(NamedTuple):
     settings: Any
     holdout: Holdout | None = None
 
+    @property
+    def rows(self) -> str:
+        """The condition that selects the rows that this fit may see."""
+        return f"{self.holdout.column} != {self.holdout.fold}" if self.holdout else "true"
+
 
 class Block(NamedTuple):
     """The rows of block ``number`` that one fit may see, in the order of their keys."""

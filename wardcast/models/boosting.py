@@ -27,7 +27,10 @@ LEAF_SUMS = -1
 
 @dataclass(frozen=True)
 class Boosted:
-    """Each tree sees ``row_share`` of the rows. Positives are weighted up to match the negatives."""
+    """Each tree sees ``row_share`` of the rows. Positives are weighted up to match the negatives.
+
+    With ``global_splits``, MLlib chooses every split on all rows, at one pass per tree and level.
+    """
 
     family: ClassVar[str] = "boosted"
     n_trees: int = 400
@@ -35,6 +38,7 @@ class Boosted:
     learning_rate: float = 0.05
     row_share: float = 0.85
     seed: int = SEED
+    global_splits: bool = False
 
 
 class _Progress(NamedTuple):

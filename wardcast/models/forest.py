@@ -21,13 +21,17 @@ from wardcast.settings import SEED
 
 @dataclass(frozen=True)
 class Forest:
-    """Each split tries the square root of the number of inputs. A ``max_depth`` of None is unlimited."""
+    """Each split tries the square root of the number of inputs. A ``max_depth`` of None is unlimited.
+
+    With ``global_splits``, MLlib chooses every split on all rows, at one pass or more per level.
+    """
 
     family: ClassVar[str] = "forest"
     n_trees: int = 200
     max_depth: int | None = 8
     min_leaf: int = 10
     seed: int = SEED
+    global_splits: bool = False
 
 
 def _propose(block: Block, state: tuple[Forest, np.ndarray, int]) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,6 +1,7 @@
 """From a training set to fitted models: split, folds, imputation, and the choice of learner."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from wardcast.models.blocks import BLOCK_ROWS, Fit, TrainingBlocks
 from wardcast.models.boosting import Boosted, fit_boosted
 from wardcast.models.forest import Forest, fit_forests
 from wardcast.models.logistic import Logistic, fit_logistic
+from wardcast.models.mllib import fit_with_mllib
 from wardcast.models.predictors import Predictor, RiskModel
 from wardcast.operators.audits import require_separate_patients
 from wardcast.operators.imputation import InputSpec, fit_imputation, model_inputs
@@ -20,9 +22,7 @@ from wardcast.settings import SEED
 from wardcast.sources.scratch import materialize
 
 type Settings = Logistic | Forest | Boosted
-
-LEARNERS = {Logistic.family: fit_logistic, Forest.family: fit_forests, Boosted.family: fit_boosted}
-FAMILIES = tuple(LEARNERS)
+type Learner = Callable[[TrainingBlocks, Sequence[Fit]], Sequence[Predictor]]
 
 # The models of one pass travel to every task, so together they may have at most this many nodes.
 NODES_PER_PASS = 10_000_000
@@ -43,9 +43,9 @@ class Examples:
 
     @classmethod
     def of(cls, stays: DataFrame, folds: Mapping[str, int] | None = None) -> "Examples":
-        """Impute feature rows that have ``label``, ``split`` and fold columns, with the medians of 'train'."""
+        """Impute a packed matrix that has ``label``, ``split`` and fold columns, with the medians of 'train'."""
         folds = dict(folds or {})
-        inputs = fit_imputation(stays.where("split = 'train'").drop("label", *folds))
+        inputs = fit_imputation(stays.where("split = 'train'"))
         rows = materialize(spread(model_inputs(stays, inputs, ("stay_id", "label", "split", *folds)), "stay_id"))
         counts = {(split, label): n for split, label, n in rows.groupBy("split", "label").count().collect()}
         return cls(rows, inputs, folds, counts)
@@ -108,19 +108,27 @@ def in_batches(candidates: Sequence[Settings], examples: Examples, copies: int)
     yield batch
 
 
+def _learner_for(settings: Settings) -> Learner:
+    if isinstance(settings, Logistic):
+        return fit_logistic
+    if settings.global_splits:
+        return fit_with_mllib
+    return fit_forests if isinstance(settings, Forest) else fit_boosted
+
+
 def fit_predictors(examples: Examples, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS) -> list[Predictor]:
     """Fit many models on the train rows. Those of one family share every pass over the data."""
     with TrainingBlocks(examples.train, len(examples.inputs.features), fits, block_rows) as blocks:
         if any(blocks.class_counts(fit.holdout).min() == 0 for fit in fits):
             raise NotEnoughData("a model cannot be fitted without training stays of both classes")
 
-        def fit_family(family: str) -> dict[Fit, Predictor]:
-            own = [fit for fit in fits if fit.settings.family == family]
-            return dict(zip(own, LEARNERS[family](blocks, own)))
+        def run(learner: Learner) -> dict[Fit, Predictor]:
+            own = [fit for fit in fits if _learner_for(fit.settings) is learner]
+            return dict(zip(own, learner(blocks, own)))
 
-        families = dict.fromkeys(fit.settings.family for fit in fits)
-        fitted = dict(zip(families, map_concurrently(examples.rows.sparkSession, fit_family, families)))
-    return [fitted[fit.settings.family][fit] for fit in fits]
+        learners = dict.fromkeys(_learner_for(fit.settings) for fit in fits)
+        fitted = ChainMap(*map_concurrently(examples.rows.sparkSession, run, learners))
+    return [fitted[fit] for fit in fits]
 
 
 def fit_model(examples: Examples, settings: Settings) -> RiskModel:

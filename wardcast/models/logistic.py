@@ -68,10 +68,9 @@ def _loss_derivatives(block: Block, state: tuple[LinearPredictor, np.ndarray]) -
 
 def fit_logistic(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[LinearPredictor]:
     """Fit all models to their unique minimum, each with the scaling and class weights of its own rows."""
-    holdouts = list(dict.fromkeys(fit.holdout for fit in fits))
-    subsets = [f"{holdout.column} != {holdout.fold}" if holdout else "true" for holdout in holdouts]
-    scalings = dict(zip(holdouts, fit_scalings(blocks.examples, blocks.width, subsets)))
-    descents = [_Descent(fit, scalings[fit.holdout], blocks.balanced_weights(fit.holdout)) for fit in fits]
+    subsets = list(dict.fromkeys(fit.rows for fit in fits))
+    scalings = dict(zip(subsets, fit_scalings(blocks.examples, blocks.width, subsets)))
+    descents = [_Descent(fit, scalings[fit.rows], blocks.balanced_weights(fit.holdout)) for fit in fits]
 
     while running := [descent for descent in descents if descent.is_running]:
         jobs = [(descent.fit.holdout, (descent.predictor(), descent.class_weights)) for descent in running]

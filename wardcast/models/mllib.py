@@ -1,0 +1,59 @@
+"""Forests and boosted trees grown by MLlib, brought into this library's form to be stored and explained."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from wardcast.functions.sql import array_of
+from wardcast.models.blocks import Fit, TrainingBlocks
+from wardcast.models.boosting import Boosted
+from wardcast.models.forest import Forest
+from wardcast.models.predictors import TreeEnsemble
+from wardcast.session import map_concurrently
+from wardcast.sources.files import child, remove_at_exit
+from wardcast.sources.scratch import new_folder
+
+MLLIB_MAX_DEPTH = 30
+
+
+def _estimator(settings: Forest | Boosted) -> Estimator:
+    shared = {"maxDepth": settings.max_depth or MLLIB_MAX_DEPTH, "seed": settings.seed, "weightCol": "weight"}
+    if isinstance(settings, Boosted):
+        steps = {"maxIter": settings.n_trees, "stepSize": settings.learning_rate}
+        return GBTClassifier(subsamplingRate=settings.row_share, **steps, **shared)
+    # On a 0/1 label the regressor splits as the classifier does, but keeps leaves that agree only in their vote.
+    sizes = {"numTrees": settings.n_trees, "minInstancesPerNode": settings.min_leaf}
+    return RandomForestRegressor(featureSubsetStrategy="sqrt", **sizes, **shared)
+
+
+def as_ensemble(spark: SparkSession, model: Model, kind: str) -> TreeEnsemble:
+    """The trees of an MLlib model, read from its saved form, which unlike its Python API shows their covers."""
+    folder = new_folder(spark, "mllib")
+    model.save(folder)
+    remove_at_exit(spark, folder)
+    # MLlib's boosted trees add up to half the log-odds.
+    scale = f"2 * {array_of(model.treeWeights, 'double')}[treeID]" if kind == "boosted" else "1"
+    fields = "split.featureIndex, get(split.leftCategoriesOrThreshold, 0), leftChild, rightChild, impurityStats[0]"
+    saved = spark.read.parquet(child(folder, "data")).selectExpr("treeID", "nodeData.*")
+    nodes = saved.selectExpr("treeID", "id", f"array({fields}, {scale} * prediction) AS node").toArrow()
+    nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    rows = np.nan_to_num(np.array(nodes["node"].to_pylist(), dtype=float))
+    return TreeEnsemble.of(kind, np.split(rows, np.flatnonzero(nodes["id"].to_numpy() == 0))[1:])
+
+
+def fit_with_mllib(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[TreeEnsemble]:
+    """Fit each model on its own, several at a time, with both classes weighing the same."""
+    spark = blocks.examples.sparkSession
+
+    def run(fit: Fit) -> TreeEnsemble:
+        weight = F.expr(f"{array_of(blocks.balanced_weights(fit.holdout), 'double')}[label] AS weight")
+        rows = blocks.examples.where(fit.rows).select(array_to_vector("input_values").alias("features"), "label", weight)
+        return as_ensemble(spark, _estimator(fit.settings).fit(rows), fit.settings.family)
+
+    return map_concurrently(spark, run, fits)

@@ -39,7 +39,16 @@ def offending_rows(violations: DataFrame) -> list[dict]:
     return [row.asDict() for row in violations.orderBy(*violations.columns).take(SAMPLE_ROWS)]
 
 
-def place_readings(readings: DataFrame, cohort: DataFrame, key: str, hours: int, slack: float = SLACK_HOURS):
+def outermost_readings(readings: DataFrame, key: str) -> DataFrame:
+    """Each key's first and last chart time. If these pass the window check all do, so only they need a join."""
+    require_columns(readings.columns, (key, "charttime"), "the extract")
+    ends = summarize(readings, [key], "array_distinct(array(min(charttime), max(charttime))) AS ends")
+    return ends.selectExpr(key, "explode_outer(ends) AS charttime")
+
+
+def place_readings(
+    readings: DataFrame, cohort: DataFrame, key: str, hours: int, slack: float = SLACK_HOURS
+) -> DataFrame:
     """Every reading with its stay's ``intime``, its ``offset_hours`` and its ``fault``, if it has one.
 
     The faults are 'unmapped' (no cohort stay), 'ambiguous' (several starts), 'before' and 'after'.
@@ -82,7 +91,7 @@ def reading_violation_sample(placed: DataFrame, key: str) -> DataFrame:
 
 def require_reading_window(readings: DataFrame, cohort: DataFrame, hours: int) -> None:
     """Raise if a reading belongs to no cohort stay or lies outside its stay's first ``hours``."""
-    placed = place_readings(readings, cohort, "stay_id", hours, slack=0.0)
+    placed = place_readings(outermost_readings(readings, "stay_id"), cohort, "stay_id", hours, slack=0.0)
     if offenders := offending_rows(placed.where("fault IS NOT NULL")):
         raise LeakageError(f"readings lie outside the cohort or its first {hours} hours, such as {offenders}")
 

@@ -1,10 +1,16 @@
-"""The feature matrix: one wide, label-free row per cohort stay."""
+"""The feature matrix: one label-free row per cohort stay.
+
+The matrix is stored wide, with a column per predictor, and computed with in packed form, where the
+one array ``predictors`` holds them all and carries their names as column metadata. Plans over
+hundreds of columns are slow to optimise, and generate methods too long for the JVM to compile.
+"""
 
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from wardcast.clinical import CATEGORICAL_COLUMNS, ID_COLUMNS, LABEL_COLUMNS, PLACEHOLDER_FEATURE, STATISTICS
@@ -15,6 +21,7 @@ from wardcast.sources.tables import collect_bounded
 
 type Levels = Mapping[str, Sequence[str]]
 
+PREDICTORS = "predictors"
 MAX_LEVELS = 2_000
 TWIN_SUFFIX = re.compile(r"~\d+\Z")
 
@@ -38,44 +45,62 @@ def feature_of(column: str) -> str:
     return TWIN_SUFFIX.sub("", column)
 
 
-def predictor_columns(matrix: DataFrame) -> dict[str, str]:
-    """Each predictor and its column: all numeric and boolean columns that are neither ids nor labels."""
-    return {
-        feature_of(field.name): field.name
-        for field in matrix.schema
+def _packed(frame: DataFrame, keep: Iterable[str], values: str, types: Mapping[str, str]) -> DataFrame:
+    """``keep`` and the array ``values``, whose predictors have the given names and stored types."""
+    described = {"features": list(types), "types": list(types.values())}
+    return frame.select(*keep, F.expr(f"CAST({values} AS ARRAY<DOUBLE>)").alias(PREDICTORS, metadata=described))
+
+
+def predictor_names(matrix: DataFrame) -> list[str]:
+    """The predictors of a packed matrix, in the order of its array."""
+    return matrix.schema[PREDICTORS].metadata["features"]
+
+
+def pack_predictors(wide: DataFrame) -> DataFrame:
+    """Pack every numeric or boolean column that is neither an id nor a label. NaN becomes null."""
+    fields = [
+        field
+        for field in wide.schema
         if field.name not in ID_COLUMNS + LABEL_COLUMNS and isinstance(field.dataType, NumericType | BooleanType)
-    }
+    ]
+    values = ", ".join(f"nanvl(double({quoted(field.name)}), NULL)" for field in fields)
+    types = {feature_of(field.name): field.dataType.simpleString() for field in fields}
+    return _packed(wide, (quoted(field.name) for field in wide.schema if field not in fields), f"array({values})", types)
+
+
+def unpack_predictors(matrix: DataFrame) -> DataFrame:
+    """The wide form of a packed matrix."""
+    described = matrix.schema[PREDICTORS].metadata
+    columns = enumerate(zip(column_names(described["features"]), described["types"]))
+    unpacked = (f"CAST({PREDICTORS}[{at}] AS {kind}) AS {quoted(name)}" for at, (name, kind) in columns)
+    return matrix.selectExpr(f"* EXCEPT ({PREDICTORS})", *unpacked)
 
 
 def category_levels(demographics: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> Levels:
-    """The sorted distinct non-null values of each column, found in one pass. Each becomes a column."""
+    """The sorted distinct non-null values of each column, found in one pass. Each becomes a predictor."""
     pairs = demographics.unpivot([], list(columns), "column", "level").where("level IS NOT NULL").distinct()
     found = collect_bounded(pairs, MAX_LEVELS, "category levels")
     return {column: sorted(row.level for row in found if row.column == column) for column in columns}
 
 
-def _indicators(levels: Levels) -> list[str]:
-    encoded = {f"{column}_{level}": binary_encoded(column, level) for column in levels for level in levels[column]}
-    return [f"{value} AS {quoted(name)}" for name, value in zip(column_names(encoded), encoded.values())]
+def _indicators(levels: Levels) -> dict[str, str]:
+    return {f"{column}_{level}": binary_encoded(column, level) for column in levels for level in levels[column]}
 
 
-def one_hot(frame: DataFrame, levels: Levels) -> DataFrame:
-    """Replace each categorical column by a 0/1 column per level. Null or an unlisted level sets none."""
-    return frame.selectExpr(*(quoted(name) for name in frame.columns if name not in levels), *_indicators(levels))
+def one_hot(frame: DataFrame, levels: Levels, keep: Sequence[str] = ("stay_id",)) -> DataFrame:
+    """A packed matrix with a 0/1 predictor COLUMN_LEVEL per level. Null or an unlisted level sets none."""
+    indicators = _indicators(levels)
+    return _packed(frame, keep, f"array({', '.join(indicators.values())})", dict.fromkeys(indicators, "bigint"))
 
 
 def pivot_signals(stats: DataFrame, signals: Sequence[Signal]) -> DataFrame:
-    """``signal_stats`` as one row per stay, with a double column SIGNAL_STAT for every listed signal."""
-    values = ", ".join(f"CAST(value_{statistic} AS DOUBLE)" for statistic in STATISTICS)
+    """``signal_stats`` as a packed matrix, with a predictor SIGNAL_STAT for every listed signal."""
+    values = ", ".join(f"double(value_{statistic})" for statistic in STATISTICS)
     by_signal = f"map_from_entries(collect_list(struct(feature_name, array({values})))) AS by_signal"
-    return summarize(stats, ["stay_id"], by_signal).selectExpr(
-        "stay_id",
-        *(
-            f"by_signal[{literal(signal.feature_name)}][{at}] AS {quoted(f'{signal.feature_name}_{statistic}')}"
-            for signal in signals
-            for at, statistic in enumerate(STATISTICS)
-        ),
-    )
+    unmeasured = array_of([None] * len(STATISTICS), "double")
+    blocks = ", ".join(f"coalesce(by_signal[{literal(signal.feature_name)}], {unmeasured})" for signal in signals)
+    types = {f"{signal.feature_name}_{statistic}": "double" for signal in signals for statistic in STATISTICS}
+    return _packed(summarize(stats, ["stay_id"], by_signal), ["stay_id"], f"concat({blocks or 'array()'})", types)
 
 
 def assemble_blocks(cohort: DataFrame, *blocks: DataFrame) -> DataFrame:
@@ -89,23 +114,23 @@ def assemble_blocks(cohort: DataFrame, *blocks: DataFrame) -> DataFrame:
 def feature_matrix(
     cohort: DataFrame, stats: DataFrame, demographics: DataFrame, signals: Sequence[Signal], levels: Levels
 ) -> DataFrame:
-    """Signal statistics, demographics, shock index and the indicators of ``levels`` for every cohort stay.
+    """Signal statistics, demographics, shock index and the indicators of ``levels``, packed per cohort stay.
 
     Nothing is imputed and no stay is filtered out: both depend on the horizon and on the split, which
     come later. An unmeasured signal is null in all five statistics, its count included.
     """
     measured = pivot_signals(stats, signals)
-    pulse, pressure = (name if name in measured.columns else "double(NULL)" for name in ("heart_rate_last", "sbp_last"))
-    return assemble_blocks(cohort, demographics, measured).selectExpr(
-        "stay_id",
-        "subject_id",
-        *map(quoted, measured.columns[1:]),
-        f"{binary_encoded('gender', 'M')} AS gender",
-        "age",
-        f"0L AS {PLACEHOLDER_FEATURE}",
-        f"{ratio(pulse, pressure)} AS shock_index",
-        *_indicators(levels),
+    statistics = predictor_names(measured)
+    pulse, pressure = (
+        f"{PREDICTORS}[{statistics.index(name)}]" if name in statistics else "double(NULL)"
+        for name in ("heart_rate_last", "sbp_last")
     )
+    whole = {"gender": binary_encoded("gender", "M"), "age": "age", PLACEHOLDER_FEATURE: "0", **_indicators(levels)}
+    values = f"""concat(
+        coalesce({PREDICTORS}, array_repeat(double(NULL), {len(statistics)})),
+        array({ratio(pulse, pressure)}, {", ".join(whole.values())}))"""
+    types = dict.fromkeys([*statistics, "shock_index"], "double") | dict.fromkeys(whole, "bigint")
+    return _packed(assemble_blocks(cohort, demographics, measured), ["stay_id", "subject_id"], values, types)
 
 
 def explode_features(frame: DataFrame, keep: Sequence[str], features: Sequence[str], **arrays: str) -> DataFrame:
@@ -120,8 +145,5 @@ def explode_features(frame: DataFrame, keep: Sequence[str], features: Sequence[s
 
 
 def long_predictors(matrix: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per stay and predictor, with ``feature`` and ``feature_value``; nulls keep their rows."""
-    columns = {feature: column for feature, column in predictor_columns(matrix).items() if column not in keep}
-    values = f"CAST(array({', '.join(f'double({quoted(name)})' for name in columns.values())}) AS ARRAY<DOUBLE>)"
-    packed = matrix.selectExpr(*keep, f"{values} AS _values")
-    return explode_features(packed, keep, list(columns), feature_value="_values")
+    """A packed matrix as one row per stay and ``feature``, with its ``feature_value``; nulls keep their rows."""
+    return explode_features(matrix, keep, predictor_names(matrix), feature_value=PREDICTORS)

@@ -1,7 +1,7 @@
-"""From a feature matrix to model inputs: missingness flags, fill values and scaling.
+"""From a packed feature matrix to model inputs: missingness flags, fill values and scaling.
 
 Model inputs travel as two arrays per stay, ``raw_values`` and ``input_values``, in the order of an
-``InputSpec``. That keeps later plans narrow, whatever the number of features.
+``InputSpec``.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wardcast.clinical import CATEGORICAL_COLUMNS
-from wardcast.functions.numeric import clamped, has_value
-from wardcast.functions.sql import array_of, quoted, summarize
-from wardcast.operators.features import Levels, long_predictors, predictor_columns
+from wardcast.functions.numeric import clamped
+from wardcast.functions.sql import array_of, summarize
+from wardcast.operators.features import PREDICTORS, Levels, long_predictors, predictor_names
 from wardcast.operators.ordering import exact_medians
 from wardcast.sources.tables import small_table
 
@@ -62,8 +62,7 @@ class Scaling(NamedTuple):
 
 def _uncounted(matrix: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The predictors that are filled with a median, in long form."""
-    counts = [column for feature, column in predictor_columns(matrix).items() if feature.endswith(COUNT)]
-    return long_predictors(matrix.drop(*counts), keep)
+    return long_predictors(matrix, keep).where(f"NOT endswith(feature, '{COUNT}')")
 
 
 def fit_imputation(train: DataFrame) -> InputSpec:
@@ -72,9 +71,8 @@ def fit_imputation(train: DataFrame) -> InputSpec:
     A missing count means that nothing was measured, so it becomes 0. Any other predictor is filled
     with its exact median, or 0 if it has no value, and gets a NAME_missing flag.
     """
-    values = _uncounted(train).where(has_value("feature_value"))
-    medians = dict(exact_medians(values, ["feature"], "feature_value").collect())
-    predictors = predictor_columns(train)
+    medians = dict(exact_medians(_uncounted(train), ["feature"], "feature_value").collect())
+    predictors = predictor_names(train)
     flags = {feature + FLAG: 0.0 for feature in predictors if not feature.endswith(COUNT)}
     return InputSpec.of({**flags, **{feature: medians.get(feature, 0.0) for feature in predictors}})
 
@@ -86,9 +84,8 @@ def approx_medians(matrix: DataFrame, by: str, groups: Sequence[int]) -> DataFra
     """
     expected = small_table(matrix.sparkSession, {by: "bigint"}, [{by: group} for group in groups])
     values = _uncounted(matrix.unionByName(expected, allowMissingColumns=True), [by])
-    value = "nanvl(feature_value, NULL)"
-    median = f"coalesce(percentile_approx({value}, 0.5D, {MEDIAN_SKETCH_ACCURACY}), 0D) AS median_estimate"
-    return summarize(values, [by, "feature"], f"count({value}) AS n_present", median)
+    median = f"coalesce(percentile_approx(feature_value, 0.5D, {MEDIAN_SKETCH_ACCURACY}), 0D) AS median_estimate"
+    return summarize(values, [by, "feature"], "count(feature_value) AS n_present", median)
 
 
 def model_inputs(matrix: DataFrame, spec: InputSpec, keep: Sequence[str] = ("stay_id",)) -> DataFrame:
@@ -96,14 +93,23 @@ def model_inputs(matrix: DataFrame, spec: InputSpec, keep: Sequence[str] = ("sta
 
     A feature is the matrix's predictor of that name, or the flag of one. Any other is missing.
     """
-    columns = predictor_columns(matrix)
-
-    def raw(feature: str) -> str:
-        if feature in columns:
-            return f"nanvl(double({quoted(columns[feature])}), NULL)"
-        return f"double({raw(feature.removesuffix(FLAG))} IS NULL)" if feature.endswith(FLAG) else "NULL"
-
-    packed = matrix.selectExpr(*keep, f"CAST(array({', '.join(map(raw, spec.features))}) AS ARRAY<DOUBLE>) AS raw_values")
+    predictors = predictor_names(matrix)
+    always_null, always_zero = len(predictors), len(predictors) + 1
+    positions = {feature: at for at, feature in enumerate(predictors)}
+
+    def source(feature: str) -> int:
+        """The position of the value to take, or the bitwise complement of the position to flag."""
+        if feature in positions or not feature.endswith(FLAG):
+            return positions.get(feature, always_null)
+        flagged = source(feature.removesuffix(FLAG))
+        return ~flagged if flagged >= 0 else always_zero
+
+    sources = array_of(map(source, spec.features), "int")
+    read = f"""CASE
+        WHEN _at < 0 THEN double(get({PREDICTORS}, ~_at) IS NULL)
+        WHEN _at = {always_zero} THEN 0D
+        ELSE get({PREDICTORS}, _at) END"""
+    packed = matrix.selectExpr(*keep, f"transform({sources}, _at -> {read}) AS raw_values")
     filled = f"zip_with(raw_values, {array_of(spec.fill_values, 'double')}, (_raw, _fill) -> coalesce(_raw, _fill))"
     return packed.selectExpr("*", f"{filled} AS input_values")
 

@@ -12,6 +12,7 @@ from wardcast.functions.risk import usable
 from wardcast.functions.sql import array_of, literal, summarize
 from wardcast.operators.ordering import running_totals, value_order
 from wardcast.settings import DECISION_THRESHOLD
+from wardcast.sources.scratch import materialize
 
 SIX_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc")
 SWEEP_PERCENTS = tuple(range(5, 100, 5))
@@ -70,11 +71,12 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str], percents: Sequence[int
 def score_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and distinct probability, with both classes counted from the top score down.
 
-    All exact ranking metrics are read off this table. Tied scores are one row before the shuffle.
+    All exact ranking metrics are read off this table. ``scored`` is computed once, and its tied scores
+    are one row before the shuffle.
     """
-    counts = summarize(scored, [*by, "probability"], *CLASS_COUNTS)
+    counts = materialize(summarize(scored, [*by, "probability"], *CLASS_COUNTS))
     amounts = {"positives": "n_positive", "negatives": "n_negative", "points": "1"}
-    return running_totals(counts, by, value_order(scored, "-probability"), amounts)
+    return running_totals(counts, by, value_order(counts, "-probability"), amounts)
 
 
 def curve_metrics(curve: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.numeric import shuffled
 from wardcast.functions.sql import array_of, summarize
 from wardcast.session import shuffle_partitions
+from wardcast.sources.scratch import materialize
 
 BUCKETS_PER_PARTITION = 4
 MAX_BUCKET_BITS = 14
@@ -92,14 +93,12 @@ def with_rank(frame: DataFrame, by: Sequence[str], order: Order, name: str) -> D
     return numbered.selectExpr("* EXCEPT (rows_so_far, rows_total)", f"rows_so_far AS {name}")
 
 
-def exact_medians(frame: DataFrame, by: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+def exact_medians(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of each group's non-null values; for an even count, the mean of the middle two.
 
-    Equal values are counted before the shuffle, and no task holds all values of a group. ``weight``
-    says how many observations a row stands for.
+    Equal values are counted before the shuffle, and no task holds all values of a group.
     """
-    present = frame.where(f"{value} IS NOT NULL")
-    counts = summarize(present, [*by, value], f"sum({weight}) AS n")
-    placed = running_totals(counts, by, value_order(present, value), {"n": "n"})
-    middle = placed.where("n > 0 AND 2 * n_so_far >= n_total AND 2 * (n_so_far - n) <= n_total")
+    counts = materialize(summarize(frame.where(f"{value} IS NOT NULL"), [*by, value], "count(*) AS n"))
+    placed = running_totals(counts, by, value_order(counts, value), {"n": "n"})
+    middle = placed.where("2 * n_so_far >= n_total AND 2 * (n_so_far - n) <= n_total")
     return summarize(middle, by, f"(min({value}) + max({value})) / 2D AS median")

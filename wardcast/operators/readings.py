@@ -113,8 +113,11 @@ def drop_implausible(readings: DataFrame, signals: Sequence[Signal]) -> DataFram
 def implausible_counts(readings: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     """Per signal that has any, the readings that ``drop_implausible`` removes and the stays they touch."""
     low, high = _bounds(signals)
-    judged = readings.selectExpr(*SIGNAL_KEY, f"valuenum < {low} AS is_low", f"valuenum > {high} AS is_high")
-    per_stay = summarize(judged, SIGNAL_KEY, "count(*) AS n", "count_if(is_low) AS below", "count_if(is_high) AS above")
+    is_low, is_high = f"valuenum < {low}", f"valuenum > {high}"
+    # Plausible readings need no stay, so they all collapse into one row per signal before the shuffle.
+    judged = readings.selectExpr("*", f"IF({is_low} OR {is_high}, stay_id, NULL) AS affected_stay")
+    counts = ("count(*) AS n", f"count_if({is_low}) AS below", f"count_if({is_high}) AS above")
+    per_stay = summarize(judged, ["feature_name", "affected_stay"], *counts)
     return summarize(
         per_stay,
         ["feature_name"],

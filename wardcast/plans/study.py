@@ -93,7 +93,7 @@ class Study:
         return features.category_levels(self.demographics)
 
     def matrix(self, levels: Levels | None = None) -> DataFrame:
-        """The feature matrix, with indicators for the given ``levels`` or with none."""
+        """The packed feature matrix, with indicators for the given ``levels`` or with none."""
         stays = spread(self.cohort, "stay_id")
         return features.feature_matrix(stays, self.stats, self.demographics, self.signals, levels or {})
 

@@ -52,7 +52,7 @@ def run_calibration_trial(
     staged = later.selectExpr("*", both).selectExpr(*by, "stage", "staged AS probability", "outcome")
 
     per_stage = [*by, "stage"]
-    curve = materialize(metrics.score_curve(materialize(staged), per_stage))
+    curve = materialize(metrics.score_curve(staged, per_stage))
     bins = store.write("calibration_trial_bins", metrics.reliability_bins(curve, per_stage))
     figures = metrics.curve_metrics(curve, per_stage).selectExpr(*per_stage, "n_rows", *SIX_METRICS)
     return figures.join(metrics.calibration_error(bins, per_stage), per_stage)
@@ -66,5 +66,5 @@ def backtest(study: Study) -> DataFrame:
     judged = scores.join(study.label_table.where("eligible = 1"), "stay_id").selectExpr(
         *PER_MODEL, f"{rounded('probability', SCORE_DECIMALS)} AS probability", f"{COMPOSITE} AS outcome"
     )
-    figures = metrics.evaluate(materialize(judged), PER_MODEL)
+    figures = metrics.evaluate(judged, PER_MODEL)
     return figures.selectExpr(*PER_MODEL, "n_rows", "positive_rate", *SIX_METRICS, "lift")

@@ -45,8 +45,8 @@ def signal_stats(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """A 0/1 indicator for every stay and every care unit and admission type of the cohort."""
     study = Study.at(spark, folder)
-    categories = features.assemble_blocks(study.cohort, study.demographics).selectExpr("stay_id", *CATEGORICAL_COLUMNS)
-    indicators = features.long_predictors(features.one_hot(categories, study.levels), ["stay_id"])
+    encoded = features.one_hot(features.assemble_blocks(study.cohort, study.demographics), study.levels)
+    indicators = features.long_predictors(encoded, ["stay_id"])
     return indicators.selectExpr("stay_id", "feature", "CAST(feature_value AS BIGINT) AS indicator")
 
 
@@ -59,4 +59,4 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Extract, write the feature matrix, and list its predictors per stay, the indicators aside."""
     matrix = Run(Study.at(spark, folder), new_store(spark, "features")).execute(["extraction", "featurization"])
     indicators = [column for column in matrix.columns if column.startswith(CATEGORICAL_COLUMNS)]
-    return features.long_predictors(matrix.drop(*indicators), ["stay_id", "subject_id"])
+    return features.long_predictors(features.pack_predictors(matrix.drop(*indicators)), ["stay_id", "subject_id"])

@@ -15,7 +15,7 @@ from wardcast.models.search import GRIDS, TUNING_FOLD, SearchSpace, random_searc
 from wardcast.models.shapley import tree_attributions
 from wardcast.models.store import save_model
 from wardcast.operators import imputation, labels
-from wardcast.operators.features import Levels, explode_features, long_predictors
+from wardcast.operators.features import Levels, explode_features, long_predictors, unpack_predictors
 from wardcast.operators.splits import CALIBRATION_FOLDS, TUNING_FOLDS
 from wardcast.plans.featurization import MATRIX
 from wardcast.plans.horizons import run_horizon_sensitivity
@@ -44,7 +44,7 @@ RISK_LIST_SCHEMA = {
 
 def _staged(study: Study, levels: Levels) -> StageStore:
     """A new store with the two tables that learning starts from, made straight from the sources."""
-    store, matrix = new_store(study.sources.spark, "training"), study.matrix(levels)
+    store, matrix = new_store(study.sources.spark, "training"), unpack_predictors(study.matrix(levels))
     run_concurrently(
         store.spark,
         lambda: store.write(MATRIX, matrix, observation_window_hours=study.windows.observation_hours),

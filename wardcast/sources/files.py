@@ -50,3 +50,9 @@ def read_record(spark: SparkSession, location: str) -> dict | None:
         return None
     finally:
         stream.close()
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this run has just created removed when the application ends."""
+    system, path = _resolve(spark, own_folder)
+    system.deleteOnExit(path)

@@ -6,7 +6,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.errors import WardcastError
-from wardcast.sources.files import child
+from wardcast.sources.files import child, remove_at_exit
+
+MAX_CHECKPOINT_INPUT_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +30,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def _scanned_bytes(frame: DataFrame) -> int:
+    """The size of the stored tables that ``frame`` reads. Earlier checkpoints are small, and are left out."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().endswith("Relation"))
+    return sum(int(str(table.computeStats().sizeInBytes())) for table in tables)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, for several readers, and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once, for several readers, and cut its lineage.
+
+    What comes from little data is checkpointed, which starts fastest. Anything else is written as
+    Parquet, which is several times smaller, can be read column by column and has a known size. That
+    folder is this run's own, and is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "scratch")
+    if _scanned_bytes(frame) <= MAX_CHECKPOINT_INPUT_BYTES:
+        return frame.checkpoint()
+    frame.write.parquet(folder)
+    remove_at_exit(spark, folder)
+    return spark.read.schema(frame.schema).parquet(folder)
