@@ -1,25 +1,29 @@
-"""Training data as cached partitions of bounded size, and the one operation that learners need on it.
+"""Training data as cached blocks of bounded size, and the one operation that learners need on it.
 
-Every learner here is a short series of passes. In a pass each task works on its own block of stays,
+Every learner here is a short series of passes. In a pass each task works on its own blocks of stays,
 and Spark adds up the small arrays that the tasks return. All fits of a search share each pass, so
 185 fits take about as many Spark jobs as three. Tasks keep no state between passes: a block that is
 lost with its executor is simply computed again.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import shuffled
 from wardcast.models.predictors import as_matrix
 from wardcast.settings import SEED
 
 BLOCK_ROWS = 16_384
-MIN_BLOCKS = 4
+MIN_BLOCKS = 8
 MIN_BLOCK_ROWS = 64
 FAN_IN = 16
 PARTIAL_SCHEMA = "job bigint, item bigint, part bigint, amounts binary"
@@ -56,8 +60,9 @@ class TrainingBlocks:
     """Rows with ``stay_id``, a 0/1 ``label``, ``input_values`` and fold columns, dealt at random into blocks.
 
     Use it in a ``with`` statement, which caches the blocks and releases them. The blocks depend only
-    on the rows, never on the cluster, so a fit is the same wherever it runs. While there are fewer
-    blocks than cores, each is held by several tasks, which share the fits of a pass between them.
+    on the rows, never on the cluster, so a fit is the same wherever it runs. The more blocks
+    there are, the more of them one task adds up before it sends anything. While there are fewer blocks
+    than cores, each is held by several tasks, in lanes that share the fits of a pass between them.
     """
 
     def __init__(self, examples: DataFrame, width: int, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS):
@@ -66,12 +71,20 @@ class TrainingBlocks:
         self._cells = examples.groupBy("label", *folds).count().collect()
         n_rows = sum(cell["count"] for cell in self._cells)
         self.n_blocks = max(math.ceil(n_rows / block_rows), min(MIN_BLOCKS, n_rows // MIN_BLOCK_ROWS), 1)
+        per_part = math.ceil(math.sqrt(self.n_blocks) / MIN_BLOCKS)
+        self._n_parts = math.ceil(self.n_blocks / per_part)
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        self._lanes = max(1, min(len(fits), cores // self.n_blocks))
-        first_task = f"CAST(pmod({shuffled('stay_id', SEED, 'block')}, {self.n_blocks}) AS INT) * {self._lanes}"
-        tasks = f"explode(sequence({first_task}, {first_task} + {self._lanes - 1})) AS task"
-        dealt = examples.selectExpr("stay_id", "label", "input_values", *folds, tasks)
-        self._blocks = dealt.repartitionById(self.n_blocks * self._lanes, "task").sortWithinPartitions("stay_id")
+        self._lanes = max(1, min(len(fits), cores // self._n_parts))
+        dealt = examples.selectExpr(
+            "stay_id",
+            "label",
+            "input_values",
+            *folds,
+            f"pmod({shuffled('stay_id', SEED, 'block')}, {self.n_blocks}) AS block",
+            f"explode(sequence(0, {self._lanes - 1})) AS lane",
+        )
+        task = F.expr(f"CAST(block div {per_part} * {self._lanes} + lane AS INT)")
+        self._blocks = dealt.repartitionById(self._n_parts * self._lanes, task).sortWithinPartitions("block", "stay_id")
 
     def __enter__(self) -> Self:
         self._blocks.persist()
@@ -97,30 +110,43 @@ class TrainingBlocks:
         lanes = self._lanes
 
         def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not (batches := [batch for batch in batches if len(batch)]):
-                return
-            rows = pa.concat_batches(batches)
-            number, lane = divmod(rows["task"][0].as_py(), lanes)
-            inputs, labels = as_matrix(rows["input_values"]), rows["label"].to_numpy()
-            for job in range(lane, len(jobs), lanes):
-                holdout, state = jobs[job]
-                seen = rows[holdout.column].to_numpy() != holdout.fold if holdout else slice(None)
-                block = Block(number, inputs[seen], labels[seen])
-                if len(block.labels) and (found := list(work(block, state))):
-                    yield pa.RecordBatch.from_pylist([_partial(job, item, number, array) for item, array in found])
-
-        partials, n_parts = self._blocks.mapInArrow(on_task, PARTIAL_SCHEMA), self.n_blocks
+            part, lane = divmod(TaskContext.get().partitionId(), lanes)
+            sums = {job: Counter() for job in range(lane, len(jobs), lanes)}
+            for number, rows in _whole_blocks(batches):
+                inputs, labels = as_matrix(rows["input_values"]), rows["label"].to_numpy()
+                for job, of_job in sums.items():
+                    holdout, state = jobs[job]
+                    seen = rows[holdout.column].to_numpy() != holdout.fold if holdout else slice(None)
+                    block = Block(number, inputs[seen], labels[seen])
+                    for item, amounts in work(block, state) if len(block.labels) else ():
+                        of_job[item] += amounts
+            for job, of_job in sums.items():
+                if of_job:
+                    yield pa.RecordBatch.from_pylist([_partial(job, item, part, of_job[item]) for item in of_job])
+
+        partials, n_parts = self._blocks.mapInArrow(on_task, PARTIAL_SCHEMA), self._n_parts
         while n_parts > FAN_IN:
             merged = partials.selectExpr("job", "item", f"part div {FAN_IN} AS merged", "part", "amounts")
             partials = merged.groupBy("job", "item", "merged").applyInArrow(_merge_partials, PARTIAL_SCHEMA)
             n_parts = math.ceil(n_parts / FAN_IN)
 
-        totals = [{} for _ in jobs]
+        totals = [Counter() for _ in jobs]
         for job, item, _, amounts in sorted(partials.collect(), key=lambda partial: partial.part):
-            totals[job][item] = totals[job].get(item, 0.0) + np.frombuffer(amounts)
+            totals[job][item] += np.frombuffer(amounts)
         return totals
 
 
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Recut batches that are sorted by block into one batch per block; only one is in memory at a time."""
+    pieces = (
+        (int(number), batch.slice(start, length))
+        for batch in batches
+        for number, start, length in zip(*np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True))
+    )
+    for number, own in groupby(pieces, key=lambda piece: piece[0]):
+        yield number, pa.concat_batches([rows for _, rows in own])
+
+
 def _partial(job: int, item: int, part: int, amounts: np.ndarray) -> dict:
     return {"job": job, "item": item, "part": part, "amounts": amounts.astype(np.float64).tobytes()}
 

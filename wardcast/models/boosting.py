@@ -4,22 +4,23 @@ Growing one level of one tree per Spark job would take 1,600 passes over the dat
 depth 4. Here trees come in stages. In each pass, every block boosts its own rows through the drafted
 trees of the current stage and reports the gradient and curvature that each leaf received; their sums
 over all blocks give the leaf values. A few blocks, others each time, then carry on from there to
-draft the splits of the next stage. 400 trees take 17 passes.
+draft the splits of the next stage. 400 trees take 9 passes.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 
 from wardcast.models.blocks import Block, Fit, TrainingBlocks
 from wardcast.models.predictors import TreeEnsemble, expit
-from wardcast.models.proposals import Binned, propose_tree, proposed_trees, tree_random
+from wardcast.models.proposals import Binned, Limits, Sample, propose_trees, proposed_trees
 from wardcast.settings import SEED
 
-TREES_PER_STAGE = 25
-PROPOSERS_PER_STAGE = 4
+TREES_PER_STAGE = 50
+PROPOSERS_PER_STAGE = 8
 LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
 LEAF_SUMS = -1
@@ -68,41 +69,66 @@ class _Progress(NamedTuple):
         )
 
 
-def _boost_block(block: Block, progress: _Progress) -> Iterator[tuple[int, np.ndarray]]:
-    settings, class_weights, n_blocks, finished, drafted = progress
-    log_odds = finished.raw_output(block.inputs)
-
-    def row_terms(tree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Residual, curvature and weight of each row; all 0 for a row outside the tree's sample."""
-        sampled = tree_random(settings.seed, tree, block.number).random(len(log_odds)) < settings.row_share
-        weight, risk = class_weights[block.labels] * sampled, expit(log_odds)
-        return weight * (block.labels - risk), weight * risk * (1 - risk), weight
-
-    def newton_step(leaf: np.ndarray, residual: np.ndarray, curvature: np.ndarray, l2: float) -> np.ndarray:
-        return settings.learning_rate * (np.bincount(leaf, residual) / (np.bincount(leaf, curvature) + l2))[leaf]
-
-    sums = np.zeros((3, len(drafted.feature)))
-    for tree, leaf in enumerate(drafted.leaves(block.inputs), start=len(finished.roots)):
-        terms = row_terms(tree)
-        for total, term in zip(sums, terms):
-            np.add.at(total, leaf, term)
-        log_odds += newton_step(leaf, *terms[:2], LEAF_PENALTY / n_blocks)
-    yield LEAF_SUMS, sums
-
-    # The proposers' trees are interleaved, so each of them steps as far as all of them together.
-    stage, proposers = progress.next_stage, min(PROPOSERS_PER_STAGE, n_blocks)
-    turn = (block.number - stage.start // TREES_PER_STAGE * proposers) % n_blocks
-    if turn < proposers and stage:
-        binned = Binned.of(block.inputs)
-        for tree in stage[turn::proposers]:
-            residual, curvature, _ = row_terms(tree)
-            nodes, leaf = propose_tree(
-                binned, residual, curvature, max_depth=settings.max_depth, min_weight=MIN_LEAF_CURVATURE, l2=LEAF_PENALTY
-            )
-            log_odds += min(proposers, 1 / settings.learning_rate) * newton_step(leaf, residual, curvature, LEAF_PENALTY)
+class _LocalBoosting:
+    """One block's log-odds under the finished trees, as they move on during a pass."""
+
+    def __init__(self, block: Block, progress: _Progress):
+        self.block, self.progress = block, progress
+        self.log_odds = progress.finished.raw_output(block.inputs)
+
+    def sample_weights(self, first_tree: int) -> np.ndarray:
+        """Per tree of a stage and row, the class weight, or 0 outside the tree's sample; the same in every pass."""
+        settings, labels = self.progress.settings, self.block.labels
+        random = np.random.default_rng([settings.seed, self.block.number, first_tree])
+        sampled = random.random((TREES_PER_STAGE, len(labels))) < settings.row_share
+        return sampled * self.progress.class_weights[labels]
+
+    def derivatives(self, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's weighted residual and curvature."""
+        risk = expit(self.log_odds)
+        return weight * (self.block.labels - risk), weight * risk * (1 - risk)
+
+    def step(self, leaf: np.ndarray, residual: np.ndarray, curvature: np.ndarray, rate: float, l2: float) -> None:
+        """Move the rows of each leaf by a share of this block's own Newton step."""
+        self.log_odds += rate * (np.bincount(leaf, residual) / (np.bincount(leaf, curvature) + l2))[leaf]
+
+    def measure(self) -> np.ndarray:
+        """Go through the drafted trees, and return the residual, curvature and weight that each leaf received."""
+        settings, _, n_blocks, finished, drafted = self.progress
+        sums = np.zeros((3, len(drafted.feature)))
+        leaves = chain.from_iterable(drafted.leaves(self.block.inputs))
+        for leaf, weight in zip(leaves, self.sample_weights(len(finished.roots))):
+            residual, curvature = self.derivatives(weight)
+            sums += [np.bincount(leaf, amount, sums.shape[1]) for amount in (residual, curvature, weight)]
+            self.step(leaf, residual, curvature, settings.learning_rate, LEAF_PENALTY / n_blocks)
+        return sums
+
+    def propose(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Draft this block's trees of the next stage, if it has any.
+
+        The proposers' trees are interleaved, so each proposer steps as far as all of them together.
+        """
+        settings, stage, n_blocks = self.progress.settings, self.progress.next_stage, self.progress.n_blocks
+        proposers = min(PROPOSERS_PER_STAGE, n_blocks)
+        turn = (self.block.number - stage.start // TREES_PER_STAGE * proposers) % n_blocks
+        if turn >= min(proposers, len(stage)):
+            return
+        binned, rows = Binned.of(self.block.inputs), np.arange(len(self.log_odds))
+        features = binned.distinct_features()
+        limits = Limits(settings.max_depth, min_weight=MIN_LEAF_CURVATURE, l2=LEAF_PENALTY)
+        for tree, weight in zip(stage[turn::proposers], self.sample_weights(stage.start)[turn::proposers]):
+            sample = Sample(np.zeros_like(rows), rows, *self.derivatives(weight))
+            (nodes,), leaf = propose_trees(binned, sample, 1, limits, lambda n_nodes: np.tile(features, (n_nodes, 1)))
+            self.step(leaf, sample.target, sample.weight, min(proposers * settings.learning_rate, 1.0), LEAF_PENALTY)
             yield tree, nodes
 
 
+def _boost_block(block: Block, progress: _Progress) -> Iterator[tuple[int, np.ndarray]]:
+    local = _LocalBoosting(block, progress)
+    yield LEAF_SUMS, local.measure()
+    yield from local.propose()
+
+
 def positive_weight(negatives: int, positives: int) -> float:
     """What a positive weighs when a negative weighs 1."""
     return negatives / max(positives, 1)
@@ -111,10 +137,8 @@ def positive_weight(negatives: int, positives: int) -> float:
 def fit_boosted(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     """Fit all boosted models. The classes weigh the same, so each starts from log-odds 0."""
     nothing = TreeEnsemble.of("boosted", [])
-    states = [
-        _Progress(settings, np.array([1, positive_weight(*blocks.class_counts(holdout))]), blocks.n_blocks, nothing, nothing)
-        for settings, holdout in fits
-    ]
+    weights = [np.array([1, positive_weight(*blocks.class_counts(fit.holdout))]) for fit in fits]
+    states = [_Progress(fit.settings, own, blocks.n_blocks, nothing, nothing) for fit, own in zip(fits, weights)]
     while running := [at for at, state in enumerate(states) if len(state.finished.roots) < state.settings.n_trees]:
         results = blocks.sum(_boost_block, [(fits[at].holdout, states[at]) for at in running])
         for at, found in zip(running, results):

@@ -9,15 +9,19 @@ because a side holds too few stays.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import ClassVar
 
 import numpy as np
 
 from wardcast.models.blocks import Block, Fit, TrainingBlocks
 from wardcast.models.predictors import TreeEnsemble
-from wardcast.models.proposals import Binned, propose_tree, proposed_trees, tree_random
+from wardcast.models.proposals import Binned, Limits, Sample, propose_trees, proposed_trees
 from wardcast.settings import SEED
 
+# Trees of a small block are proposed together, until their samples hold about this many rows.
+ROWS_AT_ONCE = 4_096
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -34,36 +38,38 @@ class Forest:
     global_splits: bool = False
 
 
+def _sample_weights(block: Block, forest: Forest, class_weights: np.ndarray) -> np.ndarray:
+    """Per tree and row, the class weight times the copies in the bootstrap sample; the same in both passes."""
+    random = np.random.default_rng([forest.seed, block.number])
+    return random.poisson(size=(forest.n_trees, len(block.labels))) * class_weights[block.labels]
+
+
 def _propose(block: Block, state: tuple[Forest, np.ndarray, int]) -> Iterator[tuple[int, np.ndarray]]:
     forest, class_weights, n_blocks = state
-    own_trees = range(block.number, forest.n_trees, n_blocks)
-    binned = Binned.of(block.inputs) if own_trees else None
-    for tree in own_trees:
-        random = tree_random(forest.seed, tree, block.number)
-        copies = random.poisson(size=len(block.labels))
-        drawn = np.flatnonzero(copies)
-        weight = copies[drawn] * class_weights[block.labels[drawn]]
-        nodes, _ = propose_tree(
-            Binned(binned.codes[drawn], binned.edges),
-            weight * block.labels[drawn],
-            weight,
-            max_depth=len(drawn) if forest.max_depth is None else forest.max_depth,
-            min_rows=math.ceil(forest.min_leaf / n_blocks),
-            features_per_split=(math.isqrt(block.inputs.shape[1]), random),
-        )
-        yield tree, nodes
+    if block.number >= forest.n_trees:
+        return
+    (n_rows, n_features), binned = block.inputs.shape, Binned.of(block.inputs)
+    limits = Limits(forest.max_depth or n_rows, min_rows=math.ceil(forest.min_leaf / n_blocks))
+    weights = _sample_weights(block, forest, class_weights)
+    random = np.random.default_rng([forest.seed, block.number, 1])
+
+    def random_features(n_nodes: int) -> np.ndarray:
+        n_tried = math.isqrt(n_features)
+        return np.sort(random.random((n_nodes, n_features)).argpartition(n_tried - 1)[:, :n_tried])
+
+    for numbers in batched(range(block.number, forest.n_trees, n_blocks), math.ceil(ROWS_AT_ONCE / n_rows)):
+        own = weights[list(numbers)]
+        tree, row = own.nonzero()
+        sample = Sample(tree, row, own[tree, row] * block.labels[row], own[tree, row])
+        yield from zip(numbers, propose_trees(binned, sample, len(numbers), limits, random_features)[0])
 
 
 def _measure(block: Block, state: tuple[Forest, np.ndarray, TreeEnsemble]) -> Iterator[tuple[int, np.ndarray]]:
     """Per leaf: the weight of its positives, its whole weight and its distinct stays."""
     forest, class_weights, trees = state
-    sums = np.zeros((3, len(trees.feature)))
-    for tree, leaf in enumerate(trees.leaves(block.inputs)):
-        copies = tree_random(forest.seed, tree, block.number).poisson(size=len(block.labels))
-        weight = copies * class_weights[block.labels]
-        for total, amount in zip(sums, (weight * block.labels, weight, np.sign(weight))):
-            np.add.at(total, leaf, amount)
-    return enumerate(sums)
+    leaves, weights = np.concatenate(list(trees.leaves(block.inputs))), _sample_weights(block, forest, class_weights)
+    for item, amount in enumerate((weights * block.labels, weights, weights > 0)):
+        yield item, np.bincount(leaves.ravel(), amount.ravel(), len(trees.feature))
 
 
 def _finish(trees: TreeEnsemble, sums: dict[int, np.ndarray], min_leaf: int) -> TreeEnsemble:

@@ -86,7 +86,7 @@ class TreeEnsemble:
             nodes = self.children[nodes].ravel()
 
     def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """Tree by tree, the leaf that each row reaches. Rows descend together, several trees at a time."""
+        """The leaf that each row reaches, as trees-by-rows matrices for a few trees at a time."""
         rows, width = inputs.shape
         cells, row_start = inputs.ravel(), np.arange(rows) * width
         depth = sum(1 for _ in self.splits_by_depth())
@@ -96,11 +96,11 @@ class TreeEnsemble:
             for _ in range(depth):
                 goes_right = cells.take(row_start + self.feature.take(node)) > self.threshold.take(node)
                 node = self.children.take(2 * node + goes_right)
-            yield from node
+            yield node
 
     def raw_output(self, inputs: np.ndarray) -> np.ndarray:
         """The log-odds ('boosted') or probability ('forest') of each row."""
-        total = sum((self.value.take(leaf) for leaf in self.leaves(inputs)), np.zeros(len(inputs)))
+        total = sum((self.value.take(leaf).sum(axis=0) for leaf in self.leaves(inputs)), np.zeros(len(inputs)))
         return total / len(self.roots) if self.kind == "forest" else total
 
     def summed_upwards(self, at_leaves: np.ndarray) -> np.ndarray:

@@ -1,12 +1,14 @@
-"""How one block proposes the splits of a tree. What the leaves predict is measured on all blocks afterwards."""
+"""How one block proposes the splits of trees. What the leaves predict is measured on all blocks afterwards."""
 
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
 
 BINS = 32
 MIN_GAIN = 1e-9
-NODE_FIELDS = 6
+
+# A tree of one leaf, in the layout of ``TreeEnsemble.of``.
 LEAF = np.array([[-1.0, 0, 0, 0, 0, 0]])
 
 
@@ -22,70 +24,86 @@ class Binned(NamedTuple):
         edges = np.sort(inputs, axis=0)[np.arange(BINS - 1) * len(inputs) // (BINS - 1)].T
         return cls(np.column_stack([own.searchsorted(column) for own, column in zip(edges, inputs.T)]), edges)
 
+    def distinct_features(self) -> np.ndarray:
+        """The first of each set of features with equal codes, such as the flags of one signal's statistics."""
+        first = {}
+        for feature, column in enumerate(self.codes.T):
+            first.setdefault(column.tobytes(), feature)
+        return np.array(list(first.values()))
+
+
+class Sample(NamedTuple):
+    """What trees learn from: per entry a tree, a row of the block, its weighted target and its weight."""
+
+    tree: np.ndarray
+    row: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+
+
+class Limits(NamedTuple):
+    """When to stop splitting, and the penalty on the size of a leaf's value."""
+
+    max_depth: int
+    min_rows: int = 1
+    min_weight: float = 0.0
+    l2: float = 0.0
+
+
+def _best_cuts(
+    codes: np.ndarray, sample: Sample, node: np.ndarray, tried: np.ndarray, limits: Limits
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: whether to split, and the feature and bin that most raise ``target^2 / (weight + l2)``."""
+    n_nodes, n_tried = tried.shape
+    seen = codes.take(sample.row[:, None] * codes.shape[1] + tried[node])
+    cells = (seen + (node[:, None] * n_tried + np.arange(n_tried)) * BINS).ravel()
+
+    def sides(amount: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        repeated = None if amount is None else amount.repeat(n_tried)
+        left = np.bincount(cells, repeated, tried.size * BINS).reshape(n_nodes, n_tried, BINS).cumsum(axis=2)
+        return left.reshape(n_nodes, -1), (left[..., -1:] - left).reshape(n_nodes, -1)
 
-def tree_random(seed: int, tree: int, block: int) -> np.random.Generator:
-    """The generator that draws a tree's rows from a block: the same in every pass and every retry."""
-    return np.random.default_rng([seed, tree, block])
+    (target_left, target_right), (weight_left, weight_right) = sides(sample.target), sides(sample.weight)
+    allowed = np.minimum(weight_left, weight_right) > limits.min_weight
+    if limits.min_rows > 1:
+        allowed &= np.minimum(*sides(None)) >= limits.min_rows
+    l2 = limits.l2 + np.finfo(float).eps
+    fit = target_left**2 / (weight_left + l2) + target_right**2 / (weight_right + l2)
+    gain = (fit - fit[:, -1:]) * allowed
+    best, nodes = gain.argmax(axis=1), np.arange(n_nodes)
+    return gain[nodes, best] > MIN_GAIN, tried[nodes, best // BINS], best % BINS
 
 
-def propose_tree(
-    binned: Binned,
-    target: np.ndarray,
-    weight: np.ndarray,
-    *,
-    max_depth: int,
-    min_rows: int = 0,
-    min_weight: float = 0.0,
-    l2: float = 0.0,
-    features_per_split: tuple[int, np.random.Generator] | None = None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Split greedily, level by level, to raise the sum over leaves of ``target^2 / (weight + l2)``.
+def propose_trees(
+    binned: Binned, sample: Sample, n_trees: int, limits: Limits, features_for: Callable[[int], np.ndarray]
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Split all trees greedily, level by level. ``features_for(n)`` gives n nodes a row of features to try.
 
-    ``target`` is already weighted. Returns the nodes, laid out for ``TreeEnsemble.of``, and each row's leaf.
+    Returns each tree's nodes and, for each entry of the sample, a number that stands for its leaf.
     """
-    codes, n_features = binned.codes, binned.codes.shape[1]
-    rows, slot = np.arange(len(codes)), np.zeros(len(codes), dtype=np.intp)
-    leaf, levels, n_nodes = slot.copy(), [LEAF.copy()], 1
-    while len(levels) <= max_depth and (width := len(levels[-1])):
-        if features_per_split:
-            n_tried, random = features_per_split
-            tried = random.random((width, n_features)).argpartition(n_tried - 1)[:, :n_tried]
-            seen = codes[rows[:, None], tried[slot]]
-        else:
-            n_tried, tried, seen = n_features, np.broadcast_to(np.arange(n_features), (width, n_features)), codes[rows]
-        cells = (seen + np.arange(n_tried) * BINS + slot[:, None] * (n_tried * BINS)).ravel()
-
-        def sides(amount: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-            """Per node, tried feature and bin: the sum of ``amount`` left and right of a cut after the bin."""
-            repeated = None if amount is None else amount[rows].repeat(n_tried)
-            left = np.bincount(cells, repeated, width * n_tried * BINS).reshape(width, n_tried, BINS).cumsum(axis=2)
-            return left.reshape(width, -1), (left[..., -1:] - left).reshape(width, -1)
-
-        (target_left, target_right), (weight_left, weight_right) = sides(target), sides(weight)
-        allowed = np.minimum(weight_left, weight_right) > min_weight
-        if min_rows > 1:
-            allowed &= np.minimum(*sides(None)) >= min_rows
-        floor = l2 + np.finfo(float).tiny
-        fit = target_left**2 / (weight_left + floor) + target_right**2 / (weight_right + floor)
-        unsplit = fit[:, -1].copy()
-        fit *= allowed
-        best = fit.argmax(axis=1)
-        splits = fit[np.arange(width), best] > unsplit + MIN_GAIN
-        feature, cut = tried[np.arange(width), best // BINS], best % BINS
-
-        left_slot = 2 * (splits.cumsum() - 1)
-        left_child = n_nodes + left_slot[splits]
-        levels[-1][splits, :4] = np.column_stack(
-            [feature[splits], binned.edges[feature[splits], cut[splits]], left_child, left_child + 1]
-        )
-        rows, slot = rows[splits[slot]], slot[splits[slot]]
-        slot = left_slot[slot] + (codes[rows, feature[slot]] > cut[slot])
-        leaf[rows] = n_nodes + slot
-        levels.append(LEAF.repeat(2 * len(left_child), axis=0))
-        n_nodes += len(levels[-1])
-    return np.concatenate(levels), leaf
+    levels, owners = [LEAF.repeat(n_trees, axis=0)], [np.arange(n_trees)]
+    leaf, first = sample.tree.copy(), 0
+    while len(levels) <= limits.max_depth and (width := len(levels[-1])):
+        active = np.flatnonzero(leaf >= first)
+        entries, node = Sample(*(array[active] for array in sample)), leaf[active] - first
+        splits, feature, cut = _best_cuts(binned.codes, entries, node, features_for(width), limits)
+        first += width
+        left = first + 2 * (splits.cumsum() - 1)
+        threshold = binned.edges[feature[splits], cut[splits]]
+        levels[-1][splits, :4] = np.column_stack([feature[splits], threshold, left[splits], left[splits] + 1])
+        goes_right = binned.codes[entries.row, feature[node]] > cut[node]
+        leaf[active] = np.where(splits[node], left[node] + goes_right, leaf[active])
+        owners.append(owners[-1][splits].repeat(2))
+        levels.append(LEAF.repeat(len(owners[-1]), axis=0))
+
+    nodes, owner, trees = np.concatenate(levels), np.concatenate(owners), []
+    for tree in range(n_trees):
+        own = np.flatnonzero(owner == tree)
+        trees.append(nodes[own])
+        trees[-1][:, 2:4] = own.searchsorted(nodes[own, 2:4])
+    return trees, leaf
 
 
 def proposed_trees(found: dict[int, np.ndarray], numbers: range) -> list[np.ndarray]:
     """The trees with these numbers from the results of a pass; a block without rows proposes a single leaf."""
-    return [found.get(number, LEAF).reshape(-1, NODE_FIELDS) for number in numbers]
+    return [found.get(number, LEAF).reshape(-1, LEAF.size) for number in numbers]

@@ -4,7 +4,7 @@ Linear models follow Lundberg and Lee (2017). Trees follow the cover-weighted ga
 and Lee (2018), evaluated leaf by leaf over whole Arrow batches.
 """
 
-from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,8 @@ from wardcast.models.scoring import batch_udf
 from wardcast.operators.explanations import Attributions
 from wardcast.operators.imputation import Scaling, fit_scaling
 
+LEAVES_AT_ONCE = 16_384
+
 
 def linear_attributions(inputs: DataFrame, model: RiskModel, background: DataFrame) -> Attributions:
     """Each coefficient times the distance of its scaled input from the mean of the ``background`` rows."""
@@ -31,9 +33,9 @@ def linear_attributions(inputs: DataFrame, model: RiskModel, background: DataFra
 def tree_attributions(inputs: DataFrame, model: RiskModel) -> Attributions:
     """Shapley values of a forest or boosted model. The covers stand in for a background."""
     trees = model.predictor
-    paths = _leaf_paths(trees)
-    rows = inputs.withColumn("attributions", batch_udf(lambda batch: _shapley_values(paths, batch)))
-    base_value = sum(float(group.share.prod(axis=1) @ group.value) for group in paths)
+    rows = inputs.withColumn("attributions", batch_udf(lambda batch: _shapley_values(trees, batch)))
+    mean_outputs = trees.summed_upwards(trees.value * trees.cover)[trees.roots] / trees.cover[trees.roots]
+    base_value = float(mean_outputs.sum() * trees.tree_weight)
     return Attributions(rows.withColumnRenamed("input_values", "seen_values"), model.inputs.features, base_value)
 
 
@@ -58,30 +60,35 @@ class _Paths(NamedTuple):
     value: np.ndarray
 
 
-def _leaf_paths(trees: TreeEnsemble) -> list[_Paths]:
-    features, thresholds, children, covers = (
-        array.tolist() for array in (trees.feature, trees.threshold, trees.children, trees.cover)
-    )
-    by_length = defaultdict(dict)
-    pending = [(root, {}) for root in trees.roots.tolist()]
-    while pending:
-        node, tests = pending.pop()
-        if (feature := features[node]) < 0:
-            by_length[len(tests)][node] = list(tests.values())
-            continue
-        _, low, high, share = tests.get(feature, (feature, -np.inf, np.inf, 1.0))
-        sides = (low, min(high, thresholds[node])), (max(low, thresholds[node]), high)
-        for child, interval in zip(children[node], sides):
-            pending.append((child, {**tests, feature: (feature, *interval, share * covers[child] / covers[node])}))
-
-    groups = []
-    for length, leaves in by_length.items():
-        feature, low, high, share = np.reshape(list(leaves.values()), (len(leaves), length, 4)).transpose(2, 0, 1)
-        groups.append(_Paths(feature.astype(np.intp), low, high, share, trees.value[list(leaves)] * trees.tree_weight))
-    return groups
-
-
-def _shapley_values(groups: list[_Paths], inputs: np.ndarray) -> np.ndarray:
+def _leaf_paths(trees: TreeEnsemble) -> Iterator[_Paths]:
+    """The paths of all leaves, a bounded number at a time, with repeated tests of a feature merged."""
+    parent, splits = np.full(len(trees.feature), -1), np.flatnonzero(trees.feature >= 0)
+    parent[trees.children[splits]] = splits[:, None]
+    leaves = np.flatnonzero((trees.feature < 0) & (parent >= 0))
+    for first in range(0, len(leaves), LEAVES_AT_ONCE):
+        leaf = node = leaves[first : first + LEAVES_AT_ONCE]
+        steps = []
+        while len(node):
+            steps.append(np.stack([trees.feature[parent[node]], leaf, node]))
+            goes_on = parent[parent[node]] >= 0
+            leaf, node = leaf[goes_on], parent[node][goes_on]
+        steps = np.concatenate(steps, axis=1)
+        feature, leaf, node = steps[:, np.lexsort(steps[:2])]
+        threshold, is_left = trees.threshold[parent[node]], trees.children[parent[node], 0] == node
+
+        merged = np.flatnonzero(np.diff(leaf, prepend=-1) | np.diff(feature, prepend=-1))
+        low = np.maximum.reduceat(np.where(is_left, -np.inf, threshold), merged)
+        high = np.minimum.reduceat(np.where(is_left, threshold, np.inf), merged)
+        share = np.multiply.reduceat(trees.cover[node] / trees.cover[parent[node]], merged)
+        feature, leaf = feature[merged], leaf[merged]
+        lengths = np.bincount(leaf)[leaf]
+        for length in np.unique(lengths):
+            own = np.flatnonzero(lengths == length).reshape(-1, length)
+            value = trees.value[leaf[own[:, 0]]] * trees.tree_weight
+            yield _Paths(feature[own], low[own], high[own], share[own], value)
+
+
+def _shapley_values(trees: TreeEnsemble, inputs: np.ndarray) -> np.ndarray:
     """Sum the Shapley values of every leaf's own game.
 
     With f = 1 where the stay follows a feature's tests and s that feature's share, feature i gets
@@ -90,10 +97,8 @@ def _shapley_values(groups: list[_Paths], inputs: np.ndarray) -> np.ndarray:
     """
     by_feature = np.ascontiguousarray(inputs.T)
     totals = np.zeros_like(by_feature)
-    for group in groups:
+    for group in _leaf_paths(trees):
         n_leaves, length = group.feature.shape
-        if length == 0:
-            continue
         points, weights = np.polynomial.legendre.leggauss((length + 1) // 2)
         t, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
         together = max(1, CHUNK_CELLS // (length * len(inputs)))
