@@ -53,7 +53,7 @@ def arrow_table(schema: dict[str, str], rows) -> pa.Table:
 
 def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     """A DataFrame from a schema such as 'stay_id bigint, probability double'."""
-    return spark.createDataFrame(arrow_table(dict(column.split() for column in columns.split(",")), rows))
+    return spark.createDataFrame(arrow_table(dict(column.split() for column in columns.split(",")), rows), columns)
 
 
 def write_tables(folder: Path, **tables) -> str:

@@ -14,7 +14,7 @@ COLUMNS = "part bigint, probability double, outcome bigint"
 def max_min_fit(values, outcomes):
     """The isotonic fit by its closed form: the largest, over starts, of the smallest mean over ends."""
     knots = np.unique(values)
-    mean = np.array([[outcomes[(values >= a) & (values <= b)].mean() if a <= b else np.nan for b in knots] for a in knots])
+    mean = np.array([[outcomes[(values >= a) & (values <= max(a, b))].mean() for b in knots] for a in knots])
     return knots, [mean[: at + 1, at:].min(axis=1).max() for at in range(len(knots))]
 
 
@@ -31,7 +31,7 @@ def test_isotonic_pooling_is_exact_across_batches_and_partitions(spark, configur
     values = random.integers(60, size=900) / 60
     chances = [values, 1 - values, np.where(values > 0.9, 0, values), np.zeros(len(values))]
     groups = [(random.random(len(values)) < chance).astype(int) for chance in chances]
-    scored = frame(spark, COLUMNS, [(n, p, int(y)) for n, outcomes in enumerate(groups) for p, y in zip(values, outcomes)])
+    scored = frame(spark, COLUMNS, [(n, p, int(y)) for n, group in enumerate(groups) for p, y in zip(values, group)])
     with (
         configured("spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
         configured("spark.sql.adaptive.coalescePartitions.enabled", "false"),

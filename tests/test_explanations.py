@@ -38,7 +38,8 @@ def random_tree(random, width, depth, leaf_chance=0.2):
         own = len(nodes) - 1
         if levels and random.random() > leaf_chance:
             left = cover * random.uniform(0.05, 0.95)
-            nodes[own][:4] = random.integers(width), random.integers(4), grow(left, levels - 1), grow(cover - left, levels - 1)
+            nodes[own][:2] = random.integers(width), random.integers(4)
+            nodes[own][2:4] = grow(left, levels - 1), grow(cover - left, levels - 1)
         return own
 
     grow(100.0, depth)
@@ -77,8 +78,9 @@ def test_extreme_margins_give_probabilities_and_a_tie_is_positive(spark):
 
 
 def test_a_feature_off_the_path_still_gets_its_share(spark):
-    tree = [(0, 5, 1, 2, 100, 0), (1, 2, 3, 4, 60, 0), (-1, 0, 0, 0, 40, 2), (-1, 0, 0, 0, 40, -1), (-1, 0, 0, 0, 20, 1)]
-    found = tree_attributions(inputs_of(spark, [(3, 4), (7, 1)]), model_of(TreeEnsemble.of("boosted", [np.array(tree)]), 2))
+    splits = [(0, 5, 1, 2, 100, 0), (1, 2, 3, 4, 60, 0)]
+    tree = np.array([*splits, (-1, 0, 0, 0, 40, 2), (-1, 0, 0, 0, 40, -1), (-1, 0, 0, 0, 20, 1)])
+    found = tree_attributions(inputs_of(spark, [(3, 4), (7, 1)]), model_of(TreeEnsemble.of("boosted", [tree]), 2))
     assert found.base_value == pytest.approx(0.6)
     assert np.allclose(shares_of(found), [(-2 / 3, 16 / 15), (1.6, -0.2)])
 
@@ -98,7 +100,8 @@ def test_a_very_deep_tree_stays_additive(spark):
         for level in range(depth)
         for node in ((level, 0.05, 2 * level + 1, 2 * level + 2, 0.7**level, 0), (-1, 0, 0, 0, 0.3 * 0.7**level, level))
     ]
-    trees, rows = TreeEnsemble.of("boosted", [np.array([*chain, (-1, 0, 0, 0, 0.7**depth, -9)])]), random.random((30, depth))
+    trees = TreeEnsemble.of("boosted", [np.array([*chain, (-1, 0, 0, 0, 0.7**depth, -9)])])
+    rows = random.random((30, depth))
     found = tree_attributions(inputs_of(spark, rows), model_of(trees, depth))
     assert np.allclose(found.base_value + shares_of(found).sum(axis=1), trees.raw_output(rows), atol=1e-10)
 
@@ -106,7 +109,8 @@ def test_a_very_deep_tree_stays_additive(spark):
 def test_sampled_importance_is_exact_for_a_small_cohort(spark):
     folder = data_folder("sf0.001")
     exact = global_importance(spark, folder).where("model_name = 'boosted'").select("feature", "mean_abs_shap")
-    assert_same_rows(sampled_importance(spark, folder).selectExpr("feature", "mean_abs_shap_estimate AS mean_abs_shap"), exact)
+    sampled = sampled_importance(spark, folder).selectExpr("feature", "mean_abs_shap_estimate AS mean_abs_shap")
+    assert_same_rows(sampled, exact)
 
 
 @pytest.fixture(scope="module")

@@ -6,9 +6,10 @@ import pytest
 from tests.support import assert_same_rows, at, frame, rows_of, write_tables
 from tests.ward import BIG_ID, DOPAMINE, LACTATE, PULSE, ward_tables
 from wardcast.errors import SizeBoundExceeded
+from wardcast.models.store import load_fill_values, save_fill_values
 from wardcast.operators import features
 from wardcast.operators.features import column_names, feature_of, pack_predictors, predictor_names, unpack_predictors
-from wardcast.operators.imputation import approx_medians, fit_imputation, fit_scalings, model_inputs
+from wardcast.operators.imputation import InputSpec, approx_medians, fit_imputation, fit_scalings, model_inputs
 from wardcast.plans.study import Study
 
 
@@ -87,11 +88,12 @@ def test_stays_that_share_an_admission_each_get_their_own_window(spark, tmp_path
     assert rows_of(study.labs(), "stay_id", "offset_hours") == [(1, 1), (1, 5), (2, 1), (2, 5)]
 
 
-def test_imputation_learns_from_train_alone(spark):
+def test_stored_medians_of_train_fill_other_stays(spark, store):
     rows = [(n, x, None, None) for n, x in enumerate([1, 2, 10, 20, float("nan"), None, 1000])]
     matrix = pack_predictors(frame(spark, "stay_id bigint, x double, never double, x_count double", rows))
-    spec = fit_imputation(matrix.where("stay_id < 5"))
-    assert dict(zip(spec.features, spec.fill_values)) == {"never": 0, "never_missing": 0, "x": 6, "x_count": 0, "x_missing": 0}
+    save_fill_values(store, fit_imputation(matrix.where("stay_id < 5")))
+    spec = load_fill_values(store)
+    assert spec == InputSpec.of({"never": 0, "never_missing": 0, "x": 6, "x_count": 0, "x_missing": 0})
     assert rows_of(model_inputs(matrix.where("stay_id >= 5"), spec)) == [
         (5, [None, 1, None, None, 1], [0, 1, 6, 0, 1]),
         (6, [None, 1, 1000, None, 0], [0, 1, 1000, 0, 0]),

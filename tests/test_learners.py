@@ -56,14 +56,18 @@ def fitted(examples):
     return {settings.family: p for settings, p in zip(SMALL, fit_predictors(examples, [Fit(s) for s in SMALL]))}
 
 
-def test_blocks_hold_every_row_once_and_none_holds_all(examples):
+def test_blocks_hold_every_row_once_and_none_holds_all(examples, configured):
     def sizes(block, _):
-        return [(0, np.array([len(block.labels), block.labels.sum()])), (1 + block.number, np.array([len(block.labels)]))]
+        yield -1, np.array([len(block.labels), block.labels.sum()])
+        yield block.number, np.array([1, len(block.labels)])
 
-    with TrainingBlocks(examples.train, 9, [Fit(None)], block_rows=120) as blocks:
+    with (
+        configured("spark.sql.execution.arrow.maxRecordsPerBatch", "10"),
+        TrainingBlocks(examples.train, 9, [Fit(None)], block_rows=32) as blocks,
+    ):
         (found,) = blocks.sum(sizes, [(None, None)])
-    assert found.pop(0).tolist() == [N_TRAIN, LABELS[TRAIN].sum()]
-    assert len(found) == 20 and max(found.values()) < 170
+    assert found.pop(-1).tolist() == [N_TRAIN, LABELS[TRAIN].sum()]
+    assert len(found) == 75 and all(visits == 1 and rows < 64 for visits, rows in found.values())
 
 
 def test_the_logistic_gradient_vanishes_at_the_fit(fitted):
@@ -103,7 +107,7 @@ def test_many_small_blocks_still_learn(examples, fitted):
 
 def test_forest_leaves_are_large_enough_and_the_classes_weigh_the_same(fitted):
     forest = fitted["forest"]
-    stays = np.bincount(np.concatenate(list(forest.leaves(INPUTS[TRAIN]))), minlength=len(forest.feature))
+    stays = np.bincount(np.concatenate(list(forest.leaves(INPUTS[TRAIN]))).ravel(), minlength=len(forest.feature))
     is_leaf = forest.feature < 0
     assert len(forest.roots) == 40 and len(list(forest.splits_by_depth())) <= 8
     assert stays[is_leaf].min() >= 10
@@ -113,12 +117,13 @@ def test_forest_leaves_are_large_enough_and_the_classes_weigh_the_same(fitted):
 
 def test_a_boosted_leaf_is_the_newton_step_of_all_rows_in_it(examples):
     trees = fit_model(examples, Boosted(n_trees=1, max_depth=2, row_share=1.0)).predictor
-    (leaf,), labels = trees.leaves(INPUTS[TRAIN]), LABELS[TRAIN]
+    (leaf,), labels = next(trees.leaves(INPUTS[TRAIN])), LABELS[TRAIN]
     weight = np.where(labels == 1, (1 - labels).sum() / labels.sum(), 1)
     for node in np.unique(leaf):
         own = leaf == node
         assert trees.cover[node] == pytest.approx(weight[own].sum())
-        assert trees.value[node] == pytest.approx(0.05 * weight[own] @ (labels[own] - 0.5) / (weight[own].sum() / 4 + 1))
+        newton_step = weight[own] @ (labels[own] - 0.5) / (weight[own].sum() / 4 + 1)
+        assert trees.value[node] == pytest.approx(0.05 * newton_step)
 
 
 def test_each_boosted_tree_sees_its_share_of_all_rows(fitted):
@@ -146,8 +151,8 @@ def test_two_stays_are_enough_and_one_class_is_not(spark):
 
 @pytest.mark.parametrize("family", ["logistic", "forest", "boosted"])
 def test_a_reloaded_model_scores_the_same(spark, examples, fitted, family, tmp_path):
-    store.save_model(spark, RiskModel(examples.inputs, fitted[family]), str(tmp_path))
-    reloaded = store.load_model(spark, str(tmp_path))
+    store.save_model(spark, RiskModel(examples.inputs, fitted[family]), str(tmp_path / "model"))
+    reloaded = store.load_model(spark, str(tmp_path / "model"))
     assert reloaded.inputs == examples.inputs
     outputs = [output for _, output in rows_of(score(examples.rows, reloaded.predictor), "stay_id", "raw_output")]
     assert np.allclose(outputs, fitted[family].raw_output(INPUTS), rtol=0, atol=1e-12)

@@ -43,7 +43,8 @@ def test_the_six_metrics(eight):
 
 def test_roc_points_start_at_the_origin_and_keep_straight_stretches(eight):
     points = metrics.roc_points(metrics.score_curve(eight, ()), ())
-    assert rows_of(points, "fpr", "tpr") == [(0, 0), (0, 0.25), (0.25, 0.5), (0.25, 0.75), (0.5, 0.75), (0.75, 1), (1, 1)]
+    expected = [(0, 0), (0, 0.25), (0.25, 0.5), (0.25, 0.75), (0.5, 0.75), (0.75, 1), (1, 1)]
+    assert rows_of(points, "fpr", "tpr") == expected
 
 
 def test_tied_scores_share_a_reliability_bin(eight):
@@ -66,7 +67,8 @@ def test_thresholds_in_the_wrong_order_are_rejected(spark, ward_folder, query):
 def test_a_lookup_takes_wanted_stays_in_place_of_the_riskiest(spark, ward_folder):
     wanted = frame(spark, "stay_id bigint", [(71,), (51,), (51,), (12,)])
     found = explanations.top_risk_lookup(spark, ward_folder, wanted).where("model_name = 'oak' AND feature = 'age'")
-    assert rows_of(found, "risk_rank", "stay_id", "risk_category", "raw_value") == [(1, 51, "High", 30), (2, 71, "Moderate", 20)]
+    expected = [(1, 51, "High", 30), (2, 71, "Moderate", 20)]
+    assert rows_of(found, "risk_rank", "stay_id", "risk_category", "raw_value") == expected
 
 
 def test_exact_and_sketched_areas(hard_scores, hard_groups):
@@ -89,9 +91,11 @@ def test_sketched_deciles_are_real_scores_of_nearly_the_right_rank(hard_scores,
 def test_the_sketch_queries_cover_every_group_of_the_log(spark):
     folder = data_folder("sf0.01")
     logged = metrics.labelled_scores(SourceTables(spark, folder).read("risk_scores")).toArrow().to_pandas()
-    months = logged.groupby(["model_name", "horizon_hours", logged.scored_at.map(lambda time: time.date().replace(day=1))])
-    expected = {key: pairwise_auc(rows.probability, rows.outcome) if rows.outcome.nunique() == 2 else None for key, rows in months}
-    assert {row[:3]: row.roc_auc_estimate for row in scores.approx_roc_auc(spark, folder).collect()} == pytest.approx(
-        expected, abs=0.005
-    )
+    month = logged.scored_at.map(lambda time: time.date().replace(day=1))
+    expected = {
+        key: pairwise_auc(rows.probability, rows.outcome) if rows.outcome.nunique() == 2 else None
+        for key, rows in logged.groupby(["model_name", "horizon_hours", month])
+    }
+    estimates = {row[:3]: row.roc_auc_estimate for row in scores.approx_roc_auc(spark, folder).collect()}
+    assert estimates == pytest.approx(expected, abs=0.005)
     assert scores.approx_score_deciles(spark, folder).count() == 9 * len({key[:2] for key in expected})

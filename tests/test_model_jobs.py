@@ -81,7 +81,8 @@ def test_horizon_metrics_follow_from_the_written_scores(outputs, folder):
 def test_the_best_raw_model_is_chosen_and_explained(outputs, risk_list):
     results = outputs.below("model_selection")
     scores = results.read("test_scores").toPandas()
-    areas = {family: pairwise_auc(own.probability, own.outcome) for family, own in scores[scores.stage == "raw"].groupby("family")}
+    raw = scores[scores.stage == "raw"]
+    areas = {family: pairwise_auc(own.probability, own.outcome) for family, own in raw.groupby("family")}
     report = csv_rows(results.path("comparison.csv"))
     assert {row["family"]: float(row["roc_auc"]) for row in report} == pytest.approx(areas)
     assert [row["family"] for row in report if row["is_best"] == "true"] == [max(areas, key=areas.get)]
@@ -99,7 +100,8 @@ def test_the_reloaded_bundle_gives_its_own_probabilities(outputs):
 
 @pytest.mark.parametrize("case_type", ["true_positive", "false_negative"])
 def test_a_case_waterfall_ends_at_the_raw_output(outputs, case_type):
-    bundle, last = Bundle.load(outputs), outputs.below("case_explanations").read(case_type).where("position = 9").first()
+    bundle = Bundle.load(outputs)
+    last = outputs.below("case_explanations").read(case_type).where("position = 9").first()
     stay = bundle.test_stays.where(f"stay_id = {last.stay_id}").first()
     assert last.running_total == pytest.approx(bundle.model.predictor.raw_output(np.array([stay.input_values]))[0])
 
@@ -121,7 +123,8 @@ def test_the_dashboard_export_reconciles_with_the_scores_and_inputs(spark, ward_
                max(input_value) FILTER (feature = 'lactate_last') AS imputed_lactate_last
         FROM ({explanations_sql.TREE_SCORES}) JOIN ({explanations_sql.MODEL_INPUTS}) USING (stay_id)
         WHERE model_name = 'boosted' GROUP BY stay_id, probability"""
-    assert_same_rows(explanations.dashboard_export(spark, ward_folder).drop("display_id"), run_sql(expected, ward_folder))
+    reconciled = explanations.dashboard_export(spark, ward_folder)
+    assert_same_rows(reconciled.drop("display_id"), run_sql(expected, ward_folder))
 
 
 def test_the_logistic_fit_equals_gradient_descent_on_inputs_from_sql(spark, folder, known):
@@ -134,7 +137,8 @@ def test_the_logistic_fit_equals_gradient_descent_on_inputs_from_sql(spark, fold
     train, label = design.loc[known.index].to_numpy(), known.deteriorated_composite.to_numpy()
     weight, coefficients = 0.01 * len(label) / (2 * np.bincount(label))[label], np.zeros(train.shape[1])
     for _ in range(3_000):
-        coefficients -= 0.02 * (weight * (expit(train @ coefficients) - label) @ train + np.append(coefficients[:-1], 0))
+        gradient = weight * (expit(train @ coefficients) - label) @ train + np.append(coefficients[:-1], 0)
+        coefficients -= 0.02 * gradient
     found = training.logistic_fit(spark, folder).toPandas().set_index("stay_id").loc[design.index]
     assert np.allclose(found.probability, expit(design.to_numpy() @ coefficients), rtol=0, atol=1e-9)
     assert set(found.index[found.is_fit]) == set(known.index)
@@ -211,7 +215,9 @@ def test_nothing_is_fitted_without_positives(spark, uneventful, query, column, n
     assert rows_of(query(spark, uneventful), column) == [(None,)] * n_rows
 
 
-@pytest.mark.parametrize("query", [explanations.case_explanations, explanations.dashboard_export, streams.stream_risk_scores])
+@pytest.mark.parametrize(
+    "query", [explanations.case_explanations, explanations.dashboard_export, streams.stream_risk_scores]
+)
 def test_jobs_fail_without_the_stored_model(spark, uneventful, query):
     with pytest.raises(MissingTable, match="boosted"):
         query(spark, uneventful)

@@ -42,7 +42,8 @@ def test_first_stays_are_chosen_before_the_shuffle(plan_of):
 
 def test_all_horizons_share_one_scan_of_each_outcome_table(plan_of):
     scans = operators(plan_of(labels.label_summary), "Scan")
-    assert [sum(table in scan for scan in scans) for table in ("inputevents", "procedureevents", "admissions")] == [1] * 3
+    for table in ("inputevents", "procedureevents", "admissions"):
+        assert sum(table in scan for scan in scans) == 1
 
 
 @pytest.mark.parametrize("query", [scores.risk_monitor, scores.exact_roc_auc, labels.split_summary])
@@ -53,7 +54,12 @@ def test_no_window_runs_over_the_rows_of_a_whole_group(plan_of, query):
 
 @pytest.mark.parametrize(
     ("query", "python_steps"),
-    [(explanations.linear_scores, 0), (explanations.feature_display, 0), (explanations.tree_scores, 1), (explanations.risk_drivers, 1)],
+    [
+        (explanations.linear_scores, 0),
+        (explanations.feature_display, 0),
+        (explanations.tree_scores, 1),
+        (explanations.risk_drivers, 1),
+    ],
 )
 def test_only_trees_leave_the_jvm_and_only_once(plan_of, query, python_steps):
     plan = plan_of(query)

@@ -22,6 +22,7 @@ from wardcast.queries import (
 
 EXPECTED = {
     features.first_stay_cohort: features_sql.FIRST_STAY_COHORT,
+    features.cohort_attrition: features_sql.COHORT_ATTRITION,
     features.cohort_demographics: features_sql.COHORT_DEMOGRAPHICS,
     features.window_vitals: features_sql.WINDOW_VITALS,
     features.window_labs: features_sql.WINDOW_LABS,
@@ -70,6 +71,7 @@ EXPECTED = {
     explanations.local_contributions: explanations_sql.LOCAL_CONTRIBUTIONS,
     explanations.risk_drivers: explanations_sql.RISK_DRIVERS,
     explanations.waterfall_table: explanations_sql.WATERFALL_TABLE,
+    explanations.patient_waterfalls: explanations_sql.PATIENT_WATERFALLS,
     explanations.case_explanations: explanations_sql.CASE_EXPLANATIONS,
     streams.stream_reading_triage: streams_sql.TRIAGE_COUNTS,
     streams.stream_signal_stats: features_sql.SIGNAL_STATS,
@@ -77,6 +79,7 @@ EXPECTED = {
     streams.stream_risk_scores: streams_sql.CURRENT_RISK_LIST,
     streams.stream_alert_counts: streams_sql.DAILY_ALERT_COUNTS,
     training.training_set: training_sql.TRAINING_SET,
+    training.imputation_fill_values: training_sql.IMPUTATION_FILL_VALUES,
     training.imputed_matrix: training_sql.IMPUTED_MATRIX,
     training.standardized_features: training_sql.STANDARDIZED_FEATURES,
 }

@@ -17,7 +17,8 @@ def largest_share(rows, key):
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_of_identical_rows_is_spread_and_no_row_changes(spark, configured, how):
-    facts = spark.range(0, 60_000, numPartitions=40).selectExpr("CASE WHEN id % 2 = 0 THEN 7 WHEN id > 9 THEN id END AS key")
+    half_on_one_key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id > 9 THEN id END AS key"
+    facts = spark.range(0, 60_000, numPartitions=40).selectExpr(half_on_one_key)
     lookup = spark.range(0, 50_000, 7).selectExpr("id AS key", "-id AS payload")
     assert not fits_broadcast(lookup)
     with configured("spark.sql.adaptive.enabled", "false"):
@@ -61,7 +62,7 @@ def test_running_totals_equal_a_plain_window_also_for_a_null_group(spark):
 
 def test_exact_medians_equal_numpy(spark):
     random = np.random.default_rng(2)
-    groups = [[5.0], [1.0, 2.0], [3.0] * 4, [1.0, 1.0, 9.0, 9.0], random.normal(size=1_001), random.integers(9, size=500)]
+    groups = [[5], [1, 2], [3] * 4, [1, 1, 9, 9], random.normal(size=1_001), random.integers(9, size=500)]
     rows = [(n, float(value)) for n, values in enumerate(groups) for value in values] + [(0, None), (99, None)]
     found = exact_medians(frame(spark, "part bigint, value double", rows), ["part"], "value")
     assert rows_of(found) == [(n, np.median(values)) for n, values in enumerate(groups)]

@@ -31,7 +31,8 @@ def test_split_sizes_are_exact(spark, n, positives, held_out, held_out_positives
 
 def test_the_split_follows_the_seed_and_not_the_ids_or_partitions(spark):
     def held_out(rows, seed):
-        return {row.stay_id for row in splits.stratified_split(rows, "label", seed=seed).where("split = 'test'").collect()}
+        split = splits.stratified_split(rows, "label", seed=seed)
+        return {row.stay_id for row in split.where("split = 'test'").collect()}
 
     rows = stays(spark, 5_000, 0)
     chosen, other = held_out(rows, 42), held_out(rows, 43)
@@ -48,7 +49,8 @@ def test_a_patient_on_both_sides_stops_the_split(spark):
 def test_folds_are_balanced_and_independent(spark):
     folder = data_folder("sf0.01")
     rows = labels.stratified_folds(spark, folder).collect()
-    assert sorted((row.stay_id, row.split) for row in rows) == rows_of(labels.stratified_split(spark, folder), "stay_id", "split")
+    split = rows_of(labels.stratified_split(spark, folder), "stay_id", "split")
+    assert sorted((row.stay_id, row.split) for row in rows) == split
     assert {(row.tuning_fold, row.calibration_fold) for row in rows if row.split == "test"} == {(None, None)}
     train = [row for row in rows if row.split == "train"]
     for column, folds in (("tuning_fold", 5), ("calibration_fold", 3)):

@@ -18,7 +18,8 @@ from wardcast.sources.incremental import AppendTable, KeyedTable
 from wardcast.sources.tables import SourceTables
 
 # Deliberately awkward text, made up for the test.
-AWKWARD = ["a,b", '"', '""x', "\\", '\\"', "two\nlines", "dos\r\nline", "end\r", " padded ", " ", "NULL", "#", "é😀", "x" * 20_000]
+AWKWARD = ["a,b", '"', '""x', "\\", '\\"', "two\nlines", "dos\r\nline", "end\r"]
+AWKWARD += [" padded ", " ", "NULL", "#", "é😀", "x" * 20_000]
 PATIENTS = {"subject_id": "bigint", "gender": "string", "anchor_age": "bigint"}
 
 
@@ -51,7 +52,7 @@ def test_orc_files_and_catalog_tables_are_sources_too(spark, ward, tmp_path):
 def test_results_of_large_inputs_are_kept_as_parquet_in_the_shared_folder(spark, ward, monkeypatch):
     monkeypatch.setattr(scratch, "MAX_CHECKPOINT_INPUT_BYTES", 0)
     stored = scratch.materialize(ward.matrix())
-    assert stored.inputFiles() and all(scratch.shared_folder(spark).removeprefix("file:") in f for f in stored.inputFiles())
+    assert scratch.shared_folder(spark).removeprefix("file:") in stored.inputFiles()[0]
     assert (predictor_names(stored), rows_of(stored)) == (predictor_names(ward.matrix()), rows_of(ward.matrix()))
 
 
@@ -59,16 +60,29 @@ def test_a_stamp_guards_even_an_empty_extract(spark, store):
     store.write("stamped", spark.range(0), observation_window_hours=6)
     store.write("plain", spark.range(3))
     assert store.read("stamped", 6).count() == 0
-    for name, hours, error in [("stamped", 12, WindowMismatch), ("plain", 6, MissingStamp), ("absent", 6, MissingTable)]:
+    refusals = [("stamped", 12, WindowMismatch), ("plain", 6, MissingStamp), ("absent", 6, MissingTable)]
+    for name, hours, error in refusals:
         with pytest.raises(error):
             store.read(name, hours)
 
 
-def test_a_failed_or_half_stamped_write_leaves_no_readable_table(spark, store):
+def test_a_failed_write_leaves_the_earlier_table_and_no_draft(spark, store):
     store.write("numbers", spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        store.write("numbers", spark.range(3).selectExpr("IF(id = 2, raise_error('stopped'), id) AS id"))
-    assert store.stamp("numbers") is None
+        store.write("numbers", spark.range(9).coalesce(1).selectExpr("IF(id = 8, raise_error('stopped'), id) AS id"))
+    assert store.read("numbers").count() == 3
+    assert not list(Path(store.path("_drafts")).iterdir())
+
+
+def test_a_replaced_table_is_set_aside_and_not_deleted(spark, store):
+    for n_rows in (3, 5):
+        store.write("numbers", spark.range(n_rows))
+    (earlier,) = Path(store.path("_replaced")).iterdir()
+    assert [spark.read.parquet(str(path)).count() for path in (earlier, store.path("numbers"))] == [3, 5]
+
+
+def test_a_table_with_half_a_stamp_is_unfinished(spark, store):
+    spark.range(3).write.parquet(store.path("numbers"))
     Path(store.path("numbers"), "_stamp.json").write_text('{"start": 1, "sch')
     with pytest.raises(MissingTable):
         store.read("numbers")

@@ -62,7 +62,7 @@ def _scores():
     outcomes = [1, 1, 0, 1, 0, 1, 0, 0]
     stays = [11, 31, 41, 51, 61, 71, 12, 404]
     return [
-        *((stay, "oak", 24, p, y, at(n % 2 * 48 - 24)) for n, (stay, p, y) in enumerate(zip(stays, probabilities, outcomes))),
+        *((stay, "oak", 24, *rest) for stay, *rest in zip(stays, probabilities, outcomes, [at(-24), at(24)] * 4)),
         *((500 + n, "oak", 24, failed, 1, at(0)) for n, failed in enumerate([None, NAN, -1, 1.5, INF])),
         (BIG_ID, "oak", 24, 0.0625, None, at(23.99)),
         *((stay, "Oak", 24, 0.5, 0, at(1)) for stay in stays),
@@ -83,13 +83,14 @@ def _trees():
     ]
     on_unit = [split("first_careunit_BURNS", 0.5, 2, 1, 5), leaf(-2, 1), leaf(0.125, 4)]
     on_age = [split("age", 60, 1, 2, 4), leaf(0.25, 3), leaf(0.75, 1)]
-    return [(1, "boosted", twice_on_pulse), (2, "boosted", on_unit), (3, "boosted", [leaf(0.1, 9)]), (4, "forest", on_age)]
+    constant = [leaf(0.1, 9)]
+    return [(1, "boosted", twice_on_pulse), (2, "boosted", on_unit), (3, "boosted", constant), (4, "forest", on_age)]
 
 
 def ward_tables() -> dict[str, list]:
     """The rows of all twelve tables."""
     return {
-        "patients": [(1, "M", 70), (2, "F", 50), (3, "m", None), (4, "M ", 40), (5, None, 30), (6, "F", 60), (7, "U", 20)],
+        "patients": list(zip(range(1, 8), ["M", "F", "m", "M ", None, "F", "U"], [70, 50, None, 40, 30, 60, 20])),
         "admissions": [
             *((hadm, hadm // 100, "PLANNED", at(-1)) for hadm in (110, 120, 210, 410, 510, 1000)),
             (310, 3, "Planned", at(-1), at(40), at(40)),

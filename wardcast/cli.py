@@ -106,7 +106,8 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--horizon-trees", type=int, default=Boosted.n_trees)
 
     command("resume", _resume, "finish the data stages after a stop")
-    command("audit", _audit, "check stored stage tables for leakage").add_argument("--mode", choices=MODES, default="all")
+    audit = command("audit", _audit, "check stored stage tables for leakage")
+    audit.add_argument("--mode", choices=MODES, default="all")
     command("load-csv", _load_csv, "land CSV downloads as typed source tables", with_windows=False)
     query = command("query", _query, "store the result of a ready-made query", with_windows=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")

@@ -34,7 +34,7 @@ def clamped(number: str, low: str, high: str) -> str:
 
 
 def rounded(number: str, decimals: int) -> str:
-    """``number`` rounded in floating point, without the per-row decimal arithmetic of ``round``.
+    """``number`` rounded in floating point, which unlike the built-in function needs no decimals per row.
 
     A number too large to have that many decimals is left as it is.
     """

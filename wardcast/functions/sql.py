@@ -1,7 +1,7 @@
-"""Safe names and literals for SQL expressions, and two shorthands that apply such expressions."""
+"""Safe names and literals for SQL expressions, and shorthands for applying such expressions."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from numbers import Integral
 
@@ -44,6 +44,16 @@ def decoded(key: str, mapping: Mapping, default: str = "CAST(NULL AS STRING)") -
     return f"CASE {key} {branches} ELSE {default} END" if mapping else default
 
 
+def by_position(frame: DataFrame, renamed: Collection[str]) -> tuple[DataFrame, list[str]]:
+    """``frame`` with the columns in ``renamed`` called after their positions, and those new names.
+
+    Columns that are named after data go through this before they appear in SQL text, because the
+    parser expands ${...} even between backticks.
+    """
+    aliases = {column: f"_column_{at}" for at, column in enumerate(frame.columns) if column in renamed}
+    return frame.toDF(*(aliases.get(column, column) for column in frame.columns)), list(aliases.values())
+
+
 def summarize(frame: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     """``groupBy(by).agg(...)`` for aggregates given as SQL text."""
     return frame.groupBy(*by).agg(*map(F.expr, aggregates))

@@ -53,7 +53,8 @@ def fit_with_mllib(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[TreeEnse
 
     def run(fit: Fit) -> TreeEnsemble:
         weight = F.expr(f"{array_of(blocks.balanced_weights(fit.holdout), 'double')}[label] AS weight")
-        rows = blocks.examples.where(fit.rows).select(array_to_vector("input_values").alias("features"), "label", weight)
+        features = array_to_vector("input_values").alias("features")
+        rows = blocks.examples.where(fit.rows).select(features, "label", weight)
         return as_ensemble(spark, _estimator(fit.settings).fit(rows), fit.settings.family)
 
     return map_concurrently(spark, run, fits)

@@ -76,4 +76,5 @@ def score(inputs: DataFrame, predictor: Predictor, threshold: float = DECISION_T
 def with_probability(inputs: DataFrame, predictor: Predictor) -> DataFrame:
     """Add ``probability`` and keep the input arrays, for jobs that go on to show or explain them."""
     output = "_outputs[0]" if predictor.kind == "forest" else sigmoid("_outputs[0]")
-    return inputs.withColumn("_outputs", raw_outputs([predictor])).selectExpr(*inputs.columns, f"{output} AS probability")
+    scored = inputs.withColumn("_outputs", raw_outputs([predictor]))
+    return scored.selectExpr(*inputs.columns, f"{output} AS probability")

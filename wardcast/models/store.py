@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.clinical import STORED_LINEAR_INTERCEPT
 from wardcast.errors import MissingTable, SchemaMismatch, SizeBoundExceeded
@@ -11,10 +11,13 @@ from wardcast.models.predictors import LinearPredictor, RiskModel, TreeEnsemble
 from wardcast.operators.imputation import InputSpec
 from wardcast.sources import files
 from wardcast.sources.schemas import SCHEMAS, ddl
-from wardcast.sources.tables import SourceTables, collect_bounded
+from wardcast.sources.stages import StageStore
+from wardcast.sources.tables import SourceTables, collect_bounded, small_table
 
 TREE_KINDS = ("boosted", "forest")
 RECORD_FILE = "model.json"
+FILL_VALUES = "fill_values"
+FILL_SCHEMA = {"feature": "string", "fill_value": "double"}
 
 # Every task that scores gets a copy of the model, so its size is checked when it is read.
 MAX_FEATURES = 20_000
@@ -78,13 +81,12 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
     if not is_linear:
         tables["model_trees"] = _tree_rows(model)
 
-    # The record is blank while the tables change, so a half-saved model cannot be loaded.
-    record = files.child(folder, RECORD_FILE)
-    files.write_record(spark, record, {})
-    for name, rows in tables.items():
-        stored = spark.createDataFrame(rows, ddl(SCHEMAS[name])).coalesce(1)
-        stored.write.parquet(files.child(folder, f"{name}.parquet"), mode="overwrite")
-    files.write_record(spark, record, {"kind": model.predictor.kind, "intercept": linear.intercept})
+    with files.replacing(spark, folder) as draft:
+        for name, rows in tables.items():
+            stored = spark.createDataFrame(rows, ddl(SCHEMAS[name])).coalesce(1)
+            stored.write.parquet(files.child(draft, f"{name}.parquet"))
+        record = {"kind": model.predictor.kind, "intercept": linear.intercept}
+        files.write_record(spark, files.child(draft, RECORD_FILE), record)
 
 
 def load_model(spark: SparkSession, folder: str) -> RiskModel:
@@ -95,3 +97,14 @@ def load_model(spark: SparkSession, folder: str) -> RiskModel:
     tables = SourceTables(spark, folder)
     linear = read_linear_model(tables, record["intercept"])
     return linear if record["kind"] == "linear" else read_tree_models(tables, linear.inputs)[record["kind"]]
+
+
+def save_fill_values(store: StageStore, inputs: InputSpec) -> DataFrame:
+    """Keep a fitted imputation on its own, so that later stays can be filled alike; returns the table."""
+    rows = [dict(zip(FILL_SCHEMA, row)) for row in zip(inputs.features, inputs.fill_values)]
+    return store.write(FILL_VALUES, small_table(store.spark, FILL_SCHEMA, rows))
+
+
+def load_fill_values(store: StageStore) -> InputSpec:
+    """Read what ``save_fill_values`` wrote."""
+    return InputSpec.of(dict(collect_bounded(store.read(FILL_VALUES), MAX_FEATURES, "fill values")))

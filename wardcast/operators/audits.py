@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, NumericType, StructField
 from wardcast import clinical
 from wardcast.clinical import COMPOSITE, OUTCOMES
 from wardcast.errors import CardinalityError, LeakageError
-from wardcast.functions.sql import array_of, literal, quoted, summarize
+from wardcast.functions.sql import array_of, by_position, literal, summarize
 from wardcast.functions.time import hours_between
 from wardcast.operators.features import feature_of
 from wardcast.operators.joins import join_by_key
@@ -108,14 +108,14 @@ def is_non_numeric(field: StructField) -> bool:
 
 def audit_feature_columns(features: DataFrame) -> DataFrame:
     """Judge each column by name and type. ``n_present`` shows how many stays a leak would touch."""
-    fields = list(features.schema)
-    counts = features.selectExpr(f"array({', '.join(f'count({quoted(field.name)})' for field in fields)}) AS counts")
+    renamed, columns = by_position(features, features.columns)
+    counts = renamed.selectExpr(f"array({', '.join(f'count({column})' for column in columns)}) AS counts")
     findings = counts.selectExpr(
         "counts", f"posexplode({array_of(map(feature_of, features.columns), 'string')}) AS (_at, column_name)"
     ).selectExpr(
         "column_name",
         f"{array_of(map(is_outcome_like, features.columns), 'boolean')}[_at] AS outcome_like",
-        f"{array_of(map(is_non_numeric, fields), 'boolean')}[_at] AS non_numeric",
+        f"{array_of(map(is_non_numeric, features.schema), 'boolean')}[_at] AS non_numeric",
         "counts[_at] AS n_present",
     )
     return _judged(findings, "NOT (outcome_like OR non_numeric)").selectExpr("* EXCEPT (n_present)", "n_present")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from wardcast.functions.sql import summarize
 from wardcast.functions.time import whole_hours_between
 from wardcast.operators.joins import join_by_key
 
@@ -32,6 +33,17 @@ def first_stay_cohort(icustays: DataFrame, min_hours: int = 12) -> DataFrame:
     return min_duration(first_episode(stays), min_hours)
 
 
+def cohort_attrition(icustays: DataFrame, min_hours: int = 12) -> DataFrame:
+    """Count the patients by what became of their first stay: 'included', or the reason why it was not."""
+    fate = f"""CASE
+        WHEN intime IS NULL OR outtime IS NULL THEN 'unknown_time'
+        WHEN outtime < intime THEN 'ends_before_start'
+        WHEN {whole_hours_between("intime", "outtime")} < {min_hours} THEN 'too_short'
+        ELSE 'included' END AS fate"""
+    counts = summarize(first_episode(icustays).selectExpr(fate), ["fate"], "count(*) AS n_patients")
+    return counts.selectExpr("*", "n_patients / sum(n_patients) OVER () AS patient_share")
+
+
 def static_attributes(cohort: DataFrame, patients: DataFrame, admissions: DataFrame) -> DataFrame:
     """Gender, age, care unit and admission type of the stays whose patient and admission are both known."""
     with_patient = cohort.join(patients.selectExpr("subject_id", "gender", "anchor_age AS age"), "subject_id")

@@ -86,12 +86,13 @@ def dependence_table(
     """Every stay's value and attribution for the first available, unused feature of each preference list."""
     lists: dict[str, int] = {}
     for number, candidates in enumerate(preferences, start=1):
-        if available := [feature for feature in candidates if feature in attributions.features and feature not in lists]:
+        if available := [name for name in candidates if name in attributions.features and name not in lists]:
             lists[available[0]] = number
-    numbered = global_importance(attributions).selectExpr("*", f"{decoded('feature', lists, 'bigint(NULL)')} AS list_number")
-    return _points_of(attributions, numbered.where("list_number IS NOT NULL"), "input_value").selectExpr(
-        "feature", "stay_id", "list_number", "input_value", "attribution", "feature_type", "importance_rank", "mean_abs_shap"
-    )
+    list_number = f"{decoded('feature', lists, 'bigint(NULL)')} AS list_number"
+    chosen = global_importance(attributions).selectExpr("*", list_number).where("list_number IS NOT NULL")
+    of_feature = ("feature_type", "importance_rank", "mean_abs_shap")
+    points = _points_of(attributions, chosen, "input_value")
+    return points.selectExpr("feature", "stay_id", "list_number", "input_value", "attribution", *of_feature)
 
 
 def _by_strength(attributions: Attributions) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from wardcast.clinical import CATEGORICAL_COLUMNS, ID_COLUMNS, LABEL_COLUMNS, PLACEHOLDER_FEATURE, STATISTICS
 from wardcast.functions.numeric import binary_encoded, ratio
-from wardcast.functions.sql import array_of, literal, quoted, summarize
+from wardcast.functions.sql import array_of, by_position, literal, quoted, summarize
 from wardcast.operators.readings import Signal
 from wardcast.sources.tables import collect_bounded
 
@@ -58,22 +58,28 @@ def predictor_names(matrix: DataFrame) -> list[str]:
 
 def pack_predictors(wide: DataFrame) -> DataFrame:
     """Pack every numeric or boolean column that is neither an id nor a label. NaN becomes null."""
-    fields = [
-        field
+    kinds = {
+        field.name: field.dataType.simpleString()
         for field in wide.schema
         if field.name not in ID_COLUMNS + LABEL_COLUMNS and isinstance(field.dataType, NumericType | BooleanType)
-    ]
-    values = ", ".join(f"nanvl(double({quoted(field.name)}), NULL)" for field in fields)
-    types = {feature_of(field.name): field.dataType.simpleString() for field in fields}
-    return _packed(wide, (quoted(field.name) for field in wide.schema if field not in fields), f"array({values})", types)
+    }
+    renamed, columns = by_position(wide, kinds)
+    values = f"array({', '.join(f'nanvl(double({column}), NULL)' for column in columns)})"
+    keep = (quoted(column) for column in wide.columns if column not in kinds)
+    return _packed(renamed, keep, values, {feature_of(column): kind for column, kind in kinds.items()})
+
+
+def feature_columns(frame: DataFrame, keep: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    """``keep`` and one column per feature, computed by its expression in ``values``."""
+    return frame.selectExpr(*map(quoted, keep), *values.values()).toDF(*keep, *column_names(values))
 
 
 def unpack_predictors(matrix: DataFrame) -> DataFrame:
     """The wide form of a packed matrix."""
     described = matrix.schema[PREDICTORS].metadata
-    columns = enumerate(zip(column_names(described["features"]), described["types"]))
-    unpacked = (f"CAST({PREDICTORS}[{at}] AS {kind}) AS {quoted(name)}" for at, (name, kind) in columns)
-    return matrix.selectExpr(f"* EXCEPT ({PREDICTORS})", *unpacked)
+    values = (f"CAST({PREDICTORS}[{at}] AS {kind})" for at, kind in enumerate(described["types"]))
+    keep = [column for column in matrix.columns if column != PREDICTORS]
+    return feature_columns(matrix, keep, dict(zip(described["features"], values)))
 
 
 def category_levels(demographics: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> Levels:

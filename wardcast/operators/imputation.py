@@ -121,7 +121,8 @@ def fit_scalings(inputs: DataFrame, width: int, subsets: Sequence[str]) -> list[
     """
 
     def moments(subset: str) -> str:
-        low, high, mean, deviation = (f"{f}(value) FILTER (WHERE {subset})" for f in ("min", "max", "avg", "stddev_pop"))
+        aggregates = ("min", "max", "avg", "stddev_pop")
+        low, high, mean, deviation = (f"{aggregate}(value) FILTER (WHERE {subset})" for aggregate in aggregates)
         return f"array(coalesce({clamped(mean, low, high)}, 0D), IF({low} < {high}, {deviation}, 1D))"
 
     values = inputs.selectExpr("*", "posexplode_outer(input_values) AS (position, value)")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import rounded
 from wardcast.functions.risk import risk_category, usable
@@ -20,7 +21,7 @@ def with_risk_rank(scores: DataFrame, by: Sequence[str], key: str = "stay_id") -
 
     An unusable score keeps its row, with probability and rank null.
     """
-    cleaned = scores.selectExpr("* EXCEPT (probability)", f"IF({usable('probability')}, probability, NULL) AS probability")
+    cleaned = scores.withColumn("probability", F.expr(f"IF({usable('probability')}, probability, NULL)"))
     ranked = with_rank(cleaned, by, value_order(cleaned, "coalesce(-probability, 1D)", key), "_place")
     return ranked.selectExpr(*scores.columns, "IF(probability IS NULL, NULL, _place) AS risk_rank")
 

@@ -1,13 +1,12 @@
 """The model job: tune, test and calibrate every family, then explain and save the best."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from wardcast.clinical import COMPOSITE, MORTALITY
+from wardcast.functions.sql import stacked
 from wardcast.models.calibrated import CALIBRATION_FOLD, CalibratedModel, cross_fit
 from wardcast.models.learning import Examples, prepare_examples
 from wardcast.models.predictors import RiskModel
@@ -51,37 +50,44 @@ class Bundle:
     test_stays: DataFrame
 
     def save(self, store: StageStore) -> None:
-        """Replace the stored bundle. It cannot be loaded until all its parts are written."""
-        parts = store.below(BUNDLE)
-        parts.retract("test_stays")
-        run_concurrently(
-            store.spark,
-            lambda: save_model(store.spark, self.model, parts.path("model")),
-            lambda: self.calibrated.save(parts.below("calibrated")),
-        )
-        parts.write("test_stays", self.test_stays, family=self.family, target=self.target)
+        """Replace the stored bundle, all parts at once."""
+        with store.replacing(BUNDLE) as parts:
+            run_concurrently(
+                store.spark,
+                lambda: save_model(store.spark, self.model, parts.path("model")),
+                lambda: self.calibrated.save(parts.below("calibrated")),
+                lambda: parts.write("test_stays", self.test_stays, family=self.family, target=self.target),
+            )
 
     @classmethod
     def load(cls, store: StageStore) -> Self:
         """Read what ``save`` wrote."""
         parts = store.below(BUNDLE)
         test_stays, stamp = parts.read("test_stays"), parts.stamp("test_stays")
-        model, calibrated = load_model(store.spark, parts.path("model")), CalibratedModel.load(parts.below("calibrated"))
-        return cls(stamp["family"], stamp["target"], model, calibrated, test_stays)
+        model = load_model(store.spark, parts.path("model"))
+        return cls(stamp["family"], stamp["target"], model, CalibratedModel.load(parts.below("calibrated")), test_stays)
 
 
 def _test_scores(examples: Examples, raw: dict[str, RiskModel], calibrated: dict[str, CalibratedModel]) -> DataFrame:
-    predictors = {family: model.predictor for family, model in raw.items()}
-    scores = [score_each(examples.test, predictors, "family").selectExpr("family", "'raw' AS stage", "stay_id", "probability")]
-    for family, model in calibrated.items():
-        scores.append(model.score(examples.test).selectExpr(f"'{family}'", "'calibrated'", "stay_id", "calibrated_probability"))
-    return reduce(DataFrame.union, scores).join(examples.test.selectExpr("stay_id", "label AS outcome"), "stay_id")
+    test = examples.test
+    before = score_each(test, {family: model.predictor for family, model in raw.items()}, "family")
+    after = stacked("family", {family: model.score(test) for family, model in calibrated.items()})
+    scores = stacked("stage", {"raw": before.selectExpr("family", "stay_id", "probability"), "calibrated": after})
+    return scores.join(test.selectExpr("stay_id", "label AS outcome"), "stay_id")
 
 
-def _best_family(figures: Sequence[dict], families: Sequence[str]) -> str:
-    """The family with the highest raw test ROC-AUC; among equals, the first named."""
-    areas = {row["family"]: row["roc_auc"] for row in figures if row["stage"] == "raw"}
-    return max(families, key=lambda family: areas.get(family) or 0.0)
+def _compared(curve: DataFrame, examples: Examples, families: list[str]) -> tuple[str, DataFrame]:
+    """The best family, by raw test ROC-AUC and then by order, and the table of all families and stages."""
+    figures = {(row.family, row.stage): row.asDict() for row in metrics.curve_metrics(curve, BY).collect()}
+    best = max(families, key=lambda family: figures[family, "raw"]["roc_auc"] or 0.0)
+    train, test = examples.class_counts("train"), examples.class_counts("test")
+    sizes = {"train_n": sum(train), "test_n": sum(test), "test_positives": test[1]}
+    rows = [
+        {**figures[family, stage], **sizes, "is_best": family == best}
+        for family in families
+        for stage in ("raw", "calibrated")
+    ]
+    return best, small_table(curve.sparkSession, RESULT_SCHEMA, rows)
 
 
 def _explain(model: RiskModel, test: DataFrame, results: StageStore) -> None:
@@ -123,12 +129,7 @@ def run_model_selection(
 
     scores = results.write("test_scores", _test_scores(examples, raw, calibrated))
     curve = materialize(metrics.score_curve(scores, BY))
-    figures = [row.asDict() for row in metrics.curve_metrics(curve, BY).collect()]
-    best = _best_family(figures, list(winners))
-    train, test = examples.class_counts("train"), examples.class_counts("test")
-    sizes = {"train_n": sum(train), "test_n": sum(test), "test_positives": test[1]}
-    figures.sort(key=lambda row: (list(winners).index(row["family"]), row["stage"] != "raw"))
-    comparison = small_table(spark, RESULT_SCHEMA, [{**row, **sizes, "is_best": row["family"] == best} for row in figures])
+    best, comparison = _compared(curve, examples, list(winners))
 
     best_scores = scores.where(f"family = '{best}' AND stage = 'calibrated'").drop(*BY)
     test_stays = examples.test.selectExpr("stay_id", "raw_values", "input_values").join(best_scores, "stay_id")

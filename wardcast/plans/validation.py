@@ -24,17 +24,17 @@ SCORE_DECIMALS = 12
 
 def run_model_comparison(scores: DataFrame, store: StageStore) -> DataFrame:
     """Compare the logged models on six metrics, mark each horizon's best, and publish that as CSV."""
-    figures = metrics.evaluate(metrics.labelled_scores(scores), PER_MODEL).selectExpr(*PER_MODEL, "n_rows", *SIX_METRICS)
-    marked = metrics.mark_best(figures, ["horizon_hours"], "model_name")
+    figures = metrics.evaluate(metrics.labelled_scores(scores), PER_MODEL)
+    marked = metrics.mark_best(figures.selectExpr(*PER_MODEL, "n_rows", *SIX_METRICS), ["horizon_hours"], "model_name")
     return publish_report(marked, store.path("logged_model_comparison.csv"), PER_MODEL)
 
 
 def metrics_by_care_unit(scores: DataFrame, icustays: DataFrame) -> DataFrame:
     """Every logged model's metrics within each care unit, since an overall figure can hide a failing unit."""
-    located = metrics.labelled_scores(scores).join(icustays.selectExpr("stay_id", "first_careunit"), "stay_id", "left")
+    units = icustays.selectExpr("stay_id", "first_careunit AS care_unit")
+    located = metrics.labelled_scores(scores).join(units, "stay_id", "left").fillna("(unknown)", "care_unit")
     by = [*PER_MODEL, "care_unit"]
-    named = located.selectExpr(*PER_MODEL, "coalesce(first_careunit, '(unknown)') AS care_unit", "probability", "outcome")
-    figures = metrics.evaluate(named, by)
+    figures = metrics.evaluate(located, by)
     return figures.selectExpr(*by, "n_rows", "positive_rate", "mean_probability", *SIX_METRICS)
 
 

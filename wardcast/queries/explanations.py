@@ -10,6 +10,7 @@ from wardcast.operators import display, explanations, monitor, splits
 from wardcast.operators.explanations import Attributions
 from wardcast.operators.features import explode_features
 from wardcast.operators.imputation import model_inputs as inputs_from_matrix
+from wardcast.operators.joins import join_by_key
 from wardcast.plans import validation
 from wardcast.plans.cases import run_case_explanations
 from wardcast.plans.export import run_export
@@ -112,8 +113,8 @@ def explanation_sample(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The boosted model's feature importance, estimated from the explanation sample alone."""
     study = Study.at(spark, folder)
-    sampled = _boosted(study.narrowed_to(splits.sample_keys(study.cohort)))
-    return summarize(sampled.long(), ["feature"], "count(*) AS n_sampled", "avg(abs(attribution)) AS mean_abs_shap_estimate")
+    sampled = _boosted(study.narrowed_to(splits.sample_keys(study.cohort))).long()
+    return summarize(sampled, ["feature"], "count(*) AS n_sampled", "avg(abs(attribution)) AS mean_abs_shap_estimate")
 
 
 def monitoring_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +161,13 @@ def waterfall_table(spark: SparkSession, folder: str) -> DataFrame:
     return explanations.waterfall_table(_linear(Study.at(spark, folder)))
 
 
+def patient_waterfalls(spark: SparkSession, folder: str) -> DataFrame:
+    """The waterfall of a patient view, for every stay: ten labelled bars under the boosted model."""
+    study = Study.at(spark, folder)
+    labelled = join_by_key(explanations.waterfall_table(_boosted(study)), _glossary(study), "feature", "left")
+    return labelled.selectExpr("stay_id", "position", "feature", "label", "n_features", "contribution", "running_total")
+
+
 def case_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return waterfalls for the boosted model's surest catch and worst miss at 24 hours."""
     study = Study.at(spark, folder)

@@ -37,7 +37,8 @@ FROM ({SCALED_INPUTS}) GROUP BY stay_id
 TREE_NODES = """
 SELECT model_name, tree_id, node_id, weight, unnest(node)
 FROM (SELECT model_name, tree_id, weight, unnest(range(len(nodes))) AS node_id, unnest(nodes) AS node
-      FROM (SELECT *, CASE model_name WHEN 'forest' THEN 1 / count(*) OVER (PARTITION BY model_name) ELSE 1 END AS weight
+      FROM (SELECT *, CASE model_name WHEN 'forest' THEN 1 / count(*) OVER (PARTITION BY model_name)
+                                      ELSE 1 END AS weight
             FROM model_trees))
 """
 
@@ -113,7 +114,8 @@ coalitions AS MATERIALIZED (
            * gamma(bit_count(mask) - is_in::INT + 1) * gamma(n - bit_count(mask) + is_in::INT) / gamma(n + 1) AS part
     FROM (SELECT *, unnest(range(1::BIGINT << n)) AS mask FROM players)),
 passes AS MATERIALIZED (
-    SELECT stay_id, leaf, sum(CASE WHEN input_value > low AND input_value <= high THEN own_bit ELSE 0 END)::BIGINT AS passed
+    SELECT stay_id, leaf,
+           sum(CASE WHEN input_value > low AND input_value <= high THEN own_bit ELSE 0 END)::BIGINT AS passed
     FROM inputs JOIN players USING (feature) GROUP BY stay_id, leaf),
 payoffs AS MATERIALIZED (
     SELECT leaf, passed, model_name, feature, worth * part AS payoff
@@ -239,6 +241,11 @@ QUALIFY driver_rank <= 5
 
 WATERFALL_TABLE = waterfall_of(LINEAR_ATTRIBUTIONS, 10)
 
+PATIENT_WATERFALLS = f"""
+SELECT stay_id, "position", feature, label, n_features, contribution, running_total
+FROM ({waterfall_of(BOOSTED_ATTRIBUTIONS, 10)}) LEFT JOIN ({FEATURE_LABELS}) USING (feature)
+"""
+
 CASE_EXPLANATIONS = f"""
 WITH picked AS MATERIALIZED (
     SELECT stay_id, probability, CASE prediction WHEN 1 THEN 'true_positive' ELSE 'false_negative' END AS case_type

@@ -16,6 +16,11 @@ def first_stay_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.first_stay_cohort(SourceTables(spark, folder).read("icustays"))
 
 
+def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """How many patients the cohort loses, and why: the figures of a study's flow chart."""
+    return cohort.cohort_attrition(SourceTables(spark, folder).read("icustays"))
+
+
 def cohort_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Gender, age, care unit and admission type of the cohort's stays."""
     return Study.at(spark, folder).demographics

@@ -8,6 +8,14 @@ FROM (SELECT * FROM icustays
 WHERE outtime >= intime + INTERVAL 12 HOUR
 """
 
+COHORT_ATTRITION = """
+SELECT CASE WHEN outtime >= intime + INTERVAL 12 HOUR THEN 'included' WHEN outtime >= intime THEN 'too_short'
+            WHEN outtime < intime THEN 'ends_before_start' ELSE 'unknown_time' END AS fate,
+       count(*) AS n_patients, count(*) / (SELECT count(DISTINCT subject_id) FROM icustays) AS patient_share
+FROM (SELECT DISTINCT ON (subject_id) * FROM icustays ORDER BY subject_id, intime NULLS FIRST, stay_id)
+GROUP BY fate
+"""
+
 COHORT_DEMOGRAPHICS = f"""
 SELECT c.stay_id, c.subject_id, c.first_careunit, p.gender, p.anchor_age AS age, a.admission_type
 FROM ({FIRST_STAY_COHORT}) c

@@ -13,7 +13,7 @@ from wardcast.models.logistic import Logistic
 from wardcast.models.scoring import raw_outputs, score
 from wardcast.models.search import GRIDS, TUNING_FOLD, SearchSpace, random_search, refit_winners, trial_table
 from wardcast.models.shapley import tree_attributions
-from wardcast.models.store import save_model
+from wardcast.models.store import save_fill_values, save_model
 from wardcast.operators import imputation, labels
 from wardcast.operators.features import Levels, explode_features, long_predictors, unpack_predictors
 from wardcast.operators.splits import CALIBRATION_FOLDS, TUNING_FOLDS
@@ -82,9 +82,17 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
     return rows.selectExpr("stay_id", "subject_id", "feature", "feature_value", MORTALITY, COMPOSITE)
 
 
+def imputation_fill_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return what replaces a missing value of each predictor: the training stays' exact median, or 0."""
+    study = Study.at(spark, folder)
+    fitted = imputation.fit_imputation(labels.training_set(study.matrix(), study.eligible))
+    return save_fill_values(new_store(spark, "imputation"), fitted).where(f"NOT endswith(feature, '{imputation.FLAG}')")
+
+
 def imputed_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every stay's predictors with gaps filled from the training stays' medians, and flags for the gaps."""
     examples = _whole_cohort(Study.at(spark, folder), {})
+    save_fill_values(new_store(spark, "imputation"), examples.inputs)
     rows = examples.rows.selectExpr("stay_id", "split = 'train' AS is_fit", "input_values")
     return explode_features(rows, ["stay_id", "is_fit"], examples.inputs.features, imputed_value="input_values")
 
@@ -157,7 +165,7 @@ def cross_fitted_calibration(spark: SparkSession, folder: str) -> DataFrame:
         "stay_id",
         "fold",
         f"label AS {COMPOSITE}",
-        f"CASE WHEN split = 'test' THEN 'test' WHEN fold = {CALIBRATION_FOLD} THEN 'held_out' ELSE 'fit' END AS stay_role",
+        f"IF(split = 'test', 'test', IF(fold = {CALIBRATION_FOLD}, 'held_out', 'fit')) AS stay_role",
         "score",
         "fold_probability",
         "avg(fold_probability) OVER (PARTITION BY stay_id) AS calibrated_probability",

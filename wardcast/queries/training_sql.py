@@ -8,6 +8,11 @@ SELECT m.stay_id, l.subject_id, feature, feature_value, death_event AS died_in_i
 FROM ({FEATURE_MATRIX}) m JOIN ({PRIMARY_LABELS}) l ON l.stay_id = m.stay_id
 """
 
+IMPUTATION_FILL_VALUES = f"""
+SELECT feature, coalesce(median(feature_value) FILTER (NOT ends_with(feature, '_count')), 0) AS fill_value
+FROM ({TRAINING_SET}) GROUP BY feature
+"""
+
 IMPUTED_MATRIX = f"""
 WITH cells AS MATERIALIZED (
     SELECT *, stay_id IN (SELECT stay_id FROM ({PRIMARY_LABELS})) AS is_fit FROM ({FEATURE_MATRIX})),

@@ -1,10 +1,15 @@
-"""Small records beside tables, kept through the same Hadoop file systems as the tables themselves."""
+"""Small records and whole-folder replacement, through the same Hadoop file systems that hold the tables."""
 
 import json
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DRAFTS, REPLACED = "_drafts", "_replaced"
+
 
 def child(folder: str, *names: str) -> str:
     """The path or URI of ``names`` below ``folder``."""
@@ -56,3 +61,31 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this run has just created removed when the application ends."""
     system, path = _resolve(spark, own_folder)
     system.deleteOnExit(path)
+
+
+def _move(spark: SparkSession, origin: str, destination: str) -> None:
+    (system, source), (_, target) = _resolve(spark, origin), _resolve(spark, destination)
+    system.mkdirs(target.getParent())
+    if not system.rename(source, target):
+        raise OSError(f"could not move {origin} to {destination}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """Give out a new path to write a folder to, and put that folder at ``location`` if the block succeeds.
+
+    Until then readers see what was there before, and after an error they still do. Earlier contents
+    are never deleted: they are set aside under ``_replaced``, for the site's retention rules to expire.
+    """
+    parent, name = posixpath.split(str(location).rstrip("/"))
+    attempt = f"{name}-{uuid.uuid4().hex[:12]}"
+    draft = child(parent, DRAFTS, attempt)
+    try:
+        yield draft
+    except Exception:
+        system, own_draft = _resolve(spark, draft)
+        system.delete(own_draft, True)
+        raise
+    if exists(spark, location):
+        _move(spark, location, child(parent, REPLACED, attempt))
+    _move(spark, draft, location)

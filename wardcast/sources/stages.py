@@ -1,6 +1,7 @@
 """Stage tables: the Parquet tables through which one job hands its results to the next."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ def require_window(record: dict | None, wanted_hours: int, owner: str) -> None:
 class StageStore:
     """A folder of named tables.
 
-    Each table holds a JSON stamp that is written after its data and vanishes when the table is
-    replaced. A table without a stamp is therefore unfinished, and is never read. ``start`` numbers
-    the attempts of a run that was stopped and started again; it goes into every stamp.
+    Each table is a plain Parquet folder with a JSON stamp that is written after its data. A table
+    without a stamp is unfinished, and is never read. ``start`` numbers the attempts of a run that was
+    stopped and started again; it goes into every stamp.
     """
 
     spark: SparkSession
@@ -43,20 +44,30 @@ class StageStore:
         """The store in the subfolder ``name``."""
         return replace(self, folder=self.path(name))
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator["StageStore"]:
+        """An empty store that takes the place of the subfolder ``name``, as a whole, if the block succeeds."""
+        with files.replacing(self.spark, self.path(name)) as draft:
+            yield replace(self, folder=draft)
+
+    @contextmanager
+    def draft(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **stamp) -> Iterator[DataFrame]:
+        """Write a table and hand it over for checks; it replaces the table ``name`` only if they pass."""
+        with files.replacing(self.spark, self.path(name)) as draft:
+            rows.write.parquet(draft, partitionBy=list(partition_by) or None)
+            yield self._scan(draft, rows.schema)
+            record = {"start": self.start, **stamp, "schema": rows.schema.jsonValue()}
+            files.write_record(self.spark, files.child(draft, STAMP_FILE), record)
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **stamp) -> DataFrame:
         """Replace the table ``name``, stamp it with the given fields, and return it as stored."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
-        record = {"start": self.start, **stamp, "schema": rows.schema.jsonValue()}
-        files.write_record(self.spark, self._stamp_file(name), record)
-        return self._scan(name, rows.schema)
-
-    def retract(self, name: str) -> None:
-        """Mark a table as unfinished, because what it belongs to is about to change."""
-        files.write_record(self.spark, self._stamp_file(name), {})
+        with self.draft(name, rows, partition_by, **stamp):
+            pass
+        return self._scan(self.path(name), rows.schema)
 
     def stamp(self, name: str) -> dict | None:
         """The stamp of a finished table, else None."""
-        return files.read_record(self.spark, self._stamp_file(name)) or None
+        return files.read_record(self.spark, files.child(self.folder, name, STAMP_FILE))
 
     def was_begun(self, name: str) -> bool:
         """Whether anything of the table exists, finished or not."""
@@ -69,13 +80,10 @@ class StageStore:
             require_window(stamp, observation_hours, f"table '{name}'")
         if stamp is None:
             raise MissingTable(f"table '{name}' is missing or unfinished in {self.folder}")
-        return self._scan(name, StructType.fromJson(stamp["schema"]))
-
-    def _stamp_file(self, name: str) -> str:
-        return files.child(self.folder, name, STAMP_FILE)
+        return self._scan(self.path(name), StructType.fromJson(stamp["schema"]))
 
-    def _scan(self, name: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self.path(name))
+    def _scan(self, location: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(location)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 

@@ -9,6 +9,8 @@ from wardcast.sources.incremental import KeyedTable
 from wardcast.sources.scratch import materialize
 from wardcast.streaming.live import LiveTable, Pace, deliver
 
+LABEL_KEY = ("stay_id", "horizon_hours")
+
 
 def start_horizon_labels(study: Study, folder: str, pace: Pace = Pace()) -> LiveTable:
     """Start every stay from its death and follow-up alone, and relabel it whenever a treatment arrives.
@@ -18,7 +20,7 @@ def start_horizon_labels(study: Study, folder: str, pace: Pace = Pace()) -> Live
     stays = materialize(with_deathtime(study.cohort, study.admissions))
     untreated = stays.selectExpr("*", *(f"CAST(NULL AS TIMESTAMP_NTZ) AS first_{name}" for name in TREATMENTS))
     initial = label_stays(untreated, study.windows)
-    labels = KeyedTable(study.sources.spark, child(folder, "labels"), dict(initial.dtypes), ("stay_id", "horizon_hours"))
+    labels = KeyedTable(study.sources.spark, child(folder, "labels"), dict(initial.dtypes), LABEL_KEY)
     labels.upsert(initial, "initial")
 
     def relabel(firsts: DataFrame, load_id: str) -> None:
