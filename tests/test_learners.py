@@ -5,6 +5,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 
 from tests.support import frame, pairwise_auc, rows_of
 from wardcast.errors import MissingTable, NotEnoughData, SizeBoundExceeded
@@ -15,6 +17,7 @@ from wardcast.models.calibrated import CALIBRATION_FOLD, CalibratedModel, cross_
 from wardcast.models.forest import Forest
 from wardcast.models.learning import Examples, fit_model, fit_predictors
 from wardcast.models.logistic import Logistic
+from wardcast.models.mllib import as_ensemble
 from wardcast.models.predictors import RiskModel, expit
 from wardcast.models.scoring import score
 from wardcast.models.search import TUNING_FOLD, SearchSpace, random_search
@@ -98,6 +101,21 @@ def test_splits_drafted_on_blocks_do_as_well_as_mllib_on_all_rows(examples):
     assert forest > mllib_forest - 0.02 and boosted > mllib_boosted - 0.02
 
 
+def test_mllib_takes_over_before_any_block_is_left_without_a_say():
+    assert [Boosted().needs_global_splits(n_blocks) for n_blocks in (64, 65)] == [False, True]
+    assert [Forest().needs_global_splits(n_blocks) for n_blocks in (200, 201)] == [False, True]
+    assert not Boosted(global_splits=False).needs_global_splits(10**6)
+
+
+def test_mllib_trees_score_the_same_in_their_stored_form(spark, examples):
+    rows = examples.rows.withColumn("features", array_to_vector("input_values"))
+    model = GBTClassifier(maxIter=3, maxDepth=2).fit(rows)
+    expected = [probability[1] for _, probability in rows_of(model.transform(rows), "stay_id", "probability")]
+    trees = as_ensemble(spark, model, "boosted")
+    assert np.allclose(expit(trees.raw_output(INPUTS)), expected, rtol=0, atol=1e-12)
+    assert np.allclose(trees.cover, trees.summed_upwards(trees.cover)) and trees.cover[0] == len(INPUTS)
+
+
 def test_many_small_blocks_still_learn(examples, fitted):
     linear, forest, boosted = fit_predictors(examples, [Fit(settings) for settings in SMALL], block_rows=200)
     assert np.allclose(linear.coefficients, fitted["logistic"].coefficients, atol=1e-10)
@@ -116,7 +134,7 @@ def test_forest_leaves_are_large_enough_and_the_classes_weigh_the_same(fitted):
 
 
 def test_a_boosted_leaf_is_the_newton_step_of_all_rows_in_it(examples):
-    trees = fit_model(examples, Boosted(n_trees=1, max_depth=2, row_share=1.0)).predictor
+    trees = fit_model(examples, Boosted(n_trees=1, max_depth=2, row_share=1.0, global_splits=False)).predictor
     (leaf,), labels = next(trees.leaves(INPUTS[TRAIN])), LABELS[TRAIN]
     weight = np.where(labels == 1, (1 - labels).sum() / labels.sum(), 1)
     for node in np.unique(leaf):

@@ -29,8 +29,10 @@ def test_a_hot_key_of_identical_rows_is_spread_and_no_row_changes(spark, configu
 
 
 def test_only_a_lookup_of_checked_size_is_broadcast(spark):
-    assert fits_broadcast(spark.range(1_000))
-    assert not fits_broadcast(spark.range(10**9))
+    many = spark.range(2_000_000)
+    assert fits_broadcast(spark.range(1_000)) and fits_broadcast(many.where("id % 1000 = 0"))
+    assert not fits_broadcast(many)
+    assert not fits_broadcast(many.where("id % 1000 = 0").selectExpr("repeat('x', 10000) AS text"))
 
 
 @pytest.mark.parametrize("n_edges", [0, 1, 2, 7, 8, 100])

@@ -1,6 +1,8 @@
 """Source tables, stage tables, CSV and incremental tables."""
 
 import gzip
+import random
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -99,6 +101,15 @@ def test_every_value_survives_csv(spark, tmp_path, n_files):
     assert sorted(map(repr, rows_of(loaded))) == sorted(map(repr, [*kept, (1, None, None, None)]))
 
 
+def test_random_mixtures_of_special_characters_survive_csv(spark, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    draw, alphabet = random.Random(9), '"",\\\n\r\t #\'a\0\x1a\x85\u2028\ufeff'
+    rows = [tuple("".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(2)) for _ in range(20_000)]
+    original = frame(spark, "first string, last string", rows)
+    write_csv(original, str(tmp_path / "t.csv"))
+    assert Counter(rows_of(read_download(spark, str(tmp_path / "t.csv"), dict(original.dtypes)))) == Counter(rows)
+
+
 def test_downloaded_files_may_differ_in_order_line_ending_and_compression(spark, tmp_path):
     folder = tmp_path / "in box" / "patients.csv"
     folder.mkdir(parents=True)

@@ -56,6 +56,11 @@ class Block(NamedTuple):
     labels: np.ndarray
 
 
+def block_count(n_rows: int, block_rows: int = BLOCK_ROWS) -> int:
+    """Enough blocks to keep each near ``block_rows`` or below, and several even for a small table."""
+    return max(math.ceil(n_rows / block_rows), min(MIN_BLOCKS, n_rows // MIN_BLOCK_ROWS), 1)
+
+
 class TrainingBlocks:
     """Rows with ``stay_id``, a 0/1 ``label``, ``input_values`` and fold columns, dealt at random into blocks.
 
@@ -66,11 +71,10 @@ class TrainingBlocks:
     """
 
     def __init__(self, examples: DataFrame, width: int, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS):
-        self.examples, self.width, self.block_rows = examples, width, block_rows
+        self.examples, self.width = examples, width
         folds = sorted({fit.holdout.column for fit in fits if fit.holdout})
         self._cells = examples.groupBy("label", *folds).count().collect()
-        n_rows = sum(cell["count"] for cell in self._cells)
-        self.n_blocks = max(math.ceil(n_rows / block_rows), min(MIN_BLOCKS, n_rows // MIN_BLOCK_ROWS), 1)
+        self.n_blocks = block_count(sum(cell["count"] for cell in self._cells), block_rows)
         per_part = math.ceil(math.sqrt(self.n_blocks) / MIN_BLOCKS)
         self._n_parts = math.ceil(self.n_blocks / per_part)
         cores = examples.sparkSession.sparkContext.defaultParallelism
@@ -131,8 +135,9 @@ class TrainingBlocks:
             n_parts = math.ceil(n_parts / FAN_IN)
 
         totals = [Counter() for _ in jobs]
-        for job, item, _, amounts in sorted(partials.collect(), key=lambda partial: partial.part):
-            totals[job][item] += np.frombuffer(amounts)
+        arrived = partials.toArrow().sort_by("part")
+        for job, item, amounts in zip(arrived["job"].to_pylist(), arrived["item"].to_pylist(), arrived["amounts"]):
+            totals[job][item] += np.frombuffer(amounts.as_buffer())
         return totals
 
 

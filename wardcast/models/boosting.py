@@ -30,7 +30,8 @@ LEAF_SUMS = -1
 class Boosted:
     """Each tree sees ``row_share`` of the rows. Positives are weighted up to match the negatives.
 
-    With ``global_splits``, MLlib chooses every split on all rows, at one pass per tree and level.
+    With ``global_splits``, MLlib chooses every split on all rows, at one pass per tree and level. By
+    default it does so once there are so many blocks that some would have no say in any split.
     """
 
     family: ClassVar[str] = "boosted"
@@ -39,7 +40,13 @@ class Boosted:
     learning_rate: float = 0.05
     row_share: float = 0.85
     seed: int = SEED
-    global_splits: bool = False
+    global_splits: bool | None = None
+
+    def needs_global_splits(self, n_blocks: int) -> bool:
+        """Whether to fit with MLlib."""
+        stages, last_trees = divmod(self.n_trees, TREES_PER_STAGE)
+        by_default = n_blocks > stages * PROPOSERS_PER_STAGE + min(last_trees, PROPOSERS_PER_STAGE)
+        return by_default if self.global_splits is None else self.global_splits
 
 
 class _Progress(NamedTuple):

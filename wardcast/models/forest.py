@@ -27,7 +27,8 @@ ROWS_AT_ONCE = 4_096
 class Forest:
     """Each split tries the square root of the number of inputs. A ``max_depth`` of None is unlimited.
 
-    With ``global_splits``, MLlib chooses every split on all rows, at one pass or more per level.
+    With ``global_splits``, MLlib chooses every split on all rows, at one pass or more per level. By
+    default it does so once there are more blocks than trees, as some would then have no say in any split.
     """
 
     family: ClassVar[str] = "forest"
@@ -35,7 +36,12 @@ class Forest:
     max_depth: int | None = 8
     min_leaf: int = 10
     seed: int = SEED
-    global_splits: bool = False
+    global_splits: bool | None = None
+
+    def needs_global_splits(self, n_blocks: int) -> bool:
+        """Whether to fit with MLlib. Unlimited trees are left to blocks, which alone bound their size."""
+        by_default = n_blocks > self.n_trees and self.max_depth is not None
+        return by_default if self.global_splits is None else self.global_splits
 
 
 def _sample_weights(block: Block, forest: Forest, class_weights: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardcast.errors import NotEnoughData
-from wardcast.models.blocks import BLOCK_ROWS, Fit, TrainingBlocks
+from wardcast.models.blocks import BLOCK_ROWS, Fit, TrainingBlocks, block_count
 from wardcast.models.boosting import Boosted, fit_boosted
 from wardcast.models.forest import Forest, fit_forests
 from wardcast.models.logistic import Logistic, fit_logistic
@@ -24,7 +24,7 @@ from wardcast.sources.scratch import materialize
 type Settings = Logistic | Forest | Boosted
 type Learner = Callable[[TrainingBlocks, Sequence[Fit]], Sequence[Predictor]]
 
-# The models of one pass travel to every task, so together they may have at most this many nodes.
+# The models of one pass travel to every task, so a pass takes no more than fit in this many nodes.
 NODES_PER_PASS = 10_000_000
 
 
@@ -87,31 +87,32 @@ def prepare_examples(
     return Examples.of(training_set.join(assigned, "stay_id"), folds)
 
 
-def most_nodes(settings: Settings, block_rows: int) -> int:
-    """A bound on a model's nodes: a tree has no more leaves than its depth, or its proposing block, allows."""
+def _most_nodes(settings: Settings, n_rows: int) -> int:
+    """About the most nodes that a model can have: what its depth allows, or else the rows of one block."""
     if isinstance(settings, Logistic):
         return 1
-    return 2 * settings.n_trees * (block_rows if settings.max_depth is None else min(block_rows, 2**settings.max_depth))
+    if settings.max_depth is None:
+        return 2 * settings.n_trees * (n_rows // max(block_count(n_rows), settings.min_leaf))
+    return 2 * settings.n_trees * 2**settings.max_depth
 
 
-def in_batches(candidates: Sequence[Settings], examples: Examples, copies: int) -> Iterator[list[int]]:
-    """The positions of ``candidates`` in batches that stay within ``NODES_PER_PASS`` at ``copies`` fits each."""
-    block_rows = min(BLOCK_ROWS, sum(examples.class_counts("train")))
+def in_batches(candidates: Sequence[Settings], examples: Examples, copies: int) -> Iterator[list[Settings]]:
+    """``candidates`` in batches that, at ``copies`` fits each, stay within ``NODES_PER_PASS`` or hold just one."""
     batch, nodes = [], 0
-    for position, settings in enumerate(candidates):
-        size = copies * most_nodes(settings, block_rows)
+    for settings in candidates:
+        size = copies * _most_nodes(settings, sum(examples.class_counts("train")))
         if batch and nodes + size > NODES_PER_PASS:
             yield batch
             batch, nodes = [], 0
-        batch.append(position)
+        batch.append(settings)
         nodes += size
     yield batch
 
 
-def _learner_for(settings: Settings) -> Learner:
+def _learner_for(settings: Settings, n_blocks: int) -> Learner:
     if isinstance(settings, Logistic):
         return fit_logistic
-    if settings.global_splits:
+    if settings.needs_global_splits(n_blocks):
         return fit_with_mllib
     return fit_forests if isinstance(settings, Forest) else fit_boosted
 
@@ -123,10 +124,10 @@ def fit_predictors(examples: Examples, fits: Sequence[Fit], block_rows: int = BL
             raise NotEnoughData("a model cannot be fitted without training stays of both classes")
 
         def run(learner: Learner) -> dict[Fit, Predictor]:
-            own = [fit for fit in fits if _learner_for(fit.settings) is learner]
+            own = [fit for fit in fits if _learner_for(fit.settings, blocks.n_blocks) is learner]
             return dict(zip(own, learner(blocks, own)))
 
-        learners = dict.fromkeys(_learner_for(fit.settings) for fit in fits)
+        learners = dict.fromkeys(_learner_for(fit.settings, blocks.n_blocks) for fit in fits)
         fitted = ChainMap(*map_concurrently(examples.rows.sparkSession, run, learners))
     return [fitted[fit] for fit in fits]
 

@@ -42,7 +42,7 @@ class _Descent:
         tried = self.point + self.step
         return LinearPredictor(*self.scaling, tried[:-1], float(tried[-1]))
 
-    def advance(self, data_loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, data_loss: np.ndarray, gradient: np.ndarray, half_hessian: np.ndarray) -> None:
         """Given the sums at the tried point, move there and aim again, or halve the step if it went uphill."""
         self.iterations += 1
         tried = self.point + self.step
@@ -50,7 +50,9 @@ class _Descent:
         if loss > self.loss * (1 + 1e-10):
             self.step = self.step / 2
             return
-        curvature = hessian.reshape(len(tried), -1) + np.diag(self.penalty)
+        lower = np.zeros((len(tried), len(tried)))
+        lower[np.tri(len(tried), dtype=bool)] = half_hessian
+        curvature = lower + np.tril(lower, -1).T + np.diag(self.penalty)
         self.point, self.loss = tried, loss
         self.step = -np.linalg.solve(curvature, gradient + self.penalty * tried)
         self.converged = np.abs(self.step).max() < STEP_TOLERANCE
@@ -63,7 +65,8 @@ def _loss_derivatives(block: Block, state: tuple[LinearPredictor, np.ndarray]) -
     weight, risk = class_weights[block.labels], expit(log_odds)
     loss = weight @ (np.logaddexp(0, log_odds) - block.labels * log_odds)
     curved = design * np.sqrt(weight * risk * (1 - risk))[:, None]
-    return enumerate((np.array([loss]), weight * (risk - block.labels) @ design, curved.T @ curved))
+    half_hessian = (curved.T @ curved)[np.tri(design.shape[1], dtype=bool)]
+    return enumerate((np.array([loss]), weight * (risk - block.labels) @ design, half_hessian))
 
 
 def fit_logistic(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[LinearPredictor]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import ClassVar
 
 import numpy as np
@@ -99,8 +100,8 @@ class TreeEnsemble:
             yield node
 
     def raw_output(self, inputs: np.ndarray) -> np.ndarray:
-        """The log-odds ('boosted') or probability ('forest') of each row."""
-        total = sum((self.value.take(leaf).sum(axis=0) for leaf in self.leaves(inputs)), np.zeros(len(inputs)))
+        """The log-odds ('boosted') or probability ('forest') of each row, to the last bit the same in any batch."""
+        total = sum(chain.from_iterable(map(self.value.take, self.leaves(inputs))), np.zeros(len(inputs)))
         return total / len(self.roots) if self.kind == "forest" else total
 
     def summed_upwards(self, at_leaves: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import shuffled
 from wardcast.functions.sql import array_of, summarize
@@ -69,21 +68,21 @@ def value_order(frame: DataFrame, number: str, tie_breaker: str | None = None) -
 
 def running_totals(frame: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, str]) -> DataFrame:
     """Add, per named amount, ``NAME_so_far`` (up to and including the row) and ``NAME_total`` of its group."""
-    cell = [*by, "_bucket"]
-    rows = frame.selectExpr("*", f"{order.bucket} AS _bucket")
-    in_cell = f"PARTITION BY {', '.join(cell)} ORDER BY {', '.join(order.keys)} ROWS UNBOUNDED PRECEDING"
-    local = rows.selectExpr("*", *(f"sum({amount}) OVER ({in_cell}) AS _in_{name}" for name, amount in amounts.items()))
+    # As a struct, a group with null keys equals itself, and the window's shuffle also serves the join.
+    rows = frame.selectExpr("*", f"coalesce({order.bucket}, 0) AS _bucket", f"struct({', '.join(by) or 0}) AS _group")
+    in_bucket = f"OVER (PARTITION BY _bucket, _group ORDER BY {', '.join(order.keys)} ROWS UNBOUNDED PRECEDING)"
+    local = rows.selectExpr("*", *(f"sum({amount}) {in_bucket} AS _in_{name}" for name, amount in amounts.items()))
 
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    cell = ["_bucket", "_group"]
     offsets = summarize(rows, cell, *(f"sum({amount}) AS _{name}" for name, amount in amounts.items())).selectExpr(
-        *(f"{column} AS _of_{column}" for column in cell),
-        *(f"sum(_{name}) OVER ({group} ORDER BY _bucket) - _{name} AS _before_{name}" for name in amounts),
-        *(f"sum(_{name}) OVER ({group}) AS {name}_total" for name in amounts),
+        *cell,
+        *(f"sum(_{name}) OVER (PARTITION BY _group ORDER BY _bucket) - _{name} AS _before_{name}" for name in amounts),
+        *(f"sum(_{name}) OVER (PARTITION BY _group) AS {name}_total" for name in amounts),
     )
-    same_cell = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in cell))
-    helpers = ["_bucket", *(f"_of_{column}" for column in cell), *(f"_in_{n}, _before_{n}" for n in amounts)]
-    return local.join(offsets, same_cell).selectExpr(
-        f"* EXCEPT ({', '.join(helpers)})", *(f"_before_{name} + _in_{name} AS {name}_so_far" for name in amounts)
+    return local.join(offsets, cell).selectExpr(
+        *frame.columns,
+        *(f"{name}_total" for name in amounts),
+        *(f"_before_{name} + _in_{name} AS {name}_so_far" for name in amounts),
     )
 
 

@@ -77,12 +77,20 @@ def _stay_windows(cohort: DataFrame, key: str, hours: int) -> DataFrame:
 def observation_join(readings: DataFrame, cohort: DataFrame, key: str, hours: int) -> DataFrame:
     """Match readings to cohort stays by ``key`` and keep those of the first ``hours``, both ends included.
 
-    Adds ``stay_id``, which moves admission-keyed readings to their stay, and ``offset_hours``.
+    Adds ``stay_id``, which moves admission-keyed readings to their stay, and ``offset_hours``. Stays
+    can share any key but their own, so such a key is matched together with the date. A reading then
+    meets only the stays observed that day, not every stay of its admission.
     """
+    windows, keys = _stay_windows(cohort, key, hours), [key]
+    if key != "stay_id":
+        readings = readings.selectExpr("*", "unix_date(date(charttime)) AS _day")
+        windows = windows.selectExpr("*", "explode(sequence(unix_date(date(intime)), unix_date(date(cutoff)))) AS _day")
+        keys.append("_day")
     return (
-        join_by_key(readings, _stay_windows(cohort, key, hours), key)
+        join_by_key(readings, windows, keys)
         .where("charttime >= intime AND charttime <= cutoff")
-        .selectExpr("* EXCEPT (intime, cutoff)", f"{hours_between('intime', 'charttime')} AS offset_hours")
+        .selectExpr("*", f"{hours_between('intime', 'charttime')} AS offset_hours")
+        .drop("intime", "cutoff", "_day")
     )
 
 

@@ -1,7 +1,8 @@
 """Everything that follows from the source tables alone, built on demand and without stage tables."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from wardcast.operators.features import Levels
 from wardcast.operators.imputation import InputSpec, model_inputs
 from wardcast.operators.joins import spread
 from wardcast.operators.readings import Signal
+from wardcast.session import run_concurrently
 from wardcast.settings import Windows
 from wardcast.sources.scratch import materialize
 from wardcast.sources.tables import SourceTables
@@ -75,7 +77,8 @@ class Study:
     @cached_property
     def early_readings(self) -> DataFrame:
         """Vitals and laboratory results together."""
-        return readings.combined(self.vitals(), self.labs())
+        chartevents, labevents = self._open(("chartevents", "labevents"), lambda: self.signals)
+        return readings.combined(self.vitals(chartevents), self.labs(labevents))
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -100,7 +103,8 @@ class Study:
     @cached_property
     def treatments(self) -> DataFrame:
         """All starts of vasopressors and ventilation."""
-        return labels.treatment_events(*map(self.sources.read, ("inputevents", "procedureevents", "d_items")))
+        tables = self._open(("inputevents", "procedureevents", "d_items"), lambda: self.admissions)
+        return labels.treatment_events(*tables)
 
     @cached_property
     def outcome_events(self) -> DataFrame:
@@ -137,3 +141,8 @@ class Study:
     def inputs(self, spec: InputSpec) -> DataFrame:
         """Every cohort stay's inputs for a model. They depend on no other patient."""
         return model_inputs(self.matrix(spec.levels()), spec)
+
+    def _open(self, tables: Sequence[str], meanwhile: Callable[[], object]) -> list[DataFrame]:
+        """Open source tables while the cohort and one more property are computed; each is a small Spark job."""
+        openings = [partial(self.sources.read, table) for table in tables]
+        return run_concurrently(self.sources.spark, *openings, lambda: self.cohort, meanwhile)[: len(tables)]

@@ -29,12 +29,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def map_concurrently[T, R](
+    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[R]:
     """Run ``job`` on every item from its own thread, so that one job's tail overlaps another's work.
 
     Results keep the order of ``items``. The first error is raised once all jobs have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +53,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(folder)
     remove_at_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the length of a block. Its lineage stays, so lost parts are redone."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -12,7 +12,7 @@ from wardcast.plans.study import Study
 from wardcast.settings import RiskBands
 from wardcast.sources.files import child
 from wardcast.sources.incremental import KeyedTable
-from wardcast.sources.scratch import materialize
+from wardcast.sources.scratch import cached, materialize
 from wardcast.sources.tables import SourceTables
 from wardcast.streaming.live import LiveTable, Pace, deliver
 from wardcast.streaming.readings import totals_stream, totals_table
@@ -30,11 +30,11 @@ def start_risk_scores(study: Study, folder: str, pace: Pace = Pace(), bands: Ris
 
     def rescore(changed: DataFrame, load_id: str) -> None:
         totals.upsert(changed, load_id)
-        stats = stats_from_totals(totals.read().join(changed, "stay_id", "left_semi"))
-        touched = summarize(stats, ["stay_id"], "sum(value_count) AS n_readings")
-        matrix = feature_matrix(touched, stats, demographics, study.signals, model.inputs.levels())
-        scores = score(model_inputs(matrix, model.inputs), model.predictor)
-        risk_list.upsert(with_risk_category(scores.join(touched, "stay_id"), bands), load_id)
+        with cached(stats_from_totals(totals.read().join(changed, "stay_id", "left_semi"))) as stats:
+            touched = summarize(stats, ["stay_id"], "sum(value_count) AS n_readings")
+            matrix = feature_matrix(touched, stats, demographics, study.signals, model.inputs.levels())
+            scores = score(model_inputs(matrix, model.inputs), model.predictor)
+            risk_list.upsert(with_risk_category(scores.join(touched, "stay_id"), bands), load_id)
 
     return LiveTable(deliver(totals_stream(study, pace), folder, pace, rescore), risk_list.read)
 
