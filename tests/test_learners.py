@@ -159,6 +159,17 @@ def test_test_rows_held_out_folds_partitioning_and_company_change_no_model(spark
         assert np.allclose(before.raw_output(INPUTS), after.raw_output(INPUTS), rtol=0, atol=1e-12)
 
 
+def test_blocks_that_are_lost_between_passes_change_no_model(spark, examples, fitted, monkeypatch):
+    one_pass = TrainingBlocks.sum
+
+    def lose_the_cache_first(*arguments):
+        spark.catalog.clearCache()
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(TrainingBlocks, "sum", lose_the_cache_first)
+    assert np.array_equal(fit_model(examples, SMALL[2]).predictor.value, fitted["boosted"].value)
+
+
 def test_two_stays_are_enough_and_one_class_is_not(spark):
     two = examples_of(spark, INPUTS[:2], np.array([0, 1]))
     for predictor in fit_predictors(two, [Fit(Logistic()), Fit(Forest(20)), Fit(Boosted(20))]):

@@ -45,11 +45,14 @@ def quantile_edges(frame: DataFrame, *numbers: str) -> list[list[float]]:
     return [sorted(set(edges or ())) for edges in frame.selectExpr(*sketches).first()]
 
 
-def edges_below(number: str, edges: Sequence[float]) -> str:
-    """How many of the sorted ``edges`` lie strictly below ``number``, found by bisection."""
+def edges_below(number: str, edges: Sequence[float], result: str = "_passed") -> str:
+    """How many of the sorted ``edges`` lie strictly below ``number``, found by bisection.
+
+    A ``result`` that needs this count more than once can refer to it as ``_passed``.
+    """
     steps = array_of((2**bit for bit in reversed(range(len(edges).bit_length()))), "int")
     further = f"get({array_of(edges, 'double')}, _passed + _step - 1) < CAST({number} AS DOUBLE)"
-    return f"aggregate({steps}, 0, (_passed, _step) -> IF({further}, _passed + _step, _passed))"
+    return f"aggregate({steps}, 0, (_passed, _step) -> IF({further}, _passed + _step, _passed), _passed -> {result})"
 
 
 def value_order(frame: DataFrame, number: str, tie_breaker: str | None = None) -> Order:
@@ -61,9 +64,9 @@ def value_order(frame: DataFrame, number: str, tie_breaker: str | None = None) -
     if tie_breaker is None:
         return Order((number,), edges_below(number, *quantile_edges(frame, number)))
     edges, tie_edges = quantile_edges(frame, number, tie_breaker)
-    on_edge = f"array_contains({array_of(edges, 'double')}, CAST({number} AS DOUBLE))"
-    among_ties = f"IF({on_edge}, 1 + {edges_below(tie_breaker, tie_edges)}, 0)"
-    return Order((number, tie_breaker), f"{edges_below(number, edges)} * {len(tie_edges) + 2}L + {among_ties}")
+    on_edge = f"get({array_of(edges, 'double')}, _passed) = CAST({number} AS DOUBLE)"
+    bucket = f"_passed * {len(tie_edges) + 2}L + IF({on_edge}, 1 + {edges_below(tie_breaker, tie_edges)}, 0)"
+    return Order((number, tie_breaker), edges_below(number, edges, bucket))
 
 
 def running_totals(frame: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, str]) -> DataFrame:
