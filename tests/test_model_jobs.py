@@ -15,6 +15,7 @@ from wardcast.models.forest import Forest
 from wardcast.models.logistic import Logistic
 from wardcast.models.predictors import expit
 from wardcast.models.search import SearchSpace
+from wardcast.plans.dashboard import PatientViews
 from wardcast.plans.export import Export
 from wardcast.plans.run import Run
 from wardcast.plans.selection import Bundle
@@ -109,13 +110,31 @@ def test_a_case_waterfall_ends_at_the_raw_output(outputs, case_type):
 def test_the_export_is_sorted_holds_no_real_id_and_can_be_redone_alone(run, risk_list):
     again = run.execute(["export"]).toPandas()
     assert sorted(zip(again.stay_id, again.display_id)) == sorted(zip(risk_list.stay_id, risk_list.display_id))
-    export = Export.open(run.store)
+    export = Export.open(run.store.below("dashboard"))
     assert not {"stay_id", "subject_id", "hadm_id"} & {*export.raw.columns, *export.imputed.columns}
     assert len(export.imputed.columns) == 1 + len(export.model().inputs.features)
     listed = [float(row["probability"]) for row in csv_rows(run.store.below("dashboard").path("risk_list.csv"))]
     assert listed == sorted(risk_list.calibrated_probability, reverse=True)
 
 
+def test_the_patient_view_opens_on_the_highest_risk(outputs, risk_list):
+    export, top = Export.open(outputs.below("dashboard")), risk_list.calibrated_probability.max()
+    views = PatientViews.of(export)
+    (shown,) = {row.display_id for row in views.contributions().collect()}
+    assert shown == risk_list[risk_list.calibrated_probability == top].display_id.min()
+    bundle, stay = Bundle.load(outputs), risk_list.set_index("display_id").stay_id[shown]
+    inputs = np.array([bundle.test_stays.where(f"stay_id = {stay}").first().input_values])
+    last = views.waterfalls().where("position = 10").first()
+    assert last.running_total == pytest.approx(bundle.model.predictor.raw_output(inputs)[0])
+
+
+def test_the_export_alone_explains_alerts_as_the_sources_do(spark):
+    folder = data_folder("sf0.001")
+    alerted = f"SELECT stay_id FROM ({explanations_sql.TREE_SCORES}) WHERE model_name = 'boosted' AND prediction = 1"
+    expected = f"SELECT * EXCLUDE (stay_id) FROM ({explanations_sql.RISK_DRIVERS}) WHERE stay_id IN ({alerted})"
+    assert_same_rows(explanations.alert_explanations(spark, folder).drop("display_id"), run_sql(expected, folder))
+
+
 def test_the_dashboard_export_reconciles_with_the_scores_and_inputs(spark, ward_folder):
     expected = f"""
         SELECT stay_id, probability, count(*) - count(raw_value) AS n_missing,

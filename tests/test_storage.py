@@ -134,6 +134,15 @@ def test_a_value_that_does_not_fit_fails_the_load(spark, tmp_path, line):
         read_download(spark, str(tmp_path), PATIENTS).collect()
 
 
+def test_numbers_may_come_in_the_spelling_of_other_tools_but_not_as_words(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("number\nnan\n-inf\nInfinity\n1e-3\n")
+    (tmp_path / "bad.csv").write_text("number\nhigh\n")
+    good, bad = (read_download(spark, str(tmp_path / name), {"number": "double"}) for name in ("good.csv", "bad.csv"))
+    assert rows_of(good) == [(None,), (float("-inf"),), (0.001,), (float("inf"),)]
+    with pytest.raises(Exception, match="not a number: high"):
+        bad.collect()
+
+
 def test_a_report_reads_back_unchanged(spark, tmp_path):
     rows = [(name, 1 / 3, True) for name in (*AWKWARD, "")] + [(None, None, False)]
     report = frame(spark, "name string, value double, is_best boolean", rows)

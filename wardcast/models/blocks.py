@@ -1,9 +1,9 @@
 """Training data as cached blocks of bounded size, and the one operation that learners need on it.
 
 Every learner here is a short series of passes. In a pass each task works on its own blocks of stays,
-and Spark adds up the small arrays that the tasks return. All fits of a search share each pass, so
-185 fits take about as many Spark jobs as three. Tasks keep no state between passes: a block that is
-lost with its executor is simply computed again.
+and Spark adds up the small arrays that the tasks return. Many fits share each pass, so the 75
+boosted fits of a search take no more Spark jobs than one. Tasks keep no state between passes: a block
+that is lost with its executor is simply computed again.
 """
 
 import math
@@ -56,6 +56,9 @@ class Block(NamedTuple):
     labels: np.ndarray
 
 
+type Work[S] = Callable[[Block, S], Iterable[tuple[int, np.ndarray]]]
+
+
 def block_count(n_rows: int, block_rows: int = BLOCK_ROWS) -> int:
     """Enough blocks to keep each near ``block_rows`` or below, and several even for a small table."""
     return max(math.ceil(n_rows / block_rows), min(MIN_BLOCKS, n_rows // MIN_BLOCK_ROWS), 1)
@@ -108,9 +111,12 @@ class TrainingBlocks:
         return counts.sum() / (2 * counts)
 
     def sum[S](
-        self, work: Callable[[Block, S], Iterable[tuple[int, np.ndarray]]], jobs: Sequence[tuple[Holdout | None, S]]
+        self, work: Work[S], jobs: Sequence[tuple[Holdout | None, S]], is_bulky: bool = False
     ) -> list[dict[int, np.ndarray]]:
-        """One pass. Per job, call ``work`` with its state on every block, and add up the arrays by item."""
+        """One pass. Per job, call ``work`` with its state on every block, and add up the arrays by item.
+
+        The executors add up until a few sums per item are left, or only one if the result ``is_bulky``.
+        """
         lanes = self._lanes
 
         def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +135,7 @@ class TrainingBlocks:
                     yield pa.RecordBatch.from_pylist([_partial(job, item, part, of_job[item]) for item in of_job])
 
         partials, n_parts = self._blocks.mapInArrow(on_task, PARTIAL_SCHEMA), self._n_parts
-        while n_parts > FAN_IN:
+        while n_parts > (1 if is_bulky else FAN_IN):
             merged = partials.selectExpr("job", "item", f"part div {FAN_IN} AS merged", "part", "amounts")
             partials = merged.groupBy("job", "item", "merged").applyInArrow(_merge_partials, PARTIAL_SCHEMA)
             n_parts = math.ceil(n_parts / FAN_IN)

@@ -75,11 +75,14 @@ def _measure(block: Block, state: tuple[Forest, np.ndarray, TreeEnsemble]) -> It
     forest, class_weights, trees = state
     leaves, weights = np.concatenate(list(trees.leaves(block.inputs))), _sample_weights(block, forest, class_weights)
     for item, amount in enumerate((weights * block.labels, weights, weights > 0)):
-        yield item, np.bincount(leaves.ravel(), amount.ravel(), len(trees.feature))
+        yield item, np.bincount(leaves.ravel(), amount.ravel(), len(trees.feature))[trees.feature < 0]
 
 
 def _finish(trees: TreeEnsemble, sums: dict[int, np.ndarray], min_leaf: int) -> TreeEnsemble:
-    positives, cover, stays = (trees.summed_upwards(sums[item]) for item in range(3))
+    """The drafts with their measured values and covers, cut back wherever a side has too few stays."""
+    at_leaves = np.zeros((3, len(trees.feature)))
+    at_leaves[:, trees.feature < 0] = [sums[item] for item in range(3)]
+    positives, cover, stays = map(trees.summed_upwards, at_leaves)
     holds = (trees.feature >= 0) & (stays[trees.children].min(axis=1) >= min_leaf)
     kept = np.zeros(len(holds), dtype=bool)
     kept[trees.roots] = True
@@ -103,5 +106,5 @@ def fit_forests(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[TreeEnsembl
         TreeEnsemble.of("forest", proposed_trees(found, range(fit.settings.n_trees)))
         for fit, found in zip(fits, proposals)
     ]
-    measured = blocks.sum(_measure, jobs(drafts))
+    measured = blocks.sum(_measure, jobs(drafts), is_bulky=True)
     return [_finish(draft, sums, fit.settings.min_leaf) for fit, draft, sums in zip(fits, drafts, measured)]

@@ -25,7 +25,7 @@ type Settings = Logistic | Forest | Boosted
 type Learner = Callable[[TrainingBlocks, Sequence[Fit]], Sequence[Predictor]]
 
 # The models of one pass travel to every task, so a pass takes no more than fit in this many nodes.
-NODES_PER_PASS = 10_000_000
+NODES_PER_PASS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -87,24 +87,28 @@ def prepare_examples(
     return Examples.of(training_set.join(assigned, "stay_id"), folds)
 
 
-def _most_nodes(settings: Settings, n_rows: int) -> int:
-    """About the most nodes that a model can have: what its depth allows, or else the rows of one block."""
+def _most_nodes(settings: Settings, examples: Examples) -> int:
+    """About the most nodes that a model can have: what its depth allows, or else the rows of one block.
+
+    A logistic fit counts as the nodes that would take as much room as its Hessian.
+    """
     if isinstance(settings, Logistic):
-        return 1
+        return len(examples.inputs.features) ** 2 // 12
     if settings.max_depth is None:
-        return 2 * settings.n_trees * (n_rows // max(block_count(n_rows), settings.min_leaf))
+        n_rows = sum(examples.class_counts("train"))
+        return settings.n_trees * n_rows // max(block_count(n_rows), settings.min_leaf)
     return 2 * settings.n_trees * 2**settings.max_depth
 
 
-def in_batches(candidates: Sequence[Settings], examples: Examples, copies: int) -> Iterator[list[Settings]]:
-    """``candidates`` in batches that, at ``copies`` fits each, stay within ``NODES_PER_PASS`` or hold just one."""
+def in_batches(fits: Sequence[Fit], examples: Examples) -> Iterator[list[Fit]]:
+    """``fits`` in batches of one family that stay within ``NODES_PER_PASS``, or else hold a single fit."""
     batch, nodes = [], 0
-    for settings in candidates:
-        size = copies * _most_nodes(settings, sum(examples.class_counts("train")))
-        if batch and nodes + size > NODES_PER_PASS:
+    for fit in fits:
+        size = _most_nodes(fit.settings, examples)
+        if batch and (nodes + size > NODES_PER_PASS or fit.settings.family != batch[-1].settings.family):
             yield batch
             batch, nodes = [], 0
-        batch.append(settings)
+        batch.append(fit)
         nodes += size
     yield batch
 

@@ -31,17 +31,19 @@ WATERFALL_BARS = 10
 class Attributions:
     """A model's output for each stay, split into ``base_value`` and one share per feature.
 
-    ``rows`` has ``stay_id`` and three arrays in the order of the sorted ``features``: ``raw_values``,
+    ``rows`` has the ``key`` and three arrays in the order of the sorted ``features``: ``raw_values``,
     ``seen_values`` (as the model saw them) and ``attributions``.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
     base_value: float
+    key: str = "stay_id"
 
-    def long(self, value: str = "input_value", keep: Sequence[str] = ("stay_id",)) -> DataFrame:
+    def long(self, value: str = "input_value", also: Sequence[str] = ()) -> DataFrame:
         """One row per stay and feature, with the seen value as ``value``, ``attribution`` and ``base_value``."""
-        rows = explode_features(self.rows, keep, self.features, **{value: "seen_values"}, attribution="attributions")
+        arrays = {value: "seen_values", "attribution": "attributions"}
+        rows = explode_features(self.rows, [self.key, *also], self.features, **arrays)
         return rows.selectExpr("*", f"{literal(self.base_value)} AS base_value")
 
     def materialized(self) -> "Attributions":
@@ -77,7 +79,7 @@ def attribution_summary(attributions: Attributions, value: str = "input_value",
     """Every stay's value and attribution for the ``k`` most important features."""
     leading = global_importance(attributions, k).where("is_top")
     points = _points_of(attributions, leading, value)
-    return points.selectExpr("feature", "stay_id", "importance_rank", value, "attribution")
+    return points.selectExpr("feature", attributions.key, "importance_rank", value, "attribution")
 
 
 def dependence_table(
@@ -92,7 +94,7 @@ def dependence_table(
     chosen = global_importance(attributions).selectExpr("*", list_number).where("list_number IS NOT NULL")
     of_feature = ("feature_type", "importance_rank", "mean_abs_shap")
     points = _points_of(attributions, chosen, "input_value")
-    return points.selectExpr("feature", "stay_id", "list_number", "input_value", "attribution", *of_feature)
+    return points.selectExpr("feature", attributions.key, "list_number", "input_value", "attribution", *of_feature)
 
 
 def _by_strength(attributions: Attributions) -> DataFrame:
@@ -105,7 +107,7 @@ def local_contributions(attributions: Attributions, glossary: DataFrame, k: int
     """Each stay's ``k`` strongest reasons, with the recorded value as text and the way it moves the risk."""
     strongest = _by_strength(attributions).selectExpr("*", f"posexplode(slice(_order, 1, {k})) AS (_place, _at)")
     reasons = strongest.selectExpr(
-        "stay_id",
+        attributions.key,
         "_place + 1L AS contribution_rank",
         f"{array_of(attributions.features, 'string')}[_at] AS feature",
         "raw_values[_at] AS raw_value",
@@ -113,28 +115,26 @@ def local_contributions(attributions: Attributions, glossary: DataFrame, k: int
     )
     direction = f"IF({rounded('attribution', DECIMALS)} > 0, 'Increases risk', 'Decreases risk') AS direction"
     return with_display_text(reasons, glossary).selectExpr(
-        "stay_id", "contribution_rank", "feature", "label", "value_text", "attribution", direction
+        attributions.key, "contribution_rank", "feature", "label", "value_text", "attribution", direction
     )
 
 
-def risk_drivers(contributions: DataFrame, k: int = FACTORS_PER_EFFECT) -> DataFrame:
+def risk_drivers(contributions: DataFrame, k: int = FACTORS_PER_EFFECT, key: str = "stay_id") -> DataFrame:
     """From ``local_contributions``, up to ``k`` factors that raise and ``k`` that lower each stay's risk."""
     size = rounded("attribution", DECIMALS)
     signed = contributions.where(f"{size} != 0").selectExpr("*", f"IF({size} > 0, 'raises', 'lowers') AS effect")
-    place = "row_number() OVER (PARTITION BY stay_id, effect ORDER BY contribution_rank) AS _place"
+    place = f"row_number() OVER (PARTITION BY {key}, effect ORDER BY contribution_rank) AS _place"
     shown = ("feature", "contribution_rank", "label", "value_text", "attribution")
     leading = signed.selectExpr("*", place).where(f"_place <= {k}")
-    return leading.selectExpr("stay_id", "effect", "CAST(_place AS BIGINT) AS driver_rank", *shown)
+    return leading.selectExpr(key, "effect", "CAST(_place AS BIGINT) AS driver_rank", *shown)
 
 
-def waterfall_table(
-    attributions: Attributions, max_bars: int = WATERFALL_BARS, keep: Sequence[str] = ("stay_id",)
-) -> DataFrame:
+def waterfall_table(attributions: Attributions, max_bars: int = WATERFALL_BARS, also: Sequence[str] = ()) -> DataFrame:
     """Each stay's way from the base value, at position 0, to its model output in at most ``max_bars`` bars.
 
     If there are more features than bars, the last bar, '(other)', holds all that have none of their own.
     """
-    width = len(attributions.features)
+    keep, width = [attributions.key, *also], len(attributions.features)
     own = width if width <= max_bars else max_bars - 1
     names = array_of(attributions.features, "string")
     bars = [

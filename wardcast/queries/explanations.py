@@ -10,10 +10,9 @@ from wardcast.operators import display, explanations, monitor, splits
 from wardcast.operators.explanations import Attributions
 from wardcast.operators.features import explode_features
 from wardcast.operators.imputation import model_inputs as inputs_from_matrix
-from wardcast.operators.joins import join_by_key
-from wardcast.plans import validation
+from wardcast.plans import dashboard, validation
 from wardcast.plans.cases import run_case_explanations
-from wardcast.plans.export import run_export
+from wardcast.plans.export import CROSSWALK, Export, run_export
 from wardcast.plans.study import Study
 from wardcast.plans.validation import PER_MODEL
 from wardcast.sources.scratch import materialize
@@ -164,8 +163,7 @@ def waterfall_table(spark: SparkSession, folder: str) -> DataFrame:
 def patient_waterfalls(spark: SparkSession, folder: str) -> DataFrame:
     """The waterfall of a patient view, for every stay: ten labelled bars under the boosted model."""
     study = Study.at(spark, folder)
-    labelled = join_by_key(explanations.waterfall_table(_boosted(study)), _glossary(study), "feature", "left")
-    return labelled.selectExpr("stay_id", "position", "feature", "label", "n_features", "contribution", "running_total")
+    return display.with_label(explanations.waterfall_table(_boosted(study)), _glossary(study))
 
 
 def case_explanations(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,9 +175,21 @@ def case_explanations(spark: SparkSession, folder: str) -> DataFrame:
     return run_case_explanations(materialize(stays), model, new_store(spark, "cases"))
 
 
-def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the cohort, scored by the boosted model, and reconcile the export through its private crosswalk."""
-    study = Study.at(spark, folder)
+def _exported(spark: SparkSession, folder: str) -> tuple[Export, DataFrame]:
+    """A new export of the whole cohort under the stored boosted model, and its private crosswalk."""
+    study, store = Study.at(spark, folder), new_store(spark, "export")
     model = study.boosted_model
     stays = materialize(with_probability(study.inputs(model.inputs), model.predictor))
-    return run_export(stays, model, new_store(spark, "export")).reconciliation("lactate_last")
+    return run_export(stays, model, study.signals, store), store.read(CROSSWALK)
+
+
+def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the cohort, scored by the boosted model, and reconcile the export through its private crosswalk."""
+    export, crosswalk = _exported(spark, folder)
+    return export.reconciliation(crosswalk, "lactate_last")
+
+
+def alert_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the cohort, and from the export alone say what raises and lowers each High-risk patient's risk."""
+    export, _ = _exported(spark, folder)
+    return dashboard.PatientViews.of(export, dashboard.monitor_list(export).where("risk_category = 'High'")).factors()

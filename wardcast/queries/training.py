@@ -180,7 +180,7 @@ def fitted_model_attributions(spark: SparkSession, folder: str, settings: Booste
     model = fit_model(examples, settings)
     save_model(spark, model, new_folder(spark, "boosted-model"))
     scored = examples.rows.withColumn("log_odds", raw_outputs([model.predictor])[0])
-    return tree_attributions(scored, model).long(keep=["stay_id", "log_odds"]).selectExpr(*ATTRIBUTION_SCHEMA)
+    return tree_attributions(scored, model).long(also=["log_odds"]).selectExpr(*ATTRIBUTION_SCHEMA)
 
 
 def horizon_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
