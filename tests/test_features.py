@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, at, frame, rows_of, write_tables
-from tests.ward import BIG_ID, DOPAMINE, LACTATE, PULSE, ward_tables
+from tests.ward import BIG_ID, DOPAMINE, LACTATE, PULSE, UNKNOWN_CODE, ward_tables
 from wardcast.errors import SizeBoundExceeded
 from wardcast.models.store import load_fill_values, save_fill_values
 from wardcast.operators import features
@@ -81,11 +81,19 @@ def test_later_readings_outcomes_and_row_order_change_no_feature(spark, ward, tm
     assert_same_rows(unpack_predictors(changed.matrix()), unpack_predictors(ward.matrix()))
 
 
-def test_stays_that_share_an_admission_each_get_their_own_window(spark, tmp_path):
-    stays = [(1, 1, 7, "A", at(0), at(50)), (2, 2, 7, "A", at(4), at(50))]
-    results = [(n, 1, 7, LACTATE, at(hour), 1.0) for n, hour in enumerate((1, 5, 9))]
+def test_two_codes_may_feed_one_signal(spark, tmp_path):
+    tables = ward_tables()
+    tables["signal_specs"].append((UNKNOWN_CODE, "chartevents", "lactate", 0.1, 30, ""))
+    matrix = unpack_predictors(Study.at(spark, write_tables(tmp_path, **tables)).matrix())
+    row = matrix.where("stay_id = 11").first()
+    assert (row.lactate_count, row.lactate_min, row.sbp_last) == (3, 1, 120)
+
+
+def test_stays_that_share_an_admission_each_get_their_own_window_across_midnight(spark, tmp_path):
+    stays = [(1, 1, 7, "A", at(18), at(70)), (2, 2, 7, "A", at(22), at(70))]
+    results = [(n, 1, 7, LACTATE, at(hour), 1.0) for n, hour in enumerate((19, 24, 27))]
     study = Study.at(spark, write_tables(tmp_path, **{**ward_tables(), "icustays": stays, "labevents": results}))
-    assert rows_of(study.labs(), "stay_id", "offset_hours") == [(1, 1), (1, 5), (2, 1), (2, 5)]
+    assert rows_of(study.labs(), "stay_id", "offset_hours") == [(1, 1), (1, 6), (2, 2), (2, 5)]
 
 
 def test_stored_medians_of_train_fill_other_stays(spark, store):

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, on generated and on hand-made tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, data_folder, run_sql
@@ -89,15 +91,27 @@ def name_of(query):
     return query.__name__
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=name_of)
-def test_generated_tables(spark, query):
-    folder = data_folder("sf0.001")
-    assert_same_rows(query(spark, folder), run_sql(EXPECTED[query], folder))
+@pytest.fixture(scope="module")
+def folders(ward_folder):
+    return {"generated": data_folder("sf0.001"), "hand_made": ward_folder}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The outcome of every selected case. On tables this small Spark mostly waits, so several run at once."""
+    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["query"], case["tables"]): pool.submit(run, **case) for case in selected}
 
 
+@pytest.mark.parametrize("tables", ["generated", "hand_made"])
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
-def test_hand_made_odd_rows(spark, ward_folder, query):
-    assert_same_rows(query(spark, ward_folder), run_sql(EXPECTED[query], ward_folder))
+def test_the_rows_are_those_of_the_sql(results, folders, query, tables):
+    assert_same_rows(results[query, tables].result(), run_sql(EXPECTED[query], folders[tables]))
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
-from wardcast.operators.joins import fits_broadcast, join_by_key
+from wardcast.operators.joins import join_by_key
 from wardcast.operators.ordering import edges_below, exact_medians, random_order, running_totals, value_order, with_rank
+from wardcast.sources.sizes import fits_broadcast
 
 
 def largest_share(rows, key):

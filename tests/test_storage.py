@@ -5,13 +5,14 @@ import random
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, at, frame, rows_of
-from wardcast.errors import MissingStamp, MissingTable, SchemaMismatch, WindowMismatch
+from wardcast.errors import MissingStamp, MissingTable, SchemaMismatch, WardcastError, WindowMismatch
 from wardcast.operators.features import predictor_names
 from wardcast.operators.profile import column_profile
 from wardcast.sources import scratch
@@ -58,6 +59,12 @@ def test_results_of_large_inputs_are_kept_as_parquet_in_the_shared_folder(spark,
     assert (predictor_names(stored), rows_of(stored)) == (predictor_names(ward.matrix()), rows_of(ward.matrix()))
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(WardcastError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_stamp_guards_even_an_empty_extract(spark, store):
     store.write("stamped", spark.range(0), observation_window_hours=6)
     store.write("plain", spark.range(3))

@@ -28,6 +28,12 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def more_state_partitions_than_cores(spark, configured):
+    with configured("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 3):
+        yield
+
+
 def deliver_part(origin: str, inbox: Path, part: int, n_parts: int) -> None:
     """Put one random part of each streamed table into the inbox, and with the first part all other tables."""
     for name in SCHEMAS if part == 0 else STREAMED:
@@ -44,8 +50,8 @@ def test_a_job_that_dies_after_its_first_write_loses_and_repeats_nothing(spark,
     inbox, output, pace = tmp_path / "inbox", str(tmp_path / "output"), Pace(files_per_batch=1)
     commit = AppendTable._commit
 
-    def commit_and_die(table, rows, load_id, kind):
-        commit(table, rows, load_id, kind)
+    def commit_and_die(table, rows, load_id):
+        commit(table, rows, load_id)
         if load_id == "batch_0":
             raise RuntimeError("stopped")
 

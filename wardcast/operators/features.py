@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from wardcast.clinical import CATEGORICAL_COLUMNS, ID_COLUMNS, LABEL_COLUMNS, PLACEHOLDER_FEATURE, STATISTICS
 from wardcast.functions.numeric import binary_encoded, ratio
 from wardcast.functions.sql import array_of, by_position, literal, quoted, summarize
-from wardcast.operators.readings import Signal
+from wardcast.operators.readings import Signal, signal_names
 from wardcast.sources.tables import collect_bounded
 
 type Levels = Mapping[str, Sequence[str]]
@@ -104,8 +104,8 @@ def pivot_signals(stats: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     values = ", ".join(f"double(value_{statistic})" for statistic in STATISTICS)
     by_signal = f"map_from_entries(collect_list(struct(feature_name, array({values})))) AS by_signal"
     unmeasured = array_of([None] * len(STATISTICS), "double")
-    blocks = ", ".join(f"coalesce(by_signal[{literal(signal.feature_name)}], {unmeasured})" for signal in signals)
-    types = {f"{signal.feature_name}_{statistic}": "double" for signal in signals for statistic in STATISTICS}
+    blocks = ", ".join(f"coalesce(by_signal[{literal(name)}], {unmeasured})" for name in signal_names(signals))
+    types = {f"{name}_{statistic}": "double" for name in signal_names(signals) for statistic in STATISTICS}
     return _packed(summarize(stats, ["stay_id"], by_signal), ["stay_id"], f"concat({blocks or 'array()'})", types)
 
 

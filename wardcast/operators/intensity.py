@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardcast.functions.numeric import ratio
 from wardcast.functions.sql import array_of, summarize
-from wardcast.operators.readings import SIGNAL_KEY, Signal
+from wardcast.operators.readings import SIGNAL_KEY, Signal, signal_names
 
 
 def monitoring_intensity(stays: DataFrame, stats: DataFrame, signals: Sequence[Signal], label: str) -> DataFrame:
@@ -15,7 +15,7 @@ def monitoring_intensity(stays: DataFrame, stats: DataFrame, signals: Sequence[S
     The exact median comes from a histogram of the counts. Distinct counts must add up to at most the
     number of readings, so a histogram has fewer rows than the square root of twice that number.
     """
-    names = array_of((signal.feature_name for signal in signals), "string")
+    names = array_of(signal_names(signals), "string")
     expected = stays.selectExpr("stay_id", label, f"explode({names}) AS feature_name")
     counted = expected.join(stats, list(SIGNAL_KEY), "left").selectExpr("*", "coalesce(value_count, 0) AS readings")
     group = ["feature_name", label]

@@ -9,32 +9,13 @@ from pyspark.sql import functions as F
 from wardcast.functions.sql import array_of, literals, quoted
 from wardcast.session import shuffle_partitions
 from wardcast.settings import SEED
+from wardcast.sources.sizes import fits_broadcast, is_known_small
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
 STREAM_SLICES = 16
 
 
-def _broadcast_threshold(frame: DataFrame) -> int:
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _known_to_be_small(frame: DataFrame) -> bool:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_threshold(frame)
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a table of numbers, times and text is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark's statistics settle it if they can. After a join they are far too high, so then it is measured.
-    """
-    if _known_to_be_small(frame):
-        return True
-    text = (f"coalesce(octet_length({quoted(column)}), 0)" for column, kind in frame.dtypes if kind == "string")
-    row_bytes = " + ".join([f"{frame._jdf.schema().defaultSize()}L", *text])
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _broadcast_threshold(frame)
-
-
 def join_by_key(facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which no task receives all the facts of a hot key.
 
@@ -82,6 +63,6 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
 
     A large table has enough partitions already and is left alone.
     """
-    if not _known_to_be_small(frame):
+    if not is_known_small(frame):
         return frame
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)

@@ -1,6 +1,6 @@
 """From raw bedside and laboratory rows to per-stay statistics of the observation window."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,11 @@ def load_signals(signal_specs: DataFrame) -> tuple[Signal, ...]:
     return tuple(sorted((Signal(**row.asDict()) for row in rows), key=lambda signal: signal.feature_name))
 
 
+def signal_names(signals: Sequence[Signal]) -> list[str]:
+    """The distinct names; several codes may stand for one signal."""
+    return list(dict.fromkeys(signal.feature_name for signal in signals))
+
+
 def _names(signals: Sequence[Signal], table: str) -> dict[int, str]:
     return {signal.itemid: signal.feature_name for signal in signals if signal.linksto == table}
 
@@ -62,12 +67,9 @@ def _bounds(signals: Sequence[Signal]) -> tuple[str, str]:
     return low, high
 
 
-def select_signals(readings: DataFrame, names: dict[int, str]) -> DataFrame:
-    """Keep the readings that have a listed code and a value, and add their ``feature_name``."""
-    listed = f"itemid IN ({literals(names)})" if names else "false"
-    return readings.where(f"{listed} AND {has_value('valuenum')}").selectExpr(
-        "*", f"{decoded('itemid', names)} AS feature_name"
-    )
+def select_signals(readings: DataFrame, codes: Collection[int]) -> DataFrame:
+    """Keep the readings that have one of the ``codes`` and a value."""
+    return readings.where(f"itemid IN ({literals(codes)}) AND {has_value('valuenum')}" if codes else "false")
 
 
 def _stay_windows(cohort: DataFrame, key: str, hours: int) -> DataFrame:
@@ -94,16 +96,22 @@ def observation_join(readings: DataFrame, cohort: DataFrame, key: str, hours: in
     )
 
 
+def _early_and_named(readings: DataFrame, cohort: DataFrame, key: str, names: dict[int, str], hours: int) -> DataFrame:
+    """Readings are filtered before the join and named after it, so that the shuffle carries no text."""
+    early = observation_join(select_signals(readings, names), cohort, key, hours)
+    return early.selectExpr("*", f"{decoded('itemid', names)} AS feature_name")
+
+
 def window_vitals(chartevents: DataFrame, cohort: DataFrame, signals: Sequence[Signal], hours: int) -> DataFrame:
     """The named bedside readings from the first ``hours`` of each cohort stay, repeats included."""
-    early = observation_join(select_signals(chartevents, _names(signals, "chartevents")), cohort, "stay_id", hours)
+    early = _early_and_named(chartevents, cohort, "stay_id", _names(signals, "chartevents"), hours)
     return early.selectExpr("stay_id", *READING_COLUMNS, "offset_hours")
 
 
 def window_labs(labevents: DataFrame, cohort: DataFrame, signals: Sequence[Signal], hours: int) -> DataFrame:
     """The named laboratory results from the first ``hours`` of each cohort stay, matched by admission."""
     linked = labevents.where("hadm_id IS NOT NULL AND charttime IS NOT NULL")
-    early = observation_join(select_signals(linked, _names(signals, "labevents")), cohort, "hadm_id", hours)
+    early = _early_and_named(linked, cohort, "hadm_id", _names(signals, "labevents"), hours)
     return early.selectExpr("labevent_id", "stay_id", "hadm_id", *READING_COLUMNS, "offset_hours")
 
 

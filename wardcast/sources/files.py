@@ -27,12 +27,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it is absent."""
-    system, path = _resolve(spark, folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
-
-
 def write_record(spark: SparkSession, location: str, record: dict) -> None:
     """Write ``record`` as one JSON file."""
     system, path = _resolve(spark, location)

@@ -1,6 +1,6 @@
 """Parquet tables that take rows load by load, each load exactly once.
 
-A load is written to a folder of its own and counts only when its marker file exists. A job that
+A load is written to a folder of its own and counts only when its record exists. A job that
 stops half-way thus leaves the table as it was, and a load that comes again is recognised by its id.
 A table has one writer at a time.
 """
@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +20,11 @@ LOADS_PER_SNAPSHOT = 16
 
 
 class Load(NamedTuple):
-    """A committed load. Its marker is named after these fields, so one listing tells all."""
+    """The record that commits a load. A snapshot holds the whole table, not just the load's own rows."""
 
-    number: str
-    kind: str
-    attempt: str
     load_id: str
+    folder: str
+    is_snapshot: bool
 
 
 class AppendTable:
@@ -34,35 +32,45 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema):
         self.spark, self.folder, self.schema = spark, folder, schema
+        self._known_loads: list[Load] = []
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load with this id was committed."""
-        return any(unquote(load.load_id) == load_id for load in self._loads())
+        return any(load.load_id == load_id for load in self._loads())
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows``, unless this load was added before."""
         if not self.has_load(load_id):
-            self._commit(rows, load_id, "rows")
+            self._commit(rows, load_id)
 
     def read(self) -> DataFrame:
         """The rows of all committed loads."""
         return self._scan(self._loads())
 
+    def _record(self, number: int) -> str:
+        return files.child(self.folder, "_loads", f"{number:09d}.json")
+
     def _loads(self) -> list[Load]:
-        return [Load(*name.split("-", 3)) for name in files.list_names(self.spark, files.child(self.folder, "_loads"))]
+        """All committed loads in order; only records that are new to this object are read."""
+        loads = list(self._known_loads)
+        while record := files.read_record(self.spark, self._record(len(loads))):
+            loads.append(Load(**record))
+        self._known_loads = loads
+        return loads
 
     def _path(self, load: Load) -> str:
-        return files.child(self.folder, f"{load.number}-{load.attempt}")
+        return files.child(self.folder, load.folder)
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         if not loads:
             return small_table(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._path, loads))
 
-    def _commit(self, rows: DataFrame, load_id: str, kind: str) -> None:
-        load = Load(f"{len(self._loads()):09d}", kind, uuid.uuid4().hex[:12], quote(load_id, safe=""))
+    def _commit(self, rows: DataFrame, load_id: str, is_snapshot: bool = False) -> None:
+        number = len(self._loads())
+        load = Load(load_id, f"{number:09d}-{uuid.uuid4().hex[:12]}", is_snapshot)
         conform(rows, self.schema, "the load").write.parquet(self._path(load))
-        files.write_record(self.spark, files.child(self.folder, "_loads", "-".join(load)), {"load_id": load_id})
+        files.write_record(self.spark, self._record(number), load._asdict())
 
 
 class KeyedTable(AppendTable):
@@ -90,7 +98,7 @@ class KeyedTable(AppendTable):
             self.append(changes, load_id)
         elif not self.has_load(load_id):
             layers = [*(self._scan([load]) for load in live), conform(changes, self.schema, "the load")]
-            self._commit(self._overlay(layers), load_id, "snapshot")
+            self._commit(self._overlay(layers), load_id, is_snapshot=True)
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
@@ -99,11 +107,11 @@ class KeyedTable(AppendTable):
     def superseded_folders(self) -> list[str]:
         """The folders that a later snapshot has made obsolete, for the site's retention job to expire."""
         live = self._live_loads()
-        return [self._path(load) for load in self._loads() if load < live[0]]
+        return [self._path(load) for load in self._loads() if load not in live]
 
     def _live_loads(self) -> list[Load]:
         loads = self._loads()
-        return loads[max((at for at, load in enumerate(loads) if load.kind == "snapshot"), default=0) :]
+        return loads[max((at for at, load in enumerate(loads) if load.is_snapshot), default=0) :]
 
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         """Later layers over earlier ones. Only the changes are ranked; the base is merely filtered."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.errors import WardcastError
 from wardcast.sources.files import child, remove_at_exit
+from wardcast.sources.sizes import scanned_bytes
 
 MAX_CHECKPOINT_INPUT_BYTES = 32 << 20
 
@@ -32,13 +33,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def _scanned_bytes(frame: DataFrame) -> int:
-    """The size of the stored tables that ``frame`` reads. Earlier checkpoints are small, and are left out."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().endswith("Relation"))
-    return sum(int(str(table.computeStats().sizeInBytes())) for table in tables)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for several readers, and cut its lineage.
 
@@ -48,7 +42,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    if _scanned_bytes(frame) <= MAX_CHECKPOINT_INPUT_BYTES:
+    if scanned_bytes(frame) <= MAX_CHECKPOINT_INPUT_BYTES:
         return frame.checkpoint()
     frame.write.parquet(folder)
     remove_at_exit(spark, folder)

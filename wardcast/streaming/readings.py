@@ -23,11 +23,12 @@ def triaged_readings(spark: SparkSession, folder: str, verdict: str) -> AppendTa
 def start_triage(study: Study, folder: str, pace: Pace = Pace()) -> LiveTable:
     """Pass on usable early bedside readings, quarantine impossible ones, and count every verdict."""
     spark = study.sources.spark
+    kept = {verdict: triaged_readings(spark, folder, verdict) for verdict in TRIAGE_TABLES}
     tallies = AppendTable(spark, child(folder, "tallies"), {**dict.fromkeys(VERDICT_KEY, "string"), "n_rows": "bigint"})
 
     def sort_out(batch: DataFrame, load_id: str) -> None:
-        for verdict in TRIAGE_TABLES:
-            triaged_readings(spark, folder, verdict).append(batch.where(f"verdict = '{verdict}'"), load_id)
+        for verdict, table in kept.items():
+            table.append(batch.where(f"verdict = '{verdict}'"), load_id)
         tallies.append(summarize(batch, VERDICT_KEY, "count(*) AS n_rows"), load_id)
 
     arriving = study.sources.stream("chartevents", pace.files_per_batch)
