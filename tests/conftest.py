@@ -1,6 +1,6 @@
 """One Spark session for all tests, and the small tables that several of them share."""
 
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 
 import pytest
 
@@ -12,15 +12,19 @@ from wardcast.sources.stages import StageStore
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+def spark(tmp_path_factory):
+    """A session in a zone with daylight saving, so that any dependence on the zone shows.
+
+    It starts in an empty folder, so that its workers, like a cluster's, cannot import the package.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

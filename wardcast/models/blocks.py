@@ -7,8 +7,9 @@ that is lost with its executor is simply computed again.
 """
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from typing import Any, NamedTuple, Self
 
@@ -22,9 +23,13 @@ from wardcast.functions.numeric import shuffled
 from wardcast.models.predictors import as_matrix
 from wardcast.settings import SEED
 
+# A block holds about BLOCK_ROWS stays at most. A smaller table is still cut into MIN_BLOCKS blocks,
+# as long as each gets MIN_BLOCK_ROWS.
 BLOCK_ROWS = 16_384
 MIN_BLOCKS = 8
 MIN_BLOCK_ROWS = 64
+
+# One task adds up at most FAN_IN partial sums of an item.
 FAN_IN = 16
 PARTIAL_SCHEMA = "job bigint, item bigint, part bigint, amounts binary"
 
@@ -56,7 +61,11 @@ class Block(NamedTuple):
     labels: np.ndarray
 
 
-type Work[S] = Callable[[Block, S], Iterable[tuple[int, np.ndarray]]]
+# What a learner does with one block and its state: it returns arrays, each under an item number of its choice.
+Work = Callable[[Block, Any], Iterable[tuple[int, np.ndarray]]]
+
+# A fit during one pass: the fold that it holds out, and its state.
+Job = tuple[Holdout | None, Any]
 
 
 def block_count(n_rows: int, block_rows: int = BLOCK_ROWS) -> int:
@@ -68,9 +77,9 @@ class TrainingBlocks:
     """Rows with ``stay_id``, a 0/1 ``label``, ``input_values`` and fold columns, dealt at random into blocks.
 
     Use it in a ``with`` statement, which caches the blocks and releases them. The blocks depend only
-    on the rows, never on the cluster, so a fit is the same wherever it runs. The more blocks
-    there are, the more of them one task adds up before it sends anything. While there are fewer blocks
-    than cores, each is held by several tasks, in lanes that share the fits of a pass between them.
+    on the rows, never on the cluster, so a fit is the same wherever it runs. They are grouped into
+    parts, which a task adds up before it sends anything; both grow with the square root of the data.
+    While there are fewer parts than cores, each is held by several lanes, which share out the fits.
     """
 
     def __init__(self, examples: DataFrame, width: int, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS):
@@ -110,43 +119,43 @@ class TrainingBlocks:
         counts = self.class_counts(holdout)
         return counts.sum() / (2 * counts)
 
-    def sum[S](
-        self, work: Work[S], jobs: Sequence[tuple[Holdout | None, S]], is_bulky: bool = False
-    ) -> list[dict[int, np.ndarray]]:
+    def sum(self, work: Work, jobs: Sequence[Job], is_bulky: bool = False) -> list[dict[int, np.ndarray]]:
         """One pass. Per job, call ``work`` with its state on every block, and add up the arrays by item.
 
         The executors add up until a few sums per item are left, or only one if the result ``is_bulky``.
         """
-        lanes = self._lanes
-
-        def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part, lane = divmod(TaskContext.get().partitionId(), lanes)
-            sums = {job: Counter() for job in range(lane, len(jobs), lanes)}
-            for number, rows in _whole_blocks(batches):
-                inputs, labels = as_matrix(rows["input_values"]), rows["label"].to_numpy()
-                for job, of_job in sums.items():
-                    holdout, state = jobs[job]
-                    seen = rows[holdout.column].to_numpy() != holdout.fold if holdout else slice(None)
-                    block = Block(number, inputs[seen], labels[seen])
-                    for item, amounts in work(block, state) if len(block.labels) else ():
-                        of_job[item] += amounts
-            for job, of_job in sums.items():
-                if of_job:
-                    yield pa.RecordBatch.from_pylist([_partial(job, item, part, of_job[item]) for item in of_job])
-
+        on_task = partial(_sums_of_task, work=work, jobs=jobs, lanes=self._lanes)
         partials, n_parts = self._blocks.mapInArrow(on_task, PARTIAL_SCHEMA), self._n_parts
         while n_parts > (1 if is_bulky else FAN_IN):
             merged = partials.selectExpr("job", "item", f"part div {FAN_IN} AS merged", "part", "amounts")
             partials = merged.groupBy("job", "item", "merged").applyInArrow(_merge_partials, PARTIAL_SCHEMA)
             n_parts = math.ceil(n_parts / FAN_IN)
 
-        totals = [Counter() for _ in jobs]
+        totals = [defaultdict(float) for _ in jobs]
         arrived = partials.toArrow().sort_by("part")
         for job, item, amounts in zip(arrived["job"].to_pylist(), arrived["item"].to_pylist(), arrived["amounts"]):
             totals[job][item] += np.frombuffer(amounts.as_buffer())
         return totals
 
 
+def _sums_of_task(
+    batches: Iterator[pa.RecordBatch], work: Work, jobs: Sequence[Job], lanes: int
+) -> Iterator[pa.RecordBatch]:
+    part, lane = divmod(TaskContext.get().partitionId(), lanes)
+    sums = {job: defaultdict(float) for job in range(lane, len(jobs), lanes)}
+    for number, rows in _whole_blocks(batches):
+        inputs, labels = as_matrix(rows["input_values"]), rows["label"].to_numpy()
+        for job, of_job in sums.items():
+            holdout, state = jobs[job]
+            seen = rows[holdout.column].to_numpy() != holdout.fold if holdout else slice(None)
+            block = Block(number, inputs[seen], labels[seen])
+            for item, amounts in work(block, state) if len(block.labels) else ():
+                of_job[item] += amounts
+    for job, of_job in sums.items():
+        if of_job:
+            yield pa.RecordBatch.from_pylist([_partial_sum(job, item, part, of_job[item]) for item in of_job])
+
+
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Recut batches that are sorted by block into one batch per block; only one is in memory at a time."""
     pieces = (
@@ -158,11 +167,11 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.R
         yield number, pa.concat_batches([rows for _, rows in own])
 
 
-def _partial(job: int, item: int, part: int, amounts: np.ndarray) -> dict:
+def _partial_sum(job: int, item: int, part: int, amounts: np.ndarray) -> dict:
     return {"job": job, "item": item, "part": part, "amounts": amounts.astype(np.float64).tobytes()}
 
 
 def _merge_partials(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
     """Add up at most ``FAN_IN`` arrays, in a fixed order so that rounding is the same on every run."""
     total = sum(np.frombuffer(amounts) for amounts in partials.sort_by("part")["amounts"].to_pylist())
-    return pa.Table.from_pylist([_partial(*(value.as_py() for value in key), total)])
+    return pa.Table.from_pylist([_partial_sum(*(value.as_py() for value in key), total)])

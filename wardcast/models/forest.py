@@ -97,14 +97,12 @@ def _finish(trees: TreeEnsemble, sums: dict[int, np.ndarray], min_leaf: int) ->
 
 def fit_forests(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     """Fit all forests. A leaf predicts the weighted share of positives among the sampled stays in it."""
-
-    def jobs(extras: Sequence) -> list:
-        return [(f.holdout, (f.settings, blocks.balanced_weights(f.holdout), extra)) for f, extra in zip(fits, extras)]
-
-    proposals = blocks.sum(_propose, jobs([blocks.n_blocks] * len(fits)))
+    weights = [blocks.balanced_weights(fit.holdout) for fit in fits]
+    proposing = [(fit.holdout, (fit.settings, own, blocks.n_blocks)) for fit, own in zip(fits, weights)]
     drafts = [
         TreeEnsemble.of("forest", proposed_trees(found, range(fit.settings.n_trees)))
-        for fit, found in zip(fits, proposals)
+        for fit, found in zip(fits, blocks.sum(_propose, proposing))
     ]
-    measured = blocks.sum(_measure, jobs(drafts), is_bulky=True)
+    measuring = [(fit.holdout, (fit.settings, own, draft)) for fit, own, draft in zip(fits, weights, drafts)]
+    measured = blocks.sum(_measure, measuring, is_bulky=True)
     return [_finish(draft, sums, fit.settings.min_leaf) for fit, draft, sums in zip(fits, drafts, measured)]

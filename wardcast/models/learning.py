@@ -1,6 +1,6 @@
 """From a training set to fitted models: split, folds, imputation, and the choice of learner."""
 
-from collections import ChainMap
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,8 +21,8 @@ from wardcast.session import map_concurrently
 from wardcast.settings import SEED
 from wardcast.sources.scratch import materialize
 
-type Settings = Logistic | Forest | Boosted
-type Learner = Callable[[TrainingBlocks, Sequence[Fit]], Sequence[Predictor]]
+Settings = Logistic | Forest | Boosted
+Learner = Callable[[TrainingBlocks, Sequence[Fit]], Sequence[Predictor]]
 
 # The models of one pass travel to every task, so a pass takes no more than fit in this many nodes.
 NODES_PER_PASS = 5_000_000
@@ -46,7 +46,7 @@ class Examples:
         """Impute a packed matrix that has ``label``, ``split`` and fold columns, with the medians of 'train'."""
         folds = dict(folds or {})
         inputs = fit_imputation(stays.where("split = 'train'"))
-        rows = materialize(spread(model_inputs(stays, inputs, ("stay_id", "label", "split", *folds)), "stay_id"))
+        rows = materialize(model_inputs(spread(stays, "stay_id"), inputs, ("stay_id", "label", "split", *folds)))
         counts = {(split, label): n for split, label, n in rows.groupBy("split", "label").count().collect()}
         return cls(rows, inputs, folds, counts)
 
@@ -60,6 +60,10 @@ class Examples:
         """The held-out rows."""
         return self.rows.where("split = 'test'")
 
+    def blocks(self, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS) -> TrainingBlocks:
+        """The train rows as blocks, with the fold columns that ``fits`` need."""
+        return TrainingBlocks(self.train, len(self.inputs.features), fits, block_rows)
+
     def class_counts(self, split: str) -> tuple[int, int]:
         """The numbers of negatives and of positives on one side."""
         return self.counts.get((split, 0), 0), self.counts.get((split, 1), 0)
@@ -121,21 +125,27 @@ def _learner_for(settings: Settings, n_blocks: int) -> Learner:
     return fit_forests if isinstance(settings, Forest) else fit_boosted
 
 
-def fit_predictors(examples: Examples, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS) -> list[Predictor]:
-    """Fit many models on the train rows. Those of one family share every pass over the data."""
-    with TrainingBlocks(examples.train, len(examples.inputs.features), fits, block_rows) as blocks:
-        if any(blocks.class_counts(fit.holdout).min() == 0 for fit in fits):
-            raise NotEnoughData("a model cannot be fitted without training stays of both classes")
+def fit_on_blocks(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[Predictor]:
+    """Make many fits. Those of one learner share every pass over the data, and the learners run side by side."""
+    if any(blocks.class_counts(fit.holdout).min() == 0 for fit in fits):
+        raise NotEnoughData("a model cannot be fitted without training stays of both classes")
+    by_learner = defaultdict(list)
+    for fit in fits:
+        by_learner[_learner_for(fit.settings, blocks.n_blocks)].append(fit)
 
-        def run(learner: Learner) -> dict[Fit, Predictor]:
-            own = [fit for fit in fits if _learner_for(fit.settings, blocks.n_blocks) is learner]
-            return dict(zip(own, learner(blocks, own)))
+    def run(learner: Learner) -> dict[Fit, Predictor]:
+        return dict(zip(by_learner[learner], learner(blocks, by_learner[learner])))
 
-        learners = dict.fromkeys(_learner_for(fit.settings, blocks.n_blocks) for fit in fits)
-        fitted = ChainMap(*map_concurrently(examples.rows.sparkSession, run, learners))
+    fitted = ChainMap(*map_concurrently(blocks.examples.sparkSession, run, by_learner))
     return [fitted[fit] for fit in fits]
 
 
+def fit_predictors(examples: Examples, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS) -> list[Predictor]:
+    """Deal the train rows into blocks, and make the fits on them."""
+    with examples.blocks(fits, block_rows) as blocks:
+        return fit_on_blocks(blocks, fits)
+
+
 def fit_model(examples: Examples, settings: Settings) -> RiskModel:
     """Fit one model on all train rows."""
     return RiskModel(examples.inputs, *fit_predictors(examples, [Fit(settings)]))

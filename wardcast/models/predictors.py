@@ -112,7 +112,7 @@ class TreeEnsemble:
         return totals
 
 
-type Predictor = LinearPredictor | TreeEnsemble
+Predictor = LinearPredictor | TreeEnsemble
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ def batch_udf(compute, *also: str) -> Column:
 
 
 def _linear_output(predictor: LinearPredictor) -> str:
-    scaled = Scaling(predictor.center, predictor.spread).of("input_values")
+    scaled = Scaling(predictor.center, predictor.spread).applied_to("input_values")
     terms = f"zip_with({scaled}, {array_of(predictor.coefficients, 'double')}, (_scaled, _weight) -> _scaled * _weight)"
     return f"aggregate({terms}, {literal(predictor.intercept)}, (_sum, _term) -> _sum + _term)"
 

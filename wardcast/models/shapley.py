@@ -25,7 +25,7 @@ def linear_attributions(inputs: DataFrame, model: RiskModel, background: DataFra
     typical = fit_scaling(background, len(model.inputs.features)).center
     slopes = array_of(linear.coefficients / linear.spread, "double")
     shares = f"transform(input_values, (_value, _at) -> {slopes}[_at] * (_value - {array_of(typical, 'double')}[_at]))"
-    scaled = Scaling(linear.center, linear.spread).of("input_values")
+    scaled = Scaling(linear.center, linear.spread).applied_to("input_values")
     rows = inputs.selectExpr("* EXCEPT (input_values)", f"{scaled} AS seen_values", f"{shares} AS attributions")
     return Attributions(rows, model.inputs.features, float(linear.raw_output(typical)))
 

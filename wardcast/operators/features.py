@@ -19,7 +19,7 @@ from wardcast.functions.sql import array_of, by_position, literal, quoted, summa
 from wardcast.operators.readings import Signal, signal_names
 from wardcast.sources.tables import collect_bounded
 
-type Levels = Mapping[str, Sequence[str]]
+Levels = Mapping[str, Sequence[str]]
 
 PREDICTORS = "predictors"
 MAX_LEVELS = 2_000

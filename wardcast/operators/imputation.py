@@ -54,8 +54,8 @@ class Scaling(NamedTuple):
     center: np.ndarray
     spread: np.ndarray
 
-    def of(self, values: str = "input_values") -> str:
-        """The expression for the scaled array."""
+    def applied_to(self, values: str) -> str:
+        """The expression for the array ``values``, scaled."""
         center, spread = array_of(self.center, "double"), array_of(self.spread, "double")
         return f"transform({values}, (_value, _at) -> (_value - {center}[_at]) / {spread}[_at])"
 

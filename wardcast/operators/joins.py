@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.sql import array_of, literals, quoted
 from wardcast.session import shuffle_partitions
 from wardcast.settings import SEED
-from wardcast.sources.sizes import fits_broadcast, is_known_small
+from wardcast.sources.sizes import comes_from_little_data, fits_broadcast
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
@@ -63,6 +63,6 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
 
     A large table has enough partitions already and is left alone.
     """
-    if not is_known_small(frame):
+    if not comes_from_little_data(frame):
         return frame
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)

@@ -16,6 +16,7 @@ from wardcast.models.shapley import attribute
 from wardcast.models.store import load_model, save_model
 from wardcast.operators import explanations, metrics
 from wardcast.operators.calibration import CALIBRATION_METHODS
+from wardcast.operators.joins import spread
 from wardcast.operators.metrics import SIX_METRICS
 from wardcast.operators.splits import CALIBRATION_FOLDS, sample_keys
 from wardcast.plans.labelling import read_training_sets
@@ -92,8 +93,8 @@ def _compared(curve: DataFrame, examples: Examples, families: list[str]) -> tupl
 
 def _explain(model: RiskModel, test: DataFrame, results: StageStore) -> None:
     """Write the global explanation tables for a sample of the test stays, which is also the background."""
-    sample = test.join(sample_keys(test), "stay_id", "left_semi")
-    attributions = attribute(sample, model, sample).materialized()
+    sample = materialize(test.join(sample_keys(test), "stay_id", "left_semi").hint("rebalance"))
+    attributions = attribute(spread(sample, "stay_id"), model, sample).materialized()
     importance = results.write("importance", explanations.global_importance(attributions))
     results.write("monitoring_importance", explanations.monitoring_importance(importance))
     results.write("attribution_summary", explanations.attribution_summary(attributions))

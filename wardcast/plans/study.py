@@ -97,8 +97,8 @@ class Study:
 
     def matrix(self, levels: Levels | None = None) -> DataFrame:
         """The packed feature matrix, with indicators for the given ``levels`` or with none."""
-        stays = spread(self.cohort, "stay_id")
-        return features.feature_matrix(stays, self.stats, self.demographics, self.signals, levels or {})
+        stats, stays = self.stats, spread(self.cohort, "stay_id")
+        return features.feature_matrix(stays, stats, self.demographics, self.signals, levels or {})
 
     @cached_property
     def treatments(self) -> DataFrame:

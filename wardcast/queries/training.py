@@ -100,8 +100,8 @@ def imputed_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
     """The imputed predictors as z-scores, by the mean and spread of the training stays."""
     examples = _whole_cohort(Study.at(spark, folder), {})
-    scaling = imputation.fit_scaling(examples.train, len(examples.inputs.features))
-    rows = examples.rows.selectExpr("stay_id", "split = 'train' AS is_fit", f"{scaling.of('input_values')} AS scaled")
+    scaled = imputation.fit_scaling(examples.train, len(examples.inputs.features)).applied_to("input_values")
+    rows = examples.rows.selectExpr("stay_id", "split = 'train' AS is_fit", f"{scaled} AS scaled")
     return explode_features(rows, ["stay_id", "is_fit"], examples.inputs.features, scaled_value="scaled")
 
 

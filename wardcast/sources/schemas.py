@@ -8,7 +8,7 @@ from wardcast.errors import SchemaMismatch
 from wardcast.functions.sql import quoted
 from wardcast.functions.time import utc_wall_clock
 
-type Schema = Mapping[str, str]
+Schema = Mapping[str, str]
 
 TIME = "timestamp_ntz"
 TREE_NODES = (

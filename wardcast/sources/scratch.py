@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.errors import WardcastError
 from wardcast.sources.files import child, remove_at_exit
-from wardcast.sources.sizes import scanned_bytes
-
-MAX_CHECKPOINT_INPUT_BYTES = 32 << 20
+from wardcast.sources.sizes import comes_from_little_data
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +40,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    if scanned_bytes(frame) <= MAX_CHECKPOINT_INPUT_BYTES:
+    if comes_from_little_data(frame):
         return frame.checkpoint()
     frame.write.parquet(folder)
     remove_at_exit(spark, folder)

@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame
 
 from wardcast.functions.sql import quoted
 
-
-def _broadcast_threshold(frame: DataFrame) -> int:
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def is_known_small(frame: DataFrame) -> bool:
-    """Whether statistics alone put ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``; runs no job."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_threshold(frame)
+LITTLE_DATA_BYTES = 32 << 20
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -19,15 +12,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
     Statistics settle it if they can. After a join they are far too high, so then the table is measured.
     """
-    if is_known_small(frame):
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
         return True
     text = (f"coalesce(octet_length({quoted(column)}), 0)" for column, kind in frame.dtypes if kind == "string")
     row_bytes = " + ".join([f"{frame._jdf.schema().defaultSize()}L", *text])
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _broadcast_threshold(frame)
+    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= threshold
 
 
-def scanned_bytes(frame: DataFrame) -> int:
-    """The size of the stored tables that ``frame`` reads, checkpoints aside."""
+def comes_from_little_data(frame: DataFrame) -> bool:
+    """Whether the stored tables that ``frame`` reads are small. Checkpoints are made only from such tables."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().endswith("Relation"))
-    return sum(int(str(table.computeStats().sizeInBytes())) for table in tables)
+    return sum(int(str(table.computeStats().sizeInBytes())) for table in tables) <= LITTLE_DATA_BYTES
