@@ -84,11 +84,15 @@ def assign_splits(stays: DataFrame, target: str, folds: Mapping[str, int] | None
 
 
 def prepare_examples(
-    training_set: DataFrame, target: str, folds: Mapping[str, int] | None = None, seed: int = SEED
+    training_set: DataFrame, target: str, folds: Mapping[str, int] | None = None, assigned: DataFrame | None = None
 ) -> Examples:
-    """Split a training set on ``target``, deal the named folds, and impute from the train side alone."""
-    assigned = assign_splits(training_set, target, folds, seed).drop("subject_id").withColumnRenamed(target, "label")
-    return Examples.of(training_set.join(assigned, "stay_id"), folds)
+    """Split a training set on ``target``, deal the named folds, and impute from the train side alone.
+
+    If ``assigned`` already holds the result of ``assign_splits``, a matrix without labels will do.
+    """
+    assigned = assign_splits(training_set, target, folds) if assigned is None else assigned
+    roles = assigned.selectExpr("stay_id", f"{target} AS label", "split", *(folds or ()))
+    return Examples.of(training_set.join(roles, "stay_id"), folds)
 
 
 def _most_nodes(settings: Settings, examples: Examples) -> int:

@@ -88,14 +88,14 @@ class TreeEnsemble:
 
     def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """The leaf that each row reaches, as trees-by-rows matrices for a few trees at a time."""
-        rows, width = inputs.shape
-        cells, row_start = inputs.ravel(), np.arange(rows) * width
+        rows = len(inputs)
+        cells, column_start, row = inputs.T.ravel(), self.feature * rows, np.arange(rows)
         depth = sum(1 for _ in self.splits_by_depth())
         together = max(1, CHUNK_CELLS // max(rows, 1))
         for first in range(0, len(self.roots), together):
             node = np.repeat(self.roots[first : first + together, None], rows, axis=1)
             for _ in range(depth):
-                goes_right = cells.take(row_start + self.feature.take(node)) > self.threshold.take(node)
+                goes_right = cells.take(column_start.take(node) + row) > self.threshold.take(node)
                 node = self.children.take(2 * node + goes_right)
             yield node
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from wardcast.clinical import CATEGORICAL_COLUMNS
 from wardcast.functions.numeric import clamped
 from wardcast.functions.sql import array_of, summarize
-from wardcast.operators.features import PREDICTORS, Levels, long_predictors, predictor_names
+from wardcast.operators.features import PREDICTORS, Levels, explode_features, long_predictors, predictor_names
 from wardcast.operators.ordering import exact_medians
 from wardcast.sources.tables import small_table
 
@@ -60,18 +60,14 @@ class Scaling(NamedTuple):
         return f"transform({values}, (_value, _at) -> (_value - {center}[_at]) / {spread}[_at])"
 
 
-def _uncounted(matrix: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The predictors that are filled with a median, in long form."""
-    return long_predictors(matrix, keep).where(f"NOT endswith(feature, '{COUNT}')")
-
-
 def fit_imputation(train: DataFrame) -> InputSpec:
     """Learn fill values from the training rows alone.
 
     A missing count means that nothing was measured, so it becomes 0. Any other predictor is filled
     with its exact median, or 0 if it has no value, and gets a NAME_missing flag.
     """
-    medians = dict(exact_medians(_uncounted(train), ["feature"], "feature_value").collect())
+    values = long_predictors(train, ()).where(f"NOT endswith(feature, '{COUNT}')")
+    medians = dict(exact_medians(values, ["feature"], "feature_value").collect())
     predictors = predictor_names(train)
     flags = {feature + FLAG: 0.0 for feature in predictors if not feature.endswith(COUNT)}
     return InputSpec.of({**flags, **{feature: medians.get(feature, 0.0) for feature in predictors}})
@@ -83,9 +79,13 @@ def approx_medians(matrix: DataFrame, by: str, groups: Sequence[int]) -> DataFra
     Each of the ``groups`` of column ``by`` is reported even if it has no rows; its estimates are then 0.
     """
     expected = small_table(matrix.sparkSession, {by: "bigint"}, [{by: group} for group in groups])
-    values = _uncounted(matrix.unionByName(expected, allowMissingColumns=True), [by])
-    median = f"coalesce(percentile_approx(feature_value, 0.5D, {MEDIAN_SKETCH_ACCURACY}), 0D) AS median_estimate"
-    return summarize(values, [by, "feature"], "count(feature_value) AS n_present", median)
+    names = predictor_names(matrix)
+    values = {name: f"{PREDICTORS}[{at}]" for at, name in enumerate(names) if not name.endswith(COUNT)}
+    counts = ", ".join(f"count({value})" for value in values.values())
+    medians = ", ".join(f"percentile_approx({value}, 0.5D, {MEDIAN_SKETCH_ACCURACY})" for value in values.values())
+    rows = matrix.unionByName(expected, allowMissingColumns=True)
+    sketched = summarize(rows, [by], f"array({counts}) AS counts", f"array({medians}) AS medians")
+    return explode_features(sketched, [by], list(values), n_present="counts", median_estimate="medians").fillna(0)
 
 
 def model_inputs(matrix: DataFrame, spec: InputSpec, keep: Sequence[str] = ("stay_id",)) -> DataFrame:

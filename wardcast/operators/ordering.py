@@ -37,9 +37,8 @@ def random_order(frame: DataFrame, key: str, seed: int, purpose: str) -> Order:
     return Order((draw, key), f"shiftright({draw}, {64 - _bucket_bits(frame)})")
 
 
-def quantile_edges(frame: DataFrame, *numbers: str) -> list[list[float]]:
-    """For each expression, distinct values that cut its rows into roughly even ranges; one pass."""
-    ranges = 2 ** _bucket_bits(frame)
+def quantile_edges(frame: DataFrame, ranges: int, *numbers: str) -> list[list[float]]:
+    """For each expression, distinct values that cut its rows into roughly even ``ranges``; one pass."""
     shares = array_of((cut / ranges for cut in range(1, ranges)), "double")
     sketches = (f"percentile_approx(CAST({number} AS DOUBLE), {shares}, {2 * ranges})" for number in numbers)
     return [sorted(set(edges or ())) for edges in frame.selectExpr(*sketches).first()]
@@ -61,9 +60,10 @@ def value_order(frame: DataFrame, number: str, tie_breaker: str | None = None) -
     A value that many rows share becomes an edge. With a numeric ``tie_breaker``, the rows on an edge
     are divided further by that, so even a column of one single value is spread over all tasks.
     """
+    ranges = 2 ** _bucket_bits(frame)
     if tie_breaker is None:
-        return Order((number,), edges_below(number, *quantile_edges(frame, number)))
-    edges, tie_edges = quantile_edges(frame, number, tie_breaker)
+        return Order((number,), edges_below(number, *quantile_edges(frame, ranges, number)))
+    edges, tie_edges = quantile_edges(frame, ranges, number, tie_breaker)
     on_edge = f"get({array_of(edges, 'double')}, _passed) = CAST({number} AS DOUBLE)"
     bucket = f"_passed * {len(tie_edges) + 2}L + IF({on_edge}, 1 + {edges_below(tie_breaker, tie_edges)}, 0)"
     return Order((number, tie_breaker), edges_below(number, edges, bucket))

@@ -8,7 +8,7 @@ from wardcast.functions.sql import literal
 from wardcast.models.boosting import Boosted
 from wardcast.models.calibrated import CALIBRATION_FOLD, cross_fit
 from wardcast.models.forest import Forest
-from wardcast.models.learning import Examples, Settings, fit_model, prepare_examples
+from wardcast.models.learning import Examples, Settings, assign_splits, fit_model, prepare_examples
 from wardcast.models.logistic import Logistic
 from wardcast.models.scoring import raw_outputs, score
 from wardcast.models.search import GRIDS, TUNING_FOLD, SearchSpace, random_search, refit_winners, trial_table
@@ -62,7 +62,11 @@ def _whole_cohort(study: Study, levels: Levels) -> Examples:
 
 def _split_examples(spark: SparkSession, folder: str, target: str = COMPOSITE, **folds: int) -> Examples:
     study = Study.at(spark, folder)
-    return prepare_examples(materialize(labels.training_set(study.matrix(study.levels), study.eligible)), target, folds)
+    eligible = study.eligible
+    matrix, assigned = run_concurrently(
+        spark, lambda: materialize(study.matrix(study.levels)), lambda: assign_splits(eligible, target, folds)
+    )
+    return prepare_examples(matrix, target, folds, assigned)
 
 
 def _fit_and_score(examples: Examples, settings: Settings | None) -> DataFrame:

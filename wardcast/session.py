@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     # Join readings by hashing, without a sort, wherever the cohort's partitions turn out small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a few hundred sketches per task in memory before falling back on a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # A run has hundreds of short plans, many of them alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

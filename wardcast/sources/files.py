@@ -32,7 +32,7 @@ def write_record(spark: SparkSession, location: str, record: dict) -> None:
     system, path = _resolve(spark, location)
     stream = system.create(path, True)
     try:
-        stream.write(json.dumps(record, indent=2).encode())
+        stream.write(json.dumps(record, indent=2, default=str).encode())
     finally:
         stream.close()
 

@@ -65,6 +65,10 @@ class StageStore:
             pass
         return self._scan(self.path(name), rows.schema)
 
+    def report(self, name: str, findings: dict) -> None:
+        """Keep a job's few figures as the JSON file ``reports/NAME.json``."""
+        files.write_record(self.spark, files.child(self.folder, "reports", f"{name}.json"), findings)
+
     def stamp(self, name: str) -> dict | None:
         """The stamp of a finished table, else None."""
         return files.read_record(self.spark, files.child(self.folder, name, STAMP_FILE))

@@ -12,6 +12,7 @@ from wardcast.sources.files import child
 from wardcast.sources.schemas import Schema, conform, ddl, required_schema
 
 NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,15 @@ class SourceTables:
         return conform(self._open(table), required_schema(table, *also), table)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """Like ``read``, as a stream that takes up each file of the table once."""
-        reader = self.spark.readStream
+        """Like ``read``, as a stream that takes up each file of the table once.
+
+        Unless ``files_per_batch`` is given, a backlog is worked off in batches that fit the cluster's size.
+        """
         if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = self.spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         stored = self._open(table).schema
         if self.format == "catalog":
             rows = reader.table(f"{self.location}.{table}")
