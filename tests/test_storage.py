@@ -127,10 +127,11 @@ def test_downloaded_files_may_differ_in_order_line_ending_and_compression(spark,
     assert_same_rows(SourceTables(spark, str(tmp_path / "tables")).read("patients"), landed["patients"])
 
 
-def test_one_file_without_a_column_rejects_the_download(spark, tmp_path):
+@pytest.mark.parametrize("missing", ["subject_id", "gender"])
+def test_one_file_without_a_column_rejects_the_download(spark, tmp_path, missing):
     (tmp_path / "a.csv").write_text("subject_id,gender,anchor_age\n1,M,70\n")
-    (tmp_path / "b.csv").write_text("subject_id,anchor_age\n2,50\n")
-    with pytest.raises(SchemaMismatch, match=r"b\.csv lacks .* gender"):
+    (tmp_path / "b.csv").write_text(",".join(column for column in PATIENTS if column != missing) + "\nsubject_id,50\n")
+    with pytest.raises(SchemaMismatch, match=rf"b\.csv lacks .* {missing}"):
         read_download(spark, str(tmp_path), PATIENTS)
 
 

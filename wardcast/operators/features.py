@@ -118,14 +118,16 @@ def assemble_blocks(cohort: DataFrame, *blocks: DataFrame) -> DataFrame:
 
 
 def feature_matrix(
-    cohort: DataFrame, stats: DataFrame, demographics: DataFrame, signals: Sequence[Signal], levels: Levels
+    cohort: DataFrame | None, stats: DataFrame, demographics: DataFrame, signals: Sequence[Signal], levels: Levels
 ) -> DataFrame:
     """Signal statistics, demographics, shock index and the indicators of ``levels``, packed per cohort stay.
 
     Nothing is imputed and no stay is filtered out: both depend on the horizon and on the split, which
-    come later. An unmeasured signal is null in all five statistics, its count included.
+    come later. An unmeasured signal is null in all five statistics, its count included. Without a
+    ``cohort``, the stays are those that have ``stats``.
     """
     measured = pivot_signals(stats, signals)
+    stays = (measured if cohort is None else assemble_blocks(cohort, measured)).join(demographics, "stay_id", "left")
     statistics = predictor_names(measured)
     pulse, pressure = (
         f"{PREDICTORS}[{statistics.index(name)}]" if name in statistics else "double(NULL)"
@@ -136,7 +138,7 @@ def feature_matrix(
         coalesce({PREDICTORS}, array_repeat(double(NULL), {len(statistics)})),
         array({ratio(pulse, pressure)}, {", ".join(whole.values())}))"""
     types = dict.fromkeys([*statistics, "shock_index"], "double") | dict.fromkeys(whole, "bigint")
-    return _packed(assemble_blocks(cohort, demographics, measured), ["stay_id", "subject_id"], values, types)
+    return _packed(stays, ["stay_id", "subject_id"], values, types)
 
 
 def explode_features(frame: DataFrame, keep: Sequence[str], features: Sequence[str], **arrays: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Streaming jobs on risk: scoring stays as readings arrive, and counting alerts as scores arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from wardcast.functions.sql import summarize
 from wardcast.models.scoring import score
-from wardcast.operators.features import feature_matrix
-from wardcast.operators.imputation import model_inputs
+from wardcast.operators.features import PREDICTORS, feature_matrix, predictor_names
+from wardcast.operators.imputation import COUNT, model_inputs
 from wardcast.operators.monitor import band_counts, with_risk_category
-from wardcast.operators.readings import stats_from_totals
+from wardcast.operators.readings import Signal, signal_names, stats_from_totals
 from wardcast.plans.study import Study
 from wardcast.settings import RiskBands
 from wardcast.sources.files import child
 from wardcast.sources.incremental import KeyedTable
-from wardcast.sources.scratch import cached, materialize
+from wardcast.sources.scratch import materialize
 from wardcast.sources.tables import SourceTables
 from wardcast.streaming.live import LiveTable, Pace, deliver
 from wardcast.streaming.readings import totals_stream, totals_table
@@ -21,6 +22,12 @@ RISK_LIST_SCHEMA = {"stay_id": "bigint", "n_readings": "bigint", "probability":
 DAILY_KEY = ("score_date", "model_name", "horizon_hours")
 
 
+def _with_reading_count(matrix: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+    names = predictor_names(matrix)
+    counts = (f"coalesce({PREDICTORS}[{names.index(signal + COUNT)}], 0)" for signal in signal_names(signals))
+    return matrix.selectExpr("*", f"bigint({' + '.join(counts)}) AS n_readings")
+
+
 def start_risk_scores(study: Study, folder: str, pace: Pace = Pace(), bands: RiskBands = RiskBands()) -> LiveTable:
     """Keep a risk list current with the stored boosted model. A batch rescores only the stays that it touches."""
     spark, model = study.sources.spark, study.boosted_model.on_used_features()
@@ -30,11 +37,10 @@ def start_risk_scores(study: Study, folder: str, pace: Pace = Pace(), bands: Ris
 
     def rescore(changed: DataFrame, load_id: str) -> None:
         totals.upsert(changed, load_id)
-        with cached(stats_from_totals(totals.read().join(changed, "stay_id", "left_semi"))) as stats:
-            touched = summarize(stats, ["stay_id"], "sum(value_count) AS n_readings")
-            matrix = feature_matrix(touched, stats, demographics, study.signals, model.inputs.levels())
-            scores = score(model_inputs(matrix, model.inputs), model.predictor)
-            risk_list.upsert(with_risk_category(scores.join(touched, "stay_id"), bands), load_id)
+        stats = stats_from_totals(totals.read().join(changed, "stay_id", "left_semi"))
+        matrix = feature_matrix(None, stats, demographics, study.signals, model.inputs.levels())
+        inputs = model_inputs(_with_reading_count(matrix, study.signals), model.inputs, ("stay_id", "n_readings"))
+        risk_list.upsert(with_risk_category(score(inputs, model.predictor), bands), load_id)
 
     return LiveTable(deliver(totals_stream(study, pace), folder, pace, rescore), risk_list.read)
 
