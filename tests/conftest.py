@@ -5,7 +5,7 @@ from contextlib import chdir, contextmanager
 import pytest
 
 from tests.support import write_tables
-from tests.ward import ward_tables
+from tests.ward import hospital_tables, ward_tables
 from wardcast.plans.study import Study
 from wardcast.session import build_session
 from wardcast.sources.stages import StageStore
@@ -65,3 +65,8 @@ def ward_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def ward(spark, ward_folder):
     return Study.at(spark, ward_folder)
+
+
+@pytest.fixture(scope="session")
+def hospital_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("hospital"), **hospital_tables())

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import data_folder, frame, rows_of
+from tests.support import frame, rows_of
 from wardcast.operators.calibration import IsotonicMaps, SigmoidMaps
 from wardcast.queries import scores
 from wardcast.sources.tables import SourceTables
@@ -76,10 +76,10 @@ def test_sigmoids_reach_their_minimum_on_awkward_groups(spark):
     assert mapped[mapped.part == "one class"].calibrated_probability.to_numpy() == pytest.approx(1 / 402)
 
 
-def test_sigmoid_calibration_of_the_log(spark):
-    folder, key = data_folder("sf0.001"), ["model_name", "horizon_hours", "stay_id"]
-    outcomes = SourceTables(spark, folder).read("risk_scores").select(*key, "outcome")
-    mapped = scores.sigmoid_calibration(spark, folder).join(outcomes, key).toPandas()
-    assert mapped.outcome.isna().any()
+def test_sigmoid_calibration_of_a_log_with_failed_and_unlabelled_scores(spark, ward_folder):
+    key = ["model_name", "horizon_hours", "stay_id"]
+    outcomes = SourceTables(spark, ward_folder).read("risk_scores").select(*key, "outcome")
+    mapped = scores.sigmoid_calibration(spark, ward_folder).join(outcomes, key).toPandas()
+    assert len(mapped) == 18 and mapped[mapped.calibrated_probability.isna()].model_name.tolist() == ["ash"]
     for _, group in mapped.dropna().groupby(key[:2]):
         assert_gradient_vanishes(group)

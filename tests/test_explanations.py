@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, data_folder, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 from wardcast.models.predictors import LinearPredictor, RiskModel, TreeEnsemble
 from wardcast.models.scoring import score
 from wardcast.models.shapley import linear_attributions, tree_attributions
@@ -106,10 +106,9 @@ def test_a_very_deep_tree_stays_additive(spark):
     assert np.allclose(found.base_value + shares_of(found).sum(axis=1), trees.raw_output(rows), atol=1e-10)
 
 
-def test_sampled_importance_is_exact_for_a_small_cohort(spark):
-    folder = data_folder("sf0.001")
-    exact = global_importance(spark, folder).where("model_name = 'boosted'").select("feature", "mean_abs_shap")
-    sampled = sampled_importance(spark, folder).selectExpr("feature", "mean_abs_shap_estimate AS mean_abs_shap")
+def test_sampled_importance_is_exact_for_a_small_cohort(spark, ward_folder):
+    exact = global_importance(spark, ward_folder).where("model_name = 'boosted'").select("feature", "mean_abs_shap")
+    sampled = sampled_importance(spark, ward_folder).selectExpr("feature", "mean_abs_shap_estimate AS mean_abs_shap")
     assert_same_rows(sampled, exact)
 
 

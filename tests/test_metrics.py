@@ -88,8 +88,9 @@ def test_sketched_deciles_are_real_scores_of_nearly_the_right_rank(hard_scores,
         assert np.mean(values < edge) - 0.005 <= decile / 10 <= np.mean(values <= edge) + 0.005
 
 
-def test_the_sketch_queries_cover_every_group_of_the_log(spark):
-    folder = data_folder("sf0.01")
+@pytest.mark.parametrize("is_hand_made", [True, False])
+def test_the_sketch_queries_cover_every_group_of_the_log(spark, ward_folder, is_hand_made):
+    folder = ward_folder if is_hand_made else data_folder("sf0.01")
     logged = metrics.labelled_scores(SourceTables(spark, folder).read("risk_scores")).toArrow().to_pandas()
     month = logged.scored_at.map(lambda time: time.date().replace(day=1))
     expected = {

@@ -29,8 +29,8 @@ SPACE = SearchSpace(
 
 
 @pytest.fixture(scope="module")
-def folder():
-    return data_folder("sf0.01")
+def folder(hospital_folder):
+    return hospital_folder
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +62,7 @@ def test_the_risk_list_holds_each_test_stay_once(risk_list, known):
     assert sorted(risk_list.display_id) == [f"ICU-{n + 1:05d}" for n in range(math.ceil(len(known) / 5))]
     assert risk_list.stay_id.is_unique and risk_list.family.nunique() == 1
     assert risk_list.deteriorated_composite.tolist() == known.deteriorated_composite[risk_list.stay_id].tolist()
-    assert pairwise_auc(risk_list.calibrated_probability, risk_list.deteriorated_composite) > 0.6
+    assert pairwise_auc(risk_list.calibrated_probability, risk_list.deteriorated_composite) > 0.8
     assert risk_list.calibrated_probability.mean() == pytest.approx(risk_list.deteriorated_composite.mean(), abs=0.08)
 
 
@@ -90,7 +90,8 @@ def test_the_best_raw_model_is_chosen_and_explained(outputs, risk_list):
     assert set(risk_list.family) == {max(areas, key=areas.get)} and len(scores) == 6 * len(risk_list)
     assert results.read("reliability_bins").groupBy().sum("n_rows").first()[0] == len(scores)
     assert results.read("attribution_summary").count() == 20 * len(risk_list)
-    assert results.read("dependence").count() == 4 * len(risk_list)
+    shown = rows_of(results.read("dependence").groupBy("feature").count())
+    assert shown == [("lactate_last", len(risk_list)), ("sbp_min", len(risk_list))]
 
 
 def test_the_reloaded_bundle_gives_its_own_probabilities(outputs):
@@ -164,12 +165,38 @@ def test_the_logistic_fit_equals_gradient_descent_on_inputs_from_sql(spark, fold
 
 
 @pytest.mark.parametrize("query", [training.forest_fit, training.boosted_fit])
-def test_full_size_tree_models_rank_held_out_stays_well(spark, query):
-    test = query(spark, data_folder("sf0.1")).where("split = 'test'").toPandas()
+def test_full_size_tree_models_find_the_planted_signal(spark, folder, query):
+    test = query(spark, folder).where("split = 'test'").toPandas()
     assert test.probability.between(0, 1).all()
+    assert pairwise_auc(test.probability, test.deteriorated_composite) > 0.8
+
+
+@pytest.mark.parametrize("query", [training.forest_fit, training.boosted_fit])
+def test_full_size_tree_models_rank_held_out_stays_of_the_large_tables_well(spark, query):
+    test = query(spark, data_folder("sf0.1")).where("split = 'test'").toPandas()
     assert pairwise_auc(test.probability, test.deteriorated_composite) > 0.75
 
 
+def test_model_selection_reports_both_stages_of_one_split(spark, folder):
+    found = training.model_selection_job(spark, folder, SearchSpace({Forest: {"n_trees": (20,)}}))
+    sizes = run_sql(labels_sql.SPLIT_SUMMARY, folder).to_pandas().query("horizon_hours == 24").set_index("split")
+    counts = (sizes.n_rows["train"], sizes.n_rows["test"], sizes.n_positive["test"])
+    shown = rows_of(found.where("roc_auc > 0.8"), "stage", "is_best", "train_n", "test_n", "test_positives")
+    assert shown == [("calibrated", True, *counts), ("raw", True, *counts)]
+
+
+def test_each_horizon_has_sketched_medians_of_its_own_stays(spark, folder):
+    cells = f"FROM ({features_sql.FEATURE_MATRIX}) JOIN ({labels_sql.ELIGIBLE_LABELS}) USING (stay_id)"
+    groups = run_sql(f"SELECT horizon_hours, feature, feature_value {cells}", folder).to_pandas()
+    groups = groups[~groups.feature.str.endswith("_count")].groupby(["horizon_hours", "feature"]).feature_value
+    found = training.approx_imputation_medians(spark, folder).collect()
+    assert len(found) == groups.ngroups
+    for horizon, feature, n_present, estimate in found:
+        values = groups.get_group((horizon, feature)).dropna()
+        assert n_present == len(values)
+        assert min((values <= estimate + 1e-9).mean(), (values >= estimate - 1e-9).mean()) >= 0.49
+
+
 def test_the_mortality_model_is_split_and_tuned_on_its_own_label(spark, folder, known):
     found = training.mortality_fit(spark, folder).toPandas()
     test = found[found.split == "test"]

@@ -52,6 +52,15 @@ def test_tied_and_crowded_scores_are_spread_over_buckets_and_ranked_exactly(spar
     assert_same_rows(with_rank(rows, (), order, "place"), expected)
 
 
+def test_ranks_stay_exact_with_the_partitions_of_a_large_cluster(spark, configured):
+    rows = spark.range(0, 50_000, numPartitions=2).selectExpr("id", "IF(id % 3 = 0, 0.5D, sin(id)) AS score")
+    with configured("spark.sql.shuffle.partitions", "8000"):
+        order = value_order(rows, "score", "id")
+    assert largest_share(rows, F.expr(order.bucket)) < 0.001
+    expected = rows.selectExpr("*", "bigint(row_number() OVER (ORDER BY score, id)) AS place")
+    assert_same_rows(with_rank(rows, (), order, "place"), expected)
+
+
 def test_running_totals_equal_a_plain_window_also_for_a_null_group(spark):
     rows = spark.range(2_000).selectExpr("id", "nullif(id % 3, 0) AS part", "id % 5 AS amount")
     order = random_order(rows, "id", 1, "test")

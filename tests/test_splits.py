@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import data_folder, rows_of
+from tests.support import rows_of
 from wardcast.errors import LeakageError
 from wardcast.models.learning import assign_splits
 from wardcast.operators import splits
@@ -46,10 +46,9 @@ def test_a_patient_on_both_sides_stops_the_split(spark):
         assign_splits(stays(spark, 20, 5).selectExpr("stay_id", "1L AS subject_id", "label"), "label")
 
 
-def test_folds_are_balanced_and_independent(spark):
-    folder = data_folder("sf0.01")
-    rows = labels.stratified_folds(spark, folder).collect()
-    split = rows_of(labels.stratified_split(spark, folder), "stay_id", "split")
+def test_folds_are_balanced_and_independent(spark, hospital_folder):
+    rows = labels.stratified_folds(spark, hospital_folder).collect()
+    split = rows_of(labels.stratified_split(spark, hospital_folder), "stay_id", "split")
     assert sorted((row.stay_id, row.split) for row in rows) == split
     assert {(row.tuning_fold, row.calibration_fold) for row in rows if row.split == "test"} == {(None, None)}
     train = [row for row in rows if row.split == "train"]

@@ -1,7 +1,12 @@
-"""A tiny ward with a row for every boundary. All patients, readings and models are made up for the tests."""
+"""A tiny ward with a row for every boundary, and a hospital around it to learn from.
+
+All patients, readings and models are made up for the tests.
+"""
 
 from datetime import datetime, timedelta
 
+import numpy as np
+
 from tests.support import at
 
 NAN, INF = float("nan"), float("inf")
@@ -155,3 +160,27 @@ def ward_tables() -> dict[str, list]:
         ],
         "model_trees": _trees(),
     }
+
+
+def hospital_tables(n_stays: int = 800) -> dict[str, list]:
+    """The ward and further stays whose pulse and lactate foretell their outcome.
+
+    Some lack a patient row or readings, some readings repeat or are NaN, and one stay holds a third of them.
+    """
+    random, tables = np.random.default_rng(10), ward_tables()
+    for stay in range(2_000, 2_000 + n_stays):
+        severity = random.normal()
+        course = 2.5 * severity + random.logistic()
+        tables["icustays"].append((stay, stay, stay, "Burns", at(0), at(int(random.choice([20, 35, 60, 90])))))
+        tables["admissions"].append((stay, stay, "URGENT", at(0), None, at(25) if course > 3 else None))
+        tables["patients"] += [(stay, "MF"[stay % 2], 20 + stay % 70)] * (stay % 50 > 0)
+        tables["inputevents"] += [(stay, DOPAMINE, at(random.uniform(7, 36)))] * bool(course > 1)
+        for hour in range(3 if stay % 9 else 0):
+            pulse = NAN if random.random() < 0.05 else round(95 + 15 * severity + 4 * random.normal())
+            tables["chartevents"] += [(stay, PULSE, at(hour), pulse)] * (1 + (stay % 20 == 0))
+            tables["chartevents"].append((stay, PRESSURE, at(hour), round(random.normal(120, 15))))
+        if random.random() < 0.7:
+            tables["labevents"].append((stay, stay, stay, LACTATE, at(1), round(2 * np.exp(severity / 2), 1)))
+    n_hot = len(tables["chartevents"]) // 2
+    tables["chartevents"] += [(2_001, PULSE, at(n % 10), 80 + n % 3) for n in range(n_hot)]
+    return tables

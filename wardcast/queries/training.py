@@ -193,11 +193,11 @@ def horizon_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return run_horizon_sensitivity(_staged(study, study.levels))
 
 
-def model_selection_job(spark: SparkSession, folder: str) -> DataFrame:
+def model_selection_job(spark: SparkSession, folder: str, space: SearchSpace = SearchSpace()) -> DataFrame:
     """Tune, test and calibrate three families, and explain and save the best; no rows with too few stays."""
     study = Study.at(spark, folder)
     try:
-        return run_model_selection(_staged(study, study.levels))
+        return run_model_selection(_staged(study, study.levels), space=space)
     except NotEnoughData:
         return small_table(spark, RESULT_SCHEMA)
 
