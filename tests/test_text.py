@@ -5,14 +5,15 @@ import pytest
 
 from tests.support import frame, rows_of
 from wardcast.functions.sql import literal
-from wardcast.functions.text import feature_label, feature_type, fixed_point, percent_text, value_text
+from wardcast.functions.text import feature_type, fixed_point, percent_text, value_text
+from wardcast.operators.display import feature_label
 
 
 def evaluated(spark, kind, values, expression):
     return dict(frame(spark, f"x {kind}", [(value,) for value in values]).selectExpr("x", expression).collect())
 
 
-def test_labels(spark):
+def test_labels():
     expected = {
         "heart_rate_max": "Heart rate maximum",
         "sbp_min_missing": "Sbp min missingness indicator",
@@ -21,7 +22,7 @@ def test_labels(spark):
         "_écart_MIN": "Écart min",
         "": "",
     }
-    assert evaluated(spark, "string", expected, feature_label("x")) == expected
+    assert {feature: feature_label(feature) for feature in expected} == expected
 
 
 def test_feature_types_depend_on_the_exact_ending(spark):

@@ -2,7 +2,7 @@
 
 OUTCOMES = ("death", "vasopressor", "ventilation")
 
-# What a lower-cased dictionary label must contain for its code to count as a treatment.
+# What a dictionary label must contain, in any case, for its code to count as a treatment.
 VASOPRESSOR_PATTERN = "norepinephrine|epinephrine|dopamine|dobutamine|vasopressin|phenylephrine"
 VENTILATION_PATTERN = r"invasive[^\n]*vent|ventilation[^\n]*invasive"
 

@@ -1,8 +1,6 @@
 """Expressions that turn feature names and numbers into text for people."""
 
-from wardcast.clinical import PREFIX_WORDING, SUFFIX_WORDING
 from wardcast.functions.numeric import rounded
-from wardcast.functions.sql import literal
 
 MONITORING_TYPES = {"_count": "measurement_frequency", "_missing": "missingness_indicator"}
 
@@ -32,14 +30,3 @@ def feature_type(feature: str) -> str:
     """Whether a feature tells how often staff measured, that they did not, or how the patient was."""
     branches = " ".join(f"WHEN endswith({feature}, '{end}') THEN '{kind}'" for end, kind in MONITORING_TYPES.items())
     return f"CASE {branches} ELSE 'clinical_or_static_value' END"
-
-
-def feature_label(feature: str) -> str:
-    """A feature name in sentence case: ``heart_rate_max`` reads ``Heart rate maximum``."""
-    words = feature
-    for suffix, wording in SUFFIX_WORDING.items():
-        words = f"regexp_replace({words}, {literal(suffix + r'\z')}, {literal(' ' + wording)})"
-    for part, wording in {**PREFIX_WORDING, "_": " "}.items():
-        words = f"replace({words}, {literal(part)}, {literal(wording)})"
-    words = f"regexp_replace({words}, {literal(r'(?U)\A\s+|\s+\z')}, '')"
-    return f"concat(upper(substring({words}, 1, 1)), lower(substring({words}, 2)))"

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import shuffled
 from wardcast.models.predictors import as_matrix
+from wardcast.session import cores
 from wardcast.settings import SEED
 
 # A block holds about BLOCK_ROWS stays at most. A smaller table is still cut into MIN_BLOCKS blocks,
@@ -89,8 +90,7 @@ class TrainingBlocks:
         self.n_blocks = block_count(sum(cell["count"] for cell in self._cells), block_rows)
         per_part = math.ceil(math.sqrt(self.n_blocks) / MIN_BLOCKS)
         self._n_parts = math.ceil(self.n_blocks / per_part)
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        self._lanes = max(1, min(len(fits), cores // self._n_parts))
+        self._lanes = max(1, min(len(fits), cores(examples.sparkSession) // self._n_parts))
         dealt = examples.selectExpr(
             "stay_id",
             "label",

@@ -1,4 +1,4 @@
-"""Joining a large, possibly skewed table to one with few rows per key."""
+"""Joining a large, possibly skewed table to one with few rows per key, and partitioning small ones."""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.sql import array_of, literals, quoted
-from wardcast.session import shuffle_partitions
+from wardcast.session import cores, shuffle_partitions
 from wardcast.settings import SEED
 from wardcast.sources.sizes import comes_from_little_data, fits_broadcast
 
@@ -63,6 +63,9 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
 
     A large table has enough partitions already and is left alone.
     """
-    if not comes_from_little_data(frame):
-        return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
+    return frame.repartition(cores(frame.sparkSession), key) if comes_from_little_data(frame) else frame
+
+
+def gathered(frame: DataFrame) -> DataFrame:
+    """Merge the partitions of a small table down to one per core, so that it starts few tasks and files."""
+    return frame.coalesce(cores(frame.sparkSession)) if comes_from_little_data(frame) else frame

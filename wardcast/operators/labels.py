@@ -16,11 +16,11 @@ ANY_EVENT = f"coalesce({', '.join(f'{outcome}_time' for outcome in OUTCOMES)}) I
 
 
 def match_dictionary(events: DataFrame, dictionary: DataFrame, pattern: str) -> DataFrame:
-    """Keep the events whose code has a lower-cased label containing ``pattern``.
+    """Keep the events whose code has a label containing ``pattern``, in any case of the letters A to Z.
 
     The pattern is tried once per code of the dictionary, which holds each code once, not per event.
     """
-    codes = dictionary.where(f"lower(label) RLIKE {literal(pattern)}").selectExpr("itemid")
+    codes = dictionary.where(f"label RLIKE {literal('(?i)' + pattern)}").selectExpr("itemid")
     return join_by_key(events, codes, "itemid")
 
 

@@ -14,7 +14,7 @@ from wardcast.operators import features, labels, readings
 from wardcast.operators.cohort import first_stay_cohort, static_attributes
 from wardcast.operators.features import Levels
 from wardcast.operators.imputation import InputSpec, model_inputs
-from wardcast.operators.joins import spread
+from wardcast.operators.joins import gathered, spread
 from wardcast.operators.readings import Signal
 from wardcast.session import run_concurrently
 from wardcast.settings import Windows
@@ -98,7 +98,7 @@ class Study:
     def matrix(self, levels: Levels | None = None) -> DataFrame:
         """The packed feature matrix, with indicators for the given ``levels`` or with none."""
         stats, stays = self.stats, spread(self.cohort, "stay_id")
-        return features.feature_matrix(stays, stats, self.demographics, self.signals, levels or {})
+        return gathered(features.feature_matrix(stays, stats, self.demographics, self.signals, levels or {}))
 
     @cached_property
     def treatments(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardcast.errors import MissingTable, SizeBoundExceeded
 from wardcast.functions.sql import literals
+from wardcast.session import cores
 from wardcast.sources.files import child
 from wardcast.sources.schemas import Schema, conform, ddl, required_schema
 
@@ -39,8 +40,7 @@ class SourceTables:
         if files_per_batch:
             reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         else:
-            cores = self.spark.sparkContext.defaultParallelism
-            reader = self.spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+            reader = self.spark.readStream.option("maxBytesPerTrigger", cores(self.spark) * BATCH_BYTES_PER_CORE)
         stored = self._open(table).schema
         if self.format == "catalog":
             rows = reader.table(f"{self.location}.{table}")

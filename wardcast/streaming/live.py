@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardcast.session import cores
 from wardcast.sources.files import child
 from wardcast.sources.scratch import cached
 
@@ -40,11 +41,10 @@ def deliver(changes: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFr
 
     After a stop Spark repeats the unfinished batch under the same id, which those tables recognise.
     """
-    cores = changes.sparkSession.sparkContext.defaultParallelism
 
     def on_batch(arrived: DataFrame, number: int) -> None:
         # A batch is small beside the state, and would otherwise leave a file for each of its partitions.
-        with cached(arrived.coalesce(cores)) as batch:
+        with cached(arrived.coalesce(cores(changes.sparkSession))) as batch:
             # State is saved only if the batch is computed in full, which a recognised load would skip.
             batch.write.format("noop").mode("append").save()
             apply(batch, f"batch_{number}")
