@@ -117,15 +117,14 @@ def test_the_rows_are_those_of_the_sql(results, folders, query, tables):
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     "query",
-    [
-        features.signal_stats,
-        labels.class_weights,
-        audits.audit_reading_window,
-        scores.isotonic_calibration,
-        streams.stream_signal_stats,
-    ],
+    [features.signal_stats, labels.class_weights, audits.audit_reading_window, streams.stream_signal_stats],
     ids=name_of,
 )
-def test_salted_joins_change_nothing(spark, query):
+def test_salting_a_hot_stay_or_class_changes_nothing(spark, hospital_folder, query):
+    assert_same_rows(query(spark, hospital_folder), run_sql(EXPECTED[query], hospital_folder))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_salting_heavily_tied_scores_changes_nothing(spark):
     folder = data_folder("sf0.01")
-    assert_same_rows(query(spark, folder), run_sql(EXPECTED[query], folder))
+    assert_same_rows(scores.isotonic_calibration(spark, folder), run_sql(scores_sql.ISOTONIC_CALIBRATION, folder))
