@@ -159,6 +159,14 @@ def test_test_rows_held_out_folds_partitioning_and_company_change_no_model(spark
         assert np.allclose(before.raw_output(INPUTS), after.raw_output(INPUTS), rtol=0, atol=1e-12)
 
 
+def test_noise_in_the_last_bit_changes_no_tree(spark):
+    tied = INPUTS.round(1)
+    noisy = tied * (1 + np.random.default_rng(11).integers(-2, 3, tied.shape) * np.finfo(float).eps)
+    fits = [Fit(settings) for settings in SMALL[1:]]
+    for exact, inexact in zip(*(fit_predictors(examples_of(spark, inputs), fits) for inputs in (tied, noisy))):
+        assert np.array_equal(exact.raw_output(tied), inexact.raw_output(noisy))
+
+
 def test_blocks_that_are_lost_between_passes_change_no_model(spark, examples, fitted, monkeypatch):
     one_pass = TrainingBlocks.sum
 

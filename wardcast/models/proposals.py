@@ -8,6 +8,9 @@ import numpy as np
 BINS = 32
 MIN_GAIN = 1e-9
 
+# Equal means can differ in their last bit, by the order in which readings were added. No cut may part them.
+EDGE_MARGIN = 1e-10
+
 # A tree of one leaf, in the layout of ``TreeEnsemble.of``.
 LEAF = np.array([[-1.0, 0, 0, 0, 0, 0]])
 
@@ -21,7 +24,8 @@ class Binned(NamedTuple):
     @classmethod
     def of(cls, inputs: np.ndarray) -> Self:
         """Bin a non-empty rows-by-features matrix."""
-        edges = np.sort(inputs, axis=0)[np.arange(BINS - 1) * len(inputs) // (BINS - 1)].T
+        quantiles = np.sort(inputs, axis=0)[np.arange(BINS - 1) * len(inputs) // (BINS - 1)].T
+        edges = quantiles + np.abs(quantiles) * EDGE_MARGIN
         return cls(np.column_stack([own.searchsorted(column) for own, column in zip(edges, inputs.T)]), edges)
 
     def distinct_features(self) -> np.ndarray:
