@@ -69,16 +69,15 @@ def place_readings(
     )
 
 
-def audit_reading_window(placed: DataFrame, allow_empty: bool = False) -> DataFrame:
-    """Count the faults that ``place_readings`` found. An empty extract fails unless it is allowed."""
+def audit_reading_window(placed: DataFrame) -> DataFrame:
+    """Count the faults that ``place_readings`` found. An empty extract fails too."""
     findings = placed.selectExpr(
         "count(*) AS n_rows",
         *(f"count_if(fault = '{fault}') AS n_{fault}" for fault in ("unmapped", "ambiguous", "before", "after")),
         "min(offset_hours) AS min_offset_hours",
         "max(offset_hours) AS max_offset_hours",
     )
-    faultless = "n_unmapped + n_ambiguous + n_before + n_after = 0"
-    return _judged(findings, faultless if allow_empty else f"{faultless} AND n_rows > 0")
+    return _judged(findings, "n_rows > 0 AND n_unmapped + n_ambiguous + n_before + n_after = 0")
 
 
 def reading_violation_sample(placed: DataFrame, key: str) -> DataFrame:
