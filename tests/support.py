@@ -73,8 +73,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB's SQL over the source tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.register(table, pq.read_table(f"{folder}/{table}.parquet"))
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in sql:
+                database.register(table.stem, pq.read_table(table))
         return database.sql(sql).to_arrow_table()
 
 

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, at, frame, rows_of
 from wardcast.errors import MissingStamp, MissingTable, SchemaMismatch, WardcastError, WindowMismatch
 from wardcast.operators.features import predictor_names
 from wardcast.operators.profile import column_profile
-from wardcast.sources import scratch, sizes
+from wardcast.sources import scratch
 from wardcast.sources.delimited import land_downloads, publish_report, read_download, write_csv
 from wardcast.sources.incremental import AppendTable, KeyedTable
 from wardcast.sources.tables import SourceTables
@@ -52,8 +52,7 @@ def test_orc_files_and_catalog_tables_are_sources_too(spark, ward, tmp_path):
     assert_same_rows(SourceTables(spark, "global_temp", "catalog").read("patients"), patients)
 
 
-def test_results_of_large_inputs_are_kept_as_parquet_in_the_shared_folder(spark, ward, monkeypatch):
-    monkeypatch.setattr(sizes, "LITTLE_DATA_BYTES", 0)
+def test_intermediate_results_are_kept_as_parquet_in_the_shared_folder(spark, ward):
     stored = scratch.materialize(ward.matrix())
     assert scratch.shared_folder(spark).removeprefix("file:") in stored.inputFiles()[0]
     assert (predictor_names(stored), rows_of(stored)) == (predictor_names(ward.matrix()), rows_of(ward.matrix()))

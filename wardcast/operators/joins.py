@@ -1,15 +1,15 @@
 """Joining a large, possibly skewed table to one with few rows per key, and partitioning small ones."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.sql import array_of, literals, quoted
-from wardcast.session import cores, shuffle_partitions
+from wardcast.session import shuffle_partitions
 from wardcast.settings import SEED
-from wardcast.sources.sizes import comes_from_little_data, fits_broadcast
+from wardcast.sources.sizes import fits_broadcast
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
@@ -40,8 +40,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     if facts.isStreaming:
         slices = str(STREAM_SLICES)
     elif hot := hot_key_slices(facts, key_hash):
-        by_hash = f"map_from_arrays({array_of(hot, 'bigint')}, {array_of(hot.values(), 'int')})"
-        slices = f"IF({key_hash} IN ({literals(hot)}), {by_hash}[{key_hash}], 1)"
+        slices = slices_of(key_hash, hot)
     else:
         return facts.join(lookup, keys, how)
     # The partition id parts identical rows. Unlike a random salt, it is the same when a task is retried.
@@ -58,14 +57,12 @@ def hot_key_slices(facts: DataFrame, key_hash: str) -> dict[int, int]:
     return {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Give every core a part of a table that is small now but feeds heavy work per row.
-
-    A large table has enough partitions already and is left alone.
-    """
-    return frame.repartition(cores(frame.sparkSession), key) if comes_from_little_data(frame) else frame
+def slices_of(key_hash: str, hot: Mapping[int, int]) -> str:
+    """The number of slices of a row's key: what ``hot_key_slices`` gave it, or one."""
+    by_hash = f"map_from_arrays({array_of(hot, 'bigint')}, {array_of(hot.values(), 'int')})"
+    return f"IF({key_hash} IN ({literals(hot)}), {by_hash}[{key_hash}], 1)" if hot else "1"
 
 
-def gathered(frame: DataFrame) -> DataFrame:
-    """Merge the partitions of a small table down to one per core, so that it starts few tasks and files."""
-    return frame.coalesce(cores(frame.sparkSession)) if comes_from_little_data(frame) else frame
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal narrow rows that feed heavy work over all shuffle partitions, which Spark would merge by size."""
+    return frame.repartition(shuffle_partitions(frame.sparkSession), key)

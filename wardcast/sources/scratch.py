@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.errors import WardcastError
 from wardcast.sources.files import child, remove_at_exit
-from wardcast.sources.sizes import comes_from_little_data
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a new folder, which goes when the application ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -21,6 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise WardcastError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="wardcast-")
+        remove_at_exit(spark, folder)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -34,14 +37,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for several readers, and cut its lineage.
 
-    What comes from little data is checkpointed, which starts fastest. Anything else is written as
-    Parquet, which is several times smaller, can be read column by column and has a known size. That
-    folder is this run's own, and is removed when the application ends.
+    It is written as Parquet, which is several times smaller than a checkpoint, can be read column by
+    column and has a known size. That folder is this run's own, and is removed when the application ends.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    if comes_from_little_data(frame):
-        return frame.checkpoint()
     frame.write.parquet(folder)
     remove_at_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)

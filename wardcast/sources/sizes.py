@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 
 from wardcast.functions.sql import quoted
 
-LITTLE_DATA_BYTES = 32 << 20
+
+def _broadcast_threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def known_to_fit_broadcast(frame: DataFrame) -> bool:
+    """Whether statistics alone, such as a stored table's file sizes, put it within the broadcast threshold."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_threshold(frame)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -12,16 +19,9 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
     Statistics settle it if they can. After a join they are far too high, so then the table is measured.
     """
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
-        return True
+    threshold = _broadcast_threshold(frame)
+    if threshold < 0 or known_to_fit_broadcast(frame):
+        return threshold >= 0
     text = (f"coalesce(octet_length({quoted(column)}), 0)" for column, kind in frame.dtypes if kind == "string")
     row_bytes = " + ".join([f"{frame._jdf.schema().defaultSize()}L", *text])
     return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= threshold
-
-
-def comes_from_little_data(frame: DataFrame) -> bool:
-    """Whether the stored tables that ``frame`` reads are small. Checkpoints are made only from such tables."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().endswith("Relation"))
-    return sum(int(str(table.computeStats().sizeInBytes())) for table in tables) <= LITTLE_DATA_BYTES
