@@ -10,17 +10,15 @@ from pyspark.ml.functions import array_to_vector
 
 from tests.support import frame, pairwise_auc, rows_of
 from wardcast.errors import MissingTable, NotEnoughData, SizeBoundExceeded
-from wardcast.models import learning, store
-from wardcast.models.blocks import Fit, Holdout, TrainingBlocks
-from wardcast.models.boosting import Boosted
+from wardcast.models import logistic, store, training_rows
 from wardcast.models.calibrated import CALIBRATION_FOLD, CalibratedModel, cross_fit
-from wardcast.models.forest import Forest
 from wardcast.models.learning import Examples, fit_model, fit_predictors
 from wardcast.models.logistic import Logistic
-from wardcast.models.mllib import as_ensemble
+from wardcast.models.mllib import Boosted, Forest, as_ensemble
 from wardcast.models.predictors import RiskModel, expit
 from wardcast.models.scoring import score
 from wardcast.models.search import TUNING_FOLD, SearchSpace, random_search
+from wardcast.models.training_rows import Fit, Holdout
 from wardcast.operators.imputation import InputSpec
 from wardcast.sources.stages import StageStore
 
@@ -59,18 +57,9 @@ def fitted(examples):
     return {settings.family: p for settings, p in zip(SMALL, fit_predictors(examples, [Fit(s) for s in SMALL]))}
 
 
-def test_blocks_hold_every_row_once_and_none_holds_all(examples, configured):
-    def sizes(block, _):
-        yield -1, np.array([len(block.labels), block.labels.sum()])
-        yield block.number, np.array([1, len(block.labels)])
-
-    with (
-        configured("spark.sql.execution.arrow.maxRecordsPerBatch", "10"),
-        TrainingBlocks(examples.train, 9, [Fit(None)], block_rows=32) as blocks,
-    ):
-        (found,) = blocks.sum(sizes, [(None, None)])
-    assert found.pop(-1).tolist() == [N_TRAIN, LABELS[TRAIN].sum()]
-    assert len(found) == 75 and all(visits == 1 and rows < 64 for visits, rows in found.values())
+@pytest.fixture
+def several_partitions(monkeypatch):
+    monkeypatch.setattr(training_rows, "ROWS_PER_PARTITION", N_TRAIN // 3)
 
 
 def test_the_logistic_gradient_vanishes_at_the_fit(fitted):
@@ -93,18 +82,13 @@ def test_trees_come_close_to_the_true_risk_and_beat_a_line(fitted, family):
     assert held_out_auc(fitted[family]) > held_out_auc(fitted["logistic"]) + 0.08
 
 
-def test_splits_drafted_on_blocks_do_as_well_as_mllib_on_all_rows(examples):
-    own = [Forest(n_trees=40, max_depth=5), Boosted(n_trees=12, max_depth=3, learning_rate=0.2)]
-    fits = [Fit(replace(settings, global_splits=choice)) for settings in own for choice in (False, True)]
-    forest, mllib_forest, boosted, mllib_boosted = map(held_out_auc, fit_predictors(examples, fits))
-    assert min(mllib_forest, mllib_boosted) > 0.8
-    assert forest > mllib_forest - 0.02 and boosted > mllib_boosted - 0.02
-
-
-def test_mllib_takes_over_before_any_block_is_left_without_a_say():
-    assert [Boosted().needs_global_splits(n_blocks) for n_blocks in (64, 65)] == [False, True]
-    assert [Forest().needs_global_splits(n_blocks) for n_blocks in (200, 201)] == [False, True]
-    assert not Boosted(global_splits=False).needs_global_splits(10**6)
+@pytest.mark.usefixtures("several_partitions")
+def test_a_subgroup_too_rare_for_a_part_of_the_rows_is_found(spark):
+    rare = np.arange(len(INPUTS)) % 100 == 0
+    planted = examples_of(spark, np.column_stack([rare, rare]).astype(float), np.where(rare, 1, LABELS))
+    forest, boosted = fit_predictors(planted, [Fit(Forest(40, min_leaf=10)), Fit(Boosted(3))])
+    assert forest.raw_output(np.ones((1, 2)))[0] > 0.95 and forest.raw_output(np.zeros((1, 2)))[0] < 0.52
+    assert expit(boosted.raw_output(np.ones((1, 2))))[0] > 0.85
 
 
 def test_mllib_trees_score_the_same_in_their_stored_form(spark, examples):
@@ -116,32 +100,38 @@ def test_mllib_trees_score_the_same_in_their_stored_form(spark, examples):
     assert np.allclose(trees.cover, trees.summed_upwards(trees.cover)) and trees.cover[0] == len(INPUTS)
 
 
-def test_many_small_blocks_still_learn(examples, fitted):
-    linear, forest, boosted = fit_predictors(examples, [Fit(settings) for settings in SMALL], block_rows=200)
+@pytest.mark.usefixtures("several_partitions")
+def test_several_partitions_learn_as_well_as_one(examples, fitted):
+    linear, forest, boosted = fit_predictors(examples, [Fit(settings) for settings in SMALL])
     assert np.allclose(linear.coefficients, fitted["logistic"].coefficients, atol=1e-10)
-    assert held_out_auc(forest) > held_out_auc(fitted["forest"]) - 0.03
-    assert held_out_auc(boosted) > held_out_auc(fitted["boosted"]) - 0.03
+    assert held_out_auc(forest) > held_out_auc(fitted["forest"]) - 0.01
+    assert held_out_auc(boosted) > held_out_auc(fitted["boosted"]) - 0.01
 
 
 def test_forest_leaves_are_large_enough_and_the_classes_weigh_the_same(fitted):
-    forest = fitted["forest"]
-    stays = np.bincount(np.concatenate(list(forest.leaves(INPUTS[TRAIN]))).ravel(), minlength=len(forest.feature))
-    is_leaf = forest.feature < 0
+    forest, (negative, positive) = fitted["forest"], N_TRAIN / (2 * np.bincount(LABELS[TRAIN]))
+    draws, is_leaf = forest.cover * (forest.value / positive + (1 - forest.value) / negative), forest.feature < 0
     assert len(forest.roots) == 40 and len(list(forest.splits_by_depth())) <= 8
-    assert stays[is_leaf].min() >= 10
+    assert draws[is_leaf].min() == pytest.approx(10)
     assert forest.cover[forest.roots].mean() == pytest.approx(N_TRAIN, rel=0.02)
     assert np.average(forest.value[is_leaf], weights=forest.cover[is_leaf]) == pytest.approx(0.5, abs=0.01)
 
 
-def test_a_boosted_leaf_is_the_newton_step_of_all_rows_in_it(examples):
-    trees = fit_model(examples, Boosted(n_trees=1, max_depth=2, row_share=1.0, global_splits=False)).predictor
-    (leaf,), labels = next(trees.leaves(INPUTS[TRAIN])), LABELS[TRAIN]
+def test_a_forest_without_limits_ends_in_pure_leaves(examples):
+    forest = fit_model(examples, Forest(n_trees=3, max_depth=None, min_leaf=1)).predictor
+    assert np.mean(np.abs(forest.value[forest.feature < 0] - 0.5) > 0.499) > 0.97
+
+
+def test_every_boosted_leaf_is_the_gradient_step_of_all_rows_in_it(examples):
+    trees = fit_model(examples, Boosted(n_trees=12, max_depth=2, row_share=1.0)).predictor
+    labels, log_odds = LABELS[TRAIN], np.zeros(N_TRAIN)
     weight = np.where(labels == 1, (1 - labels).sum() / labels.sum(), 1)
-    for node in np.unique(leaf):
-        own = leaf == node
-        assert trees.cover[node] == pytest.approx(weight[own].sum())
-        newton_step = weight[own] @ (labels[own] - 0.5) / (weight[own].sum() / 4 + 1)
-        assert trees.value[node] == pytest.approx(0.05 * newton_step)
+    for number, leaf in enumerate(np.concatenate(list(trees.leaves(INPUTS[TRAIN])))):
+        step = (0.05 * 8 if number else 4) * (labels - expit(log_odds))
+        for node in np.unique(leaf):
+            assert trees.cover[node] == pytest.approx(weight[leaf == node].sum())
+            assert trees.value[node] == pytest.approx(np.average(step[leaf == node], weights=weight[leaf == node]))
+        log_odds += trees.value[leaf]
 
 
 def test_each_boosted_tree_sees_its_share_of_all_rows(fitted):
@@ -150,6 +140,7 @@ def test_each_boosted_tree_sees_its_share_of_all_rows(fitted):
     assert boosted.cover[boosted.roots] == pytest.approx(0.85 * 2 * (1 - LABELS[TRAIN]).sum(), rel=0.05)
 
 
+@pytest.mark.usefixtures("several_partitions")
 def test_test_rows_held_out_folds_partitioning_and_company_change_no_model(spark, examples):
     fits = [Fit(settings, Holdout(TUNING_FOLD, 0)) for settings in SMALL]
     hidden = (np.arange(len(INPUTS)) >= N_TRAIN) | (np.arange(len(INPUTS)) % 2 == 0)
@@ -167,15 +158,17 @@ def test_noise_in_the_last_bit_changes_no_tree(spark):
         assert np.array_equal(exact.raw_output(tied), inexact.raw_output(noisy))
 
 
-def test_blocks_that_are_lost_between_passes_change_no_model(spark, examples, fitted, monkeypatch):
-    one_pass = TrainingBlocks.sum
+def test_rows_that_are_lost_between_passes_change_no_model(spark, examples, fitted, monkeypatch):
+    one_pass = logistic._summed_derivatives
 
     def lose_the_cache_first(*arguments):
         spark.catalog.clearCache()
         return one_pass(*arguments)
 
-    monkeypatch.setattr(TrainingBlocks, "sum", lose_the_cache_first)
-    assert np.array_equal(fit_model(examples, SMALL[2]).predictor.value, fitted["boosted"].value)
+    monkeypatch.setattr(logistic, "_summed_derivatives", lose_the_cache_first)
+    linear, forest = fit_predictors(examples, [Fit(settings) for settings in SMALL[:2]])
+    assert np.allclose(linear.coefficients, fitted["logistic"].coefficients, rtol=0, atol=1e-12)
+    assert np.array_equal(forest.value, fitted["forest"].value)
 
 
 def test_two_stays_are_enough_and_one_class_is_not(spark):
@@ -209,14 +202,15 @@ def test_the_default_search_draws_distinct_points():
     assert len(set(candidates)) == 37 and candidates == SearchSpace().candidates() != SearchSpace(seed=1).candidates()
 
 
-def test_the_search_scores_each_fold_with_a_model_that_never_saw_it(examples, monkeypatch):
-    monkeypatch.setattr(learning, "NODES_PER_PASS", 100)
-    space = SearchSpace({Logistic: {"c": (0.1, 0.1)}, Forest: {"n_trees": (10,), "max_depth": (1, None)}}, folds=2)
-    trials = random_search(examples, space)
-    assert [(trial.candidate, trial.is_best) for trial in trials] == [(1, True), (2, False), (1, False), (2, True)]
-    predictors = fit_predictors(examples, [Fit(trials[-1].settings, Holdout(TUNING_FOLD, fold)) for fold in (0, 1)])
-    areas = [pairwise_auc(p.raw_output(INPUTS[n:N_TRAIN:2]), LABELS[n:N_TRAIN:2]) for n, p in enumerate(predictors)]
-    assert trials[-1].cv_roc_auc == pytest.approx(np.mean(areas))
+def test_the_search_scores_each_fold_with_a_model_that_never_saw_it(examples):
+    grids = {Logistic: {"c": (0.1, 0.1)}, Forest: {"n_trees": (10,), "max_depth": (1, None)}, Boosted: {"n_trees": (4,)}}
+    trials = random_search(examples, SearchSpace(grids, folds=2))
+    ranking = [(trial.candidate, trial.is_best) for trial in trials]
+    assert ranking == [(1, True), (2, False), (1, False), (2, True), (1, True)]
+    for trial in (trial for trial in trials if trial.is_best):
+        fitted = fit_predictors(examples, [Fit(trial.settings, Holdout(TUNING_FOLD, fold)) for fold in (0, 1)])
+        areas = [pairwise_auc(p.raw_output(INPUTS[n:N_TRAIN:2]), LABELS[n:N_TRAIN:2]) for n, p in enumerate(fitted)]
+        assert trial.cv_roc_auc == pytest.approx(np.mean(areas))
 
 
 @pytest.mark.parametrize("method", ["isotonic", "sigmoid"])

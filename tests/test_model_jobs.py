@@ -10,9 +10,8 @@ import pytest
 from tests.support import assert_same_rows, data_folder, pairwise_auc, rows_of, run_sql, write_tables
 from tests.ward import ward_tables
 from wardcast.errors import MissingTable, NotEnoughData
-from wardcast.models.boosting import Boosted
-from wardcast.models.forest import Forest
 from wardcast.models.logistic import Logistic
+from wardcast.models.mllib import Boosted, Forest
 from wardcast.models.predictors import expit
 from wardcast.models.search import SearchSpace
 from wardcast.plans.dashboard import PatientViews

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wardcast.clinical import COMPOSITE, MORTALITY
 from wardcast.errors import WardcastError
-from wardcast.models.boosting import Boosted
+from wardcast.models.mllib import Boosted
 from wardcast.models.search import GRIDS, SearchSpace
 from wardcast.operators.calibration import CALIBRATION_METHODS
 from wardcast.plans.leakage import MODES, run_audit

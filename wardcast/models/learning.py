@@ -1,31 +1,23 @@
 """From a training set to fitted models: split, folds, imputation, and the choice of learner."""
 
-from collections import ChainMap, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from wardcast.errors import NotEnoughData
-from wardcast.models.blocks import BLOCK_ROWS, Fit, TrainingBlocks, block_count
-from wardcast.models.boosting import Boosted, fit_boosted
-from wardcast.models.forest import Forest, fit_forests
 from wardcast.models.logistic import Logistic, fit_logistic
-from wardcast.models.mllib import fit_with_mllib
+from wardcast.models.mllib import Boosted, Forest, as_ensemble, grow
 from wardcast.models.predictors import Predictor, RiskModel
+from wardcast.models.training_rows import Fit, TrainingRows
 from wardcast.operators.audits import require_separate_patients
 from wardcast.operators.imputation import InputSpec, fit_imputation, model_inputs
-from wardcast.operators.joins import spread
 from wardcast.operators.splits import stratified_folds, stratified_split
 from wardcast.session import map_concurrently
-from wardcast.settings import SEED
+from wardcast.settings import Design
 from wardcast.sources.scratch import materialize
 
 Settings = Logistic | Forest | Boosted
-Learner = Callable[[TrainingBlocks, Sequence[Fit]], Sequence[Predictor]]
-
-# The models of one pass travel to every task, so a pass takes no more than fit in this many nodes.
-NODES_PER_PASS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +38,7 @@ class Examples:
         """Impute a packed matrix that has ``label``, ``split`` and fold columns, with the medians of 'train'."""
         folds = dict(folds or {})
         inputs = fit_imputation(stays.where("split = 'train'"))
-        rows = materialize(model_inputs(spread(stays, "stay_id"), inputs, ("stay_id", "label", "split", *folds)))
+        rows = materialize(model_inputs(stays, inputs, ("stay_id", "label", "split", *folds)))
         counts = {(split, label): n for split, label, n in rows.groupBy("split", "label").count().collect()}
         return cls(rows, inputs, folds, counts)
 
@@ -60,9 +52,12 @@ class Examples:
         """The held-out rows."""
         return self.rows.where("split = 'test'")
 
-    def blocks(self, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS) -> TrainingBlocks:
-        """The train rows as blocks, with the fold columns that ``fits`` need."""
-        return TrainingBlocks(self.train, len(self.inputs.features), fits, block_rows)
+    def training_rows(self, fits: Sequence[Fit]) -> TrainingRows:
+        """The train rows, laid out for ``fits``; raises if one of those would not see both classes."""
+        rows = TrainingRows(self.train, len(self.inputs.features), self.folds)
+        if any(rows.class_counts(fit.holdout).min() == 0 for fit in fits):
+            raise NotEnoughData("a model cannot be fitted without training stays of both classes")
+        return rows
 
     def class_counts(self, split: str) -> tuple[int, int]:
         """The numbers of negatives and of positives on one side."""
@@ -73,13 +68,15 @@ class Examples:
         return min(self.class_counts("train")) >= per_class
 
 
-def assign_splits(stays: DataFrame, target: str, folds: Mapping[str, int] | None = None, seed: int = SEED) -> DataFrame:
+def assign_splits(
+    stays: DataFrame, target: str, folds: Mapping[str, int] | None = None, design: Design = Design()
+) -> DataFrame:
     """``stay_id``, ``subject_id``, ``target``, ``split`` and the named folds; raises if a patient is on both sides."""
     labelled = materialize(stays.selectExpr("stay_id", "subject_id", target))
-    assigned = materialize(stratified_split(labelled, target, seed=seed))
+    assigned = materialize(stratified_split(labelled, target, test_share=design.test_share, seed=design.seed))
     require_separate_patients(assigned)
     for name, count in (folds or {}).items():
-        assigned = materialize(stratified_folds(assigned, target, count, name, seed))
+        assigned = materialize(stratified_folds(assigned, target, count, name, design.seed))
     return assigned
 
 
@@ -95,59 +92,31 @@ def prepare_examples(
     return Examples.of(training_set.join(roles, "stay_id"), folds)
 
 
-def _most_nodes(settings: Settings, examples: Examples) -> int:
-    """About the most nodes that a model can have: what its depth allows, or else the rows of one block.
+def in_jobs(fits: Sequence[Fit]) -> list[list[Fit]]:
+    """The distinct fits as jobs that can run side by side.
 
-    A logistic fit counts as the nodes that would take as much room as its Hessian.
+    Logistic fits share their passes, so they are one job. Each ensemble is its own, and the long ones start first.
     """
-    if isinstance(settings, Logistic):
-        return len(examples.inputs.features) ** 2 // 12
-    if settings.max_depth is None:
-        n_rows = sum(examples.class_counts("train"))
-        return settings.n_trees * n_rows // max(block_count(n_rows), settings.min_leaf)
-    return 2 * settings.n_trees * 2**settings.max_depth
-
-
-def in_batches(fits: Sequence[Fit], examples: Examples) -> Iterator[list[Fit]]:
-    """``fits`` in batches of one family that stay within ``NODES_PER_PASS``, or else hold a single fit."""
-    batch, nodes = [], 0
-    for fit in fits:
-        size = _most_nodes(fit.settings, examples)
-        if batch and (nodes + size > NODES_PER_PASS or fit.settings.family != batch[-1].settings.family):
-            yield batch
-            batch, nodes = [], 0
-        batch.append(fit)
-        nodes += size
-    yield batch
-
-
-def _learner_for(settings: Settings, n_blocks: int) -> Learner:
-    if isinstance(settings, Logistic):
-        return fit_logistic
-    if settings.needs_global_splits(n_blocks):
-        return fit_with_mllib
-    return fit_forests if isinstance(settings, Forest) else fit_boosted
-
-
-def fit_on_blocks(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[Predictor]:
-    """Make many fits. Those of one learner share every pass over the data, and the learners run side by side."""
-    if any(blocks.class_counts(fit.holdout).min() == 0 for fit in fits):
-        raise NotEnoughData("a model cannot be fitted without training stays of both classes")
-    by_learner = defaultdict(list)
-    for fit in fits:
-        by_learner[_learner_for(fit.settings, blocks.n_blocks)].append(fit)
-
-    def run(learner: Learner) -> dict[Fit, Predictor]:
-        return dict(zip(by_learner[learner], learner(blocks, by_learner[learner])))
-
-    fitted = ChainMap(*map_concurrently(blocks.examples.sparkSession, run, by_learner))
-    return [fitted[fit] for fit in fits]
+    linear = [fit for fit in dict.fromkeys(fits) if isinstance(fit.settings, Logistic)]
+    ensembles = [fit for fit in dict.fromkeys(fits) if fit not in linear]
+    ensembles.sort(key=lambda fit: (isinstance(fit.settings, Forest), -fit.settings.n_trees))
+    return [job for job in (linear, *([fit] for fit in ensembles)) if job]
+
 
+def fit_predictors(examples: Examples, fits: Sequence[Fit]) -> list[Predictor]:
+    """Make many fits on the train rows, several at a time."""
+    spark = examples.rows.sparkSession
+    with examples.training_rows(fits) as rows:
 
-def fit_predictors(examples: Examples, fits: Sequence[Fit], block_rows: int = BLOCK_ROWS) -> list[Predictor]:
-    """Deal the train rows into blocks, and make the fits on them."""
-    with examples.blocks(fits, block_rows) as blocks:
-        return fit_on_blocks(blocks, fits)
+        def run(job: list[Fit]) -> list[Predictor]:
+            if isinstance(job[0].settings, Logistic):
+                return fit_logistic(rows, job)
+            return [as_ensemble(spark, grow(rows, fit), fit.settings.family) for fit in job]
+
+        jobs = in_jobs(fits)
+        results = map_concurrently(spark, run, jobs)
+    fitted = {fit: predictor for job, predictors in zip(jobs, results) for fit, predictor in zip(job, predictors)}
+    return [fitted[fit] for fit in fits]
 
 
 def fit_model(examples: Examples, settings: Settings) -> RiskModel:

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 
-from wardcast.models.blocks import Block, Fit, TrainingBlocks
-from wardcast.models.predictors import LinearPredictor, expit
+from wardcast.models.predictors import LinearPredictor, as_matrix, expit
+from wardcast.models.training_rows import Fit, TrainingRows
 from wardcast.operators.imputation import Scaling, fit_scalings
 
 log = logging.getLogger(__name__)
@@ -42,10 +45,11 @@ class _Descent:
         tried = self.point + self.step
         return LinearPredictor(*self.scaling, tried[:-1], float(tried[-1]))
 
-    def advance(self, data_loss: np.ndarray, gradient: np.ndarray, half_hessian: np.ndarray) -> None:
+    def advance(self, sums: np.ndarray) -> None:
         """Given the sums at the tried point, move there and aim again, or halve the step if it went uphill."""
         self.iterations += 1
         tried = self.point + self.step
+        data_loss, gradient, half_hessian = np.split(sums, [1, 1 + len(tried)])
         loss = data_loss[0] + self.penalty @ tried**2 / 2
         if loss > self.loss * (1 + 1e-10):
             self.step = self.step / 2
@@ -58,27 +62,46 @@ class _Descent:
         self.converged = np.abs(self.step).max() < STEP_TOLERANCE
 
 
-def _loss_derivatives(block: Block, state: tuple[LinearPredictor, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    linear, class_weights = state
-    design = np.column_stack([(block.inputs - linear.center) / linear.spread, np.ones(len(block.labels))])
+def _loss_derivatives(linear: LinearPredictor, inputs: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The weighted log loss of some rows, its gradient and the lower half of its Hessian, in one array."""
+    design = np.column_stack([(inputs - linear.center) / linear.spread, np.ones(len(labels))])
     log_odds = design @ np.append(linear.coefficients, linear.intercept)
-    weight, risk = class_weights[block.labels], expit(log_odds)
-    loss = weight @ (np.logaddexp(0, log_odds) - block.labels * log_odds)
+    risk = expit(log_odds)
+    loss = weight @ (np.logaddexp(0, log_odds) - labels * log_odds)
     curved = design * np.sqrt(weight * risk * (1 - risk))[:, None]
     half_hessian = (curved.T @ curved)[np.tri(design.shape[1], dtype=bool)]
-    return enumerate((np.array([loss]), weight * (risk - block.labels) @ design, half_hessian))
+    return np.concatenate([[loss], weight * (risk - labels) @ design, half_hessian])
 
 
-def fit_logistic(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[LinearPredictor]:
-    """Fit all models to their unique minimum, each with the scaling and class weights of its own rows."""
+def _summed_derivatives(rows: TrainingRows, descents: Sequence[_Descent]) -> np.ndarray:
+    """One pass over all rows, which gives each descent the derivatives at the point that it tries."""
+    tried = [(descent.fit.holdout, descent.predictor(), descent.class_weights) for descent in descents]
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            inputs, labels = as_matrix(batch["input_values"]), batch["label"].to_numpy()
+            for at, (holdout, linear, class_weights) in enumerate(tried):
+                seen = batch[holdout.column].to_numpy() != holdout.fold if holdout else slice(None)
+                own = _loss_derivatives(linear, inputs[seen], labels[seen], class_weights[labels[seen]])
+                sums[at] = sums.get(at, 0) + own
+        for at, own in sums.items():
+            yield pa.record_batch({"descent": [at], "sums": [own]})
+
+    partial_sums = rows.table.drop("features").mapInArrow(of_partition, "descent bigint, sums array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    return as_matrix(partial_sums.groupBy("descent").agg(total).toArrow().sort_by("descent")["sums"].combine_chunks())
+
+
+def fit_logistic(rows: TrainingRows, fits: Sequence[Fit]) -> list[LinearPredictor]:
+    """Fit all models to their unique minimum in shared passes, each with the scaling and weights of its own rows."""
     subsets = list(dict.fromkeys(fit.rows for fit in fits))
-    scalings = dict(zip(subsets, fit_scalings(blocks.examples, blocks.width, subsets)))
-    descents = [_Descent(fit, scalings[fit.rows], blocks.balanced_weights(fit.holdout)) for fit in fits]
+    scalings = dict(zip(subsets, fit_scalings(rows.table, rows.width, subsets)))
+    descents = [_Descent(fit, scalings[fit.rows], rows.balanced_weights(fit.holdout)) for fit in fits]
 
     while running := [descent for descent in descents if descent.is_running]:
-        jobs = [(descent.fit.holdout, (descent.predictor(), descent.class_weights)) for descent in running]
-        for descent, sums in zip(running, blocks.sum(_loss_derivatives, jobs)):
-            descent.advance(sums[0], sums[1], sums[2])
+        for descent, sums in zip(running, _summed_derivatives(rows, running)):
+            descent.advance(sums)
 
     for descent in descents:
         if not descent.converged:

@@ -1,35 +1,98 @@
-"""Forests and boosted trees grown by MLlib, brought into this library's form to be stored and explained."""
+"""Forests and boosted trees, grown by MLlib and brought into this library's form to be stored and explained.
 
-from collections.abc import Sequence
+Every split is chosen on the whole sample of its tree, at any size of the data.
+"""
+
+from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.sql import array_of
-from wardcast.models.blocks import Fit, TrainingBlocks
-from wardcast.models.boosting import Boosted
-from wardcast.models.forest import Forest
-from wardcast.models.predictors import TreeEnsemble
-from wardcast.session import map_concurrently
+from wardcast.models.predictors import TreeEnsemble, as_matrix
+from wardcast.models.training_rows import TREE_DECIMALS, Fit, TrainingRows
+from wardcast.settings import SEED
 from wardcast.sources.files import child, remove_at_exit
-from wardcast.sources.scratch import new_folder
+from wardcast.sources.scratch import new_folder, shared_folder
 
 MLLIB_MAX_DEPTH = 30
 
+# The histograms that one task of one fit may hold. Several fits run at once.
+HISTOGRAM_MEGABYTES = 32
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Each tree grows on a bootstrap sample, and each split tries the square root of the number of inputs.
+
+    A leaf holds at least ``min_leaf`` draws of that sample. A ``max_depth`` of None is MLlib's own limit of 30,
+    under which a forest grows with the data.
+    """
+
+    family: ClassVar[str] = "forest"
+    n_trees: int = 200
+    max_depth: int | None = 8
+    min_leaf: int = 10
+    seed: int = SEED
+
+    def estimator(self, **shared) -> Estimator:
+        """On a 0/1 label the regressor splits as the classifier does, but keeps leaves that only vote alike."""
+        sizes = {"numTrees": self.n_trees, "minInstancesPerNode": self.min_leaf}
+        return RandomForestRegressor(featureSubsetStrategy="sqrt", **sizes, **shared)
+
+    @staticmethod
+    def output() -> Column:
+        """A score that rises with the risk, among the columns that the fitted estimator adds."""
+        return F.col("prediction")
+
+
+@dataclass(frozen=True)
+class Boosted:
+    """Gradient boosting for log loss (Friedman, 2002), in which each tree sees ``row_share`` of the rows.
+
+    MLlib fits its first tree to the labels and gives it full weight; ``learning_rate`` scales all later ones.
+    """
 
-def _estimator(settings: Forest | Boosted) -> Estimator:
-    shared = {"maxDepth": settings.max_depth or MLLIB_MAX_DEPTH, "seed": settings.seed, "weightCol": "weight"}
+    family: ClassVar[str] = "boosted"
+    n_trees: int = 400
+    max_depth: int = 4
+    learning_rate: float = 0.05
+    row_share: float = 0.85
+    seed: int = SEED
+
+    def estimator(self, **shared) -> Estimator:
+        """MLlib's learner with these settings."""
+        steps = {"maxIter": self.n_trees, "stepSize": self.learning_rate}
+        return GBTClassifier(subsamplingRate=self.row_share, **steps, **shared)
+
+    @staticmethod
+    def output() -> Column:
+        """A score that rises with the risk, among the columns that the fitted estimator adds."""
+        return vector_to_array("rawPrediction")[1]
+
+
+def positive_weight(negatives: int, positives: int) -> float:
+    """What a positive weighs when a negative weighs 1."""
+    return negatives / max(positives, 1)
+
+
+def grow(rows: TrainingRows, fit: Fit) -> Model:
+    """Fit a forest or boosted model, with both classes weighing the same."""
+    # MLlib cuts the lineage of a long fit only if the session has a checkpoint folder.
+    shared_folder(rows.table.sparkSession)
+    settings, weights = fit.settings, rows.balanced_weights(fit.holdout)
     if isinstance(settings, Boosted):
-        steps = {"maxIter": settings.n_trees, "stepSize": settings.learning_rate}
-        return GBTClassifier(subsamplingRate=settings.row_share, **steps, **shared)
-    # On a 0/1 label the regressor splits as the classifier does, but keeps leaves that agree only in their vote.
-    sizes = {"numTrees": settings.n_trees, "minInstancesPerNode": settings.min_leaf}
-    return RandomForestRegressor(featureSubsetStrategy="sqrt", **sizes, **shared)
+        weights = [1.0, positive_weight(*rows.class_counts(fit.holdout))]
+    weighted = rows.table.where(fit.rows).selectExpr("features", "label", f"{array_of(weights, 'double')}[label] AS w")
+    depth = settings.max_depth or MLLIB_MAX_DEPTH
+    estimator = settings.estimator(maxDepth=depth, seed=settings.seed, weightCol="w", maxMemoryInMB=HISTOGRAM_MEGABYTES)
+    return estimator.fit(weighted)
 
 
 def as_ensemble(spark: SparkSession, model: Model, kind: str) -> TreeEnsemble:
@@ -39,22 +102,11 @@ def as_ensemble(spark: SparkSession, model: Model, kind: str) -> TreeEnsemble:
     remove_at_exit(spark, folder)
     # MLlib's boosted trees add up to half the log-odds.
     scale = f"2 * {array_of(model.treeWeights, 'double')}[treeID]" if kind == "boosted" else "1"
-    fields = "split.featureIndex, get(split.leftCategoriesOrThreshold, 0), leftChild, rightChild, impurityStats[0]"
+    # A value that lies on a threshold but for its last bits goes left, as it did when it was rounded for the fit.
+    threshold = f"get(split.leftCategoriesOrThreshold, 0) + 1e-{TREE_DECIMALS + 1}"
+    fields = f"split.featureIndex, {threshold}, leftChild, rightChild, impurityStats[0]"
     saved = spark.read.parquet(child(folder, "data")).selectExpr("treeID", "nodeData.*")
     nodes = saved.selectExpr("treeID", "id", f"array({fields}, {scale} * prediction) AS node").toArrow()
     nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    rows = np.nan_to_num(np.array(nodes["node"].to_pylist(), dtype=float))
+    rows = np.nan_to_num(as_matrix(nodes["node"].combine_chunks()))
     return TreeEnsemble.of(kind, np.split(rows, np.flatnonzero(nodes["id"].to_numpy() == 0))[1:])
-
-
-def fit_with_mllib(blocks: TrainingBlocks, fits: Sequence[Fit]) -> list[TreeEnsemble]:
-    """Fit each model on its own, several at a time, with both classes weighing the same."""
-    spark = blocks.examples.sparkSession
-
-    def run(fit: Fit) -> TreeEnsemble:
-        weight = F.expr(f"{array_of(blocks.balanced_weights(fit.holdout), 'double')}[label] AS weight")
-        features = array_to_vector("input_values").alias("features")
-        rows = blocks.examples.where(fit.rows).select(features, "label", weight)
-        return as_ensemble(spark, _estimator(fit.settings).fit(rows), fit.settings.family)
-
-    return map_concurrently(spark, run, fits)

@@ -14,12 +14,7 @@ from wardcast.functions.numeric import ratio, shuffled
 from wardcast.functions.sql import literal, summarize
 from wardcast.operators.joins import join_by_key
 from wardcast.operators.ordering import Order, random_order, running_totals, with_rank
-from wardcast.settings import SEED
-
-TEST_SHARE = Fraction(1, 5)
-TUNING_FOLDS = 5
-CALIBRATION_FOLDS = 3
-EXPLANATION_SAMPLE = 2_000
+from wardcast.settings import EXPLANATION_SAMPLE, SEED, TEST_SHARE
 
 
 def stratified_split(

@@ -18,10 +18,10 @@ from wardcast.operators import explanations, metrics
 from wardcast.operators.calibration import CALIBRATION_METHODS
 from wardcast.operators.joins import spread
 from wardcast.operators.metrics import SIX_METRICS
-from wardcast.operators.splits import CALIBRATION_FOLDS, sample_keys
+from wardcast.operators.splits import sample_keys
 from wardcast.plans.labelling import read_training_sets
 from wardcast.session import run_concurrently
-from wardcast.settings import Windows
+from wardcast.settings import CALIBRATION_FOLDS, Windows
 from wardcast.sources.delimited import write_csv
 from wardcast.sources.scratch import materialize
 from wardcast.sources.stages import StageStore

@@ -9,6 +9,7 @@ from wardcast.models.search import TUNING_FOLD
 from wardcast.operators import intensity, labels, splits
 from wardcast.plans.labelling import run_labelling
 from wardcast.plans.study import Study
+from wardcast.settings import CALIBRATION_FOLDS, TUNING_FOLDS
 from wardcast.sources.scratch import materialize
 from wardcast.sources.stages import new_store
 
@@ -47,7 +48,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """The split, with each train stay's fold for tuning (of five) and for calibration (of three)."""
-    folds = {TUNING_FOLD: splits.TUNING_FOLDS, CALIBRATION_FOLD: splits.CALIBRATION_FOLDS}
+    folds = {TUNING_FOLD: TUNING_FOLDS, CALIBRATION_FOLD: CALIBRATION_FOLDS}
     return assign_splits(Study.at(spark, folder).eligible, COMPOSITE, folds).drop("subject_id")
 
 

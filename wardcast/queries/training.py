@@ -5,18 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wardcast.clinical import COMPOSITE, MORTALITY
 from wardcast.errors import NotEnoughData, StageFailed
 from wardcast.functions.sql import literal
-from wardcast.models.boosting import Boosted
 from wardcast.models.calibrated import CALIBRATION_FOLD, cross_fit
-from wardcast.models.forest import Forest
 from wardcast.models.learning import Examples, Settings, assign_splits, fit_model, prepare_examples
 from wardcast.models.logistic import Logistic
+from wardcast.models.mllib import Boosted, Forest
 from wardcast.models.scoring import raw_outputs, score
 from wardcast.models.search import GRIDS, TUNING_FOLD, SearchSpace, random_search, refit_winners, trial_table
 from wardcast.models.shapley import tree_attributions
 from wardcast.models.store import save_fill_values, save_model
 from wardcast.operators import imputation, labels
 from wardcast.operators.features import Levels, explode_features, long_predictors, unpack_predictors
-from wardcast.operators.splits import CALIBRATION_FOLDS, TUNING_FOLDS
 from wardcast.plans.featurization import MATRIX
 from wardcast.plans.horizons import run_horizon_sensitivity
 from wardcast.plans.labelling import read_training_sets, run_labelling
@@ -24,6 +22,7 @@ from wardcast.plans.run import Run
 from wardcast.plans.selection import RESULT_SCHEMA, run_model_selection
 from wardcast.plans.study import Study
 from wardcast.session import map_concurrently, run_concurrently
+from wardcast.settings import CALIBRATION_FOLDS, TUNING_FOLDS
 from wardcast.sources.scratch import materialize, new_folder
 from wardcast.sources.stages import StageStore, new_store
 from wardcast.sources.tables import small_table

@@ -1,9 +1,16 @@
-"""Time windows and thresholds shared by all jobs."""
+"""Time windows, thresholds and the other settings of a study."""
 
 from dataclasses import dataclass
+from fractions import Fraction
+
+from wardcast.clinical import VASOPRESSOR_PATTERN, VENTILATION_PATTERN
 
 SEED = 42
 DECISION_THRESHOLD = 0.5
+TEST_SHARE = Fraction(1, 5)
+TUNING_FOLDS = 5
+CALIBRATION_FOLDS = 3
+EXPLANATION_SAMPLE = 2_000
 
 
 @dataclass(frozen=True)
@@ -49,3 +56,25 @@ class RiskBands:
     def __post_init__(self):
         if not self.moderate < self.high:
             raise ValueError(f"the moderate threshold ({self.moderate}) must be below the high one ({self.high})")
+
+
+@dataclass(frozen=True)
+class OutcomePatterns:
+    """The regular expressions that a dictionary label must contain, in any case, to stand for a treatment."""
+
+    vasopressor: str = VASOPRESSOR_PATTERN
+    ventilation: str = VENTILATION_PATTERN
+
+
+@dataclass(frozen=True)
+class Design:
+    """How the stays of a study are divided at random: for testing, for calibration and for explaining."""
+
+    test_share: Fraction = TEST_SHARE
+    calibration_folds: int = CALIBRATION_FOLDS
+    explanation_sample: int = EXPLANATION_SAMPLE
+    seed: int = SEED
+
+    def __post_init__(self):
+        if not 0 < self.test_share < 1 or self.calibration_folds < 2 or self.explanation_sample < 1:
+            raise ValueError("a design needs a test share between 0 and 1, two folds and a stay to explain")
