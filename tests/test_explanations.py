@@ -6,15 +6,16 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, write_tables
+from tests.ward import PULSE, ward_tables
 from wardcast.models.predictors import LinearPredictor, RiskModel, TreeEnsemble
 from wardcast.models.scoring import score
 from wardcast.models.shapley import linear_attributions, tree_attributions
-from wardcast.operators import explanations
+from wardcast.operators import explanations, splits
 from wardcast.operators.display import feature_glossary
 from wardcast.operators.explanations import Attributions
 from wardcast.operators.imputation import InputSpec
-from wardcast.queries.explanations import global_importance, sampled_importance
+from wardcast.queries import explanations as queries
 
 
 def inputs_of(spark, matrix):
@@ -107,14 +108,32 @@ def test_a_very_deep_tree_stays_additive(spark):
 
 
 def test_sampled_importance_is_exact_for_a_small_cohort(spark, ward_folder):
-    exact = global_importance(spark, ward_folder).where("model_name = 'boosted'").select("feature", "mean_abs_shap")
-    sampled = sampled_importance(spark, ward_folder).selectExpr("feature", "mean_abs_shap_estimate AS mean_abs_shap")
-    assert_same_rows(sampled, exact)
+    exact = queries.global_importance(spark, ward_folder).where("model_name = 'boosted'")
+    sampled = queries.sampled_importance(spark, ward_folder).drop("n_sampled")
+    assert_same_rows(sampled.toDF("feature", "mean_abs_shap"), exact.select("feature", "mean_abs_shap"))
+
+
+def test_sampled_importance_is_within_its_error_bound_and_a_biased_sample_is_not(spark, tmp_path, monkeypatch):
+    tables, stays = ward_tables(), range(2_000, 6_000)
+    tables["icustays"] += [(stay, stay, stay, "Burns", at(0), at(60)) for stay in stays]
+    tables["chartevents"] += [(stay, PULSE, at(1), 20 + stay // 60) for stay in stays]
+    folder = write_tables(tmp_path, **tables)
+    shares = queries.tree_attributions(spark, folder).where("model_name = 'boosted'").toPandas()
+    sizes = shares.attribution.abs().groupby(shares.feature)
+
+    def within_bound() -> bool:
+        found = queries.sampled_importance(spark, folder).toPandas().set_index("feature").sort_index()
+        assert set(found.n_sampled) == {2_000}
+        return all((found.mean_abs_shap_estimate - sizes.mean()).abs() <= 6 * sizes.std(ddof=0) / 2_000**0.5 + 1e-9)
+
+    assert within_bound()
+    monkeypatch.setattr(splits, "sample_keys", lambda cohort: cohort.orderBy("stay_id").limit(2_000))
+    assert not within_bound()
 
 
 @pytest.fixture(scope="module")
 def four_shares(spark):
-    columns = "stay_id bigint, raw_values array<double>, seen_values array<double>, attributions array<double>"
+    columns = "stay_id bigint, raw_values array<double>, input_values array<double>, attributions array<double>"
     rows = frame(spark, columns, [(1, [None, 1, 2, 3], [9, 1, 2, 3], [1e-12, -2.0, 2.0 + 1e-12, 0.5])])
     return Attributions(rows, ("dbp_min", "lactate_count", "lactate_max", "sbp_last"), 1.0)
 

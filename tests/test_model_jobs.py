@@ -2,6 +2,7 @@
 
 import csv
 import math
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -9,13 +10,16 @@ import pytest
 
 from tests.support import assert_same_rows, data_folder, pairwise_auc, rows_of, run_sql, write_tables
 from tests.ward import ward_tables
+from wardcast.cli import main
 from wardcast.errors import MissingTable, NotEnoughData
 from wardcast.models.logistic import Logistic
 from wardcast.models.mllib import Boosted, Forest
 from wardcast.models.predictors import expit
 from wardcast.models.search import SearchSpace
+from wardcast.models.store import load_fill_values
+from wardcast.operators.splits import display_ids
 from wardcast.plans.dashboard import PatientViews
-from wardcast.plans.export import Export
+from wardcast.plans.export import CROSSWALK, Export
 from wardcast.plans.run import Run
 from wardcast.plans.selection import Bundle
 from wardcast.plans.study import Study
@@ -67,7 +71,7 @@ def test_the_risk_list_holds_each_test_stay_once(risk_list, known):
 
 def test_horizon_metrics_follow_from_the_written_scores(outputs, folder):
     results = outputs.below("horizon_sensitivity")
-    scores, report = results.read("test_scores").toPandas(), csv_rows(results.path("comparison.csv"))
+    scores, report = results.read("test_scores").toPandas(), csv_rows(results.current("comparison.csv"))
     sizes = run_sql(labels_sql.SPLIT_SUMMARY, folder).to_pandas().set_index(["horizon_hours", "split"])
     assert [int(row["horizon_hours"]) for row in report] == [24, 36, 48]
     for row, (horizon, own) in zip(report, scores.groupby("horizon_hours")):
@@ -83,7 +87,7 @@ def test_the_best_raw_model_is_chosen_and_explained(outputs, risk_list):
     scores = results.read("test_scores").toPandas()
     raw = scores[scores.stage == "raw"]
     areas = {family: pairwise_auc(own.probability, own.outcome) for family, own in raw.groupby("family")}
-    report = csv_rows(results.path("comparison.csv"))
+    report = csv_rows(results.current("comparison.csv"))
     assert {row["family"]: float(row["roc_auc"]) for row in report} == pytest.approx(areas)
     assert [row["family"] for row in report if row["is_best"] == "true"] == [max(areas, key=areas.get)]
     assert set(risk_list.family) == {max(areas, key=areas.get)} and len(scores) == 6 * len(risk_list)
@@ -113,7 +117,7 @@ def test_the_export_is_sorted_holds_no_real_id_and_can_be_redone_alone(run, risk
     export = Export.open(run.store.below("dashboard"))
     assert not {"stay_id", "subject_id", "hadm_id"} & {*export.raw.columns, *export.imputed.columns}
     assert len(export.imputed.columns) == 1 + len(export.model().inputs.features)
-    listed = [float(row["probability"]) for row in csv_rows(run.store.below("dashboard").path("risk_list.csv"))]
+    listed = [float(row["probability"]) for row in csv_rows(run.store.below("dashboard").current("risk_list.csv"))]
     assert listed == sorted(risk_list.calibrated_probability, reverse=True)
 
 
@@ -184,6 +188,35 @@ def test_model_selection_reports_both_stages_of_one_split(spark, folder):
     assert shown == [("calibrated", True, *counts), ("raw", True, *counts)]
 
 
+def test_the_ready_made_run_lists_the_test_stays(spark, folder, risk_list):
+    found = training.full_run(spark, folder, space=SearchSpace({Logistic: {"c": (1.0,)}}), horizon_model=Boosted(2))
+    listed = found.toPandas()
+    assert set(listed.stay_id) == set(risk_list.stay_id) and set(listed.family) == {"logistic"}
+    assert pairwise_auc(listed.calibrated_probability, listed.deteriorated_composite) > 0.8
+
+
+def test_the_command_line_takes_a_display_secret_and_shows_the_export(outputs, folder, tmp_path, capsys):
+    shutil.copytree(outputs.folder, tmp_path / "run")
+    copy = StageStore(outputs.spark, str(tmp_path / "run"))
+
+    def crosswalk_under(secret):
+        (tmp_path / "secret").write_text(secret)
+        export = ["--stages", "export", "--display-secret-file", str(tmp_path / "secret")]
+        assert main(["run", "--source", folder, "--output", copy.folder, *export]) == 0
+        return copy.read(CROSSWALK)
+
+    # The secret is made up for the test.
+    crosswalk = crosswalk_under("made-up\n")
+    assert rows_of(crosswalk) == rows_of(display_ids(crosswalk, secret="made-up")) != rows_of(display_ids(crosswalk))
+    assert main(["monitor", "--output", copy.folder, "--select", "ICU-00007", "--rows", "1"]) == 0
+    assert "ICU-00007" in capsys.readouterr().out
+
+
+def test_the_stored_fill_values_cover_every_model_input(spark, folder, outputs, store):
+    training.imputed_matrix(spark, folder, store)
+    assert load_fill_values(store).features == Bundle.load(outputs).model.inputs.features
+
+
 def test_each_horizon_has_sketched_medians_of_its_own_stays(spark, folder):
     cells = f"FROM ({features_sql.FEATURE_MATRIX}) JOIN ({labels_sql.ELIGIBLE_LABELS}) USING (stay_id)"
     groups = run_sql(f"SELECT horizon_hours, feature, feature_value {cells}", folder).to_pandas()

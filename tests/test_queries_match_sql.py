@@ -30,6 +30,7 @@ EXPECTED = {
     features.window_labs: features_sql.WINDOW_LABS,
     features.implausible_counts: features_sql.IMPLAUSIBLE_COUNTS,
     features.signal_stats: features_sql.SIGNAL_STATS,
+    features.signal_trends: features_sql.SIGNAL_TRENDS,
     features.one_hot_indicators: features_sql.ONE_HOT_INDICATORS,
     features.extraction_job: features_sql.EXTRACT_PROFILES,
     features.feature_matrix: features_sql.FEATURE_MATRIX,
@@ -54,6 +55,7 @@ EXPECTED = {
     scores.roc_points: scores_sql.ROC_POINTS,
     scores.reliability_bins: scores_sql.RELIABILITY_BINS,
     scores.model_comparison: scores_sql.MODEL_COMPARISON,
+    scores.paired_auc_test: scores_sql.PAIRED_AUC_TEST,
     scores.metrics_by_care_unit: scores_sql.METRICS_BY_CARE_UNIT,
     scores.isotonic_calibration: scores_sql.ISOTONIC_CALIBRATION,
     scores.calibration_before_after: scores_sql.CALIBRATION_BEFORE_AFTER,
@@ -61,6 +63,7 @@ EXPECTED = {
     explanations.linear_scores: explanations_sql.LINEAR_SCORES,
     explanations.tree_scores: explanations_sql.TREE_SCORES,
     explanations.stored_model_backtest: explanations_sql.STORED_MODEL_BACKTEST,
+    explanations.warning_lead_times: explanations_sql.WARNING_LEAD_TIMES,
     explanations.top_risk_lookup: explanations_sql.TOP_RISK_LOOKUP,
     explanations.linear_attributions: explanations_sql.LINEAR_ATTRIBUTIONS,
     explanations.tree_attributions: explanations_sql.TREE_ATTRIBUTIONS,

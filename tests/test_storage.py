@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, at, frame, rows_of
 from wardcast.errors import MissingStamp, MissingTable, SchemaMismatch, WardcastError, WindowMismatch
 from wardcast.operators.features import predictor_names
 from wardcast.operators.profile import column_profile
-from wardcast.sources import scratch
+from wardcast.sources import files, scratch
 from wardcast.sources.delimited import land_downloads, publish_report, read_download, write_csv
 from wardcast.sources.incremental import AppendTable, KeyedTable
 from wardcast.sources.tables import SourceTables
@@ -79,14 +79,43 @@ def test_a_failed_write_leaves_the_earlier_table_and_no_draft(spark, store):
     with pytest.raises(Exception, match="stopped"):
         store.write("numbers", spark.range(9).coalesce(1).selectExpr("IF(id = 8, raise_error('stopped'), id) AS id"))
     assert store.read("numbers").count() == 3
-    assert not list(Path(store.path("_drafts")).iterdir())
+    assert len(list(Path(store.path("numbers")).glob("v*"))) == 1
 
 
-def test_a_replaced_table_is_set_aside_and_not_deleted(spark, store):
+def test_a_replaced_version_is_not_deleted(spark, store):
     for n_rows in (3, 5):
         store.write("numbers", spark.range(n_rows))
-    (earlier,) = Path(store.path("_replaced")).iterdir()
-    assert [spark.read.parquet(str(path)).count() for path in (earlier, store.path("numbers"))] == [3, 5]
+    versions = sorted(Path(store.path("numbers")).glob("v*"))
+    assert [spark.read.parquet(str(path)).count() for path in versions] == [3, 5]
+    assert store.read("numbers").count() == 5
+
+
+@pytest.mark.parametrize("last_write", ["_stamp.json", "_versions"])
+@pytest.mark.parametrize("torn", [False, True])
+def test_a_kill_at_any_step_of_a_replacement_leaves_the_table_readable(spark, store, monkeypatch, last_write, torn):
+    store.write("numbers", spark.range(3))
+    write_record = files.write_record
+
+    def write_or_die(spark, location, record):
+        if last_write not in location:
+            return write_record(spark, location, record)
+        if torn:
+            Path(location).write_text('{"fol')
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(files, "write_record", write_or_die)
+        store.write("numbers", spark.range(5))
+    assert store.read("numbers").count() == 3
+    assert store.write("numbers", spark.range(7)).count() == store.read("numbers").count() == 7
+
+
+def test_a_record_log_finds_its_end(spark, tmp_path):
+    log = files.RecordLog(spark, str(tmp_path))
+    for number in range(10):
+        assert len(log) == number
+        log.append({"number": number})
+        assert log.last() == {"number": number}
 
 
 def test_a_table_with_half_a_stamp_is_unfinished(spark, store):
@@ -170,9 +199,9 @@ def test_a_load_is_appended_once(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (0,)]
 
 
-def test_upserts_survive_snapshots_repeats_and_failed_loads(spark, tmp_path):
+def test_upserts_survive_compaction_repeats_and_failed_loads(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), {"id": "bigint", "load": "bigint"}, ["id"], 3), {}
-    for load, keys in enumerate([range(6), range(4, 8), range(5, 7), range(0), range(1, 3)]):
+    for load, keys in enumerate([range(60), range(4, 80), range(5, 7), range(0), range(1, 3)]):
         table.upsert(spark.range(keys.start, keys.stop).selectExpr("id", f"{load} AS load"), str(load))
         table.upsert(spark.range(9).selectExpr("id", "-1 AS load"), "0")
         expected |= dict.fromkeys(keys, load)
@@ -180,4 +209,7 @@ def test_upserts_survive_snapshots_repeats_and_failed_loads(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(9).selectExpr("id", "IF(id = 8, raise_error('stopped'), 9) AS load"), "failing")
     assert rows_of(table.read()) == sorted(expected.items())
-    assert not table.has_load("failing") and len(table.superseded_folders()) == 3
+    assert not table.has_load("failing") and len(table.superseded_folders()) == 1
+    found = table.lookup(spark.range(5, 6))
+    buckets_read = {Path(file).parent.name for file in found.inputFiles() if tmp_path.name in file}
+    assert rows_of(found) == [(5, 2)] and len(buckets_read) == 1

@@ -1,5 +1,6 @@
 """Streams end where the batch jobs do, whatever the order of arrival, the batch sizes and the restarts."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -8,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_same_rows, at, data_folder, rows_of, run_sql
-from tests.ward import DOPAMINE
+from tests.ward import DOPAMINE, PULSE
+from wardcast.errors import ForeignCheckpoint
 from wardcast.plans.study import Study
 from wardcast.queries import features_sql, labels_sql, streams_sql
-from wardcast.sources.incremental import AppendTable
+from wardcast.sources.incremental import BUCKET, AppendTable
 from wardcast.sources.schemas import SCHEMAS
+from wardcast.sources.scratch import shared_folder
 from wardcast.streaming.labels import start_horizon_labels
 from wardcast.streaming.live import Pace
 from wardcast.streaming.readings import start_signal_stats, start_triage, triaged_readings
@@ -86,3 +89,38 @@ def test_late_treatments_revise_labels_while_the_job_runs(spark, ward_folder, tm
         assert [after_infusion_at(hour) for hour in (21, 15, 9)] == [[(None, 0)], [(at(15), 1)], [(at(9), 1)]]
     finally:
         live.query.stop()
+
+
+def test_a_new_checkpoint_over_filled_tables_is_refused(spark, ward, tmp_path):
+    start_alert_counts(ward.sources, str(tmp_path / "first")).drained()
+    shutil.copytree(tmp_path / "first", tmp_path / "second", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(ForeignCheckpoint):
+        start_alert_counts(ward.sources, str(tmp_path / "second"))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_batch_of_one_stay_touches_one_bucket_of_each_table(spark, hospital_folder, tmp_path, monkeypatch):
+    deliver_part(hospital_folder, tmp_path, 0, 1)
+    live = start_risk_scores(Study.at(spark, str(tmp_path)), str(tmp_path / "output"), Pace(interval="1 second"))
+    scanned, scan, shared = set(), AppendTable._scan, Path(shared_folder(spark))
+
+    def note_and_scan(table, folders):
+        scanned.update((table.folder, Path(folder).name) for folder in folders)
+        return scan(table, folders)
+
+    try:
+        live.query.processAllAvailable()
+        before, scratch = live.read().where("stay_id = 2002").first().n_readings, set(shared.glob("scratch-*"))
+        with monkeypatch.context() as patch:
+            patch.setattr(AppendTable, "_scan", note_and_scan)
+            unfinished = tmp_path / "chartevents.parquet" / "_late.parquet"
+            pq.write_table(arrow_table(SCHEMAS["chartevents"], [(2002, PULSE, at(4), 120)]), unfinished)
+            unfinished.rename(unfinished.with_name("late.parquet"))
+            for _ in range(2):
+                live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+    assert live.read().where("stay_id = 2002").first().n_readings == before + 1
+    assert len(scanned) == 3 and len({bucket for _, bucket in scanned}) == 1
+    assert len(list((tmp_path / "output").glob(f"*/000000001-*/{BUCKET}=*"))) == 2
+    assert set(shared.glob("scratch-*")) == scratch

@@ -5,6 +5,10 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import datetime
+from fractions import Fraction
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +17,14 @@ from wardcast.errors import WardcastError
 from wardcast.models.mllib import Boosted
 from wardcast.models.search import GRIDS, SearchSpace
 from wardcast.operators.calibration import CALIBRATION_METHODS
+from wardcast.plans import deployment, export
+from wardcast.plans.dashboard import first_screen
 from wardcast.plans.leakage import MODES, run_audit
 from wardcast.plans.run import STAGES, Run
 from wardcast.plans.study import Study
 from wardcast.queries import audits, explanations, features, labels, scores, streams, training
 from wardcast.session import build_session
-from wardcast.settings import RiskBands, Windows
+from wardcast.settings import Design, OutcomePatterns, RiskBands, Windows
 from wardcast.sources.delimited import land_downloads
 from wardcast.sources.stages import StageStore
 from wardcast.sources.tables import SourceTables
@@ -45,12 +51,32 @@ STREAMS = {
 
 
 def _run(study: Study, store: StageStore, options: argparse.Namespace) -> None:
-    grids = GRIDS if options.grids is None else options.grids
-    space = SearchSpace(grids, options.candidates, options.folds)
-    run = Run(study, store, options.target, space, options.calibration, Boosted(n_trees=options.horizon_trees))
+    grids = {kind: grid for kind, grid in options.grids.items() if kind.family in options.families}
+    if not grids:
+        raise WardcastError("none of the chosen families has a grid")
+    space = SearchSpace(grids, options.candidates, options.folds, options.seed)
+    design = Design(options.test_share, options.calibration_folds, options.explanation_sample, options.seed)
+    horizon_model = Boosted(n_trees=options.horizon_trees, seed=options.seed)
+    run = Run(study, store, options.target, space, options.calibration, horizon_model, design)
+    if options.display_secret_file:
+        run = replace(run, display_secret=options.display_secret_file.read_text().strip())
     run.execute(options.stages)
 
 
+def _monitor(_: Study, store: StageStore, options: argparse.Namespace) -> None:
+    published = export.Export.open(store.below(export.FOLDER))
+    screen = first_screen(published, RiskBands(options.moderate, options.high), options.select)
+    screen.where(f"risk_rank <= {options.rows} OR is_selected").orderBy("risk_rank").show(options.rows + 1)
+
+
+def _package(study: Study, store: StageStore, options: argparse.Namespace) -> None:
+    deployment.build_package(study, options.before, Boosted(n_trees=options.trees)).save(store)
+
+
+def _score(study: Study, store: StageStore, options: argparse.Namespace) -> None:
+    deployment.score_new_stays(study, store, options.since, RiskBands(options.moderate, options.high))
+
+
 def _resume(study: Study, store: StageStore, _: argparse.Namespace) -> None:
     Run(study, store).resume_data_stages().show()
 
@@ -86,24 +112,43 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, handler: Callable, summary: str, with_windows: bool = True) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=summary, description=summary)
-        own.set_defaults(handler=handler, format="parquet", **vars(Windows()))
-        own.add_argument("--source", required=name != "audit", help="folder, or catalog database, of the inputs")
+        own.set_defaults(handler=handler, format="parquet", **vars(Windows()), **vars(OutcomePatterns()))
+        needs_source = name not in ("audit", "monitor")
+        own.add_argument("--source", required=needs_source, help="folder, or catalog database, of the inputs")
         own.add_argument("--output", required=True, help="folder of the stage tables and results")
         if with_windows:
             own.add_argument("--format", choices=("parquet", "orc", "catalog"))
             own.add_argument("--observation-hours", type=int)
             own.add_argument("--horizons", type=int, nargs="+", help="in hours; the first is the published one")
             own.add_argument("--min-stay-hours", type=int)
+            for outcome in vars(OutcomePatterns()):
+                own.add_argument(f"--{outcome}", metavar="REGEX", help="what such a code's label must contain")
         return own
 
     run = command("run", _run, "run all stages, or the named ones from stored results")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--target", choices=(COMPOSITE, MORTALITY), default=COMPOSITE)
     run.add_argument("--calibration", choices=CALIBRATION_METHODS, default="isotonic")
-    run.add_argument("--grids", type=_grids, help='JSON, such as {"forest": {"n_trees": [100, 200]}}')
+    families = [kind.family for kind in GRIDS]
+    run.add_argument("--families", nargs="+", choices=families, default=families)
+    run.add_argument("--grids", type=_grids, default=GRIDS, help='JSON, such as {"forest": {"n_trees": [100, 200]}}')
     run.add_argument("--candidates", type=int, default=SearchSpace.n_candidates, help="grid points tried per family")
     run.add_argument("--folds", type=int, default=SearchSpace.folds)
     run.add_argument("--horizon-trees", type=int, default=Boosted.n_trees)
+    run.add_argument("--test-share", type=Fraction, default=Design.test_share, help="such as 0.25 or 1/3")
+    run.add_argument("--calibration-folds", type=int, default=Design.calibration_folds)
+    run.add_argument("--explanation-sample", type=int, default=Design.explanation_sample, help="test stays to explain")
+    run.add_argument("--seed", type=int, default=Design.seed)
+    run.add_argument("--display-secret-file", type=Path, help="keeps display ids the same from run to run")
+
+    monitor = command("monitor", _monitor, "show the head of a run's exported risk list", with_windows=False)
+    monitor.add_argument("--select", metavar="DISPLAY_ID")
+    monitor.add_argument("--rows", type=int, default=20)
+    package = command("package", _package, "fit and save a calibrated model for new stays")
+    package.add_argument("--before", type=datetime.fromisoformat, required=True, help="use outcomes known by then")
+    package.add_argument("--trees", type=int, default=Boosted.n_trees)
+    score = command("score", _score, "score newly admitted stays with the saved package")
+    score.add_argument("--since", type=datetime.fromisoformat, required=True)
 
     command("resume", _resume, "finish the data stages after a stop")
     audit = command("audit", _audit, "check stored stage tables for leakage")
@@ -116,8 +161,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--moderate", type=float, default=RiskBands.moderate)
-    stream.add_argument("--high", type=float, default=RiskBands.high)
+    for banded in (monitor, score, stream):
+        banded.add_argument("--moderate", type=float, default=RiskBands.moderate)
+        banded.add_argument("--high", type=float, default=RiskBands.high)
     return parser
 
 
@@ -128,7 +174,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session()
     windows = Windows(options.observation_hours, tuple(options.horizons), options.min_stay_hours)
-    study = Study(SourceTables(spark, options.source, options.format), windows)
+    patterns = OutcomePatterns(options.vasopressor, options.ventilation)
+    study = Study(SourceTables(spark, options.source, options.format), windows, patterns)
     try:
         options.handler(study, StageStore(spark, options.output), options)
     except WardcastError as error:

@@ -18,6 +18,9 @@ LABEL_COLUMNS = (MORTALITY, COMPOSITE, "death_event")
 STATISTICS = ("mean", "min", "max", "count", "last")
 CATEGORICAL_COLUMNS = ("first_careunit", "admission_type")
 
+# What reports call the care unit of a stay that has none.
+UNKNOWN_UNIT = "(unknown)"
+
 # Diagnoses are coded after discharge and carry no time, so their count is held at zero.
 PLACEHOLDER_FEATURE = "n_diagnoses"
 

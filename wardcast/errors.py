@@ -21,6 +21,10 @@ class WindowMismatch(WardcastError):
     """An extract was cut with another observation window than the one asked for."""
 
 
+class ForeignCheckpoint(WardcastError):
+    """A stream's checkpoint is not the one under which its tables were filled."""
+
+
 class LeakageError(WardcastError):
     """Information from outside its window, or from held-out patients, would reach a model."""
 

@@ -26,7 +26,7 @@ def linear_attributions(inputs: DataFrame, model: RiskModel, background: DataFra
     slopes = array_of(linear.coefficients / linear.spread, "double")
     shares = f"transform(input_values, (_value, _at) -> {slopes}[_at] * (_value - {array_of(typical, 'double')}[_at]))"
     scaled = Scaling(linear.center, linear.spread).applied_to("input_values")
-    rows = inputs.selectExpr("* EXCEPT (input_values)", f"{scaled} AS seen_values", f"{shares} AS attributions")
+    rows = inputs.selectExpr("*", f"{scaled} AS scaled_values", f"{shares} AS attributions")
     return Attributions(rows, model.inputs.features, float(linear.raw_output(typical)))
 
 
@@ -36,7 +36,7 @@ def tree_attributions(inputs: DataFrame, model: RiskModel) -> Attributions:
     rows = inputs.withColumn("attributions", batch_udf(lambda batch: _shapley_values(trees, batch)))
     mean_outputs = trees.summed_upwards(trees.value * trees.cover)[trees.roots] / trees.cover[trees.roots]
     base_value = float(mean_outputs.sum() * trees.tree_weight)
-    return Attributions(rows.withColumnRenamed("input_values", "seen_values"), model.inputs.features, base_value)
+    return Attributions(rows, model.inputs.features, base_value)
 
 
 def attribute(inputs: DataFrame, model: RiskModel, background: DataFrame) -> Attributions:

@@ -91,6 +91,7 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
 
 def load_model(spark: SparkSession, folder: str) -> RiskModel:
     """Read what ``save_model`` wrote."""
+    folder = files.current(spark, folder)
     record = files.read_record(spark, files.child(folder, RECORD_FILE))
     if not record:
         raise MissingTable(f"no finished model is stored in {folder}")

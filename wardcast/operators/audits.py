@@ -15,9 +15,9 @@ from wardcast.errors import CardinalityError, LeakageError
 from wardcast.functions.sql import array_of, by_position, literal, summarize
 from wardcast.functions.time import hours_between
 from wardcast.operators.features import feature_of
-from wardcast.operators.joins import join_by_key
 from wardcast.operators.labels import ANY_EVENT
 from wardcast.sources.schemas import require_columns
+from wardcast.sources.scratch import materialize
 
 SLACK_HOURS = 1e-9
 SAMPLE_ROWS = 10
@@ -56,7 +56,8 @@ def place_readings(
     require_columns(readings.columns, (key, "charttime"), "the extract")
     require_columns(cohort.columns, (key, "intime"), "the cohort")
     starts = summarize(cohort, [key], "min(intime) AS intime", "min(intime) < max(intime) AS is_ambiguous")
-    placed = join_by_key(readings.selectExpr(key, "charttime"), starts, key, "left").selectExpr(
+    # Spark splits the partition of a hot key only in a join to a stored table, not to an aggregate.
+    placed = readings.select(key, "charttime").join(materialize(starts), key, "left").selectExpr(
         "*", f"IF(is_ambiguous, NULL, {hours_between('intime', 'charttime')}) AS offset_hours"
     )
     return placed.selectExpr(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from wardcast.functions.sql import summarize
 from wardcast.functions.time import whole_hours_between
-from wardcast.operators.joins import join_by_key
 
 
 def first_episode(
@@ -47,5 +46,5 @@ def cohort_attrition(icustays: DataFrame, min_hours: int = 12) -> DataFrame:
 def static_attributes(cohort: DataFrame, patients: DataFrame, admissions: DataFrame) -> DataFrame:
     """Gender, age, care unit and admission type of the stays whose patient and admission are both known."""
     with_patient = cohort.join(patients.selectExpr("subject_id", "gender", "anchor_age AS age"), "subject_id")
-    with_admission = join_by_key(with_patient, admissions.selectExpr("hadm_id", "admission_type"), "hadm_id")
+    with_admission = with_patient.join(admissions.selectExpr("hadm_id", "admission_type"), "hadm_id")
     return with_admission.selectExpr("stay_id", "subject_id", "first_careunit", "gender", "age", "admission_type")

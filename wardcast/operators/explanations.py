@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardcast.clinical import DEPENDENCE_PREFERENCES
 from wardcast.functions.numeric import rounded
@@ -32,7 +31,7 @@ class Attributions:
     """A model's output for each stay, split into ``base_value`` and one share per feature.
 
     ``rows`` has the ``key`` and three arrays in the order of the sorted ``features``: ``raw_values``,
-    ``seen_values`` (as the model saw them) and ``attributions``.
+    ``input_values`` and ``attributions``. For a linear model it also has ``scaled_values``.
     """
 
     rows: DataFrame
@@ -40,9 +39,12 @@ class Attributions:
     base_value: float
     key: str = "stay_id"
 
-    def long(self, value: str = "input_value", also: Sequence[str] = ()) -> DataFrame:
-        """One row per stay and feature, with the seen value as ``value``, ``attribution`` and ``base_value``."""
-        arrays = {value: "seen_values", "attribution": "attributions"}
+    def long(self, *values: str, also: Sequence[str] = ()) -> DataFrame:
+        """One row per stay and feature, with ``attribution``, ``base_value`` and the named ``values``.
+
+        Those are 'input_value', the default, and 'scaled_value'.
+        """
+        arrays = {value: f"{value}s" for value in (*(values or ["input_value"]), "attribution")}
         rows = explode_features(self.rows, [self.key, *also], self.features, **arrays)
         return rows.selectExpr("*", f"{literal(self.base_value)} AS base_value")
 
@@ -70,9 +72,9 @@ def monitoring_importance(importance: DataFrame, k: int = TOP_MONITORING_FEATURE
     return leading.selectExpr("feature", "feature_type", "mean_abs_shap", "importance_rank")
 
 
-def _points_of(attributions: Attributions, chosen: DataFrame, value: str) -> DataFrame:
+def _points_of(attributions: Attributions, chosen: DataFrame, *values: str) -> DataFrame:
     """Each stay's point for the ``chosen`` rows of an importance table, of which there is one per feature."""
-    return attributions.long(value).join(F.broadcast(chosen), "feature")
+    return attributions.long(*values).join(materialize(chosen), "feature")
 
 
 def attribution_summary(attributions: Attributions, value: str = "input_value", k: int = SUMMARY_FEATURES) -> DataFrame:
@@ -85,7 +87,10 @@ def attribution_summary(attributions: Attributions, value: str = "input_value",
 def dependence_table(
     attributions: Attributions, preferences: Sequence[Sequence[str]] = DEPENDENCE_PREFERENCES
 ) -> DataFrame:
-    """Every stay's value and attribution for the first available, unused feature of each preference list."""
+    """Every stay's value and attribution for the first available, unused feature of each preference list.
+
+    ``input_value`` is in the feature's own unit. A linear model's table also has its z-score, ``scaled_value``.
+    """
     lists: dict[str, int] = {}
     for number, candidates in enumerate(preferences, start=1):
         if available := [name for name in candidates if name in attributions.features and name not in lists]:
@@ -93,8 +98,9 @@ def dependence_table(
     list_number = f"{decoded('feature', lists, 'bigint(NULL)')} AS list_number"
     chosen = global_importance(attributions).selectExpr("*", list_number).where("list_number IS NOT NULL")
     of_feature = ("feature_type", "importance_rank", "mean_abs_shap")
-    points = _points_of(attributions, chosen, "input_value")
-    return points.selectExpr("feature", attributions.key, "list_number", "input_value", "attribution", *of_feature)
+    values = [value for value in ("input_value", "scaled_value") if f"{value}s" in attributions.rows.columns]
+    points = _points_of(attributions, chosen, *values)
+    return points.selectExpr("feature", attributions.key, "list_number", *values, "attribution", *of_feature)
 
 
 def _by_strength(attributions: Attributions) -> DataFrame:

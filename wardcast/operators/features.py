@@ -99,35 +99,41 @@ def one_hot(frame: DataFrame, levels: Levels, keep: Sequence[str] = ("stay_id",)
     return _packed(frame, keep, f"array({', '.join(indicators.values())})", dict.fromkeys(indicators, "bigint"))
 
 
-def pivot_signals(stats: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+def pivot_signals(stats: DataFrame, signals: Sequence[Signal], key: Sequence[str] = ("stay_id",)) -> DataFrame:
     """``signal_stats`` as a packed matrix, with a predictor SIGNAL_STAT for every listed signal."""
     values = ", ".join(f"double(value_{statistic})" for statistic in STATISTICS)
     by_signal = f"map_from_entries(collect_list(struct(feature_name, array({values})))) AS by_signal"
     unmeasured = array_of([None] * len(STATISTICS), "double")
     blocks = ", ".join(f"coalesce(by_signal[{literal(name)}], {unmeasured})" for name in signal_names(signals))
     types = {f"{name}_{statistic}": "double" for name in signal_names(signals) for statistic in STATISTICS}
-    return _packed(summarize(stats, ["stay_id"], by_signal), ["stay_id"], f"concat({blocks or 'array()'})", types)
+    return _packed(summarize(stats, key, by_signal), key, f"concat({blocks or 'array()'})", types)
 
 
-def assemble_blocks(cohort: DataFrame, *blocks: DataFrame) -> DataFrame:
+def assemble_blocks(cohort: DataFrame, *blocks: DataFrame, key: Sequence[str] = ("stay_id",)) -> DataFrame:
     """Align tables of at most one row per stay on the cohort; a stay absent from one gets nulls there."""
-    aligned = cohort.selectExpr("stay_id")
+    aligned = cohort.select(*key)
     for block in blocks:
-        aligned = aligned.join(block, "stay_id", "left")
+        aligned = aligned.join(block, list(key), "left")
     return aligned
 
 
 def feature_matrix(
-    cohort: DataFrame | None, stats: DataFrame, demographics: DataFrame, signals: Sequence[Signal], levels: Levels
+    cohort: DataFrame | None,
+    stats: DataFrame,
+    demographics: DataFrame,
+    signals: Sequence[Signal],
+    levels: Levels,
+    key: Sequence[str] = ("stay_id",),
 ) -> DataFrame:
     """Signal statistics, demographics, shock index and the indicators of ``levels``, packed per cohort stay.
 
     Nothing is imputed and no stay is filtered out: both depend on the horizon and on the split, which
     come later. An unmeasured signal is null in all five statistics, its count included. Without a
-    ``cohort``, the stays are those that have ``stats``.
+    ``cohort``, the stays are those that have ``stats``. A longer ``key`` gives several rows per stay.
     """
-    measured = pivot_signals(stats, signals)
-    stays = (measured if cohort is None else assemble_blocks(cohort, measured)).join(demographics, "stay_id", "left")
+    measured = pivot_signals(stats, signals, key)
+    aligned = measured if cohort is None else assemble_blocks(cohort, measured, key=key)
+    stays = aligned.join(demographics, "stay_id", "left")
     statistics = predictor_names(measured)
     pulse, pressure = (
         f"{PREDICTORS}[{statistics.index(name)}]" if name in statistics else "double(NULL)"
@@ -138,7 +144,7 @@ def feature_matrix(
         coalesce({PREDICTORS}, array_repeat(double(NULL), {len(statistics)})),
         array({ratio(pulse, pressure)}, {", ".join(whole.values())}))"""
     types = dict.fromkeys([*statistics, "shock_index"], "double") | dict.fromkeys(whole, "bigint")
-    return _packed(stays, ["stay_id", "subject_id"], values, types)
+    return _packed(stays, [*key, "subject_id"], values, types)
 
 
 def explode_features(frame: DataFrame, keep: Sequence[str], features: Sequence[str], **arrays: str) -> DataFrame:

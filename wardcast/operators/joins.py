@@ -13,7 +13,6 @@ from wardcast.sources.sizes import fits_broadcast
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
-STREAM_SLICES = 16
 
 
 def join_by_key(facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,7 +20,8 @@ def join_by_key(facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], h
 
     A lookup of checked, small size is broadcast, so the facts are not shuffled at all. Any other is
     joined with salt. Adaptive skew handling is not enough here: by default Spark leaves a skewed
-    join alone when an aggregate on the same key follows it.
+    join alone when an aggregate on the same key follows it. Where none does, a plain join is as safe
+    and saves the pass that looks for hot keys.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(lookup):
@@ -32,17 +32,14 @@ def join_by_key(facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], h
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals the facts of each hot key into slices and repeats its lookup rows.
 
-    Which keys count as hot affects only the balance, never the rows returned. A stream cannot be
-    sampled ahead, so there every key gets the same few slices.
+    Which keys count as hot is read from a sample, and affects only the balance, never the rows returned.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     row_hash = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, facts.columns))})"
-    if facts.isStreaming:
-        slices = str(STREAM_SLICES)
-    elif hot := hot_key_slices(facts, key_hash):
-        slices = slices_of(key_hash, hot)
-    else:
+    hot = hot_key_slices(facts, key_hash)
+    if not hot:
         return facts.join(lookup, keys, how)
+    slices = slices_of(key_hash, hot)
     # The partition id parts identical rows. Unlike a random salt, it is the same when a task is retried.
     dealt = facts.selectExpr("*", f"CAST(pmod({row_hash}, {slices}) AS INT) AS _slice")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice")

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardcast.clinical import COMPOSITE, MORTALITY, OUTCOMES, VASOPRESSOR_PATTERN, VENTILATION_PATTERN
+from wardcast.clinical import COMPOSITE, MORTALITY, OUTCOMES
 from wardcast.functions.numeric import flag, ratio
 from wardcast.functions.sql import array_of, literal, summarize
 from wardcast.functions.time import plus_hours
 from wardcast.operators.joins import join_by_key
-from wardcast.settings import Windows
+from wardcast.settings import OutcomePatterns, Windows
 
 TREATMENTS = ("vasopressor", "ventilation")
 ANY_EVENT = f"coalesce({', '.join(f'{outcome}_time' for outcome in OUTCOMES)}) IS NOT NULL"
@@ -21,24 +21,29 @@ def match_dictionary(events: DataFrame, dictionary: DataFrame, pattern: str) ->
     The pattern is tried once per code of the dictionary, which holds each code once, not per event.
     """
     codes = dictionary.where(f"label RLIKE {literal('(?i)' + pattern)}").selectExpr("itemid")
-    return join_by_key(events, codes, "itemid")
+    return events.join(codes, "itemid")
 
 
-def treatment_events(inputevents: DataFrame, procedureevents: DataFrame, d_items: DataFrame) -> DataFrame:
+def treatment_events(
+    inputevents: DataFrame,
+    procedureevents: DataFrame,
+    d_items: DataFrame,
+    patterns: OutcomePatterns = OutcomePatterns(),
+) -> DataFrame:
     """Every start of a vasopressor or of ventilation, as ``(stay_id, outcome, event_time)``."""
 
     def starts(events: DataFrame, outcome: str, pattern: str) -> DataFrame:
         matching = match_dictionary(events.where("stay_id IS NOT NULL"), d_items, pattern)
         return matching.selectExpr("stay_id", f"'{outcome}' AS outcome", "starttime AS event_time")
 
-    infusions = starts(inputevents, "vasopressor", VASOPRESSOR_PATTERN)
-    return infusions.union(starts(procedureevents, "ventilation", VENTILATION_PATTERN))
+    infusions = starts(inputevents, "vasopressor", patterns.vasopressor)
+    return infusions.union(starts(procedureevents, "ventilation", patterns.ventilation))
 
 
 def with_deathtime(cohort: DataFrame, admissions: DataFrame) -> DataFrame:
     """Add the ``deathtime`` of each stay's admission."""
     deaths = admissions.where("deathtime IS NOT NULL").selectExpr("hadm_id", "deathtime")
-    return join_by_key(cohort, deaths, "hadm_id", "left")
+    return cohort.join(deaths, "hadm_id", "left")
 
 
 def outcome_events(cohort: DataFrame, admissions: DataFrame, treatments: DataFrame) -> DataFrame:

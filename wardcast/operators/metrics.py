@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from wardcast.functions.numeric import clamped, ratio, share
 from wardcast.functions.risk import usable
 from wardcast.functions.sql import array_of, literal, summarize
+from wardcast.operators.joins import join_by_key
 from wardcast.operators.ordering import running_totals, value_order
 from wardcast.settings import DECISION_THRESHOLD
 from wardcast.sources.scratch import materialize
@@ -19,6 +20,7 @@ SWEEP_PERCENTS = tuple(range(5, 100, 5))
 RELIABILITY_BINS = 10
 SKETCH_ACCURACY = 10_000
 SKETCH_POINTS = 256
+NORMAL_QUANTILE_95 = 1.96
 
 CLASS_COUNTS = ("count_if(outcome = 1) AS n_positive", "count_if(outcome = 0) AS n_negative")
 CONFUSION_RATES = (
@@ -118,6 +120,35 @@ def evaluate(scored: DataFrame, by: Sequence[str], threshold: float = DECISION_T
     return curve_metrics(score_curve(scored, by), by, threshold)
 
 
+def paired_auc_test(scored: DataFrame, by: Sequence[str], model: str = "model_name", key: str = "stay_id") -> DataFrame:
+    """Per group and pair of models: both ROC-AUCs on the stays they share, their difference and its error.
+
+    A stay's *placement* is the share of the other class that a model ranks correctly against it. The error
+    follows from the variance of the differences in placement (DeLong, DeLong and Clarke-Pearson, 1988), so
+    stays are never compared pair by pair.
+    """
+    pair = [*by, "model_a", "model_b"]
+    a, b = (scored.selectExpr(*by, key, "outcome", f"{model} AS model_{s}", f"probability AS score_{s}") for s in "ab")
+    shared = materialize(a.join(b, [*by, key, "outcome"]).where("model_a < model_b"))
+    both = shared.selectExpr(*pair, "outcome", "stack(2, 'a', score_a, 'b', score_b) AS (side, probability)")
+    of_negative = ratio("positives_so_far - n_positive / 2D", "positives_total")
+    of_positive = ratio("negatives_total - negatives_so_far + n_negative / 2D", "negatives_total")
+    curve = score_curve(both, [*pair, "side"])
+    placements = materialize(curve.selectExpr(*pair, "side", "probability", f"array({of_negative}, {of_positive}) AS at"))
+    for side in "ab":
+        own = placements.where(f"side = '{side}'").selectExpr(*pair, f"probability AS score_{side}", f"at AS at_{side}")
+        shared = join_by_key(shared, own, [*pair, f"score_{side}"])
+    gap = "at_a[outcome] - at_b[outcome]"
+    spreads = (ratio(f"var_samp({gap}) FILTER (WHERE outcome = {y})", f"count_if(outcome = {y})") for y in (0, 1))
+    areas = (f"avg(at_{side}[1]) FILTER (WHERE outcome = 1) AS auc_{side}" for side in "ab")
+    return summarize(shared, pair, *CLASS_COUNTS, *areas, f"sqrt({' + '.join(spreads)}) AS error").selectExpr(
+        "* EXCEPT (error)",
+        "auc_a - auc_b AS difference",
+        "error AS standard_error",
+        f"{literal(NORMAL_QUANTILE_95)} * error AS margin_95",
+    )
+
+
 def mark_best(metrics: DataFrame, among: Sequence[str], tie_breaker: str) -> DataFrame:
     """Add ``is_best``, true for the one row with the highest ``roc_auc`` in each group of ``among``."""
     place = f"row_number() OVER (PARTITION BY {', '.join(among)} ORDER BY roc_auc DESC NULLS LAST, {tie_breaker})"

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardcast.functions.numeric import shuffled
-from wardcast.functions.sql import array_of, summarize
+from wardcast.functions.sql import array_of, literal, summarize
 from wardcast.session import shuffle_partitions
 from wardcast.sources.scratch import materialize
 
@@ -95,12 +95,23 @@ def with_rank(frame: DataFrame, by: Sequence[str], order: Order, name: str) -> D
     return numbered.selectExpr("* EXCEPT (rows_so_far, rows_total)", f"rows_so_far AS {name}")
 
 
-def exact_medians(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each group's non-null values; for an even count, the mean of the middle two.
+def exact_quantiles(frame: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """The named quantiles of each group's non-null values, interpolated between their two neighbours.
 
     Equal values are counted before the shuffle, and no task holds all values of a group.
     """
     counts = materialize(summarize(frame.where(f"{value} IS NOT NULL"), [*by, value], "count(*) AS n"))
     placed = running_totals(counts, by, value_order(counts, value), {"n": "n"})
-    middle = placed.where("2 * n_so_far >= n_total AND 2 * (n_so_far - n) <= n_total")
-    return summarize(middle, by, f"(min({value}) + max({value})) / 2D AS median")
+
+    def quantile(share: float) -> str:
+        position = f"((n_total - 1) * {literal(share)})"
+        below, above = (f"min({value}) FILTER (WHERE n_so_far > {side}{position})" for side in ("floor", "ceil"))
+        beyond = f"max({position} % 1)"
+        return f"(1 - {beyond}) * {below} + {beyond} * {above}"
+
+    return summarize(placed, by, *(f"{quantile(share)} AS {name}" for name, share in shares.items()))
+
+
+def exact_medians(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` of each group's non-null values; for an even count, the mean of the middle two."""
+    return exact_quantiles(frame, by, value, {"median": 0.5})

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wardcast.functions.numeric import clamped, has_value
-from wardcast.functions.sql import decoded, literals, summarize
+from wardcast.functions.sql import array_of, decoded, literals, summarize
 from wardcast.functions.time import hours_between, plus_hours
 from wardcast.operators.joins import join_by_key
 from wardcast.sources.tables import collect_bounded
@@ -15,7 +15,7 @@ MAX_SIGNALS = 1_000
 READING_COLUMNS = ("itemid", "charttime", "valuenum", "feature_name")
 SIGNAL_KEY = ("stay_id", "feature_name")
 
-# The columns of ``signal_totals``, and the aggregates that merge several such rows into one.
+# The columns of ``signal_totals``, the aggregates that make them, and those that merge several such rows into one.
 TOTALS_SCHEMA = {
     "stay_id": "bigint",
     "feature_name": "string",
@@ -25,6 +25,13 @@ TOTALS_SCHEMA = {
     "value_count": "bigint",
     "latest": "struct<charttime:timestamp_ntz,valuenum:double>",
 }
+TOTALS = (
+    "sum(valuenum) AS value_sum",
+    "min(valuenum) AS value_min",
+    "max(valuenum) AS value_max",
+    "count(valuenum) AS value_count",
+    "max(struct(charttime, valuenum)) AS latest",
+)
 MERGED_TOTALS = (
     "sum(value_sum) AS value_sum",
     "min(value_min) AS value_min",
@@ -79,8 +86,8 @@ def _stay_windows(cohort: DataFrame, key: str, hours: int) -> DataFrame:
 def observation_join(readings: DataFrame, cohort: DataFrame, key: str, hours: int) -> DataFrame:
     """Match readings to cohort stays by ``key`` and keep those of the first ``hours``, both ends included.
 
-    Adds ``stay_id``, which moves admission-keyed readings to their stay, and ``offset_hours``. Stays
-    can share any key but their own, so such a key is matched together with the date. A reading then
+    Adds ``intime``, ``offset_hours`` and ``stay_id``, which moves admission-keyed readings to their stay.
+    Stays can share any key but their own, so such a key is matched together with the date. A reading then
     meets only the stays observed that day, not every stay of its admission.
     """
     windows, keys = _stay_windows(cohort, key, hours), [key]
@@ -92,32 +99,36 @@ def observation_join(readings: DataFrame, cohort: DataFrame, key: str, hours: in
         join_by_key(readings, windows, keys)
         .where("charttime >= intime AND charttime <= cutoff")
         .selectExpr("*", f"{hours_between('intime', 'charttime')} AS offset_hours")
-        .drop("intime", "cutoff", "_day")
+        .drop("cutoff", "_day")
     )
 
 
-def _early_and_named(readings: DataFrame, cohort: DataFrame, key: str, names: dict[int, str], hours: int) -> DataFrame:
-    """Readings are filtered before the join and named after it, so that the shuffle carries no text."""
-    early = observation_join(select_signals(readings, names), cohort, key, hours)
-    return early.selectExpr("*", f"{decoded('itemid', names)} AS feature_name")
+def early_readings(rows: DataFrame, table: str, cohort: DataFrame, signals: Sequence[Signal], hours: int) -> DataFrame:
+    """The rows of 'chartevents' or 'labevents' that hold a signal of the first ``hours``, with its ``feature_name``.
+
+    Readings are filtered before the join and named after it, so that the shuffle carries no text.
+    """
+    names, key = _names(signals, table), "hadm_id" if table == "labevents" else "stay_id"
+    linked = select_signals(rows, names).where(f"{key} IS NOT NULL AND charttime IS NOT NULL")
+    return observation_join(linked, cohort, key, hours).selectExpr("*", f"{decoded('itemid', names)} AS feature_name")
 
 
 def window_vitals(chartevents: DataFrame, cohort: DataFrame, signals: Sequence[Signal], hours: int) -> DataFrame:
     """The named bedside readings from the first ``hours`` of each cohort stay, repeats included."""
-    early = _early_and_named(chartevents, cohort, "stay_id", _names(signals, "chartevents"), hours)
+    early = early_readings(chartevents, "chartevents", cohort, signals, hours)
     return early.selectExpr("stay_id", *READING_COLUMNS, "offset_hours")
 
 
 def window_labs(labevents: DataFrame, cohort: DataFrame, signals: Sequence[Signal], hours: int) -> DataFrame:
     """The named laboratory results from the first ``hours`` of each cohort stay, matched by admission."""
-    linked = labevents.where("hadm_id IS NOT NULL AND charttime IS NOT NULL")
-    early = _early_and_named(linked, cohort, "hadm_id", _names(signals, "labevents"), hours)
+    early = early_readings(labevents, "labevents", cohort, signals, hours)
     return early.selectExpr("labevent_id", "stay_id", "hadm_id", *READING_COLUMNS, "offset_hours")
 
 
-def combined(vitals: DataFrame, labs: DataFrame) -> DataFrame:
-    """Both kinds of early reading as one table."""
-    return vitals.selectExpr("stay_id", *READING_COLUMNS).union(labs.selectExpr("stay_id", *READING_COLUMNS))
+def combined(vitals: DataFrame, labs: DataFrame, *also: str) -> DataFrame:
+    """Both kinds of early reading as one table, with the further columns in ``also``."""
+    columns = ("stay_id", *READING_COLUMNS, *also)
+    return vitals.select(*columns).union(labs.select(*columns))
 
 
 def drop_implausible(readings: DataFrame, signals: Sequence[Signal]) -> DataFrame:
@@ -145,20 +156,18 @@ def implausible_counts(readings: DataFrame, signals: Sequence[Signal]) -> DataFr
     ).where("n_dropped > 0")
 
 
-def signal_totals(readings: DataFrame) -> DataFrame:
-    """Per stay and signal, totals that can be merged with those of further readings.
+def signal_totals(readings: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+    """Per stay and signal, totals of the plausible readings that can be merged with those of further ones.
 
     The latest reading is the one with the highest chart time and, among several, the largest value.
-    All totals combine before the shuffle, so a stay with millions of readings sends few rows.
+    All totals combine before the shuffle, so a stay with millions of readings sends few rows. Signals
+    are grouped by number and named afterwards, so no text is sorted.
     """
-    return summarize(
-        readings,
-        SIGNAL_KEY,
-        "sum(valuenum) AS value_sum",
-        "min(valuenum) AS value_min",
-        "max(valuenum) AS value_max",
-        "count(valuenum) AS value_count",
-        "max(struct(charttime, valuenum)) AS latest",
+    names = signal_names(signals)
+    number = decoded("itemid", {signal.itemid: names.index(signal.feature_name) for signal in signals}, "bigint(NULL)")
+    numbered = drop_implausible(readings.where(has_value("valuenum")), signals).selectExpr("*", f"{number} AS signal")
+    return summarize(numbered, ["stay_id", "signal"], *TOTALS).selectExpr(
+        "stay_id", f"{array_of(names, 'string')}[signal] AS feature_name", "* EXCEPT (stay_id, signal)"
     )
 
 
@@ -177,7 +186,7 @@ def stats_from_totals(totals: DataFrame, *also: str) -> DataFrame:
 
 def signal_stats(readings: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     """The five statistics of each stay's plausible readings, per signal."""
-    return stats_from_totals(signal_totals(drop_implausible(readings.where(has_value("valuenum")), signals)))
+    return stats_from_totals(signal_totals(readings, signals))
 
 
 def extract_profile(extract: DataFrame) -> DataFrame:
@@ -192,10 +201,15 @@ def extract_profile(extract: DataFrame) -> DataFrame:
 
 
 def triage(chartevents: DataFrame, cohort: DataFrame, signals: Sequence[Signal], hours: int) -> DataFrame:
-    """Give every bedside row a ``verdict``: the first reason not to use it, or 'accepted'."""
+    """Give every bedside row a ``verdict``: the first reason not to use it, or 'accepted'.
+
+    Only rows that hold a value of a known signal are joined to the cohort.
+    """
     low, high = _bounds(signals)
     named = chartevents.selectExpr("*", f"{decoded('itemid', _names(signals, 'chartevents'))} AS signal")
-    return join_by_key(named, _stay_windows(cohort, "stay_id", hours), "stay_id", "left").selectExpr(
+    needs_stay = f"signal IS NOT NULL AND {has_value('valuenum')}"
+    placed = join_by_key(named.where(needs_stay), _stay_windows(cohort, "stay_id", hours), "stay_id", "left")
+    return placed.unionByName(named.where(f"NOT ({needs_stay})"), allowMissingColumns=True).selectExpr(
         *chartevents.columns,
         "coalesce(signal, '(other)') AS feature_name",
         f"""CASE

@@ -6,15 +6,18 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.errors import WardcastError
+from wardcast.functions.sql import literal
 from wardcast.functions.text import percent_text
 from wardcast.models.shapley import attribute
 from wardcast.operators.display import with_label
 from wardcast.operators.explanations import Attributions, local_contributions, risk_drivers, waterfall_table
 from wardcast.operators.features import pack_predictors
 from wardcast.operators.imputation import model_inputs
-from wardcast.operators.monitor import with_risk_category
+from wardcast.operators.monitor import risk_band_counts, with_risk_category, with_risk_rank
 from wardcast.plans.export import Export
 from wardcast.settings import RiskBands
+from wardcast.sources.scratch import materialize
 
 KEY = "display_id"
 
@@ -25,6 +28,27 @@ def monitor_list(export: Export, bands: RiskBands = RiskBands()) -> DataFrame:
     return banded.selectExpr("*", f"{percent_text('probability')} AS risk_text").orderBy(F.desc("probability"), KEY)
 
 
+def first_screen(export: Export, bands: RiskBands = RiskBands(), selected: str | None = None) -> DataFrame:
+    """The ranked risk list, each row with the counts per band and the alert that head the screen.
+
+    ``is_selected`` marks the patient with the display id ``selected``, or else the one at the highest risk.
+    """
+    listed = materialize(export.risk_list.selectExpr("*", f"bigint(substring_index({KEY}, '-', -1)) AS number"))
+    is_selected = "risk_rank = 1" if selected is None else f"{KEY} = {literal(selected)}"
+    if selected is not None and listed.where(is_selected).isEmpty():
+        raise WardcastError(f"the export has no patient {selected}")
+    headline = risk_band_counts(listed, (), bands).drop("n_unusable").first().asDict()
+    return with_risk_category(with_risk_rank(listed, (), "number"), bands).selectExpr(
+        "risk_rank",
+        KEY,
+        "probability",
+        "risk_category",
+        f"{percent_text('probability')} AS risk_text",
+        f"{is_selected} AS is_selected",
+        *(f"{literal(figure)} AS {name}" for name, figure in headline.items()),
+    )
+
+
 @dataclass(frozen=True)
 class PatientViews:
     """The explanation tables of chosen patients, under the exported model."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from wardcast.functions.sql import summarize
 from wardcast.operators import readings
 from wardcast.operators.readings import SIGNAL_KEY, TOTALS_SCHEMA
 from wardcast.plans.study import Study
@@ -26,9 +25,7 @@ class SignalLedger:
             return False
         totals = self.study.totals(chartevents, labevents)
         arrived = materialize(totals.selectExpr("*", f"{'value_count' if is_late else '0L'} AS n_late"))
-        stored = self.table.read().join(arrived, list(SIGNAL_KEY), "left_semi")
-        merged = summarize(arrived.unionByName(stored), SIGNAL_KEY, *readings.MERGED_TOTALS, "sum(n_late) AS n_late")
-        self.table.upsert(merged, load_id)
+        self.table.accumulate(arrived, [*readings.MERGED_TOTALS, "sum(n_late) AS n_late"], load_id)
         return True
 
     def stats(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from wardcast.clinical import COMPOSITE, MORTALITY
 from wardcast.functions.sql import stacked
 from wardcast.models.calibrated import CALIBRATION_FOLD, CalibratedModel, cross_fit
-from wardcast.models.learning import Examples, prepare_examples
+from wardcast.models.learning import Examples, assign_splits, prepare_examples
 from wardcast.models.predictors import RiskModel
 from wardcast.models.scoring import score_each
 from wardcast.models.search import TUNING_FOLD, SearchSpace, random_search, refit_winners, trial_table
@@ -21,7 +21,7 @@ from wardcast.operators.metrics import SIX_METRICS
 from wardcast.operators.splits import sample_keys
 from wardcast.plans.labelling import read_training_sets
 from wardcast.session import run_concurrently
-from wardcast.settings import CALIBRATION_FOLDS, Windows
+from wardcast.settings import Design, Windows
 from wardcast.sources.delimited import write_csv
 from wardcast.sources.scratch import materialize
 from wardcast.sources.stages import StageStore
@@ -91,9 +91,17 @@ def _compared(curve: DataFrame, examples: Examples, families: list[str]) -> tupl
     return best, small_table(curve.sparkSession, RESULT_SCHEMA, rows)
 
 
-def _explain(model: RiskModel, test: DataFrame, results: StageStore) -> None:
+def _assignments(training_set: DataFrame, target: str, folds: dict[str, int], design: Design) -> DataFrame:
+    """Each stay's split and folds, and whether it is in the sample of test stays that ``is_explained``."""
+    assigned = assign_splits(training_set, target, folds, design)
+    sample = sample_keys(assigned.where("split = 'test'"), design.explanation_sample, design.seed)
+    marked = assigned.join(sample.selectExpr("stay_id", "true AS is_explained"), "stay_id", "left")
+    return marked.fillna(False, "is_explained")
+
+
+def _explain(model: RiskModel, test: DataFrame, explained: DataFrame, results: StageStore) -> None:
     """Write the global explanation tables for a sample of the test stays, which is also the background."""
-    sample = materialize(test.join(sample_keys(test), "stay_id", "left_semi").hint("rebalance"))
+    sample = materialize(test.join(explained, "stay_id", "left_semi").hint("rebalance"))
     attributions = attribute(spread(sample, "stay_id"), model, sample).materialized()
     importance = results.write("importance", explanations.global_importance(attributions))
     results.write("monitoring_importance", explanations.monitoring_importance(importance))
@@ -107,18 +115,21 @@ def run_model_selection(
     target: str = COMPOSITE,
     space: SearchSpace = SearchSpace(),
     calibration: str = "isotonic",
+    design: Design = Design(),
 ) -> DataFrame:
     """Compare the families on one shared split at the primary horizon, before and after calibration.
 
-    Writes the trials, the raw comparison, test scores, ROC points, reliability bins, the best model's
-    explanation tables and the bundle. Test stays decide only the metrics and which family is best.
+    Writes each stay's split and folds, the trials, the raw comparison, test scores, ROC points, reliability
+    bins, the best model's explanation tables and the bundle. Test stays decide only the metrics and the winner.
     Raises ``NotEnoughData`` if a tuning fold would lack a class.
     """
     if target not in (COMPOSITE, MORTALITY) or calibration not in CALIBRATION_METHODS:
         raise ValueError(f"unknown target '{target}' or calibration method '{calibration}'")
     spark, results, horizon = store.spark, store.below(FOLDER), windows.primary_horizon
     training_set = read_training_sets(store, [horizon], windows.observation_hours)[horizon]
-    examples = prepare_examples(training_set, target, {TUNING_FOLD: space.folds, CALIBRATION_FOLD: CALIBRATION_FOLDS})
+    folds = {TUNING_FOLD: space.folds, CALIBRATION_FOLD: design.calibration_folds}
+    assigned = results.write("assignments", _assignments(training_set, target, folds, design))
+    examples = prepare_examples(training_set, target, folds, assigned)
 
     trials = random_search(examples, space)
     winners = {trial.settings.family: trial.settings for trial in trials if trial.is_best}
@@ -140,7 +151,7 @@ def run_model_selection(
         lambda: write_csv(comparison.where("stage = 'raw'").drop("stage"), results.path("comparison.csv")),
         lambda: results.write("roc_points", metrics.roc_points(curve, BY)),
         lambda: results.write("reliability_bins", metrics.reliability_bins(curve, BY)),
-        lambda: _explain(raw[best], examples.test, results),
+        lambda: _explain(raw[best], examples.test, assigned.where("is_explained"), results),
         lambda: Bundle(best, target, raw[best], calibrated[best], test_stays).save(store),
     )
     return comparison

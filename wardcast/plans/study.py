@@ -17,7 +17,7 @@ from wardcast.operators.imputation import InputSpec, model_inputs
 from wardcast.operators.joins import spread
 from wardcast.operators.readings import Signal
 from wardcast.session import run_concurrently
-from wardcast.settings import Windows
+from wardcast.settings import OutcomePatterns, Windows
 from wardcast.sources.scratch import materialize
 from wardcast.sources.tables import SourceTables
 
@@ -31,6 +31,7 @@ class Study:
 
     sources: SourceTables
     windows: Windows = Windows()
+    patterns: OutcomePatterns = OutcomePatterns()
     stays: DataFrame | None = None
 
     @classmethod
@@ -86,9 +87,17 @@ class Study:
         return readings.signal_stats(self.early_readings, self.signals)
 
     def totals(self, chartevents: DataFrame, labevents: DataFrame) -> DataFrame:
-        """Mergeable totals of the plausible early readings among these rows, which may be streams."""
-        early = readings.combined(self.vitals(chartevents), self.labs(labevents))
-        return readings.signal_totals(readings.drop_implausible(early, self.signals))
+        """Mergeable totals of the plausible early readings among these rows."""
+        return readings.signal_totals(readings.combined(self.vitals(chartevents), self.labs(labevents)), self.signals)
+
+    def timed_readings(self, *also: str) -> DataFrame:
+        """The plausible early readings with ``intime``, ``offset_hours`` and the source columns in ``also``."""
+        cohort, hours = self.cohort, self.windows.observation_hours
+        vitals, labs = (
+            readings.early_readings(self.sources.read(table, *also), table, cohort, self.signals, hours)
+            for table in ("chartevents", "labevents")
+        )
+        return readings.drop_implausible(readings.combined(vitals, labs, "intime", "offset_hours", *also), self.signals)
 
     @cached_property
     def levels(self) -> Levels:
@@ -104,7 +113,7 @@ class Study:
     def treatments(self) -> DataFrame:
         """All starts of vasopressors and ventilation."""
         tables = self._open(("inputevents", "procedureevents", "d_items"), lambda: self.admissions)
-        return labels.treatment_events(*tables)
+        return labels.treatment_events(*tables, self.patterns)
 
     @cached_property
     def outcome_events(self) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from wardcast.clinical import COMPOSITE
+from wardcast.clinical import COMPOSITE, UNKNOWN_UNIT
 from wardcast.functions.numeric import rounded
 from wardcast.models.scoring import score_each
 from wardcast.operators import metrics
@@ -33,7 +33,7 @@ def run_model_comparison(scores: DataFrame, store: StageStore) -> DataFrame:
 def metrics_by_care_unit(scores: DataFrame, icustays: DataFrame) -> DataFrame:
     """Every logged model's metrics within each care unit, since an overall figure can hide a failing unit."""
     units = icustays.selectExpr("stay_id", "first_careunit AS care_unit")
-    located = join_by_key(metrics.labelled_scores(scores), units, "stay_id", "left").fillna("(unknown)", "care_unit")
+    located = join_by_key(metrics.labelled_scores(scores), units, "stay_id", "left").fillna(UNKNOWN_UNIT, "care_unit")
     by = [*PER_MODEL, "care_unit"]
     figures = metrics.evaluate(located, by)
     return figures.selectExpr(*by, "n_rows", "positive_rate", "mean_probability", *SIX_METRICS)

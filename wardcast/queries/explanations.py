@@ -10,7 +10,7 @@ from wardcast.operators import display, explanations, monitor, splits
 from wardcast.operators.explanations import Attributions
 from wardcast.operators.features import explode_features
 from wardcast.operators.imputation import model_inputs as inputs_from_matrix
-from wardcast.plans import dashboard, validation
+from wardcast.plans import dashboard, timing, validation
 from wardcast.plans.cases import run_case_explanations
 from wardcast.plans.export import CROSSWALK, Export, run_export
 from wardcast.plans.study import Study
@@ -75,6 +75,18 @@ def stored_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return validation.backtest(Study.at(spark, folder))
 
 
+def hourly_risk_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk that the boosted model would have shown after each of the first six hours, on what was stored."""
+    study = Study.at(spark, folder)
+    return timing.replay_risk(study, study.boosted_model.on_used_features())
+
+
+def warning_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many deteriorations of each kind the boosted model warns of, and how many hours ahead."""
+    study = Study.at(spark, folder)
+    return timing.lead_times(study, study.boosted_model.on_used_features())
+
+
 def top_risk_lookup(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """Score, band and model inputs of each logged model's twenty riskiest cohort stays, or of ``wanted`` stays."""
     study = Study.at(spark, folder)
@@ -189,6 +201,12 @@ def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
     return export.reconciliation(crosswalk, "lactate_last")
 
 
+def export_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the cohort, and from the export alone build the dashboard's first screen."""
+    export, _ = _exported(spark, folder)
+    return dashboard.first_screen(export)
+
+
 def alert_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """Export the cohort, and from the export alone say what raises and lowers each High-risk patient's risk."""
     export, _ = _exported(spark, folder)

@@ -2,7 +2,7 @@
 
 from wardcast.clinical import DEPENDENCE_PREFERENCES, REPORT_LABELS
 from wardcast.queries.features_sql import FEATURE_MATRIX, FIRST_STAY_COHORT, STAY_CATEGORIES
-from wardcast.queries.labels_sql import ELIGIBLE_LABELS, PRIMARY_LABELS
+from wardcast.queries.labels_sql import ELIGIBLE_LABELS, OUTCOME_EVENTS, PRIMARY_LABELS
 from wardcast.queries.scores_sql import GROUP, RISK_CATEGORY, SIX_METRICS, USABLE_SCORES, metrics_of
 
 MODEL_INPUTS = f"""
@@ -58,6 +58,25 @@ FROM visited JOIN tree_nodes USING (tree_id, node_id)
 GROUP BY stay_id, model_name
 """
 
+WARNING_LEAD_TIMES = f"""
+WITH treated AS (
+    SELECT stay_id, min(event_time) AS since FROM ({OUTCOME_EVENTS}) WHERE outcome != 'death' GROUP BY stay_id),
+worsenings AS (
+    SELECT horizon_hours, prediction_start, prediction, coalesce(since <= prediction_start, false) AS already_treated,
+           unnest(['death', 'vasopressor', 'ventilation', 'any']) AS outcome,
+           unnest([death_time, vasopressor_time, ventilation_time,
+                   least(death_time, vasopressor_time, ventilation_time)]) AS event_time
+    FROM ({ELIGIBLE_LABELS}) JOIN ({TREE_SCORES}) USING (stay_id) LEFT JOIN treated USING (stay_id)
+    WHERE model_name = 'boosted'),
+leads AS (
+    SELECT *, CASE WHEN prediction = 1 THEN (epoch_us(event_time) - epoch_us(prediction_start)) / 3.6e9 END AS ahead
+    FROM worsenings WHERE event_time IS NOT NULL)
+SELECT horizon_hours, outcome, already_treated, count(*) AS n_stays, count(ahead) AS n_warned,
+       n_warned / n_stays AS recall, quantile_cont(ahead, 0.25) AS lead_q1_hours,
+       quantile_cont(ahead, 0.5) AS lead_median_hours, quantile_cont(ahead, 0.75) AS lead_q3_hours
+FROM leads GROUP BY horizon_hours, outcome, already_treated
+"""
+
 BACKTEST_SCORES = f"""
 SELECT {GROUP}, round(s.probability, 12) AS probability, deteriorated_composite AS outcome
 FROM (SELECT stay_id, 'linear' AS model_name, probability FROM ({LINEAR_SCORES})

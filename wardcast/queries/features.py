@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.clinical import CATEGORICAL_COLUMNS
-from wardcast.operators import cohort, features, readings
+from wardcast.operators import cohort, features, readings, trends
 from wardcast.plans.extraction import run_extraction
 from wardcast.plans.run import Run
 from wardcast.plans.study import Study
@@ -47,6 +47,12 @@ def signal_stats(spark: SparkSession, folder: str) -> DataFrame:
     return Study.at(spark, folder).stats
 
 
+def signal_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each stay's signals vary and drift in the first six hours, and how well those hours are covered."""
+    study = Study.at(spark, folder)
+    return trends.signal_trends(study.timed_readings(), study.windows.observation_hours)
+
+
 def one_hot_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """A 0/1 indicator for every stay and every care unit and admission type of the cohort."""
     study = Study.at(spark, folder)

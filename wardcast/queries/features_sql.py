@@ -44,7 +44,7 @@ WHERE NOT isnan(e.valuenum) AND e.charttime BETWEEN c.intime AND c.intime + INTE
 """
 
 READINGS_WITH_RANGES = f"""
-SELECT r.stay_id, r.feature_name, r.charttime, r.valuenum, s.low, s.high
+SELECT r.stay_id, r.feature_name, r.charttime, r.offset_hours, r.valuenum, s.low, s.high
 FROM (({WINDOW_VITALS}) UNION ALL BY NAME ({WINDOW_LABS})) r
 JOIN signal_specs s ON s.itemid = r.itemid
 """
@@ -70,6 +70,16 @@ WHERE valuenum BETWEEN low AND high
 GROUP BY stay_id, feature_name
 """
 
+SIGNAL_TRENDS = f"""
+SELECT stay_id, feature_name, stddev_samp(valuenum) AS value_stddev,
+       CASE WHEN count(DISTINCT charttime) > 1 THEN covar_pop(valuenum, offset_hours) / var_pop(offset_hours) END
+           AS slope_per_hour,
+       count(*) / 6 AS readings_per_hour, count(DISTINCT least(floor(offset_hours), 5)) / 6 AS completeness
+FROM ({READINGS_WITH_RANGES})
+WHERE valuenum BETWEEN low AND high
+GROUP BY stay_id, feature_name
+"""
+
 STAY_CATEGORIES = f"""
 SELECT stay_id, unnest(['first_careunit_' || first_careunit, 'admission_type_' || admission_type]) AS feature
 FROM ({COHORT_DEMOGRAPHICS})

@@ -110,3 +110,8 @@ def sigmoid_calibration(spark: SparkSession, folder: str) -> DataFrame:
 def calibration_before_after(spark: SparkSession, folder: str, cutoff: datetime = CALIBRATION_CUTOFF) -> DataFrame:
     """What isotonic maps learned before ``cutoff`` do to the quality of the scores logged since."""
     return validation.run_calibration_trial(_logged(spark, folder), cutoff, new_store(spark, "calibration"))
+
+
+def paired_auc_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one model really ranks better than another: their ROC-AUC gap on shared stays, with its 95% margin."""
+    return metrics.paired_auc_test(_labelled(spark, folder), ["horizon_hours"])

@@ -184,3 +184,26 @@ FROM ({metrics_of("FROM staged", f"{GROUP}, stage")})
 JOIN (SELECT {GROUP}, stage, sum(n_rows * abs(mean_probability - observed_rate)) AS gap
       FROM ({reliability_of("FROM staged", f"{GROUP}, stage")}) GROUP BY {GROUP}, stage) USING ({GROUP}, stage)
 """
+
+PAIRED_AUC_TEST = f"""
+WITH shared AS MATERIALIZED (
+    SELECT horizon_hours, a.model_name AS model_a, b.model_name AS model_b, stay_id, outcome,
+           a.probability AS score_a, b.probability AS score_b
+    FROM ({LABELLED_SCORES}) a JOIN ({LABELLED_SCORES}) b USING (horizon_hours, stay_id, outcome)
+    WHERE a.model_name < b.model_name),
+placed AS (
+    SELECT own.horizon_hours, own.model_a, own.model_b, own.stay_id, own.outcome,
+           avg((1 + sign(own.score_a - other.score_a) * (own.outcome - other.outcome)) / 2) AS place_a,
+           avg((1 + sign(own.score_b - other.score_b) * (own.outcome - other.outcome)) / 2) AS place_b
+    FROM shared own LEFT JOIN shared other ON other.horizon_hours = own.horizon_hours
+     AND other.model_a = own.model_a AND other.model_b = own.model_b AND other.outcome = 1 - own.outcome
+    GROUP BY ALL)
+SELECT horizon_hours, model_a, model_b,
+       count(*) FILTER (outcome = 1) AS n_positive, count(*) FILTER (outcome = 0) AS n_negative,
+       avg(place_a) FILTER (outcome = 1) AS auc_a, avg(place_b) FILTER (outcome = 1) AS auc_b,
+       auc_a - auc_b AS difference,
+       sqrt(var_samp(place_a - place_b) FILTER (outcome = 1) / n_positive
+            + var_samp(place_a - place_b) FILTER (outcome = 0) / n_negative) AS standard_error,
+       1.96 * standard_error AS margin_95
+FROM placed GROUP BY horizon_hours, model_a, model_b
+"""

@@ -1,8 +1,11 @@
 """Queries that prepare training data, and fit, tune and calibrate models on it."""
 
+from datetime import datetime
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.clinical import COMPOSITE, MORTALITY
+from wardcast.clinical import CATEGORICAL_COLUMNS, COMPOSITE, MORTALITY
 from wardcast.errors import NotEnoughData, StageFailed
 from wardcast.functions.sql import literal
 from wardcast.models.calibrated import CALIBRATION_FOLD, cross_fit
@@ -15,17 +18,19 @@ from wardcast.models.shapley import tree_attributions
 from wardcast.models.store import save_fill_values, save_model
 from wardcast.operators import imputation, labels
 from wardcast.operators.features import Levels, explode_features, long_predictors, unpack_predictors
+from wardcast.plans import deployment, selection
 from wardcast.plans.featurization import MATRIX
 from wardcast.plans.horizons import run_horizon_sensitivity
 from wardcast.plans.labelling import read_training_sets, run_labelling
 from wardcast.plans.run import Run
 from wardcast.plans.selection import RESULT_SCHEMA, run_model_selection
 from wardcast.plans.study import Study
+from wardcast.plans.transport import run_unit_holdout
 from wardcast.session import map_concurrently, run_concurrently
-from wardcast.settings import CALIBRATION_FOLDS, TUNING_FOLDS
+from wardcast.settings import CALIBRATION_FOLDS, TUNING_FOLDS, Design, OutcomePatterns
 from wardcast.sources.scratch import materialize, new_folder
 from wardcast.sources.stages import StageStore, new_store
-from wardcast.sources.tables import small_table
+from wardcast.sources.tables import SourceTables, small_table
 
 ATTRIBUTION_SCHEMA = {
     "stay_id": "bigint",
@@ -40,6 +45,12 @@ RISK_LIST_SCHEMA = {
     "calibrated_probability": "double",
 }
 
+GO_LIVE = datetime(2024, 1, 1)
+
+# A variant of the study: narrower outcomes, a larger test side and only the logistic model.
+NARROW_OUTCOMES = OutcomePatterns(vasopressor="norepinephrine|vasopressin", ventilation="^invasive vent")
+VARIANT_DESIGN = Design(test_share=Fraction(1, 4), calibration_folds=4, explanation_sample=500, seed=7)
+
 
 def _staged(study: Study, levels: Levels) -> StageStore:
     """A new store with the two tables that learning starts from, made straight from the sources."""
@@ -88,16 +99,21 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
 def imputation_fill_values(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return what replaces a missing value of each predictor: the training stays' exact median, or 0."""
     study = Study.at(spark, folder)
-    fitted = imputation.fit_imputation(labels.training_set(study.matrix(), study.eligible))
+    fitted = imputation.fit_imputation(labels.training_set(study.matrix(study.levels), study.eligible))
     return save_fill_values(new_store(spark, "imputation"), fitted).where(f"NOT endswith(feature, '{imputation.FLAG}')")
 
 
-def imputed_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stay's predictors with gaps filled from the training stays' medians, and flags for the gaps."""
-    examples = _whole_cohort(Study.at(spark, folder), {})
-    save_fill_values(new_store(spark, "imputation"), examples.inputs)
+def imputed_matrix(spark: SparkSession, folder: str, store: StageStore | None = None) -> DataFrame:
+    """Every stay's predictors with gaps filled from the training stays' medians, and flags for the gaps.
+
+    The fill values of all model inputs are stored; the returned rows leave out the category indicators.
+    """
+    study = Study.at(spark, folder)
+    examples = _whole_cohort(study, study.levels)
+    save_fill_values(store or new_store(spark, "imputation"), examples.inputs)
     rows = examples.rows.selectExpr("stay_id", "split = 'train' AS is_fit", "input_values")
-    return explode_features(rows, ["stay_id", "is_fit"], examples.inputs.features, imputed_value="input_values")
+    cells = explode_features(rows, ["stay_id", "is_fit"], examples.inputs.features, imputed_value="input_values")
+    return cells.where(" AND ".join(f"NOT startswith(feature, '{column}_')" for column in CATEGORICAL_COLUMNS))
 
 
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,11 +217,62 @@ def model_selection_job(spark: SparkSession, folder: str, space: SearchSpace = S
         return small_table(spark, RESULT_SCHEMA)
 
 
-def full_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every stage, and return the exported risk list with its crosswalk; no rows with too few stays."""
+def _lacks_stays(failure: StageFailed) -> bool:
+    return failure.stage == "model_selection" and isinstance(failure.__cause__, NotEnoughData)
+
+
+def full_run(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """Run every stage, and return the exported risk list with its crosswalk; no rows with too few stays.
+
+    ``settings`` are those of ``Run``. Unless they hold a secret, every call draws the same display ids.
+    """
     try:
-        return Run(Study.at(spark, folder), new_store(spark, "run")).execute()
+        return Run(Study.at(spark, folder), new_store(spark, "run"), **{"display_secret": ""} | settings).execute()
     except StageFailed as failure:
-        if failure.stage == "model_selection" and isinstance(failure.__cause__, NotEnoughData):
+        if _lacks_stays(failure):
             return small_table(spark, RISK_LIST_SCHEMA)
         raise
+
+
+def configured_study(
+    spark: SparkSession,
+    folder: str,
+    families: tuple[type, ...] = (Logistic,),
+    design: Design = VARIANT_DESIGN,
+    patterns: OutcomePatterns = NARROW_OUTCOMES,
+) -> DataFrame:
+    """Run a variant of the study up to model selection, and list each stay's part in it and its test score."""
+    store, space = new_store(spark, "study"), SearchSpace({kind: GRIDS[kind] for kind in families}, seed=design.seed)
+    run = Run(Study(SourceTables(spark, folder), patterns=patterns), store, space=space, design=design)
+    results = store.below(selection.FOLDER)
+    try:
+        run.execute(["extraction", "featurization", "labelling", "model_selection"])
+        scores = store.below(selection.BUNDLE).read("test_stays").select("stay_id", "probability")
+    except StageFailed as failure:
+        if not _lacks_stays(failure):
+            raise
+        scores = small_table(spark, {"stay_id": "bigint", "probability": "double"})
+    roles = ("stay_id", COMPOSITE, "split", CALIBRATION_FOLD, "is_explained")
+    scored = results.read("assignments").join(scores, "stay_id", "left")
+    return scored.selectExpr(*roles, "probability AS calibrated_probability")
+
+
+def unit_holdout_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the stays of each care unit with a logistic model that was fitted on the other units alone."""
+    return run_unit_holdout(Study.at(spark, folder), new_store(spark, "units"))
+
+
+def new_stay_scoring(
+    spark: SparkSession, folder: str, go_live: datetime = GO_LIVE, settings: Boosted = Boosted()
+) -> DataFrame:
+    """Package a calibrated boosted model from the stays before ``go_live``, and score later ones from the package.
+
+    With too few earlier stays there is no package, and the later ones are listed without a risk.
+    """
+    study, store = Study.at(spark, folder), new_store(spark, "deployment")
+    try:
+        deployment.build_package(study, go_live, settings).save(store)
+    except NotEnoughData:
+        unscored = deployment.admitted_since(study, go_live).select("stay_id", "n_imputed")
+        return store.write(deployment.NEW_SCORES, unscored.unionByName(small_table(spark, deployment.SCORE_SCHEMA), True))
+    return deployment.score_new_stays(study, store, go_live)

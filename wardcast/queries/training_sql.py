@@ -1,6 +1,6 @@
 """The results of ``training`` that involve no fit, stated in DuckDB's SQL over the source tables."""
 
-from wardcast.queries.features_sql import FEATURE_MATRIX
+from wardcast.queries.features_sql import FEATURE_MATRIX, ONE_HOT_INDICATORS
 from wardcast.queries.labels_sql import PRIMARY_LABELS
 
 TRAINING_SET = f"""
@@ -11,6 +11,9 @@ FROM ({FEATURE_MATRIX}) m JOIN ({PRIMARY_LABELS}) l ON l.stay_id = m.stay_id
 IMPUTATION_FILL_VALUES = f"""
 SELECT feature, coalesce(median(feature_value) FILTER (NOT ends_with(feature, '_count')), 0) AS fill_value
 FROM ({TRAINING_SET}) GROUP BY feature
+UNION ALL
+SELECT feature, median(indicator::DOUBLE) FROM ({ONE_HOT_INDICATORS}) SEMI JOIN ({PRIMARY_LABELS}) USING (stay_id)
+GROUP BY feature
 """
 
 IMPUTED_MATRIX = f"""

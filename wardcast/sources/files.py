@@ -1,14 +1,16 @@
-"""Small records and whole-folder replacement, through the same Hadoop file systems that hold the tables."""
+"""Small records and versioned folders, through the same Hadoop file systems that hold the tables."""
 
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-DRAFTS, REPLACED = "_drafts", "_replaced"
+VERSIONS = "_versions"
 
 
 def child(folder: str, *names: str) -> str:
@@ -27,6 +29,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder."""
+    system, path = _resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(path)]
+
+
 def write_record(spark: SparkSession, location: str, record: dict) -> None:
     """Write ``record`` as one JSON file."""
     system, path = _resolve(spark, location)
@@ -51,35 +59,70 @@ def read_record(spark: SparkSession, location: str) -> dict | None:
         stream.close()
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has created under a name of its own making."""
+    system, path = _resolve(spark, own_folder)
+    system.delete(path, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this run has just created removed when the application ends."""
     system, path = _resolve(spark, own_folder)
     system.deleteOnExit(path)
 
 
-def _move(spark: SparkSession, origin: str, destination: str) -> None:
-    (system, source), (_, target) = _resolve(spark, origin), _resolve(spark, destination)
-    system.mkdirs(target.getParent())
-    if not system.rename(source, target):
-        raise OSError(f"could not move {origin} to {destination}")
+@dataclass(frozen=True)
+class RecordLog:
+    """JSON records in a folder, numbered from 0. Adding one is a single small write, and a torn one does not count."""
+
+    spark: SparkSession
+    folder: str
+
+    def _location(self, number: int) -> str:
+        return child(self.folder, f"{number:09d}.json")
+
+    def get(self, number: int) -> dict | None:
+        """One record, or None if there is none of that number."""
+        return read_record(self.spark, self._location(number))
+
+    def __len__(self) -> int:
+        beyond = 1
+        while self.get(beyond - 1) is not None:
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: self.get(number) is None)
+
+    def __iter__(self) -> Iterator[dict]:
+        return map(self.get, range(len(self)))
+
+    def last(self) -> dict | None:
+        """The newest record, found without reading more than a few others."""
+        return self.get(count - 1) if (count := len(self)) else None
+
+    def append(self, record: dict) -> None:
+        """Add a record. A log has one writer at a time."""
+        write_record(self.spark, self._location(len(self)), record)
+
+
+def current(spark: SparkSession, location: str) -> str:
+    """Where the contents of ``location`` are: in its published version if it has versions, else right there."""
+    system, path = _resolve(spark, location)
+    pointer = RecordLog(spark, child(location, VERSIONS)).last() if system.isDirectory(path) else None
+    return child(location, pointer["folder"]) if pointer else location
 
 
 @contextmanager
 def replacing(spark: SparkSession, location: str) -> Iterator[str]:
-    """Give out a new path to write a folder to, and put that folder at ``location`` if the block succeeds.
+    """Give out a new folder below ``location``, and make it the ``current`` version if the block succeeds.
 
-    Until then readers see what was there before, and after an error they still do. Earlier contents
-    are never deleted: they are set aside under ``_replaced``, for the site's retention rules to expire.
+    Nothing is moved, and one small record publishes the version, so readers see the old or the new one
+    wherever the job stops, also on an object store. Earlier versions are never deleted: they are left for
+    the site's retention rules to expire.
     """
-    parent, name = posixpath.split(str(location).rstrip("/"))
-    attempt = f"{name}-{uuid.uuid4().hex[:12]}"
-    draft = child(parent, DRAFTS, attempt)
+    versions = RecordLog(spark, child(location, VERSIONS))
+    folder = f"v{len(versions)}-{uuid.uuid4().hex[:12]}"
     try:
-        yield draft
+        yield child(location, folder)
     except Exception:
-        system, own_draft = _resolve(spark, draft)
-        system.delete(own_draft, True)
+        remove(spark, child(location, folder))
         raise
-    if exists(spark, location):
-        _move(spark, location, child(parent, REPLACED, attempt))
-    _move(spark, draft, location)
+    versions.append({"folder": folder})

@@ -2,29 +2,27 @@
 
 A load is written to a folder of its own and counts only when its record exists. A job that
 stops half-way thus leaves the table as it was, and a load that comes again is recognised by its id.
-A table has one writer at a time.
+A table has one writer at a time, who never needs to read its whole history.
 """
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.functions.sql import summarize
+from wardcast.session import shuffle_partitions
 from wardcast.sources import files
 from wardcast.sources.schemas import Schema, conform, ddl
+from wardcast.sources.scratch import materialize, new_folder
 from wardcast.sources.tables import small_table
 
-LOADS_PER_SNAPSHOT = 16
-
-
-class Load(NamedTuple):
-    """The record that commits a load. A snapshot holds the whole table, not just the load's own rows."""
-
-    load_id: str
-    folder: str
-    is_snapshot: bool
+MAX_LAYERS = 16
+BUCKET = "key_bucket"
 
 
 class AppendTable:
@@ -32,93 +30,124 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema):
         self.spark, self.folder, self.schema = spark, folder, schema
-        self._known_loads: list[Load] = []
+        self._loads = files.RecordLog(spark, files.child(folder, "_loads"))
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load with this id was committed."""
-        return any(load.load_id == load_id for load in self._loads())
+        claim = files.read_record(self.spark, self._claim(load_id))
+        return claim is not None and (self._loads.get(claim["number"]) or {}).get("load_id") == load_id
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add ``rows``, unless this load was added before."""
         if not self.has_load(load_id):
-            self._commit(rows, load_id)
+            self._commit(conform(rows, self.schema, "the load"), load_id)
 
     def read(self) -> DataFrame:
         """The rows of all committed loads."""
-        return self._scan(self._loads())
+        return self._scan([load["folder"] for load in self._loads])
 
-    def _record(self, number: int) -> str:
-        return files.child(self.folder, "_loads", f"{number:09d}.json")
+    def _claim(self, load_id: str) -> str:
+        """The record that says under which number a load was about to be committed."""
+        return files.child(self.folder, "_load_ids", f"{hashlib.sha256(load_id.encode()).hexdigest()}.json")
 
-    def _loads(self) -> list[Load]:
-        """All committed loads in order; only records that are new to this object are read."""
-        loads = list(self._known_loads)
-        while record := files.read_record(self.spark, self._record(len(loads))):
-            loads.append(Load(**record))
-        self._known_loads = loads
-        return loads
-
-    def _path(self, load: Load) -> str:
-        return files.child(self.folder, load.folder)
-
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        if not loads:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._path, loads))
+        return self.spark.read.schema(ddl(self.schema)).parquet(*(files.child(self.folder, name) for name in folders))
+
+    def _store(self, rows: DataFrame, folder: str) -> dict:
+        """Write a load's files, and return what its record should say about them."""
+        rows.write.parquet(files.child(self.folder, folder))
+        return {}
 
-    def _commit(self, rows: DataFrame, load_id: str, is_snapshot: bool = False) -> None:
-        number = len(self._loads())
-        load = Load(load_id, f"{number:09d}-{uuid.uuid4().hex[:12]}", is_snapshot)
-        conform(rows, self.schema, "the load").write.parquet(self._path(load))
-        files.write_record(self.spark, self._record(number), load._asdict())
+    def _commit(self, rows: DataFrame, load_id: str) -> None:
+        number = len(self._loads)
+        folder = f"{number:09d}-{uuid.uuid4().hex[:12]}"
+        details = self._store(rows, folder)
+        files.write_record(self.spark, self._claim(load_id), {"number": number})
+        self._loads.append({"load_id": load_id, "folder": folder, **details})
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, in which later loads replace and insert rows.
 
-    A load stores only the rows that it changes, so its cost does not grow with the table. Every
-    ``loads_per_snapshot`` loads, the whole table is written out again to keep reading cheap.
+    Rows lie in hash buckets of the key's first column, as many as the session had shuffle partitions at the
+    first load. A load adds a layer to the buckets that it touches, and a lookup reads only the buckets of its
+    keys. A bucket that has ``max_layers`` is written out again with the next load.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: Schema,
-        key: Sequence[str],
-        loads_per_snapshot: int = LOADS_PER_SNAPSHOT,
+        self, spark: SparkSession, folder: str, schema: Schema, key: Sequence[str], max_layers: int = MAX_LAYERS
     ):
         super().__init__(spark, folder, schema)
-        self.key, self.loads_per_snapshot = list(key), loads_per_snapshot
+        self.key, self.max_layers = list(key), max_layers
+
+    @classmethod
+    def index_of(cls, rows: DataFrame, *key: str) -> Self:
+        """A copy of ``rows`` for this run only, in which a few keys can be looked up without reading the rest."""
+        index = cls(rows.sparkSession, new_folder(rows.sparkSession, "index"), dict(rows.dtypes), key)
+        index.upsert(rows, "all")
+        files.remove_at_exit(index.spark, index.folder)
+        return index
 
     def upsert(self, changes: DataFrame, load_id: str) -> None:
         """Store ``changes``, which hold each non-null key once, unless this load was stored before."""
-        live = self._live_loads()
-        if len(live) < self.loads_per_snapshot:
-            self.append(changes, load_id)
-        elif not self.has_load(load_id):
-            layers = [*(self._scan([load]) for load in live), conform(changes, self.schema, "the load")]
-            self._commit(self._overlay(layers), load_id, is_snapshot=True)
+        self.append(changes, load_id)
+
+    def accumulate(self, arrived: DataFrame, aggregates: Sequence[str], load_id: str) -> None:
+        """Like ``upsert``, but combine each row with the stored one of its key. ``arrived`` is read several times."""
+        if not self.has_load(load_id):
+            stored = self.lookup(arrived).join(arrived, self.key, "left_semi")
+            self.upsert(summarize(arrived.unionByName(stored), self.key, *aggregates), load_id)
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        return self._overlay([self._scan([load]) for load in self._live_loads()] or [self._scan([])])
+        return self._overlay(self._layers(range(self._state()["n_buckets"])))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The latest rows whose first key column has a value that ``wanted`` has in its column of that name."""
+        if not self._state()["layers"]:
+            return self._scan([])
+        values = materialize(wanted.select(self.key[0]).distinct())
+        buckets = {bucket for (bucket,) in values.selectExpr(self._bucket()).distinct().collect()}
+        matching = [layer.join(values, self.key[0], "left_semi") for layer in self._layers(buckets)]
+        return self._overlay(matching)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a later snapshot has made obsolete, for the site's retention job to expire."""
-        live = self._live_loads()
-        return [self._path(load) for load in self._loads() if load not in live]
+        """The folders all of whose buckets have been written again, for the site's retention job to expire."""
+        live = self._state()["layers"]
+        return [files.child(self.folder, load["folder"]) for load in self._loads if load["folder"] not in live]
+
+    def _state(self) -> dict:
+        """``n_buckets``, and ``layers``: from the oldest folder on, the buckets in which it still counts."""
+        return self._loads.last() or {"n_buckets": shuffle_partitions(self.spark), "layers": {}}
+
+    def _bucket(self) -> str:
+        first = self.key[0]
+        return f"pmod(xxhash64(CAST({first} AS {self.schema[first]})), {self._state()['n_buckets']}) AS {BUCKET}"
 
-    def _live_loads(self) -> list[Load]:
-        loads = self._loads()
-        return loads[max((at for at, load in enumerate(loads) if load.is_snapshot), default=0) :]
+    def _layers(self, buckets: Collection[int]) -> list[DataFrame]:
+        wanted = (
+            [f"{folder}/{BUCKET}={bucket}" for bucket in held if bucket in buckets]
+            for folder, held in self._state()["layers"].items()
+        )
+        return [self._scan(folders) for folders in wanted if folders]
 
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        """Later layers over earlier ones. Only the changes are ranked; the base is merely filtered."""
-        base, *changes = layers
-        if not changes:
-            return base
-        stacked = reduce(DataFrame.union, (rows.selectExpr("*", f"{n} AS _layer") for n, rows in enumerate(changes)))
+        """Later layers over earlier ones."""
+        if len(layers) < 2:
+            return (layers[0] if layers else self._scan([])).select(*self.schema)
+        stacked = reduce(DataFrame.union, (rows.selectExpr("*", f"{n} AS _layer") for n, rows in enumerate(layers)))
         newest_first = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _layer DESC) AS _age"
-        latest = stacked.selectExpr("*", newest_first).where("_age = 1").drop("_layer", "_age")
-        return latest.unionByName(base.join(stacked, self.key, "left_anti"))
+        return stacked.selectExpr("*", newest_first).where("_age = 1").select(*self.schema)
+
+    def _store(self, rows: DataFrame, folder: str) -> dict:
+        state, location = self._state(), files.child(self.folder, folder)
+        depths = Counter(bucket for held in state["layers"].values() for bucket in held)
+        full = {bucket for bucket, depth in depths.items() if depth >= self.max_layers}
+        bucketed = self._overlay([*self._layers(full), rows]).selectExpr("*", self._bucket())
+        bucketed.hint("rebalance", BUCKET).write.parquet(location, partitionBy=BUCKET)
+        layers = {name: sorted(set(held) - full) for name, held in state["layers"].items()}
+        written = (name.partition("=") for name in files.names_in(self.spark, location))
+        layers[folder] = sorted(int(bucket) for column, _, bucket in written if column == BUCKET)
+        return {"n_buckets": state["n_buckets"], "layers": {name: held for name, held in layers.items() if held}}

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.errors import WardcastError
-from wardcast.sources.files import child, remove_at_exit
+from wardcast.sources.files import child, remove, remove_at_exit
+
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,10 +46,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
-    remove_at_exit(spark, folder)
+    if (of_block := _short_lived.get()) is None:
+        remove_at_exit(spark, folder)
+    else:
+        of_block.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes within a block when that ends, so that an endless job leaves no trail."""
+    token = _short_lived.set(own_folders := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in own_folders:
+            remove(spark, folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a block. Its lineage stays, so lost parts are redone."""

@@ -27,9 +27,9 @@ def require_window(record: dict | None, wanted_hours: int, owner: str) -> None:
 class StageStore:
     """A folder of named tables.
 
-    Each table is a plain Parquet folder with a JSON stamp that is written after its data. A table
-    without a stamp is unfinished, and is never read. ``start`` numbers the attempts of a run that was
-    stopped and started again; it goes into every stamp.
+    Each version of a table is a plain Parquet folder with a JSON stamp that is written after its data. A
+    table without a stamp is unfinished, and is never read. ``start`` numbers the attempts of a run that
+    was stopped and started again; it goes into every stamp.
     """
 
     spark: SparkSession
@@ -40,9 +40,13 @@ class StageStore:
         """Where the table or file ``name`` lies."""
         return files.child(self.folder, name)
 
+    def current(self, name: str) -> str:
+        """Where the files of the published version of ``name`` lie."""
+        return files.current(self.spark, self.path(name))
+
     def below(self, name: str) -> "StageStore":
         """The store in the subfolder ``name``."""
-        return replace(self, folder=self.path(name))
+        return replace(self, folder=self.current(name))
 
     @contextmanager
     def replacing(self, name: str) -> Iterator["StageStore"]:
@@ -63,7 +67,7 @@ class StageStore:
         """Replace the table ``name``, stamp it with the given fields, and return it as stored."""
         with self.draft(name, rows, partition_by, **stamp):
             pass
-        return self._scan(self.path(name), rows.schema)
+        return self._scan(self.current(name), rows.schema)
 
     def report(self, name: str, findings: dict) -> None:
         """Keep a job's few figures as the JSON file ``reports/NAME.json``."""
@@ -71,20 +75,21 @@ class StageStore:
 
     def stamp(self, name: str) -> dict | None:
         """The stamp of a finished table, else None."""
-        return files.read_record(self.spark, files.child(self.folder, name, STAMP_FILE))
+        return files.read_record(self.spark, files.child(self.current(name), STAMP_FILE))
 
     def was_begun(self, name: str) -> bool:
         """Whether anything of the table exists, finished or not."""
-        return files.exists(self.spark, self.path(name))
+        return files.exists(self.spark, self.path(name)) and bool(files.names_in(self.spark, self.path(name)))
 
     def read(self, name: str, observation_hours: int | None = None) -> DataFrame:
         """A finished table. With ``observation_hours``, it must be stamped with that window."""
-        stamp = self.stamp(name)
-        if observation_hours is not None and self.was_begun(name):
+        location = self.current(name)
+        stamp = files.read_record(self.spark, files.child(location, STAMP_FILE))
+        if observation_hours is not None and (stamp or self.was_begun(name)):
             require_window(stamp, observation_hours, f"table '{name}'")
         if stamp is None:
             raise MissingTable(f"table '{name}' is missing or unfinished in {self.folder}")
-        return self._scan(self.path(name), StructType.fromJson(stamp["schema"]))
+        return self._scan(location, StructType.fromJson(stamp["schema"]))
 
     def _scan(self, location: str, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(location)

@@ -1,5 +1,6 @@
 """The source tables: a folder of files or a catalog database, read in batch or as streams."""
 
+import posixpath
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from wardcast.errors import MissingTable, SizeBoundExceeded
 from wardcast.functions.sql import literals
 from wardcast.session import cores
-from wardcast.sources.files import child
+from wardcast.sources.files import child, current
 from wardcast.sources.schemas import Schema, conform, ddl, required_schema
 
 NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -46,14 +47,18 @@ class SourceTables:
             rows = reader.table(f"{self.location}.{table}")
         else:
             # A file stream accepts a single file only if its path is written as a pattern.
-            rows = reader.load(child(self.location, f"{table}.{{{self.format}}}"), self.format, stored)
+            folder, name = posixpath.split(self._path(table))
+            rows = reader.load(child(folder, f"{{{name}}}"), self.format, stored)
         return conform(rows, required_schema(table), table)
 
+    def _path(self, table: str) -> str:
+        return current(self.spark, child(self.location, f"{table}.{self.format}"))
+
     def _open(self, table: str) -> DataFrame:
         try:
             if self.format == "catalog":
                 return self.spark.table(f"{self.location}.{table}")
-            return self.spark.read.load(child(self.location, f"{table}.{self.format}"), self.format)
+            return self.spark.read.load(self._path(table), self.format)
         except AnalysisException as error:
             if error.getCondition() in NOT_FOUND:
                 raise MissingTable(f"table '{table}' is missing from {self.location}") from error

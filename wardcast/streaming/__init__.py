@@ -1,5 +1,6 @@
 """Stored tables that stay current while rows arrive, built from the same operators as the batch jobs.
 
 No job sets a watermark. Only a row's own event time decides where it belongs, and it must count
-even if it arrives weeks late; state is one small row per result row.
+even if it arrives weeks late. What a job knows about a stay lies in bucketed tables, of which a batch
+reads and writes only the part that belongs to its own stays.
 """

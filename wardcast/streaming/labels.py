@@ -6,27 +6,33 @@ from wardcast.operators.labels import TREATMENTS, first_treatments, label_stays,
 from wardcast.plans.study import Study
 from wardcast.sources.files import child
 from wardcast.sources.incremental import KeyedTable
+from wardcast.sources.schemas import TIME
 from wardcast.sources.scratch import materialize
 from wardcast.streaming.live import LiveTable, Pace, deliver
 
 LABEL_KEY = ("stay_id", "horizon_hours")
+FIRSTS = [f"first_{name}" for name in TREATMENTS]
 
 
 def start_horizon_labels(study: Study, folder: str, pace: Pace = Pace()) -> LiveTable:
     """Start every stay from its death and follow-up alone, and relabel it whenever a treatment arrives.
 
-    The state is each stay's earliest treatment times, so a late row with an earlier start wins.
+    Each stay's earliest treatment times are kept, so a late row with an earlier start wins.
     """
-    stays = materialize(with_deathtime(study.cohort, study.admissions))
-    untreated = stays.selectExpr("*", *(f"CAST(NULL AS TIMESTAMP_NTZ) AS first_{name}" for name in TREATMENTS))
-    initial = label_stays(untreated, study.windows)
-    labels = KeyedTable(study.sources.spark, child(folder, "labels"), dict(initial.dtypes), LABEL_KEY)
+    spark, windows = study.sources.spark, study.windows
+    stays = KeyedTable.index_of(with_deathtime(study.cohort, study.admissions), "stay_id")
+    initial = label_stays(stays.read().selectExpr("*", *(f"CAST(NULL AS {TIME}) AS {name}" for name in FIRSTS)), windows)
+    labels = KeyedTable(spark, child(folder, "labels"), dict(initial.dtypes), LABEL_KEY)
     labels.upsert(initial, "initial")
+    schema = {"stay_id": "bigint", **dict.fromkeys(FIRSTS, TIME)}
+    firsts = KeyedTable(spark, child(folder, "first_treatments"), schema, ["stay_id"])
 
-    def relabel(firsts: DataFrame, load_id: str) -> None:
-        labels.upsert(label_stays(stays.join(firsts, "stay_id"), study.windows), load_id)
+    def relabel(treatments: DataFrame, load_id: str) -> None:
+        touched = materialize(stays.lookup(treatments))
+        arrived = materialize(first_treatments(treatments, touched, windows))
+        firsts.accumulate(arrived, [f"min({name}) AS {name}" for name in FIRSTS], load_id)
+        labels.upsert(label_stays(touched.join(firsts.lookup(arrived), "stay_id"), windows), load_id)
 
     streams = (study.sources.stream(table, pace.files_per_batch) for table in ("inputevents", "procedureevents"))
-    treatments = treatment_events(*streams, study.sources.read("d_items"))
-    query = deliver(first_treatments(treatments, study.cohort, study.windows), folder, pace, relabel)
-    return LiveTable(query, labels.read)
+    arriving = treatment_events(*streams, study.sources.read("d_items"), study.patterns)
+    return LiveTable(deliver(arriving, folder, pace, relabel), labels.read)

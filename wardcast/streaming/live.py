@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardcast.errors import ForeignCheckpoint
 from wardcast.session import cores
-from wardcast.sources.files import child
-from wardcast.sources.scratch import cached
+from wardcast.sources.files import child, read_record, write_record
+from wardcast.sources.scratch import cached, short_lived_scratch
+
+CHECKPOINT, OWNER_RECORD = "_checkpoint", "_stream.json"
 
 
 @dataclass(frozen=True)
@@ -39,16 +42,23 @@ class LiveTable:
 def deliver(changes: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
     """Call ``apply`` with each batch of new or changed rows, and with a load id for the tables it writes.
 
-    After a stop Spark repeats the unfinished batch under the same id, which those tables recognise.
+    After a stop Spark repeats the unfinished batch under the same id, which those tables recognise. Ids mean
+    something only under one checkpoint, so tables that were filled under another are refused.
     """
+    spark, checkpoint, owner_record = changes.sparkSession, child(folder, CHECKPOINT), child(folder, OWNER_RECORD)
+    owner, query = read_record(spark, owner_record), read_record(spark, child(checkpoint, "metadata"))
+    if owner and owner != query:
+        raise ForeignCheckpoint(f"the tables in {folder} were filled under another checkpoint; start in a new folder")
 
     def on_batch(arrived: DataFrame, number: int) -> None:
-        # A batch is small beside the state, and would otherwise leave a file for each of its partitions.
-        with cached(arrived.coalesce(cores(changes.sparkSession))) as batch:
+        if read_record(spark, owner_record) is None:
+            write_record(spark, owner_record, read_record(spark, child(checkpoint, "metadata")))
+        # A batch is small, and would otherwise leave a file for each partition of the state.
+        with short_lived_scratch(spark), cached(arrived.coalesce(cores(spark))) as batch:
             # State is saved only if the batch is computed in full, which a recognised load would skip.
             batch.write.format("noop").mode("append").save()
             apply(batch, f"batch_{number}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", child(folder, "_checkpoint")).start()
+    return writer.option("checkpointLocation", checkpoint).start()

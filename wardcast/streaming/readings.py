@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.functions.sql import summarize
-from wardcast.operators.readings import SIGNAL_KEY, TOTALS_SCHEMA, stats_from_totals, triage
+from wardcast.operators import readings
+from wardcast.operators.readings import MERGED_TOTALS, SIGNAL_KEY, TOTALS_SCHEMA
 from wardcast.plans.study import Study
+from wardcast.session import run_concurrently
 from wardcast.sources.files import child
 from wardcast.sources.incremental import AppendTable, KeyedTable
 from wardcast.sources.schemas import required_schema
+from wardcast.sources.scratch import cached, materialize
 from wardcast.streaming.live import LiveTable, Pace, deliver
 
 VERDICT_KEY = ("feature_name", "verdict")
@@ -25,30 +28,53 @@ def start_triage(study: Study, folder: str, pace: Pace = Pace()) -> LiveTable:
     spark = study.sources.spark
     kept = {verdict: triaged_readings(spark, folder, verdict) for verdict in TRIAGE_TABLES}
     tallies = AppendTable(spark, child(folder, "tallies"), {**dict.fromkeys(VERDICT_KEY, "string"), "n_rows": "bigint"})
+    cohort = KeyedTable.index_of(study.cohort, "stay_id")
 
     def sort_out(batch: DataFrame, load_id: str) -> None:
-        for verdict, table in kept.items():
-            table.append(batch.where(f"verdict = '{verdict}'"), load_id)
-        tallies.append(summarize(batch, VERDICT_KEY, "count(*) AS n_rows"), load_id)
+        stays = materialize(cohort.lookup(batch))
+        with cached(readings.triage(batch, stays, study.signals, study.windows.observation_hours)) as judged:
+            for verdict, table in kept.items():
+                table.append(judged.where(f"verdict = '{verdict}'"), load_id)
+            tallies.append(summarize(judged, VERDICT_KEY, "count(*) AS n_rows"), load_id)
 
-    arriving = study.sources.stream("chartevents", pace.files_per_batch)
-    judged = triage(arriving, study.cohort, study.signals, study.windows.observation_hours)
-    query = deliver(judged, folder, pace, sort_out)
+    query = deliver(study.sources.stream("chartevents", pace.files_per_batch), folder, pace, sort_out)
     return LiveTable(query, lambda: summarize(tallies.read(), VERDICT_KEY, "sum(n_rows) AS n_rows"))
 
 
-def totals_stream(study: Study, pace: Pace) -> DataFrame:
-    """The running totals of each stay and signal, over the streams of vitals and laboratory results."""
-    return study.totals(*(study.sources.stream(table, pace.files_per_batch) for table in ("chartevents", "labevents")))
+class LiveTotals:
+    """The stored totals of each stay and signal, and the stream of readings that adds to them."""
 
+    def __init__(self, study: Study, folder: str):
+        self.study, spark, cohort = study, study.sources.spark, study.cohort
+        self.table = KeyedTable(spark, child(folder, "signal_totals"), TOTALS_SCHEMA, SIGNAL_KEY)
+        self._by_stay, self._by_admission = run_concurrently(
+            spark,
+            lambda: KeyedTable.index_of(cohort, "stay_id"),
+            lambda: KeyedTable.index_of(cohort, "hadm_id", "stay_id"),
+        )
 
-def totals_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that holds the latest rows of ``totals_stream``."""
-    return KeyedTable(spark, child(folder, "signal_totals"), TOTALS_SCHEMA, SIGNAL_KEY)
+    def stream(self, pace: Pace) -> DataFrame:
+        """Vitals and laboratory results of the known signals as one stream, told apart by ``is_lab``."""
+        vitals, labs = (self.study.sources.stream(name, pace.files_per_batch) for name in ("chartevents", "labevents"))
+        both = vitals.selectExpr("*", "false AS is_lab").unionByName(labs.selectExpr("*", "true AS is_lab"), True)
+        return readings.select_signals(both, [signal.itemid for signal in self.study.signals])
+
+    def add(self, batch: DataFrame, load_id: str) -> DataFrame:
+        """Add a batch, unless it is already in, and return its own totals. It meets only its own stays."""
+        signals, hours = self.study.signals, self.study.windows.observation_hours
+        vitals, labs = batch.where("NOT is_lab").drop("hadm_id"), batch.where("is_lab").drop("stay_id")
+        early = run_concurrently(
+            batch.sparkSession,
+            lambda: readings.window_vitals(vitals, materialize(self._by_stay.lookup(vitals)), signals, hours),
+            lambda: readings.window_labs(labs, materialize(self._by_admission.lookup(labs)), signals, hours),
+        )
+        arrived = materialize(readings.signal_totals(readings.combined(*early), signals))
+        self.table.accumulate(arrived, MERGED_TOTALS, load_id)
+        return arrived
 
 
 def start_signal_stats(study: Study, folder: str, pace: Pace = Pace()) -> LiveTable:
     """Keep each stay's statistics of the observation window current."""
-    totals = totals_table(study.sources.spark, folder)
-    query = deliver(totals_stream(study, pace), folder, pace, totals.upsert)
-    return LiveTable(query, lambda: stats_from_totals(totals.read()))
+    totals = LiveTotals(study, folder)
+    query = deliver(totals.stream(pace), folder, pace, totals.add)
+    return LiveTable(query, lambda: readings.stats_from_totals(totals.table.read()))

@@ -13,10 +13,9 @@ from wardcast.plans.study import Study
 from wardcast.settings import RiskBands
 from wardcast.sources.files import child
 from wardcast.sources.incremental import KeyedTable
-from wardcast.sources.scratch import materialize
 from wardcast.sources.tables import SourceTables
 from wardcast.streaming.live import LiveTable, Pace, deliver
-from wardcast.streaming.readings import totals_stream, totals_table
+from wardcast.streaming.readings import LiveTotals
 
 RISK_LIST_SCHEMA = {"stay_id": "bigint", "n_readings": "bigint", "probability": "double", "risk_category": "string"}
 DAILY_KEY = ("score_date", "model_name", "horizon_hours")
@@ -31,18 +30,17 @@ def _with_reading_count(matrix: DataFrame, signals: Sequence[Signal]) -> DataFra
 def start_risk_scores(study: Study, folder: str, pace: Pace = Pace(), bands: RiskBands = RiskBands()) -> LiveTable:
     """Keep a risk list current with the stored boosted model. A batch rescores only the stays that it touches."""
     spark, model = study.sources.spark, study.boosted_model.on_used_features()
-    demographics = materialize(study.demographics)
-    totals = totals_table(spark, folder)
+    demographics, totals = KeyedTable.index_of(study.demographics, "stay_id"), LiveTotals(study, folder)
     risk_list = KeyedTable(spark, child(folder, "risk_list"), RISK_LIST_SCHEMA, ["stay_id"])
 
-    def rescore(changed: DataFrame, load_id: str) -> None:
-        totals.upsert(changed, load_id)
-        stats = stats_from_totals(totals.read().join(changed, "stay_id", "left_semi"))
-        matrix = feature_matrix(None, stats, demographics, study.signals, model.inputs.levels())
+    def rescore(batch: DataFrame, load_id: str) -> None:
+        touched = totals.add(batch, load_id)
+        stats = stats_from_totals(totals.table.lookup(touched))
+        matrix = feature_matrix(None, stats, demographics.lookup(touched), study.signals, model.inputs.levels())
         inputs = model_inputs(_with_reading_count(matrix, study.signals), model.inputs, ("stay_id", "n_readings"))
         risk_list.upsert(with_risk_category(score(inputs, model.predictor), bands), load_id)
 
-    return LiveTable(deliver(totals_stream(study, pace), folder, pace, rescore), risk_list.read)
+    return LiveTable(deliver(totals.stream(pace), folder, pace, rescore), risk_list.read)
 
 
 def start_alert_counts(
