@@ -23,11 +23,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut boilerplate lines out of the texts, and bring ``n_chars`` up to date where a text has changed."""
-    kept = dedup_lines(docs)
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.expr("IF(n_dropped > 0, length(text), n_chars)"))
-    return kept.drop(*{"n_lines", "n_dropped"}.difference(docs.columns))
+    """Cut boilerplate lines out of the texts, and bring ``n_chars`` up to date."""
+    kept = dedup_lines(docs, with_counts=False)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,21 +66,20 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
     return materialize(summarize(words, ["row_key"], "map_from_entries(collect_list(struct(word, bits))) AS keep"))
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The documents with only their kept lines, and with ``n_lines`` (before) and ``n_dropped``."""
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = True) -> DataFrame:
+    """The documents with only their kept lines and, ``with_counts``, with ``n_lines`` (before) and ``n_dropped``."""
     keep, text = bitmaps["keep"], docs["text"]
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     kept = F.filter(lines, lambda _, n: F.coalesce(F.getbit(keep[F.shiftright(n, 6)], n % 64) == 1, F.lit(True)))
     cleared = F.aggregate(F.map_values(keep), F.lit(0), lambda total, bits: total + F.bit_count(F.bitwise_not(bits)))
-    added = {
-        "text": F.when(keep.isNull(), text).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.size(lines).cast("bigint"),
-        "n_dropped": F.coalesce(cleared, F.lit(0)).cast("bigint"),
-    }
+    counts = {"n_lines": F.size(lines).cast("bigint"), "n_dropped": F.coalesce(cleared, F.lit(0)).cast("bigint")}
+    added = {"text": F.when(keep.isNull(), text).otherwise(F.array_join(kept, "\n")), **(counts if with_counts else {})}
     return join_findings(docs, bitmaps, "left").withColumns(added).drop(keep, bitmaps["row_key"])
 
 
-def dedup_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS, with_counts: bool = True
+) -> DataFrame:
     """Drop each shared line from every document but the one with the largest id that holds it.
 
     Lines are compared without ASCII white space at their ends and with A-Z in lower case. A line is
@@ -89,4 +88,4 @@ def dedup_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: in
     Every row comes back, whatever its length. A null or empty text is one empty line and stays as it
     is. Rows with the same id count as one document; so do all rows with a null id, which is the smallest.
     """
-    return apply_bitmaps(docs, keep_bitmaps(docs, min_length, min_documents))
+    return apply_bitmaps(docs, keep_bitmaps(docs, min_length, min_documents), with_counts)
