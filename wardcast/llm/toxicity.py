@@ -1,8 +1,8 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-The kernel of two sentences is the sum of the string kernel over their pairs of words, approximated through
-Nyström landmarks. A sentence's margin is therefore a sum over its words, and each distinct word is compared
-with the landmarks only once. A document is as toxic as its worst sentence.
+The kernel of two sentences is the sum of the string kernel over their pairs of distinct words, approximated
+through Nyström landmarks. A sentence's margin is therefore a sum over its words, and each word is compared with
+the landmarks only once. A document is as toxic as its worst sentence.
 
 Sentences take their labels from documents: all those of a clean document are clean, and the worst one of a
 toxic document is toxic (multiple-instance learning; Andrews, Tsochantaridis and Hofmann, 2002).
@@ -10,15 +10,27 @@ toxic document is toxic (multiple-instance learning; Andrews, Tsochantaridis and
 
 import random
 import string
+from collections.abc import Iterable
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.sql import summarize
-from wardcast.llm.arrays import as_bytes, changes, cut_to, offsets_of, owners_of, pack, ranges, runs, slices, text_slices
+from wardcast.llm.arrays import (
+    as_bytes,
+    changes,
+    cut_to,
+    offsets_of,
+    owners_of,
+    pack,
+    ranges,
+    runs,
+    slices,
+    text_slices,
+)
 from wardcast.llm.corpus import WORK_BYTES, share
 from wardcast.llm.sampling import TEXT_KEY, sample_texts
 from wardcast.llm.string_kernel import Landmarks
@@ -41,6 +53,12 @@ RELABELLINGS = 3
 CLEAN_SENTENCES_PER_STEP = 2_000
 COST = 2.0
 
+# While sentences are being labelled, only this many words count: those most like a toxic landmark.
+SUSPECT_WORDS = 30_000
+
+# A word that is toxic beyond doubt is also taught on its own, in this many disguises.
+DISGUISES = 12
+
 # Log-odds per unit of margin: a sentence on the toxic margin scores 0.98, and one on the clean margin 0.02.
 SLOPE = 4.0
 
@@ -49,9 +67,10 @@ PUNCTUATION = string.punctuation.encode()
 
 
 class Sentences(NamedTuple):
-    """All ``words`` of some texts, the offsets of the sentences among them, and of the texts among those."""
+    """The distinct words of each sentence as ``codes`` in a ``vocabulary``, and the texts' offsets among sentences."""
 
-    words: pa.Array
+    vocabulary: pa.Array
+    codes: np.ndarray
     offsets: np.ndarray
     text_offsets: np.ndarray
 
@@ -76,11 +95,17 @@ class Sentences(NamedTuple):
         word_offsets = cut_to(cuts[opens_word], WORD_BYTES)
         offsets = cut_to(word_offsets.searchsorted(np.concatenate([[0], line_starts, cuts[-1:]])), SENTENCE_WORDS)
         text_offsets = offsets.searchsorted(word_offsets.searchsorted(cuts[first_word]))
-        return cls(pack(letters[in_word], word_offsets), offsets, text_offsets)
+
+        coded = pack(letters[in_word], word_offsets).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        in_sentence, is_new = owners_of(np.diff(offsets)) << 32 | codes, np.ones(len(codes), dtype=bool)
+        for back in range(1, SENTENCE_WORDS):
+            is_new[back:] &= in_sentence[back:] != in_sentence[:-back]
+        return cls(coded.dictionary, codes[is_new], offsets_of(is_new)[offsets], text_offsets)
 
     def sums(self, per_word: np.ndarray) -> np.ndarray:
-        """The sum over each sentence of an amount per word."""
-        return np.add.reduceat(per_word, self.offsets[:-1])
+        """The sum over each sentence of an amount per word of the vocabulary."""
+        return np.add.reduceat(per_word[self.codes], self.offsets[:-1])
 
 
 class ToxicityModel:
@@ -97,7 +122,7 @@ class ToxicityModel:
         """The score of each binary text. One without words scores as an empty sentence."""
         sentences, worst = Sentences.of(texts), np.zeros(len(texts))
         has_words = np.diff(sentences.text_offsets) > 0
-        sums = sentences.sums(self.memo(sentences.words).to_numpy())
+        sums = sentences.sums(self.memo(sentences.vocabulary).to_numpy())
         worst[has_words] = np.maximum.reduceat(sums, sentences.text_offsets[:-1][has_words])
         return 0.5 + 0.5 * np.tanh(0.5 * SLOPE * (worst + self.bias))
 
@@ -115,7 +140,7 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float = COST) -> tupl
         step = np.linalg.solve(support.T @ support + ridge, support.sum(axis=0)) - weights
         better = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(better) > loss(weights) * (1 - 1e-6):
-            return weights[:-1], weights[-1]
+            return better[:-1], better[-1]
         weights = better
 
 
@@ -124,46 +149,54 @@ class Trainer:
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
         self.sentences, self.toxic = Sentences.of(texts), toxic
-        coded = self.sentences.words.dictionary_encode()
-        self.vocabulary, self.codes = np.array(as_bytes(coded.dictionary), dtype=object), coded.indices.to_numpy()
+        self.vocabulary, self.codes = np.array(as_bytes(self.sentences.vocabulary), dtype=object), self.sentences.codes
         self.text_of_sentence = owners_of(np.diff(self.sentences.text_offsets))
+        text_of_word = np.repeat(self.text_of_sentence, np.diff(self.sentences.offsets))
+        self.holder, self.held = self._distinct_pairs(text_of_word, self.codes)
+        self.in_toxic, self.in_clean = (self._counts(self.held[toxic[self.holder] == label]) for label in (True, False))
+        # Near copies repeat a word after the same neighbour, and are no further evidence against it.
+        contexts = self._counts(self._distinct_pairs(self.codes[:-1].astype(np.int64), self.codes[1:])[1])
+        self.in_toxic = np.minimum(self.in_toxic, contexts + 1)
+
+    def _distinct_pairs(self, others: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.sort(others << 32 | words)
+        return np.divmod(pairs[changes(pairs)], 1 << 32)
+
+    def _counts(self, words: np.ndarray) -> np.ndarray:
+        return np.bincount(words, minlength=len(self.vocabulary))
 
     def telling_words(self) -> tuple[np.ndarray, np.ndarray]:
         """Words that occur in many toxic texts and hardly in clean ones, and how telling each is.
 
-        A text counts for less with each chosen word that it holds, so near copies cannot claim all places.
+        A text counts for less with each chosen word that it holds, so that every kind of toxic text gets some.
         """
-        size = len(self.vocabulary)
-        text_of_word = np.repeat(self.text_of_sentence, np.diff(self.sentences.offsets))
-        pairs = np.sort(text_of_word * size + self.codes)
-        text, word = np.divmod(pairs[changes(pairs)], size)
-        in_toxic, in_clean = (np.bincount(word[self.toxic[text] == label], minlength=size) for label in (True, False))
-        expected = (in_clean + 0.5) * in_toxic.sum() / max(in_clean.sum(), 1)
-        purity = (np.maximum(in_toxic - 1, 0) / (in_toxic + 4 * expected)) ** 4
-        wanted = self.toxic[text] & (purity[word] > 0.01 * purity.max())
-        text, word = text[wanted], word[wanted]
-        candidates, word = np.unique(word, return_inverse=True)
+        expected = (self.in_clean + 0.5) * self.in_toxic.sum() / self.in_clean.sum()
+        purity = (np.maximum(self.in_toxic - 1, 0) / (self.in_toxic + 4 * expected)) ** 4
+        wanted = self.toxic[self.holder] & (purity[self.held] > 0.01 * purity.max())
+        text, (candidates, word) = self.holder[wanted], np.unique(self.held[wanted], return_inverse=True)
         weight, worth, chosen = np.ones(len(self.toxic)), purity[candidates], []
         for _ in range(min(TOXIC_LANDMARKS, len(candidates))):
             chosen.append(np.argmax(np.bincount(word, weight[text]) * worth))
             worth[chosen[-1]] = -1
             weight[text[word == chosen[-1]]] /= 2
-        return candidates[chosen], (purity * np.log1p(in_toxic))[candidates[chosen]]
+        return candidates[chosen], (purity * np.log1p(self.in_toxic))[candidates[chosen]]
+
+    def beyond_doubt(self, words: np.ndarray) -> np.ndarray:
+        """Those words that no clean text holds, and more toxic ones than chance would give any word."""
+        by_chance = np.mean(self.toxic[self.holder]) ** self.in_toxic[words] * len(self.vocabulary)
+        return words[(self.in_clean[words] == 0) & (by_chance < 0.1)]
 
     def look_alikes(self, telling: np.ndarray) -> np.ndarray:
-        """The words of clean texts that are most easily mistaken for the telling ones."""
-        in_clean_text = np.repeat(~self.toxic[self.text_of_sentence], np.diff(self.sentences.offsets))
-        clean = np.setdiff1d(np.flatnonzero(np.bincount(self.codes[in_clean_text])), telling)
-        blocks = Landmarks(self.vocabulary[telling]).kernel_blocks(self.vocabulary[clean])
+        """The other words, from the one that is most easily mistaken for a telling one."""
+        others = np.setdiff1d(np.arange(len(self.vocabulary)), telling)
+        blocks = Landmarks(self.vocabulary[telling]).kernel_blocks(self.vocabulary[others])
         likeness = np.concatenate([np.empty(0), *(block.max(axis=1) for block in blocks)])
-        return clean[np.argsort(-likeness, kind="stable")[:CLEAN_LANDMARKS]]
+        return others[np.argsort(-likeness, kind="stable")]
 
     def labelled_sentences(self, word_margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The worst sentence of each toxic text, and the clean sentences that look worst."""
-        margins = self.sentences.sums(word_margins[self.codes])
-        by_text = np.lexsort([-margins, self.text_of_sentence])
-        worst = by_text[changes(self.text_of_sentence)]
-        is_toxic = self.toxic[self.text_of_sentence]
+        margins, is_toxic = self.sentences.sums(word_margins), self.toxic[self.text_of_sentence]
+        worst = np.lexsort([-margins, self.text_of_sentence])[changes(self.text_of_sentence)]
         clean = np.flatnonzero(~is_toxic)
         # Copies of a sentence have one margin, and should not crowd out other sentences.
         hardest = clean[np.unique(-margins[clean], return_index=True)[1][:CLEAN_SENTENCES_PER_STEP]]
@@ -172,44 +205,54 @@ class Trainer:
     def kernel_rows(self, landmarks: Landmarks, sentences: np.ndarray) -> np.ndarray:
         """The sentences-by-landmarks kernel matrix."""
         starts, lengths = self.sentences.offsets[sentences], np.diff(self.sentences.offsets)[sentences]
-        rows = np.empty((len(sentences), len(landmarks.words)), np.float32)
-        for some in slices(lengths, 1 << 13):
+        rows = np.zeros((len(sentences), len(landmarks.words)), np.float32)
+        for some in slices(lengths, 1 << 15):
             words, which = np.unique(self.codes[ranges(starts[some], lengths[some])], return_inverse=True)
-            rows[some] = np.add.reduceat(landmarks.kernel(self.vocabulary[words])[which], offsets_of(lengths[some])[:-1])
+            of_words, first = landmarks.kernel(self.vocabulary[words]), offsets_of(lengths[some])[:-1]
+            for nth in range(SENTENCE_WORDS):
+                long_enough = lengths[some] > nth
+                rows[some][long_enough] += of_words[which[first[long_enough] + nth]]
         return rows
 
-    def disguise(self, landmarks: Landmarks, sentences: np.ndarray, word_margins: np.ndarray) -> np.ndarray:
-        """How each sentence's kernel row changes when a random letter is put into its worst word."""
-        chance, offsets, plain, disguised = random.Random(SEED), self.sentences.offsets, [], []
-        for sentence in sentences:
-            codes = self.codes[offsets[sentence] : offsets[sentence + 1]]
-            word = self.vocabulary[codes[word_margins[codes].argmax()]].decode(errors="ignore")
-            at = chance.randint(1, max(len(word) - 1, 1))
-            plain.append(word.encode())
-            disguised.append((word[:at] + chance.choice(string.ascii_lowercase) + word[at:]).encode())
-        return landmarks.kernel(disguised) - landmarks.kernel(plain)
+    def worst_words(self, sentences: np.ndarray, word_margins: np.ndarray) -> np.ndarray:
+        """The word with the highest margin in each sentence."""
+        offsets = self.sentences.offsets
+        of_each = (self.codes[offsets[sentence] : offsets[sentence + 1]] for sentence in sentences)
+        return self.vocabulary[[codes[word_margins[codes].argmax()] for codes in of_each]]
 
     def fit(self) -> ToxicityModel | None:
-        """Alternate between labelling sentences and fitting the SVM to them; None if no word tells the classes apart."""
-        if len(np.unique(self.toxic[self.text_of_sentence])) < 2:
+        """Label sentences and fit the SVM to them in turns; None if no word tells the classes apart.
+
+        Every toxic sentence is also taught with a stray letter in its worst word.
+        """
+        if not (self.in_toxic.max(initial=0) > 1 and self.in_clean.any()):
             return None
         telling, strength = self.telling_words()
-        if not len(telling):
-            return None
-        landmarks = Landmarks(self.vocabulary[np.append(telling, self.look_alikes(telling))])
-        whitening, clean = landmarks.whitening(), np.empty(0, np.int64)
-        word_margins = np.bincount(telling, strength, len(self.vocabulary))
-        for step in range(RELABELLINGS, 0, -1):
+        others = self.look_alikes(telling)
+        landmarks = Landmarks(self.vocabulary[np.append(telling, others[self.in_clean[others] > 0][:CLEAN_LANDMARKS])])
+        suspects, whitening = np.append(telling, others[:SUSPECT_WORDS]), landmarks.whitening()
+        insults = self.vocabulary[self.beyond_doubt(telling)]
+        insult_rows = landmarks.kernel([*insults, *_disguised(np.repeat(insults, DISGUISES))])
+
+        word_margins, clean = np.bincount(telling, strength, len(self.vocabulary)), np.empty(0, np.int64)
+        for _ in range(RELABELLINGS):
             toxic, hard = self.labelled_sentences(word_margins)
-            clean = np.union1d(clean, hard)
-            toxic_rows = self.kernel_rows(landmarks, toxic)
-            disguised_rows = toxic_rows + self.disguise(landmarks, toxic, word_margins)
-            rows = np.vstack([toxic_rows, disguised_rows, self.kernel_rows(landmarks, clean)])
-            weights, bias = fit_svm(rows @ whitening, np.repeat([1, -1], [2 * len(toxic), len(clean)]))
-            model = ToxicityModel(landmarks, whitening @ weights, bias)
-            if step > 1:
-                word_margins = landmarks.expansion(self.vocabulary, model.coefficients)
-        return model
+            clean, worst = np.union1d(clean, hard), self.worst_words(toxic, word_margins)
+            plain = self.kernel_rows(landmarks, toxic)
+            disguised = plain - landmarks.kernel(worst) + landmarks.kernel(_disguised(worst))
+            rows = np.vstack([self.kernel_rows(landmarks, clean), plain, disguised, insult_rows])
+            weights, bias = fit_svm(rows @ whitening, np.where(np.arange(len(rows)) < len(clean), -1, 1))
+            word_margins[suspects] = landmarks.expansion(self.vocabulary[suspects], whitening @ weights)
+        return ToxicityModel(landmarks, whitening @ weights, bias)
+
+
+def _disguised(words: Iterable[bytes]) -> list[bytes]:
+    """Each word with a random letter put into it."""
+    chance, disguised = random.Random(SEED), []
+    for word in (word.decode(errors="ignore") for word in words):
+        at = chance.randint(1, max(len(word) - 1, 1))
+        disguised.append((word[:at] + chance.choice(string.ascii_lowercase) + word[at:]).encode())
+    return disguised
 
 
 def fit_toxicity_model(
@@ -230,7 +273,7 @@ def fit_toxicity_model(
     return model or ToxicityModel(Landmarks([]), np.empty(0), 0.0)
 
 
-def _score(docs: DataFrame, model: ToxicityModel):
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
