@@ -48,6 +48,12 @@ def test_weak_parts_count_only_with_their_complement(spark, no_broadcast):
         f"{ACCESS}\n[other]\n{OPAQUE}": [("access", ACCESS)],
         "user=ann\npassword=abc": [("account", "user=ann"), ("short_assign", "password=abc")],
         f"db://db.invalid token={OPAQUE}": [("endpoint", "db://db.invalid"), ("assign", f"token={OPAQUE}")],
+        "ann@mail.invalid on 192.0.2.7": [],
+        "a@mail.invalid, 192.0.2.7:22, 1.2.3.4.5, passwd=x": [
+            ("email", "a@mail.invalid"),
+            ("address", "192.0.2.7:22"),
+            ("short_assign", "passwd=x"),
+        ],
         f"https://site.invalid/?page={OPAQUE}": [],
     }
     texts = list(cases)

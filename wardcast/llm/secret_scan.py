@@ -41,6 +41,7 @@ STRONG_DETECTORS = (
 )
 WEAK_DETECTORS = (
     Detector("account", "identifier", rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|app|key)_?id){_IS}[\w.@-]+"),
+    Detector("email", "identifier", r"(?<![\w.+-])[\w.+-]++@[\w-]++\.[\w.-]*\w"),
     Detector(
         "opaque",
         "secret",
@@ -51,6 +52,7 @@ WEAK_DETECTORS = (
         "endpoint",
         rf"""(?i)(?<![a-z0-9])(?:[a-z]{{2,12}}+://[^\s"'<>]+|(?:host|server|endpoint){_IS}[\w.:/-]+)""",
     ),
+    Detector("address", "endpoint", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?(?!\.?\d)"),
 )
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
 
