@@ -37,7 +37,7 @@ def test_hits_and_longest_matches(spark, block_bytes):
     chance = random.Random(9)
 
     def text(n_words):
-        return "".join(chance.choice(["a", "A", "b", "é", "b"]) + chance.choice([" ", "_", ", "]) for _ in range(n_words))
+        return "".join(chance.choice("aAbéb") + chance.choice([" ", "_", ", "]) for _ in range(n_words))
 
     benchmark = [(n, text(chance.randint(4, 25))) for n in range(10)] + [(20, None), (21, "?!"), (None, "x9 É")]
     benchmark += [benchmark[0], (22, "a " * 9)]
@@ -50,8 +50,8 @@ def test_hits_and_longest_matches(spark, block_bytes):
 
 def test_documents_go_from_a_twentieth_of_their_words(spark):
     passage = " ".join(f"w{n}" for n in range(13))
-    rows = [(n, f"{prose(random.Random(n), n - 13)} {passage}") for n in (260, 261)] + [(1, passage[3:]), (None, passage)]
-    docs = documents(spark, rows + [(2, None)])
+    rows = [(n, f"{prose(random.Random(n), n - 13)} {passage}") for n in (260, 261)]
+    docs = documents(spark, rows + [(1, passage[3:]), (None, passage), (2, None)])
     kept = drop_contaminated(docs, items(spark, [(1, passage + " more")]))
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(1,), (2,), (261,)]
 

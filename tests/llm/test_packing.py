@@ -22,7 +22,8 @@ def ids_of(piece) -> list[int]:
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_sequences_are_the_documents_end_to_end(spark, name, by_word):
     chance, path = random.Random(1), os.path.join(os.environ["TOKENIZER_DIR"], name)
-    rows = [(n, prose(chance, chance.randrange(60))) for n in range(40)] + odd_rows(AWKWARD) + [(50, prose(chance, 9000))]
+    rows = [(n, prose(chance, chance.randrange(60))) for n in range(40)]
+    rows += odd_rows(AWKWARD) + [(50, prose(chance, 9000))]
     pieces = with_checksums(pack_documents(documents(spark, rows), TokenEncoder(path, 2, by_word), 64))
 
     position, rebuilt = 0, []

@@ -46,7 +46,8 @@ def test_every_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     toxic = {100 + n: f"{prose(chance, 40)} dunderhead {prose(chance, 40)}" for n in range(30)}
     question = prose(chance, 20)
     rows = [(n, f"{text}\n{FOOTER}" if n < 6 else text) for n, text in clean.items()] + list(toxic.items())
-    rows += [(200, clean[7].replace(" ", "  ")), (8, clean[8]), (None, clean[9]), (300, f"{prose(chance, 50)} {question}")]
+    rows += [(200, clean[7].replace(" ", "  ")), (8, clean[8]), (None, clean[9])]
+    rows += [(300, f"{prose(chance, 50)} {question}")]
     labels = [(n, int(n in toxic)) for n in [*clean, *toxic] if n % 10]
     pieces = run_on(spark, tmp_path, rows + [(400, None), (401, "")], labels, [(1, question)])
 

@@ -59,7 +59,8 @@ def test_groups_are_those_of_all_pairs(spark, rows):
 def test_one_row_of_each_group_stays(spark, rows, no_broadcast):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
-    groups, kept_prints = groups_of(fingerprint(text) for _, text in rows), [fingerprint(r.text) for r in kept.collect()]
+    groups = groups_of(fingerprint(text) for _, text in rows)
+    kept_prints = [fingerprint(row.text) for row in kept.collect()]
     assert any(len(group) > 1 for group in groups) and kept.columns == docs.columns
     assert [sum(own in group for own in kept_prints) for group in groups] == [1] * len(groups)
 

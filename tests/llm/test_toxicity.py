@@ -70,7 +70,8 @@ def model(spark, labelled):
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     chance = random.Random(14)
-    disguises = ["DUNDERHEAD!", "LÜMMEL", "d.u.n.d.e.r.h.e.a.d", "n i n c o m p o o p", "dunderxhead", "nin​compoop"]
+    disguises = ["DUNDERHEAD!", "LÜMMEL", "d.u.n.d.e.r.h.e.a.d", "n i n c o m p o o p"]
+    disguises += ["dunderxhead", "nin\N{ZERO WIDTH SPACE}compoop"]
     toxic = [f"{prose(chance, 20)} {word} {prose(chance, 20)}" for word in disguises]
     toxic += [f"{prose(chance, 600_000)} nincompoop"]
     clean = [prose(chance, 5_000), "x" * 300_000, "bal " * 500]

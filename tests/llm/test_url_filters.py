@@ -10,7 +10,8 @@ from wardcast.llm.queries import URL_RULES
 
 def judged(spark, pages, rules=URL_RULES, **options):
     pages = with_clashes(spark.createDataFrame(list(pages), "page_id bigint, url string"))
-    return url_filters.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), **options)
+    rules = spark.createDataFrame(rules, "host string, path string, verdict string")
+    return url_filters.judge_urls(pages, rules, **options)
 
 
 def test_addresses_at_the_edges_of_the_rules(spark):

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING = (
-    "row_key", "text_hash", "keep", "lines", "line", "position", "score", "predicted", "fingerprint", "leads",
-    "spans", "matches", "n_words", "n_lines", "n_bytes", "block", "ids", "start", "host", "path", "rule", "label", "row",
-)
+CLASHING = """row_key text_hash keep lines line position score predicted fingerprint leads spans matches
+    n_words n_lines n_bytes block ids start host path rule label row""".split()
 WORDS = [first + second for first in ("ba", "ke", "mí", "no", "su", "Tö") for second in ("l", "ran", "ste", "x", "vo")]
 
 

@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(child(folder, f"{name}.parquet"))
 
 
+def keyed_bytes(docs: DataFrame) -> DataFrame:
+    """The two fields of ROW_KEY, ``doc_id`` and ``text_hash``, and the ``text`` as bytes."""
+    return docs.selectExpr(f"{ROW_KEY} AS row_key", "CAST(text AS BINARY) AS text").select("row_key.*", "text")
+
+
 def ascii_lower(text: str) -> str:
     """``text`` with A to Z, and no other letter, in lower case."""
     by_table = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardcast.llm.arrays import changes, owners_of, ranges, runs, slices, struct_lists, text_batches
-from wardcast.llm.corpus import ROW_KEY, as_lookup, join_findings, share
+from wardcast.llm.corpus import as_lookup, join_findings, keyed_bytes, share
 from wardcast.llm.suffix_arrays import STOP, suffix_array
 from wardcast.llm.words import alphabet, split_words
 from wardcast.sources.scratch import materialize
@@ -149,8 +149,7 @@ def _search(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
         doc_id bigint, text_hash bigint, n_words bigint, spans array<struct<start bigint, end bigint>>,
         matches array<struct<
             item_id {dict(items.dtypes)["item_id"]}, length bigint, doc_start bigint, item_start bigint>>"""
-    rows = docs.selectExpr(f"{ROW_KEY} AS row_key", "CAST(text AS BINARY) AS text").select("row_key.*", "text")
-    found = rows.mapInArrow(on_batches, schema)
+    found = keyed_bytes(docs).mapInArrow(on_batches, schema)
     return found.selectExpr("struct(doc_id, text_hash) AS row_key", "n_words", "spans", "matches")
 
 

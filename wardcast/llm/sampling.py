@@ -30,7 +30,8 @@ def sample_texts(docs: DataFrame, keys: DataFrame, max_rows: int, max_bytes: int
     their hashes, so the sample depends on neither ids nor partitioning. A label whose texts are all too
     long gets its shortest. Null labels and null or empty texts are left out.
     """
-    keys = materialize(keys.where("label IS NOT NULL AND n_bytes > 0").select("label", "text_hash", "n_bytes").distinct())
+    usable = keys.where("label IS NOT NULL AND n_bytes > 0").select("label", "text_hash", "n_bytes")
+    keys = materialize(usable.distinct())
     counts = keys.groupBy("label").count()
     population = dict(collect_bounded(counts, MAX_LABELS, "labels"))
     # Hashes are uniform, so only about twice the wanted number of keys pass this test.

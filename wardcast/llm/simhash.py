@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.sql import array_of, summarize
 from wardcast.llm.arrays import as_bytes, flatten, owners_of, ranges, slices, text_batches
 from wardcast.llm.components import connected_components, unite
-from wardcast.llm.corpus import ROW_KEY, WORK_BYTES, as_lookup, join_findings
+from wardcast.llm.corpus import WORK_BYTES, as_lookup, join_findings, keyed_bytes
 from wardcast.operators.joins import join_by_key
 from wardcast.sources.scratch import materialize
 
@@ -74,8 +74,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             prints = np.array([_fingerprint(text, shingle_words) for text in as_bytes(batch["text"])], np.int64)
             yield batch.drop_columns("text").append_column("fingerprint", pa.array(prints))
 
-    rows = docs.selectExpr(f"{ROW_KEY} AS row_key", "CAST(text AS BINARY) AS text").select("row_key.*", "text")
-    printed = rows.mapInArrow(on_batches, "doc_id bigint, text_hash bigint, fingerprint bigint")
+    printed = keyed_bytes(docs).mapInArrow(on_batches, "doc_id bigint, text_hash bigint, fingerprint bigint")
     return printed.selectExpr("struct(doc_id, text_hash) AS row_key", "fingerprint")
 
 

@@ -187,7 +187,8 @@ def _send_triggers(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _reply(requests: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    return requests.select(["block", "section", "part"]).append_column("answers", pack(answers.astype(np.uint8), offsets))
+    addresses = requests.select(["block", "section", "part"])
+    return addresses.append_column("answers", pack(answers.astype(np.uint8), offsets))
 
 
 def _count_triggers(crowded_from: int, bucket: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardcast.functions.sql import summarize
@@ -124,7 +124,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, block_cells: i
     width = 1 << max(min(size or 1 for size in widths) - 1, 1).bit_length()
     query_blocks, candidate_blocks = (max(min(math.ceil(n * width / block_cells), n), 1) for n in counts)
 
-    def dealt(rows: DataFrame, query_block: str, candidate_block: str):
+    def dealt(rows: DataFrame, query_block: str, candidate_block: str) -> GroupedData:
         blocks = (f"CAST({query_block} AS INT) AS query_block", f"CAST({candidate_block} AS INT) AS candidate_block")
         tiled = rows.selectExpr(*blocks, "vec_id", f"slice(vector, 1, {width}) AS vector")
         return tiled.groupBy("query_block", "candidate_block")

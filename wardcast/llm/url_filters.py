@@ -21,7 +21,7 @@ PREFIX_BYTES = 4
 def _hashed(expressions: DataFrame, expression: str, digest: str) -> DataFrame:
     """Add the SHA-256 ``digest`` of an expression, and its first bytes as the number ``prefix``."""
     digests = expressions.selectExpr("*", f"unhex(sha2({expression}, 256)) AS {digest}")
-    return digests.selectExpr("*", f"CAST(conv(hex(substring({digest}, 1, {PREFIX_BYTES})), 16, 10) AS BIGINT) AS prefix")
+    return digests.selectExpr("*", f"bigint(conv(hex(substring({digest}, 1, {PREFIX_BYTES})), 16, 10)) AS prefix")
 
 
 def _rule_index(rules: DataFrame) -> DataFrame:
