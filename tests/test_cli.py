@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql
 from wardcast.cli import build_parser, main
-from wardcast.models.forest import Forest
+from wardcast.models.mllib import Forest
 from wardcast.plans.extraction import window_record
 from wardcast.queries import features_sql
 from wardcast.sources.schemas import RECORD_SCHEMAS

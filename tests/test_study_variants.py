@@ -4,6 +4,7 @@ import csv
 import math
 import shutil
 from datetime import timedelta
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from wardcast.plans.export import CROSSWALK, Export, run_export
 from wardcast.plans.study import Study
 from wardcast.plans.transport import run_unit_holdout
 from wardcast.queries import explanations, training
-from wardcast.settings import RiskBands, Windows
+from wardcast.settings import Design, RiskBands, Windows
 from wardcast.sources.stages import StageStore
 
 A_MONTH = timedelta(days=31)
@@ -73,7 +74,7 @@ def test_a_configured_study_uses_its_settings_and_explains_in_real_units(spark,
     tables = hospital_tables()
     tables["inputevents"] = [(n, NOREPINEPHRINE if n % 4 else DOPAMINE, t) for n, _, t in tables["inputevents"][8:]]
     monkeypatch.setattr(training, "new_store", lambda *_: store)
-    design = training.Design(training.Fraction(1, 4), 4, 50, 7)
+    design = Design(Fraction(1, 4), calibration_folds=4, explanation_sample=50, seed=7)
     found = training.configured_study(spark, write_tables(tmp_path / "in", **tables), design=design).toPandas()
 
     test, died = found[found.split == "test"], {row[0] for row in tables["admissions"] if row[5:6] == (at(25),)}
@@ -101,7 +102,8 @@ def test_a_held_out_unit_has_no_say_in_its_own_scores(spark, tmp_path, store):
     assert (found.train_n + found.groupby("care_unit").train_n.transform("size") == len(found)).all()
     (report,) = Path(store.below("unit_holdout").current("metrics.csv")).glob("*.csv")
     areas = {row["care_unit"]: float(row["roc_auc"]) for row in csv.DictReader(report.read_text().splitlines())}
-    own = {unit: pairwise_auc(rows.probability, rows.deteriorated_composite) for unit, rows in found.groupby("care_unit")}
+    by_unit = found.groupby("care_unit")
+    own = {unit: pairwise_auc(rows.probability, rows.deteriorated_composite) for unit, rows in by_unit}
     assert areas == pytest.approx(own) and set(own) == {"North", "north ", "(unknown)"} and min(own.values()) > 0.75
 
 

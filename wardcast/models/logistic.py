@@ -62,7 +62,7 @@ class _Descent:
         self.converged = np.abs(self.step).max() < STEP_TOLERANCE
 
 
-def _loss_derivatives(linear: LinearPredictor, inputs: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def _derivatives(linear: LinearPredictor, inputs: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """The weighted log loss of some rows, its gradient and the lower half of its Hessian, in one array."""
     design = np.column_stack([(inputs - linear.center) / linear.spread, np.ones(len(labels))])
     log_odds = design @ np.append(linear.coefficients, linear.intercept)
@@ -83,7 +83,7 @@ def _summed_derivatives(rows: TrainingRows, descents: Sequence[_Descent]) -> np.
             inputs, labels = as_matrix(batch["input_values"]), batch["label"].to_numpy()
             for at, (holdout, linear, class_weights) in enumerate(tried):
                 seen = batch[holdout.column].to_numpy() != holdout.fold if holdout else slice(None)
-                own = _loss_derivatives(linear, inputs[seen], labels[seen], class_weights[labels[seen]])
+                own = _derivatives(linear, inputs[seen], labels[seen], class_weights[labels[seen]])
                 sums[at] = sums.get(at, 0) + own
         for at, own in sums.items():
             yield pa.record_batch({"descent": [at], "sums": [own]})

@@ -133,8 +133,8 @@ def paired_auc_test(scored: DataFrame, by: Sequence[str], model: str = "model_na
     both = shared.selectExpr(*pair, "outcome", "stack(2, 'a', score_a, 'b', score_b) AS (side, probability)")
     of_negative = ratio("positives_so_far - n_positive / 2D", "positives_total")
     of_positive = ratio("negatives_total - negatives_so_far + n_negative / 2D", "negatives_total")
-    curve = score_curve(both, [*pair, "side"])
-    placements = materialize(curve.selectExpr(*pair, "side", "probability", f"array({of_negative}, {of_positive}) AS at"))
+    curve = score_curve(both, [*pair, "side"]).selectExpr("*", f"array({of_negative}, {of_positive}) AS at")
+    placements = materialize(curve.select(*pair, "side", "probability", "at"))
     for side in "ab":
         own = placements.where(f"side = '{side}'").selectExpr(*pair, f"probability AS score_{side}", f"at AS at_{side}")
         shared = join_by_key(shared, own, [*pair, f"score_{side}"])

@@ -18,7 +18,8 @@ def signal_trends(readings: DataFrame, hours: int) -> DataFrame:
     The deviation is null for one reading, and the slope if all readings share one time.
     """
     hour = f"least(CAST(offset_hours AS INT), {hours - 1})"
-    words = (f"bit_or(IF({hour} DIV 64 = {word}, shiftleft(1L, {hour} % 64), 0L))" for word in range(math.ceil(hours / 64)))
+    bit = f"shiftleft(1L, {hour} % 64)"
+    words = (f"bit_or(IF({hour} DIV 64 = {word}, {bit}, 0L))" for word in range(math.ceil(hours / 64)))
     return summarize(
         readings,
         SIGNAL_KEY,
@@ -42,7 +43,8 @@ def totals_by_arrival(readings: DataFrame, hours: int) -> DataFrame:
 
 def known_totals(arrivals: DataFrame, hours: int) -> DataFrame:
     """From ``totals_by_arrival``, each stay's signal totals as they stood after each hour."""
-    standing = arrivals.where(f"known_hour <= {hours}").selectExpr("*", f"explode(sequence(known_hour, {hours})) AS {AS_OF}")
+    in_time = arrivals.where(f"known_hour <= {hours}")
+    standing = in_time.selectExpr("*", f"explode(sequence(known_hour, {hours})) AS {AS_OF}")
     return summarize(standing, [*SIGNAL_KEY, AS_OF], *MERGED_TOTALS)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardcast.clinical import COMPOSITE, OUTCOMES
-from wardcast.functions.sql import summarize
+from wardcast.functions.sql import literal, summarize
 from wardcast.functions.time import hours_between
 from wardcast.models.predictors import RiskModel
 from wardcast.models.scoring import score
@@ -46,11 +46,12 @@ def lead_times(study: Study, model: RiskModel) -> DataFrame:
     treated = summarize(study.treatments, ["stay_id"], "min(event_time) AS first_treated")
     times = {outcome: f"{outcome}_time" for outcome in OUTCOMES}
     times["any"] = f"least({', '.join(times.values())})"
+    by_kind = ", ".join(f"{literal(kind)}, {time}" for kind, time in times.items())
     events = materialize(
         study.label_table.where(f"{COMPOSITE} = 1")
         .join(warnings, "stay_id")
         .join(treated, "stay_id", "left")
-        .selectExpr("*", f"explode(map({', '.join(f'{kind!r}, {time}' for kind, time in times.items())})) AS (outcome, at)")
+        .selectExpr("*", f"explode(map({by_kind})) AS (outcome, at)")
         .where("at IS NOT NULL")
         .selectExpr(
             "horizon_hours",

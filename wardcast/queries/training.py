@@ -274,5 +274,6 @@ def new_stay_scoring(
         deployment.build_package(study, go_live, settings).save(store)
     except NotEnoughData:
         unscored = deployment.admitted_since(study, go_live).select("stay_id", "n_imputed")
-        return store.write(deployment.NEW_SCORES, unscored.unionByName(small_table(spark, deployment.SCORE_SCHEMA), True))
+        listed = unscored.unionByName(small_table(spark, deployment.SCORE_SCHEMA), allowMissingColumns=True)
+        return store.write(deployment.NEW_SCORES, listed)
     return deployment.score_new_stays(study, store, go_live)

@@ -21,7 +21,8 @@ def start_horizon_labels(study: Study, folder: str, pace: Pace = Pace()) -> Live
     """
     spark, windows = study.sources.spark, study.windows
     stays = KeyedTable.index_of(with_deathtime(study.cohort, study.admissions), "stay_id")
-    initial = label_stays(stays.read().selectExpr("*", *(f"CAST(NULL AS {TIME}) AS {name}" for name in FIRSTS)), windows)
+    untreated = stays.read().selectExpr("*", *(f"CAST(NULL AS {TIME}) AS {name}" for name in FIRSTS))
+    initial = label_stays(untreated, windows)
     labels = KeyedTable(spark, child(folder, "labels"), dict(initial.dtypes), LABEL_KEY)
     labels.upsert(initial, "initial")
     schema = {"stay_id": "bigint", **dict.fromkeys(FIRSTS, TIME)}

@@ -56,7 +56,8 @@ class LiveTotals:
     def stream(self, pace: Pace) -> DataFrame:
         """Vitals and laboratory results of the known signals as one stream, told apart by ``is_lab``."""
         vitals, labs = (self.study.sources.stream(name, pace.files_per_batch) for name in ("chartevents", "labevents"))
-        both = vitals.selectExpr("*", "false AS is_lab").unionByName(labs.selectExpr("*", "true AS is_lab"), True)
+        vitals, labs = vitals.selectExpr("*", "false AS is_lab"), labs.selectExpr("*", "true AS is_lab")
+        both = vitals.unionByName(labs, allowMissingColumns=True)
         return readings.select_signals(both, [signal.itemid for signal in self.study.signals])
 
     def add(self, batch: DataFrame, load_id: str) -> DataFrame:
