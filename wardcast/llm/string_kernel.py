@@ -81,4 +81,4 @@ class Landmarks:
         """The matrix that turns kernel rows into Nyström features (Williams and Seeger, 2001)."""
         values, vectors = np.linalg.eigh(self.kernel(self.words).astype(float))
         useful = values > 1e-4
-        return vectors[:, useful] / np.sqrt(values[useful])
+        return (vectors[:, useful] / np.sqrt(values[useful])).astype(np.float32)

@@ -76,7 +76,20 @@ class Sentences(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
-        """Split binary texts. Punctuation inside a word is dropped, and spaced-out letters are one word."""
+        """Split binary texts a few at a time, and put the parts under one vocabulary."""
+        parts = [cls._of_some(texts[some]) for some in (slice(0), *text_slices(texts, WORK_BYTES // 2))]
+        merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        recoded = np.split(merged.indices.to_numpy(), offsets_of([len(part.vocabulary) for part in parts])[1:])
+        return cls(
+            merged.dictionary,
+            np.concatenate([new_code[part.codes] for part, new_code in zip(parts, recoded)]),
+            offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])),
+            offsets_of(np.concatenate([np.diff(part.text_offsets) for part in parts])),
+        )
+
+    @classmethod
+    def _of_some(cls, texts: pa.Array) -> Self:
+        """Punctuation inside a word is dropped, and spaced-out letters are one word."""
         tidy = []
         for text in as_bytes(texts):
             for end in SENTENCE_ENDS:
@@ -129,15 +142,17 @@ class ToxicityModel:
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float = COST) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear SVM with squared hinge loss, by Newton's method (Keerthi and DeCoste, 2005)."""
-    signed = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
+    signed = np.column_stack([features, np.ones(len(features))])
+    signed *= signs[:, None]
     weights, ridge = np.zeros(signed.shape[1]), np.eye(signed.shape[1]) / (2 * cost)
 
     def loss(at: np.ndarray) -> float:
         return at @ ridge @ at + np.square(np.maximum(1 - signed @ at, 0)).sum()
 
     while True:
-        support = signed[signed @ weights < 1]
-        step = np.linalg.solve(support.T @ support + ridge, support.sum(axis=0)) - weights
+        support = signed @ weights < 1
+        blocks = (signed[rows] for rows in np.array_split(np.flatnonzero(support), 8))
+        step = np.linalg.solve(sum(block.T @ block for block in blocks) + ridge, support @ signed) - weights
         better = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(better) > loss(weights) * (1 - 1e-6):
             return better[:-1], better[-1]
@@ -151,16 +166,17 @@ class Trainer:
         self.sentences, self.toxic = Sentences.of(texts), toxic
         self.vocabulary, self.codes = np.array(as_bytes(self.sentences.vocabulary), dtype=object), self.sentences.codes
         self.text_of_sentence = owners_of(np.diff(self.sentences.text_offsets))
-        text_of_word = np.repeat(self.text_of_sentence, np.diff(self.sentences.offsets))
+        text_of_word = np.repeat(self.text_of_sentence.astype(np.int32), np.diff(self.sentences.offsets))
         self.holder, self.held = self._distinct_pairs(text_of_word, self.codes)
         self.in_toxic, self.in_clean = (self._counts(self.held[toxic[self.holder] == label]) for label in (True, False))
         # Near copies repeat a word after the same neighbour, and are no further evidence against it.
-        contexts = self._counts(self._distinct_pairs(self.codes[:-1].astype(np.int64), self.codes[1:])[1])
+        contexts = self._counts(self._distinct_pairs(self.codes[:-1], self.codes[1:])[1])
         self.in_toxic = np.minimum(self.in_toxic, contexts + 1)
 
     def _distinct_pairs(self, others: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.sort(others << 32 | words)
-        return np.divmod(pairs[changes(pairs)], 1 << 32)
+        pairs = np.column_stack([others, words]).view(np.int64).ravel()
+        pairs.sort()
+        return tuple(pairs[changes(pairs)].view(np.int32).reshape(-1, 2).T)
 
     def _counts(self, words: np.ndarray) -> np.ndarray:
         return np.bincount(words, minlength=len(self.vocabulary))
@@ -206,7 +222,7 @@ class Trainer:
         """The sentences-by-landmarks kernel matrix."""
         starts, lengths = self.sentences.offsets[sentences], np.diff(self.sentences.offsets)[sentences]
         rows = np.zeros((len(sentences), len(landmarks.words)), np.float32)
-        for some in slices(lengths, 1 << 15):
+        for some in slices(lengths, 1 << 13):
             words, which = np.unique(self.codes[ranges(starts[some], lengths[some])], return_inverse=True)
             of_words, first = landmarks.kernel(self.vocabulary[words]), offsets_of(lengths[some])[:-1]
             for nth in range(SENTENCE_WORDS):
@@ -232,16 +248,16 @@ class Trainer:
         landmarks = Landmarks(self.vocabulary[np.append(telling, others[self.in_clean[others] > 0][:CLEAN_LANDMARKS])])
         suspects, whitening = np.append(telling, others[:SUSPECT_WORDS]), landmarks.whitening()
         insults = self.vocabulary[self.beyond_doubt(telling)]
-        insult_rows = landmarks.kernel([*insults, *_disguised(np.repeat(insults, DISGUISES))])
+        of_insults = landmarks.kernel([*insults, *_disguised(np.repeat(insults, DISGUISES))]) @ whitening
 
         word_margins, clean = np.bincount(telling, strength, len(self.vocabulary)), np.empty(0, np.int64)
         for _ in range(RELABELLINGS):
             toxic, hard = self.labelled_sentences(word_margins)
             clean, worst = np.union1d(clean, hard), self.worst_words(toxic, word_margins)
-            plain = self.kernel_rows(landmarks, toxic)
-            disguised = plain - landmarks.kernel(worst) + landmarks.kernel(_disguised(worst))
-            rows = np.vstack([self.kernel_rows(landmarks, clean), plain, disguised, insult_rows])
-            weights, bias = fit_svm(rows @ whitening, np.where(np.arange(len(rows)) < len(clean), -1, 1))
+            plain = self.kernel_rows(landmarks, toxic) @ whitening
+            disguised = plain + (landmarks.kernel(_disguised(worst)) - landmarks.kernel(worst)) @ whitening
+            features = np.vstack([self.kernel_rows(landmarks, clean) @ whitening, plain, disguised, of_insults])
+            weights, bias = fit_svm(features, np.where(np.arange(len(features)) < len(clean), -1, 1))
             word_margins[suspects] = landmarks.expansion(self.vocabulary[suspects], whitening @ weights)
         return ToxicityModel(landmarks, whitening @ weights, bias)
 
@@ -255,6 +271,15 @@ def _disguised(words: Iterable[bytes]) -> list[bytes]:
     return disguised
 
 
+def _fit_sample(sample: pa.Table) -> pa.Table:
+    """The model of the whole bounded sample as one row, or no row if there is none."""
+    sample = sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+    model = Trainer(sample["text"].combine_chunks(), sample["label"].to_numpy()).fit()
+    if model is None:
+        return pa.table({})
+    return pa.table({"landmarks": [model.landmarks.words], "coefficients": [model.coefficients], "bias": [model.bias]})
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_bytes: int = TRAINING_BYTES
 ) -> ToxicityModel:
@@ -266,11 +291,11 @@ def fit_toxicity_model(
     """
     verdicts = summarize(labels.where("toxic IN (0, 1)"), ["doc_id"], "max(toxic) = 1 AS label")
     keys = docs.selectExpr("doc_id", *TEXT_KEY).distinct().join(verdicts, "doc_id")
-    rows = sample_texts(docs, keys, max_documents, max_bytes).rows
-    sample = rows.withColumn("text", F.col("text").cast("binary")).toArrow()
-    sample = sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
-    model = Trainer(sample["text"].combine_chunks(), sample["label"].to_numpy()).fit()
-    return model or ToxicityModel(Landmarks([]), np.empty(0), 0.0)
+    sample = sample_texts(docs, keys, max_documents, max_bytes).rows.withColumn("text", F.col("text").cast("binary"))
+    schema = "landmarks array<binary>, coefficients array<float>, bias double"
+    fitted = sample.groupBy().applyInArrow(_fit_sample, schema).collect()
+    landmarks, coefficients, bias = fitted[0] if fitted else ([], [], 0.0)
+    return ToxicityModel(Landmarks(landmarks), np.array(coefficients), bias)
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
