@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,5 +49,12 @@ def test_only_the_last_sequence_is_padded_and_not_at_a_power_of_two(spark, n_doc
     assert [(boundary.offset, boundary.length) for boundary in full.boundaries] == [(n, 1) for n in range(8)]
 
 
+@pytest.mark.parametrize("text", [AWKWARD, "a \x01 b\x01 c", "\u00a0 a \u3000"])
+def test_words_encoded_in_runs_keep_their_ids_even_beside_the_marker(text):
+    encoder = production_encoder()
+    ids, _ = encoder(pa.array([text.encode()]))
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert assemble_sequences(pack_documents(documents(spark, []), production_encoder())).count() == 0

@@ -1,8 +1,8 @@
 """Packing documents into training sequences: concatenate all their tokens, and cut at fixed intervals."""
 
 import os
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardcast.functions.sql import summarize
-from wardcast.llm.arrays import as_bytes, offsets_of, pack, text_batches, unpack
+from wardcast.llm.arrays import as_bytes, pack, text_batches, unpack
 from wardcast.llm.corpus import ID_AND_BYTES, WORK_BYTES, as_lookup, share
 from wardcast.llm.words import WHITESPACE, WordMemo, alphabet, split_words
 from wardcast.sources.scratch import materialize
@@ -21,7 +21,10 @@ SEQUENCE_LENGTH = 4096
 
 # Ids are stored as little-endian unsigned 32-bit numbers, which a data loader can map without parsing.
 ID_TYPE = np.dtype("<u4")
-TEXTS_PER_CALL = 1024
+
+# Every text has a high fixed cost in a tokenizer, so words are sent in runs, each followed by a rare marker.
+WORDS_PER_CALL = 128
+MARKER = b"\x01"
 
 
 class TokenEncoder:
@@ -33,16 +36,27 @@ class TokenEncoder:
 
     def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
         self.tokenizer, self.end_id = Tokenizer.from_file(tokenizer_file), end_id
-        self.word_ids = WordMemo(self._encode, pa.large_binary()) if by_word else None
+        self.marker_ids = self.tokenizer.encode(MARKER.decode(), add_special_tokens=False).ids
+        self.word_ids = WordMemo(self._encode_words, pa.large_binary()) if by_word else None
 
-    def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def _encode(self, text: bytes) -> np.ndarray:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for some in batched(texts, TEXTS_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in some]
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-            flat = np.array([token for tokens in ids for token in tokens], ID_TYPE)
-            yield from as_bytes(pack(flat, offsets_of(list(map(len, ids)))))
+        (encoding,) = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    def _encode_each(self, texts: Iterable[bytes]) -> list[bytes]:
+        return [self._encode(text).tobytes() for text in texts]
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        for some in batched(words, WORDS_PER_CALL):
+            ids = self._encode((b" " + MARKER + b" ").join([*some, b""]))
+            markers = np.flatnonzero(ids == self.marker_ids[0]).tolist() if len(self.marker_ids) == 1 else []
+            if len(markers) == len(some):
+                stored, size = ids.tobytes(), ID_TYPE.itemsize
+                yield from [stored[size * (before + 1) : size * after] for before, after in pairwise([-1, *markers])]
+            else:
+                yield from self._encode_each(some)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary texts, and the offsets of the texts among them."""
@@ -51,7 +65,7 @@ class TokenEncoder:
             data, word_offsets = unpack(self.word_ids(words))
             offsets = word_offsets[first_word]
         else:
-            data, offsets = unpack(pa.array(self._encode(as_bytes(texts)), pa.large_binary()))
+            data, offsets = unpack(pa.array(self._encode_each(as_bytes(texts)), pa.large_binary()))
         offsets = offsets // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
