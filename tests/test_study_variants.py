@@ -109,12 +109,12 @@ def test_a_held_out_unit_has_no_say_in_its_own_scores(spark, tmp_path, store):
 
 @pytest.fixture(scope="module")
 def two_months():
-    """The hospital, with every third stay a month later and in a unit of its own."""
+    """The hospital, with every fourth stay a month later and in a unit of its own."""
     tables = hospital_tables(600)
 
     def postponed(row):
         later = (value + A_MONTH if hasattr(value, "year") else "New" if value == "Burns" else value for value in row)
-        return tuple(later) if row[0] and 2_000 <= row[0] < 3_000 and row[0] % 3 == 0 else row
+        return tuple(later) if row[0] and 2_000 <= row[0] < 3_000 and row[0] % 4 == 0 else row
 
     return tables | {name: list(map(postponed, tables[name])) for name in tables if name.endswith(("events", "stays"))}
 
@@ -130,7 +130,7 @@ def test_new_stays_are_scored_from_the_package_alone(spark, two_months, tmp_path
     unlabelled = write_tables(tmp_path / "new", **{**two_months, "inputevents": [], "procedureevents": []})
     found = deployment.score_new_stays(Study.at(spark, unlabelled), store, at(400))
     judged = found.join(study.eligible, "stay_id").toPandas()
-    assert found.count() == 201 and pairwise_auc(judged.calibrated_probability, judged.deteriorated_composite) > 0.75
+    assert found.count() == 151 and pairwise_auc(judged.calibrated_probability, judged.deteriorated_composite) > 0.75
     assert judged.top_feature.str.match("heart_rate|lactate|shock").mean() > 0.9
     with pytest.raises(WindowMismatch):
         deployment.score_new_stays(Study.at(spark, unlabelled, Windows(observation_hours=3)), store, at(400))
