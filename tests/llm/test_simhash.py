@@ -81,9 +81,12 @@ def test_anchors_miss_no_link_and_add_none(spark, max_distance, tile_size):
     assert members(fingerprint_components(table, max_distance, tile_size)) == expected
 
 
-def test_a_long_chain_and_a_hub_are_each_one_component(spark):
+@pytest.mark.parametrize("links_at_once", [32, 10_000])
+def test_a_long_chain_and_a_hub_are_each_one_component(spark, configured, links_at_once):
     edges = [(n, n + 1) for n in range(200)] + [(2000, 1000 + n) for n in range(1000)] + [(-1, -1)]
-    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    random.Random(9).shuffle(edges)
+    with configured("spark.sql.execution.arrow.maxRecordsPerBatch", "16"):
+        found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), links_at_once)
     assert members(found) == {frozenset(range(201)), frozenset(range(1000, 2001))}
 
 

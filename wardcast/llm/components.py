@@ -1,11 +1,21 @@
 """Connected components: within a task by union-find, and across the cluster by repeated contraction."""
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardcast.functions.sql import summarize
 from wardcast.sources.scratch import materialize
 
+LINK_SCHEMA = "a bigint, b bigint"
+
+# The links that a task holds at a time. No result depends on this number.
+LINKS_AT_ONCE = 1 << 19
+
 # One order of the nodes collapses stars at once, and fresh random orders shrink long chains by a constant factor.
 STEPS_PER_ORDER = 3
 
@@ -19,27 +29,48 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             root[:] = above
 
 
-def _distinct_links(edges: DataFrame, left: str, right: str) -> DataFrame:
-    ends = (f"least({left}, {right}) AS a", f"greatest({left}, {right}) AS b")
-    return materialize(edges.where(f"{left} != {right}").selectExpr(*ends).distinct())
+def star_links(nodes: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
+    """One link from each node to its ``root``, unless it is its own."""
+    linked = nodes[root] != nodes
+    return pa.record_batch({"a": nodes[root][linked], "b": nodes[linked]})
+
+
+def _as_stars(links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links, a bounded number at a time, by stars that connect the same nodes."""
+    for first in batches:
+        held, n_held = [first], len(first)
+        while n_held < links_at_once and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            n_held += len(batch)
+        ends = np.concatenate([batch[end].to_numpy() for end in ("a", "b") for batch in held])
+        nodes, node_of = np.unique(ends, return_inverse=True)
+        unite(root := np.arange(len(nodes)), *np.split(node_of, 2))
+        yield star_links(nodes, root)
+
+
+def _without_loops(edges: DataFrame, left: str, right: str) -> DataFrame:
+    return materialize(edges.where(f"{left} != {right}").selectExpr(f"bigint({left}) AS a", f"bigint({right}) AS b"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """``node`` and ``component``, one of the component's nodes, for every node that is linked to another.
 
-    ``edges`` has the integer columns ``a`` and ``b``. Each step renames every node to the first of
-    itself and its neighbours, and drops the links that become loops (Bögeholz, Brand and Todor, 2020).
+    ``edges`` has the integer columns ``a`` and ``b``. In each step, every task first turns its share of the
+    links into stars, which needs no shuffle. Then every node is renamed to the first of itself and its
+    neighbours, and links that become loops are dropped (Bögeholz, Brand and Todor, 2020).
     The expected number of steps is logarithmic. A node's neighbours are combined before they are
     shuffled, and Spark splits the joins of a hub, so no task gathers them.
     """
-    edges, steps = _distinct_links(edges, "a", "b"), []
-    while not edges.isEmpty():
+    edges, steps = _without_loops(edges, "a", "b"), []
+    while n_links := edges.count():
+        shares = edges.coalesce(math.ceil(n_links / links_at_once))
+        stars = materialize(shares.mapInArrow(partial(_as_stars, links_at_once), LINK_SCHEMA))
         seed = len(steps) // STEPS_PER_ORDER
         order = f"xxhash64(neighbour, {seed})" if seed else "neighbour"
-        closed = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        closed = stars.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         renamed = materialize(summarize(closed, ["node"], f"min_by(neighbour, {order}) AS component"))
-        both_ends = edges.join(renamed.toDF("a", "new_a"), "a").join(renamed.toDF("b", "new_b"), "b")
-        edges = _distinct_links(both_ends, "new_a", "new_b")
+        both_ends = stars.join(renamed.toDF("a", "new_a"), "a").join(renamed.toDF("b", "new_b"), "b")
+        edges = _without_loops(both_ends, "new_a", "new_b")
         steps.append(renamed)
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for renamed in reversed(steps):

@@ -18,11 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardcast.functions.sql import array_of, summarize
 from wardcast.llm.arrays import as_bytes, flatten, owners_of, ranges, slices, text_batches
-from wardcast.llm.components import connected_components, unite
+from wardcast.llm.components import LINK_SCHEMA, connected_components, star_links, unite
 from wardcast.llm.corpus import WORK_BYTES, as_lookup, join_findings, keyed_bytes
 from wardcast.operators.joins import join_by_key
 from wardcast.sources.scratch import materialize
@@ -135,8 +134,7 @@ def _spanning_links(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
         home, visitor = some.start + owners_of(n_visitors[some]), ranges(first_visitor[some], n_visitors[some])
         near = np.bitwise_count((homes[home] ^ visitors[visitor]).view(np.uint64)) <= max_distance
         unite(root, node_of[home[near]], node_of[len(homes) + visitor[near]])
-    linked = nodes[root] != nodes
-    return pa.record_batch({"a": nodes[root][linked], "b": nodes[linked]})
+    return star_links(nodes, root)
 
 
 def fingerprint_components(
@@ -149,20 +147,20 @@ def fingerprint_components(
             for some in slices(pc.list_value_length(batch["visitors"]).to_numpy(), PAIRS_AT_ONCE):
                 yield _spanning_links(batch[some], max_distance)
 
-    links = _tiles(prints, max_distance, tile_size).mapInArrow(link, "a bigint, b bigint")
+    links = _tiles(prints, max_distance, tile_size).mapInArrow(link, LINK_SCHEMA)
     return connected_components(links).toDF("fingerprint", "component")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """``row_key``, ``fingerprint`` and ``leader``, the row key with the smallest id in the row's group."""
-    rows = materialize(fingerprints(docs, shingle_words))
-    first_row = "min(struct(row_key.doc_id IS NULL, row_key)) AS first"
-    prints = materialize(summarize(rows, ["fingerprint"], first_row))
-    components = materialize(fingerprint_components(prints.select("fingerprint"), max_distance))
-    firsts = summarize(prints.join(components, "fingerprint"), ["component"], "min(first) AS first_linked")
-    leaders = prints.join(components.join(materialize(firsts), "component"), "fingerprint", "left")
-    leaders = materialize(leaders.selectExpr("fingerprint", "coalesce(first_linked, first).row_key AS leader"))
-    return join_by_key(rows, leaders, "fingerprint")
+def _grouped(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``component`` and its ``first`` row, in the order of ids."""
+    prints = materialize(summarize(rows, ["fingerprint"], "min(struct(row_key.doc_id IS NULL, row_key)) AS first"))
+    linked = prints.join(fingerprint_components(prints.select("fingerprint"), max_distance), "fingerprint", "left")
+    return linked.selectExpr("fingerprint", "first", "coalesce(component, fingerprint) AS component")
+
+
+def _leaders(grouped: DataFrame) -> DataFrame:
+    """Each ``component`` and its ``leader``, the row key with the smallest id."""
+    return summarize(grouped, ["component"], "min(first).row_key AS leader")
 
 
 def near_duplicate_groups(
@@ -177,16 +175,21 @@ def near_duplicate_groups(
     Every row is a node of its own text, also where ids are null or repeated; ``component_id`` is null only
     if no row of the group has an id.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    return grouped.select("row_key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    rows = materialize(fingerprints(docs, shingle_words))
+    grouped = materialize(_grouped(rows, max_distance))
+    led = grouped.join(materialize(_leaders(grouped)), "component")
+    named = materialize(led.selectExpr("fingerprint", "leader.doc_id AS component_id"))
+    return join_by_key(rows, named, "fingerprint").select("row_key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``: one with the smallest id."""
-    grouped = _grouped(docs, shingle_words, max_distance)
-    counted = summarize(grouped, ["row_key"], "bool_or(row_key = leader) AS leads", "count(*) AS copies")
+    rows = materialize(fingerprints(docs, shingle_words))
+    chosen = _leaders(_grouped(rows, max_distance)).selectExpr("leader AS row_key", "true AS is_choice")
+    mentions = rows.selectExpr("row_key", "false AS is_choice").union(chosen)
+    counted = summarize(mentions, ["row_key"], "bool_or(is_choice) AS leads", "count_if(NOT is_choice) AS copies")
     surplus = materialize(counted.where("NOT leads OR copies > 1"))
     singles = join_findings(docs, surplus, "left_anti")
     repeated_leaders = surplus.where("leads")
