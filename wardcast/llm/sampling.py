@@ -4,11 +4,11 @@ from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardcast.sources.scratch import materialize
-from wardcast.sources.tables import collect_bounded
+from wardcast.sources.tables import collect_bounded, small_table
 
 MAX_LABELS = 2_000
 
@@ -32,8 +32,9 @@ def sample_texts(docs: DataFrame, keys: DataFrame, max_rows: int, max_bytes: int
     """
     usable = keys.where("label IS NOT NULL AND n_bytes > 0").select("label", "text_hash", "n_bytes")
     keys = materialize(usable.distinct())
-    counts = keys.groupBy("label").count()
-    population = dict(collect_bounded(counts, MAX_LABELS, "labels"))
+    counted = keys.groupBy("label").count()
+    sizes = collect_bounded(counted, MAX_LABELS, "labels")
+    population, counts = dict(sizes), small_table(docs.sparkSession, dict(counted.dtypes), map(Row.asDict, sizes))
     # Hashes are uniform, so only about twice the wanted number of keys pass this test.
     likely = keys.join(F.broadcast(counts), "label").where(f"(text_hash / pow(2, 64) + 0.5) * count <= {2 * max_rows}")
     candidates = likely.select(*keys.columns).toArrow().sort_by("text_hash")

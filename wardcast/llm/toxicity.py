@@ -290,7 +290,7 @@ def fit_toxicity_model(
     the model scores every text 0.5.
     """
     verdicts = summarize(labels.where("toxic IN (0, 1)"), ["doc_id"], "max(toxic) = 1 AS label")
-    keys = docs.selectExpr("doc_id", *TEXT_KEY).distinct().join(verdicts, "doc_id")
+    keys = docs.selectExpr("doc_id", *TEXT_KEY).join(verdicts, "doc_id")
     sample = sample_texts(docs, keys, max_documents, max_bytes).rows.withColumn("text", F.col("text").cast("binary"))
     schema = "landmarks array<binary>, coefficients array<float>, bias double"
     fitted = sample.groupBy().applyInArrow(_fit_sample, schema).collect()
