@@ -43,10 +43,15 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if known_to_fit_broadcast(table) else table.hint("shuffle_hash")
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents to a stored table by its ``row_key``, without sorting their texts."""
+def join_findings(docs: DataFrame, findings: DataFrame, how: str, rare: bool = False) -> DataFrame:
+    """Join documents to a stored table by its ``row_key``, without sorting their texts.
+
+    Findings grow with the corpus, so the join is a shuffle at every size. Only ``rare`` ones, which can be
+    few even in a very large corpus, are broadcast if their files are small.
+    """
     row_key = F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
-    return docs.join(as_lookup(findings), row_key == findings["row_key"], how)
+    hashed = as_lookup(findings) if rare else findings.hint("shuffle_hash")
+    return docs.join(hashed, row_key == findings["row_key"], how)
 
 
 class _ByValue:

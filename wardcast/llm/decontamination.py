@@ -209,4 +209,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that ``benchmark_overlap`` does not find contaminated."""
     judged = _judged(docs, benchmark, window, min_hit_percent, BENCHMARK_BLOCK_BYTES)
-    return join_findings(docs, materialize(judged.where("contaminated").select("row_key").distinct()), "left_anti")
+    contaminated = materialize(judged.where("contaminated").select("row_key").distinct())
+    return join_findings(docs, contaminated, "left_anti", rare=True)

@@ -195,4 +195,5 @@ def drop_near_duplicates(
     repeated_leaders = surplus.where("leads")
     if repeated_leaders.isEmpty():
         return singles
-    return singles.union(join_findings(docs, repeated_leaders, "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeated = join_findings(docs, repeated_leaders, "left_semi", rare=True)
+    return singles.union(repeated.dropDuplicates(["doc_id", "text"]))
