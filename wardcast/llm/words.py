@@ -12,7 +12,7 @@ SPACE = ord(" ")
 WHITESPACE = string.whitespace.encode()
 
 # What a memo may hold, and what an entry costs beside its word.
-MEMO_BYTES = 128 << 20
+MEMO_BYTES = 64 << 20
 ENTRY_BYTES = 140
 
 
