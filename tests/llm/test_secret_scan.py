@@ -4,7 +4,7 @@ import random
 import re
 
 from tests.llm.texts import documents, in_order, odd_rows, runs_python
-from wardcast.llm.secret_scan import scan_secrets
+from wardcast.llm.secret_scan import DETECTORS, scan_secrets
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 OPAQUE = "madeUpForTheTest/0123456789+notARealOne0"
@@ -62,5 +62,14 @@ def test_weak_parts_count_only_with_their_complement(spark, no_broadcast):
         assert [(span.kind, text[span.start : span.end]) for span in row.spans] == cases[text]
 
 
+def test_every_match_holds_the_cue_of_its_detector():
+    chance = random.Random(5)
+    bits = ["token", "=", ": ", " ", "\n", "ann", "@", "mail.invalid", "7", "MadeUpForTheTest", OPAQUE]
+    text = "".join(chance.choices(bits, k=20_000))
+    for detector in (detector for detector in DETECTORS if detector.cue):
+        matches = [match[0] for match in re.finditer(detector.pattern, text)]
+        assert matches and all(re.search(detector.cue, match) for match in matches)
+
+
 def test_an_empty_table_has_no_report(spark):
     assert scan_secrets(documents(spark, [])).count() == 0

@@ -20,7 +20,8 @@ class Detector(NamedTuple):
     """A pattern, and the ``role`` of its matches in a credential: 'identifier', 'secret' or 'endpoint'.
 
     A match is strong if the detector is and the match's ``group`` has ``min_length`` characters.
-    A shorter one is a weak candidate of the kind ``short_<kind>``.
+    A shorter one is a weak candidate of the kind ``short_<kind>``. A ``cue`` is a cheap pattern that
+    every match contains, so texts without it need no search.
     """
 
     kind: str
@@ -29,23 +30,33 @@ class Detector(NamedTuple):
     strong: bool = False
     group: int = 0
     min_length: int = 0
+    cue: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _BASE64 = "[A-Za-z0-9+/_-]"
 
 STRONG_DETECTORS = (
-    Detector("assign", "secret", rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", True, 2, 8),
-    Detector("access", "identifier", "AKIA[A-Z0-9]{12,}", True),
-    Detector("hex", "secret", "[0-9a-f]{32,}", True),
+    Detector(
+        "assign",
+        "secret",
+        rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
+        strong=True,
+        group=2,
+        min_length=8,
+        cue="[:=]",
+    ),
+    Detector("access", "identifier", "AKIA[A-Z0-9]{12,}", strong=True),
+    Detector("hex", "secret", "[0-9a-f]{32,}", strong=True),
 )
 WEAK_DETECTORS = (
     Detector("account", "identifier", rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|app|key)_?id){_IS}[\w.@-]+"),
-    Detector("email", "identifier", r"(?<![\w.+-])[\w.+-]++@[\w-]++\.[\w.-]*\w"),
+    Detector("email", "identifier", r"(?<![\w.+-])[\w.+-]++@[\w-]++\.[\w.-]*\w", cue="@"),
     Detector(
         "opaque",
         "secret",
         rf"(?<!{_BASE64})(?={_BASE64}{{24}})(?={_BASE64}*[a-z])(?={_BASE64}*[A-Z])(?={_BASE64}*\d){_BASE64}+=*",
+        cue=r"\d",
     ),
     Detector(
         "endpoint",
@@ -61,36 +72,52 @@ SCOPE_BREAK = Detector("break", "break", r"\n[\x20\t\r]*(?:\[[^\]\n]{1,80}\][\x2
 REACH = 200
 
 
-def _match_lengths(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Per row and detector that fires, the lengths of its matches and of the gaps before them."""
+def _fires(detector: Detector) -> str:
+    return " AND ".join(f"text RLIKE {literal(pattern)}" for pattern in (detector.cue, detector.pattern) if pattern)
+
+
+def _hit(number: int, detector: Detector) -> str:
+    """A detector's facts, with the length of each of its matches, of their groups and of the gaps before them."""
 
     def lengths(strings: str) -> str:
         return f"transform({strings}, part -> length(part))"
 
-    gaps, hits = [], []
-    for at, detector in enumerate(detectors):
-        pattern = literal(detector.pattern)
-        gaps.append(f"{lengths(f'split(text, {pattern})')} AS gaps_{at}")
-        hit = f"""struct(
-            {at} AS detector, {literal(detector.kind)} AS kind, {literal(detector.role)} AS role,
-            {literal(detector.strong)} AS strong, {detector.min_length} AS min_length, gaps_{at} AS gaps,
-            {lengths(f"regexp_extract_all(text, {pattern}, 0)")} AS lengths,
-            {lengths(f"regexp_extract_all(text, {pattern}, {detector.group})")} AS group_lengths)"""
-        hits.append(f"IF(size(gaps_{at}) > 1, {hit}, NULL)")
-    split = docs.selectExpr(f"{ROW_KEY} AS row_key", "text", *gaps)
-    return split.selectExpr("row_key", f"array_compact(array({', '.join(hits)})) AS hits")
+    pattern = literal(detector.pattern)
+    groups = lengths(f"regexp_extract_all(text, {pattern}, {detector.group})")
+    return f"""struct(
+        {number} AS detector, {literal(detector.kind)} AS kind, {literal(detector.role)} AS role,
+        {literal(detector.strong)} AS strong, {detector.min_length} AS min_length,
+        {lengths(f"split(text, {pattern})")} AS gap,
+        {lengths(f"regexp_extract_all(text, {pattern}, 0)")} AS length,
+        {groups if detector.min_length else "CAST(array() AS ARRAY<INT>)"} AS group_length)"""
+
+
+def _match_lengths(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """The ``hits`` of every row.
+
+    Every link has a secret at one end, so a text without one is searched only for what tells on its own.
+    """
+    secrets = [_fires(detector) for detector in detectors if detector.role == "secret"]
+    probed = docs.selectExpr(f"{ROW_KEY} AS row_key", "text", f"{' OR '.join(secrets) or 'false'} AS has_secret")
+    hits = []
+    for number, detector in enumerate(detectors):
+        matters = "true" if detector.strong and detector.role != "secret" else "has_secret"
+        hits.append(f"IF({matters} AND {_fires(detector)}, {_hit(number, detector)}, NULL)")
+    return probed.selectExpr("row_key", f"array_compact(array({', '.join(hits)})) AS hits")
 
 
 def _parts(matches: DataFrame) -> DataFrame:
     """One row per match, with its span and scope. A weak match that starts inside a strong one is left out."""
     end = "sum(gap + length) OVER (PARTITION BY row_key, detector ORDER BY nth)"
     so_far = "OVER (PARTITION BY row_key ORDER BY start)"
+    measures = "gap, length, group_length"
     return (
         matches.where("size(hits) > 0")
         .dropDuplicates(["row_key"])
         .selectExpr("row_key", "inline(hits)")
-        .selectExpr("*", "posexplode(lengths) AS (nth, length)")
-        .selectExpr("*", "gaps[nth] AS gap", "group_lengths[nth] >= min_length AS long_enough")
+        .selectExpr(f"* EXCEPT ({measures})", f"posexplode(arrays_zip({measures})) AS (nth, measured)")
+        .selectExpr("*", "measured.*", "coalesce(measured.group_length, 0) >= min_length AS long_enough")
+        .where("length IS NOT NULL")
         .selectExpr(
             "row_key",
             "detector",
