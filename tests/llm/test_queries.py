@@ -1,9 +1,16 @@
 """The ready-made reports over whole tables, against SQL or the brute-force versions of their operators."""
 
 import hashlib
+import os
+import zlib
+from collections import Counter
+from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm.test_secret_scan import strong_spans
 from tests.llm.test_simhash import fingerprint
@@ -26,13 +33,27 @@ def folder():
 
 @pytest.fixture(scope="module")
 def rows(folder):
-    return sorted((row["doc_id"], row["text"]) for row in pq.read_table(f"{folder}/documents.parquet").to_pylist())
+    return sorted((row["doc_id"], row["text"]) for row in table_rows(folder, "documents"))
 
 
 def digest(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
 
+def remainder(doc_id: int, divisor: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % divisor
+
+
+def table_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def write_rows(folder, **tables) -> str:
+    for name, rows in tables.items():
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_reports_match_their_sql(spark, query):
     assert_same_rows(query(spark, data_folder("sf0.01")), run_sql(EXPECTED[query], data_folder("sf0.01")))
@@ -55,3 +76,47 @@ def test_the_secret_report(spark, folder, rows):
 def test_the_fingerprint_report(spark, folder, rows):
     expected = [(doc_id, f"{fingerprint(text) % 2**64:016x}") for doc_id, text in rows]
     assert rows_of(queries.simhash_groups(spark, folder), "doc_id", "fingerprint") == expected
+
+
+def test_the_packing_report_holds_every_id_of_the_tokenizer_once(spark, folder, rows):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    ids = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in rows}
+    placed, filled = Counter(), Counter()
+    for piece in queries.packed_pieces(spark, folder).orderBy("sequence_id", "offset").collect():
+        assert (piece.start, piece.offset) == (placed[piece.doc_id], filled[piece.sequence_id])
+        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4"))
+        assert piece.doc_tokens == len(ids[piece.doc_id])
+        placed[piece.doc_id] += piece.length
+        filled[piece.sequence_id] += piece.length
+    assert placed == {doc_id: len(of_document) for doc_id, of_document in ids.items()}
+    *full, last = filled.values()
+    assert set(full) == {4096} and last <= 4096
+
+
+def test_the_toxicity_report_is_accurate_on_labels_that_it_cannot_see(spark, tmp_path):
+    labels, docs = (table_rows(data_folder("sf0.01"), name) for name in ("labels", "documents"))
+    truth = {row["doc_id"]: row["toxic"] for row in labels if remainder(row["doc_id"], 3) == 1}
+    # The held-out labels are turned round for the test, which must change no score.
+    misleading = [row | {"toxic": 1 - row["toxic"]} if row["doc_id"] in truth else row for row in labels]
+    report = queries.toxicity_scores(spark, data_folder("sf0.01")).toArrow()
+    assert_same_rows(queries.toxicity_scores(spark, write_rows(tmp_path, documents=docs, labels=misleading)), report)
+
+    scored = {row["doc_id"]: row for row in report.to_pylist()}
+    assert len(report) == len(docs)
+    assert all(row["held_out"] == (remainder(doc_id, 3) == 1) for doc_id, row in scored.items())
+    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in scored.values())
+    assert fmean(scored[doc_id]["predicted"] for doc_id, toxic in truth.items() if toxic) > 0.7
+    assert fmean(scored[doc_id]["predicted"] for doc_id, toxic in truth.items() if not toxic) < 0.05
+
+
+def test_the_language_report_is_accurate_on_labels_that_it_cannot_see(spark, tmp_path):
+    docs = table_rows(data_folder("sf0.01"), "documents")
+    truth = {row["doc_id"]: row["lang"] for row in docs if remainder(row["doc_id"], 5) == 0}
+    # The held-out documents get a language that is made up for the test, which must never be learned.
+    hidden = [row | {"lang": "hidden"} if row["doc_id"] in truth else row for row in docs]
+    report = queries.predicted_languages(spark, write_rows(tmp_path, documents=hidden)).collect()
+
+    assert len(report) == len(docs)
+    assert {row.doc_id for row in report if row.held_out} == set(truth)
+    assert all(row.lang_pred != "hidden" and 0 <= row.score <= 1 for row in report)
+    assert fmean(row.lang_pred == truth[row.doc_id] for row in report if row.held_out) > 0.9
