@@ -3,6 +3,8 @@
 A ragged array is a flat array and its ``offsets``: item ``i`` lies from ``offsets[i]`` up to ``offsets[i + 1]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -63,9 +65,17 @@ def text_slices(texts: pa.Array, budget: int) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), budget)
 
 
+def release_freed_memory() -> None:
+    """Hand back what Arrow and the C library keep for reuse, which an executor pays for in every idle worker."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` column holds about ``budget`` bytes at most."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], budget))
+    """A task's rows, in batches whose ``text`` column holds about ``budget`` bytes at most."""
+    yield from (batch[part] for batch in batches for part in text_slices(batch["text"], budget))
+    release_freed_memory()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

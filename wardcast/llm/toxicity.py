@@ -27,6 +27,7 @@ from wardcast.llm.arrays import (
     owners_of,
     pack,
     ranges,
+    release_freed_memory,
     runs,
     slices,
     text_slices,
@@ -252,6 +253,7 @@ class Trainer:
 
         word_margins, clean = np.bincount(telling, strength, len(self.vocabulary)), np.empty(0, np.int64)
         for _ in range(RELABELLINGS):
+            release_freed_memory()
             toxic, hard = self.labelled_sentences(word_margins)
             clean, worst = np.union1d(clean, hard), self.worst_words(toxic, word_margins)
             plain = self.kernel_rows(landmarks, toxic) @ whitening
@@ -275,6 +277,7 @@ def _fit_sample(sample: pa.Table) -> pa.Table:
     """The model of the whole bounded sample as one row, or no row if there is none."""
     sample = sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
     model = Trainer(sample["text"].combine_chunks(), sample["label"].to_numpy()).fit()
+    release_freed_memory()
     if model is None:
         return pa.table({})
     return pa.table({"landmarks": [model.landmarks.words], "coefficients": [model.coefficients], "bias": [model.bias]})
@@ -303,7 +306,9 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.scores(texts[some]) for some in text_slices(texts, WORK_BYTES)]))
+        scores = np.concatenate([shared.value.scores(texts[some]) for some in text_slices(texts, WORK_BYTES)])
+        release_freed_memory()
+        return pa.array(scores)
 
     return score(F.col("text").cast("binary"))
 
