@@ -33,7 +33,13 @@ def test_a_large_cohort_is_joined_with_salt_and_readings_are_combined_before_the
     plan = plan_of(features.signal_stats, "sf0.01")
     assert not operators(plan, "BroadcastExchange")
     assert any("_slice" in join for join in operators(plan, "SortMergeJoin"))
-    assert "partial_max(struct" in plan
+    assert "partial_max_by(valuenum" in plan
+
+
+def test_readings_are_never_sorted_to_find_the_latest(plan_of):
+    plan = plan_of(features.signal_stats)
+    assert not operators(plan, "SortAggregate") and not operators(plan, "Sort")
+    assert any("partial_max_by" in aggregate for aggregate in operators(plan, "HashAggregate"))
 
 
 def test_first_stays_are_chosen_before_the_shuffle(plan_of):

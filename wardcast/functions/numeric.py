@@ -1,5 +1,7 @@
 """Small numeric expressions that behave alike with and without ANSI mode."""
 
+import sys
+
 from wardcast.functions.sql import literal
 
 
@@ -42,6 +44,20 @@ def rounded(number: str, decimals: int) -> str:
     return f"IF(abs({number}) < {literal(2**52 / 10**decimals)}, rint(({number}) * {scale}) / {scale}, {number})"
 
 
+def ordinal(number: str) -> str:
+    """A BIGINT that orders doubles as they order themselves, and is equal only for equal ones.
+
+    It is exponent and mantissa side by side, found by exact arithmetic, as SQL cannot read a double's bits. The
+    logarithm is made to err upwards; the mantissa is then just below 1, where doubles lie twice as densely.
+    Infinity counts as the largest finite number.
+    """
+    size = f"least(abs({number}), {literal(sys.float_info.max)})"
+    exponent = clamped(f"floor(log2({size}) + 1e-9)", "-1022", "1023")
+    mantissa = f"({size} * pow(2, -{exponent}))"
+    bits = f"shiftleft({exponent} + 1023, 52) + bigint(least({mantissa}, 2 * {mantissa} - 1) * {literal(2.0**52)})"
+    return f"(bigint(signum({number})) * ({bits}))"
+
+
 def sigmoid(log_odds: str) -> str:
     """The probability for ``log_odds``; it saturates at 0 and 1 and is never NaN."""
     return f"(1D / (1D + exp(-({log_odds}))))"

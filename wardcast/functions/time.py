@@ -5,6 +5,7 @@ session's time zone and so gain or lose an hour across a change of daylight savi
 """
 
 MICROS_PER_HOUR = 3_600_000_000
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def plus_hours(time: str, hours: int | str) -> str:
@@ -17,11 +18,16 @@ def whole_hours_between(start: str, end: str) -> str:
     return f"(({end} - {start}) div INTERVAL 1 HOUR)"
 
 
+def micros_between(start: str, end: str) -> str:
+    """Signed whole microseconds."""
+    return f"(({end} - {start}) div INTERVAL '0.000001' SECOND)"
+
+
 def hours_between(start: str, end: str) -> str:
     """Signed fractional hours, exact to the microsecond."""
-    return f"((({end} - {start}) div INTERVAL '0.000001' SECOND) / {MICROS_PER_HOUR}D)"
+    return f"({micros_between(start, end)} / {MICROS_PER_HOUR}D)"
 
 
 def utc_wall_clock(instant: str) -> str:
     """The zone-free time that a UTC clock showed at ``instant``."""
-    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+    return f"({EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"

@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wardcast.functions.numeric import clamped, has_value
+from wardcast.functions.numeric import clamped, has_value, ordinal
 from wardcast.functions.sql import array_of, decoded, literals, summarize
-from wardcast.functions.time import hours_between, plus_hours
+from wardcast.functions.time import EPOCH, hours_between, micros_between, plus_hours
 from wardcast.operators.joins import join_by_key
 from wardcast.sources.tables import collect_bounded
 
@@ -15,7 +15,7 @@ MAX_SIGNALS = 1_000
 READING_COLUMNS = ("itemid", "charttime", "valuenum", "feature_name")
 SIGNAL_KEY = ("stay_id", "feature_name")
 
-# The columns of ``signal_totals``, the aggregates that make them, and those that merge several such rows into one.
+# The columns of ``signal_totals``, and the aggregates that merge several such rows into one.
 TOTALS_SCHEMA = {
     "stay_id": "bigint",
     "feature_name": "string",
@@ -25,13 +25,6 @@ TOTALS_SCHEMA = {
     "value_count": "bigint",
     "latest": "struct<charttime:timestamp_ntz,valuenum:double>",
 }
-TOTALS = (
-    "sum(valuenum) AS value_sum",
-    "min(valuenum) AS value_min",
-    "max(valuenum) AS value_max",
-    "count(valuenum) AS value_count",
-    "max(struct(charttime, valuenum)) AS latest",
-)
 MERGED_TOTALS = (
     "sum(value_sum) AS value_sum",
     "min(value_min) AS value_min",
@@ -156,17 +149,31 @@ def implausible_counts(readings: DataFrame, signals: Sequence[Signal]) -> DataFr
     ).where("n_dropped > 0")
 
 
+def reading_totals(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of readings with values: their sum, minimum, maximum, count and the ``latest`` one.
+
+    That is the one with the highest chart time and, among several, the largest value. Time and value are ranked as
+    one 128-bit number. A struct of them would have no fixed width, and make Spark sort all readings to group them.
+    """
+    recency = f"CAST({micros_between(EPOCH, 'charttime')} AS DECIMAL(18)) * {2**64} + {ordinal('valuenum')}"
+    return summarize(
+        readings.selectExpr("*", f"{recency} AS _recency"),
+        by,
+        *(f"{aggregate}(valuenum) AS value_{aggregate}" for aggregate in ("sum", "min", "max", "count")),
+        "named_struct('charttime', max(charttime), 'valuenum', max_by(valuenum, _recency)) AS latest",
+    )
+
+
 def signal_totals(readings: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     """Per stay and signal, totals of the plausible readings that can be merged with those of further ones.
 
-    The latest reading is the one with the highest chart time and, among several, the largest value.
     All totals combine before the shuffle, so a stay with millions of readings sends few rows. Signals
-    are grouped by number and named afterwards, so no text is sorted.
+    are grouped by number and named afterwards, so no text is shuffled.
     """
     names = signal_names(signals)
     number = decoded("itemid", {signal.itemid: names.index(signal.feature_name) for signal in signals}, "bigint(NULL)")
     numbered = drop_implausible(readings.where(has_value("valuenum")), signals).selectExpr("*", f"{number} AS signal")
-    return summarize(numbered, ["stay_id", "signal"], *TOTALS).selectExpr(
+    return reading_totals(numbered, ["stay_id", "signal"]).selectExpr(
         "stay_id", f"{array_of(names, 'string')}[signal] AS feature_name", "* EXCEPT (stay_id, signal)"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardcast.functions.sql import summarize
 from wardcast.functions.time import hours_between
-from wardcast.operators.readings import MERGED_TOTALS, SIGNAL_KEY, TOTALS
+from wardcast.operators.readings import MERGED_TOTALS, SIGNAL_KEY, reading_totals
 
 AS_OF = "as_of_hour"
 
@@ -38,7 +38,7 @@ def totals_by_arrival(readings: DataFrame, hours: int) -> DataFrame:
     charted = "greatest(ceil(offset_hours), 1)"
     known = f"least(greatest({charted}, ceil({hours_between('intime', 'storetime')})), {hours + 1})"
     timed = readings.selectExpr("*", f"{charted} AS charted_hour", f"{known} AS known_hour")
-    return summarize(timed, [*SIGNAL_KEY, "charted_hour", "known_hour"], *TOTALS)
+    return reading_totals(timed, [*SIGNAL_KEY, "charted_hour", "known_hour"])
 
 
 def known_totals(arrivals: DataFrame, hours: int) -> DataFrame:
