@@ -99,6 +99,15 @@ def one_hot(frame: DataFrame, levels: Levels, keep: Sequence[str] = ("stay_id",)
     return _packed(frame, keep, f"array({', '.join(indicators.values())})", dict.fromkeys(indicators, "bigint"))
 
 
+def with_levels_of(matrix: DataFrame, other: DataFrame) -> DataFrame:
+    """A packed matrix with the predictors of an ``other`` that differs only in its levels. New indicators are 0."""
+    positions = {name: at for at, name in enumerate(predictor_names(matrix))}
+    wanted = other.schema[PREDICTORS].metadata
+    values = (f"{PREDICTORS}[{positions[name]}]" if name in positions else "0D" for name in wanted["features"])
+    keep = (column for column in matrix.columns if column != PREDICTORS)
+    return _packed(matrix, keep, f"array({', '.join(values)})", dict(zip(wanted["features"], wanted["types"])))
+
+
 def pivot_signals(stats: DataFrame, signals: Sequence[Signal], key: Sequence[str] = ("stay_id",)) -> DataFrame:
     """``signal_stats`` as a packed matrix, with a predictor SIGNAL_STAT for every listed signal."""
     values = ", ".join(f"double(value_{statistic})" for statistic in STATISTICS)

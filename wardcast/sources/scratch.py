@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from wardcast.errors import WardcastError
 from wardcast.sources.files import child, remove, remove_at_exit
 
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +52,15 @@ def materialize(frame: DataFrame) -> DataFrame:
         remove_at_exit(spark, folder)
     else:
         of_block.append(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a result of ``materialize`` now, as nothing will read it again. Any other table is left alone."""
+    if own_folder := _folders.pop(stored, None):
+        remove(stored.sparkSession, own_folder)
 
 
 @contextmanager

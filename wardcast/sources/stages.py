@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardcast.errors import MissingStamp, MissingTable, WindowMismatch
 from wardcast.sources import files
+from wardcast.sources.buckets import Buckets, read_bucketed, write_bucketed
 from wardcast.sources.scratch import new_folder
 
 STAMP_FILE = "_stamp.json"
@@ -55,19 +56,28 @@ class StageStore:
             yield replace(self, folder=draft)
 
     @contextmanager
-    def draft(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **stamp) -> Iterator[DataFrame]:
+    def draft(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None, **stamp
+    ) -> Iterator[DataFrame]:
         """Write a table and hand it over for checks; it replaces the table ``name`` only if they pass."""
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "buckets": buckets}
         with files.replacing(self.spark, self.path(name)) as draft:
-            rows.write.parquet(draft, partitionBy=list(partition_by) or None)
-            yield self._scan(draft, rows.schema)
-            record = {"start": self.start, **stamp, "schema": rows.schema.jsonValue()}
-            files.write_record(self.spark, files.child(draft, STAMP_FILE), record)
-
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **stamp) -> DataFrame:
-        """Replace the table ``name``, stamp it with the given fields, and return it as stored."""
-        with self.draft(name, rows, partition_by, **stamp):
-            pass
-        return self._scan(self.current(name), rows.schema)
+            if buckets:
+                write_bucketed(rows, draft, buckets, partition_by)
+            else:
+                rows.write.parquet(draft, partitionBy=list(partition_by) or None)
+            yield self._scan(draft, layout)
+            files.write_record(self.spark, files.child(draft, STAMP_FILE), {"start": self.start, **stamp, **layout})
+
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None, **stamp
+    ) -> DataFrame:
+        """Replace the table ``name``, stamp it with the given fields, and return it as stored.
+
+        Tables with the same ``buckets`` are joined on that column without a shuffle.
+        """
+        with self.draft(name, rows, partition_by, buckets, **stamp) as stored:
+            return stored
 
     def report(self, name: str, findings: dict) -> None:
         """Keep a job's few figures as the JSON file ``reports/NAME.json``."""
@@ -89,10 +99,14 @@ class StageStore:
             require_window(stamp, observation_hours, f"table '{name}'")
         if stamp is None:
             raise MissingTable(f"table '{name}' is missing or unfinished in {self.folder}")
-        return self._scan(location, StructType.fromJson(stamp["schema"]))
-
-    def _scan(self, location: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(location)
+        return self._scan(location, stamp)
+
+    def _scan(self, location: str, layout: dict) -> DataFrame:
+        schema = StructType.fromJson(layout["schema"])
+        if layout.get("buckets"):
+            rows = read_bucketed(self.spark, location, schema, Buckets(*layout["buckets"]), layout["partition_by"])
+        else:
+            rows = self.spark.read.schema(schema).parquet(location)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
