@@ -100,3 +100,13 @@ def test_the_sketch_queries_cover_every_group_of_the_log(spark, ward_folder, is_
     estimates = {row[:3]: row.roc_auc_estimate for row in scores.approx_roc_auc(spark, folder).collect()}
     assert estimates == pytest.approx(expected, abs=0.005)
     assert scores.approx_score_deciles(spark, folder).count() == 9 * len({key[:2] for key in expected})
+
+
+def test_the_paired_test_of_two_models_on_four_stays(spark):
+    scores_of = {"a": [0.9, 0.6, 0.5, 0.1], "b": [0.9, 0.4, 0.4, 0.7]}
+    rows = [(model, stay, score, int(stay < 2)) for model, own in scores_of.items() for stay, score in enumerate(own)]
+    scored = frame(spark, "model_name string, stay_id bigint, probability double, outcome bigint", rows)
+    # Under a, every placement is 1. Under b, the positives' are 1 and 1/4, and the negatives' 3/4 and 1/2.
+    error = np.sqrt(np.var([0, 0.75], ddof=1) / 2 + np.var([0.25, 0.5], ddof=1) / 2)
+    (found,) = rows_of(metrics.paired_auc_test(scored, []))
+    assert found == pytest.approx(("a", "b", 2, 2, 1, 0.625, 0.375, error, 1.96 * error))

@@ -64,6 +64,8 @@ EXPECTED = {
     explanations.tree_scores: explanations_sql.TREE_SCORES,
     explanations.stored_model_backtest: explanations_sql.STORED_MODEL_BACKTEST,
     explanations.warning_lead_times: explanations_sql.WARNING_LEAD_TIMES,
+    explanations.deterioration_curves: explanations_sql.DETERIORATION_CURVES,
+    explanations.input_drift: explanations_sql.INPUT_DRIFT,
     explanations.top_risk_lookup: explanations_sql.TOP_RISK_LOOKUP,
     explanations.linear_attributions: explanations_sql.LINEAR_ATTRIBUTIONS,
     explanations.tree_attributions: explanations_sql.TREE_ATTRIBUTIONS,

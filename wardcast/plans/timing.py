@@ -1,4 +1,4 @@
-"""When a model would have spoken: its risk hour by hour, and how far ahead of an event it warns."""
+"""When a model would have spoken: its risk hour by hour, how far ahead it warns, and what follows a warning."""
 
 from pyspark.sql import DataFrame
 
@@ -7,7 +7,7 @@ from wardcast.functions.sql import literal, summarize
 from wardcast.functions.time import hours_between
 from wardcast.models.predictors import RiskModel
 from wardcast.models.scoring import score
-from wardcast.operators import trends
+from wardcast.operators import survival, trends
 from wardcast.operators.features import feature_matrix
 from wardcast.operators.imputation import model_inputs
 from wardcast.operators.monitor import with_risk_category
@@ -64,3 +64,14 @@ def lead_times(study: Study, model: RiskModel) -> DataFrame:
     counts = summarize(events, by, "count(*) AS n_stays", "count(lead_hours) AS n_warned")
     quartiles = exact_quantiles(events, by, "lead_hours", LEAD_QUANTILES)
     return counts.selectExpr("*", "n_warned / n_stays AS recall").join(quartiles, by, "left")
+
+
+def deterioration_curves(study: Study, model: RiskModel, bands: RiskBands = RiskBands()) -> DataFrame:
+    """Per risk category and hour of the longest horizon, the estimated share that has worsened by then.
+
+    Stays that left early count for as long as they were watched, whereas the labels set them aside.
+    """
+    horizon = max(study.windows.horizons)
+    categories = with_risk_category(score(study.inputs(model.inputs), model.predictor), bands)
+    watched = survival.follow_up(study.label_table.where(f"horizon_hours = {horizon}"))
+    return survival.risk_curves(watched.join(categories, "stay_id"), ["risk_category"], horizon)

@@ -1,12 +1,14 @@
 """Queries that apply the stored models to the cohort and explain what they say."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.clinical import COMPOSITE
 from wardcast.functions.sql import stacked, summarize
 from wardcast.models import shapley
 from wardcast.models.scoring import score, score_each, with_probability
-from wardcast.operators import display, explanations, monitor, splits
+from wardcast.operators import display, drift, explanations, monitor, splits
 from wardcast.operators.explanations import Attributions
 from wardcast.operators.features import explode_features
 from wardcast.operators.imputation import model_inputs as inputs_from_matrix
@@ -15,6 +17,7 @@ from wardcast.plans.cases import run_case_explanations
 from wardcast.plans.export import CROSSWALK, Export, run_export
 from wardcast.plans.study import Study
 from wardcast.plans.validation import PER_MODEL
+from wardcast.settings import GO_LIVE
 from wardcast.sources.scratch import materialize
 from wardcast.sources.stages import new_store
 
@@ -87,6 +90,20 @@ def warning_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     return timing.lead_times(study, study.boosted_model.on_used_features())
 
 
+def deterioration_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, the share of each of the boosted model's risk categories that has deteriorated."""
+    study = Study.at(spark, folder)
+    return timing.deterioration_curves(study, study.boosted_model.on_used_features())
+
+
+def input_drift(spark: SparkSession, folder: str, baseline_end: datetime = GO_LIVE) -> DataFrame:
+    """Month by month, how far each input of the stored models has moved from the stays before ``baseline_end``."""
+    study = Study.at(spark, folder)
+    spec = study.linear_model.inputs
+    stays = study.inputs(spec).join(study.cohort.select("stay_id", "intime"), "stay_id")
+    return drift.input_drift(stays, spec.features, baseline_end)
+
+
 def top_risk_lookup(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """Score, band and model inputs of each logged model's twenty riskiest cohort stays, or of ``wanted`` stays."""
     study = Study.at(spark, folder)

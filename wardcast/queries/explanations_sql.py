@@ -2,7 +2,7 @@
 
 from wardcast.clinical import DEPENDENCE_PREFERENCES, REPORT_LABELS
 from wardcast.queries.features_sql import FEATURE_MATRIX, FIRST_STAY_COHORT, STAY_CATEGORIES
-from wardcast.queries.labels_sql import ELIGIBLE_LABELS, OUTCOME_EVENTS, PRIMARY_LABELS
+from wardcast.queries.labels_sql import ELIGIBLE_LABELS, HORIZON_LABELS, OUTCOME_EVENTS, PRIMARY_LABELS
 from wardcast.queries.scores_sql import GROUP, RISK_CATEGORY, SIX_METRICS, USABLE_SCORES, metrics_of
 
 MODEL_INPUTS = f"""
@@ -77,6 +77,50 @@ SELECT horizon_hours, outcome, already_treated, count(*) AS n_stays, count(ahead
 FROM leads GROUP BY horizon_hours, outcome, already_treated
 """
 
+DETERIORATION_CURVES = f"""
+WITH watched AS MATERIALIZED (
+    SELECT {RISK_CATEGORY} AS risk_category, deteriorated_composite = 1 AS had_event,
+           (epoch_us(CASE WHEN had_event THEN least(death_time, vasopressor_time, ventilation_time)
+                          ELSE least(outtime, prediction_end) END) - epoch_us(prediction_start)) / 3.6e9 AS duration
+    FROM ({HORIZON_LABELS}) JOIN ({TREE_SCORES}) USING (stay_id) WHERE horizon_hours = 48 AND model_name = 'boosted'),
+steps AS (
+    SELECT risk_category, moment, 1 - count(*) FILTER (had_event AND duration = moment) / count(*) AS spared
+    FROM (SELECT DISTINCT risk_category, duration AS moment FROM watched WHERE had_event)
+    JOIN watched USING (risk_category) WHERE duration >= moment GROUP BY risk_category, moment),
+hourly AS (
+    SELECT risk_category, follow_up_hour, count(*) FILTER (duration > follow_up_hour - 1) AS n_at_risk,
+           count(*) FILTER (ceil(duration) = follow_up_hour AND had_event) AS n_events,
+           count(*) FILTER (ceil(duration) = follow_up_hour AND NOT had_event) AS n_censored
+    FROM (SELECT *, unnest(range(1, 49)) AS follow_up_hour FROM watched) GROUP BY risk_category, follow_up_hour)
+SELECT hourly.*, 1 - coalesce(product(spared) FILTER (moment <= follow_up_hour), 1) AS cumulative_risk
+FROM hourly LEFT JOIN steps ON steps.risk_category = hourly.risk_category GROUP BY ALL
+"""
+
+INPUT_DRIFT = f"""
+WITH cells AS MATERIALIZED (
+    SELECT feature, round(raw_value, 9) AS value,
+           CASE WHEN intime >= TIMESTAMP '2024-01-01' THEN date_trunc('month', intime)::DATE END AS own_month
+    FROM ({MODEL_INPUTS}) JOIN ({FIRST_STAY_COHORT}) USING (stay_id)),
+baseline AS (
+    SELECT feature, coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) AS sorted
+    FROM cells WHERE own_month IS NULL GROUP BY feature),
+binned AS (
+    SELECT feature, own_month, unnest((SELECT list(DISTINCT own_month) FROM cells)) AS stay_month,
+           CASE WHEN value IS NOT NULL THEN [sign(value - edge) FOR edge IN edges] END AS bin
+    FROM cells JOIN (SELECT feature, [sorted[1 + (len(sorted) - 1) * k // 10] FOR k IN range(1, 10)] AS edges
+                     FROM baseline) USING (feature)),
+counted AS (
+    SELECT feature, stay_month, bin, count(*) - count(own_month) AS usual, count(own_month) AS found
+    FROM binned WHERE stay_month = coalesce(own_month, stay_month) GROUP BY feature, stay_month, bin),
+shares AS (
+    SELECT *, greatest(found / sum(found) OVER own, 1e-4) AS a, greatest(usual / sum(usual) OVER own, 1e-4) AS b
+    FROM counted WINDOW own AS (PARTITION BY feature, stay_month))
+SELECT feature, stay_month, sum(usual)::BIGINT AS n_baseline, sum(found)::BIGINT AS n_stays,
+       sum(usual * (bin IS NULL)::INT) / n_baseline AS baseline_missing_rate,
+       sum(found * (bin IS NULL)::INT) / n_stays AS missing_rate, sum((a - b) * ln(a / b)) AS stability_index
+FROM shares GROUP BY feature, stay_month
+"""
+
 BACKTEST_SCORES = f"""
 SELECT {GROUP}, round(s.probability, 12) AS probability, deteriorated_composite AS outcome
 FROM (SELECT stay_id, 'linear' AS model_name, probability FROM ({LINEAR_SCORES})

@@ -1,6 +1,7 @@
 """Time windows, thresholds and the other settings of a study."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from fractions import Fraction
 
 from wardcast.clinical import VASOPRESSOR_PATTERN, VENTILATION_PATTERN
@@ -12,6 +13,9 @@ TUNING_FOLDS = 5
 CALIBRATION_FOLDS = 3
 EXPLANATION_SAMPLE = 2_000
 
+# Where the ready-made queries part the past, which is learned from, from the time in which a model is in use.
+GO_LIVE = datetime(2024, 1, 1)
+
 
 @dataclass(frozen=True)
 class Windows:
