@@ -1,6 +1,8 @@
 """Helpers shared by the tests: building small tables, and comparing results with SQL."""
 
 import os
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -107,3 +109,14 @@ def pairwise_auc(scores, outcomes) -> float:
     negatives, positives = np.sort(scores[outcomes == 0]), scores[outcomes == 1]
     beaten = negatives.searchsorted(positives, "left") + negatives.searchsorted(positives, "right")
     return beaten.mean() / (2 * len(negatives))
+
+
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs some work starts, from any of its threads."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))

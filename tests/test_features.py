@@ -1,15 +1,20 @@
 """The feature matrix, imputation and scaling."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, at, frame, rows_of, write_tables
 from tests.ward import BIG_ID, DOPAMINE, LACTATE, PULSE, UNKNOWN_CODE, ward_tables
 from wardcast.errors import SizeBoundExceeded
+from wardcast.functions.numeric import ordinal
 from wardcast.models.store import load_fill_values, save_fill_values
-from wardcast.operators import features
+from wardcast.operators import features, imputation
 from wardcast.operators.features import column_names, feature_of, pack_predictors, predictor_names, unpack_predictors
 from wardcast.operators.imputation import InputSpec, approx_medians, fit_imputation, fit_scalings, model_inputs
+from wardcast.operators.readings import reading_totals
+from wardcast.operators.trends import signal_trends
 from wardcast.plans.study import Study
 
 
@@ -129,3 +134,55 @@ def test_sketched_medians_are_close_in_rank_and_cover_empty_groups(spark):
     found = {row[:2]: row[2:] for row in approx_medians(matrix, "horizon", [24, 36]).collect()}
     assert found[24, "x"][0] == len(values) and abs(np.mean(values <= found[24, "x"][1]) - 0.5) < 0.01
     assert (found[24, "same"], found[36, "x"]) == ((len(values), 7), (0, 0))
+
+
+def test_the_ordinals_of_doubles_part_even_neighbours(spark):
+    random = np.random.default_rng(21)
+    some = np.concatenate([2.0 ** np.arange(-1074, 1024), random.integers(0x7FF << 52, size=2_000).view(float)])
+    some = np.concatenate([some, some * (1 - 7e-10), [np.nextafter(np.finfo(float).max, 0)]])
+    sizes = np.concatenate([np.nextafter(some, 0), some, np.nextafter(some, np.inf)])
+    numbers = np.unique([sizes, -sizes])
+    found = frame(spark, "number double", zip(numbers.tolist())).selectExpr("number", ordinal("number"))
+    ordinals = [rank for _, rank in rows_of(found)]
+    assert len(ordinals) == len(numbers) and ordinals == sorted(set(ordinals))
+
+
+def test_the_latest_reading_goes_by_time_to_the_microsecond_and_then_by_value_to_the_last_bit(spark):
+    tick, above = timedelta(microseconds=1), np.nextafter(98.6, 100)
+    groups = [
+        [(at(1), 1e308), (at(1) + tick, -1e308)],
+        [(at(1), 98.6), (at(1), above)],
+        [(at(1), -2.0), (at(0), 5.0), (at(1), -1e-300)],
+        [(datetime(1, 1, 2), 7.0), (datetime(9999, 12, 30), 0.0)],
+    ]
+    rows = [(n, *reading) for n, group in enumerate(groups) for reading in (*group, *group[::-1])]
+    totals = reading_totals(frame(spark, "n bigint, charttime timestamp_ntz, valuenum double", rows), ["n"])
+    assert [tuple(latest) for _, latest in rows_of(totals, "n", "latest")] == [group[-1] for group in groups]
+
+
+def test_trends_of_three_readings_and_of_repeats_at_one_time(ward):
+    trends = signal_trends(ward.timed_readings(), 6).where("feature_name = 'heart_rate' AND stay_id IN (11, 41)")
+    # Stay 11 has the pulses 80, 250 and 90 at the hours 0, 3 and 6; stay 41 has one pulse three times.
+    varying, repeated = (row[2:] for row in rows_of(trends))
+    assert varying == pytest.approx((np.sqrt((60**2 + 110**2 + 50**2) / 2), 10 / 6, 3 / 6, 3 / 6))
+    assert repeated == pytest.approx((0, None, 3 / 6, 1 / 6))
+
+
+def test_medians_and_scalings_without_each_part_are_those_of_the_other_parts(spark):
+    random = np.random.default_rng(22)
+    part = random.choice(5, 9_000, p=[0.6, 0.2, 0.1, 0.099, 0.001])
+    only_in_one, tied = np.where(part == 1, random.random(len(part)), np.nan), random.integers(3, size=len(part)) + part
+    values = np.column_stack([random.normal(part, 1), only_in_one, tied, np.full(len(part), 0.1)])
+    values[random.random(values.shape) < 0.3] = np.nan
+    rows = [(int(own), *row) for own, row in zip(part, values.tolist())]
+    matrix = pack_predictors(frame(spark, "stay_id bigint, a double, b double, c double, d double", rows))
+
+    specs = imputation.fit_imputations_without_each(matrix, "stay_id", 6)
+    fills = np.array([spec.fill_values for spec in specs])
+    with_gaps = model_inputs(matrix, specs[0]).selectExpr("stay_id", "raw_values AS input_values")
+    for left_out, scaling in enumerate(imputation.fit_scalings_without_each(with_gaps, "stay_id", fills)):
+        others = np.ma.masked_invalid(values[part != left_out])
+        medians = np.ma.median(others, axis=0).filled(0)
+        inputs = np.stack([np.where(others.mask, medians, others), others.mask], axis=2).reshape(len(others), -1)
+        assert fills[left_out, ::2].tolist() == medians.tolist()
+        assert np.allclose(scaling, [inputs.mean(axis=0), np.where(np.ptp(inputs, axis=0), inputs.std(axis=0), 1)])

@@ -5,47 +5,24 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
 
-from tests.support import frame, pairwise_auc, rows_of
+from tests.examples import INPUTS, LABELS, N_TRAIN, TEST, TRAIN, TRUE_LOG_ODDS, examples_of, held_out_auc
+from tests.support import pairwise_auc, rows_of
 from wardcast.errors import MissingTable, NotEnoughData, SizeBoundExceeded
-from wardcast.models import logistic, store, training_rows
-from wardcast.models.calibrated import CALIBRATION_FOLD, CalibratedModel, cross_fit
-from wardcast.models.learning import Examples, fit_model, fit_predictors
+from wardcast.models import logistic, store, training_rows, tree_table
+from wardcast.models.boosting import Boosted
+from wardcast.models.calibrated import CalibratedModel, cross_fit
+from wardcast.models.forest import Forest
+from wardcast.models.learning import fit_model, fit_predictors
 from wardcast.models.logistic import Logistic
-from wardcast.models.mllib import Boosted, Forest, as_ensemble
 from wardcast.models.predictors import RiskModel, expit
 from wardcast.models.scoring import score
 from wardcast.models.search import TUNING_FOLD, SearchSpace, random_search
 from wardcast.models.training_rows import Fit, Holdout
-from wardcast.operators.imputation import InputSpec
 from wardcast.sources.stages import StageStore
 
-N_TRAIN, N_TEST = 2_400, 2_000
 SMALL = (Logistic(c=0.1), Forest(n_trees=40), Boosted(n_trees=60, max_depth=3, learning_rate=0.1))
 
-# Made-up stays whose risk has a linear part, a U-shape and an interaction; the last input is constant.
-RANDOM = np.random.default_rng(7)
-INPUTS = np.column_stack([RANDOM.normal(size=(N_TRAIN + N_TEST, 8)), np.full(N_TRAIN + N_TEST, 0.1)])
-TRUE_LOG_ODDS = INPUTS[:, 0] + INPUTS[:, 1] ** 2 + 1.5 * (INPUTS[:, 2] > 0) * (INPUTS[:, 3] > 0) - 2.5
-LABELS = (RANDOM.random(len(INPUTS)) < expit(TRUE_LOG_ODDS)).astype(int)
-TRAIN, TEST = slice(N_TRAIN), slice(N_TRAIN, None)
-
-
-def examples_of(spark, inputs=INPUTS, labels=LABELS):
-    columns = f"stay_id bigint, label bigint, split string, {TUNING_FOLD} bigint, {CALIBRATION_FOLD} bigint"
-    splits = ["train" if n < N_TRAIN else "test" for n in range(len(inputs))]
-    rows = [(n, int(labels[n]), splits[n], n % 2, n % 3, inputs[n].tolist()) for n in range(len(inputs))]
-    stored = frame(spark, f"{columns}, input_values array<double>", rows).checkpoint()
-    counts = {(split, label): n for split, label, n in stored.groupBy("split", "label").count().collect()}
-    spec = InputSpec.of({f"x{n}": 0 for n in range(inputs.shape[1])})
-    return Examples(stored, spec, {TUNING_FOLD: 2, CALIBRATION_FOLD: 3}, counts)
-
-
-def held_out_auc(predictor):
-    return pairwise_auc(predictor.raw_output(INPUTS[TEST]), LABELS[TEST])
-
 
 @pytest.fixture(scope="module")
 def examples(spark):
@@ -86,33 +63,24 @@ def test_trees_come_close_to_the_true_risk_and_beat_a_line(fitted, family):
 def test_a_subgroup_too_rare_for_a_part_of_the_rows_is_found(spark):
     rare = np.arange(len(INPUTS)) % 100 == 0
     planted = examples_of(spark, np.column_stack([rare, rare]).astype(float), np.where(rare, 1, LABELS))
-    forest, boosted = fit_predictors(planted, [Fit(Forest(40, min_leaf=10)), Fit(Boosted(3))])
+    forest, boosted = fit_predictors(planted, [Fit(Forest(40, min_leaf=10)), Fit(Boosted(3, learning_rate=1.0))])
     assert forest.raw_output(np.ones((1, 2)))[0] > 0.95 and forest.raw_output(np.zeros((1, 2)))[0] < 0.52
     assert expit(boosted.raw_output(np.ones((1, 2))))[0] > 0.85
 
 
-def test_mllib_trees_score_the_same_in_their_stored_form(spark, examples):
-    rows = examples.rows.withColumn("features", array_to_vector("input_values"))
-    model = GBTClassifier(maxIter=3, maxDepth=2).fit(rows)
-    expected = [probability[1] for _, probability in rows_of(model.transform(rows), "stay_id", "probability")]
-    trees = as_ensemble(spark, model, "boosted")
-    assert np.allclose(expit(trees.raw_output(INPUTS)), expected, rtol=0, atol=1e-12)
-    assert np.allclose(trees.cover, trees.summed_upwards(trees.cover)) and trees.cover[0] == len(INPUTS)
-
-
 @pytest.mark.usefixtures("several_partitions")
-def test_several_partitions_learn_as_well_as_one(examples, fitted):
+def test_several_partitions_give_the_models_of_one(examples, fitted):
     linear, forest, boosted = fit_predictors(examples, [Fit(settings) for settings in SMALL])
     assert np.allclose(linear.coefficients, fitted["logistic"].coefficients, atol=1e-10)
-    assert held_out_auc(forest) > held_out_auc(fitted["forest"]) - 0.03
-    assert held_out_auc(boosted) > held_out_auc(fitted["boosted"]) - 0.03
+    assert np.array_equal(forest.raw_output(INPUTS), fitted["forest"].raw_output(INPUTS))
+    assert np.array_equal(boosted.raw_output(INPUTS), fitted["boosted"].raw_output(INPUTS))
 
 
 def test_forest_leaves_are_large_enough_and_the_classes_weigh_the_same(fitted):
-    forest, (negative, positive) = fitted["forest"], N_TRAIN / (2 * np.bincount(LABELS[TRAIN]))
-    draws, is_leaf = forest.cover * (forest.value / positive + (1 - forest.value) / negative), forest.feature < 0
+    forest, is_leaf = fitted["forest"], fitted["forest"].feature < 0
+    stays = np.bincount(np.concatenate(list(forest.leaves(INPUTS[TRAIN]))).ravel(), minlength=len(is_leaf))
     assert len(forest.roots) == 40 and len(list(forest.splits_by_depth())) <= 8
-    assert draws[is_leaf].min() == pytest.approx(10)
+    assert stays[is_leaf].min() >= 10
     assert forest.cover[forest.roots].mean() == pytest.approx(N_TRAIN, rel=0.02)
     assert np.average(forest.value[is_leaf], weights=forest.cover[is_leaf]) == pytest.approx(0.5, abs=0.01)
 
@@ -122,15 +90,16 @@ def test_a_forest_without_limits_ends_in_pure_leaves(examples):
     assert np.mean(np.abs(forest.value[forest.feature < 0] - 0.5) > 0.499) > 0.97
 
 
-def test_every_boosted_leaf_is_the_gradient_step_of_all_rows_in_it(examples):
+def test_every_boosted_leaf_is_the_shrunk_newton_step_of_its_rows_from_the_first_tree_on(examples):
     trees = fit_model(examples, Boosted(n_trees=12, max_depth=2, row_share=1.0)).predictor
     labels, log_odds = LABELS[TRAIN], np.zeros(N_TRAIN)
     weight = np.where(labels == 1, (1 - labels).sum() / labels.sum(), 1)
-    for number, leaf in enumerate(np.concatenate(list(trees.leaves(INPUTS[TRAIN])))):
-        step = (0.05 * 8 if number else 4) * (labels - expit(log_odds))
+    for leaf in np.concatenate(list(trees.leaves(INPUTS[TRAIN]))):
+        risk = expit(log_odds)
         for node in np.unique(leaf):
-            assert trees.cover[node] == pytest.approx(weight[leaf == node].sum())
-            assert trees.value[node] == pytest.approx(np.average(step[leaf == node], weights=weight[leaf == node]))
+            own = weight * (leaf == node)
+            step = own @ (labels - risk) / (own @ (risk * (1 - risk)) + 1)
+            assert (trees.cover[node], trees.value[node]) == pytest.approx((own.sum(), 0.05 * step), 1e-6, 1e-7)
         log_odds += trees.value[leaf]
 
 
@@ -188,10 +157,10 @@ def test_a_reloaded_model_scores_the_same(spark, examples, fitted, family, tmp_p
     assert np.allclose(outputs, fitted[family].raw_output(INPUTS), rtol=0, atol=1e-12)
 
 
-def test_a_missing_or_oversized_model_is_refused(spark, ward, tmp_path, monkeypatch):
+def test_a_missing_model_or_an_oversized_tree_is_refused(spark, ward, tmp_path, monkeypatch):
     with pytest.raises(MissingTable):
         store.load_model(spark, str(tmp_path))
-    monkeypatch.setattr(store, "MAX_NODES", 5)
+    monkeypatch.setattr(tree_table, "MAX_TREE_NODES", 5)
     with pytest.raises(SizeBoundExceeded):
         store.read_tree_models(ward.sources, ward.linear_model.inputs)
 

@@ -10,13 +10,17 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tests.support import at, pairwise_auc, rows_of, write_tables
+from tests.support import assert_same_rows, at, count_jobs, data_folder, pairwise_auc, rows_of, write_tables
 from tests.ward import BIG_ID, DOPAMINE, NOREPINEPHRINE, PULSE, hospital_tables, ward_tables
 from wardcast.errors import MissingTable, WardcastError, WindowMismatch
-from wardcast.models.mllib import Boosted
+from wardcast.models.boosting import Boosted
+from wardcast.models.learning import Examples, fit_model
+from wardcast.models.logistic import Logistic
 from wardcast.models.predictors import expit
-from wardcast.models.scoring import with_probability
+from wardcast.models.scoring import score, with_probability
+from wardcast.operators.imputation import InputSpec
 from wardcast.plans import deployment
+from wardcast.plans.ablation import clinical_groups, run_ablation, split_in_time
 from wardcast.plans.dashboard import first_screen
 from wardcast.plans.export import CROSSWALK, Export, run_export
 from wardcast.plans.study import Study
@@ -107,6 +111,31 @@ def test_a_held_out_unit_has_no_say_in_its_own_scores(spark, tmp_path, store):
     assert areas == pytest.approx(own) and set(own) == {"North", "north ", "(unknown)"} and min(own.values()) > 0.75
 
 
+def study_in_units(spark, folder, n_units):
+    tables = hospital_tables(300)
+    tables["icustays"] = [(*row[:3], f"Unit {row[0] % n_units}", *row[4:]) for row in tables["icustays"]]
+    return Study.at(spark, write_tables(folder, **tables))
+
+
+def test_units_that_share_their_passes_get_the_model_of_a_fit_of_their_own(spark, tmp_path, store):
+    study = study_in_units(spark, tmp_path / "in", 4)
+    found = run_unit_holdout(study, store)
+    side = "IF(care_unit = 'Unit 2', 'test', 'train') AS split"
+    roles = found.selectExpr("stay_id", "deteriorated_composite AS label", side)
+    alone = Examples.of(study.matrix({"admission_type": study.levels["admission_type"]}).join(roles, "stay_id"))
+    expected = score(alone.test, fit_model(alone, Logistic()).predictor).select("stay_id", "probability")
+    assert_same_rows(found.where("care_unit = 'Unit 2'").select("stay_id", "probability"), expected)
+
+
+def test_more_units_take_no_more_spark_jobs(spark, tmp_path, store):
+    def jobs_with(n_units):
+        study = study_in_units(spark, tmp_path / str(n_units), n_units)
+        return count_jobs(spark, lambda: run_unit_holdout(study, store, Logistic(max_iterations=3)))
+
+    # Adaptive execution may plan a join or two differently, by which of its sides happens to finish first.
+    assert jobs_with(40) <= jobs_with(2) + 5
+
+
 @pytest.fixture(scope="module")
 def two_months():
     """The hospital, with every fourth stay a month later and in a unit of its own."""
@@ -139,3 +168,51 @@ def test_new_stays_are_scored_from_the_package_alone(spark, two_months, tmp_path
 def test_without_a_past_new_stays_are_listed_unscored(spark, ward_folder):
     found = training.new_stay_scoring(spark, ward_folder).where("stay_id IN (11, 31)")
     assert rows_of(found) == [(11, 0, None, None, None, None), (31, 17, None, None, None, None)]
+
+
+def test_new_stays_of_the_large_tables_are_ranked_well_and_their_risk_is_calibrated(spark):
+    folder = data_folder("sf0.1")
+    judged = training.new_stay_scoring(spark, folder).join(Study.at(spark, folder).eligible, "stay_id").toPandas()
+    outcome = judged.deteriorated_composite
+    assert min(pairwise_auc(judged[column], outcome) for column in ("probability", "calibrated_probability")) > 0.75
+    assert judged.calibrated_probability.mean() == pytest.approx(outcome.mean(), abs=0.05)
+
+
+def test_the_clinical_groups_hold_their_inputs_and_the_flags_of_those(ward):
+    inputs = """age age_missing first_careunit_A heart_rate_count heart_rate_last heart_rate_last_missing lactate_count
+        lactate_min shock_index shock_index_missing""".split()
+    assert {group: list(filter(holds, inputs)) for group, holds in clinical_groups(ward.signals).items()} == {
+        "monitoring": [inputs[n] for n in (1, 3, 5, 6, 9)],
+        "care_unit": ["first_careunit_A"],
+        "vitals": [*inputs[3:6], *inputs[8:]],
+        "labs": ["lactate_count", "lactate_min"],
+    }
+
+
+def test_a_dropped_group_gives_the_model_of_a_matrix_without_it(spark, two_months, tmp_path, store):
+    study = Study.at(spark, write_tables(tmp_path / "in", **two_months))
+    found, examples = run_ablation(study, store, at(400)), split_in_time(study, at(400))
+    later = study.eligible.where("stay_id BETWEEN 2000 AND 2999 AND stay_id % 4 = 0").count()
+    groups, n_earlier = ("care_unit", "labs", "monitoring", "none", "vitals"), study.eligible.count() - later
+    assert rows_of(found.groupBy("dropped_group", "train_n").count()) == [(name, n_earlier, later) for name in groups]
+
+    kept = {name: n for n, name in enumerate(examples.inputs.features) if not name.startswith("lactate")}
+    narrow = f"array({', '.join(f'input_values[{n}]' for n in kept.values())}) AS input_values"
+    rows, spec = examples.rows.selectExpr("stay_id", "label", "split", narrow), InputSpec.of(dict.fromkeys(kept, 0))
+    without = Examples(rows, spec, {}, examples.counts)
+    expected = score(without.test, fit_model(without, Logistic()).predictor).select("stay_id", "probability")
+    assert_same_rows(found.where("dropped_group = 'labs'").select("stay_id", "probability"), expected)
+
+    (report,) = Path(store.below("ablation").current("metrics.csv")).glob("*.csv")
+    listed = csv.DictReader(report.read_text().splitlines())
+    changes = {row["dropped_group"]: float(row["roc_auc_difference"]) for row in listed}
+    by_group = found.toPandas().groupby("dropped_group")
+    areas = {group: pairwise_auc(own.probability, own.deteriorated_composite) for group, own in by_group}
+    assert changes == pytest.approx({group: areas[group] - areas["none"] for group in groups})
+    assert changes["vitals"] < 0
+
+
+def test_without_a_past_no_group_is_judged(spark, ward_folder):
+    found = training.feature_group_ablation(spark, ward_folder, {"age": lambda name: name == "age"})
+    expected = [("age", 0, None)] * 4 + [("none", 0, None)] * 4
+    assert rows_of(found, "dropped_group", "train_n", "probability") == expected

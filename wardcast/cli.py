@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from wardcast.clinical import COMPOSITE, MORTALITY
 from wardcast.errors import WardcastError
-from wardcast.models.mllib import Boosted
+from wardcast.models.boosting import Boosted
 from wardcast.models.search import GRIDS, SearchSpace
 from wardcast.operators.calibration import CALIBRATION_METHODS
 from wardcast.plans import deployment, export
@@ -57,7 +57,7 @@ def _run(study: Study, store: StageStore, options: argparse.Namespace) -> None:
     space = SearchSpace(grids, options.candidates, options.folds, options.seed)
     design = Design(options.test_share, options.calibration_folds, options.explanation_sample, options.seed)
     horizon_model = Boosted(n_trees=options.horizon_trees, seed=options.seed)
-    run = Run(study, store, options.target, space, options.calibration, horizon_model, design)
+    run = Run(study, store, options.target, space, options.calibration, horizon_model, design, max_fits=options.max_fits)
     if options.display_secret_file:
         run = replace(run, display_secret=options.display_secret_file.read_text().strip())
     run.execute(options.stages)
@@ -134,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--grids", type=_grids, default=GRIDS, help='JSON, such as {"forest": {"n_trees": [100, 200]}}')
     run.add_argument("--candidates", type=int, default=SearchSpace.n_candidates, help="grid points tried per family")
     run.add_argument("--folds", type=int, default=SearchSpace.folds)
+    run.add_argument("--max-fits", type=int, help="stop the search after this many new fits; a later run resumes it")
     run.add_argument("--horizon-trees", type=int, default=Boosted.n_trees)
     run.add_argument("--test-share", type=Fraction, default=Design.test_share, help="such as 0.25 or 1/3")
     run.add_argument("--calibration-folds", type=int, default=Design.calibration_folds)

@@ -37,6 +37,10 @@ class NotEnoughData(WardcastError):
     """There are too few stays to do what was asked."""
 
 
+class SearchStopped(WardcastError):
+    """A search has made as many fits as one start may; they are recorded, and the next start goes on."""
+
+
 class SizeBoundExceeded(WardcastError):
     """A settings table or model is larger than what may be held in one process."""
 

@@ -1,13 +1,17 @@
 """From a training set to fitted models: split, folds, imputation, and the choice of learner."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from wardcast.errors import NotEnoughData
+from wardcast.models.binning import BinnedRows
+from wardcast.models.boosting import Boosted, fit_boosted
+from wardcast.models.forest import Forest, fit_forests
 from wardcast.models.logistic import Logistic, fit_logistic
-from wardcast.models.mllib import Boosted, Forest, as_ensemble, grow
 from wardcast.models.predictors import Predictor, RiskModel
 from wardcast.models.training_rows import Fit, TrainingRows
 from wardcast.operators.audits import require_separate_patients
@@ -92,30 +96,36 @@ def prepare_examples(
     return Examples.of(training_set.join(roles, "stay_id"), folds)
 
 
-def in_jobs(fits: Sequence[Fit]) -> list[list[Fit]]:
-    """The distinct fits as jobs that can run side by side.
+def sharing_passes(fits: Sequence[Fit]) -> list[list[Fit]]:
+    """The distinct fits in groups that share their passes: all logistic ones, all boosted ones, and nested forests."""
+    groups = defaultdict(list)
+    for fit in dict.fromkeys(fits):
+        groups[fit.settings.lineage if isinstance(fit.settings, Forest) else fit.settings.family].append(fit)
+    return list(groups.values())
 
-    Logistic fits share their passes, so they are one job. Each ensemble is its own, and the long ones start first.
-    """
-    linear = [fit for fit in dict.fromkeys(fits) if isinstance(fit.settings, Logistic)]
-    ensembles = [fit for fit in dict.fromkeys(fits) if fit not in linear]
-    ensembles.sort(key=lambda fit: (isinstance(fit.settings, Forest), -fit.settings.n_trees))
-    return [job for job in (linear, *([fit] for fit in ensembles)) if job]
+
+def make_fits(examples: Examples, fits: Sequence[Fit], take: Callable[[dict[Fit, Predictor]], None]) -> None:
+    """Make many fits on the train rows, the groups side by side, and hand them to ``take`` as they finish."""
+    of_trees = [fit.holdout for fit in fits if not isinstance(fit.settings, Logistic)]
+    with examples.training_rows(fits) as rows, BinnedRows(rows, of_trees) if of_trees else nullcontext() as binned:
+
+        def run(group: list[Fit]) -> None:
+            match group[0].settings:
+                case Logistic():
+                    take(dict(zip(group, fit_logistic(rows, group))))
+                case Forest():
+                    take(fit_forests(binned, group, examples.inputs.features))
+                case Boosted():
+                    for finished in fit_boosted(binned, group):
+                        take(finished)
+
+        map_concurrently(examples.rows.sparkSession, run, sharing_passes(fits))
 
 
 def fit_predictors(examples: Examples, fits: Sequence[Fit]) -> list[Predictor]:
-    """Make many fits on the train rows, several at a time."""
-    spark = examples.rows.sparkSession
-    with examples.training_rows(fits) as rows:
-
-        def run(job: list[Fit]) -> list[Predictor]:
-            if isinstance(job[0].settings, Logistic):
-                return fit_logistic(rows, job)
-            return [as_ensemble(spark, grow(rows, fit), fit.settings.family) for fit in job]
-
-        jobs = in_jobs(fits)
-        results = map_concurrently(spark, run, jobs)
-    fitted = {fit: predictor for job, predictors in zip(jobs, results) for fit, predictor in zip(job, predictors)}
+    """The result of each of the fits."""
+    fitted = {}
+    make_fits(examples, fits, fitted.update)
     return [fitted[fit] for fit in fits]
 
 

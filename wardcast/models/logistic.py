@@ -1,7 +1,7 @@
 """Class-balanced, L2-penalised logistic regression, solved by Newton's method in about ten passes."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,8 +11,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 
 from wardcast.models.predictors import LinearPredictor, as_matrix, expit
-from wardcast.models.training_rows import Fit, TrainingRows
-from wardcast.operators.imputation import Scaling, fit_scalings
+from wardcast.models.training_rows import Fit, Holdout, TrainingRows, outside
+from wardcast.operators.imputation import Scaling, filled, fit_scalings
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +21,15 @@ STEP_TOLERANCE = 1e-6
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimise ``c`` times the weighted log loss plus half the squared coefficients of the scaled inputs."""
+    """Minimise ``c`` times the weighted log loss plus half the squared coefficients of the scaled inputs.
+
+    The inputs at the positions in ``without`` are not used, and get the coefficient 0.
+    """
 
     family: ClassVar[str] = "logistic"
     c: float = 0.01
     max_iterations: int = 3_000
+    without: tuple[int, ...] = ()
 
 
 class _Descent:
@@ -35,6 +39,7 @@ class _Descent:
         self.fit, self.scaling, self.class_weights = fit, scaling, class_weights
         self.penalty = np.append(np.full(len(scaling.center), 1 / fit.settings.c), 0.0)
         self.point, self.step = np.zeros_like(self.penalty), np.zeros_like(self.penalty)
+        self.free = np.delete(np.arange(len(self.penalty)), list(fit.settings.without))
         self.loss, self.iterations, self.converged = np.inf, 0, False
 
     @property
@@ -58,7 +63,8 @@ class _Descent:
         lower[np.tri(len(tried), dtype=bool)] = half_hessian
         curvature = lower + np.tril(lower, -1).T + np.diag(self.penalty)
         self.point, self.loss = tried, loss
-        self.step = -np.linalg.solve(curvature, gradient + self.penalty * tried)
+        slope, free = gradient + self.penalty * tried, self.free
+        self.step[free] = -np.linalg.solve(curvature[np.ix_(free, free)], slope[free])
         self.converged = np.abs(self.step).max() < STEP_TOLERANCE
 
 
@@ -73,7 +79,7 @@ def _derivatives(linear: LinearPredictor, inputs: np.ndarray, labels: np.ndarray
     return np.concatenate([[loss], weight * (risk - labels) @ design, half_hessian])
 
 
-def _summed_derivatives(rows: TrainingRows, descents: Sequence[_Descent]) -> np.ndarray:
+def _summed_derivatives(rows: TrainingRows, descents: Sequence[_Descent], fills: Mapping) -> np.ndarray:
     """One pass over all rows, which gives each descent the derivatives at the point that it tries."""
     tried = [(descent.fit.holdout, descent.predictor(), descent.class_weights) for descent in descents]
 
@@ -83,24 +89,34 @@ def _summed_derivatives(rows: TrainingRows, descents: Sequence[_Descent]) -> np.
             inputs, labels = as_matrix(batch["input_values"]), batch["label"].to_numpy()
             for at, (holdout, linear, class_weights) in enumerate(tried):
                 seen = batch[holdout.column].to_numpy() != holdout.fold if holdout else slice(None)
-                own = _derivatives(linear, inputs[seen], labels[seen], class_weights[labels[seen]])
+                complete = filled(inputs[seen], fills[holdout]) if holdout in fills else inputs[seen]
+                own = _derivatives(linear, complete, labels[seen], class_weights[labels[seen]])
                 sums[at] = sums.get(at, 0) + own
         for at, own in sums.items():
             yield pa.record_batch({"descent": [at], "sums": [own]})
 
-    partial_sums = rows.table.drop("features").mapInArrow(of_partition, "descent bigint, sums array<double>")
+    partial_sums = rows.table.mapInArrow(of_partition, "descent bigint, sums array<double>")
     total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
     return as_matrix(partial_sums.groupBy("descent").agg(total).toArrow().sort_by("descent")["sums"].combine_chunks())
 
 
-def fit_logistic(rows: TrainingRows, fits: Sequence[Fit]) -> list[LinearPredictor]:
-    """Fit all models to their unique minimum in shared passes, each with the scaling and weights of its own rows."""
-    subsets = list(dict.fromkeys(fit.rows for fit in fits))
-    scalings = dict(zip(subsets, fit_scalings(rows.table, rows.width, subsets)))
-    descents = [_Descent(fit, scalings[fit.rows], rows.balanced_weights(fit.holdout)) for fit in fits]
+def fit_logistic(
+    rows: TrainingRows,
+    fits: Sequence[Fit],
+    scalings: Mapping[Holdout | None, Scaling] | None = None,
+    fills: Mapping[Holdout | None, np.ndarray] | None = None,
+) -> list[LinearPredictor]:
+    """Fit all models to their unique minimum in shared passes, each with the scaling and weights of its own rows.
+
+    For rows that still have gaps, give each holdout's ``fills`` and the ``scalings`` that follow from those.
+    """
+    if scalings is None:
+        holdouts = list(dict.fromkeys(fit.holdout for fit in fits))
+        scalings = dict(zip(holdouts, fit_scalings(rows.table, rows.width, list(map(outside, holdouts)))))
+    descents = [_Descent(fit, scalings[fit.holdout], rows.balanced_weights(fit.holdout)) for fit in fits]
 
     while running := [descent for descent in descents if descent.is_running]:
-        for descent, sums in zip(running, _summed_derivatives(rows, running)):
+        for descent, sums in zip(running, _summed_derivatives(rows, running, fills or {})):
             descent.advance(sums)
 
     for descent in descents:

@@ -2,14 +2,17 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
-from typing import ClassVar
+from itertools import chain, islice
+from typing import TYPE_CHECKING, ClassVar
 
 import numpy as np
 import pyarrow as pa
 
 from wardcast.operators.imputation import InputSpec
 
+if TYPE_CHECKING:
+    from wardcast.models.tree_table import TreeTable
+
 # Arrays of about this many cells stay in a core's cache.
 CHUNK_CELLS = 1 << 16
 
@@ -68,9 +71,45 @@ class TreeEnsemble:
         children = np.where(feature[:, None] < 0, np.arange(len(nodes))[:, None], linked)
         return cls(kind, roots, feature, nodes[:, 1].copy(), children, nodes[:, 4].copy(), nodes[:, 5].copy())
 
+    @classmethod
+    def of_levels(
+        cls,
+        kind: str,
+        tree: np.ndarray,
+        feature: np.ndarray,
+        threshold: np.ndarray,
+        cover: np.ndarray,
+        value: np.ndarray,
+    ) -> "TreeEnsemble":
+        """From nodes that are listed tree by tree, and in a tree level by level from the left.
+
+        A root that no training weight reached gets a cover of 1.
+        """
+        left = tree + 2 * np.cumsum(feature >= 0) - 1
+        children = np.where(feature[:, None] < 0, np.arange(len(tree))[:, None], left[:, None] + np.arange(2))
+        roots = np.flatnonzero(np.diff(tree, prepend=-1))
+        return cls(kind, roots, feature, threshold, children, np.where(cover > 0, cover, 1.0), value)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of nodes of each tree."""
+        return np.diff(self.roots, append=len(self.feature))
+
+    def cut(self, n_trees: int, max_depth: int | None = None) -> "TreeEnsemble":
+        """The first trees, in which each node at ``max_depth`` is a leaf with the weighted mean of its leaves."""
+        tree, is_leaf = np.repeat(np.arange(len(self.roots)), self.sizes), self.feature < 0
+        splits = np.concatenate([np.empty(0, np.intp), *islice(self.splits_by_depth(), max_depth)])
+        feature = np.full_like(self.feature, -1)
+        feature[splits] = self.feature[splits]
+        value = np.where(is_leaf, self.value, self.summed_upwards(self.value * self.cover) / self.cover)
+        kept = np.append(self.roots, self.children[splits])
+        kept = kept[tree[kept] < n_trees]
+        kept = kept[np.argsort(tree[kept], kind="stable")]
+        return self.of_levels(self.kind, *(array[kept] for array in (tree, feature, self.threshold, self.cover, value)))
+
     def trees(self) -> list[np.ndarray]:
         """The inverse of ``of``."""
-        first = np.repeat(self.roots, np.diff(self.roots, append=len(self.feature)))
+        first = np.repeat(self.roots, self.sizes)
         nodes = np.column_stack([self.feature, self.threshold, self.children - first[:, None], self.cover, self.value])
         return np.split(nodes, self.roots)[1:]
 
@@ -112,7 +151,7 @@ class TreeEnsemble:
         return totals
 
 
-Predictor = LinearPredictor | TreeEnsemble
+type Predictor = LinearPredictor | TreeEnsemble | TreeTable
 
 
 @dataclass(frozen=True)
@@ -123,7 +162,9 @@ class RiskModel:
     predictor: Predictor
 
     def on_used_features(self) -> "RiskModel":
-        """The same tree model, taking only the features that it splits on."""
+        """The same tree model, taking only the features that it splits on. Trees that stay in a table take all."""
+        if not isinstance(self.predictor, TreeEnsemble):
+            return self
         feature = self.predictor.feature
         used = np.unique(feature[feature >= 0])
         inputs = InputSpec.of({self.inputs.features[at]: self.inputs.fill_values[at] for at in used})

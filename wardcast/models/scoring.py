@@ -1,6 +1,7 @@
 """Scoring the rows of ``model_inputs``. No step here shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,11 @@ from pyspark.sql.types import ArrayType, DoubleType
 from wardcast.functions.numeric import sigmoid
 from wardcast.functions.risk import prediction
 from wardcast.functions.sql import array_of, literal
-from wardcast.models.predictors import LinearPredictor, Predictor, as_matrix
+from wardcast.models.predictors import LinearPredictor, Predictor, TreeEnsemble, as_matrix
+from wardcast.models.tree_table import TreeTable
 from wardcast.operators.imputation import Scaling
 from wardcast.settings import DECISION_THRESHOLD
+from wardcast.sources.scratch import materialize, release
 
 
 def batch_udf(compute, *also: str) -> Column:
@@ -35,13 +38,50 @@ def _linear_output(predictor: LinearPredictor) -> str:
     return f"aggregate({terms}, {literal(predictor.intercept)}, (_sum, _term) -> _sum + _term)"
 
 
-def raw_outputs(predictors: Sequence[Predictor]) -> Column:
+def summed_over_blocks(
+    inputs: DataFrame, trees: TreeTable, name: str, compute: Callable[[TreeEnsemble, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Add the array ``name``: what ``compute`` would give for all the trees and a matrix of inputs.
+
+    Each block of trees is one pass, which adds its share and stores the rows. So no process holds more than one
+    block, and a lost executor costs no more than a part of one pass.
+    """
+
+    def weighted(block: TreeEnsemble, share: float, batch: np.ndarray) -> np.ndarray:
+        return compute(block, batch) * share
+
+    so_far = None
+    for block in trees.blocks():
+        part = batch_udf(partial(weighted, block, trees.share_of(block)))
+        if so_far is None:
+            so_far = materialize(inputs.withColumn(name, part))
+        else:
+            before, so_far = so_far, materialize(so_far.withColumn(name, F.zip_with(name, part, lambda a, b: a + b)))
+            release(before)
+    return so_far
+
+
+def _raw_outputs(predictors: Sequence[Predictor]) -> Column:
     """An array with each predictor's output. Linear models alone are computed without leaving the JVM."""
-    if predictors and all(predictor.kind == "linear" for predictor in predictors):
-        return F.expr(f"array({', '.join(map(_linear_output, predictors))})")
+    if all(predictor.kind == "linear" for predictor in predictors):
+        return F.expr(f"CAST(array({', '.join(map(_linear_output, predictors))}) AS ARRAY<DOUBLE>)")
     return batch_udf(lambda inputs: np.array([p.raw_output(inputs) for p in predictors]).reshape(-1, len(inputs)).T)
 
 
+def with_outputs(inputs: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
+    """Add the array ``_outputs``, with each predictor's raw output. Those that are held in memory share one pass."""
+    held, outputs, rows = [], [], inputs
+    for at, predictor in enumerate(predictors):
+        if isinstance(predictor, TreeTable):
+            rows = summed_over_blocks(rows, predictor, f"_of_{at}", lambda some, batch: some.raw_output(batch)[:, None])
+            outputs.append(f"_of_{at}[0]")
+        else:
+            outputs.append(f"_held[{len(held)}]")
+            held.append(predictor)
+    in_order = f"CAST(array({', '.join(outputs)}) AS ARRAY<DOUBLE>) AS _outputs"
+    return rows.withColumn("_held", _raw_outputs(held)).selectExpr(*inputs.columns, in_order)
+
+
 def score_each(
     inputs: DataFrame,
     predictors: dict[str, Predictor] | dict[int, Predictor],
@@ -56,7 +96,7 @@ def score_each(
     keys = array_of(predictors, "string" if all(isinstance(key, str) for key in predictors) else "bigint")
     is_probability = array_of((predictor.kind == "forest" for predictor in predictors.values()), "boolean")
     return (
-        inputs.withColumn("_outputs", raw_outputs(list(predictors.values())))
+        with_outputs(inputs, list(predictors.values()))
         .selectExpr("*", f"posexplode({keys}) AS (_at, {name})")
         .selectExpr(
             *kept,
@@ -76,5 +116,4 @@ def score(inputs: DataFrame, predictor: Predictor, threshold: float = DECISION_T
 def with_probability(inputs: DataFrame, predictor: Predictor) -> DataFrame:
     """Add ``probability`` and keep the input arrays, for jobs that go on to show or explain them."""
     output = "_outputs[0]" if predictor.kind == "forest" else sigmoid("_outputs[0]")
-    scored = inputs.withColumn("_outputs", raw_outputs([predictor]))
-    return scored.selectExpr(*inputs.columns, f"{output} AS probability")
+    return with_outputs(inputs, [predictor]).selectExpr(*inputs.columns, f"{output} AS probability")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from wardcast.functions.sql import array_of
 from wardcast.models.predictors import CHUNK_CELLS, RiskModel, TreeEnsemble
-from wardcast.models.scoring import batch_udf
+from wardcast.models.scoring import batch_udf, summed_over_blocks
+from wardcast.models.tree_table import TreeTable
 from wardcast.operators.explanations import Attributions
 from wardcast.operators.imputation import Scaling, fit_scaling
 
@@ -30,12 +31,20 @@ def linear_attributions(inputs: DataFrame, model: RiskModel, background: DataFra
     return Attributions(rows, model.inputs.features, float(linear.raw_output(typical)))
 
 
+def _mean_output(trees: TreeEnsemble) -> float:
+    of_each = trees.summed_upwards(trees.value * trees.cover)[trees.roots] / trees.cover[trees.roots]
+    return float(of_each.sum() * trees.tree_weight)
+
+
 def tree_attributions(inputs: DataFrame, model: RiskModel) -> Attributions:
     """Shapley values of a forest or boosted model. The covers stand in for a background."""
     trees = model.predictor
-    rows = inputs.withColumn("attributions", batch_udf(lambda batch: _shapley_values(trees, batch)))
-    mean_outputs = trees.summed_upwards(trees.value * trees.cover)[trees.roots] / trees.cover[trees.roots]
-    base_value = float(mean_outputs.sum() * trees.tree_weight)
+    if isinstance(trees, TreeTable):
+        rows = summed_over_blocks(inputs, trees, "attributions", _shapley_values)
+        base_value = sum(_mean_output(block) * trees.share_of(block) for block in trees.blocks())
+    else:
+        rows = inputs.withColumn("attributions", batch_udf(lambda batch: _shapley_values(trees, batch)))
+        base_value = _mean_output(trees)
     return Attributions(rows, model.inputs.features, base_value)
 
 

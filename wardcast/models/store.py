@@ -2,13 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.clinical import STORED_LINEAR_INTERCEPT
-from wardcast.errors import MissingTable, SchemaMismatch, SizeBoundExceeded
-from wardcast.models.predictors import LinearPredictor, RiskModel, TreeEnsemble
+from wardcast.errors import MissingTable, SchemaMismatch
+from wardcast.models.predictors import LinearPredictor, RiskModel
+from wardcast.models.tree_table import TreeTable, TreeWriter
 from wardcast.operators.imputation import InputSpec
+from wardcast.session import map_concurrently
 from wardcast.sources import files
 from wardcast.sources.schemas import SCHEMAS, ddl
 from wardcast.sources.stages import StageStore
@@ -19,9 +20,9 @@ RECORD_FILE = "model.json"
 FILL_VALUES = "fill_values"
 FILL_SCHEMA = {"feature": "string", "fill_value": "double"}
 
-# Every task that scores gets a copy of the model, so its size is checked when it is read.
+# A model's features and the list of its trees are held in one process, so their numbers are checked.
 MAX_FEATURES = 20_000
-MAX_NODES = 10_000_000
+MAX_TREES = 1_000_000
 
 
 def read_linear_model(tables: SourceTables, intercept: float = STORED_LINEAR_INTERCEPT) -> RiskModel:
@@ -34,58 +35,37 @@ def read_linear_model(tables: SourceTables, intercept: float = STORED_LINEAR_INT
 
 
 def read_tree_models(tables: SourceTables, inputs: InputSpec) -> dict[str, RiskModel]:
-    """The models in ``model_trees``, by name."""
-    flat = tables.read("model_trees").selectExpr("model_name", "tree_id", "posexplode(nodes) AS (position, node)")
-    nodes = flat.selectExpr("* EXCEPT (node)", "node.*").limit(MAX_NODES + 1).toArrow()
-    if len(nodes) > MAX_NODES:
-        raise SizeBoundExceeded(f"the stored trees have more than {MAX_NODES:,} nodes")
-    kinds = sorted(nodes["model_name"].unique().to_pylist())
-    unknown = (set(kinds) - set(TREE_KINDS)) | (set(nodes["feature"].unique().to_pylist()) - {None, *inputs.features})
-    if unknown:
-        raise SchemaMismatch(f"the stored trees name unknown models or features: {sorted(unknown)}")
-
-    def ensemble(kind: str) -> TreeEnsemble:
-        own = nodes.filter(pc.equal(nodes["model_name"], kind))
-        own = own.sort_by([("tree_id", "ascending"), ("position", "ascending")])
-        feature = pc.index_in(own["feature"], pa.array(inputs.features)).fill_null(-1)
-        others = (own[name].fill_null(0) for name in ("threshold", "left_child", "right_child", "cover", "leaf_value"))
-        rows = np.column_stack([column.to_numpy() for column in (feature, *others)])
-        return TreeEnsemble.of(kind, np.split(rows, np.flatnonzero(own["position"].to_numpy() == 0))[1:])
-
-    return {kind: RiskModel(inputs, ensemble(kind)) for kind in kinds}
-
-
-def _tree_rows(model: RiskModel) -> pa.Table:
-    trees = model.predictor
-    feature, threshold, left, right, cover, value = np.concatenate(trees.trees()).T
-    is_leaf = feature < 0
-    fields = {
-        "feature": pa.array(model.inputs.features).take(pa.array(feature.astype(np.int32), mask=is_leaf)),
-        "threshold": pa.array(threshold, mask=is_leaf),
-        "left_child": pa.array(left.astype(np.int32), mask=is_leaf),
-        "right_child": pa.array(right.astype(np.int32), mask=is_leaf),
-        "cover": pa.array(cover),
-        "leaf_value": pa.array(value, mask=~is_leaf),
-    }
-    offsets = np.append(trees.roots, len(feature)).astype(np.int32)
-    nodes = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
-    return pa.table({"tree_id": np.arange(len(nodes)), "model_name": [trees.kind] * len(nodes), "nodes": nodes})
+    """The models in ``model_trees``, by name. One that is too large to send to tasks stays in the table."""
+    rows = tables.read("model_trees")
+    listed = sorted(collect_bounded(rows.selectExpr("model_name", "tree_id", "size(nodes)"), MAX_TREES, "trees"))
+    kinds = sorted({kind for kind, *_ in listed})
+    if unknown := set(kinds) - set(TREE_KINDS):
+        raise SchemaMismatch(f"the stored trees name unknown models: {sorted(unknown)}")
+
+    def model(kind: str) -> RiskModel:
+        ids, sizes = np.array([numbers for own, *numbers in listed if own == kind]).T
+        table = TreeTable(kind, rows.where(f"model_name = '{kind}'"), inputs.features, ids, sizes)
+        return RiskModel(inputs, table.loaded_if_small())
+
+    return dict(zip(kinds, map_concurrently(tables.spark, model, kinds)))
 
 
 def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
     """Write a model with its fill values and scaling, in the same tables that stored models come in."""
-    width, is_linear = len(model.inputs.features), model.predictor.kind == "linear"
-    linear = model.predictor if is_linear else LinearPredictor(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+    predictor, width = model.predictor, len(model.inputs.features)
+    is_linear = predictor.kind == "linear"
+    linear = predictor if is_linear else LinearPredictor(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
     columns = (model.inputs.features, model.inputs.fill_values, linear.center, linear.spread, linear.coefficients)
-    tables = {"model_features": pa.table(dict(zip(SCHEMAS["model_features"], columns)))}
-    if not is_linear:
-        tables["model_trees"] = _tree_rows(model)
+    features = pa.table(dict(zip(SCHEMAS["model_features"], columns)))
 
     with files.replacing(spark, folder) as draft:
-        for name, rows in tables.items():
-            stored = spark.createDataFrame(rows, ddl(SCHEMAS[name])).coalesce(1)
-            stored.write.parquet(files.child(draft, f"{name}.parquet"))
-        record = {"kind": model.predictor.kind, "intercept": linear.intercept}
+        stored = spark.createDataFrame(features, ddl(SCHEMAS["model_features"])).coalesce(1)
+        stored.write.parquet(files.child(draft, "model_features.parquet"))
+        if not is_linear:
+            writer = TreeWriter(spark, files.child(draft, "model_trees.parquet"), model.inputs.features)
+            for block in predictor.blocks() if isinstance(predictor, TreeTable) else [predictor]:
+                writer.add(block)
+        record = {"kind": predictor.kind, "intercept": linear.intercept}
         files.write_record(spark, files.child(draft, RECORD_FILE), record)
 
 

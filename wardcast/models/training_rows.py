@@ -5,16 +5,13 @@ from collections.abc import Collection
 from typing import Any, NamedTuple, Self
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardcast.functions.numeric import rounded
-
-TREE_DECIMALS = 9
+# Equal means can differ in their last bits, by the order in which they were summed. Inputs are told apart to here.
+INPUT_DECIMALS = 9
 
 # Every fit reads all partitions; this only sets how much of a pass one task does.
-ROWS_PER_PARTITION = 20_000
+ROWS_PER_PARTITION = 50_000
 
 
 class Holdout(NamedTuple):
@@ -24,34 +21,31 @@ class Holdout(NamedTuple):
     fold: int
 
 
+def outside(holdout: Holdout | None) -> str:
+    """The condition that selects the rows that a fit with this holdout may see."""
+    return f"{holdout.column} != {holdout.fold}" if holdout else "true"
+
+
 class Fit(NamedTuple):
     """One model to fit: a learner's settings, on all rows or on all but one fold."""
 
     settings: Any
     holdout: Holdout | None = None
 
-    @property
-    def rows(self) -> str:
-        """The condition that selects the rows that this fit may see."""
-        return f"{self.holdout.column} != {self.holdout.fold}" if self.holdout else "true"
-
 
 class TrainingRows:
-    """``stay_id``, a 0/1 ``label``, the fold columns, ``input_values`` and the same as the vector ``features``.
+    """``stay_id``, a 0/1 ``label``, the fold columns and ``input_values``.
 
-    Use it in a ``with`` statement, which caches the table and releases it. MLlib draws its samples by
-    partition and position, so both are fixed by the key: a fit is then the same on any cluster, and a
-    partition that is lost with its executor comes back as it was.
+    Use it in a ``with`` statement, which caches the table and releases it. Partitions and their order are
+    fixed by the key, so a partition that is lost with its executor comes back as it was.
     """
 
     def __init__(self, examples: DataFrame, width: int, folds: Collection[str] = ()):
         self.width = width
         self._cells = examples.groupBy("label", *folds).count().collect()
-        n_partitions = max(math.ceil(sum(cell["count"] for cell in self._cells) / ROWS_PER_PARTITION), 1)
-        laid_out = examples.select("stay_id", "label", *folds, "input_values").repartition(n_partitions, "stay_id")
-        # Equal means can differ in their last bits, by the order in which they were summed. No tree may split on that.
-        features = array_to_vector(F.expr(f"transform(input_values, _value -> {rounded('_value', TREE_DECIMALS)})"))
-        self.table = laid_out.sortWithinPartitions("stay_id").withColumn("features", features)
+        self.n_partitions = max(math.ceil(sum(cell["count"] for cell in self._cells) / ROWS_PER_PARTITION), 1)
+        needed = examples.select("stay_id", "label", *folds, "input_values")
+        self.table = needed.repartition(self.n_partitions, "stay_id").sortWithinPartitions("stay_id")
 
     def __enter__(self) -> Self:
         self.table.persist().count()

@@ -4,7 +4,8 @@ Model inputs travel as two arrays per stay, ``raw_values`` and ``input_values``,
 ``InputSpec``.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from wardcast.clinical import CATEGORICAL_COLUMNS
 from wardcast.functions.numeric import clamped
 from wardcast.functions.sql import array_of, summarize
 from wardcast.operators.features import PREDICTORS, Levels, explode_features, long_predictors, predictor_names
-from wardcast.operators.ordering import exact_medians
+from wardcast.operators.ordering import exact_medians, medians_without_each
 from wardcast.sources.tables import small_table
 
 FLAG, COUNT = "_missing", "_count"
@@ -60,17 +61,37 @@ class Scaling(NamedTuple):
         return f"transform({values}, (_value, _at) -> (_value - {center}[_at]) / {spread}[_at])"
 
 
+def filled(inputs: np.ndarray, fill_values: np.ndarray) -> np.ndarray:
+    """A matrix of inputs with each gap, which is NaN there, filled."""
+    return np.where(np.isnan(inputs), fill_values, inputs)
+
+
+def _values_with_medians(matrix: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return long_predictors(matrix, keep).where(f"NOT endswith(feature, '{COUNT}')")
+
+
+def _spec(matrix: DataFrame, medians: Mapping[str, float | None]) -> InputSpec:
+    predictors = predictor_names(matrix)
+    flags = {feature + FLAG: 0.0 for feature in predictors if not feature.endswith(COUNT)}
+    return InputSpec.of({**flags, **{feature: medians.get(feature) or 0.0 for feature in predictors}})
+
+
 def fit_imputation(train: DataFrame) -> InputSpec:
     """Learn fill values from the training rows alone.
 
     A missing count means that nothing was measured, so it becomes 0. Any other predictor is filled
     with its exact median, or 0 if it has no value, and gets a NAME_missing flag.
     """
-    values = long_predictors(train, ()).where(f"NOT endswith(feature, '{COUNT}')")
-    medians = dict(exact_medians(values, ["feature"], "feature_value").collect())
-    predictors = predictor_names(train)
-    flags = {feature + FLAG: 0.0 for feature in predictors if not feature.endswith(COUNT)}
-    return InputSpec.of({**flags, **{feature: medians.get(feature, 0.0) for feature in predictors}})
+    return _spec(train, dict(exact_medians(_values_with_medians(train), ["feature"], "feature_value").collect()))
+
+
+def fit_imputations_without_each(train: DataFrame, part: str, n_parts: int) -> list[InputSpec]:
+    """For each number of the column ``part``, from 0, what ``fit_imputation`` learns from all other parts."""
+    found = medians_without_each(_values_with_medians(train, [part]), ["feature"], part, "feature_value").collect()
+    medians = defaultdict(dict)
+    for feature, left_out, median in found:
+        medians[left_out][feature] = median
+    return [_spec(train, medians[None] | medians[left_out]) for left_out in range(n_parts)]
 
 
 def approx_medians(matrix: DataFrame, by: str, groups: Sequence[int]) -> DataFrame:
@@ -135,3 +156,27 @@ def fit_scalings(inputs: DataFrame, width: int, subsets: Sequence[str]) -> list[
 def fit_scaling(inputs: DataFrame, width: int) -> Scaling:
     """The scaling that gives each input mean 0 and standard deviation 1 over these rows."""
     return fit_scalings(inputs, width, ["true"])[0]
+
+
+def fit_scalings_without_each(inputs: DataFrame, part: str, fill_values: np.ndarray) -> list[Scaling]:
+    """For each number of ``part``, the scaling of all other parts once their gaps hold that row of ``fill_values``.
+
+    Moments are taken once per part and then pooled. The gaps are one more part, all of whose values are equal.
+    """
+    values = inputs.selectExpr(part, "posexplode(input_values) AS (position, value)")
+    moments = ("count(*)", *(f"{name}(value)" for name in ("count", "avg", "var_pop", "min", "max")))
+    of_parts = np.zeros((len(moments), *fill_values.shape))
+    number, position, *found = summarize(values, [part, "position"], *moments).toArrow().columns
+    of_parts[:, number, position] = found
+
+    def without(left_out: int, fill: np.ndarray) -> Scaling:
+        n_rows, *present = np.delete(of_parts, left_out, axis=1)
+        gaps = ((n_rows - present[0]).sum(axis=0), fill, np.zeros_like(fill), fill, fill)
+        count, mean, variance, low, high = map(np.vstack, zip(present, gaps))
+        share, occurs = count / np.maximum(count.sum(axis=0), 1), count > 0
+        low, high = low.min(axis=0, where=occurs, initial=np.inf), high.max(axis=0, where=occurs, initial=-np.inf)
+        center = np.where(low == high, low, (share * mean).sum(axis=0, where=occurs))
+        deviation = np.sqrt((share * (variance + (mean - center) ** 2)).sum(axis=0, where=occurs))
+        return Scaling(center, np.where(low < high, deviation, 1.0))
+
+    return [without(left_out, fill) for left_out, fill in enumerate(fill_values)]

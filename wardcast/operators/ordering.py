@@ -18,6 +18,9 @@ from wardcast.sources.scratch import materialize
 BUCKETS_PER_PARTITION = 4
 MAX_BUCKET_BITS = 14
 
+# A wanted position is compared only with the values in its own stretch of this many positions.
+STRETCH = 4_096
+
 
 @dataclass(frozen=True)
 class Order:
@@ -115,3 +118,33 @@ def exact_quantiles(frame: DataFrame, by: Sequence[str], value: str, shares: Map
 def exact_medians(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of each group's non-null values; for an even count, the mean of the middle two."""
     return exact_quantiles(frame, by, value, {"median": 0.5})
+
+
+def medians_without_each(frame: DataFrame, by: Sequence[str], part: str, value: str) -> DataFrame:
+    """Per group of ``by`` and value of ``part``, the exact ``median`` of the group's other parts.
+
+    It is null if they have no value. A part without values has no row; what holds for it is the median of the
+    whole group, whose row has a null ``part``. Neither ``by`` nor ``part`` may be null in ``frame``.
+
+    The rows are counted and ordered once, however many parts there are. Among all values, the r-th of the other
+    parts lies as much further on as the part has values of its own before it: those at which the running count of
+    all, less its own running count, is still at most r.
+    """
+    counts = materialize(summarize(frame.where(f"{value} IS NOT NULL"), [*by, part, value], "count(*) AS n"))
+    order = Order((value, part), value_order(counts, value).bucket)
+    placed = materialize(running_totals(counts, by, order, {"all": "n"}))
+
+    ranks = ("(all_total - own_total - 1) div 2", "(all_total - own_total) div 2")
+    positions = (f"max({rank}) + sum(IF(all_so_far - own_so_far <= {rank}, n, 0))" for rank in ranks)
+    of_parts = running_totals(placed, [*by, part], order, {"own": "n"})
+    without_each = summarize(of_parts, [*by, part], f"array({', '.join(positions)}) AS middle")
+    of_all = placed.where("all_so_far = all_total").selectExpr(
+        *by, "NULL", "array((all_total - 1) div 2, all_total div 2)"
+    )
+    wanted = without_each.union(of_all).selectExpr(*by, part, "explode(middle) AS position")
+
+    stretches = f"sequence((all_so_far - n) div {STRETCH}, (all_so_far - 1) div {STRETCH})"
+    offered = placed.selectExpr(*by, value, "n", "all_so_far", f"explode({stretches}) AS stretch")
+    found = wanted.selectExpr("*", f"position div {STRETCH} AS stretch").join(offered, [*by, "stretch"], "left")
+    middle = f"IF(position >= all_so_far - n AND position < all_so_far, {value}, NULL)"
+    return summarize(found, [*by, part], f"sum({middle} / 2) AS median")

@@ -10,9 +10,9 @@ from wardcast.clinical import COMPOSITE
 from wardcast.errors import MissingTable, NotEnoughData
 from wardcast.functions.risk import risk_category
 from wardcast.functions.sql import array_of
-from wardcast.models.calibrated import CALIBRATION_FOLD, CalibratedModel, cross_fit
-from wardcast.models.learning import fit_model, prepare_examples
-from wardcast.models.mllib import Boosted
+from wardcast.models.boosting import Boosted
+from wardcast.models.calibrated import CALIBRATION_FOLD, CalibratedModel, fit_and_calibrate
+from wardcast.models.learning import prepare_examples
 from wardcast.models.predictors import RiskModel
 from wardcast.models.scoring import with_probability
 from wardcast.models.shapley import tree_attributions
@@ -22,7 +22,6 @@ from wardcast.operators.imputation import model_inputs
 from wardcast.operators.labels import eligible_labels
 from wardcast.operators.splits import stratified_folds
 from wardcast.plans.study import Study
-from wardcast.session import run_concurrently
 from wardcast.settings import Design, RiskBands
 from wardcast.sources import files
 from wardcast.sources.scratch import materialize
@@ -77,9 +76,7 @@ def build_package(study: Study, before: datetime, settings: Boosted = Boosted(),
     examples = prepare_examples(materialize(past.matrix(past.levels)), COMPOSITE, folds, materialize(assigned))
     if not examples.can_train(design.calibration_folds):
         raise NotEnoughData("every calibration fold needs stays of both classes")
-    model, (calibrated,) = run_concurrently(
-        study.sources.spark, lambda: fit_model(examples, settings), lambda: cross_fit(examples, [settings])
-    )
+    (model,), (calibrated,) = fit_and_calibrate(examples, [settings])
     return Package(study.windows.observation_hours, model, calibrated)
 
 

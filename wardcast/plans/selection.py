@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from wardcast.clinical import COMPOSITE, MORTALITY
 from wardcast.functions.sql import stacked
-from wardcast.models.calibrated import CALIBRATION_FOLD, CalibratedModel, cross_fit
+from wardcast.models.calibrated import CALIBRATION_FOLD, CalibratedModel, fit_and_calibrate
 from wardcast.models.learning import Examples, assign_splits, prepare_examples
 from wardcast.models.predictors import RiskModel
 from wardcast.models.scoring import score_each
-from wardcast.models.search import TUNING_FOLD, SearchSpace, random_search, refit_winners, trial_table
+from wardcast.models.search import TUNING_FOLD, SearchSpace, random_search, trial_table
 from wardcast.models.shapley import attribute
 from wardcast.models.store import load_model, save_model
 from wardcast.operators import explanations, metrics
@@ -27,7 +27,7 @@ from wardcast.sources.scratch import materialize
 from wardcast.sources.stages import StageStore
 from wardcast.sources.tables import small_table
 
-FOLDER, BUNDLE = "model_selection", "model_bundle"
+FOLDER, BUNDLE, SEARCH_RECORDS = "model_selection", "model_bundle", "search_records"
 BY = ["family", "stage"]
 RESULT_SCHEMA = {
     **dict.fromkeys(BY, "string"),
@@ -116,12 +116,16 @@ def run_model_selection(
     space: SearchSpace = SearchSpace(),
     calibration: str = "isotonic",
     design: Design = Design(),
+    max_fits: int | None = None,
 ) -> DataFrame:
     """Compare the families on one shared split at the primary horizon, before and after calibration.
 
     Writes each stay's split and folds, the trials, the raw comparison, test scores, ROC points, reliability
     bins, the best model's explanation tables and the bundle. Test stays decide only the metrics and the winner.
     Raises ``NotEnoughData`` if a tuning fold would lack a class.
+
+    The search records each fit in the store, and repeats none that an earlier start made on the same stays. With
+    ``max_fits``, a start that would need more raises ``SearchStopped`` once it has made that many.
     """
     if target not in (COMPOSITE, MORTALITY) or calibration not in CALIBRATION_METHODS:
         raise ValueError(f"unknown target '{target}' or calibration method '{calibration}'")
@@ -131,13 +135,10 @@ def run_model_selection(
     assigned = results.write("assignments", _assignments(training_set, target, folds, design))
     examples = prepare_examples(training_set, target, folds, assigned)
 
-    trials = random_search(examples, space)
+    trials = random_search(examples, space, store.path(SEARCH_RECORDS), max_fits)
     winners = {trial.settings.family: trial.settings for trial in trials if trial.is_best}
-    raw, calibrated = run_concurrently(
-        spark,
-        lambda: refit_winners(examples, trials),
-        lambda: dict(zip(winners, cross_fit(examples, list(winners.values()), calibration))),
-    )
+    both_stages = fit_and_calibrate(examples, list(winners.values()), calibration)
+    raw, calibrated = (dict(zip(winners, models)) for models in both_stages)
 
     scores = results.write("test_scores", _test_scores(examples, raw, calibrated))
     curve = materialize(metrics.score_curve(scores, BY))

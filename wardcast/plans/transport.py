@@ -1,58 +1,80 @@
 """Whether a model carries over to a site that it never saw: each care unit is held out in turn."""
 
-from functools import reduce
-
+import numpy as np
 from pyspark.sql import DataFrame
 
 from wardcast.clinical import COMPOSITE, UNKNOWN_UNIT
-from wardcast.functions.sql import literal, summarize
-from wardcast.models.learning import Examples, Settings, fit_model
-from wardcast.models.logistic import Logistic
-from wardcast.models.scoring import score
+from wardcast.functions.numeric import sigmoid
+from wardcast.functions.sql import array_of, literal, summarize
+from wardcast.models.logistic import Logistic, fit_logistic
+from wardcast.models.scoring import batch_udf
+from wardcast.models.training_rows import Fit, Holdout, TrainingRows
 from wardcast.operators.features import MAX_LEVELS
+from wardcast.operators.imputation import filled, fit_imputations_without_each, fit_scalings_without_each, model_inputs
 from wardcast.operators.metrics import SIX_METRICS, evaluate
 from wardcast.plans.study import Study
-from wardcast.session import map_concurrently
 from wardcast.sources.delimited import publish_report
 from wardcast.sources.scratch import materialize
 from wardcast.sources.stages import StageStore
-from wardcast.sources.tables import collect_bounded, small_table
+from wardcast.sources.tables import collect_bounded
 
 FOLDER = "unit_holdout"
-SCORE_SCHEMA = {
-    "stay_id": "bigint",
-    "care_unit": "string",
-    COMPOSITE: "bigint",
-    "train_n": "bigint",
-    "probability": "double",
-}
 
 
-def run_unit_holdout(study: Study, store: StageStore, settings: Settings = Logistic()) -> DataFrame:
+def _scored_by_the_others(stays: DataFrame, n_units: int, settings: Logistic) -> DataFrame:
+    """``stay_id``, ``label``, ``unit`` and the ``probability`` under the model of all other units.
+
+    The stays are cached once, with their gaps. Each fit fills them with its own medians as it reads them.
+    """
+    specs, kept = fit_imputations_without_each(stays, "unit", n_units), ("stay_id", "label", "unit")
+    if not specs:
+        return stays.selectExpr(*kept, "double(NULL) AS probability")
+    with_gaps = model_inputs(stays, specs[0], kept).selectExpr(*kept, "raw_values AS input_values")
+    holdouts = [Holdout("unit", unit) for unit in range(n_units)]
+    fills = np.array([spec.fill_values for spec in specs])
+    scalings = dict(zip(holdouts, fit_scalings_without_each(with_gaps, "unit", fills)))
+    with TrainingRows(with_gaps, fills.shape[1], ["unit"]) as rows:
+        fits = [Fit(settings, holdout) for holdout in holdouts if rows.class_counts(holdout).all()]
+        fitted = fit_logistic(rows, fits, scalings, dict(zip(holdouts, fills)))
+    models = {fit.holdout.fold: linear for fit, linear in zip(fits, fitted)}
+
+    def log_odds(inputs: np.ndarray, units: np.ndarray) -> np.ndarray:
+        outputs = np.full((len(units), 1), np.nan)
+        for unit in models.keys() & set(units.tolist()):
+            outputs[units == unit, 0] = models[unit].raw_output(filled(inputs[units == unit], fills[unit]))
+        return outputs
+
+    scored = with_gaps.withColumn("_outputs", batch_udf(log_odds, "unit"))
+    return scored.selectExpr(*kept, f"{sigmoid('nanvl(_outputs[0], NULL)')} AS probability")
+
+
+def run_unit_holdout(study: Study, store: StageStore, settings: Logistic = Logistic()) -> DataFrame:
     """Score each unit's stays with a model whose medians, scaling and weights all come from the other units.
 
-    The unit itself is no input. Writes the returned scores, and each unit's metrics as CSV. A unit whose
-    others lack a class gets no probabilities.
+    The unit itself is no input. All units share one count of values for their medians, one aggregate for their
+    scaling and the same Newton passes, so the number of Spark jobs does not grow with them.
+
+    Writes the returned scores, and each unit's metrics as CSV. A unit whose others lack a class gets no
+    probabilities.
     """
-    spark, results = store.spark, store.below(FOLDER)
+    results = store.below(FOLDER)
     units = study.cohort.selectExpr("stay_id", f"coalesce(first_careunit, {literal(UNKNOWN_UNIT)}) AS care_unit")
     known = study.eligible.selectExpr("stay_id", f"{COMPOSITE} AS label").join(units, "stay_id")
     levels = {column: found for column, found in study.levels.items() if column != "first_careunit"}
     stays = materialize(study.matrix(levels).join(known, "stay_id").hint("rebalance"))
     sizes = summarize(stays, ["care_unit"], "count(*) AS n_stays", "avg(label) AS positive_rate")
 
-    def hold_out(unit: str) -> DataFrame:
-        examples = Examples.of(stays.selectExpr("*", f"IF(care_unit = {literal(unit)}, 'test', 'train') AS split"))
-        if examples.can_train():
-            scored = score(examples.test, fit_model(examples, settings).predictor)
-        else:
-            scored = examples.test.selectExpr("*", "double(NULL) AS probability")
-        n_train = literal(sum(examples.class_counts("train")))
-        return scored.selectExpr("stay_id", literal(unit), "label", n_train, "probability")
-
-    names = [row.care_unit for row in collect_bounded(sizes, MAX_LEVELS, "care units")]
-    of_units = map_concurrently(spark, hold_out, names)
-    scores = results.write("scores", reduce(DataFrame.union, of_units, small_table(spark, SCORE_SCHEMA)))
+    n_stays = {row.care_unit: row.n_stays for row in sorted(collect_bounded(sizes, MAX_LEVELS, "care units"))}
+    names = array_of(n_stays, "string")
+    numbered = stays.selectExpr("*", f"int(array_position({names}, care_unit)) - 1 AS unit")
+    listed = _scored_by_the_others(numbered, len(n_stays), settings).selectExpr(
+        "stay_id",
+        f"{names}[unit] AS care_unit",
+        f"label AS {COMPOSITE}",
+        f"{sum(n_stays.values())}L - {array_of(n_stays.values(), 'bigint')}[unit] AS train_n",
+        "probability",
+    )
+    scores = results.write("scores", listed)
     judged = scores.where("probability IS NOT NULL").withColumnRenamed(COMPOSITE, "outcome")
     figures = evaluate(judged, ["care_unit"]).select("care_unit", *SIX_METRICS)
     publish_report(sizes.join(figures, "care_unit", "left"), results.path("metrics.csv"), ["care_unit"])

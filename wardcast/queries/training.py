@@ -1,33 +1,36 @@
 """Queries that prepare training data, and fit, tune and calibrate models on it."""
 
+from contextlib import suppress
 from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.clinical import CATEGORICAL_COLUMNS, COMPOSITE, MORTALITY
-from wardcast.errors import NotEnoughData, StageFailed
+from wardcast.errors import NotEnoughData, SearchStopped, StageFailed
 from wardcast.functions.sql import literal
+from wardcast.models.boosting import Boosted
 from wardcast.models.calibrated import CALIBRATION_FOLD, cross_fit
+from wardcast.models.forest import Forest
 from wardcast.models.learning import Examples, Settings, assign_splits, fit_model, prepare_examples
 from wardcast.models.logistic import Logistic
-from wardcast.models.mllib import Boosted, Forest
-from wardcast.models.scoring import raw_outputs, score
-from wardcast.models.search import GRIDS, TUNING_FOLD, SearchSpace, random_search, refit_winners, trial_table
+from wardcast.models.scoring import score, with_outputs
+from wardcast.models.search import GRIDS, TUNING_FOLD, SearchSpace, fit_table, random_search, refit_winners, trial_table
 from wardcast.models.shapley import tree_attributions
 from wardcast.models.store import save_fill_values, save_model
 from wardcast.operators import imputation, labels
 from wardcast.operators.features import Levels, explode_features, long_predictors, unpack_predictors
 from wardcast.plans import deployment, selection
-from wardcast.plans.featurization import MATRIX
+from wardcast.plans.ablation import InputGroups, run_ablation
+from wardcast.plans.featurization import MATRIX, stay_buckets
 from wardcast.plans.horizons import run_horizon_sensitivity
 from wardcast.plans.labelling import read_training_sets, run_labelling
 from wardcast.plans.run import Run
-from wardcast.plans.selection import RESULT_SCHEMA, run_model_selection
+from wardcast.plans.selection import RESULT_SCHEMA, SEARCH_RECORDS, run_model_selection
 from wardcast.plans.study import Study
 from wardcast.plans.transport import run_unit_holdout
 from wardcast.session import map_concurrently, run_concurrently
-from wardcast.settings import CALIBRATION_FOLDS, TUNING_FOLDS, Design, OutcomePatterns
+from wardcast.settings import CALIBRATION_FOLDS, GO_LIVE, TUNING_FOLDS, Design, OutcomePatterns
 from wardcast.sources.scratch import materialize, new_folder
 from wardcast.sources.stages import StageStore, new_store
 from wardcast.sources.tables import SourceTables, small_table
@@ -45,19 +48,18 @@ RISK_LIST_SCHEMA = {
     "calibrated_probability": "double",
 }
 
-GO_LIVE = datetime(2024, 1, 1)
-
 # A variant of the study: narrower outcomes, a larger test side and only the logistic model.
 NARROW_OUTCOMES = OutcomePatterns(vasopressor="norepinephrine|vasopressin", ventilation="^invasive vent")
 VARIANT_DESIGN = Design(test_share=Fraction(1, 4), calibration_folds=4, explanation_sample=500, seed=7)
 
 
-def _staged(study: Study, levels: Levels) -> StageStore:
-    """A new store with the two tables that learning starts from, made straight from the sources."""
-    store, matrix = new_store(study.sources.spark, "training"), unpack_predictors(study.matrix(levels))
+def _staged(study: Study, levels: Levels, store: StageStore | None = None) -> StageStore:
+    """A store, by default a new one, with the two tables that learning starts from, made straight from the sources."""
+    store, matrix = store or new_store(study.sources.spark, "training"), unpack_predictors(study.matrix(levels))
+    stamp = {"observation_window_hours": study.windows.observation_hours}
     run_concurrently(
         store.spark,
-        lambda: store.write(MATRIX, matrix, observation_window_hours=study.windows.observation_hours),
+        lambda: store.write(MATRIX, matrix, buckets=stay_buckets(study.cohort), **stamp),
         lambda: run_labelling(study, store),
     )
     return store
@@ -161,17 +163,43 @@ def mortality_fit(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_and_score(examples, best).selectExpr("stay_id", f"label AS {MORTALITY}", "split", chosen, "probability")
 
 
-def hyperparameter_search(spark: SparkSession, folder: str, space: SearchSpace = SearchSpace()) -> DataFrame:
-    """Cross-validate up to fifteen settings of each family, and refit and save each family's winner."""
-    examples = _split_examples(spark, folder, **{TUNING_FOLD: space.folds})
+def hyperparameter_search(
+    spark: SparkSession, folder: str, space: SearchSpace = SearchSpace(), store: StageStore | None = None
+) -> DataFrame:
+    """Cross-validate up to fifteen settings of each family, and refit and save each family's winner.
+
+    The search resumes from the records in ``store``, if one is given.
+    """
+    examples, store = _split_examples(spark, folder, **{TUNING_FOLD: space.folds}), store or new_store(spark, "search")
     if not examples.can_train(space.folds):
         return trial_table(spark, [])
-    trials, store = random_search(examples, space), new_store(spark, "search")
+    trials = random_search(examples, space, store.path(SEARCH_RECORDS))
     winners = refit_winners(examples, trials)
     map_concurrently(spark, lambda family: save_model(spark, winners[family], store.path(family)), winners)
     return trial_table(spark, trials)
 
 
+def resumable_search(
+    spark: SparkSession, folder: str, space: SearchSpace = SearchSpace(), store: StageStore | None = None
+) -> DataFrame:
+    """Search in two starts, of which the first stops half-way through the tree fits, and list every fit's record.
+
+    The second start knows only the tables, the settings and the store.
+    """
+    records = (store or new_store(spark, "search")).path(SEARCH_RECORDS)
+
+    def start(max_fits: int | None = None) -> DataFrame:
+        examples = _split_examples(spark, folder, **{TUNING_FOLD: space.folds})
+        can_search = examples.can_train(space.folds)
+        return fit_table(spark, random_search(examples, space, records, max_fits) if can_search else [])
+
+    candidates = space.candidates()
+    n_tree_fits = space.folds * sum(not isinstance(settings, Logistic) for settings in candidates)
+    with suppress(SearchStopped):
+        start(max_fits=space.folds * len(candidates) - n_tree_fits // 2)
+    return start()
+
+
 def cross_fitted_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Calibrate the logistic model on three folds of train, and show each fold's part in every stay's risk."""
     examples = _split_examples(spark, folder, **{CALIBRATION_FOLD: CALIBRATION_FOLDS})
@@ -198,7 +226,7 @@ def fitted_model_attributions(spark: SparkSession, folder: str, settings: Booste
         return small_table(spark, ATTRIBUTION_SCHEMA)
     model = fit_model(examples, settings)
     save_model(spark, model, new_folder(spark, "boosted-model"))
-    scored = examples.rows.withColumn("log_odds", raw_outputs([model.predictor])[0])
+    scored = with_outputs(examples.rows, [model.predictor]).selectExpr("*", "_outputs[0] AS log_odds")
     return tree_attributions(scored, model).long(also=["log_odds"]).selectExpr(*ATTRIBUTION_SCHEMA)
 
 
@@ -208,11 +236,16 @@ def horizon_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return run_horizon_sensitivity(_staged(study, study.levels))
 
 
-def model_selection_job(spark: SparkSession, folder: str, space: SearchSpace = SearchSpace()) -> DataFrame:
-    """Tune, test and calibrate three families, and explain and save the best; no rows with too few stays."""
+def model_selection_job(
+    spark: SparkSession, folder: str, space: SearchSpace = SearchSpace(), store: StageStore | None = None
+) -> DataFrame:
+    """Tune, test and calibrate three families, and explain and save the best; no rows with too few stays.
+
+    The search resumes from the records in ``store``, if one is given.
+    """
     study = Study.at(spark, folder)
     try:
-        return run_model_selection(_staged(study, study.levels), space=space)
+        return run_model_selection(_staged(study, study.levels, store), space=space)
     except NotEnoughData:
         return small_table(spark, RESULT_SCHEMA)
 
@@ -221,13 +254,13 @@ def _lacks_stays(failure: StageFailed) -> bool:
     return failure.stage == "model_selection" and isinstance(failure.__cause__, NotEnoughData)
 
 
-def full_run(spark: SparkSession, folder: str, **settings) -> DataFrame:
+def full_run(spark: SparkSession, folder: str, store: StageStore | None = None, **settings) -> DataFrame:
     """Run every stage, and return the exported risk list with its crosswalk; no rows with too few stays.
 
-    ``settings`` are those of ``Run``. Unless they hold a secret, every call draws the same display ids.
+    ``settings`` are those of ``Run``. The search resumes from the records in ``store``, if one is given.
     """
     try:
-        return Run(Study.at(spark, folder), new_store(spark, "run"), **{"display_secret": ""} | settings).execute()
+        return Run(Study.at(spark, folder), store or new_store(spark, "run"), **settings).execute()
     except StageFailed as failure:
         if _lacks_stays(failure):
             return small_table(spark, RISK_LIST_SCHEMA)
@@ -262,6 +295,13 @@ def unit_holdout_validation(spark: SparkSession, folder: str) -> DataFrame:
     return run_unit_holdout(Study.at(spark, folder), new_store(spark, "units"))
 
 
+def feature_group_ablation(
+    spark: SparkSession, folder: str, groups: InputGroups | None = None, go_live: datetime = GO_LIVE
+) -> DataFrame:
+    """Later stays' risk under logistic models that each lack one group of inputs, such as the laboratory results."""
+    return run_ablation(Study.at(spark, folder), new_store(spark, "ablation"), go_live, groups)
+
+
 def new_stay_scoring(
     spark: SparkSession, folder: str, go_live: datetime = GO_LIVE, settings: Boosted = Boosted()
 ) -> DataFrame:

@@ -19,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # A run has hundreds of short plans, many of them alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Boosting makes three small broadcasts per tree level, and each allocates a whole block.
+    # Every pass of a learner broadcasts its tasks, and each broadcast allocates a whole block.
     "spark.broadcast.blockSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
