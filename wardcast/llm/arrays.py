@@ -110,3 +110,11 @@ def struct_lists(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Lis
 def flatten(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a column of lists of numbers."""
     return pc.list_flatten(column).to_numpy(), offsets_of(pc.list_value_length(column).to_numpy())
+
+
+def padded(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of lists of integers as a matrix of their first ``width`` components, with zeros where one is short."""
+    values, offsets = flatten(vectors)
+    lengths, matrix = np.minimum(np.diff(offsets), width), np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < lengths[:, None]] = values[ranges(offsets[:-1], lengths)]
+    return matrix
