@@ -7,22 +7,35 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.functions.sql import array_of, literal
+from wardcast.llm.alignment import align_tokens
 from wardcast.llm.corpus import read_table
 from wardcast.llm.decontamination import benchmark_overlap
 from wardcast.llm.language_id import fit_language_model, identify_languages
 from wardcast.llm.line_dedup import dedup_lines
 from wardcast.llm.packing import TokenEncoder, pack_documents
 from wardcast.llm.secret_scan import STRONG_DETECTORS, scan_secrets
+from wardcast.llm.sharding import ShardedCorpus
 from wardcast.llm.simhash import near_duplicate_groups
 from wardcast.llm.substring_dedup import dedup_substrings
-from wardcast.llm.topk_search import quantized, top_k
+from wardcast.llm.token_bytes import ByteLevelVocabulary, PieceVocabulary, Vocabulary
+from wardcast.llm.token_links import link_statistics, pair_counts
+from wardcast.llm.topk_search import top_k
 from wardcast.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from wardcast.llm.url_filters import RULE_SCHEMA, judge_urls
+from wardcast.llm.vectors import quantized
+from wardcast.llm.whitening import fit_whitening, scaled_deviation, whiten
+from wardcast.sources.files import child
+from wardcast.sources.scratch import materialize, new_folder
 from wardcast.sources.tables import small_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# The two tokenizers that are aligned.
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+
 # The documents that each classifier never learns from, so that its accuracy can be measured on them.
 TOXICITY_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 LANGUAGE_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
@@ -39,6 +52,11 @@ URL_RULES = (
 EMBEDDING_SCALE = 1024
 QUERY_ID_STEP = 100
 
+WHITENING_SCALE = 256
+WHITENED_COMPONENTS = 4
+
+N_SHARDS = 24
+
 
 def production_encoder(tokenizer_folder: str | None = None) -> TokenEncoder:
     """The tokenizer that sequences are packed with, from a folder that defaults to ``$TOKENIZER_DIR``."""
@@ -46,6 +64,12 @@ def production_encoder(tokenizer_folder: str | None = None) -> TokenEncoder:
     return TokenEncoder(path, END_OF_DOCUMENT, by_word=True)
 
 
+def production_vocabularies(tokenizer_folder: str | None = None) -> tuple[Vocabulary, Vocabulary]:
+    """The tokenizers that are aligned, from a folder that defaults to ``$TOKENIZER_DIR``."""
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    return ByteLevelVocabulary(os.path.join(folder, BYTE_LEVEL_FILE)), PieceVocabulary(os.path.join(folder, PIECE_FILE))
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with ``ids_crc32``, by which a reader can verify their ids."""
     return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "* EXCEPT (doc_id, start, length)")
@@ -139,3 +163,43 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     predicted = identify_languages(docs, fit_language_model(docs.where(f"NOT {LANGUAGE_HELD_OUT}")))
     return predicted.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score")
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Reshard the files of the documents into 24 shards of near equal bytes, and list where each is read back from."""
+    corpus = ShardedCorpus.of_files(spark, child(folder, "documents.parquet"))
+    return corpus.reshard(N_SHARDS, new_folder(spark, "shards")).read().selectExpr(
+        "document.doc_id",
+        "size",
+        "crc32(coalesce(document.text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quantised embedding's four leading whitened components, and its exact distance from the mean."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", WHITENING_SCALE).alias("vector"))
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    rows = whiten(vectors, model).select("vec_id", "whitened", scaled_deviation(model).alias("deviation"))
+    return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (at, whitened)").selectExpr(
+        "vec_id",
+        "at + 1 AS component",
+        f"{literal(model.n)} AS n",
+        "deviation",
+        "whitened",
+        f"{array_of(model.explained, 'double')}[at] AS explained",
+        f"{literal(model.identity_error)} AS identity_error",
+    )
+
+
+def aligned_tokenizations(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizations of each document line up, and how usual its pairs of tokens are in the corpus."""
+    aligned = align_tokens(read_table(spark, folder, "documents"), *production_vocabularies())
+    digest = "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256"
+    alignments = materialize(aligned.selectExpr("* EXCEPT (groups)", digest))
+    tallied = link_statistics(alignments, materialize(pair_counts(alignments)))
+    return tallied.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
