@@ -91,7 +91,7 @@ def test_overlaps_and_ids_are_the_same_whether_or_not_texts_are_parted(spark, ba
     for doc_id, text in ROWS:
         a, b = plain_alignment(text)
         overlaps = bytes((end in a) + 2 * (end in b) for end in sorted(a | b))
-        expected.append((doc_id, *(np.array(list(side.values()), "<u4").tobytes() for side in (a, b)), overlaps))
+        expected.append((doc_id, *(np.array(list(side.values()), "<u2").tobytes() for side in (a, b)), overlaps))
     found = align_tokens(documents(spark, ROWS), *VOCABULARIES, batch_bytes)
     assert rows_of(found, "doc_id", "a_ids", "b_ids", "overlaps") == in_order(expected)
 
@@ -122,5 +122,5 @@ def test_a_very_long_text_malformed_bytes_and_an_empty_table(spark):
 def test_the_report_holds_a_digest_of_the_groups(spark):
     folder = data_folder("sf0.001")
     rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()]
-    expected = [(*own, groups and hashlib.sha256(groups.encode()).hexdigest()) for *own, groups in plain_statistics(rows)]
+    expected = [(*own, text and hashlib.sha256(text.encode()).hexdigest()) for *own, text in plain_statistics(rows)]
     assert rows_of(aligned_tokenizations(spark, folder)) == expected

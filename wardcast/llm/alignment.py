@@ -5,9 +5,8 @@ byte. Two tokens overlap exactly if one covers the other's start, so both direct
 Where the two tokens of an overlap end at the same byte, a *group* ends: the fewest tokens that spell the same bytes.
 """
 
-import re
 from collections.abc import Iterator
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,119 +14,115 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wardcast.llm.arrays import as_bytes, lists, offsets_of, owners_of, pack, text_batches, unpack
+from wardcast.llm.arrays import lists, offsets_of, owners_of, pack, text_batches
 from wardcast.llm.corpus import ID_AND_BYTES, share
-from wardcast.llm.packing import ID_TYPE
-from wardcast.llm.token_bytes import Vocabulary
+from wardcast.llm.token_bytes import LONE_SPACE, JointEncoder, Vocabulary
 
 # An overlap is stored as one byte that says whose token ends with it.
 A_ENDS, B_ENDS, BOTH_END = 1, 2, 3
 SIDES = {"a_ids": A_ENDS, "b_ids": B_ENDS}
 TOKEN_COLUMNS = (*SIDES, "overlaps")
+COUNT_COLUMNS = ("n_a", "n_b", "n_groups")
 
 # The bytes of text that are aligned at a time. A longer text is parted at lone spaces, where a group ends anyway.
 BATCH_BYTES = 1 << 18
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-def _tokens(texts: list[str], vocabulary: Vocabulary) -> tuple[pd.DataFrame, np.ndarray]:
-    """The ``document``, ``id`` and ``length`` of each token, and whether the tokens of each text spell it."""
-    encoded = vocabulary.encode(texts)
-    ids, counts = np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.array(list(map(len, encoded)))
-    data, offsets = unpack(vocabulary.token_bytes.take(ids))
-    spelled = as_bytes(pack(data, offsets[offsets_of(counts)]))
-    is_exact = np.array([bool(text) and own == f" {text}".encode() for text, own in zip(texts, spelled)])
-    return pd.DataFrame({"document": owners_of(counts), "id": ids, "length": np.diff(offsets)}, copy=False), is_exact
+class Tokens(NamedTuple):
+    """One side of a batch: its ``ids``, their ``offsets`` among all bytes, and the ``first`` token of each document."""
 
+    ids: np.ndarray
+    offsets: np.ndarray
+    first: np.ndarray
 
-def _laid_out(tokens: pd.DataFrame) -> pd.DataFrame:
-    """Number the tokens of a batch, and give each its ``start`` among all their bytes."""
-    lengths = tokens["length"].to_numpy()
-    places = {"start": lengths.cumsum() - lengths, "token": np.arange(len(tokens))}
-    return pd.DataFrame({"document": tokens["document"].to_numpy(), **places}, copy=False)
+    def frame(self, **more: np.ndarray) -> pd.DataFrame:
+        """The ``document`` and ``start`` of each token."""
+        columns = {"document": owners_of(np.diff(self.first)), "start": self.offsets[:-1], **more}
+        return pd.DataFrame(columns, copy=False)
 
 
-def overlapping_tokens(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the two tokens of each overlap, in order, for two sides that spell the same bytes."""
-    a, b = _laid_out(a), _laid_out(b)
-    over_a, over_b = (
-        pd.merge_asof(own[["document", "start"]], other, on="start", by="document")["token"].to_numpy()
-        for own, other in ((a, b), (b, a))
-    )
+def _both_sides(texts: pa.Array, encoder: JointEncoder) -> Iterator[Tokens]:
+    ids, first = encoder(texts)
+    for lowest, beyond in ((0, encoder.first_b), (encoder.first_b, len(encoder.token_lengths))):
+        own = np.flatnonzero((ids >= lowest) & (ids < beyond))
+        own_ids, id_type = ids.take(own), "<u2" if beyond - lowest <= 2**16 else "<u4"
+        offsets = offsets_of(encoder.token_lengths.take(own_ids))
+        yield Tokens((own_ids - lowest).astype(id_type), offsets, own.searchsorted(first))
+
+
+def covering_tokens(own: Tokens, other: Tokens) -> np.ndarray:
+    """For each token of one side, the number of the other side's token in which it starts."""
+    numbered = other.frame(token=np.arange(len(other.ids)))
+    return pd.merge_asof(own.frame(), numbered, on="start", by="document")["token"].to_numpy()
+
+
+def overlapping_tokens(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the two tokens of each overlap, in order."""
     # The sum of the two numbers rises from each overlap to the next, so it sorts the union and merges its repeats.
-    in_a = np.full(len(a) + len(b), -1)
-    for of_a, of_b in ((a["token"].to_numpy(), over_a), (over_b, b["token"].to_numpy())):
+    in_a = np.full(len(a.ids) + len(b.ids), -1)
+    for of_a, of_b in ((np.arange(len(a.ids)), covering_tokens(a, b)), (covering_tokens(b, a), np.arange(len(b.ids)))):
         in_a[of_a + of_b] = of_a
     sums = np.flatnonzero(in_a >= 0)
-    return in_a[sums], sums - in_a[sums]
+    return (found := in_a.take(sums)), sums - found
 
 
 def _joined(parts: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(lists(parts, offsets), separator)
 
 
-def _align(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary]) -> dict[str, pa.Array]:
-    (a, a_is_exact), (b, b_is_exact) = (_tokens(texts, vocabulary) for vocabulary in vocabularies)
-    if not (is_exact := a_is_exact & b_is_exact).all():
-        a, b = (side[is_exact[side["document"]]] for side in (a, b))
+def _align(texts: pa.Array, encoder: JointEncoder) -> dict:
+    a, b = _both_sides(texts, encoder)
     in_a, in_b = overlapping_tokens(a, b)
-    a_end, b_end = a["length"].to_numpy().cumsum()[in_a], b["length"].to_numpy().cumsum()[in_b]
-    overlaps = (A_ENDS * (a_end <= b_end) + B_ENDS * (b_end <= a_end)).astype(np.uint8)
+    a_end, b_end = a.offsets[1:].take(in_a), b.offsets[1:].take(in_b)
+    overlaps = np.uint8(A_ENDS) * (a_end <= b_end) + np.uint8(B_ENDS) * (b_end <= a_end)
 
-    first_a, first_b = (side["document"].searchsorted(np.arange(len(texts) + 1)) for side in (a, b))
-    first_overlap, closing = in_a.searchsorted(first_a), np.flatnonzero(overlaps == BOTH_END)
+    first_overlap, closing = in_a.searchsorted(a.first), np.flatnonzero(a_end == b_end)
+    first_group = closing.searchsorted(first_overlap)
     halves = (
-        _joined(pa.array(side["id"]).cast(pa.string()), np.append(0, token[closing] + 1), ",")
+        _joined(pa.array(side.ids).cast(pa.string()), np.append(0, token.take(closing) + 1), ",")
         for side, token in ((a, in_a), (b, in_b))
     )
     return {
-        "a_ids": pack(a["id"].to_numpy(), first_a),
-        "b_ids": pack(b["id"].to_numpy(), first_b),
+        **dict(zip(COUNT_COLUMNS, np.diff([a.first, b.first, first_group]))),
+        "a_ids": pack(a.ids, a.first),
+        "b_ids": pack(b.ids, b.first),
         "overlaps": pack(overlaps, first_overlap),
-        "groups": _joined(pc.binary_join_element_wise(*halves, "|"), closing.searchsorted(first_overlap), ";"),
+        "groups": _joined(pc.binary_join_element_wise(*halves, "|"), first_group, ";"),
     }
 
 
-def _align_long(text: str, vocabularies: tuple[Vocabulary, Vocabulary], part_length: int) -> dict[str, pa.Array]:
+def _align_long(text: bytes, encoder: JointEncoder, part_bytes: int) -> dict:
     parts, start = [], 0
     while start < len(text):
-        end = space.start() if (space := LONE_SPACE.search(text, start + part_length)) else len(text)
-        aligned = _align([text[start:end]], vocabularies)
-        parts.append({name: column[0].as_py() for name, column in aligned.items()})
-        if not parts[-1]["groups"]:
+        end = space.start() if (space := LONE_SPACE.search(text, start + part_bytes)) else len(text)
+        aligned = _align(pa.array([text[start:end]]), encoder)
+        if not aligned["n_groups"].any():
             return aligned
+        parts.append(pa.record_batch(aligned))
         start = end + 1
-    separators = dict.fromkeys(TOKEN_COLUMNS, b"") | {"groups": ";"}
-    return {name: pa.array([between.join(part[name] for part in parts)]) for name, between in separators.items()}
-
-
-def _decoded(text: bytes) -> str:
-    try:
-        return text.decode()
-    except UnicodeDecodeError:
-        return ""
+    joins = {**dict.fromkeys(COUNT_COLUMNS, sum), **dict.fromkeys(TOKEN_COLUMNS, b"".join), "groups": ";".join}
+    return {name: [joins[name](of_parts)] for name, of_parts in pa.Table.from_batches(parts).to_pydict().items()}
 
 
 def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per row: ``doc_id``, both tokenizations of a space and its text, and how they line up. Nothing is shuffled.
 
-    ``a_ids`` and ``b_ids`` hold ``n_a`` and ``n_b`` little-endian 32-bit ids, and ``overlaps`` a byte per overlap.
-    ``groups`` lists the ids of the ``n_groups`` groups in the form ``a1,a2|b1;a3|b2,b3``.
+    ``a_ids`` and ``b_ids`` hold ``n_a`` and ``n_b`` little-endian ids, of two bytes each if that is enough for the
+    vocabulary and else of four. ``overlaps`` has a byte per overlap, and ``groups`` lists the ids of the ``n_groups``
+    groups in the form ``a1,a2|b1;a3|b2,b3``.
 
     A text has no tokens if it is null, empty or not UTF-8, or if the bytes of either side's tokens differ from it.
     A long text is aligned in parts, which changes no token. Every row comes back, repeats and null ids included.
     """
-    shared = share(docs.sparkSession, (a, b))
+    shared = share(docs.sparkSession, JointEncoder(a, b))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, batch_bytes):
-            texts = list(map(_decoded, as_bytes(batch["text"])))
-            is_long = len(texts[0]) > batch_bytes
-            aligned = _align_long(texts[0], shared.value, batch_bytes) if is_long else _align(texts, shared.value)
-            overlaps, offsets = unpack(aligned["overlaps"])
-            endings = {"n_a": A_ENDS, "n_b": B_ENDS, "n_groups": BOTH_END}
-            counts = {name: np.diff(offsets_of(overlaps & ends == ends)[offsets]) for name, ends in endings.items()}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **counts, **aligned})
+            if len(first := batch["text"][0].as_py() or b"") > batch_bytes:
+                aligned = _align_long(first, shared.value, batch_bytes)
+            else:
+                aligned = _align(batch["text"], shared.value)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **aligned})
 
     numbers = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint"
     schema = f"{numbers}, a_ids binary, b_ids binary, overlaps binary, groups string"

@@ -1,19 +1,34 @@
 """Two kinds of tokenizer behind one interface: the ids of a text, and the bytes that each id stands for."""
 
 import os
+import re
+from itertools import batched, chain
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from wardcast.llm.arrays import as_bytes, offsets_of, pack, unpack
+from wardcast.llm.words import SPACE, WordMemo
+
 # The bytes that a byte-level vocabulary writes as themselves. It writes the n-th other byte as code point 256 + n.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# The bytes with which no white space begins in UTF-8. A space is lone if one of these follows it and no space precedes.
+OPENS_WORD = rb"[^\x00-\x20\xC2\xE1-\xE3]"
+LONE_SPACE = re.compile(rb"(?<=[^ ]) (?=%b)" % OPENS_WORD)
+IS_OPENING = np.array([bool(re.match(OPENS_WORD, bytes([byte]))) for byte in range(256)])
+
+# Every call of a tokenizer has a high fixed cost, so new words are sent in runs.
+WORDS_PER_CALL = 64
+
 
 class Vocabulary(Protocol):
-    """A tokenizer that begins a new token at a lone space between two words."""
+    """A tokenizer that begins a new token at every lone space."""
 
     token_bytes: pa.Array
 
@@ -52,3 +67,49 @@ class PieceVocabulary:
     def encode(self, texts: list[str]) -> list[list[int]]:
         """As in ``Vocabulary``."""
         return list(map(self.model.encode, texts))
+
+
+class JointEncoder:
+    """Encodes texts with two vocabularies. What lies between lone spaces is a word, and is encoded only once.
+
+    The ids of the second vocabulary are counted on from ``first_b``, so that one array holds those of both.
+    """
+
+    def __init__(self, a: Vocabulary, b: Vocabulary):
+        self.vocabularies, self.first_b = (a, b), len(a.token_bytes)
+        self.token_lengths = np.concatenate([pc.binary_length(side.token_bytes) for side in (a, b)])
+        self._memo = WordMemo(self._encode_words, pa.large_binary())
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of binary texts, and the texts' offsets among them. A text that a side misspells has none."""
+        data, offsets = unpack(texts)
+        spaced, starts = np.insert(data, offsets[:-1], SPACE), offsets + np.arange(len(offsets))
+        is_cut = np.zeros(len(spaced) + 1, dtype=bool)
+        is_cut[1:-2] = (spaced[1:-1] == SPACE) & (spaced[:-2] != SPACE) & IS_OPENING.take(spaced[2:])
+        is_cut[starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words, first_word = pack(spaced[~is_cut[:-1]], cuts - np.arange(len(cuts))), cuts.searchsorted(starts)
+        stored, word_offsets = unpack(self._memo(words))
+        ids, n_ids = stored.view(np.uint32), np.diff(word_offsets[first_word]) // 4
+        is_spelled = np.minimum.reduceat(np.diff(word_offsets), first_word[:-1]) > 0
+        return (ids if is_spelled.all() else ids[np.repeat(is_spelled, n_ids)]), offsets_of(n_ids * is_spelled)
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids, or none if they do not spell it. A word at a text's edge may not stand between others."""
+        if not words or words == [b""]:
+            return words
+        joinable = [bool(word) and IS_OPENING[word[0]] and word[-1] != SPACE for word in words]
+        if len(words) > 1 and not all(joinable):
+            in_runs = iter(self._encode_words([word for word, fits in zip(words, joinable) if fits]))
+            return [next(in_runs) if fits else self._encode_words([word])[0] for word, fits in zip(words, joinable)]
+
+        runs = [b" ".join(some).decode(errors="replace") for some in batched(words, WORDS_PER_CALL)]
+        expected, starts, sides = b" ".join([b"", *words]), offsets_of([len(word) + 1 for word in words]), []
+        for vocabulary, first_id in zip(self.vocabularies, (0, self.first_b)):
+            ids = np.fromiter(chain.from_iterable(vocabulary.encode(runs)), np.uint32)
+            spelled, offsets = unpack(vocabulary.token_bytes.take(ids))
+            if spelled.tobytes() != expected:
+                half = len(words) // 2
+                return self._encode_words(words[:half]) + self._encode_words(words[half:]) if half else [b""]
+            sides.append(pack(ids + first_id, offsets.searchsorted(starts)))
+        return as_bytes(pc.binary_join_element_wise(*sides, b""))

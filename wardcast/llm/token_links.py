@@ -4,8 +4,7 @@ Every A token of a group is *linked* to every B token of it. Links are never row
 pair of ids, and equal ids of a group once, so even a group of a million repeated tokens stays small.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -22,13 +21,11 @@ from wardcast.llm.arrays import (
     owners_of,
     ranges,
     release_freed_memory,
-    slices,
     struct_lists,
     text_slices,
     unpack,
 )
 from wardcast.llm.corpus import share
-from wardcast.llm.packing import ID_TYPE
 from wardcast.sources.scratch import materialize
 
 # A pair of ids is one number, with room above it for a row of a batch.
@@ -51,23 +48,40 @@ class Links(NamedTuple):
     n_links: np.ndarray
 
 
+def _links_of_groups(overlaps: np.ndarray, ids: Sequence[np.ndarray], row_offsets: np.ndarray) -> Iterator[Links]:
+    """The links of whole groups: first those of one token a side, which most are, and then those of the others."""
+    closes = overlaps == BOTH_END
+    is_alone = closes & np.append(True, closes[:-1])
+    alone, in_larger = np.flatnonzero(is_alone), np.flatnonzero(~is_alone)
+    stands_alone = [is_alone[overlaps & ends > 0] for ends in SIDES.values()]
+    a_id, b_id = (own[wanted].astype(np.int64) for own, wanted in zip(ids, stands_alone))
+    yield Links(owners_of(np.diff(alone.searchsorted(row_offsets))), a_id << ID_BITS | b_id, np.ones_like(a_id))
+
+    overlaps, closes, sides = overlaps[in_larger], closes[in_larger], []
+    groups, row = np.cumsum(closes) - closes, owners_of(np.diff(in_larger[closes].searchsorted(row_offsets)))
+    for ends, own, is_done in zip(SIDES.values(), ids, stands_alone):
+        keys, repeats = np.unique(groups[overlaps & ends > 0] << ID_BITS | own[~is_done], return_counts=True)
+        sides.append((keys >> ID_BITS, keys & 2**ID_BITS - 1, repeats))
+    (a_group, a_id, a_repeats), (b_group, b_id, b_repeats) = sides
+    n_b = np.bincount(b_group)
+    a, b = owners_of(n_b[a_group]), ranges(offsets_of(n_b)[a_group], n_b[a_group])
+    yield Links(row[a_group][a], a_id[a] << ID_BITS | b_id[b], a_repeats[a] * b_repeats[b])
+
+
 def _links(batch: pa.RecordBatch) -> Iterator[Links]:
-    """The links of some alignments, a bounded number of groups at a time."""
-    overlaps, offsets = unpack(batch["overlaps"])
-    group_offsets = np.append(0, np.flatnonzero(overlaps == BOTH_END) + 1)
-    sizes, row = np.diff(group_offsets), owners_of(np.diff(group_offsets.searchsorted(offsets)))
-    unread = {ends: unpack(batch[column])[0].view(ID_TYPE) for column, ends in SIDES.items()}
-    for some in slices(sizes, OVERLAPS_AT_ONCE):
-        own, groups, sides = overlaps[group_offsets[some.start] : group_offsets[some.stop]], owners_of(sizes[some]), []
-        for ends in unread:
-            of_tokens = groups[own & ends > 0]
-            ids, unread[ends] = np.split(unread[ends], [len(of_tokens)])
-            keys, repeats = np.unique(of_tokens << ID_BITS | ids, return_counts=True)
-            sides.append((keys >> ID_BITS, keys & 2**ID_BITS - 1, repeats))
-        (a_group, a_id, a_repeats), (b_group, b_id, b_repeats) = sides
-        n_b = np.bincount(b_group)
-        a, b = owners_of(n_b[a_group]), ranges(offsets_of(n_b)[a_group], n_b[a_group])
-        yield Links(row[some][a_group][a], a_id[a] << ID_BITS | b_id[b], a_repeats[a] * b_repeats[b])
+    """The links of some alignments, for the groups of a bounded number of overlaps at a time."""
+    (overlaps, offsets), unread, start = unpack(batch["overlaps"]), [], 0
+    for column, ends in SIDES.items():
+        stored = unpack(batch[column])[0]
+        unread.append(stored.view("<u2" if len(stored) == 2 * np.count_nonzero(overlaps & ends) else "<u4"))
+    closes = overlaps == BOTH_END
+    while start < len(overlaps):
+        last = min(start + OVERLAPS_AT_ONCE, len(overlaps)) - 1
+        own = overlaps[start : last + closes[last:].argmax() + 1]
+        n_tokens = ([np.count_nonzero(own & ends)] for ends in SIDES.values())
+        ids, unread = zip(*map(np.split, unread, n_tokens))
+        yield from _links_of_groups(own, ids, offsets - start)
+        start += len(own)
 
 
 def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,11 +92,12 @@ def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _held_pairs(batch: pa.RecordBatch) -> np.ndarray:
     """Each pair once for every row that links it."""
 
-    def united(keys: np.ndarray, links: Links) -> np.ndarray:
-        keys = np.sort(np.append(keys, links.row << PAIR_BITS | links.pair))
+    def distinct(keys: np.ndarray) -> np.ndarray:
+        keys.sort()
         return keys[changes(keys)]
 
-    return reduce(united, _links(batch), np.empty(0, np.int64)) & 2**PAIR_BITS - 1
+    parts = (distinct(links.row << PAIR_BITS | links.pair) for links in _links(batch))
+    return distinct(np.concatenate([np.empty(0, np.int64), *parts])) & 2**PAIR_BITS - 1
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +151,7 @@ def link_statistics(alignments: DataFrame, counts: DataFrame, broadcast_pairs: i
                 for total, per_link in zip(sums, (1, is_best[entry], n_documents[entry])):
                     total[links.row[heads]] += np.add.reduceat(links.n_links * per_link, heads)
                 rare.append([field[entry < 0] for field in links])
-            row, pair, n_links = np.hstack(rare)
+            row, pair, n_links = (unsorted := np.hstack(rare))[:, unsorted[0].argsort()]
             unsettled = struct_lists(row.searchsorted(np.arange(len(batch) + 1)), pair=pair, n_links=n_links)
             kept = batch.drop_columns(list(TOKEN_COLUMNS))
             yield pa.record_batch([*kept.columns, *sums, unsettled], schema.names)
