@@ -60,7 +60,7 @@ class StageStore:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None, **stamp
     ) -> Iterator[DataFrame]:
         """Write a table and hand it over for checks; it replaces the table ``name`` only if they pass."""
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "buckets": buckets}
+        layout = {"schema": rows.schema.jsonValue(), "partitioned_by": list(partition_by), "bucketed_by": buckets}
         with files.replacing(self.spark, self.path(name)) as draft:
             if buckets:
                 write_bucketed(rows, draft, buckets, partition_by)
@@ -103,8 +103,8 @@ class StageStore:
 
     def _scan(self, location: str, layout: dict) -> DataFrame:
         schema = StructType.fromJson(layout["schema"])
-        if layout.get("buckets"):
-            rows = read_bucketed(self.spark, location, schema, Buckets(*layout["buckets"]), layout["partition_by"])
+        if bucketed_by := layout.get("bucketed_by"):
+            rows = read_bucketed(self.spark, location, schema, Buckets(*bucketed_by), layout["partitioned_by"])
         else:
             rows = self.spark.read.schema(schema).parquet(location)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
