@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.texts import with_clashes
 from tests.support import rows_of
-from wardcast.llm.topk_search import Block, quantized, survivors, top_k
+from wardcast.llm import topk_search
+from wardcast.llm.topk_search import Block, survivors, top_k
+from wardcast.llm.vectors import quantized
 
 
 def table(spark, rows):
@@ -26,21 +27,45 @@ def test_the_ranking_is_exact_with_ties_copies_and_ragged_vectors(spark, largest
     chance = np.random.default_rng(5)
     rows = [(n, chance.integers(-largest, largest, chance.choice([0, 3, 11, 11, 11])).tolist()) for n in range(900)]
     rows += [(1000 + n, rows[20][1]) for n in range(450)]
-    queries, candidates = rows[::20], rows + rows[:30]
-    unusable = [(None, [1]), (2000, None), (2020, [1, None]), (2040, [2**40])]
+    queries, candidates = rows[::20], rows + rows[:30] + [(2040, [10**7 * 1024])]
+    unusable = [(None, [1]), (2000, None), (2020, [1, None])]
     found = top_k(table(spark, queries * 2 + unusable), table(spark, candidates + unusable), 7, block_cells)
     assert rows_of(found) == sorted(brute_force(queries, candidates, 7))
 
 
 def test_bounds_prune_most_pairs_but_no_hit():
     walks = np.random.default_rng(6).integers(-9, 10, (400, 64)).cumsum(axis=1)
-    block = Block.of(pa.table({"vec_id": np.arange(400), "vector": walks.tolist()}), 64)
+    block = Block.of(np.arange(400), walks)
     scores = walks @ walks.T - np.diag(np.full(400, 10**12))
     to_beat, alive = np.sort(scores, axis=1)[:, -10], np.zeros((400, 400), dtype=bool)
     alive[survivors(block, block, to_beat)] = True
     assert alive[scores >= to_beat[:, None]].all() and alive.mean() < 0.05
 
 
+def test_most_tiles_of_clustered_vectors_are_never_built(spark, monkeypatch):
+    chance, shares, plan_visits = np.random.default_rng(7), [], topk_search.plan_visits
+    centres = np.repeat(chance.choice([-100, 100], (40, 16)), 4, axis=1) + 10
+    rows = list(enumerate((centres[chance.integers(40, size=2_000)] + chance.integers(-5, 6, (2_000, 64))).tolist()))
+
+    def counted(asking, blocks):
+        shares.append((visits := plan_visits(asking, blocks)).count() / asking.count() / blocks.count())
+        return visits
+
+    monkeypatch.setattr(topk_search, "plan_visits", counted)
+    monkeypatch.setattr(topk_search, "BLOCKS_PER_PAGE", 60)
+    found = top_k(table(spark, rows[::20]), table(spark, rows), 3, block_cells=20 * 64)
+    assert rows_of(found) == sorted(brute_force(rows[::20], rows, 3))
+    assert shares[1] < 0.4
+
+
+def test_huge_products_that_cancel_are_exact_and_only_a_returned_overflow_is_an_error(spark):
+    query = table(spark, [(0, [2**62, 2**62, 1])])
+    candidates = table(spark, [(1, [2**62, -(2**62), 5]), (2, [1, 0, 1]), (3, [-(2**62), 0, 0])])
+    assert rows_of(top_k(query, candidates, 2)) == [(0, 1, 2, 2**62 + 1), (0, 2, 1, 5)]
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        top_k(query, candidates, 3).collect()
+
+
 def test_few_candidates_and_empty_tables(spark):
     two, none = table(spark, [(1, [2]), (2, [-3])]), table(spark, [])
     assert rows_of(top_k(two, two)) == [(1, 1, 2, -6), (2, 1, 1, -6)]
@@ -48,5 +73,7 @@ def test_few_candidates_and_empty_tables(spark):
 
 
 def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
-    vector = spark.createDataFrame([([0.5, -0.0001, math.nan, -math.inf, 1e30, None],)], "vector array<float>")
-    assert vector.select(quantized("vector", 1024)).first()[0] == [512, -1, None, None, None, None]
+    vector = spark.createDataFrame([([0.5, -0.0001, math.nan, -math.inf, 1e7, None],)], "vector array<float>")
+    assert vector.select(quantized("vector", 1024)).first()[0] == [512, -1, None, None, 10**7 * 1024, None]
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        vector.select(quantized("vector", 2**60)).collect()

@@ -4,22 +4,34 @@ Over a segment of n components, the squared distance of two vectors is at least
 ``n * ((mean - mean')^2 + (deviation - deviation')^2)`` (Hwang, Han and Ahn, 2012). An inner product is
 ``(|q|^2 + |x|^2 - distance^2) / 2``, so that lower bound on the distance is an upper bound on the score.
 Finer segments give tighter bounds, and only pairs that survive all of them are scored exactly.
+
+Vectors with like statistics are stored together in blocks. A query first visits the block that promises most, which
+gives it a score to beat. It then visits only those blocks whose range of statistics lets it reach that score.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from wardcast.functions.sql import summarize
-from wardcast.llm.arrays import changes, flatten, run_heads
+from wardcast.llm.arrays import changes, padded, run_heads
+from wardcast.llm.vectors import IS_COMPLETE
+from wardcast.session import shuffle_partitions
 from wardcast.sources.scratch import materialize
 
-# The components in one block of queries or candidates; a task holds one block of each.
+# The components in one block of queries or candidates, and the blocks whose outlines make one page.
 BLOCK_CELLS = 1 << 19
+BLOCKS_PER_PAGE = 4_096
+
+# One copy of a block of candidates serves this many blocks of queries.
+VISITS_PER_COPY = 16
 
 # Bounds are computed for this many queries and candidates at a time, and scores for this many components.
 QUERIES_AT_ONCE = 256
@@ -28,7 +40,22 @@ SCORED_CELLS = 1 << 18
 
 # Bounds are doubles. This much room, relative to the vectors' lengths, keeps rounding from pruning a true hit.
 SLACK = 1e-9
-MAX_SQUARED_LENGTH = 2.0**62
+
+# A score that does not fit strictly between these two counts as the nearer one. Every score reaches the first.
+NO_SCORE, HIGHEST = -(2**63) + 1, 2**63 - 1
+
+VISIT_COLUMNS = "block bigint, query_block bigint, queries struct<ids binary, vectors binary, to_beat binary>"
+BLOCK_COLUMNS = "block bigint, ids binary, vectors binary, outline binary"
+HIT_COLUMNS = "block bigint, query_id bigint, vec_id bigint, score bigint"
+
+
+def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
+    """The scaled means and deviations of 1, 4, 16 and more segments. The finest have half the size of a vector."""
+    width, levels = vectors.shape[1], []
+    for size in sorted({4, *(width >> shift for shift in range(0, width.bit_length() - 2, 2))}, reverse=True):
+        segments = vectors.reshape(len(vectors), width // size, size)
+        levels.append(math.sqrt(size) * np.hstack([segments.mean(axis=2), segments.std(axis=2)]))
+    return levels
 
 
 class Block(NamedTuple):
@@ -40,16 +67,22 @@ class Block(NamedTuple):
     levels: list[np.ndarray]
 
     @classmethod
-    def of(cls, rows: pa.Table, width: int) -> Self:
-        """The vectors of a table, filled up with zeros to ``width``, a power of two."""
-        values, offsets = flatten(rows["vector"])
-        vectors = np.zeros((len(rows), width), np.int64)
-        vectors[np.arange(width) < np.diff(offsets)[:, None]] = values
-        levels = []
-        for size in sorted({2, *(width >> shift for shift in range(0, width.bit_length() - 1, 2))}, reverse=True):
-            segments = vectors.reshape(len(rows), width // size, size)
-            levels.append(math.sqrt(size) * np.hstack([segments.mean(axis=2), segments.std(axis=2)]))
-        return cls(rows["vec_id"].to_numpy(), vectors, np.linalg.norm(vectors, axis=1), levels)
+    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Self:
+        """The block of a matrix whose width is a power of two, at least 4."""
+        return cls(ids, vectors, np.linalg.norm(vectors, axis=1), segment_statistics(vectors))
+
+    @classmethod
+    def stored(cls, row: pa.StructScalar) -> Self:
+        """The block of a ``row``."""
+        ids, vectors = (np.frombuffer(row[field].as_py(), np.int64) for field in ("ids", "vectors"))
+        return cls.of(ids, vectors.reshape(len(ids), -1))
+
+    def row(self, number: int) -> pa.RecordBatch:
+        """The block as one row. Its ``outline`` is the least, mean and greatest of its finest statistics and length."""
+        figures = np.column_stack([self.levels[-1], self.lengths])
+        outline = np.stack([figures.min(axis=0), figures.mean(axis=0), figures.max(axis=0)])
+        arrays = {"ids": self.ids, "vectors": self.vectors, "outline": outline}
+        return pa.record_batch({"block": [number], **{name: [array.tobytes()] for name, array in arrays.items()}})
 
     def pieces(self, size: int) -> list[Self]:
         """The same vectors in blocks of ``size``."""
@@ -57,12 +90,17 @@ class Block(NamedTuple):
         return [Block(self.ids[c], self.vectors[c], self.lengths[c], [level[c] for level in self.levels]) for c in cuts]
 
 
+def _needed(to_beat: np.ndarray, length_products: np.ndarray) -> np.ndarray:
+    """The least bound under which a query's score may still be reached."""
+    return np.where(to_beat == NO_SCORE, -np.inf, to_beat)[:, None] - SLACK * length_products
+
+
 def survivors(queries: Block, candidates: Block, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a query and another row that may reach the query's score ``to_beat``.
 
     Statistics are as long as their vectors, so their inner product is the bound on the score.
     """
-    needed = to_beat[:, None] - SLACK * np.outer(queries.lengths, candidates.lengths)
+    needed = _needed(to_beat, np.outer(queries.lengths, candidates.lengths))
     alive, left = queries.ids[:, None] != candidates.ids, np.arange(len(candidates.ids))
     for of_queries, of_candidates in zip(queries.levels, candidates.levels):
         alive &= of_queries @ of_candidates[left].T >= needed
@@ -73,16 +111,20 @@ def survivors(queries: Block, candidates: Block, to_beat: np.ndarray) -> tuple[n
 
 
 def _scores(queries: Block, candidates: Block, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+    """Exact inner products. Those of very long vectors are taken in integers of any size."""
     scores, step = np.empty(len(query), np.int64), max(SCORED_CELLS // queries.vectors.shape[1], 1)
     for start in range(0, len(query), step):
         some = slice(start, start + step)
-        scores[some] = np.einsum("ij,ij->i", queries.vectors[query[some]], candidates.vectors[candidate[some]])
+        asked, offered = queries.vectors[query[some]], candidates.vectors[candidate[some]]
+        scores[some] = np.einsum("ij,ij->i", asked, offered)
+        if (large := queries.lengths[query[some]] * candidates.lengths[candidate[some]] > HIGHEST / 2).any():
+            scores[some][large] = (asked[large].astype(object) * offered[large]).sum(axis=1).clip(NO_SCORE, HIGHEST)
     return scores
 
 
-def _best(queries: Block, candidate_pieces: list[Block], k: int) -> np.ndarray:
-    """Each query's ``k`` best candidates, as three rows: query ids, candidate ids and scores."""
-    best, to_beat = np.empty((3, 0), np.int64), np.full(len(queries.ids), np.iinfo(np.int64).min)
+def _best(queries: Block, candidate_pieces: list[Block], k: int, to_beat: np.ndarray) -> np.ndarray:
+    """Each query's ``k`` best candidates from its score ``to_beat`` on: query ids, candidate ids and scores."""
+    best = np.empty((3, 0), np.int64)
     for candidates in candidate_pieces:
         query, candidate = survivors(queries, candidates, to_beat)
         scores = _scores(queries, candidates, query, candidate)
@@ -94,53 +136,104 @@ def _best(queries: Block, candidate_pieces: list[Block], k: int) -> np.ndarray:
     return np.vstack([queries.ids[best[0]], best[1:]])
 
 
-def quantized(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is not finite or does not fit 64 bits."""
-    scaled = f"CAST(x AS DOUBLE) * {scale}"
-    return F.expr(f"transform({vector}, x -> IF(abs({scaled}) < {2.0**63!r}D, floor({scaled}), NULL))")
+def _in_blocks(rows: DataFrame, width: int, block_cells: int) -> DataFrame:
+    """Store vectors in blocks, ordered by the signs of their segment means from coarse to fine."""
+
+    def with_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            means = np.hstack([np.hsplit(level, 2)[0] for level in segment_statistics(padded(batch["vector"], width))])
+            signs = means[:, :62] > 0
+            yield batch.append_column("signs", pa.array(signs @ (1 << np.arange(signs.shape[1]))[::-1]))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = max(block_cells // width, 1)
+        parts = (batch[start : start + size] for batch in batches for start in range(0, len(batch), size))
+        for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+            yield Block.of(part["vec_id"].to_numpy(), padded(part["vector"], width)).row(number)
+
+    signed = materialize(rows.mapInArrow(with_signs, "vec_id bigint, vector array<bigint>, signs bigint"))
+    # The row's number spreads the copies of one vector over many ranges.
+    ordered = signed.selectExpr("*", "monotonically_increasing_id() AS row").repartitionByRange("signs", "row")
+    return materialize(ordered.sortWithinPartitions("signs").mapInArrow(packed, BLOCK_COLUMNS))
+
+
+def _plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of a ``page``, the queries that may reach their score there. Before any score is ``known``,
+    each goes to the one block whose mean statistics promise it most.
+    """
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        queries, known, (numbers, outlines) = Block.stored(row), row["known"].as_py(), row["page"].values.flatten()
+        low, mean, high = np.frombuffer(b"".join(outlines.to_pylist())).reshape(len(numbers), 3, -1).transpose(1, 2, 0)
+        scores, goes = dict(known or ()), []
+        to_beat = np.array([scores.get(query_id, NO_SCORE) for query_id in queries.ids.tolist()])
+        for first in range(0, len(to_beat), QUERIES_AT_ONCE):
+            some = slice(first, first + QUERIES_AT_ONCE)
+            own, by_length = queries.levels[-1][some], np.outer(queries.lengths[some], high[-1])
+            if known is None:
+                goes.append((own @ mean[:-1]).argmax(axis=1)[:, None] == np.arange(len(numbers)))
+            else:
+                bound = np.minimum(own.clip(min=0) @ high[:-1] + own.clip(max=0) @ low[:-1], by_length)
+                goes.append(bound >= _needed(to_beat[some], by_length))
+        for number, visits in zip(numbers.to_pylist(), np.vstack(goes).T):
+            if visits.any():
+                arrays = {"ids": queries.ids, "vectors": queries.vectors, "to_beat": to_beat}
+                party = pa.record_batch({name: [array[visits].tobytes()] for name, array in arrays.items()})
+                route = {"block": [number], "query_block": [row["block"].as_py()]}
+                yield pa.record_batch({**route, "queries": party.to_struct_array()})
+
+
+def plan_visits(asking: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Which ``queries`` of each block of them visit which ``block`` of candidates. Only outlines are read for this."""
+    n_pages = max(math.ceil(blocks.count() / BLOCKS_PER_PAGE), 1)
+    outlines = blocks.selectExpr("block", "outline", f"pmod(xxhash64(block), {n_pages}) AS nth")
+    pages = summarize(outlines, ["nth"], "collect_list(struct(block, outline)) AS page")
+    leafing = asking.selectExpr("*", f"explode(sequence(0L, {n_pages - 1})) AS nth").join(pages, "nth")
+    return materialize(leafing.mapInArrow(_plan_visits, VISIT_COLUMNS))
+
+
+def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        queries, candidates = Block.stored(row["queries"]), Block.stored(row).pieces(CANDIDATES_AT_ONCE)
+        to_beat = np.frombuffer(row["queries"]["to_beat"].as_py(), np.int64)
+        pieces = zip(queries.pieces(QUERIES_AT_ONCE), batched(to_beat, QUERIES_AT_ONCE))
+        hits = np.hstack([_best(some, candidates, k, np.array(scores)) for some, scores in pieces])
+        origin = np.full(hits.shape[1], row["query_block"].as_py())
+        yield pa.record_batch([origin, *hits], ["block", "query_id", "vec_id", "score"])
+
+
+def _best_hits(asking: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best hits in the blocks that it visits. A block that many visit is copied for them."""
+    n_copies, place = max(math.ceil(asking.count() / VISITS_PER_COPY), 1), ["block", "copy"]
+    visits = plan_visits(asking, blocks).selectExpr("*", f"pmod(xxhash64(query_block), {n_copies}) AS copy")
+    visited = visits.select(*place).distinct().join(blocks.drop("outline"), "block")
+    visits, visited = (side.repartition(shuffle_partitions(blocks.sparkSession), *place) for side in (visits, visited))
+    hits = visits.join(visited.hint("merge"), place).mapInArrow(partial(_search, k), HIT_COLUMNS)
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return hits.selectExpr("*", rank).where(f"rank <= {k}")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squared_length = "aggregate(vector, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x)"
     typed = rows.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(vector AS ARRAY<BIGINT>) AS vector")
-    return typed.where(f"vec_id IS NOT NULL AND {squared_length} < {MAX_SQUARED_LENGTH!r}D")
+    return typed.where(f"vec_id IS NOT NULL AND {IS_COMPLETE}")
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
 
-    Both tables have ``vec_id`` and an integer array ``vector``. Both are dealt into blocks, and each pair of
-    blocks is one group, so neither has to fit in memory. Ties go to the smaller id, and a query never
-    finds a row with its own id.
+    Both tables have ``vec_id`` and an integer array ``vector``. A task holds one block of each at a time, so neither
+    has to fit in memory. Ties go to the smaller id, and a query never finds a row with its own id.
 
-    A row takes no part if its id, its vector or a component is null, or if it is so long (2^31) that scores
-    might not fit 64 bits. Shorter vectors count as filled up with zeros. Every candidate row is ranked, also
-    a repeated one; a repeated query id is asked once, with its smallest vector.
+    A row takes no part if its id, its vector or a component is null. Vectors may be of any magnitude; it is an error
+    only if a score that is returned does not fit 64 bits. Shorter vectors count as filled up with zeros. Every
+    candidate row is ranked, also a repeated one; a repeated query id is asked once, with its smallest vector.
     """
-    queries = materialize(summarize(_usable(queries), ["vec_id"], "min(vector) AS vector"))
-    candidates = materialize(_usable(candidates).withColumn("row", F.monotonically_increasing_id()))
-    counts, widths = zip(*(t.selectExpr("count(*)", "max(size(vector))").first() for t in (queries, candidates)))
-    # Components that only one side has add nothing to any score.
-    width = 1 << max(min(size or 1 for size in widths) - 1, 1).bit_length()
-    query_blocks, candidate_blocks = (max(min(math.ceil(n * width / block_cells), n), 1) for n in counts)
-
-    def dealt(rows: DataFrame, query_block: str, candidate_block: str) -> GroupedData:
-        blocks = (f"CAST({query_block} AS INT) AS query_block", f"CAST({candidate_block} AS INT) AS candidate_block")
-        tiled = rows.selectExpr(*blocks, "vec_id", f"slice(vector, 1, {width}) AS vector")
-        return tiled.groupBy("query_block", "candidate_block")
-
-    def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        pieces = Block.of(candidate_rows, width).pieces(CANDIDATES_AT_ONCE)
-        found = [_best(some, pieces, k) for some in Block.of(query_rows, width).pieces(QUERIES_AT_ONCE)]
-        return pa.table(list(np.hstack([np.empty((3, 0), np.int64), *found])), ["query_id", "vec_id", "score"])
-
-    asking = queries.selectExpr("*", f"explode(sequence(0, {candidate_blocks - 1})) AS other")
-    offered = candidates.selectExpr("*", f"explode(sequence(0, {query_blocks - 1})) AS other")
-    return (
-        dealt(asking, f"pmod(xxhash64(vec_id), {query_blocks})", "other")
-        .cogroup(dealt(offered, "other", f"pmod(xxhash64(row), {candidate_blocks})"))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-        .selectExpr("*", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank")
-        .where(f"rank <= {k}")
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    queries, candidates = summarize(_usable(queries), ["vec_id"], "min(vector) AS vector"), _usable(candidates)
+    # Components that no query has add nothing to any score.
+    width = 1 << max((queries.selectExpr("max(size(vector))").first()[0] or 0) - 1, 3).bit_length()
+    asking, blocks = (_in_blocks(rows, width, block_cells) for rows in (queries, candidates))
+    uninformed = asking.selectExpr("*", "CAST(NULL AS MAP<BIGINT, BIGINT>) AS known")
+    kth = _best_hits(uninformed, blocks, k).where(f"rank = {k}")
+    known = materialize(summarize(kth, ["block"], "map_from_entries(collect_list(struct(query_id, score))) AS found"))
+    informed = asking.join(known, "block", "left").selectExpr(*asking.columns, "coalesce(found, map()) AS known")
+    fitting = f"IF(abs(score) < {HIGHEST}, score, raise_error('a score exceeds 64 bits')) AS score"
+    return _best_hits(informed, blocks, k).selectExpr("query_id", "rank", "vec_id", fitting)
