@@ -47,6 +47,13 @@ def test_a_line_in_half_of_all_documents_and_a_very_long_document(spark, no_broa
     assert_as_brute_force(spark, rows + [(77, "\n".join(chance.choices(pool, k=20_000)))] + odd_rows(FOOTER))
 
 
+def test_a_document_may_lose_very_many_lines(spark):
+    long = spark.sql(f"SELECT 0L AS doc_id, repeat('{FOOTER}\\nx\\n', 500000) AS text")
+    kept = dedup_lines(documents(spark, [(n, FOOTER) for n in range(1, 5)]).select("doc_id", "text").union(long))
+    found = kept.where("doc_id = 0").selectExpr("n_dropped", "text = repeat('x\\n', 500000)")
+    assert rows_of(found) == [(500_000, True)]
+
+
 def test_bitmaps_hold_only_the_words_with_a_dropped_line(spark):
     rows = [(n, "\n" * 127 + FOOTER) for n in range(5)]
     bitmaps = keep_bitmaps(documents(spark, rows)).collect()

@@ -58,20 +58,30 @@ def _dropped(occurrences: DataFrame, min_documents: int) -> DataFrame:
 def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``row_key`` and a compressed bitmap, ``keep``, for each document that loses a line.
 
-    Line ``n`` stays if bit ``n % 64`` of ``keep[n / 64]`` is set. Words whose bits are all set are left out.
+    Line ``n`` stays if bit ``n % 64`` of ``keep[n / 64]`` is set. Words whose bits are all set are left out, and
+    the others are in order.
     """
     dropped = _dropped(materialize(_occurrences(docs, min_length)), min_documents)
     bits = dropped.selectExpr("struct(doc_id, text_hash) AS row_key", "shiftright(position, 6) AS word", "position")
     words = summarize(bits, ["row_key", "word"], "~bit_or(shiftleft(1L, position % 64)) AS bits")
-    return materialize(summarize(words, ["row_key"], "map_from_entries(collect_list(struct(word, bits))) AS keep"))
+    in_order = "map_from_entries(sort_array(collect_list(struct(word, bits)))) AS keep"
+    return materialize(summarize(words, ["row_key"], in_order))
+
+
+def _unpacked(bitmaps: DataFrame) -> DataFrame:
+    """``keep`` as an array of all words up to the last stored one. A map would be searched anew for every line."""
+    left_out = "entry.key - coalesce(get(entries, nth - 1).key + 1, 0)"
+    words = f"flatten(transform(entries, (entry, nth) -> array_append(array_repeat(-1L, {left_out}), entry.value)))"
+    return bitmaps.selectExpr("row_key", "map_entries(keep) AS entries").selectExpr("row_key", f"{words} AS keep")
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = True) -> DataFrame:
     """The documents with only their kept lines and, ``with_counts``, with ``n_lines`` (before) and ``n_dropped``."""
+    bitmaps = _unpacked(bitmaps)
     keep, text = bitmaps["keep"], docs["text"]
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    kept = F.filter(lines, lambda _, n: F.coalesce(F.getbit(keep[F.shiftright(n, 6)], n % 64) == 1, F.lit(True)))
-    cleared = F.aggregate(F.map_values(keep), F.lit(0), lambda total, bits: total + F.bit_count(F.bitwise_not(bits)))
+    kept = F.filter(lines, lambda _, n: F.getbit(F.coalesce(F.get(keep, F.shiftright(n, 6)), F.lit(-1)), n % 64) == 1)
+    cleared = F.aggregate(keep, F.lit(0), lambda total, bits: total + F.bit_count(F.bitwise_not(bits)))
     counts = {"n_lines": F.size(lines).cast("bigint"), "n_dropped": F.coalesce(cleared, F.lit(0)).cast("bigint")}
     added = {"text": F.when(keep.isNull(), text).otherwise(F.array_join(kept, "\n")), **(counts if with_counts else {})}
     return join_findings(docs, bitmaps, "left").withColumns(added).drop(keep, bitmaps["row_key"])
