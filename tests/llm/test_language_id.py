@@ -1,15 +1,17 @@
 """Cross-parsing against substring search, and predictions against held-out labels."""
 
+import math
 import random
+import re
 
 import numpy as np
+import pytest
 
 from tests.llm.texts import documents, odd_rows
 from tests.support import data_folder, rows_of
 from wardcast.llm.arrays import offsets_of
 from wardcast.llm.corpus import read_table
 from wardcast.llm.language_id import (
-    STRETCH_BYTES,
     count_phrases,
     fit_language_model,
     identify_languages,
@@ -25,7 +27,7 @@ ENGLISH, RUSSIAN = "the quick brown fox jumps over the lazy dog", "съешь ж
 def phrases_by_search(text: bytes, reference: bytes) -> int:
     phrases, phrase = 0, b""
     for at in range(len(text)):
-        phrase = (phrase if at % STRETCH_BYTES else b"") + text[at : at + 1]
+        phrase = phrase + text[at : at + 1]
         if phrase not in reference:
             phrases, phrase = phrases + 1, b""
     return phrases
@@ -34,12 +36,38 @@ def phrases_by_search(text: bytes, reference: bytes) -> int:
 def test_the_automata_find_the_longest_matches():
     chance = random.Random(11)
     references = [bytes(chance.choices(b"ab \xff", k=size)) for size in (0, 1, 40, 3000)]
-    texts = [bytes(chance.choices(b"aab \xffz", k=size)) for size in (0, 1, 255, 256, 0, 257, 5000)] + references
+    texts = [bytes(chance.choices(b"aab \xffz", k=size)) for size in (0, 1, 511, 512, 0, 513, 50_000)] + references
+    texts += [b"a" * 9_000, b"ab" * 4_000, references[-1] * 3]
     tables = [move_table(suffix_automaton(reference)) for reference in references]
     counted = count_phrases(tables, np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts))))
     assert counted.tolist() == [[phrases_by_search(text, reference) for text in texts] for reference in references]
 
 
+def test_predictions_and_scores_follow_from_a_substring_search(spark):
+    def letters(text):
+        return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
+
+    chance = random.Random(12)
+    taught = {"a": "".join(chance.choices("aabÉ ,", k=900)), "b": "".join(chance.choices("abbé .", k=400))}
+    model = fit_language_model(spark.createDataFrame([(text, lang) for lang, text in taught.items()], LABELLED))
+    texts = ["a" + "".join(chance.choices("abé 7", k=n)) for n in (0, 5, 50, 3_000)] + [taught["a"], taught["b"] * 4]
+    references, expected = [letters(f"{text} ") for text in taught.values()], []
+    per_phrase = np.array([math.log2(len(reference)) + 8 for reference in references])
+    for doc_id, text in enumerate(texts):
+        phrases = [phrases_by_search(letters(text), reference) for reference in references]
+        a, b = phrases * per_phrase
+        lead = abs(a - b) / per_phrase.mean() / math.sqrt(min(phrases) + 1)
+        expected.append((doc_id, "a" if a <= b else "b", pytest.approx(1 / (1 + math.exp(-2 * lead)))))
+    predicted = identify_languages(documents(spark, enumerate(texts)), model)
+    assert rows_of(predicted, "doc_id", "lang_pred", "score") == expected
+
+
+def test_languages_share_the_total_in_whole_texts(spark):
+    rows = [(letter * 9, lang) for letter in "abcdefgh" for lang in "xy"] + [("z" * 99, "z")]
+    model = fit_language_model(spark.createDataFrame(rows, LABELLED), max_total_bytes=3 * 30)
+    assert 2 ** (model.phrase_bits - 8) == pytest.approx([30, 30, 100])
+
+
 def test_held_out_documents_get_their_language(spark):
     folder = data_folder("sf0.01")
     scored = predicted_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id").where("held_out")

@@ -11,23 +11,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import cut_to, offsets_of, slices, text_slices, unpack
+from wardcast.llm.arrays import cut_to, offsets_of, text_slices, unpack
 from wardcast.llm.corpus import WORK_BYTES, share
 from wardcast.llm.sampling import TEXT_KEY, sample_texts
 from wardcast.llm.words import SPACE, alphabet
 
 UNDETERMINED = "und"
 
-# The reference text of one language, and of all together; an automaton takes about 14 times as much.
+# The sample of one language, and of all together; an automaton takes about 14 times as much.
 REFERENCE_BYTES = 256 << 10
 ALL_REFERENCE_BYTES = 8 << 20
 REFERENCE_DOCUMENTS = 2_000
 
-# Parsing starts afresh after this many bytes of a text, so that thousands of stretches advance together.
-STRETCH_BYTES = 256
+# Thousands of stretches of this many bytes are parsed side by side, each after a run-up in the bytes before it.
+STRETCH_BYTES = 512
+RUN_UP_BYTES = 128
+STRETCHES_AT_ONCE = 8_192
 
 LETTERS = np.frombuffer(alphabet(bytes(set(range(128)) - set(string.ascii_letters.encode()))), np.uint8)
 
@@ -84,32 +87,58 @@ def move_table(moves: list[dict[int, int]]) -> np.ndarray:
             start, taken = start + 1, taken >> 1
         starts.append(start)
         taken |= cells
-    table = np.zeros(start + 256, np.uint32)
+    table = np.zeros(start + 256, np.uint32 if start < 2**24 else np.int64)
     for row_start, row in zip(starts, moves):
         for byte, target in row.items():
             table[row_start + byte] = starts[target] << 8 | byte
     return table
 
 
+def _parse(table: np.ndarray, state: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states after reading a byte per stretch from each column, and how many of the bytes continued a match."""
+    matched = np.zeros(len(state), np.int16)
+    for column in columns:
+        cell = table.take(state + column)
+        continues = cell.astype(np.uint8) == column
+        state = (cell >> 8) * continues
+        matched += continues
+    return state, matched
+
+
+def _parse_one(table: memoryview, state: int, stretch: bytes) -> tuple[int, int]:
+    matched = 0
+    for byte in stretch:
+        following, label = divmod(table[state + byte], 256)
+        state, matched = (following, matched + 1) if label == byte else (0, matched)
+    return state, matched
+
+
 def count_phrases(tables: list[np.ndarray], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each automaton and text, how often a longest match ends at a byte that cannot continue it."""
+    """For each automaton and text, how often a longest match ends at a byte that cannot continue it.
+
+    Two parses of the same bytes soon fall into step, so a run-up nearly always gives a stretch the state in which
+    the one before it ends. Where it did not, the stretch is parsed again from that state. The counts are thus those
+    of one unbroken parse of each text.
+    """
     cuts = cut_to(offsets, STRETCH_BYTES)
-    lengths = np.diff(cuts)
-    phrases = np.tile(lengths, (len(tables), 1))
-    for some in slices(np.full(len(lengths), STRETCH_BYTES), 2 * WORK_BYTES):
-        # No reference holds the byte 1, so padding with it matches nothing.
-        grid = np.ones((len(lengths[some]), STRETCH_BYTES), np.uint8)
-        grid[np.arange(STRETCH_BYTES) < lengths[some, None]] = data[cuts[some.start] : cuts[some.stop]]
-        columns = np.ascontiguousarray(grid.T)
-        for table, unmatched in zip(tables, phrases[:, some]):
-            state, matched = np.zeros(len(grid), table.dtype), np.zeros(len(grid), np.int16)
-            for column in columns:
-                cell = table.take(state + column)
-                continues = cell.astype(np.uint8) == column
-                state = (cell >> 8) * continues
-                matched += continues
-            unmatched -= matched
-    return np.array([np.diff(offsets_of(row)[cuts.searchsorted(offsets)]) for row in phrases])
+    starts, lengths, is_inner = cuts[:-1], np.diff(cuts), ~np.isin(cuts, offsets)
+    # No reference holds the byte 1, so padding with it matches nothing.
+    padded = np.pad(data, (RUN_UP_BYTES, STRETCH_BYTES), constant_values=1)
+    entry, end, matched = np.zeros((3, len(tables), len(starts)), np.int64)
+    for some in (slice(first, first + STRETCHES_AT_ONCE) for first in range(0, len(starts), STRETCHES_AT_ONCE)):
+        grid = sliding_window_view(padded, RUN_UP_BYTES + STRETCH_BYTES)[starts[some]]
+        grid[np.arange(-RUN_UP_BYTES, STRETCH_BYTES) >= lengths[some, None]] = 1
+        run_up, columns = np.split(np.ascontiguousarray(grid.T), [RUN_UP_BYTES])
+        for at, table in enumerate(tables):
+            entry[at, some] = guess = _parse(table, np.zeros(len(grid), table.dtype), run_up)[0] * is_inner[:-1][some]
+            end[at, some], matched[at, some] = _parse(table, guess, columns)
+
+    for at, stretch in np.argwhere((entry != np.roll(end, 1, axis=1)) & is_inner[:-1]):
+        while is_inner[stretch] and entry[at, stretch] != (state := int(end[at, stretch - 1])):
+            own = data[cuts[stretch] : cuts[stretch + 1]].tobytes()
+            end[at, stretch], matched[at, stretch] = _parse_one(memoryview(tables[at]), state, own)
+            entry[at, stretch], stretch = state, stretch + 1
+    return np.array([np.diff(offsets_of(row)[cuts.searchsorted(offsets)]) for row in lengths - matched])
 
 
 class LanguageModel(NamedTuple):
@@ -132,28 +161,33 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    labelled: DataFrame, max_documents: int = REFERENCE_DOCUMENTS, max_bytes: int = REFERENCE_BYTES
+    labelled: DataFrame,
+    max_documents: int = REFERENCE_DOCUMENTS,
+    max_bytes: int = REFERENCE_BYTES,
+    max_total_bytes: int = ALL_REFERENCE_BYTES,
 ) -> LanguageModel:
     """Build an automaton per value of ``lang``, from a sample of up to ``max_documents`` and ``max_bytes`` each.
 
-    Very many languages share ALL_REFERENCE_BYTES, which bounds the model. Rows with a null language or a null or
-    empty text teach nothing, and a repeated text counts once.
+    Very many languages share ``max_total_bytes`` equally. Sampled texts are used whole, and a language whose texts
+    are all too long gets its shortest. Rows with a null language or a null or empty text teach nothing, and a
+    repeated text counts once.
     """
-    sample = sample_texts(labelled, labelled.selectExpr("lang AS label", *TEXT_KEY), max_documents, max_bytes)
-    share_of_bytes = min(max_bytes, ALL_REFERENCE_BYTES // max(len(sample.population), 4))
+    keys = labelled.selectExpr("lang AS label", *TEXT_KEY)
+    sample = sample_texts(labelled, keys, max_documents, max_bytes, max_total_bytes)
 
     def build(rows: pa.Table) -> pa.Table:
-        reference = _letters(rows.sort_by("text_hash")["text"].combine_chunks())[0][:share_of_bytes].tobytes()
+        reference = _letters(rows.sort_by("text_hash")["text"].combine_chunks())[0].tobytes()
         table = move_table(suffix_automaton(reference))
-        return pa.table({"label": rows["label"][:1], "n_bytes": [len(reference)], "moves": [table.tobytes()]})
+        stored = {"moves": [table.tobytes()], "cell_type": [table.dtype.name]}
+        return pa.table({"label": rows["label"][:1], "n_bytes": [len(reference)], **stored})
 
     references = sample.rows.selectExpr("label", "text_hash", "CAST(lower(text) || ' ' AS BINARY) AS text")
     by_language = references.repartition(max(len(sample.population), 1), "label").groupBy("label")
-    built = sorted(by_language.applyInArrow(build, "label string, n_bytes bigint, moves binary").collect())
+    built = sorted(by_language.applyInArrow(build, "label string, n_bytes bigint, moves binary, cell_type string").collect())
     total = sum(sample.population.values())
     return LanguageModel(
         [row.label for row in built],
-        [np.frombuffer(row.moves, np.uint32) for row in built],
+        [np.frombuffer(row.moves, row.cell_type) for row in built],
         np.array([math.log2(row.n_bytes) + 8 for row in built]),
         np.array([math.log2(total / sample.population[row.label]) for row in built]),
     )

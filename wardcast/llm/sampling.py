@@ -1,5 +1,6 @@
 """Bounded, repeatable samples of labelled texts, for fitting classifiers."""
 
+import math
 from collections import Counter
 from typing import NamedTuple
 
@@ -23,12 +24,15 @@ class Sample(NamedTuple):
     population: dict
 
 
-def sample_texts(docs: DataFrame, keys: DataFrame, max_rows: int, max_bytes: int) -> Sample:
+def sample_texts(
+    docs: DataFrame, keys: DataFrame, max_rows: int, max_bytes: int, max_total_bytes: float = math.inf
+) -> Sample:
     """For each label, up to ``max_rows`` distinct, whole texts of together up to ``max_bytes``.
 
     ``keys`` has a ``label`` and the TEXT_KEY of each labelled document. Texts are taken in the order of
     their hashes, so the sample depends on neither ids nor partitioning. A label whose texts are all too
-    long gets its shortest. Null labels and null or empty texts are left out.
+    long gets its shortest. Otherwise none gets more than its equal share of ``max_total_bytes``. Null labels
+    and null or empty texts are left out.
     """
     usable = keys.where("label IS NOT NULL AND n_bytes > 0").select("label", "text_hash", "n_bytes")
     keys = materialize(usable.distinct())
@@ -39,6 +43,7 @@ def sample_texts(docs: DataFrame, keys: DataFrame, max_rows: int, max_bytes: int
     likely = keys.join(F.broadcast(counts), "label").where(f"(text_hash / pow(2, 64) + 0.5) * count <= {2 * max_rows}")
     candidates = likely.select(*keys.columns).toArrow().sort_by("text_hash")
 
+    max_bytes = min(max_bytes, max_total_bytes / max(len(population), 1))
     chosen, shortest, rows, size = [], {}, Counter(), Counter()
     for at, (label, n_bytes) in enumerate(zip(candidates["label"].to_pylist(), candidates["n_bytes"].to_pylist())):
         shortest[label] = min(shortest.get(label, (n_bytes, at)), (n_bytes, at))
