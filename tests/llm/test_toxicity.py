@@ -1,43 +1,112 @@
 """The string kernel against its definition, and the classifier on held-out texts. All texts are made up."""
 
+import math
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import combinations, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import data_folder, pairwise_auc, rows_of
 from wardcast.llm.corpus import read_table
-from wardcast.llm.queries import toxicity_scores
+from wardcast.llm.queries import TOXICITY_HELD_OUT, production_toxicity_model
 from wardcast.llm.sampling import TEXT_KEY, sample_texts
-from wardcast.llm.string_kernel import DECAY, DEGREE, MAX_SKIPPED, Landmarks
-from wardcast.llm.toxicity import drop_toxic, fit_svm, fit_toxicity_model, score_toxicity
+from wardcast.llm.string_kernel import DECAY, DEGREE, SPELLING_DECAY, Landmarks
+from wardcast.llm.toxicity import SLOPE, ToxicityModel, drop_toxic, fit_svm, fit_toxicity_model, score_toxicity
 
 INSULTS = ["nincompoop", "dunderhead", "lümmel"]
 LABELS = "doc_id bigint, toxic int"
 
+DISGUISES = {
+    "spaces between all letters": " ".join,
+    "dots between all letters": ".".join,
+    "an inserted letter": lambda word: f"{word[:2]}x{word[2:]}",
+    "two inserted letters": lambda word: f"{word[:1]}q{word[1:3]}7{word[3:]}",
+    "a space in the middle": lambda word: f"{word[: len(word) // 2]} {word[len(word) // 2 :]}",
+    "a letter four times": lambda word: word[:2] + 3 * word[2] + word[2:],
+    "between commas": "was,{},today".format,
+    "before a hyphen": "{}-looking".format,
+}
 
+
+def encoded(words) -> list[bytes]:
+    return [word.encode("utf-16-le") for word in words]
+
+
+@cache
 def subsequence_weights(word: str) -> Counter:
     weights, framed = Counter(), f" {word} "
     for chosen in combinations(range(len(framed)), 3):
-        if (skipped := chosen[2] - chosen[0] - 2) <= MAX_SKIPPED:
-            weights["".join(framed[at] for at in chosen)] += DECAY**skipped
+        weights["".join(framed[at] for at in chosen)] += DECAY ** (chosen[2] - chosen[0] - 2)
     return weights
 
 
-def test_the_kernel_sums_over_common_subsequences():
-    words = ["banana", "bandana", "ananas", "a", "nab", "bänana"]
-    vectors = list(map(subsequence_weights, words))
-    products = np.array([[sum(a[key] * b[key] for key in a) for b in vectors] for a in vectors])
-    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-    encoded = [word.encode() for word in words]
-    assert np.allclose(Landmarks(encoded).kernel([*encoded, b"\xff"]), [*cosines**DEGREE, [0] * 6], atol=1e-6)
+def likeness(word: str, other: str) -> float:
+    a, b = subsequence_weights(word), subsequence_weights(other)
+    return (sum(a[key] * b[key] for key in a) / math.hypot(*a.values()) / math.hypot(*b.values())) ** DEGREE
+
+
+def spelling(words: list[str], landmark: str) -> float:
+    """The weight of the fewest of the first words that spell a landmark from their first letter to their last."""
+    for n_words in range(1, len(words) + 1):
+        if re.fullmatch(".*".join(landmark), "".join(words[:n_words])):
+            read = read_as_words(words[:n_words])
+            n_letters = sum(len(list(groupby(word))) for word in read) - len(list(groupby(landmark)))
+            return SPELLING_DECAY ** (n_letters + 2 * (len(read) - 1) - 2)
+    return 0.0
+
+
+def read_as_words(words: list[str]) -> list[str]:
+    runs = groupby(words, key=lambda word: len(word) == 1)
+    return [word for is_spelled_out, run in runs for word in (["".join(run)] if is_spelled_out else run)]
+
+
+def plain_score(text: str, landmarks: list[str], model: ToxicityModel) -> float:
+    """Window by window, for a text whose sentences neither begin nor end with a single letter."""
+    sentences, margins = [re.findall(r"[^\W_]+", part) for part in re.split(r"[.!?] |\n", text.lower())], []
+    rest = [word for sentence in sentences for word in sentence]
+    for sentence in filter(None, sentences):
+        read = []
+        for word in read_as_words(sentence):
+            pieces, at = [[word[start : start + 24], 0.0] for start in range(0, max(len(word) - 12, 1), 12)], 0
+            while at < len(word):
+                spelled = sum(w * spelling(rest, landmark) for w, landmark in zip(model.spelling_weights, landmarks))
+                pieces[min(at // 12, len(pieces) - 1)][1] += spelled
+                at += len(rest.pop(0))
+            read += pieces
+        for start in range(max(len(read) - 15, 1)):
+            words, spelled = zip(*read[start : start + 16])
+            likenesses = [[likeness(word, landmark) for landmark in landmarks] for word in set(words)]
+            margins.append(sum(likenesses @ model.coefficients) + sum(spelled))
+    return 1 / (1 + math.exp(-SLOPE * (max(margins, default=0) + model.bias)))
+
+
+def test_the_kernel_sums_over_all_common_subsequences():
+    words = ["banana", "bandana", "ananas", "a", "nab", "bänana", "b" + "x" * 21 + "an", "a" * 24]
+    expected = [[likeness(word, other) for other in words] for word in [*words, "zebra", "漢"]]
+    assert np.allclose(Landmarks(encoded(words)).kernel(encoded([*words, "zebra", "漢"])), expected, rtol=1e-5, atol=0)
+
+
+def test_whole_scores_follow_from_the_definitions():
+    chance, landmarks = random.Random(11), ["abc", "baab", "cé", "ccab", "bb"]
+    model = ToxicityModel(Landmarks(encoded(landmarks)), np.array([0.2, 0.1, 0.1, -0.2, -0.1]), np.full(3, 0.01), -0.3)
+
+    def sentence():
+        lengths = [2, *chance.choices([1, 1, 2, 3, 3, 4, 6, 24, 25, 40], k=chance.choice([0, 3, 30])), 3]
+        return "".join("".join(chance.choices("aAbbcÉ", k=n)) + chance.choice(" ,-😀_") for n in lengths)
+
+    texts = ["?!", *(chance.choice([". ", "! ", "\n\n"]).join(sentence() for _ in range(n % 4)) for n in range(30))]
+    expected = [plain_score(text, landmarks, model) for text in texts]
+    assert np.allclose(model.scores(pa.array(texts, pa.binary())), expected, rtol=0, atol=1e-6)
 
 
 def test_nystroem_features_give_back_the_kernel_of_the_landmarks():
-    landmarks = Landmarks([b"banana", b"bandana", b"ananas", b"banana"])
+    landmarks = Landmarks(encoded(["banana", "bandana", "ananas", "banana"]))
     features = landmarks.kernel(landmarks.words) @ landmarks.whitening()
     assert np.allclose(features @ features.T, landmarks.kernel(landmarks.words), atol=1e-5)
 
@@ -71,12 +140,12 @@ def model(spark, labelled):
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     chance = random.Random(14)
     disguises = ["DUNDERHEAD!", "LÜMMEL", "d.u.n.d.e.r.h.e.a.d", "n i n c o m p o o p"]
-    disguises += ["dunderxhead", "nin\N{ZERO WIDTH SPACE}compoop"]
+    disguises += ["dunderxhead", "nin\N{ZERO WIDTH SPACE}compoop", *(way("lümmel") for way in DISGUISES.values())]
     toxic = [f"{prose(chance, 20)} {word} {prose(chance, 20)}" for word in disguises]
     toxic += [f"{prose(chance, 600_000)} nincompoop"]
     clean = [prose(chance, 5_000), "x" * 300_000, "bal " * 500]
     scored = score_toxicity(documents(spark, enumerate(toxic + clean)), model)
-    assert [predicted for _, predicted in rows_of(scored, "doc_id", "predicted")] == [1] * 7 + [0] * 3
+    assert [predicted for _, predicted in rows_of(scored, "doc_id", "predicted")] == [1] * len(toxic) + [0] * 3
 
 
 def test_odd_rows_get_a_score_and_clean_ones_stay(spark, model):
@@ -105,8 +174,17 @@ def test_a_sample_stays_within_both_of_its_bounds(spark):
     assert rows_of(sample.rows.groupBy("label").count()) == [(0, 20), (1, 10)] and sample.population == {0: 200, 1: 200}
 
 
-def test_held_out_documents_are_ranked_well(spark):
+def test_held_out_documents_are_judged_well_and_the_learned_insults_in_every_disguise(spark):
     folder = data_folder("sf0.1")
-    scored = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    scores, toxic = zip(*rows_of(scored, "score", "toxic"))
+    docs = read_table(spark, folder, "documents")
+    model = production_toxicity_model(docs, folder)
+    held_out = docs.where(TOXICITY_HELD_OUT).join(read_table(spark, folder, "labels"), "doc_id")
+    scores, toxic = map(np.array, zip(*rows_of(score_toxicity(held_out, model), "score", "toxic")))
     assert pairwise_auc(scores, toxic) > 0.95
+    assert np.mean(scores[toxic == 1] >= 0.7) > 0.85 and np.mean(scores[toxic == 0] >= 0.7) < 0.02
+
+    insults = [word.decode("utf-16-le") for word in model.landmarks.words[: len(model.spelling_weights)]]
+    assert len(insults) >= 20
+    for name, disguise in DISGUISES.items():
+        texts = pa.array([f"The report was {disguise(word)} and that is all." for word in insults], pa.binary())
+        assert np.mean(model.scores(texts) >= 0.7) >= 0.9, name

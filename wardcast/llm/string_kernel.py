@@ -1,72 +1,147 @@
-"""The gap-weighted subsequence kernel between words (Lodhi and others, 2002).
+"""Gap-weighted subsequence kernels (Lodhi and others, 2002). A subsequence may skip any number of letters.
 
-Two words are alike if they share subsequences of three characters. Each skipped character multiplies a
-subsequence's weight by DECAY, so an insult stays close to itself when letters are put into it or left out.
-Subsequences that skip more than MAX_SKIPPED characters weigh too little to count (Seewald and Kleedorfer, 2007).
+Short subsequences say how alike two words are: those of three characters, each skipped one multiplying the weight
+by DECAY. The longest subsequence of a landmark, the whole word, says how nearly a sentence spells it. That one also
+runs across spaces and punctuation, with a cost per kind of gap (Cancedda and others, 2003).
+
+Words are lower-case letters in UTF-16.
 """
 
-import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from wardcast.llm.arrays import changes, ranges
+from wardcast.llm.arrays import changes, offsets_of, ranges
+from wardcast.llm.sentences import WORD_LETTERS, Sentences, Spelled
 
 DECAY = 0.6
-MAX_SKIPPED = 2
 
 # The normalised kernel is raised to this power, so that a few shared letters mean little.
 DEGREE = 3
 
-# A sort key holds a word's number, three characters of 16 bits, and two bits for the number skipped.
-WORDS_AT_ONCE = 2048
-SUBSEQUENCE_BITS = 48
-
-NOT_IN_WORDS = re.compile(r"[^\w ]")
-
-
-def _subsequences(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse unit vectors of up to 8,192 words: word, subsequence and weight. Spaces mark a word's two ends."""
-    framed = NOT_IN_WORDS.sub("", (b" " + b"  ".join(words) + b" ").decode(errors="ignore").lower())
-    letters = np.frombuffer(framed.encode("utf-16-le"), np.uint16).astype(np.int64)
-    word = (np.cumsum(letters == ord(" ")) - 1) // 2
-    heads, keys = word << SUBSEQUENCE_BITS | letters << 32, []
-    for skipped in range(MAX_SKIPPED + 1):
-        last = skipped + 2
-        at = np.flatnonzero(word[:-last] == word[last:])
-        ends = heads[at] | letters[at + last]
-        keys += [(ends | letters[at + middle] << 16) << 2 | skipped for middle in range(1, last)]
-    keys = np.sort(np.concatenate(keys))
-    opens = changes(keys >> 2)
-    weight = np.bincount(np.cumsum(opens) - 1, (DECAY ** np.arange(4))[keys & 3])
-    word, subsequence = np.divmod(keys[opens] >> 2, 1 << SUBSEQUENCE_BITS)
-    return word, subsequence, weight / np.sqrt(np.bincount(word, weight * weight))[word]
+# The weight of a spelling by the cost of its gaps: 1 at a cost of 2. It is kept to six decimals, so it ends at 0.
+SPELLING_DECAY = 0.3
+SPELLING_WEIGHTS = np.trim_zeros(np.round(SPELLING_DECAY ** np.arange(-2.0, 99), 6))
+
+WORDS_AT_ONCE = 1_024
+
+# What the character in a column weighs, seen from the later one in a row.
+_APART = np.subtract.outer(*[np.arange(WORD_LETTERS + 2)] * 2)
+FROM_EARLIER = np.tril(DECAY ** (_APART - 1.0), -1).astype(np.float32)
+
+
+class Middles(NamedTuple):
+    """Letters of words as the middles of subsequences, with the weight of each symbol ``before`` and ``after`` them.
+
+    The kernel of two words is a sum over their pairs of equal middles: the inner product of what lies before them
+    times that of what lies after. So all gaps count, and yet no subsequence is ever listed.
+
+    These are the middles with one symbol, in ``layers``: first one of each of the ``words``, then the second of those
+    that have two, and so on. Words with more of them come first.
+    """
+
+    words: np.ndarray
+    layers: list[int]
+    before: np.ndarray
+    after: np.ndarray
+
+    def summed_by_word(self, rows: np.ndarray) -> np.ndarray:
+        """Fold a row per middle, in place, into a row per word."""
+        for start, end in pairwise(self.layers):
+            rows[: end - start] += rows[start:end]
+        return rows[: len(self.words)]
+
+
+def _middles(words: Sequence[bytes], alphabet: np.ndarray) -> dict[int, Middles]:
+    """The middles of some words by symbol, scaled so that a word's kernel with itself is 1. Zeros mark its ends."""
+    lengths, of_lengths = np.array([len(word) // 2 + 2 for word in words], np.int64), []
+    letters, starts = np.frombuffer(bytes(4).join([b"", *words, b""]), np.uint16)[1:], offsets_of(lengths)
+    for length in set(lengths.tolist()) - {2}:
+        own, decay = np.flatnonzero(lengths == length), FROM_EARLIER[:length, :length]
+        framed, sides = letters[starts[own] + np.arange(length)[:, None]], (decay[1:-1], decay.T[1:-1])
+        equal = (framed[:, None] == framed).astype(np.float32)
+        agree_before, agree_after = (np.tensordot(side, side @ equal, 1) for side in sides)
+        size = np.sqrt((agree_before * agree_after * equal[1:-1, 1:-1]).sum(axis=(0, 1)))
+        symbols = (framed[..., None] == alphabet).astype(np.float32)
+        before, after = (np.tensordot(side, symbols, 1) for side in sides)
+        of_lengths += zip(framed[1:-1], [own] * length, before / size[:, None], after)
+    if not of_lengths:
+        return {}
+    symbol, word, before, after = map(np.concatenate, zip(*of_lengths))
+    order = np.lexsort([word, symbol])
+    repeats = np.diff(np.flatnonzero(changes(word[order]) | changes(symbol[order])), append=len(order))
+    layer = ranges(np.zeros_like(repeats), repeats)
+    in_layers, found = np.lexsort([-np.repeat(repeats, repeats), layer, symbol[order]]), {}
+    for some in np.split(in_layers, np.flatnonzero(changes(symbol[order]))[1:]):
+        own, layers = order[some], np.bincount(layer[some]).cumsum().tolist()
+        found[int(symbol[own[0]])] = Middles(word[own[: layers[0]]], layers, before.take(own, 0), after.take(own, 0))
+    return found
+
+
+def spellings(sentences: Sentences, landmarks: Sequence[bytes]) -> Spelled:
+    """From each start of a word, the shortest stretch that holds a landmark's letters in order and ends a word.
+
+    Landmarks with the same beginning share its search.
+    """
+    letters, costs = sentences.letters, sentences.gap_costs
+    starts, ends = sentences.word_offsets[:-1], sentences.word_offsets[1:]
+    among = {"first": (starts, letters[starts]), "last": (ends - 1, letters[ends - 1])}
+    places, begun, found = {}, {}, [(np.empty(0, np.int64),) * 3]
+
+    def places_of(letter: int, role: str | None) -> np.ndarray:
+        if (letter, role) not in places:
+            at, own = among.get(role, (None, letters))
+            places[letter, role] = at[own == letter] if role else np.flatnonzero(own == letter)
+        return places[letter, role]
+
+    def followed(word: np.ndarray, role: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, last letter and cost of each stretch that spells this much of a landmark and can still weigh."""
+        if len(word) == 1:
+            return (start := places_of(word[0], "first")), start, np.zeros_like(start)
+        if (beginning := word[:-1].tobytes()) not in begun:
+            begun[beginning] = followed(word[:-1], None)[:2]
+        (start, at), following = begun[beginning], places_of(word[-1], role)
+        at = following.searchsorted(at, "right")
+        start, at = start[at < len(following)], following[at[at < len(following)]]
+        cost = costs[at] - costs[start] - np.count_nonzero(np.diff(word))
+        return tuple(column[cost < len(SPELLING_WEIGHTS)] for column in (start, at, cost))
+
+    for word, number in sorted((word, number) for number, word in enumerate(landmarks) if len(word) > 2):
+        begun = {beginning: stretches for beginning, stretches in begun.items() if word.startswith(beginning)}
+        start, end, cost = followed(np.frombuffer(word, np.uint16), "last")
+        in_one_text = np.equal(*sentences.text_offsets.searchsorted([start, end], "right"))
+        found.append((start[in_one_text], np.full(in_one_text.sum(), number), cost[in_one_text]))
+    start, number, cost = map(np.concatenate, zip(*found))
+    return Spelled(sentences.reading_starts.searchsorted(start, "right") - 1, number, SPELLING_WEIGHTS[cost])
 
 
 class Landmarks:
-    """A few hundred words, indexed by their subsequences so that the kernel to all of them is cheap."""
+    """A few hundred words, laid out so that the kernel to all of them is a few matrix products."""
 
     def __init__(self, words: Sequence[bytes]):
         self.words = list(words)
-        landmark, subsequence, weight = _subsequences(self.words)
-        order = np.argsort(subsequence, kind="stable")
-        self.landmark, self.weight = landmark[order], weight[order]
-        distinct, starts = np.unique(subsequence[order], return_index=True)
-        self.subsequences, self.offsets = np.append(distinct, 1 << SUBSEQUENCE_BITS), np.append(starts, len(order))
+        self.alphabet = np.unique(np.frombuffer(b"".join([bytes(2), *self.words]), np.uint16))
+        self.middles, self.columns = _middles(self.words, self.alphabet), {}
+        # A last middle of weight 0 stands in for every landmark that lacks the symbol.
+        for symbol, (words, layers, *sides) in self.middles.items():
+            self.middles[symbol] = Middles(words, layers, *(np.pad(side, ((0, 1), (0, 0))) for side in sides))
+            self.columns[symbol] = np.full(len(self.words), layers[-1])
+            self.columns[symbol][words] = np.arange(len(words))
 
     def kernel_blocks(self, words: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """The words-by-landmarks kernel matrix, a few thousand rows at a time."""
+        """The words-by-landmarks kernel matrix, about a thousand rows at a time."""
         for first in range(0, len(words), WORDS_AT_ONCE):
             some = words[first : first + WORDS_AT_ONCE]
-            word, subsequence, weight = _subsequences(some)
-            entry = self.subsequences.searchsorted(subsequence)
-            shared = np.flatnonzero(self.subsequences[entry] == subsequence)
-            starts = self.offsets[entry[shared]]
-            counts = self.offsets[entry[shared] + 1] - starts
-            mine, theirs = np.repeat(shared, counts), ranges(starts, counts)
-            cells, products = word[mine] * len(self.words) + self.landmark[theirs], weight[mine] * self.weight[theirs]
-            cosine = np.bincount(cells, products, len(some) * len(self.words)).astype(np.float32)
-            yield (cosine * cosine ** (DEGREE - 1)).reshape(len(some), len(self.words))
+            cosine = np.zeros((len(some), len(self.words)), np.float32)
+            for symbol, mine in _middles(some, self.alphabet).items():
+                if theirs := self.middles.get(symbol):
+                    products = mine.before @ theirs.before.T
+                    products *= mine.after @ theirs.after.T
+                    theirs.summed_by_word((sums := mine.summed_by_word(products)).T)
+                    cosine[mine.words] += sums.take(self.columns[symbol], axis=1)
+            yield cosine * cosine ** (DEGREE - 1)
 
     def kernel(self, words: Sequence[bytes]) -> np.ndarray:
         """The words-by-landmarks kernel matrix."""

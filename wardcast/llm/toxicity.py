@@ -1,8 +1,10 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-The kernel of two sentences is the sum of the string kernel over their pairs of distinct words, approximated
-through Nyström landmarks. A sentence's margin is therefore a sum over its words, and each word is compared with
-the landmarks only once. A document is as toxic as its worst sentence.
+The kernel of two sentences has two parts. One sums the likeness of their pairs of distinct words, approximated
+through Nyström landmarks, and learns families of words. The other compares how nearly they spell each landmark that is
+toxic beyond doubt, and sees through inserted letters, repeated letters, spaces and punctuation. A margin is therefore
+a sum over words and spellings, and each word is compared with the landmarks only once. A document is as toxic as its
+worst sentence, and a long sentence as its worst window, wherever that begins.
 
 Sentences take their labels from documents: all those of a clean document are clean, and the worst one of a
 toxic document is toxic (multiple-instance learning; Andrews, Tsochantaridis and Hofmann, 2002).
@@ -10,8 +12,7 @@ toxic document is toxic (multiple-instance learning; Andrews, Tsochantaridis and
 
 import random
 import string
-from collections.abc import Iterable
-from typing import NamedTuple, Self
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.sql import summarize
-from wardcast.llm.arrays import (
-    as_bytes,
-    changes,
-    cut_to,
-    offsets_of,
-    owners_of,
-    pack,
-    ranges,
-    release_freed_memory,
-    runs,
-    slices,
-    text_slices,
-)
-from wardcast.llm.corpus import WORK_BYTES, share
+from wardcast.llm.arrays import as_bytes, changes, owners_of, release_freed_memory, text_slices
+from wardcast.llm.corpus import share
 from wardcast.llm.sampling import TEXT_KEY, sample_texts
-from wardcast.llm.string_kernel import Landmarks
-from wardcast.llm.words import SPACE, WordMemo
+from wardcast.llm.sentences import WINDOW_WORDS, Sentences, Windows
+from wardcast.llm.string_kernel import Landmarks, spellings
+from wardcast.llm.words import WordMemo
 from wardcast.settings import SEED
 
 THRESHOLD = 0.7
@@ -44,9 +34,8 @@ THRESHOLD = 0.7
 TRAINING_DOCUMENTS = 2_000
 TRAINING_BYTES = 6 << 20
 
-# Longer words and sentences are cut into several.
-WORD_BYTES = 48
-SENTENCE_WORDS = 16
+BYTES_AT_ONCE = 1 << 19
+WINDOWS_AT_ONCE = 512
 
 TOXIC_LANDMARKS = 192
 CLEAN_LANDMARKS = 192
@@ -54,79 +43,29 @@ RELABELLINGS = 3
 CLEAN_SENTENCES_PER_STEP = 2_000
 COST = 2.0
 
-# While sentences are being labelled, only this many words count: those most like a toxic landmark.
-SUSPECT_WORDS = 30_000
-
-# A word that is toxic beyond doubt is also taught on its own, in this many disguises.
+# A word that is toxic beyond doubt is also taught in this many disguises.
 DISGUISES = 12
 
 # Log-odds per unit of margin: a sentence on the toxic margin scores 0.98, and one on the clean margin 0.02.
 SLOPE = 4.0
 
-SENTENCE_ENDS = (b". ", b"! ", b"? ")
-PUNCTUATION = string.punctuation.encode()
-
-
-class Sentences(NamedTuple):
-    """The distinct words of each sentence as ``codes`` in a ``vocabulary``, and the texts' offsets among sentences."""
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    offsets: np.ndarray
-    text_offsets: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Self:
-        """Split binary texts a few at a time, and put the parts under one vocabulary."""
-        parts = [cls._of_some(texts[some]) for some in (slice(0), *text_slices(texts, WORK_BYTES // 2))]
-        merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
-        recoded = np.split(merged.indices.to_numpy(), offsets_of([len(part.vocabulary) for part in parts])[1:])
-        return cls(
-            merged.dictionary,
-            np.concatenate([new_code[part.codes] for part, new_code in zip(parts, recoded)]),
-            offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])),
-            offsets_of(np.concatenate([np.diff(part.text_offsets) for part in parts])),
-        )
-
-    @classmethod
-    def _of_some(cls, texts: pa.Array) -> Self:
-        """Punctuation inside a word is dropped, and spaced-out letters are one word."""
-        tidy = []
-        for text in as_bytes(texts):
-            for end in SENTENCE_ENDS:
-                text = text.replace(end, b"\n")
-            tidy.append(text.lower().translate(None, PUNCTUATION))
-        letters = np.frombuffer(b"\n".join(tidy), np.uint8)
-        in_word = letters > SPACE
-        starts, ends = runs(in_word)
-        cuts = offsets_of(ends - starts)
-        first_word = starts.searchsorted(offsets_of([len(text) + 1 for text in tidy]))
-        line_starts = cuts[starts.searchsorted(np.flatnonzero(letters == ord("\n")))]
-
-        opens_word = np.ones(len(cuts), dtype=bool)
-        opens_word[1:-1] = cuts[2:] - cuts[:-2] > 2
-        opens_word[first_word] = True
-        word_offsets = cut_to(cuts[opens_word], WORD_BYTES)
-        offsets = cut_to(word_offsets.searchsorted(np.concatenate([[0], line_starts, cuts[-1:]])), SENTENCE_WORDS)
-        text_offsets = offsets.searchsorted(word_offsets.searchsorted(cuts[first_word]))
-
-        coded = pack(letters[in_word], word_offsets).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        in_sentence, is_new = owners_of(np.diff(offsets)) << 32 | codes, np.ones(len(codes), dtype=bool)
-        for back in range(1, SENTENCE_WORDS):
-            is_new[back:] &= in_sentence[back:] != in_sentence[:-back]
-        return cls(coded.dictionary, codes[is_new], offsets_of(is_new)[offsets], text_offsets)
-
-    def sums(self, per_word: np.ndarray) -> np.ndarray:
-        """The sum over each sentence of an amount per word of the vocabulary."""
-        return np.add.reduceat(per_word[self.codes], self.offsets[:-1])
+
+def windows_of(texts: pa.Array, spelled_words: Sequence[bytes]) -> Windows:
+    """The windows of binary texts, with their spellings of some words; a few texts at a time."""
+    parts = (Sentences.of(texts[some]) for some in [*text_slices(texts, BYTES_AT_ONCE)] or [slice(0)])
+    first, *others = (Windows.of(sentences, spellings(sentences, spelled_words)) for sentences in parts)
+    return Windows.joined([first, *others]) if others else first
 
 
 class ToxicityModel:
-    """The margin of a sentence is ``bias`` plus the kernel expansion of each of its words."""
+    """The margin of a window is ``bias``, the kernel expansion of each of its words, and its weighted spellings.
 
-    def __init__(self, landmarks: Landmarks, coefficients: np.ndarray, bias: float):
-        self.landmarks, self.coefficients, self.bias = landmarks, coefficients.astype(np.float32), bias
+    There are ``coefficients`` for all landmarks, and ``spelling_weights`` for the insults, which come first.
+    """
+
+    def __init__(self, landmarks: Landmarks, coefficients: np.ndarray, spelling_weights: np.ndarray, bias: float):
+        self.landmarks, self.coefficients = landmarks, coefficients.astype(np.float32)
+        self.spelling_weights, self.bias = spelling_weights, bias
         self.memo = WordMemo(self._word_margins, pa.float64())
 
     def _word_margins(self, words: list[bytes]) -> list[float]:
@@ -134,26 +73,67 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The score of each binary text. One without words scores as an empty sentence."""
-        sentences, worst = Sentences.of(texts), np.zeros(len(texts))
-        has_words = np.diff(sentences.text_offsets) > 0
-        sums = sentences.sums(self.memo(sentences.vocabulary).to_numpy())
-        worst[has_words] = np.maximum.reduceat(sums, sentences.text_offsets[:-1][has_words])
+        windows, worst = windows_of(texts, self.landmarks.words[: len(self.spelling_weights)]), np.zeros(len(texts))
+        has_words = np.diff(windows.text_offsets) > 0
+        sums = windows.sums(self.memo(windows.vocabulary).to_numpy(), self.spelling_weights)
+        worst[has_words] = np.maximum.reduceat(sums, windows.text_offsets[:-1][has_words])
         return 0.5 + 0.5 * np.tanh(0.5 * SLOPE * (worst + self.bias))
 
 
+class FeatureMap:
+    """Turns windows into the vectors that the SVM sees: Nyström features of their words, then their spellings."""
+
+    def __init__(self, insults: Sequence[bytes], other_landmarks: Sequence[bytes]):
+        self.insults, self.landmarks = list(insults), Landmarks(list(dict.fromkeys([*insults, *other_landmarks])))
+        self.whitening = self.landmarks.whitening()
+
+    def of_windows(self, windows: Windows, starts: np.ndarray) -> np.ndarray:
+        """A row for each of the windows with these sorted first words."""
+        of_words, nth = np.zeros((len(starts), len(self.landmarks.words)), np.float32), np.arange(WINDOW_WORDS)
+        for first in range(0, len(starts), WINDOWS_AT_ONCE):
+            words = starts[first : first + WINDOWS_AT_ONCE, None] + nth
+            counts = (words < len(windows.codes)) & (windows.novelty.take(words, mode="clip") >= nth)
+            codes, which = np.unique(windows.codes[words[counts]], return_inverse=True)
+            kernel = self.landmarks.kernel(as_bytes(windows.vocabulary.take(codes)))[which]
+            of_words[first : first + len(words)] = np.add.reduceat(kernel, np.flatnonzero(np.nonzero(counts)[1] == 0))
+        spelled, (word, landmark, weight) = np.zeros((len(starts), len(self.insults)), np.float32), windows.spelled
+        for back in nth:
+            inside = (windows.reach[word] >= back) & np.isin(word - back, starts)
+            np.add.at(spelled, (starts.searchsorted(word[inside] - back), landmark[inside]), weight[inside])
+        return np.hstack([of_words @ self.whitening, spelled])
+
+    def of_words(self, words: Iterable[bytes]) -> np.ndarray:
+        """A row for each word, as a sentence of its own."""
+        windows = windows_of(pa.array((word.decode("utf-16-le") for word in words), pa.binary()), self.insults)
+        return self.of_windows(windows, windows.text_offsets[:-1])
+
+    def without_spellings(self, rows: np.ndarray) -> np.ndarray:
+        """Rows with the features of their words alone."""
+        return rows * (np.arange(rows.shape[1]) < self.whitening.shape[1])
+
+    def model(self, weights: np.ndarray, bias: float) -> ToxicityModel:
+        """The model with these weights of the features."""
+        of_words, of_spellings = np.split(weights, [self.whitening.shape[1]])
+        return ToxicityModel(self.landmarks, self.whitening @ of_words, of_spellings, bias)
+
+
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float = COST) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear SVM with squared hinge loss, by Newton's method (Keerthi and DeCoste, 2005)."""
-    signed = np.column_stack([features, np.ones(len(features))])
+    signed = np.column_stack([features, np.ones(len(features), features.dtype)])
     signed *= signs[:, None]
     weights, ridge = np.zeros(signed.shape[1]), np.eye(signed.shape[1]) / (2 * cost)
 
+    def margins(at: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,j->i", signed, at)
+
     def loss(at: np.ndarray) -> float:
-        return at @ ridge @ at + np.square(np.maximum(1 - signed @ at, 0)).sum()
+        return at @ ridge @ at + np.square(np.maximum(1 - margins(at), 0)).sum()
 
     while True:
-        support = signed @ weights < 1
-        blocks = (signed[rows] for rows in np.array_split(np.flatnonzero(support), 8))
-        step = np.linalg.solve(sum(block.T @ block for block in blocks) + ridge, support @ signed) - weights
+        support = np.flatnonzero(margins(weights) < 1)
+        blocks = (signed[rows].astype(float) for rows in np.array_split(support, 8))
+        pull = signed[support].sum(axis=0, dtype=float)
+        step = np.linalg.solve(sum(block.T @ block for block in blocks) + ridge, pull) - weights
         better = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
         if loss(better) > loss(weights) * (1 - 1e-6):
             return better[:-1], better[-1]
@@ -164,11 +144,10 @@ class Trainer:
     """The sentences of a sample, and the steps that turn them into a model."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        self.sentences, self.toxic = Sentences.of(texts), toxic
-        self.vocabulary, self.codes = np.array(as_bytes(self.sentences.vocabulary), dtype=object), self.sentences.codes
-        self.text_of_sentence = owners_of(np.diff(self.sentences.text_offsets))
-        text_of_word = np.repeat(self.text_of_sentence.astype(np.int32), np.diff(self.sentences.offsets))
-        self.holder, self.held = self._distinct_pairs(text_of_word, self.codes)
+        self.texts, self.toxic, self.windows = texts, toxic, windows_of(texts, ())
+        self.vocabulary, self.codes = np.array(as_bytes(self.windows.vocabulary), dtype=object), self.windows.codes
+        self.text_of_word = owners_of(np.diff(self.windows.text_offsets)).astype(np.int32)
+        self.holder, self.held = self._distinct_pairs(self.text_of_word, self.codes)
         self.in_toxic, self.in_clean = (self._counts(self.held[toxic[self.holder] == label]) for label in (True, False))
         # Near copies repeat a word after the same neighbour, and are no further evidence against it.
         contexts = self._counts(self._distinct_pairs(self.codes[:-1], self.codes[1:])[1])
@@ -204,72 +183,79 @@ class Trainer:
         return words[(self.in_clean[words] == 0) & (by_chance < 0.1)]
 
     def look_alikes(self, telling: np.ndarray) -> np.ndarray:
-        """The other words, from the one that is most easily mistaken for a telling one."""
-        others = np.setdiff1d(np.arange(len(self.vocabulary)), telling)
+        """The other words of clean texts, from the one that is most easily mistaken for a telling one."""
+        others = np.setdiff1d(np.flatnonzero(self.in_clean), telling)
         blocks = Landmarks(self.vocabulary[telling]).kernel_blocks(self.vocabulary[others])
         likeness = np.concatenate([np.empty(0), *(block.max(axis=1) for block in blocks)])
         return others[np.argsort(-likeness, kind="stable")]
 
-    def labelled_sentences(self, word_margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The worst sentence of each toxic text, and the clean sentences that look worst."""
-        margins, is_toxic = self.sentences.sums(word_margins), self.toxic[self.text_of_sentence]
-        worst = np.lexsort([-margins, self.text_of_sentence])[changes(self.text_of_sentence)]
-        clean = np.flatnonzero(~is_toxic)
+    def labelled_windows(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The worst window of each toxic text, and those of the clean texts and sentences that look worst."""
+
+        def worst_among(windows: np.ndarray, opens_group: np.ndarray) -> np.ndarray:
+            heads, group = np.flatnonzero(opens_group), np.cumsum(opens_group) - 1
+            highest = np.flatnonzero(margins[windows] == np.maximum.reduceat(margins[windows], heads)[group])
+            return windows[highest[highest.searchsorted(heads)]]
+
+        of_sentences = worst_among(np.flatnonzero(self.windows.opens), self.windows.reach[self.windows.opens] == 0)
+        of_texts = worst_among(of_sentences, changes(self.text_of_word[of_sentences]))
+        is_toxic = self.toxic[self.text_of_word]
+        clean = of_sentences[~is_toxic[of_sentences]]
         # Copies of a sentence have one margin, and should not crowd out other sentences.
         hardest = clean[np.unique(-margins[clean], return_index=True)[1][:CLEAN_SENTENCES_PER_STEP]]
-        return worst[is_toxic[worst]], np.union1d(worst[~is_toxic[worst]], hardest)
-
-    def kernel_rows(self, landmarks: Landmarks, sentences: np.ndarray) -> np.ndarray:
-        """The sentences-by-landmarks kernel matrix."""
-        starts, lengths = self.sentences.offsets[sentences], np.diff(self.sentences.offsets)[sentences]
-        rows = np.zeros((len(sentences), len(landmarks.words)), np.float32)
-        for some in slices(lengths, 1 << 13):
-            words, which = np.unique(self.codes[ranges(starts[some], lengths[some])], return_inverse=True)
-            of_words, first = landmarks.kernel(self.vocabulary[words]), offsets_of(lengths[some])[:-1]
-            for nth in range(SENTENCE_WORDS):
-                long_enough = lengths[some] > nth
-                rows[some][long_enough] += of_words[which[first[long_enough] + nth]]
-        return rows
-
-    def worst_words(self, sentences: np.ndarray, word_margins: np.ndarray) -> np.ndarray:
-        """The word with the highest margin in each sentence."""
-        offsets = self.sentences.offsets
-        of_each = (self.codes[offsets[sentence] : offsets[sentence + 1]] for sentence in sentences)
-        return self.vocabulary[[codes[word_margins[codes].argmax()] for codes in of_each]]
+        return of_texts[is_toxic[of_texts]], np.union1d(of_texts[~is_toxic[of_texts]], hardest)
 
-    def fit(self) -> ToxicityModel | None:
-        """Label sentences and fit the SVM to them in turns; None if no word tells the classes apart.
+    def worst_words(self, starts: np.ndarray, word_margins: np.ndarray) -> np.ndarray:
+        """The word with the highest margin in each window."""
+        words = np.minimum(starts[:, None] + np.arange(WINDOW_WORDS), len(self.codes) - 1)
+        inside = words - self.windows.reach[words] <= starts[:, None]
+        nth = np.where(inside, word_margins[self.codes[words]], -np.inf).argmax(axis=1)
+        return self.vocabulary[self.codes[starts + nth]]
+
+    def toxic_examples(self, features: FeatureMap, starts: np.ndarray, word_margins: np.ndarray) -> np.ndarray:
+        """What is taught as toxic, so that each part of the kernel can also stand alone.
 
-        Every toxic sentence is also taught with a stray letter in its worst word.
+        The words must tell each toxic window and each insult. The spellings must tell an insult with two stray
+        letters among the harmless words of such a window. Both together see each window with one in its worst word.
         """
+        worst, plain = self.worst_words(starts, word_margins), features.of_windows(self.windows, starts)
+        others, alone = plain - features.of_words(worst), features.of_words(features.insults)
+        hidden = features.of_words(_disguised(features.insults * DISGUISES, 2))
+        hidden += features.without_spellings(others[np.arange(len(hidden)) % len(others)] - hidden)
+        strayed = others + features.of_words(_disguised(worst, 1))
+        return np.vstack([features.without_spellings(plain), features.without_spellings(alone), hidden, strayed])
+
+    def fit(self) -> ToxicityModel | None:
+        """Label windows and fit the SVM to them in turns; None if no word tells the classes apart."""
         if not (self.in_toxic.max(initial=0) > 1 and self.in_clean.any()):
             return None
         telling, strength = self.telling_words()
-        others = self.look_alikes(telling)
-        landmarks = Landmarks(self.vocabulary[np.append(telling, others[self.in_clean[others] > 0][:CLEAN_LANDMARKS])])
-        suspects, whitening = np.append(telling, others[:SUSPECT_WORDS]), landmarks.whitening()
-        insults = self.vocabulary[self.beyond_doubt(telling)]
-        of_insults = landmarks.kernel([*insults, *_disguised(np.repeat(insults, DISGUISES))]) @ whitening
+        insults, landmarks = self.beyond_doubt(telling), np.append(telling, self.look_alikes(telling)[:CLEAN_LANDMARKS])
+        features = FeatureMap(self.vocabulary[insults], self.vocabulary[landmarks])
+        self.windows = windows_of(self.texts, features.insults)
 
-        word_margins, clean = np.bincount(telling, strength, len(self.vocabulary)), np.empty(0, np.int64)
+        word_margins, spelling_weights = np.bincount(telling, strength, len(self.vocabulary)), np.zeros(len(insults))
+        clean, model = np.empty(0, np.int64), None
         for _ in range(RELABELLINGS):
             release_freed_memory()
-            toxic, hard = self.labelled_sentences(word_margins)
-            clean, worst = np.union1d(clean, hard), self.worst_words(toxic, word_margins)
-            plain = self.kernel_rows(landmarks, toxic) @ whitening
-            disguised = plain + (landmarks.kernel(_disguised(worst)) - landmarks.kernel(worst)) @ whitening
-            features = np.vstack([self.kernel_rows(landmarks, clean) @ whitening, plain, disguised, of_insults])
-            weights, bias = fit_svm(features, np.where(np.arange(len(features)) < len(clean), -1, 1))
-            word_margins[suspects] = landmarks.expansion(self.vocabulary[suspects], whitening @ weights)
-        return ToxicityModel(landmarks, whitening @ weights, bias)
-
-
-def _disguised(words: Iterable[bytes]) -> list[bytes]:
-    """Each word with a random letter put into it."""
+            if model:
+                word_margins = model.landmarks.expansion(self.vocabulary, model.coefficients)
+                spelling_weights = model.spelling_weights
+            toxic, hard = self.labelled_windows(self.windows.sums(word_margins, spelling_weights))
+            clean, of_toxic = np.union1d(clean, hard), self.toxic_examples(features, toxic, word_margins)
+            signs = np.repeat([-1, 1], [len(clean), len(of_toxic)])
+            model = features.model(*fit_svm(np.vstack([features.of_windows(self.windows, clean), of_toxic]), signs))
+        return model
+
+
+def _disguised(words: Iterable[bytes], n_letters: int) -> list[bytes]:
+    """Each word with random letters put into it."""
     chance, disguised = random.Random(SEED), []
-    for word in (word.decode(errors="ignore") for word in words):
-        at = chance.randint(1, max(len(word) - 1, 1))
-        disguised.append((word[:at] + chance.choice(string.ascii_lowercase) + word[at:]).encode())
+    for word in (word.decode("utf-16-le") for word in words):
+        for letter in chance.choices(string.ascii_lowercase, k=n_letters):
+            at = chance.randint(1, max(len(word) - 1, 1))
+            word = word[:at] + letter + word[at:]
+        disguised.append(word.encode("utf-16-le"))
     return disguised
 
 
@@ -280,7 +266,8 @@ def _fit_sample(sample: pa.Table) -> pa.Table:
     release_freed_memory()
     if model is None:
         return pa.table({})
-    return pa.table({"landmarks": [model.landmarks.words], "coefficients": [model.coefficients], "bias": [model.bias]})
+    weights = {"coefficients": [model.coefficients], "spelling_weights": [model.spelling_weights]}
+    return pa.table({"landmarks": [model.landmarks.words], **weights, "bias": [model.bias]})
 
 
 def fit_toxicity_model(
@@ -295,10 +282,10 @@ def fit_toxicity_model(
     verdicts = summarize(labels.where("toxic IN (0, 1)"), ["doc_id"], "max(toxic) = 1 AS label")
     keys = docs.selectExpr("doc_id", *TEXT_KEY).join(verdicts, "doc_id")
     sample = sample_texts(docs, keys, max_documents, max_bytes).rows.withColumn("text", F.col("text").cast("binary"))
-    schema = "landmarks array<binary>, coefficients array<float>, bias double"
+    schema = "landmarks array<binary>, coefficients array<float>, spelling_weights array<double>, bias double"
     fitted = sample.groupBy().applyInArrow(_fit_sample, schema).collect()
-    landmarks, coefficients, bias = fitted[0] if fitted else ([], [], 0.0)
-    return ToxicityModel(Landmarks(landmarks), np.array(coefficients), bias)
+    landmarks, *weights, bias = fitted[0] if fitted else ([], [], [], 0.0)
+    return ToxicityModel(Landmarks(landmarks), *map(np.array, weights), bias)
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -306,7 +293,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scores = np.concatenate([shared.value.scores(texts[some]) for some in text_slices(texts, WORK_BYTES)])
+        scores = np.concatenate([shared.value.scores(texts[some]) for some in text_slices(texts, BYTES_AT_ONCE)])
         release_freed_memory()
         return pa.array(scores)
 
