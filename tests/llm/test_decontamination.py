@@ -56,6 +56,13 @@ def test_documents_go_from_a_twentieth_of_their_words(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(1,), (2,), (261,)]
 
 
+def test_a_passage_is_found_at_the_end_of_a_text_above_the_shard_size(spark):
+    passage = " ".join(f"w{n}" for n in range(20))
+    docs = documents(spark, [(1, f"{prose(random.Random(3), 900_000)} {passage}")])
+    found = benchmark_overlap(docs, items(spark, [(7, passage)]))
+    assert rows_of(found) == [(1, 900_020, 20, [(7, 20, 900_000, 0)], False)]
+
+
 def test_empty_tables(spark):
     assert rows_of(benchmark_overlap(documents(spark, [(1, "a b")]), items(spark, []))) == [(1, 2, 0, [], False)]
     assert benchmark_overlap(documents(spark, []), items(spark, [(1, "a")])).count() == 0

@@ -56,5 +56,12 @@ def test_words_encoded_in_runs_keep_their_ids_even_beside_the_marker(text):
     assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2]
 
 
+def test_a_text_above_the_work_size_is_packed_whole(spark):
+    encoder, part = production_encoder(), f"{prose(random.Random(2), 1_000)} "
+    ids = encoder.tokenizer.encode(part, add_special_tokens=False).ids * 1_000 + [2]
+    pieces = pack_documents(documents(spark, [(1, part * 1_000)]), encoder).orderBy("start").collect()
+    assert b"".join(piece.ids for piece in pieces) == np.array(ids, "<u4").tobytes()
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert assemble_sequences(pack_documents(documents(spark, []), production_encoder())).count() == 0

@@ -42,7 +42,7 @@ def same_columns_throughout(monkeypatch):
 @pytest.mark.usefixtures("same_columns_throughout")
 def test_every_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     chance = random.Random(15)
-    clean = {n: prose(chance, 80) for n in range(60)}
+    clean = {n: prose(chance, 80) for n in range(60)} | {60: prose(chance, 800_000)}
     toxic = {100 + n: f"{prose(chance, 40)} dunderhead {prose(chance, 40)}" for n in range(30)}
     question = prose(chance, 20)
     rows = [(n, f"{text}\n{FOOTER}" if n < 6 else text) for n, text in clean.items()] + list(toxic.items())

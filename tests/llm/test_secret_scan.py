@@ -4,7 +4,7 @@ import random
 import re
 
 from tests.llm.texts import documents, in_order, odd_rows, runs_python
-from wardcast.llm.secret_scan import DETECTORS, scan_secrets
+from wardcast.llm.secret_scan import DETECTORS, SCOPE_BREAK, scan_secrets
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 OPAQUE = "madeUpForTheTest/0123456789+notARealOne0"
@@ -62,6 +62,39 @@ def test_weak_parts_count_only_with_their_complement(spark, no_broadcast):
         assert [(span.kind, text[span.start : span.end]) for span in row.spans] == cases[text]
 
 
+def all_spans(text, reach):
+    """Every strong match, and every weak one that some other match completes."""
+    parts = [
+        (match.start(), order, match.end(), detector, len(match[detector.group]) >= detector.min_length)
+        for order, detector in enumerate(DETECTORS)
+        for match in re.finditer(detector.pattern, text, re.ASCII)
+    ]
+    taken = [range(start, end) for start, _, end, detector, whole in parts if detector.strong and whole]
+    breaks = [match.start() for match in re.finditer(SCOPE_BREAK.pattern, text)]
+    spans = [
+        (detector.kind if whole else f"short_{detector.kind}", start, end, strong, detector.role == "secret")
+        for start, _, end, detector, whole in sorted(parts)
+        if (strong := detector.strong and whole) or not any(start in own for own in taken)
+    ]
+    for kind, start, end, strong, is_secret in spans:
+        if strong or any(
+            other_is_secret != is_secret
+            and 0 <= max(other_start - end, start - other_end) <= reach
+            and not any(min(start, other_start) < at <= max(start, other_start) for at in breaks)
+            for _, other_start, other_end, _, other_is_secret in spans
+        ):
+            yield start, kind, end, strong
+
+
+def test_linking_equals_a_comparison_of_all_parts(spark):
+    chance = random.Random(6)
+    parts = [ACCESS, OPAQUE, "user=ann", "password=abc", "token=abcdefgh", "db://b.invalid", "192.0.2.7", "a@b.invalid"]
+    bits = parts + [" ", " ", ", ", "\n", "\n\n", "\n[s]\n", " filler " * 3] * 2
+    texts = ["".join(chance.choices(bits, k=30)) for _ in range(300)]
+    found = sorted(scan_secrets(documents(spark, enumerate(texts)), reach=25).collect())
+    assert [list(map(tuple, row.spans)) for row in found] == [list(all_spans(text, 25)) for text in texts]
+
+
 def test_every_match_holds_the_cue_of_its_detector():
     chance = random.Random(5)
     bits = ["token", "=", ": ", " ", "\n", "ann", "@", "mail.invalid", "7", "MadeUpForTheTest", OPAQUE]
