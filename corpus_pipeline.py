@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of the source tables.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, whatever further ones they have and whatever those are
+called. Every stage takes an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,32 +15,52 @@ from wardcast.llm.packing import pack_documents
 from wardcast.llm.queries import production_encoder, production_toxicity_model, with_checksums
 from wardcast.llm.simhash import drop_near_duplicates
 from wardcast.llm.toxicity import drop_toxic
-from wardcast.sources.scratch import materialize
+from wardcast.sources.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the ``labels`` table rejects."""
+    """Drop the documents that a model fitted on the ``labels`` table rejects.
+
+    A text of any length is judged whole, and a null or empty one stays. Repeated rows share their fate. Without
+    labels of both kinds, every document stays.
+    """
     return drop_toxic(docs, production_toxicity_model(docs, sf_dir))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut boilerplate lines out of the texts, and bring ``n_chars`` up to date."""
+    """Cut boilerplate lines out of the texts, and bring ``n_chars`` up to date.
+
+    Every row stays, also a repeated one, and a null or empty text is not changed. A text may have any number of
+    lines. Of the documents that share a line, the one with the largest id keeps it.
+    """
     kept = dedup_lines(docs, with_counts=False)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: one row with the smallest id.
+
+    A text of any length is fingerprinted whole. Null, empty and blank texts are one group, and of repeated rows
+    one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold too much text of the ``benchmark`` table."""
+    """Drop the documents that hold too much text of the ``benchmark`` table.
+
+    A text of any length is searched whole, and a null or empty one stays. Repeated rows share their fate. An empty
+    benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into the pieces of fixed-length sequences."""
+    """Tokenize the documents and cut them into the pieces of fixed-length sequences.
+
+    A null or empty text is just the end id, and a long one spans many sequences. Every row is packed, also a
+    repeated one or one with a null id.
+    """
     return with_checksums(pack_documents(docs, production_encoder()))
 
 
@@ -53,9 +74,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the one before wrote, as Parquet, to the shared folder."""
+    """Apply the stages to ``documents``. Each reads what the one before wrote, as Parquet, to the shared folder.
+
+    That table is removed once the next is written, so there are never more than two copies of the corpus.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(before)
     return last(spark, docs, sf_dir)
