@@ -122,10 +122,12 @@ class Windows(NamedTuple):
 
         Amounts are rounded to multiples of 2^-30, so that no sum depends on the other texts of a batch.
         """
-        at, steps = self.spelled.word, np.zeros(len(self.codes) + 1)
-        of_words = np.arange(len(self.codes)), self.novelty, per_word[self.codes]
-        of_spellings = at, self.reach[at], per_landmark[self.spelled.landmark] * self.spelled.weight
-        for word, back, amount in (of_words, of_spellings):
-            amount = np.rint(amount * 2.0**30)
-            steps += np.bincount(word - back, amount, len(steps)) - np.bincount(word + 1, amount, len(steps))
-        return np.where(self.opens, steps.cumsum()[:-1] / 2.0**30, -np.inf)
+        (word, landmark, weight), steps = self.spelled, np.zeros(len(self.codes) + 1)
+        of_words, of_spellings = np.rint(per_word * 2**30)[self.codes], np.rint(per_landmark[landmark] * weight * 2**30)
+        steps[1:] -= of_words
+        np.add.at(steps, np.arange(len(of_words), dtype=np.int32) - self.novelty, of_words)
+        np.subtract.at(steps, word + 1, of_spellings)
+        np.add.at(steps, word - self.reach[word], of_spellings)
+        sums = np.divide(steps.cumsum(out=steps), 2**30, out=steps)[:-1]
+        sums[~self.opens] = -np.inf
+        return sums

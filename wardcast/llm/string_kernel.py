@@ -80,40 +80,50 @@ def _middles(words: Sequence[bytes], alphabet: np.ndarray) -> dict[int, Middles]
     return found
 
 
+class _Speller:
+    """Follows words through some sentences, letter by letter. A stretch is a column of its first and last letter."""
+
+    def __init__(self, sentences: Sentences):
+        self.letters, self.costs, self._places = sentences.letters, sentences.gap_costs, {}
+        edges = {"first": sentences.word_offsets[:-1], "last": sentences.word_offsets[1:] - 1}
+        self._edges = {role: (at, self.letters[at]) for role, at in edges.items()}
+
+    def places(self, letter: int, role: str | None) -> np.ndarray:
+        """Where a letter stands: anywhere, or as the 'first' or 'last' of a word."""
+        if (letter, role) not in self._places:
+            at, letters = self._edges.get(role, (None, self.letters))
+            self._places[letter, role] = at[letters == letter] if role else np.flatnonzero(letters == letter)
+        return self._places[letter, role]
+
+    def gap_costs(self, stretches: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """What stretches cost beyond the letters that they spell."""
+        return self.costs[stretches[1]] - self.costs[stretches[0]] - np.count_nonzero(np.diff(spelled))
+
+    def extended(self, stretches: np.ndarray, spelled: np.ndarray, role: str | None = None) -> np.ndarray:
+        """The stretches carried on to the last letter of ``spelled``, but for those whose weight has run out."""
+        following = self.places(spelled[-1], role)
+        nth = following.searchsorted(stretches[1], "right")
+        longer = np.stack([stretches[0, nth < len(following)], following[nth[nth < len(following)]]])
+        return longer.compress(self.gap_costs(longer, spelled) < len(SPELLING_WEIGHTS), axis=1)
+
+
 def spellings(sentences: Sentences, landmarks: Sequence[bytes]) -> Spelled:
     """From each start of a word, the shortest stretch that holds a landmark's letters in order and ends a word.
 
-    Landmarks with the same beginning share its search.
+    Landmarks with the same beginning share its search. One of a single letter has no spellings.
     """
-    letters, costs = sentences.letters, sentences.gap_costs
-    starts, ends = sentences.word_offsets[:-1], sentences.word_offsets[1:]
-    among = {"first": (starts, letters[starts]), "last": (ends - 1, letters[ends - 1])}
-    places, begun, found = {}, {}, [(np.empty(0, np.int64),) * 3]
-
-    def places_of(letter: int, role: str | None) -> np.ndarray:
-        if (letter, role) not in places:
-            at, own = among.get(role, (None, letters))
-            places[letter, role] = at[own == letter] if role else np.flatnonzero(own == letter)
-        return places[letter, role]
-
-    def followed(word: np.ndarray, role: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, last letter and cost of each stretch that spells this much of a landmark and can still weigh."""
-        if len(word) == 1:
-            return (start := places_of(word[0], "first")), start, np.zeros_like(start)
-        if (beginning := word[:-1].tobytes()) not in begun:
-            begun[beginning] = followed(word[:-1], None)[:2]
-        (start, at), following = begun[beginning], places_of(word[-1], role)
-        at = following.searchsorted(at, "right")
-        start, at = start[at < len(following)], following[at[at < len(following)]]
-        cost = costs[at] - costs[start] - np.count_nonzero(np.diff(word))
-        return tuple(column[cost < len(SPELLING_WEIGHTS)] for column in (start, at, cost))
-
+    speller, begun, found = _Speller(sentences), {}, [np.empty((3, 0), np.int64)]
     for word, number in sorted((word, number) for number, word in enumerate(landmarks) if len(word) > 2):
-        begun = {beginning: stretches for beginning, stretches in begun.items() if word.startswith(beginning)}
-        start, end, cost = followed(np.frombuffer(word, np.uint16), "last")
-        in_one_text = np.equal(*sentences.text_offsets.searchsorted([start, end], "right"))
-        found.append((start[in_one_text], np.full(in_one_text.sum(), number), cost[in_one_text]))
-    start, number, cost = map(np.concatenate, zip(*found))
+        letters, begun = np.frombuffer(word, np.uint16), {part: begun[part] for part in begun if word.startswith(part)}
+        stretches = np.tile(speller.places(letters[0], "first"), (2, 1))
+        for beginning in (letters[:length] for length in range(2, len(letters))):
+            if beginning.tobytes() not in begun:
+                begun[beginning.tobytes()] = speller.extended(stretches, beginning)
+            stretches = begun[beginning.tobytes()]
+        stretches = speller.extended(stretches, letters, "last")
+        stretches = stretches[:, np.equal(*sentences.text_offsets.searchsorted(stretches, "right"))]
+        found.append([stretches[0], np.full_like(stretches[0], number), speller.gap_costs(stretches, letters)])
+    start, number, cost = np.hstack(found)
     return Spelled(sentences.reading_starts.searchsorted(start, "right") - 1, number, SPELLING_WEIGHTS[cost])
 
 
