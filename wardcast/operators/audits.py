@@ -39,11 +39,9 @@ def offending_rows(violations: DataFrame) -> list[dict]:
     return [row.asDict() for row in violations.orderBy(*violations.columns).take(SAMPLE_ROWS)]
 
 
-def outermost_readings(readings: DataFrame, key: str) -> DataFrame:
-    """Each key's first and last chart time. If these pass the window check all do, so only they need a join."""
-    require_columns(readings.columns, (key, "charttime"), "the extract")
-    ends = summarize(readings, [key], "array_distinct(array(min(charttime), max(charttime))) AS ends")
-    return ends.selectExpr(key, "explode_outer(ends) AS charttime")
+def _starts(cohort: DataFrame, key: str) -> DataFrame:
+    require_columns(cohort.columns, (key, "intime"), "the cohort")
+    return summarize(cohort, [key], "min(intime) AS intime", "min(intime) < max(intime) AS is_ambiguous")
 
 
 def place_readings(
@@ -54,12 +52,22 @@ def place_readings(
     The faults are 'unmapped' (no cohort stay), 'ambiguous' (several starts), 'before' and 'after'.
     """
     require_columns(readings.columns, (key, "charttime"), "the extract")
-    require_columns(cohort.columns, (key, "intime"), "the cohort")
-    starts = summarize(cohort, [key], "min(intime) AS intime", "min(intime) < max(intime) AS is_ambiguous")
     # Spark splits the partition of a hot key only in a join to a stored table, not to an aggregate.
-    placed = readings.select(key, "charttime").join(materialize(starts), key, "left").selectExpr(
-        "*", f"IF(is_ambiguous, NULL, {hours_between('intime', 'charttime')}) AS offset_hours"
-    )
+    return _placed(readings.select(key, "charttime"), materialize(_starts(cohort, key)), key, hours, slack)
+
+
+def place_outermost_readings(
+    readings: DataFrame, cohort: DataFrame, key: str, hours: int, slack: float = SLACK_HOURS
+) -> DataFrame:
+    """``place_readings`` for each key's first and last chart time. If these pass all do, and no key of them is hot."""
+    require_columns(readings.columns, (key, "charttime"), "the extract")
+    ends = summarize(readings, [key], "array_distinct(array(min(charttime), max(charttime))) AS ends")
+    return _placed(ends.selectExpr(key, "explode_outer(ends) AS charttime"), _starts(cohort, key), key, hours, slack)
+
+
+def _placed(times: DataFrame, starts: DataFrame, key: str, hours: int, slack: float) -> DataFrame:
+    offset = f"IF(is_ambiguous, NULL, {hours_between('intime', 'charttime')}) AS offset_hours"
+    placed = times.join(starts, key, "left").selectExpr("*", offset)
     return placed.selectExpr(
         "* EXCEPT (is_ambiguous)",
         f"""CASE
@@ -91,7 +99,7 @@ def reading_violation_sample(placed: DataFrame, key: str) -> DataFrame:
 
 def require_reading_window(readings: DataFrame, cohort: DataFrame, hours: int) -> None:
     """Raise if a reading belongs to no cohort stay or lies outside its stay's first ``hours``."""
-    placed = place_readings(outermost_readings(readings, "stay_id"), cohort, "stay_id", hours, slack=0.0)
+    placed = place_outermost_readings(readings, cohort, "stay_id", hours, slack=0.0)
     if offenders := offending_rows(placed.where("fault IS NOT NULL")):
         raise LeakageError(f"readings lie outside the cohort or its first {hours} hours, such as {offenders}")
 
