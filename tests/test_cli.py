@@ -5,7 +5,7 @@ import shutil
 import duckdb
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 from wardcast.cli import build_parser, main
 from wardcast.models.forest import Forest
 from wardcast.plans.extraction import window_record
@@ -32,6 +32,13 @@ def test_stages_take_their_windows_from_the_arguments(ward_folder, store):
     assert main([*run, "--stages", "featurization"]) == 1
 
 
+def test_a_cohort_that_began_empty_is_refreshed(ward_folder, store, tmp_path):
+    load = ["refresh", "--source", ward_folder, "--output", store.folder]
+    assert main(load) == 1
+    assert main([*load, "--first", "--stays", write_tables(tmp_path / "none")]) == main(load) == 0
+    assert_same_rows(store.below("cohort_tables").read("cohort"), run_sql(features_sql.FIRST_STAY_COHORT, ward_folder))
+
+
 def test_a_stream_catches_up_and_stops(spark, ward_folder, store):
     assert main(["stream", "triage", "--source", ward_folder, "--output", store.folder]) == 0
     quarantined = triaged_readings(spark, store.path("triage"), "implausible").read()

@@ -88,7 +88,8 @@ def test_a_load_under_other_rules_is_refused(ward, stays, loaded):
 def test_stored_features_meet_their_labels_without_a_shuffle(spark, ward, store, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(buckets, "KEYS_PER_BUCKET", 2)
     Run(ward, store).execute(["extraction", "featurization", "labelling"])
-    assert store.stamp("horizon_labels")["buckets"] == store.stamp("feature_matrix_raw")["buckets"] == ["stay_id", 4]
+    for name in ("horizon_labels", "feature_matrix_raw"):
+        assert store.stamp(name)["bucketed_by"] == ["stay_id", 4]
     copy = StageStore(spark, str(shutil.copytree(store.folder, tmp_path / "a copy")))
     for tables in (store, copy):
         (joined,) = read_training_sets(tables, [24]).values()

@@ -17,7 +17,7 @@ from wardcast.errors import WardcastError
 from wardcast.models.boosting import Boosted
 from wardcast.models.search import GRIDS, SearchSpace
 from wardcast.operators.calibration import CALIBRATION_METHODS
-from wardcast.plans import deployment, export
+from wardcast.plans import deployment, export, refresh
 from wardcast.plans.dashboard import first_screen
 from wardcast.plans.leakage import MODES, run_audit
 from wardcast.plans.run import STAGES, Run
@@ -81,6 +81,11 @@ def _resume(study: Study, store: StageStore, _: argparse.Namespace) -> None:
     Run(study, store).resume_data_stages().show()
 
 
+def _refresh(study: Study, store: StageStore, options: argparse.Namespace) -> None:
+    stays = replace(study.sources, location=options.stays or study.sources.location).read("icustays")
+    (refresh.load_cohort if options.first else refresh.refresh_cohort)(store, stays, study)
+
+
 def _audit(study: Study, store: StageStore, options: argparse.Namespace) -> None:
     run_audit(store, options.mode, study.windows).require_pass()
 
@@ -152,6 +157,9 @@ def build_parser() -> argparse.ArgumentParser:
     score.add_argument("--since", type=datetime.fromisoformat, required=True)
 
     command("resume", _resume, "finish the data stages after a stop")
+    load = command("refresh", _refresh, "take a load of stays into the stored cohort, features and labels")
+    load.add_argument("--stays", help="where the load's icustays table lies, if not among the other sources")
+    load.add_argument("--first", action="store_true", help="begin the stored tables with this load")
     audit = command("audit", _audit, "check stored stage tables for leakage")
     audit.add_argument("--mode", choices=MODES, default="all")
     command("load-csv", _load_csv, "land CSV downloads as typed source tables", with_windows=False)
