@@ -183,7 +183,8 @@ def fit_language_model(
 
     references = sample.rows.selectExpr("label", "text_hash", "CAST(lower(text) || ' ' AS BINARY) AS text")
     by_language = references.repartition(max(len(sample.population), 1), "label").groupBy("label")
-    built = sorted(by_language.applyInArrow(build, "label string, n_bytes bigint, moves binary, cell_type string").collect())
+    schema = "label string, n_bytes bigint, moves binary, cell_type string"
+    built = sorted(by_language.applyInArrow(build, schema).collect())
     total = sum(sample.population.values())
     return LanguageModel(
         [row.label for row in built],
