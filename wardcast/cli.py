@@ -57,7 +57,8 @@ def _run(study: Study, store: StageStore, options: argparse.Namespace) -> None:
     space = SearchSpace(grids, options.candidates, options.folds, options.seed)
     design = Design(options.test_share, options.calibration_folds, options.explanation_sample, options.seed)
     horizon_model = Boosted(n_trees=options.horizon_trees, seed=options.seed)
-    run = Run(study, store, options.target, space, options.calibration, horizon_model, design, max_fits=options.max_fits)
+    modelling = options.target, space, options.calibration, horizon_model, design
+    run = Run(study, store, *modelling, max_fits=options.max_fits)
     if options.display_secret_file:
         run = replace(run, display_secret=options.display_secret_file.read_text().strip())
     run.execute(options.stages)
