@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import documents, in_order, odd_rows, prose
+from wardcast.llm import relays
 from wardcast.llm.arrays import offsets_of
 from wardcast.llm.prefix_free import sorted_windows
 from wardcast.llm.substring_dedup import Sizes, dedup_substrings
@@ -50,7 +51,7 @@ def brute_force(rows, window=50):
         yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, removed) if not gone)
 
 
-@pytest.mark.parametrize("sizes", [Sizes(), Sizes(3000, 500, 300, 6)])
+@pytest.mark.parametrize("sizes", [Sizes(), Sizes(3000, 500, 300, 6), Sizes(3000, 2000, 3000, 6, fan_in=7)])
 def test_exactly_the_repeated_bytes_go(spark, sizes, no_broadcast):
     chance = random.Random(10)
     source = prose(chance, 600)
@@ -68,6 +69,31 @@ def test_exactly_the_repeated_bytes_go(spark, sizes, no_broadcast):
     assert in_order(found) == in_order(brute_force(rows))
 
 
+def test_a_passage_in_every_block_fills_no_group(spark, monkeypatch):
+    chance, first_step, largest = random.Random(11), relays.first_step, []
+    footer = prose(chance, 30)
+    rows = [(n, f"{prose(chance, 12)} {footer}") for n in chance.sample(range(400), 400)]
+
+    def measured_step(requests, route):
+        groups = first_step(requests, route)
+        largest.append(groups.count().selectExpr("max(count)").first()[0])
+        return groups
+
+    monkeypatch.setattr(relays, "first_step", measured_step)
+    one_text = max(len(text.encode()) for _, text in rows)
+    result = dedup_substrings(documents(spark, rows), sizes=Sizes(one_text, crowded_from=100, fan_in=20)).collect()
+    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in result]
+    assert in_order(found) == in_order(brute_force(rows))
+    assert len(largest) == 4 and max(largest) <= 2 * 20
+
+
+@pytest.mark.parametrize("n_senders", [0, 1, 4096, 4097, 50_000_000])
+def test_a_sender_writes_a_bounded_number_of_messages_at_any_size(n_senders):
+    route = relays.Route.between(n_senders, max(n_senders, 1), 4096)
+    envelopes, _ = route.envelopes(0, 0, np.linspace(0, route.n_parts - 1, 200_000).astype(np.int64))
+    assert len(envelopes["range"]) <= route.fan_in <= 4096 and route.span * route.fan_in >= n_senders
+
+
 def test_tables_without_a_window(spark):
     assert dedup_substrings(documents(spark, [])).count() == 0
     assert [tuple(row) for row in dedup_substrings(documents(spark, [(1, None)])).collect()] == [(1, 0, [], b"")]

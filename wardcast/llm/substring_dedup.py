@@ -10,15 +10,16 @@ Equal windows hold the same closing trigger, so the corpus order can be built in
 5. The answers return to their blocks, which cut the covered bytes out.
 
 Hashes only route; bytes decide. A block sends each distinct passage once, and the phrases of a very
-frequent trigger are sent window by window to the shard of the whole window. So however often a text
-repeats, its shard gets at most one copy from each block.
+frequent trigger are sent window by window to the shard of the whole window. On the way, relays reduce the
+copies of a passage to the one with the smallest id. So however often a text repeats, and however many blocks
+there are, no group gets much more than ``Sizes.fan_in`` copies of it.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,6 @@ from pyspark.sql import DataFrame
 from wardcast.functions.sql import summarize
 from wardcast.llm.arrays import (
     as_bytes,
-    changes,
     flatten,
     lists,
     offsets_of,
@@ -42,6 +42,7 @@ from wardcast.llm.arrays import (
 )
 from wardcast.llm.corpus import ID_AND_BYTES, WORK_BYTES
 from wardcast.llm.prefix_free import SHORTEST_WINDOW, parse, sorted_windows, substring_hashes, trigger_length
+from wardcast.llm.relays import REPLY, REQUEST, Route, ask, reply
 from wardcast.llm.suffix_arrays import first_equal, substring_ranks
 from wardcast.session import cores
 from wardcast.sources.scratch import materialize
@@ -49,8 +50,7 @@ from wardcast.sources.scratch import materialize
 WINDOW_BYTES = 50
 
 UNIQUE, REPEATED, CROWDED = range(3)
-ADDRESS = "block bigint, section bigint, part bigint"
-IN_ORDER = "array_sort(collect_list(struct(section, part, answers)))"
+IN_ORDER = "array_sort(collect_list(struct(section, range, answers)))"
 
 
 class Sizes(NamedTuple):
@@ -60,6 +60,7 @@ class Sizes(NamedTuple):
     triggers_per_bucket: int = 1 << 20
     passages_per_shard: int = 1 << 17
     crowded_from: int = 1 << 13
+    fan_in: int = 1 << 12
 
 
 class Layout(NamedTuple):
@@ -131,7 +132,7 @@ class Block:
     """One stored row of documents in order of their ids, with the answers that have been joined to it."""
 
     def __init__(self, row: pa.StructScalar, layout: Layout):
-        self.row, self.layout, self.doc_ids = row, layout, row["doc_ids"].values
+        self.row, self.layout, self.number, self.doc_ids = row, layout, row["block"].as_py(), row["doc_ids"].values
         self.data = np.frombuffer(zstandard.decompress(row["texts"].as_buffer()), np.uint8)
         self.offsets = offsets_of(row["lengths"].values.to_numpy())
 
@@ -143,12 +144,6 @@ class Block:
             end = min(start + size + self.layout.window - 1, offsets[-1])
             yield start, Section(self.data[start:end], offsets.clip(start, end) - start, doc_ids, self.layout)
 
-    def addresses(self, section: int, parts: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """One address for each run of sorted bucket or shard numbers, and the offsets of those runs."""
-        heads = np.flatnonzero(changes(parts))
-        origin = {"block": np.full(len(heads), self.row["block"].as_py()), "section": np.full(len(heads), section)}
-        return {**origin, "part": parts[heads]}, np.append(heads, len(parts))
-
     def answers(self, column: str, section: int) -> np.ndarray:
         """One byte for each thing that a section sent, in the order of sending."""
         replies = self.row[column].values
@@ -177,61 +172,136 @@ def _store_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _send_triggers(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, layout):
-        for start, section in block.sections():
-            keys, counts = np.unique(section.trigger_keys(), return_counts=True)
-            address, offsets = block.addresses(start, keys >> 32)
-            hashes, counts = lists(keys.astype(np.int32), offsets), lists(counts.astype(np.int32), offsets)
-            yield pa.record_batch({**address, "hashes": hashes, "counts": counts})
+class TriggerCounts(NamedTuple):
+    """Asks how frequent each trigger key is in the whole corpus."""
 
+    crowded_from: int
 
-def _reply(requests: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    addresses = requests.select(["block", "section", "part"])
-    return addresses.append_column("answers", pack(answers.astype(np.uint8), offsets))
+    request_schema = f"{REQUEST}, hashes array<int>, counts array<int>"
+    reply_schema = f"{REPLY}, n_passages bigint"
 
+    def send(self, layout: Layout, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The requests of stored blocks."""
+        for block in _blocks(batches, layout):
+            for start, section in block.sections():
+                yield self._requests(*np.unique(section.trigger_keys(), return_counts=True), block.number, start, route)
 
-def _count_triggers(crowded_from: int, bucket: pa.Table) -> pa.Table:
-    (hashes, offsets), (counts, _) = flatten(bucket["hashes"]), flatten(bucket["counts"])
-    trigger = np.unique(hashes, return_inverse=True)[1]
-    total = np.bincount(trigger, counts)[trigger]
-    frequency = np.select([total == 1, total < crowded_from], [UNIQUE, REPEATED], CROWDED)
-    n_passages = np.add.reduceat(counts * (total > 1), offsets[:-1], dtype=np.int64)
-    return _reply(bucket, frequency, offsets).append_column("n_passages", pa.array(n_passages))
+    def answer(self, requests: pa.Table) -> pa.Table:
+        """As in ``Questions``."""
+        _, totals, places = self._summed(requests)
+        frequencies = np.select([totals == 1, totals < self.crowded_from], [UNIQUE, REPEATED], CROWDED)
+        return self._replies(requests, frequencies[places])
 
+    def merge(self, requests: pa.Table, sender: int, section: int, route: Route) -> pa.RecordBatch:
+        """As in ``Questions``. A count stops at the largest 32-bit number, which is crowded anyway."""
+        keys, totals, _ = self._summed(requests)
+        return self._requests(keys, np.minimum(totals, np.iinfo(np.int32).max), sender, section, route)
 
-def _send_passages(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    compressor = zstandard.ZstdCompressor()
-    for block in _blocks(batches, layout):
-        for start, section in block.sections():
-            sent = section.passages(block.answers("frequencies", start))
-            address, offsets = block.addresses(start, sent.shard)
-            lengths = sent.n_windows + layout.window - 1
-            texts = (section.data[ranges(sent.starts[a:b], lengths[a:b])] for a, b in pairwise(offsets))
-            contents = {
-                "doc_ids": lists(section.owners(sent.starts), offsets),
-                "lengths": lists(lengths.astype(np.int16), offsets),
-                "texts": pa.array(map(compressor.compress, texts), pa.binary()),
-            }
-            yield pa.record_batch(address | contents)
+    def pass_back(self, requests: pa.Table, answers: np.ndarray) -> pa.Table:
+        """As in ``Questions``."""
+        return self._replies(requests, answers[self._summed(requests)[2]])
 
+    @staticmethod
+    def _summed(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted, distinct keys, their total counts, and the place among them of each key that was asked."""
+        buckets, hashes, counts = (flatten(requests[name])[0] for name in ("parts", "hashes", "counts"))
+        keys, places = np.unique(buckets.astype(np.int64) << 32 | hashes.view(np.uint32), return_inverse=True)
+        return keys, np.bincount(places, counts), places
 
-def _judge_shard(window: int, shard: pa.Table) -> pa.Table:
-    """Answer for each window of each passage whether it also starts in a document with a smaller id."""
-    data = np.frombuffer(b"".join(map(zstandard.decompress, as_bytes(shard["texts"].combine_chunks()))), np.uint8)
-    (doc_ids, rows), (lengths, _) = flatten(shard["doc_ids"]), flatten(shard["lengths"])
-    offsets, n_windows = offsets_of(lengths), lengths - window + 1
-    ranks = substring_ranks(data, offsets[:-1], offsets[1:])
-    _, kept, passage = np.unique(ranks, return_index=True, return_inverse=True)
-    first_owner = doc_ids[kept]
-    np.minimum.at(first_owner, passage, doc_ids)
+    @staticmethod
+    def _requests(keys: np.ndarray, counts: np.ndarray, sender: int, section: int, route: Route) -> pa.RecordBatch:
+        envelopes, offsets = route.envelopes(sender, section, keys >> 32)
+        hashes, counts = lists(keys.astype(np.int32), offsets), lists(counts.astype(np.int32), offsets)
+        return pa.record_batch({**envelopes, "hashes": hashes, "counts": counts})
 
-    data, offsets = data[ranges(offsets[kept], lengths[kept])], offsets_of(lengths[kept])
-    starts, opens_group = sorted_windows(data, offsets, window)
-    earliest = np.repeat(first_owner, lengths[kept])
-    earliest[starts] = np.minimum.reduceat(earliest[starts], np.flatnonzero(opens_group))[np.cumsum(opens_group) - 1]
-    verdicts = earliest[ranges(offsets[passage], n_windows)] < np.repeat(doc_ids, n_windows)
-    return _reply(shard, verdicts, offsets_of(n_windows)[rows])
+    @staticmethod
+    def _replies(requests: pa.Table, frequencies: np.ndarray) -> pa.Table:
+        counts, offsets = flatten(requests["counts"])
+        n_passages = np.add.reduceat(counts * (frequencies != UNIQUE), offsets[:-1], dtype=np.int64)
+        return reply(requests, frequencies, offsets).append_column("n_passages", pa.array(n_passages))
+
+
+class Excerpts(NamedTuple):
+    """Passages as stretches of ``data``, each with its shard and the id of the document that it was taken from."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    shards: np.ndarray
+    doc_ids: np.ndarray
+
+    @classmethod
+    def received(cls, requests: pa.Table) -> Self:
+        """All passages of some requests, in order."""
+        data = b"".join(map(zstandard.decompress, as_bytes(requests["texts"].combine_chunks())))
+        lengths, shards, doc_ids = (flatten(requests[name])[0] for name in ("lengths", "parts", "doc_ids"))
+        return cls(np.frombuffer(data, np.uint8), offsets_of(lengths)[:-1], lengths, shards, doc_ids)
+
+    def distinct(self) -> tuple[Self, np.ndarray]:
+        """Each passage once with its smallest id, in order of shard and bytes; and the place there of every one."""
+        ranks = substring_ranks(self.data, self.starts, self.starts + self.lengths)
+        _, kept, places = np.unique(self.shards.astype(np.int64) << 32 | ranks, return_index=True, return_inverse=True)
+        merged = Excerpts(self.data, *(column[kept] for column in self[1:]))
+        np.minimum.at(merged.doc_ids, places, self.doc_ids)
+        return merged, places
+
+    def requests(self, sender: int, section: int, route: Route) -> pa.RecordBatch:
+        """Passages in order of shard as compressed messages."""
+        (envelopes, offsets), compressor = route.envelopes(sender, section, self.shards), zstandard.ZstdCompressor()
+        texts = (self.data[ranges(self.starts[a:b], self.lengths[a:b])] for a, b in pairwise(offsets))
+        contents = {
+            "doc_ids": lists(self.doc_ids, offsets),
+            "lengths": lists(self.lengths.astype(np.int16), offsets),
+            "texts": pa.array(map(compressor.compress, texts), pa.binary()),
+        }
+        return pa.record_batch(envelopes | contents)
+
+
+class EarlierWindows(NamedTuple):
+    """Asks for each window of each passage whether it also starts in a document with a smaller id."""
+
+    window: int
+
+    request_schema = f"{REQUEST}, doc_ids array<bigint>, lengths array<smallint>, texts binary"
+    reply_schema = REPLY
+
+    def send(self, layout: Layout, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The requests of stored blocks that know the frequencies of their triggers."""
+        for block in _blocks(batches, layout):
+            for start, section in block.sections():
+                sent = section.passages(block.answers("frequencies", start))
+                lengths, doc_ids = sent.n_windows + self.window - 1, section.owners(sent.starts)
+                excerpts = Excerpts(section.data, sent.starts, lengths, sent.shard, doc_ids)
+                yield excerpts.requests(block.number, start, route)
+
+    def answer(self, requests: pa.Table) -> pa.Table:
+        """As in ``Questions``. Equal windows are neighbours in the suffix order of a shard's distinct passages."""
+        merged, places = (asked := Excerpts.received(requests)).distinct()
+        data, offsets = merged.data[ranges(merged.starts, merged.lengths)], offsets_of(merged.lengths)
+        starts, opens_group = sorted_windows(data, offsets, self.window)
+        earliest, heads = np.repeat(merged.doc_ids, merged.lengths), np.flatnonzero(opens_group)
+        earliest[starts] = np.minimum.reduceat(earliest[starts], heads)[np.cumsum(opens_group) - 1]
+        n_windows = self._n_windows(asked)
+        verdicts = earliest[ranges(offsets[places], n_windows)] < np.repeat(asked.doc_ids, n_windows)
+        return self._replies(requests, verdicts, n_windows)
+
+    def merge(self, requests: pa.Table, sender: int, section: int, route: Route) -> pa.RecordBatch:
+        """As in ``Questions``."""
+        return Excerpts.received(requests).distinct()[0].requests(sender, section, route)
+
+    def pass_back(self, requests: pa.Table, answers: np.ndarray) -> pa.Table:
+        """As in ``Questions``. A copy shares the verdicts of the one that was sent on, unless that one is earlier."""
+        merged, places = (asked := Excerpts.received(requests)).distinct()
+        n_windows, first_answer = self._n_windows(asked), offsets_of(self._n_windows(merged))
+        is_later = np.repeat(merged.doc_ids[places] < asked.doc_ids, n_windows)
+        return self._replies(requests, answers[ranges(first_answer[places], n_windows)] | is_later, n_windows)
+
+    def _n_windows(self, passages: Excerpts) -> np.ndarray:
+        return passages.lengths - self.window + 1
+
+    @staticmethod
+    def _replies(requests: pa.Table, verdicts: np.ndarray, n_windows: np.ndarray) -> pa.Table:
+        return reply(requests, verdicts, offsets_of(n_windows)[flatten(requests["lengths"])[1]])
 
 
 def _cut_blocks(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,27 +344,21 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW_BYTES, sizes: Sizes =
 
     stored = "block bigint, n_bytes bigint, doc_ids array<bigint>, lengths array<bigint>, texts binary"
     blocks = materialize(docs.selectExpr(*ID_AND_BYTES).mapInArrow(partial(_store_blocks, sizes.block_bytes), stored))
-    n_triggers = blocks.selectExpr(f"sum(n_bytes) * 2 / {window - trigger_length(window)}").first()[0]
+    n_bytes, n_sections = blocks.selectExpr("sum(n_bytes)", f"sum(ceil(n_bytes / {sizes.block_bytes}))").first()
+    n_triggers = (n_bytes or 0) * 2 / (window - trigger_length(window))
     layout = Layout(window, sizes, parts_for(n_triggers, sizes.triggers_per_bucket))
 
-    counted = (
-        blocks.mapInArrow(partial(_send_triggers, layout), f"{ADDRESS}, hashes array<int>, counts array<int>")
-        .groupBy("part")
-        .applyInArrow(
-            lambda bucket: _count_triggers(sizes.crowded_from, bucket), f"{ADDRESS}, answers binary, n_passages bigint"
-        )
-    )
+    def replies(senders: DataFrame, questions: TriggerCounts | EarlierWindows, n_parts: int) -> DataFrame:
+        route = Route.between(n_sections or 0, n_parts, sizes.fan_in)
+        requests = senders.mapInArrow(partial(questions.send, layout, route), questions.request_schema)
+        return ask(requests, route, questions).withColumnRenamed("sender", "block")
+
+    counted = replies(blocks, TriggerCounts(sizes.crowded_from), layout.buckets)
     frequencies = materialize(summarize(counted, ["block"], f"{IN_ORDER} AS frequencies", "sum(n_passages) AS sent"))
     n_passages = frequencies.selectExpr("sum(sent)").first()[0]
     layout = layout._replace(shards=parts_for(n_passages, sizes.passages_per_shard))
 
     informed = blocks.join(frequencies.drop("sent"), "block", "left")
-    passages = f"{ADDRESS}, doc_ids array<bigint>, lengths array<smallint>, texts binary"
-    judged = (
-        informed.mapInArrow(partial(_send_passages, layout), passages)
-        .groupBy("part")
-        .applyInArrow(lambda shard: _judge_shard(window, shard), f"{ADDRESS}, answers binary")
-    )
+    verdicts = summarize(replies(informed, EarlierWindows(window), layout.shards), ["block"], f"{IN_ORDER} AS verdicts")
     result = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
-    verdicts = summarize(judged, ["block"], f"{IN_ORDER} AS verdicts")
     return informed.join(verdicts, "block", "left").mapInArrow(partial(_cut_blocks, layout), result)
