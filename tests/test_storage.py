@@ -213,3 +213,27 @@ def test_upserts_survive_compaction_repeats_and_failed_loads(spark, tmp_path):
     found = table.lookup(spark.range(5, 6))
     buckets_read = {Path(file).parent.name for file in found.inputFiles() if tmp_path.name in file}
     assert rows_of(found) == [(5, 2)] and len(buckets_read) == 1
+
+
+def test_buckets_multiply_as_a_table_grows_so_that_a_lookup_stays_small(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "note": "string"}, ["id"], bucket_bytes=60_000)
+    expected, n_buckets = {}, []
+    for load, keys in enumerate([range(100), range(50, 9_000), range(3), range(8_000, 22_000)]):
+        changes = spark.range(keys.start, keys.stop).selectExpr("id", f"sha2(concat(id, '-{load}'), 256) AS note")
+        earlier, before = table.read(), len(expected)
+        table.upsert(changes, str(load))
+        expected |= dict(changes.collect())
+        n_buckets.append(table.layout().n_buckets)
+        found = table.lookup(spark.range(70, 71))
+        read = [Path(file.removeprefix("file://")) for file in found.inputFiles() if tmp_path.name in file]
+        assert rows_of(found) == [(70, expected[70])] and sum(file.stat().st_size for file in read) < 70_000
+        assert earlier.count() == before
+    assert n_buckets[0] < n_buckets[1] == n_buckets[2] < n_buckets[3]
+    assert rows_of(table.read()) == sorted(expected.items()) and all(map(table.has_load, "0123"))
+
+
+def test_an_index_is_written_again_only_for_other_rows(spark, tmp_path):
+    first, moved_null = [(1, 5, None), (2, 6, 7)], [(1, None, 5), (2, 6, 7)]
+    for rows, n_superseded in [(first, 0), (first[::-1], 0), (moved_null, 1), (first, 2), (first[:1], 3)]:
+        index = KeyedTable.index_of(frame(spark, "id bigint, a bigint, b bigint", rows), str(tmp_path), "id")
+        assert rows_of(index.read()) == sorted(rows) and len(index.superseded_folders()) == n_superseded

@@ -1,6 +1,7 @@
 """Streams end where the batch jobs do, whatever the order of arrival, the batch sizes and the restarts."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_same_rows, at, data_folder, rows_of, run_sql
 from tests.ward import DOPAMINE, PULSE
-from wardcast.errors import ForeignCheckpoint
+from wardcast.errors import ChangedRules, ForeignCheckpoint
 from wardcast.plans.study import Study
 from wardcast.queries import features_sql, labels_sql, streams_sql
+from wardcast.settings import RiskBands, Windows
 from wardcast.sources.incremental import BUCKET, AppendTable
 from wardcast.sources.schemas import SCHEMAS
 from wardcast.sources.scratch import shared_folder
@@ -67,6 +69,8 @@ def test_a_job_that_dies_after_its_first_write_loses_and_repeats_nothing(spark,
     result = start(Study.at(spark, str(inbox)), output, pace).drained()
 
     assert_same_rows(result, run_sql(expected, origin))
+    for index in ("cohort_by_stay", "cohort_by_admission", "demographics", "stays"):
+        assert len(list(Path(output).glob(f"{index}/0*"))) <= 1
     for verdict in ("accepted", "implausible") if job == "triage" else ():
         written = triaged_readings(spark, output, verdict).read().groupBy("feature_name").count()
         assert rows_of(written) == rows_of(result.where(f"verdict = '{verdict}'"), "feature_name", "n_rows")
@@ -98,6 +102,20 @@ def test_a_new_checkpoint_over_filled_tables_is_refused(spark, ward, tmp_path):
         start_alert_counts(ward.sources, str(tmp_path / "second"))
 
 
+@pytest.mark.parametrize("job", ["stats", "labels"])
+def test_a_restart_with_another_window_is_refused(ward, tmp_path, job):
+    start, _ = JOBS[job]
+    start(ward, str(tmp_path)).drained()
+    with pytest.raises(ChangedRules, match="observation_hours|windows"):
+        start(replace(ward, windows=Windows(observation_hours=4)), str(tmp_path))
+
+
+def test_a_restart_with_other_risk_bands_is_refused(ward, tmp_path):
+    start_alert_counts(ward.sources, str(tmp_path)).drained()
+    with pytest.raises(ChangedRules, match="bands"):
+        start_alert_counts(ward.sources, str(tmp_path), bands=RiskBands(high=0.9))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_batch_of_one_stay_touches_one_bucket_of_each_table(spark, hospital_folder, tmp_path, monkeypatch):
     deliver_part(hospital_folder, tmp_path, 0, 1)

@@ -51,3 +51,7 @@ class StageFailed(WardcastError):
     def __init__(self, stage: str, reason: BaseException):
         super().__init__(f"stage '{stage}' failed: {reason}")
         self.stage = stage
+
+
+class ChangedRules(WardcastError):
+    """A stream was started again under other windows, signals or thresholds than its tables were filled with."""

@@ -42,6 +42,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def write_record(spark: SparkSession, location: str, record: dict) -> None:
     """Write ``record`` as one JSON file."""
     system, path = _resolve(spark, location)

@@ -6,22 +6,25 @@ A table has one writer at a time, who never needs to read its whole history.
 """
 
 import hashlib
+import math
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.functions.sql import summarize
 from wardcast.session import shuffle_partitions
 from wardcast.sources import files
 from wardcast.sources.schemas import Schema, conform, ddl
-from wardcast.sources.scratch import materialize, new_folder
+from wardcast.sources.scratch import materialize
 from wardcast.sources.tables import small_table
 
 MAX_LAYERS = 16
+BUCKET_BYTES = 64 << 20
 BUCKET = "key_bucket"
 
 
@@ -60,39 +63,94 @@ class AppendTable:
         rows.write.parquet(files.child(self.folder, folder))
         return {}
 
+    def _new_folder(self) -> str:
+        return f"{len(self._loads):09d}-{uuid.uuid4().hex[:12]}"
+
     def _commit(self, rows: DataFrame, load_id: str) -> None:
-        number = len(self._loads)
-        folder = f"{number:09d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder()
         details = self._store(rows, folder)
-        files.write_record(self.spark, self._claim(load_id), {"number": number})
+        files.write_record(self.spark, self._claim(load_id), {"number": len(self._loads)})
         self._loads.append({"load_id": load_id, "folder": folder, **details})
 
 
+class Layout(NamedTuple):
+    """Where the rows of a keyed table lie at one moment.
+
+    ``layers`` has, from the oldest folder on, the buckets in which each still counts, and ``bucket_sizes`` the mean
+    bytes of a bucket there. ``copy_of`` is the fingerprint of the rows that the table is an unchanged copy of.
+    """
+
+    n_buckets: int
+    layers: Mapping[str, Sequence[int]] = {}
+    bucket_sizes: Mapping[str, float] = {}
+    copy_of: str | None = None
+
+    @property
+    def n_bytes(self) -> float:
+        """What reading all buckets costs, replaced rows included."""
+        return sum(len(held) * self.bucket_sizes.get(folder, 0) for folder, held in self.layers.items())
+
+    def without(self, buckets: Collection[int]) -> Self:
+        """What still counts once these buckets have been written again."""
+        left = {folder: [bucket for bucket in held if bucket not in buckets] for folder, held in self.layers.items()}
+        sizes = {folder: size for folder, size in self.bucket_sizes.items() if left[folder]}
+        return Layout(self.n_buckets, {folder: held for folder, held in left.items() if held}, sizes)
+
+    def with_layer(self, folder: str, buckets: Sequence[int], n_bytes: int) -> Self:
+        """This layout under one more folder, unless that is empty."""
+        if not buckets:
+            return self
+        sizes = {**self.bucket_sizes, folder: n_bytes / len(buckets)}
+        return self._replace(layers={**self.layers, folder: buckets}, bucket_sizes=sizes)
+
+
+def _fingerprint(rows: DataFrame, key: Sequence[str]) -> str:
+    """A name that changes with any value, column or key, but not with the order of the rows."""
+    # A hash skips nulls, so their places are hashed too.
+    row_hash = F.xxhash64("*", *(rows[at].isNull() for at in range(len(rows.columns))))
+    totals = rows.select(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
+    return hashlib.sha256(repr([rows.dtypes, list(key), *map(str, totals)]).encode()).hexdigest()
+
+
 class KeyedTable(AppendTable):
     """A table with one row per key, in which later loads replace and insert rows.
 
-    Rows lie in hash buckets of the key's first column, as many as the session had shuffle partitions at the
-    first load. A load adds a layer to the buckets that it touches, and a lookup reads only the buckets of its
-    keys. A bucket that has ``max_layers`` is written out again with the next load.
+    Rows lie in hash buckets of the key's first column. A load adds a layer to the buckets that it touches, and a
+    lookup reads only the buckets of its keys. A bucket that has ``max_layers`` is written out again with the next load.
+
+    A table starts with a bucket per shuffle partition. Once these hold more than ``bucket_bytes`` on average, it is
+    dealt into buckets of half that size. So a key costs the same to look up however large the table gets, and all
+    rewriting adds up to a few times its size.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: Schema, key: Sequence[str], max_layers: int = MAX_LAYERS
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: Schema,
+        key: Sequence[str],
+        max_layers: int = MAX_LAYERS,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         super().__init__(spark, folder, schema)
-        self.key, self.max_layers = list(key), max_layers
+        self.key, self.max_layers, self.bucket_bytes = list(key), max_layers, bucket_bytes
 
     @classmethod
-    def index_of(cls, rows: DataFrame, *key: str) -> Self:
-        """A copy of ``rows`` for this run only, in which a few keys can be looked up without reading the rest."""
-        index = cls(rows.sparkSession, new_folder(rows.sparkSession, "index"), dict(rows.dtypes), key)
-        index.upsert(rows, "all")
-        files.remove_at_exit(index.spark, index.folder)
+    def index_of(cls, rows: DataFrame, folder: str, *key: str) -> Self:
+        """A copy of ``rows`` in ``folder``, in which a few keys can be looked up without reading the rest.
+
+        If an earlier run left a copy of the same rows there, nothing is written. Any other is superseded.
+        """
+        index, fingerprint = cls(rows.sparkSession, folder, dict(rows.dtypes), key), _fingerprint(rows, key)
+        if (stored := index.layout()).copy_of != fingerprint:
+            index._replace(rows, Layout(stored.n_buckets, copy_of=fingerprint))
+        index._grow()
         return index
 
     def upsert(self, changes: DataFrame, load_id: str) -> None:
         """Store ``changes``, which hold each non-null key once, unless this load was stored before."""
         self.append(changes, load_id)
+        self._grow()
 
     def accumulate(self, arrived: DataFrame, aggregates: Sequence[str], load_id: str) -> None:
         """Like ``upsert``, but combine each row with the stored one of its key. ``arrived`` is read several times."""
@@ -100,36 +158,37 @@ class KeyedTable(AppendTable):
             stored = self.lookup(arrived).join(arrived, self.key, "left_semi")
             self.upsert(summarize(arrived.unionByName(stored), self.key, *aggregates), load_id)
 
+    def layout(self) -> Layout:
+        """The current layout. A reader takes it once, and is then not affected by loads that commit meanwhile."""
+        record = self._loads.last() or {"n_buckets": shuffle_partitions(self.spark)}
+        return Layout(**{field: record[field] for field in Layout._fields if field in record})
+
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        return self._overlay(self._layers(range(self._state()["n_buckets"])))
+        layout = self.layout()
+        return self._overlay(self._layers(layout, range(layout.n_buckets)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The latest rows whose first key column has a value that ``wanted`` has in its column of that name."""
-        if not self._state()["layers"]:
+        if not (layout := self.layout()).layers:
             return self._scan([])
         values = materialize(wanted.select(self.key[0]).distinct())
-        buckets = {bucket for (bucket,) in values.selectExpr(self._bucket()).distinct().collect()}
-        matching = [layer.join(values, self.key[0], "left_semi") for layer in self._layers(buckets)]
-        return self._overlay(matching)
+        buckets = {bucket for (bucket,) in values.selectExpr(self._bucket(layout)).distinct().collect()}
+        return self._overlay([layer.join(values, self.key[0], "left_semi") for layer in self._layers(layout, buckets)])
 
     def superseded_folders(self) -> list[str]:
         """The folders all of whose buckets have been written again, for the site's retention job to expire."""
-        live = self._state()["layers"]
-        return [files.child(self.folder, load["folder"]) for load in self._loads if load["folder"] not in live]
+        loads = list(self._loads)
+        return [files.child(self.folder, load["folder"]) for load in loads if load["folder"] not in loads[-1]["layers"]]
 
-    def _state(self) -> dict:
-        """``n_buckets``, and ``layers``: from the oldest folder on, the buckets in which it still counts."""
-        return self._loads.last() or {"n_buckets": shuffle_partitions(self.spark), "layers": {}}
-
-    def _bucket(self) -> str:
+    def _bucket(self, layout: Layout) -> str:
         first = self.key[0]
-        return f"pmod(xxhash64(CAST({first} AS {self.schema[first]})), {self._state()['n_buckets']}) AS {BUCKET}"
+        return f"pmod(xxhash64(CAST({first} AS {self.schema[first]})), {layout.n_buckets}) AS {BUCKET}"
 
-    def _layers(self, buckets: Collection[int]) -> list[DataFrame]:
+    def _layers(self, layout: Layout, buckets: Collection[int]) -> list[DataFrame]:
         wanted = (
             [f"{folder}/{BUCKET}={bucket}" for bucket in held if bucket in buckets]
-            for folder, held in self._state()["layers"].items()
+            for folder, held in layout.layers.items()
         )
         return [self._scan(folders) for folders in wanted if folders]
 
@@ -141,13 +200,27 @@ class KeyedTable(AppendTable):
         newest_first = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _layer DESC) AS _age"
         return stacked.selectExpr("*", newest_first).where("_age = 1").select(*self.schema)
 
+    def _write_layer(self, rows: DataFrame, folder: str, below: Layout) -> Layout:
+        location = files.child(self.folder, folder)
+        rows.selectExpr("*", self._bucket(below)).hint("rebalance", BUCKET).write.parquet(location, partitionBy=BUCKET)
+        written = (name.partition("=") for name in files.names_in(self.spark, location))
+        buckets = sorted(int(bucket) for column, _, bucket in written if column == BUCKET)
+        return below.with_layer(folder, buckets, files.bytes_in(self.spark, location))
+
     def _store(self, rows: DataFrame, folder: str) -> dict:
-        state, location = self._state(), files.child(self.folder, folder)
-        depths = Counter(bucket for held in state["layers"].values() for bucket in held)
+        layout = self.layout()
+        depths = Counter(bucket for held in layout.layers.values() for bucket in held)
         full = {bucket for bucket, depth in depths.items() if depth >= self.max_layers}
-        bucketed = self._overlay([*self._layers(full), rows]).selectExpr("*", self._bucket())
-        bucketed.hint("rebalance", BUCKET).write.parquet(location, partitionBy=BUCKET)
-        layers = {name: sorted(set(held) - full) for name, held in state["layers"].items()}
-        written = (name.partition("=") for name in files.names_in(self.spark, location))
-        layers[folder] = sorted(int(bucket) for column, _, bucket in written if column == BUCKET)
-        return {"n_buckets": state["n_buckets"], "layers": {name: held for name, held in layers.items() if held}}
+        merged = self._overlay([*self._layers(layout, full), rows])
+        return self._write_layer(merged, folder, layout.without(full))._asdict()
+
+    def _replace(self, rows: DataFrame, empty: Layout) -> None:
+        """Make ``rows`` the whole table, in one commit."""
+        folder = self._new_folder()
+        self._loads.append({"folder": folder, **self._write_layer(rows, folder, empty)._asdict()})
+
+    def _grow(self) -> None:
+        layout = self.layout()
+        if layout.n_bytes > layout.n_buckets * self.bucket_bytes:
+            n_buckets = math.ceil(2 * layout.n_bytes / self.bucket_bytes)
+            self._replace(self.read(), Layout(n_buckets, copy_of=layout.copy_of))

@@ -8,7 +8,7 @@ from wardcast.sources.files import child
 from wardcast.sources.incremental import KeyedTable
 from wardcast.sources.schemas import TIME
 from wardcast.sources.scratch import materialize
-from wardcast.streaming.live import LiveTable, Pace, deliver
+from wardcast.streaming.live import LiveTable, Pace, deliver, keep_rules
 
 LABEL_KEY = ("stay_id", "horizon_hours")
 FIRSTS = [f"first_{name}" for name in TREATMENTS]
@@ -20,7 +20,8 @@ def start_horizon_labels(study: Study, folder: str, pace: Pace = Pace()) -> Live
     Each stay's earliest treatment times are kept, so a late row with an earlier start wins.
     """
     spark, windows = study.sources.spark, study.windows
-    stays = KeyedTable.index_of(with_deathtime(study.cohort, study.admissions), "stay_id")
+    keep_rules(spark, folder, windows=windows, patterns=study.patterns)
+    stays = KeyedTable.index_of(with_deathtime(study.cohort, study.admissions), child(folder, "stays"), "stay_id")
     untreated = stays.read().selectExpr("*", *(f"CAST(NULL AS {TIME}) AS {name}" for name in FIRSTS))
     initial = label_stays(untreated, windows)
     labels = KeyedTable(spark, child(folder, "labels"), dict(initial.dtypes), LABEL_KEY)

@@ -1,17 +1,18 @@
 """What all streaming jobs share: their pace, their checkpoint and exactly-once delivery of each batch."""
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.errors import ForeignCheckpoint
+from wardcast.errors import ChangedRules, ForeignCheckpoint
 from wardcast.session import cores
 from wardcast.sources.files import child, read_record, write_record
 from wardcast.sources.scratch import cached, short_lived_scratch
 
-CHECKPOINT, OWNER_RECORD = "_checkpoint", "_stream.json"
+CHECKPOINT, OWNER_RECORD, RULES_RECORD = "_checkpoint", "_stream.json", "_rules.json"
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,18 @@ class LiveTable:
         return self.read()
 
 
+def keep_rules(spark: SparkSession, folder: str, **rules: object) -> None:
+    """Record the settings that a job's tables depend on; raises if an earlier start recorded other ones.
+
+    Input that was taken up is never read again, so going on would mix the results of two sets of rules.
+    """
+    location, wanted = child(folder, RULES_RECORD), json.loads(json.dumps(rules, default=asdict))
+    if (recorded := read_record(spark, location)) is None:
+        write_record(spark, location, wanted)
+    elif changed := sorted(name for name in wanted | recorded if wanted.get(name) != recorded.get(name)):
+        raise ChangedRules(f"the tables in {folder} were filled with other {', '.join(changed)}; start in a new folder")
+
+
 def deliver(changes: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
     """Call ``apply`` with each batch of new or changed rows, and with a load id for the tables it writes.
 

@@ -11,12 +11,17 @@ from wardcast.sources.files import child
 from wardcast.sources.incremental import AppendTable, KeyedTable
 from wardcast.sources.schemas import required_schema
 from wardcast.sources.scratch import cached, materialize
-from wardcast.streaming.live import LiveTable, Pace, deliver
+from wardcast.streaming.live import LiveTable, Pace, deliver, keep_rules
 
 VERDICT_KEY = ("feature_name", "verdict")
 TRIAGE_TABLES = {"accepted": "accepted", "implausible": "quarantine"}
 
 
+def reading_rules(study: Study) -> dict:
+    """What decides whether a reading counts, for ``keep_rules``."""
+    return {"observation_hours": study.windows.observation_hours, "signals": sorted(study.signals)}
+
+
 def triaged_readings(spark: SparkSession, folder: str, verdict: str) -> AppendTable:
     """The table in which triage keeps the 'accepted' or the 'implausible' readings."""
     schema = {**required_schema("chartevents"), "feature_name": "string"}
@@ -26,9 +31,10 @@ def triaged_readings(spark: SparkSession, folder: str, verdict: str) -> AppendTa
 def start_triage(study: Study, folder: str, pace: Pace = Pace()) -> LiveTable:
     """Pass on usable early bedside readings, quarantine impossible ones, and count every verdict."""
     spark = study.sources.spark
+    keep_rules(spark, folder, **reading_rules(study))
     kept = {verdict: triaged_readings(spark, folder, verdict) for verdict in TRIAGE_TABLES}
     tallies = AppendTable(spark, child(folder, "tallies"), {**dict.fromkeys(VERDICT_KEY, "string"), "n_rows": "bigint"})
-    cohort = KeyedTable.index_of(study.cohort, "stay_id")
+    cohort = KeyedTable.index_of(study.cohort, child(folder, "cohort_by_stay"), "stay_id")
 
     def sort_out(batch: DataFrame, load_id: str) -> None:
         stays = materialize(cohort.lookup(batch))
@@ -49,8 +55,8 @@ class LiveTotals:
         self.table = KeyedTable(spark, child(folder, "signal_totals"), TOTALS_SCHEMA, SIGNAL_KEY)
         self._by_stay, self._by_admission = run_concurrently(
             spark,
-            lambda: KeyedTable.index_of(cohort, "stay_id"),
-            lambda: KeyedTable.index_of(cohort, "hadm_id", "stay_id"),
+            lambda: KeyedTable.index_of(cohort, child(folder, "cohort_by_stay"), "stay_id"),
+            lambda: KeyedTable.index_of(cohort, child(folder, "cohort_by_admission"), "hadm_id", "stay_id"),
         )
 
     def stream(self, pace: Pace) -> DataFrame:
@@ -76,6 +82,7 @@ class LiveTotals:
 
 def start_signal_stats(study: Study, folder: str, pace: Pace = Pace()) -> LiveTable:
     """Keep each stay's statistics of the observation window current."""
+    keep_rules(study.sources.spark, folder, **reading_rules(study))
     totals = LiveTotals(study, folder)
     query = deliver(totals.stream(pace), folder, pace, totals.add)
     return LiveTable(query, lambda: readings.stats_from_totals(totals.table.read()))

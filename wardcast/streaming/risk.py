@@ -14,8 +14,8 @@ from wardcast.settings import RiskBands
 from wardcast.sources.files import child
 from wardcast.sources.incremental import KeyedTable
 from wardcast.sources.tables import SourceTables
-from wardcast.streaming.live import LiveTable, Pace, deliver
-from wardcast.streaming.readings import LiveTotals
+from wardcast.streaming.live import LiveTable, Pace, deliver, keep_rules
+from wardcast.streaming.readings import LiveTotals, reading_rules
 
 RISK_LIST_SCHEMA = {"stay_id": "bigint", "n_readings": "bigint", "probability": "double", "risk_category": "string"}
 DAILY_KEY = ("score_date", "model_name", "horizon_hours")
@@ -30,7 +30,9 @@ def _with_reading_count(matrix: DataFrame, signals: Sequence[Signal]) -> DataFra
 def start_risk_scores(study: Study, folder: str, pace: Pace = Pace(), bands: RiskBands = RiskBands()) -> LiveTable:
     """Keep a risk list current with the stored boosted model. A batch rescores only the stays that it touches."""
     spark, model = study.sources.spark, study.boosted_model.on_used_features()
-    demographics, totals = KeyedTable.index_of(study.demographics, "stay_id"), LiveTotals(study, folder)
+    keep_rules(spark, folder, bands=bands, **reading_rules(study))
+    demographics = KeyedTable.index_of(study.demographics, child(folder, "demographics"), "stay_id")
+    totals = LiveTotals(study, folder)
     risk_list = KeyedTable(spark, child(folder, "risk_list"), RISK_LIST_SCHEMA, ["stay_id"])
 
     def rescore(batch: DataFrame, load_id: str) -> None:
@@ -47,6 +49,7 @@ def start_alert_counts(
     sources: SourceTables, folder: str, pace: Pace = Pace(), bands: RiskBands = RiskBands()
 ) -> LiveTable:
     """Keep daily counts of logged scores by risk band current. A late score counts on its own date."""
+    keep_rules(sources.spark, folder, bands=bands)
     dated = sources.stream("risk_scores", pace.files_per_batch).selectExpr("*", "CAST(scored_at AS DATE) AS score_date")
     counts = band_counts(dated, DAILY_KEY, bands)
     table = KeyedTable(sources.spark, child(folder, "daily_counts"), dict(counts.dtypes), DAILY_KEY)
