@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
-from wardcast.operators.joins import join_by_key
+from wardcast.operators.joins import hot_key_slices, join_by_key, slices_of
 from wardcast.operators.ordering import edges_below, exact_medians, random_order, running_totals, value_order, with_rank
 from wardcast.sources.sizes import fits_broadcast
 
@@ -29,6 +29,15 @@ def test_a_hot_key_of_identical_rows_is_spread_and_no_row_changes(spark, configu
         assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
+def test_every_hot_key_is_sliced_with_the_partitions_of_a_large_cluster(spark, configured):
+    facts = spark.range(0, 9_000_000, numPartitions=2).selectExpr("IF(id < 3000000, -1, id % 1500) AS key")
+    with configured("spark.sql.shuffle.partitions", "8000"):
+        hot = hot_key_slices(facts, "key")
+    assert set(hot) == set(range(-1, 1_500)) and hot[-1] > 5_000
+    slices = spark.range(-2, 1_502).selectExpr("id", slices_of("id", hot))
+    assert rows_of(slices) == [(key, hot.get(key, 1)) for key in range(-2, 1_502)]
+
+
 def test_only_a_lookup_of_checked_size_is_broadcast(spark):
     many = spark.range(2_000_000)
     assert fits_broadcast(spark.range(1_000)) and fits_broadcast(many.where("id % 1000 = 0"))

@@ -1,18 +1,18 @@
 """Joining a large, possibly skewed table to one with few rows per key, and partitioning small ones."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.sql import array_of, literals, quoted
+from wardcast.functions.sql import literals, quoted
 from wardcast.session import shuffle_partitions
 from wardcast.settings import SEED
 from wardcast.sources.sizes import fits_broadcast
 
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 1_000
 
 
 def join_by_key(facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,17 +47,27 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
 
 def hot_key_slices(facts: DataFrame, key_hash: str) -> dict[int, int]:
-    """For each key that would fill over half a shuffle partition, the slices that bring it below that."""
+    """For each key that would fill over half a shuffle partition, the slices that bring it below that.
+
+    There are fewer such keys than half partitions, so all of them are found and the result stays small.
+    """
+    n_halves = 2 * shuffle_partitions(facts.sparkSession)
     sample = facts.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, SEED)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    slice_rows = max(counts.pop(None, 0) / (2 * shuffle_partitions(facts.sparkSession)), 1)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(n_halves + 1))
+    slice_rows = max(counts.pop(None, 0) / n_halves, 1)
     return {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
 
 
 def slices_of(key_hash: str, hot: Mapping[int, int]) -> str:
-    """The number of slices of a row's key: what ``hot_key_slices`` gave it, or one."""
-    by_hash = f"map_from_arrays({array_of(hot, 'bigint')}, {array_of(hot.values(), 'int')})"
-    return f"IF({key_hash} IN ({literals(hot)}), {by_hash}[{key_hash}], 1)" if hot else "1"
+    """The number of slices of a row's key: what ``hot_key_slices`` gave it, or one.
+
+    Keys with as many slices form a set, which Spark probes by hash where it would scan a map.
+    """
+    by_slices = defaultdict(list)
+    for key, n_slices in hot.items():
+        by_slices[n_slices].append(key)
+    branches = " ".join(f"WHEN {key_hash} IN ({literals(keys)}) THEN {n}" for n, keys in by_slices.items())
+    return f"CASE WHEN {key_hash} NOT IN ({literals(hot)}) THEN 1 {branches} ELSE 1 END" if hot else "1"
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
