@@ -1,5 +1,6 @@
 """A Spark session tuned for these jobs, and a way to run independent jobs side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -23,12 +24,17 @@ RECOMMENDED_SETTINGS = {
     "spark.broadcast.blockSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+
+# Socket files cut the fixed cost of a learner's pass by a third. They need a short path, which a cluster may not give.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if sys.platform == "linux" else {}
+
 MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("wardcast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("wardcast").config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
