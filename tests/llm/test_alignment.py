@@ -7,14 +7,18 @@ from collections import Counter
 from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tiktoken.load import load_tiktoken_bpe
 
 from tests.llm.texts import documents, in_order, odd_rows, prose
 from tests.support import data_folder, rows_of
 from wardcast.llm import token_links
 from wardcast.llm.alignment import align_tokens
+from wardcast.llm.packed_memo import PackedMemo
 from wardcast.llm.queries import aligned_tokenizations, production_vocabularies
 from wardcast.llm.token_links import link_statistics, pair_counts
 from wardcast.sources.scratch import materialize
@@ -24,6 +28,7 @@ SPELLINGS = [vocabulary.token_bytes.to_pylist() for vocabulary in VOCABULARIES]
 STATISTICS = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 
 BITS = [" ", " ", "  ", "\n", "\t", "\r\n", "\0", " ", "　", "'s", "a", "word", "7", "...", "é", "漢", "😀"]
+WORDS = st.lists(st.sampled_from([b"\0", b"a", b"b", b"the same"]), max_size=4).map(b"".join)
 CHANCE = random.Random(41)
 ROWS = [
     *enumerate("".join(CHANCE.choices(BITS, k=60)) for _ in range(60)),
@@ -85,6 +90,22 @@ def test_token_bytes_are_those_of_the_rank_file_and_special_strings_are_plain_te
     assert a and max(a.values()) < 50_256 and min(b.values()) > 2
 
 
+@given(st.lists(st.lists(WORDS, max_size=12), max_size=8), st.sampled_from([1, 3, 12]))
+@settings(deadline=None, database=None, max_examples=300)
+def test_remembered_results_are_right_when_words_share_a_slot_or_the_memory_is_full(batches, slot_bits):
+    memo = PackedMemo(lambda words: [word[::-1] * 3 for word in words], slot_bits)
+    for words in batches:
+        assert memo(pa.array(words, pa.binary())).to_pylist() == [word[::-1] * 3 for word in words]
+
+
+def test_a_remembered_word_is_not_computed_again_whatever_stands_beside_it():
+    asked, words = [], [b"", b"a", b"word", b"a rather long word"]
+    memo = PackedMemo(lambda new: asked.extend(new) or new)
+    for batch in (words, words[::-1], words * 2):
+        memo(pa.array(batch))
+    assert asked == words
+
+
 @pytest.mark.parametrize("batch_bytes", [40, 1 << 18])
 def test_overlaps_and_ids_are_the_same_whether_or_not_texts_are_parted(spark, batch_bytes):
     expected = []

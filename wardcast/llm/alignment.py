@@ -79,7 +79,7 @@ def _align(texts: pa.Array, encoder: JointEncoder) -> dict:
     first_overlap, closing = in_a.searchsorted(a.first), np.flatnonzero(a_end == b_end)
     first_group = closing.searchsorted(first_overlap)
     halves = (
-        _joined(pa.array(side.ids).cast(pa.string()), np.append(0, token.take(closing) + 1), ",")
+        _joined(encoder.decimals.take(side.ids), np.append(0, token.take(closing) + 1), ",")
         for side, token in ((a, in_a), (b, in_b))
     )
     return {

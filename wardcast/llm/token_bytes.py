@@ -12,7 +12,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wardcast.llm.arrays import as_bytes, offsets_of, pack, unpack
-from wardcast.llm.words import SPACE, WordMemo
+from wardcast.llm.packed_memo import PackedMemo
+from wardcast.llm.words import SPACE
 
 # The bytes that a byte-level vocabulary writes as themselves. It writes the n-th other byte as code point 256 + n.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -73,12 +74,14 @@ class JointEncoder:
     """Encodes texts with two vocabularies. What lies between lone spaces is a word, and is encoded only once.
 
     The ids of the second vocabulary are counted on from ``first_b``, so that one array holds those of both.
+    ``decimals`` has the ids of either vocabulary as text.
     """
 
     def __init__(self, a: Vocabulary, b: Vocabulary):
         self.vocabularies, self.first_b = (a, b), len(a.token_bytes)
         self.token_lengths = np.concatenate([pc.binary_length(side.token_bytes) for side in (a, b)])
-        self._memo = WordMemo(self._encode_words, pa.large_binary())
+        self.decimals = pa.array(np.arange(max(self.first_b, len(b.token_bytes)))).cast(pa.string())
+        self._memo = PackedMemo(self._encode_words)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary texts, and the texts' offsets among them. A text that a side misspells has none."""
