@@ -114,6 +114,17 @@ def test_shards_that_already_fit_are_left_alone(spark, tmp_path):
     assert paths_of(roomy) == paths_of(corpus) and shards_of(roomy) == {0: [(1, 9), (2, 10)], 1: [(3, 8)]}
 
 
+def test_a_shard_is_read_from_its_own_files_and_overwritten_files_are_found(spark, tmp_path):
+    corpus = corpus_of(spark, tmp_path / "in", [(1, "a"), (2, "bb")], [(3, "ccc")], [(4, None)])
+    second = corpus.read([1, 99])
+    assert rows_of(second.select("document.doc_id", "shard", "slot")) == [(3, 1, 0)] and len(second.inputFiles()) == 1
+    assert corpus.read([]).isEmpty() and corpus.changed_files().isEmpty()
+    for number, rows in ((0, [1, 0]), (2, [0, 0])):
+        file = tmp_path / "in" / f"part {number}.parquet"
+        pq.write_table(pq.read_table(file).take(rows), file)
+    assert rows_of(corpus.changed_files(), "shard") == [(0,), (2,)]
+
+
 def test_odd_rows_and_many_copies_come_back_whole(spark, tmp_path):
     rows = [*odd_rows("bal"), (7, "mí " * 1_000_000), *[(8, "the same " * 200)] * 3_000]
     moved = corpus_of(spark, tmp_path / "in", rows, []).reshard(10, str(tmp_path / "out"))

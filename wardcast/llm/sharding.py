@@ -11,7 +11,7 @@ to, its place there and the size of every row. Resharding is planned from the ma
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, chain
@@ -110,10 +110,24 @@ class ShardedCorpus:
         """The bytes of each shard that has a document."""
         return dict(collect_bounded(summarize(self.manifest, ["shard"], "sum(n_bytes)"), MAX_SHARDS, "shards"))
 
-    def read(self) -> DataFrame:
-        """Every ``document``, as a struct of all its columns, with its ``size``, ``shard`` and gapless ``slot``."""
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+        """Every ``document``, as a struct of all its columns, with its ``size``, ``shard`` and gapless ``slot``.
+
+        If ``shards`` are named, only their files are opened. One that has no document gives no row.
+        """
+        entries = self._files() if shards is None else self._files().where(F.col("shard").isin(list(shards)))
         columns = "document", f"{SIZE} AS size", "shard", "first_slot + row AS slot"
-        return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in self._scans(self._files())))
+        return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in self._scans(entries)))
+
+    def changed_files(self) -> DataFrame:
+        """The ``path`` and ``shard`` of each file whose rows no longer have the listed number, order or sizes.
+
+        A corpus goes on using the files that it was made from, so others may write to them. A missing file raises.
+        """
+        block = "path", "shard", "first_row", "sizes"
+        found = reduce(DataFrame.union, (_blocks(scan, "shard").select(*block) for scan in self._scans(self._files())))
+        mentions = summarize(found.union(self.manifest.select(*block)), block, "count(*) AS n_sides")
+        return mentions.where("n_sides = 1").select("path", "shard").distinct()
 
     def reshard(self, capacities: Sequence[int] | int, folder: str, sites: Sites = Sites()) -> Self:
         """Publish the corpus in ``folder`` with shards of these ``capacities`` in bytes, or with that many equal ones.
