@@ -10,9 +10,9 @@ from hypothesis.extra.numpy import arrays
 
 from tests.llm.texts import with_clashes
 from tests.support import data_folder, rows_of
-from wardcast.errors import SizeBoundExceeded
+from wardcast.errors import MissingTable, SizeBoundExceeded
 from wardcast.llm.queries import whitened_embeddings
-from wardcast.llm.whitening import exact_scatter, fit_whitening, scaled_deviation, scatter, whiten
+from wardcast.llm.whitening import Whitening, exact_scatter, fit_whitening, scaled_deviation, scatter, whiten
 
 RANDOM = np.random.default_rng(31)
 CLOUD = (RANDOM.normal(size=(300, 5)) @ RANDOM.normal(size=(5, 5)) * 40).astype(int)
@@ -66,6 +66,17 @@ def test_neither_copies_nor_partitioning_nor_a_huge_offset_change_the_result(spa
     assert plain.select(scaled_deviation(shifted)).first()[0] is None
 
 
+def test_a_saved_fit_whitens_later_vectors_to_the_same_bits(spark, tmp_path):
+    with pytest.raises(MissingTable):
+        Whitening.load(spark, str(tmp_path))
+    far = (CLOUD + 2**61).tolist()
+    for past in ([], far[:200]):
+        model, later = fit_whitening(table_of(spark, past), 3), table_of(spark, far[200:])
+        model.save(spark, str(tmp_path))
+        loaded = Whitening.load(spark, str(tmp_path))
+        assert loaded.sums == model.sums and np.array_equal(components_of(later, loaded), components_of(later, model))
+
+
 def test_incomplete_vectors_go_and_short_ones_are_filled_up(spark):
     rows = table_of(spark, [[2, 0], [2], [], None, [1, None]])
     model = fit_whitening(rows, 4)

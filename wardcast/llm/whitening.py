@@ -8,18 +8,19 @@ or partitioning of the rows nor on how far they lie from the origin.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.errors import SizeBoundExceeded
+from wardcast.errors import MissingTable, SizeBoundExceeded
 from wardcast.functions.sql import array_of, summarize
 from wardcast.llm.arrays import lists, padded
 from wardcast.llm.corpus import share
 from wardcast.llm.vectors import IS_COMPLETE
+from wardcast.sources import files
 from wardcast.sources.scratch import materialize
 
 # One process decomposes the covariance, which has the square of this many entries.
@@ -31,6 +32,8 @@ CELLS_AT_ONCE = 1 << 18
 # Spark sums integers of any size digit by digit. A BIGINT holds the sum of 2^31 such digits.
 DIGIT_BITS = 32
 
+RECORD_FILE = "whitening.json"
+
 
 class Whitening(NamedTuple):
     """A fit on ``n`` distinct vectors with the per-dimension ``sums``.
@@ -58,6 +61,20 @@ class Whitening(NamedTuple):
         centred = (high - mean_high) * 2.0**32 + (low - mean_low) - rest / self.n
         return np.einsum("ij,kj->ik", centred, np.ascontiguousarray((self.axes / np.sqrt(self.variances)).T))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the fit without loss, so that vectors which arrive later are whitened into the same space."""
+        record = self._replace(axes=self.axes.tolist(), variances=self.variances.tolist())._asdict()
+        with files.replacing(spark, folder) as draft:
+            files.write_record(spark, files.child(draft, RECORD_FILE), record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The fit that ``save`` last published in ``folder``."""
+        if not (record := files.read_record(spark, files.child(files.current(spark, folder), RECORD_FILE))):
+            raise MissingTable(f"no whitening is published in {folder}")
+        axes = np.reshape(record["axes"], (len(record["sums"]), len(record["variances"])))
+        return cls(**record)._replace(axes=axes, variances=np.array(record["variances"]))
+
 
 def bit_planes(shifted: np.ndarray) -> list[np.ndarray]:
     """For each bit that an unsigned rows-by-dimensions matrix uses, a dimensions-by-words matrix of that bit."""
