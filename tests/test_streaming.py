@@ -110,6 +110,21 @@ def test_a_restart_with_another_window_is_refused(ward, tmp_path, job):
         start(replace(ward, windows=Windows(observation_hours=4)), str(tmp_path))
 
 
+def test_a_new_model_rescores_every_stay_without_new_readings(spark, tmp_path):
+    inbox, output, bands = tmp_path / "inbox", str(tmp_path / "output"), RiskBands(0.1, 0.2)
+    deliver_part(data_folder("sf0.001"), inbox, 0, 1)
+    before = rows_of(start_risk_scores(Study.at(spark, str(inbox)), output).drained(), "stay_id", "probability")
+    trees = inbox / "model_trees.parquet" / "0.parquet"
+    pq.write_table(pq.read_table(trees)[::2], trees)
+
+    study = Study.at(spark, str(inbox))
+    rescored = start_risk_scores(study, output, bands=bands).drained()
+    assert_same_rows(rescored, start_risk_scores(study, str(tmp_path / "fresh"), bands=bands).drained())
+    after = rows_of(rescored, "stay_id", "probability")
+    assert len(after) == len(before) > 0 and not set(after) & set(before)
+    assert len(list(Path(output).glob("signal_totals/0*"))) == 1
+
+
 def test_a_restart_with_other_risk_bands_is_refused(ward, tmp_path):
     start_alert_counts(ward.sources, str(tmp_path)).drained()
     with pytest.raises(ChangedRules, match="bands"):

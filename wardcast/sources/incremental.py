@@ -104,7 +104,7 @@ class Layout(NamedTuple):
         return self._replace(layers={**self.layers, folder: buckets}, bucket_sizes=sizes)
 
 
-def _fingerprint(rows: DataFrame, key: Sequence[str]) -> str:
+def fingerprint_of(rows: DataFrame, key: Sequence[str] = ()) -> str:
     """A name that changes with any value, column or key, but not with the order of the rows."""
     # A hash skips nulls, so their places are hashed too.
     row_hash = F.xxhash64("*", *(rows[at].isNull() for at in range(len(rows.columns))))
@@ -141,7 +141,7 @@ class KeyedTable(AppendTable):
 
         If an earlier run left a copy of the same rows there, nothing is written. Any other is superseded.
         """
-        index, fingerprint = cls(rows.sparkSession, folder, dict(rows.dtypes), key), _fingerprint(rows, key)
+        index, fingerprint = cls(rows.sparkSession, folder, dict(rows.dtypes), key), fingerprint_of(rows, key)
         if (stored := index.layout()).copy_of != fingerprint:
             index._replace(rows, Layout(stored.n_buckets, copy_of=fingerprint))
         index._grow()
@@ -152,6 +152,11 @@ class KeyedTable(AppendTable):
         self.append(changes, load_id)
         self._grow()
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, in one commit. Earlier loads are still recognised."""
+        self._replace(conform(rows, self.schema, "the load"), Layout(self.layout().n_buckets))
+        self._grow()
+
     def accumulate(self, arrived: DataFrame, aggregates: Sequence[str], load_id: str) -> None:
         """Like ``upsert``, but combine each row with the stored one of its key. ``arrived`` is read several times."""
         if not self.has_load(load_id):
@@ -215,7 +220,6 @@ class KeyedTable(AppendTable):
         return self._write_layer(merged, folder, layout.without(full))._asdict()
 
     def _replace(self, rows: DataFrame, empty: Layout) -> None:
-        """Make ``rows`` the whole table, in one commit."""
         folder = self._new_folder()
         self._loads.append({"folder": folder, **self._write_layer(rows, folder, empty)._asdict()})
 

@@ -1,6 +1,7 @@
 """Streaming jobs on risk: scoring stays as readings arrive, and counting alerts as scores arrive."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
@@ -11,14 +12,15 @@ from wardcast.operators.monitor import band_counts, with_risk_category
 from wardcast.operators.readings import Signal, signal_names, stats_from_totals
 from wardcast.plans.study import Study
 from wardcast.settings import RiskBands
-from wardcast.sources.files import child
-from wardcast.sources.incremental import KeyedTable
+from wardcast.sources.files import child, read_record, write_record
+from wardcast.sources.incremental import KeyedTable, fingerprint_of
 from wardcast.sources.tables import SourceTables
 from wardcast.streaming.live import LiveTable, Pace, deliver, keep_rules
 from wardcast.streaming.readings import LiveTotals, reading_rules
 
 RISK_LIST_SCHEMA = {"stay_id": "bigint", "n_readings": "bigint", "probability": "double", "risk_category": "string"}
 DAILY_KEY = ("score_date", "model_name", "horizon_hours")
+VERSION_RECORD = "_scored_with.json"
 
 
 def _with_reading_count(matrix: DataFrame, signals: Sequence[Signal]) -> DataFrame:
@@ -27,20 +29,45 @@ def _with_reading_count(matrix: DataFrame, signals: Sequence[Signal]) -> DataFra
     return matrix.selectExpr("*", f"bigint({' + '.join(counts)}) AS n_readings")
 
 
+def _scoring_version(study: Study, demographics: KeyedTable, bands: RiskBands) -> dict:
+    """Everything but the readings that a row of the risk list depends on."""
+    return {
+        "trees": fingerprint_of(study.sources.read("model_trees").where("model_name = 'boosted'")),
+        "inputs": fingerprint_of(study.sources.read("model_features")),
+        "demographics": demographics.layout().copy_of,
+        "bands": asdict(bands),
+    }
+
+
 def start_risk_scores(study: Study, folder: str, pace: Pace = Pace(), bands: RiskBands = RiskBands()) -> LiveTable:
-    """Keep a risk list current with the stored boosted model. A batch rescores only the stays that it touches."""
+    """Keep a risk list current with the stored boosted model. A batch rescores only the stays that it touches.
+
+    A restart with another model, other bands or other demographics first rescores every cohort stay from its stored
+    totals. So a new model goes live without any reading being read again.
+    """
     spark, model = study.sources.spark, study.boosted_model.on_used_features()
-    keep_rules(spark, folder, bands=bands, **reading_rules(study))
+    keep_rules(spark, folder, **reading_rules(study))
     demographics = KeyedTable.index_of(study.demographics, child(folder, "demographics"), "stay_id")
     totals = LiveTotals(study, folder)
     risk_list = KeyedTable(spark, child(folder, "risk_list"), RISK_LIST_SCHEMA, ["stay_id"])
 
+    def scored(signal_totals: DataFrame, stays: DataFrame) -> DataFrame:
+        matrix = feature_matrix(None, stats_from_totals(signal_totals), stays, study.signals, model.inputs.levels())
+        inputs = model_inputs(_with_reading_count(matrix, study.signals), model.inputs, ("stay_id", "n_readings"))
+        return with_risk_category(score(inputs, model.predictor), bands)
+
     def rescore(batch: DataFrame, load_id: str) -> None:
         touched = totals.add(batch, load_id)
-        stats = stats_from_totals(totals.table.lookup(touched))
-        matrix = feature_matrix(None, stats, demographics.lookup(touched), study.signals, model.inputs.levels())
-        inputs = model_inputs(_with_reading_count(matrix, study.signals), model.inputs, ("stay_id", "n_readings"))
-        risk_list.upsert(with_risk_category(score(inputs, model.predictor), bands), load_id)
+        risk_list.upsert(scored(totals.table.lookup(touched), demographics.lookup(touched)), load_id)
+
+    record, version = child(folder, VERSION_RECORD), _scoring_version(study, demographics, bands)
+    if read_record(spark, record) != version:
+        # Until the list is whole again it has no version, so any start after a stop here rescores it.
+        write_record(spark, record, {})
+        if risk_list.layout().layers:
+            stored = totals.table.read()
+            risk_list.overwrite(scored(stored, demographics.read().join(stored, "stay_id", "left_semi")))
+        write_record(spark, record, version)
 
     return LiveTable(deliver(totals.stream(pace), folder, pace, rescore), risk_list.read)
 
