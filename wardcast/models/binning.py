@@ -5,6 +5,7 @@ executors. Only the splits come back. Passes are RDD jobs, because a fit makes h
 same cached arrays, and planning each as a query costs more than running it.
 """
 
+import gc
 import math
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -122,6 +123,13 @@ def _as_block(view: int, offsets: np.ndarray, partition: int, batches: Iterable[
         yield view, partition, offsets, keys, labels, bins.reshape(len(keys), -1)
 
 
+def _spare_loaded_modules() -> None:
+    """A worker collects garbage after every task. Going through its libraries each time costs more than a pass."""
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+
+
 class Blocks:
     """Cached blocks with a checkpoint in the shared folder, from which a lost executor's part is read again.
 
@@ -163,6 +171,7 @@ class Blocks:
         """
 
         def addressed(fields: tuple) -> Iterator[tuple]:
+            _spare_loaded_modules()
             block = Block(*fields)
             return (((key, block.partition), sums) for key, sums in sums_of(block))
 

@@ -35,7 +35,10 @@ RESOLUTION = 2.0**-22
 
 # After this many passes the stays' log-odds are stored, so that no pass has to apply more than a few trees.
 PASSES_PER_CHECKPOINT = 32
-STAYS_AT_ONCE = 512
+STAYS_AT_ONCE = 192
+
+# Up to this many nodes in a level, testing every stay at each is faster than looking up each stay's own test.
+FEW_NODES = 16
 
 
 @dataclass(frozen=True)
@@ -79,16 +82,28 @@ class _Step(NamedTuple):
     seeds: np.ndarray
 
 
-def _leaves(block: Block, splits: np.ndarray) -> np.ndarray:
-    """Per tree and stay, the number of its leaf from the left. Node i has the children 2i + 1 and 2i + 2."""
-    (n_trees, n_inner), (n_stays, width) = splits.shape, block.bins.shape
-    inputs, last_left = block.tests(splits)
-    first_node, first_cell = np.arange(n_trees)[:, None] * n_inner, np.arange(n_stays) * width
-    node = np.zeros((n_trees, n_stays), np.intp)
-    for _ in range(n_inner.bit_length()):
-        at = node + first_node
-        node += node + 1 + (block.bins.take(inputs.take(at) + first_cell) > last_left.take(at))
-    return node - n_inner
+class _Router:
+    """Sends the stays of a block down complete binary trees. Node i has the children 2i + 1 and 2i + 2."""
+
+    def __init__(self, block: Block):
+        self.block, self.by_input = block, np.ascontiguousarray(block.bins.T)
+
+    def __call__(self, splits: np.ndarray) -> np.ndarray:
+        """Per tree and stay, the number of its leaf from the left."""
+        inputs, last_left = self.block.tests(splits)
+        tree, stay = np.ogrid[: len(splits), : len(self.block.keys)]
+        place = np.zeros((tree.size, stay.size), np.min_scalar_type(splits.shape[1]))
+        for n_nodes in (2**level for level in range(splits.shape[1].bit_length())):
+            if n_nodes <= FEW_NODES:
+                nodes = slice(n_nodes - 1, 2 * n_nodes - 1)
+                is_above = self.by_input[inputs[:, nodes].T] > last_left[:, nodes].T[..., None]
+                is_above &= place == np.arange(n_nodes, dtype=place.dtype)[:, None, None]
+                goes_right = is_above.any(axis=0)
+            else:
+                node = place + (n_nodes - 1)
+                goes_right = self.by_input[inputs[tree, node], stay] > last_left[tree, node]
+            place += place + goes_right
+        return place
 
 
 def _log_odds(block: Block, number: int, step: _Step, leaves: np.ndarray) -> np.ndarray:
@@ -98,29 +113,36 @@ def _log_odds(block: Block, number: int, step: _Step, leaves: np.ndarray) -> np.
 
 def _settled(steps: Mapping[int, _Step], block: Block) -> dict[int, np.ndarray]:
     """Each fit's log-odds after its finished trees."""
-    own = ((number, step) for number, step in steps.items() if step.view == block.view)
-    return {number: _log_odds(block, number, step, _leaves(block, step.splits)) for number, step in own}
+    own, route = ((number, step) for number, step in steps.items() if step.view == block.view), _Router(block)
+    return {number: _log_odds(block, number, step, route(step.splits)) for number, step in own}
 
 
 class _Histograms:
     """Sums an amount per node of a block: in column 0 of all stays, and in column s + 1 of the bin above split s.
 
-    The first bin of an input is what remains, so the many zeros of flags and indicators cost nothing.
+    An input's usual bin is what remains of the total, so the zeros of flags and imputed medians cost nothing. Until
+    then its column serves the first bin, which has none. Sums are exact, so it does not matter which bin that is.
     """
 
     def __init__(self, block: Block):
-        self.width, self.pieces = block.offsets[-1] + 1, []
+        usual = np.array([np.bincount(bins).argmax() for bins in block.bins[:STAYS_AT_ONCE].T], np.uint8)
+        starts, has_splits = block.offsets[:-1], np.diff(block.offsets) > 0
+        self.first_columns, self.is_swapped = starts[has_splits] + 1, usual[has_splits] > 0
+        self.width, self.usual_columns, self.pieces = block.offsets[-1] + 1, (starts + usual)[usual > 0], []
         for first in range(0, len(block.keys), STAYS_AT_ONCE):
-            stays = slice(first, first + STAYS_AT_ONCE)
-            counted = block.bins[stays] > 0
-            self.pieces.append((stays, counted.sum(axis=1), (block.bins[stays] + block.offsets[:-1])[counted]))
+            bins = block.bins[stays := slice(first, first + STAYS_AT_ONCE)]
+            counted, columns = bins != usual, bins + (bins == 0) * usual + starts
+            self.pieces.append((stays, counted.sum(axis=1), columns.take(np.flatnonzero(counted))))
 
     def __call__(self, node: np.ndarray, n_nodes: int, amounts: np.ndarray) -> np.ndarray:
-        sums, row_start = np.zeros(n_nodes * self.width, amounts.dtype), node * self.width
+        sums, row_start = np.zeros(n_nodes * self.width, amounts.dtype), node.astype(np.intp) * self.width
         np.add.at(sums, row_start, amounts)
         for stays, n_cells, columns in self.pieces:
-            np.add.at(sums, np.repeat(row_start[stays], n_cells) + columns, np.repeat(amounts[stays], n_cells))
-        return sums.reshape(n_nodes, self.width)
+            np.add.at(sums, row_start[stays].repeat(n_cells) + columns, amounts[stays].repeat(n_cells))
+        sums = sums.reshape(n_nodes, self.width)
+        unusual = np.add.reduceat(sums, self.first_columns, axis=1)
+        sums[:, self.usual_columns] = sums[:, :1] - unusual[:, self.is_swapped]
+        return sums
 
 
 def _sums(steps: Mapping[int, _Step], block: Block) -> Iterator[tuple]:
@@ -128,11 +150,11 @@ def _sums(steps: Mapping[int, _Step], block: Block) -> Iterator[tuple]:
 
     Gradient and curvature are the two parts of one complex number, which halves the work of a histogram.
     """
-    histograms = _Histograms(block)
+    route, histograms = _Router(block), _Histograms(block)
     for number, step in steps.items():
         if step.view != block.view:
             continue
-        leaves, depth = _leaves(block, step.splits), step.splits.shape[1].bit_length()
+        leaves, depth = route(step.splits), step.splits.shape[1].bit_length()
         risk, weight = expit(_log_odds(block, number, step, leaves)), np.where(block.labels, step.positive_weight, 1.0)
         amounts = np.rint(np.stack([weight * (risk - block.labels), weight * risk * (1 - risk), weight]) / RESOLUTION)
         for leaf, level, chance in zip(leaves[len(step.values) :], step.levels, block.chances(step.seeds)):
