@@ -8,12 +8,12 @@ import pytest
 
 from tests.examples import INPUTS, LABELS, N_TRAIN, TRAIN, examples_of, held_out_auc
 from tests.support import assert_same_rows, count_jobs
-from wardcast.errors import SizeBoundExceeded
+from wardcast.errors import NotEnoughData, SizeBoundExceeded
 from wardcast.models import binning, boosting, store, training_rows, tree_table
 from wardcast.models.binning import MAX_BINS, Block, fit_grids, scrambled, tree_seeds
 from wardcast.models.boosting import Boosted
 from wardcast.models.forest import POISSON_STEPS, Forest, tried_inputs
-from wardcast.models.learning import fit_model, fit_predictors
+from wardcast.models.learning import boost_each, fit_model, fit_predictors
 from wardcast.models.predictors import TreeEnsemble, expit
 from wardcast.models.scoring import score_each
 from wardcast.models.search import TUNING_FOLD
@@ -106,6 +106,30 @@ def test_boosting_equals_a_plain_version_with_and_without_overlap(examples, thre
         assert np.allclose(trees.raw_output(X), plain_boosting(settings, thresholds), rtol=0, atol=1e-5)
 
 
+def test_deep_boosted_trees_equal_the_plain_version_however_their_stays_are_routed(examples, thresholds, monkeypatch):
+    settings = Boosted(2, max_depth=9, learning_rate=0.3, overlap=False)
+    expected = plain_boosting(settings, thresholds)
+    for few_nodes in (0, boosting.FEW_NODES):
+        monkeypatch.setattr(boosting, "FEW_NODES", few_nodes)
+        assert np.allclose(fit_model(examples, settings).predictor.raw_output(X), expected, rtol=0, atol=1e-5)
+
+
+def test_populations_with_their_own_stays_labels_and_inputs_get_the_models_of_separate_fits(spark, examples):
+    inputs, settings = [INPUTS, INPUTS[:900, 1:4], INPUTS[:300, -1:]], Boosted(6, 3)
+    populations = [examples, *(examples_of(spark, own, 1 - LABELS) for own in inputs[1:])]
+    for own, population, shared in zip(inputs, populations, boost_each(populations, settings), strict=True):
+        alone = fit_model(population, settings).predictor
+        assert shared.inputs is population.inputs and np.array_equal(shared.predictor.cover, alone.cover)
+        assert np.array_equal(shared.predictor.raw_output(own), alone.raw_output(own))
+
+
+def test_further_populations_add_no_pass_and_each_needs_both_classes(spark, examples):
+    one, four = (count_jobs(spark, lambda: boost_each([examples] * n, Boosted(20, 2))) for n in (1, 4))
+    assert four <= one + 4 and boost_each([], Boosted()) == []
+    with pytest.raises(NotEnoughData):
+        boost_each([examples, examples_of(spark, INPUTS[:50], 0 * LABELS)], Boosted())
+
+
 def test_overlapping_trees_predict_as_well_as_trees_that_wait(examples):
     both = fit_predictors(examples, [Fit(Boosted(40, 2, 0.1, overlap=overlap)) for overlap in (False, True)])
     assert held_out_auc(both[1]) == pytest.approx(held_out_auc(both[0]), abs=0.005)

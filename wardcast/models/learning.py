@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from wardcast.models.boosting import Boosted, fit_boosted
 from wardcast.models.forest import Forest, fit_forests
 from wardcast.models.logistic import Logistic, fit_logistic
 from wardcast.models.predictors import Predictor, RiskModel
-from wardcast.models.training_rows import Fit, TrainingRows
+from wardcast.models.training_rows import Fit, Holdout, TrainingRows
 from wardcast.operators.audits import require_separate_patients
 from wardcast.operators.imputation import InputSpec, fit_imputation, model_inputs
 from wardcast.operators.splits import stratified_folds, stratified_split
@@ -24,6 +25,12 @@ from wardcast.sources.scratch import materialize
 Settings = Logistic | Forest | Boosted
 
 
+def _with_both_classes(rows: TrainingRows, fits: Sequence[Fit]) -> TrainingRows:
+    if any(rows.class_counts(fit.holdout).min() == 0 for fit in fits):
+        raise NotEnoughData("a model cannot be fitted without training stays of both classes")
+    return rows
+
+
 @dataclass(frozen=True)
 class Examples:
     """A training set that is ready for learning.
@@ -58,10 +65,7 @@ class Examples:
 
     def training_rows(self, fits: Sequence[Fit]) -> TrainingRows:
         """The train rows, laid out for ``fits``; raises if one of those would not see both classes."""
-        rows = TrainingRows(self.train, len(self.inputs.features), self.folds)
-        if any(rows.class_counts(fit.holdout).min() == 0 for fit in fits):
-            raise NotEnoughData("a model cannot be fitted without training stays of both classes")
-        return rows
+        return _with_both_classes(TrainingRows(self.train, len(self.inputs.features), self.folds), fits)
 
     def class_counts(self, split: str) -> tuple[int, int]:
         """The numbers of negatives and of positives on one side."""
@@ -132,3 +136,24 @@ def fit_predictors(examples: Examples, fits: Sequence[Fit]) -> list[Predictor]:
 def fit_model(examples: Examples, settings: Settings) -> RiskModel:
     """Fit one model on all train rows."""
     return RiskModel(examples.inputs, *fit_predictors(examples, [Fit(settings)]))
+
+
+def boost_each(populations: Sequence[Examples], settings: Boosted) -> list[RiskModel]:
+    """The model that ``fit_model`` gives for each population, from the passes of a single fit.
+
+    Populations may differ in their stays, labels and inputs. Narrower inputs are filled up with constants, on which
+    no tree can split.
+    """
+    if not populations:
+        return []
+    width = max(len(examples.inputs.features) for examples in populations)
+    filled_up = f"concat(input_values, array_repeat(0D, {width} - size(input_values))) AS input_values"
+    numbered = (
+        examples.train.selectExpr("stay_id", "label", f"{number} AS population", filled_up)
+        for number, examples in enumerate(populations)
+    )
+    fits = [Fit(settings, Holdout("population", number, inverted=True)) for number in range(len(populations))]
+    together = _with_both_classes(TrainingRows(reduce(DataFrame.union, numbered), width, ["population"]), fits)
+    with together as rows, BinnedRows(rows, (fit.holdout for fit in fits)) as binned:
+        (fitted,) = fit_boosted(binned, fits)
+    return [RiskModel(examples.inputs, fitted[fit]) for examples, fit in zip(populations, fits)]

@@ -88,7 +88,7 @@ def _summed_derivatives(rows: TrainingRows, descents: Sequence[_Descent], fills:
         for batch in batches:
             inputs, labels = as_matrix(batch["input_values"]), batch["label"].to_numpy()
             for at, (holdout, linear, class_weights) in enumerate(tried):
-                seen = batch[holdout.column].to_numpy() != holdout.fold if holdout else slice(None)
+                seen = holdout.admits(batch[holdout.column].to_numpy()) if holdout else slice(None)
                 complete = filled(inputs[seen], fills[holdout]) if holdout in fills else inputs[seen]
                 own = _derivatives(linear, complete, labels[seen], class_weights[labels[seen]])
                 sums[at] = sums.get(at, 0) + own

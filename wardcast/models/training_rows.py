@@ -15,15 +15,20 @@ ROWS_PER_PARTITION = 50_000
 
 
 class Holdout(NamedTuple):
-    """The fold that a fit must not see."""
+    """The fold that a fit must not see or, if ``inverted``, the only one that it may see."""
 
     column: str
     fold: int
+    inverted: bool = False
+
+    def admits(self, folds: int | np.ndarray) -> bool | np.ndarray:
+        """Whether a fit may see rows of these folds."""
+        return (folds == self.fold) == self.inverted
 
 
 def outside(holdout: Holdout | None) -> str:
     """The condition that selects the rows that a fit with this holdout may see."""
-    return f"{holdout.column} != {holdout.fold}" if holdout else "true"
+    return f"{holdout.column} {'=' if holdout.inverted else '!='} {holdout.fold}" if holdout else "true"
 
 
 class Fit(NamedTuple):
@@ -56,7 +61,7 @@ class TrainingRows:
 
     def class_counts(self, holdout: Holdout | None) -> np.ndarray:
         """The numbers of negatives and of positives that a fit sees."""
-        seen = [cell for cell in self._cells if holdout is None or cell[holdout.column] != holdout.fold]
+        seen = [cell for cell in self._cells if holdout is None or holdout.admits(cell[holdout.column])]
         return np.array([sum(cell["count"] for cell in seen if cell.label == label) for label in (0, 1)])
 
     def balanced_weights(self, holdout: Holdout | None) -> np.ndarray:
