@@ -24,7 +24,7 @@ from wardcast.llm.topk_search import top_k
 from wardcast.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from wardcast.llm.url_filters import RULE_SCHEMA, judge_urls
 from wardcast.llm.vectors import quantized
-from wardcast.llm.whitening import fit_whitening, scaled_deviation, whiten
+from wardcast.llm.whitening import exact_deviation, fit_whitening, whiten
 from wardcast.sources.files import child
 from wardcast.sources.scratch import materialize, new_folder
 from wardcast.sources.tables import small_table
@@ -180,19 +180,23 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each quantised embedding's four leading whitened components, and its exact distance from the mean."""
+    """Each quantised embedding's four leading whitened components, and its exact distance from the mean.
+
+    ``deviation`` is null where it exceeds 64 bits, as it does in a large table. ``exact_deviation`` still holds it.
+    """
     embeddings = read_table(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", quantized("embedding", WHITENING_SCALE).alias("vector"))
     model = fit_whitening(vectors, WHITENED_COMPONENTS)
-    rows = whiten(vectors, model).select("vec_id", "whitened", scaled_deviation(model).alias("deviation"))
-    return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (at, whitened)").selectExpr(
+    rows = whiten(vectors, model).select("vec_id", "whitened", exact_deviation(model).alias("exact_deviation"))
+    return rows.selectExpr("vec_id", "exact_deviation", "posexplode(whitened) AS (at, whitened)").selectExpr(
         "vec_id",
         "at + 1 AS component",
         f"{literal(model.n)} AS n",
-        "deviation",
+        "try_cast(exact_deviation AS BIGINT) AS deviation",
         "whitened",
         f"{array_of(model.explained, 'double')}[at] AS explained",
         f"{literal(model.identity_error)} AS identity_error",
+        "exact_deviation",
     )
 
 

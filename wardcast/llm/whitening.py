@@ -175,13 +175,24 @@ def fit_whitening(rows: DataFrame, n_components: int) -> Whitening:
     return model._replace(identity_error=_identity_error(distinct, model)) if len(kept) else model
 
 
-def scaled_deviation(model: Whitening) -> Column:
-    """The squared distance of ``vector`` from the mean, times n squared: exact, or null if it exceeds 64 bits."""
+def exact_deviation(model: Whitening) -> Column:
+    """The squared distance of ``vector`` from the mean, times n squared, as an exact decimal of 38 digits.
+
+    It passes 64 bits at a few million vectors, so only the distances from the mean's whole part are summed as
+    integers, and n is multiplied in last. It is null if those sums exceed 64 bits or it exceeds 38 digits.
+    """
+
+    def decimal(number: int) -> Column:
+        return F.lit(str(number)).try_cast("decimal(38)")
+
     means = [divmod(total, model.n) for total in model.sums]
     whole, rest = (array_of((mean[part] for mean in means), "bigint") for part in (0, 1))
-    gap = f"try_subtract(try_multiply({model.n}L, try_subtract(coalesce(get(vector, _at), 0), _whole)), {rest}[_at])"
-    gaps = f"transform({whole}, (_whole, _at) -> {gap})"
-    return F.expr(f"aggregate({gaps}, 0L, (_sum, _gap) -> try_add(_sum, try_multiply(_gap, _gap)))")
+    gaps = f"transform({whole}, (_whole, _at) -> try_subtract(coalesce(get(vector, _at), 0), _whole))"
+    squares = F.expr(f"aggregate({gaps}, 0L, (_sum, _gap) -> try_add(_sum, try_multiply(_gap, _gap)))")
+    products = f"zip_with({gaps}, {rest}, (_gap, _rest) -> try_multiply(_gap, _rest))"
+    mixed = F.expr(f"aggregate({products}, 0L, (_sum, _product) -> try_add(_sum, _product))")
+    varying = F.try_subtract(F.try_multiply(decimal(model.n**2), squares), F.try_multiply(decimal(2 * model.n), mixed))
+    return F.try_add(varying, decimal(sum(remainder**2 for _, remainder in means)))
 
 
 def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
