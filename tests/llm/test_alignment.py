@@ -3,8 +3,9 @@
 import hashlib
 import os
 import random
-from collections import Counter
-from itertools import accumulate, product
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from wardcast.llm.alignment import align_tokens
 from wardcast.llm.packed_memo import PackedMemo
 from wardcast.llm.queries import aligned_tokenizations, production_vocabularies
 from wardcast.llm.token_links import link_statistics, pair_counts
+from wardcast.llm.token_overlaps import carry_values, token_overlaps
 from wardcast.sources.scratch import materialize
 
 VOCABULARIES = production_vocabularies()
@@ -56,6 +58,15 @@ def plain_groups(text):
     return groups[:-1]
 
 
+def plain_overlaps(doc_id, text):
+    sides = plain_alignment(text)
+    group_ends, token_ends = sorted(sides[0].keys() & sides[1].keys()), [list(side) for side in sides]
+    for start, end in pairwise([0, *sorted(sides[0] | sides[1])]):
+        a, b = (bisect_left(ends, end) for ends in token_ends)
+        a_id, b_id = sides[0][token_ends[0][a]], sides[1][token_ends[1][b]]
+        yield doc_id, bisect_left(group_ends, end), a, a_id, b, b_id, start, end
+
+
 def plain_statistics(rows):
     groups = [plain_groups(text) for _, text in rows]
     links = [[pair for group in own for pair in product(*group)] for own in groups]
@@ -117,6 +128,28 @@ def test_overlaps_and_ids_are_the_same_whether_or_not_texts_are_parted(spark, ba
     assert rows_of(found, "doc_id", "a_ids", "b_ids", "overlaps") == in_order(expected)
 
 
+@pytest.mark.parametrize("rows_at_once", [7, 1 << 16])
+def test_overlap_rows_are_the_same_wherever_a_stretch_ends(spark, monkeypatch, rows_at_once):
+    monkeypatch.setattr("wardcast.llm.token_overlaps.ROWS_AT_ONCE", rows_at_once)
+    for rows in (ROWS, []):
+        found = token_overlaps(align_tokens(documents(spark, rows), *VOCABULARIES), *VOCABULARIES)
+        assert rows_of(found) == in_order(overlap for row in rows for overlap in plain_overlaps(*row))
+
+
+def test_values_are_carried_over_as_if_byte_by_byte(spark):
+    rows, values, of_bytes = ROWS[:20], [(None, 0, 1.0)], defaultdict(list)
+    for doc_id, text in rows:
+        a, b = map(list, plain_alignment(text))
+        for position, (start, end) in enumerate(pairwise([0, *a])):
+            values.append((doc_id, position, value := position / 4 if position % 5 else None))
+            for byte in range(start, end) if value else ():
+                of_bytes[doc_id, bisect_left(b, byte + 1)].append((value / (end - start), value))
+    overlaps = token_overlaps(align_tokens(documents(spark, [*rows, (None, "no id")]), *VOCABULARIES), *VOCABULARIES)
+    carried = carry_values(overlaps, spark.createDataFrame(values, "doc_id long, a_position long, value double"))
+    expected = [(*token, np.sum(own, axis=0)[0], np.mean(own, axis=0)[1]) for token, own in of_bytes.items()]
+    assert np.allclose(sorted(rows_of(carried.drop("b_id"))), sorted(expected))
+
+
 @pytest.mark.parametrize("broadcast_pairs", [0, 30, 10**6])
 def test_link_statistics_do_not_depend_on_how_many_pairs_are_broadcast(spark, monkeypatch, broadcast_pairs):
     monkeypatch.setattr(token_links, "OVERLAPS_AT_ONCE", 500)
