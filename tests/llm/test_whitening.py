@@ -12,7 +12,7 @@ from tests.llm.texts import with_clashes
 from tests.support import data_folder, rows_of
 from wardcast.errors import MissingTable, SizeBoundExceeded
 from wardcast.llm.queries import whitened_embeddings
-from wardcast.llm.whitening import Whitening, exact_deviation, exact_scatter, fit_whitening, scatter, whiten
+from wardcast.llm.whitening import Whitening, exact_scatter, fit_whitening, scatter, whiten, with_deviation
 
 RANDOM = np.random.default_rng(31)
 CLOUD = (RANDOM.normal(size=(300, 5)) @ RANDOM.normal(size=(5, 5)) * 40).astype(int)
@@ -62,8 +62,8 @@ def test_neither_copies_nor_partitioning_nor_a_huge_offset_change_the_result(spa
     assert shifted.n == 300 and np.array_equal(shifted.axes, model.axes)
     assert np.array_equal(components_of(far, shifted)[:300], components_of(plain, model))
     exact = ((300 * CLOUD - CLOUD.sum(axis=0)) ** 2).sum(axis=1).tolist()
-    assert [size for _, size in rows_of(far.select("vec_id", exact_deviation(shifted)))][:300] == exact
-    assert plain.select(exact_deviation(shifted)).first()[0] is None
+    assert [size for _, size in rows_of(with_deviation(far, shifted), "vec_id", "exact_deviation")][:300] == exact
+    assert with_deviation(plain, shifted).first().exact_deviation is None
 
 
 @pytest.mark.parametrize("n", [1, 2, 12_345_678, 10**12 + 39, 10**15 + 37])
@@ -71,8 +71,8 @@ def test_deviations_stay_exact_for_a_fit_on_very_many_vectors(spark, n):
     sums = [n * numerator // 7 for numerator in (-20, -1, 0, 3, 500)]
     model = Whitening(n, sums, np.empty((5, 0)), np.empty(0), 0.0)
     expected = [sum((n * entry - total) ** 2 for entry, total in zip(vector, sums)) for vector in CLOUD.tolist()]
-    found = table_of(spark, CLOUD.tolist()).select("vec_id", exact_deviation(model))
-    assert rows_of(found) == list(enumerate(expected))
+    found = with_deviation(table_of(spark, [*CLOUD.tolist(), None, [1, None]]), model)
+    assert rows_of(found, "vec_id", "exact_deviation") == list(enumerate(expected))
 
 
 def test_the_report_keeps_a_deviation_beyond_64_bits(spark, tmp_path):

@@ -24,7 +24,7 @@ from wardcast.llm.topk_search import top_k
 from wardcast.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from wardcast.llm.url_filters import RULE_SCHEMA, judge_urls
 from wardcast.llm.vectors import quantized
-from wardcast.llm.whitening import exact_deviation, fit_whitening, whiten
+from wardcast.llm.whitening import fit_whitening, whiten, with_deviation
 from wardcast.sources.files import child
 from wardcast.sources.scratch import materialize, new_folder
 from wardcast.sources.tables import small_table
@@ -187,7 +187,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     embeddings = read_table(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", quantized("embedding", WHITENING_SCALE).alias("vector"))
     model = fit_whitening(vectors, WHITENED_COMPONENTS)
-    rows = whiten(vectors, model).select("vec_id", "whitened", exact_deviation(model).alias("exact_deviation"))
+    rows = whiten(with_deviation(vectors, model), model)
     return rows.selectExpr("vec_id", "exact_deviation", "posexplode(whitened) AS (at, whitened)").selectExpr(
         "vec_id",
         "at + 1 AS component",

@@ -12,11 +12,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.errors import MissingTable, SizeBoundExceeded
-from wardcast.functions.sql import array_of, summarize
+from wardcast.functions.sql import summarize
 from wardcast.llm.arrays import lists, padded
 from wardcast.llm.corpus import share
 from wardcast.llm.vectors import IS_COMPLETE
@@ -32,6 +32,9 @@ CELLS_AT_ONCE = 1 << 18
 # Spark sums integers of any size digit by digit. A BIGINT holds the sum of 2^31 such digits.
 DIGIT_BITS = 32
 
+# The widest decimal that Spark has.
+MAX_DIGITS = 38
+
 RECORD_FILE = "whitening.json"
 
 
@@ -54,13 +57,27 @@ class Whitening(NamedTuple):
         """Each component's share of all variance."""
         return self.variances / self.total_variance
 
+    def _mean_parts(self) -> np.ndarray:
+        """Per dimension, the whole part of the mean, and the rest of it times n."""
+        return np.array([divmod(total, self.n) for total in self.sums], np.int64).reshape(-1, 2).T
+
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         """The whitened components of each row. The mean's whole part is subtracted in two halves, as integers."""
-        whole, rest = np.array([divmod(total, self.n) for total in self.sums], np.int64).reshape(-1, 2).T
+        whole, rest = self._mean_parts()
         (high, low), (mean_high, mean_low) = np.divmod(vectors, 2**32), np.divmod(whole, 2**32)
         centred = (high - mean_high) * 2.0**32 + (low - mean_low) - rest / self.n
         return np.einsum("ij,kj->ik", centred, np.ascontiguousarray((self.axes / np.sqrt(self.variances)).T))
 
+    def deviations(self, vectors: np.ndarray) -> np.ndarray:
+        """Each row's sum of (n * x - sums)^2, as a Python integer. As n comes in last, 64 bits mostly do until then."""
+        whole, rest = self._mean_parts()
+        # The last term covers what is lost in rounding 64-bit integers to doubles.
+        widest_gap = np.abs(vectors.astype(float) - whole).max(initial=0) + 2**12
+        kind = np.int64 if widest_gap * max(widest_gap, self.n) * len(whole) < 2**62 else object
+        gaps = vectors.astype(kind) - whole.astype(kind)
+        squares, mixed = ((gaps * factor).sum(axis=1).astype(object) for factor in (gaps, rest.astype(kind)))
+        return self.n**2 * squares - 2 * self.n * mixed + sum(part**2 for part in rest.tolist())
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Publish the fit without loss, so that vectors which arrive later are whitened into the same space."""
         record = self._replace(axes=self.axes.tolist(), variances=self.variances.tolist())._asdict()
@@ -175,24 +192,19 @@ def fit_whitening(rows: DataFrame, n_components: int) -> Whitening:
     return model._replace(identity_error=_identity_error(distinct, model)) if len(kept) else model
 
 
-def exact_deviation(model: Whitening) -> Column:
-    """The squared distance of ``vector`` from the mean, times n squared, as an exact decimal of 38 digits.
+def with_deviation(rows: DataFrame, model: Whitening) -> DataFrame:
+    """The rows that ``whiten`` keeps, with ``exact_deviation``: n squared times the squared distance from the mean.
 
-    It passes 64 bits at a few million vectors, so only the distances from the mean's whole part are summed as
-    integers, and n is multiplied in last. It is null if those sums exceed 64 bits or it exceeds 38 digits.
+    That passes 64 bits at a few million vectors, so it is a decimal, and null only if it has over 38 digits.
     """
+    shared = share(rows.sparkSession, model)
+
+    @F.arrow_udf(f"decimal({MAX_DIGITS})")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        exact = shared.value.deviations(padded(vectors, len(shared.value.sums)))
+        return pa.array(np.where(exact < 10**MAX_DIGITS, exact, None), pa.decimal128(MAX_DIGITS))
 
-    def decimal(number: int) -> Column:
-        return F.lit(str(number)).try_cast("decimal(38)")
-
-    means = [divmod(total, model.n) for total in model.sums]
-    whole, rest = (array_of((mean[part] for mean in means), "bigint") for part in (0, 1))
-    gaps = f"transform({whole}, (_whole, _at) -> try_subtract(coalesce(get(vector, _at), 0), _whole))"
-    squares = F.expr(f"aggregate({gaps}, 0L, (_sum, _gap) -> try_add(_sum, try_multiply(_gap, _gap)))")
-    products = f"zip_with({gaps}, {rest}, (_gap, _rest) -> try_multiply(_gap, _rest))"
-    mixed = F.expr(f"aggregate({products}, 0L, (_sum, _product) -> try_add(_sum, _product))")
-    varying = F.try_subtract(F.try_multiply(decimal(model.n**2), squares), F.try_multiply(decimal(2 * model.n), mixed))
-    return F.try_add(varying, decimal(sum(remainder**2 for _, remainder in means)))
+    return rows.where(IS_COMPLETE).withColumn("exact_deviation", deviation("vector"))
 
 
 def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
