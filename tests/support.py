@@ -1,8 +1,10 @@
 """Helpers shared by the tests: building small tables, and comparing results with SQL."""
 
+import io
 import os
 import uuid
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -120,3 +122,11 @@ def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan that computed ``rows``, with the choices that Spark made while it ran."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
