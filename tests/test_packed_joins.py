@@ -3,8 +3,12 @@
 import pytest
 
 from tests.support import assert_same_rows, executed_plan
+from wardcast.clinical import COMPOSITE
+from wardcast.models.learning import Examples, assign_splits, prepare_examples
+from wardcast.operators.features import assemble_blocks, pivot_signals
 from wardcast.plans.labelling import read_training_sets
 from wardcast.plans.run import Run
+from wardcast.sources.scratch import materialize
 from wardcast.sources.stages import new_store
 
 
@@ -19,3 +23,17 @@ def test_the_stored_matrix_meets_its_labels_without_broadcast_or_shuffle(ward, s
     (stays,) = read_training_sets(staged, [24]).values()
     assert "Exchange" not in executed_plan(stays)
     assert_same_rows(stays.drop("predictors"), ward.eligible)
+
+
+def test_a_training_set_meets_its_split_without_a_broadcast(staged, monkeypatch):
+    (stays,) = read_training_sets(staged, [24]).values()
+    assigned = assign_splits(stays, COMPOSITE)
+    monkeypatch.setattr(Examples, "of", lambda rows, folds: rows)
+    joined = prepare_examples(stays, COMPOSITE, assigned=assigned)
+    assert "Broadcast" not in executed_plan(joined)
+    assert_same_rows(joined.select(*assigned.columns), assigned)
+
+
+def test_pivoted_signals_meet_the_cohort_without_a_broadcast(ward):
+    measured = pivot_signals(materialize(ward.stats), ward.signals)
+    assert "Broadcast" not in executed_plan(assemble_blocks(ward.cohort, measured))
