@@ -6,6 +6,7 @@ from tests.support import assert_same_rows, executed_plan
 from wardcast.clinical import COMPOSITE
 from wardcast.models.learning import Examples, assign_splits, prepare_examples
 from wardcast.operators.features import assemble_blocks, pivot_signals
+from wardcast.plans.horizons import run_horizon_sensitivity
 from wardcast.plans.labelling import read_training_sets
 from wardcast.plans.run import Run
 from wardcast.sources.scratch import materialize
@@ -37,3 +38,15 @@ def test_a_training_set_meets_its_split_without_a_broadcast(staged, monkeypatch)
 def test_pivoted_signals_meet_the_cohort_without_a_broadcast(ward):
     measured = pivot_signals(materialize(ward.stats), ward.signals)
     assert "Broadcast" not in executed_plan(assemble_blocks(ward.cohort, measured))
+
+
+def test_no_horizon_broadcasts_its_population(staged, monkeypatch):
+    plans = []
+
+    def note_plan(rows, folds):
+        plans.append(executed_plan(rows))
+        return Examples(rows, None, {}, {})
+
+    monkeypatch.setattr(Examples, "of", note_plan)
+    run_horizon_sensitivity(staged)
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
