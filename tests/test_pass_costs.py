@@ -1,11 +1,26 @@
 """How much work the passes of the tree learners take. All stays are made up."""
 
 import numpy as np
+import pytest
 
-from wardcast.models import forest
+from wardcast.models import boosting, forest
 from wardcast.models.binning import NO_SPLIT, Block
 
 
+@pytest.mark.parametrize("n_stays", [1, 300, 40_000])
+def test_inputs_share_codes_and_keep_their_own_histograms(n_stays):
+    random, n_bins = np.random.default_rng(3), np.array([32, 1, 32, 5, 20, 7, *[2] * 10])
+    bins = random.integers(n_bins, size=(n_stays, len(n_bins))).astype(np.uint8)
+    histograms = boosting._Histograms(Block(0, 0, np.cumsum([0, *n_bins - 1]), np.arange(n_stays), None, bins))
+    assert [len(inputs) for inputs, _, _ in histograms.codes(1_024)] == [2, 3, 10]
+
+    levels = [(random.integers(n, size=n_stays), n, random.integers(-9, 9, (n_stays, 2)) @ [1, 1j]) for n in (4, 2, 1)]
+    for (node, n_nodes, amounts), found in zip(levels, histograms(levels), strict=True):
+        members = [node >= 0, *(own == above for own, n in zip(bins.T, n_bins) for above in range(1, n))]
+        expected = [[amounts[some & (node == at)].sum() for some in members] for at in range(n_nodes)]
+        assert np.array_equal(found, expected)
+
+
 def test_stays_are_sent_down_only_the_branches_that_still_grow():
     splits = np.array([0, 0, 0, 0, NO_SPLIT, 0, *[NO_SPLIT] * 6])
     level = forest._Level(np.zeros(2), splits, np.array([8, 9]), None, None, None, 1)
