@@ -3,8 +3,12 @@
 import numpy as np
 import pytest
 
-from wardcast.models import boosting, forest
+from tests.examples import INPUTS, examples_of
+from wardcast.models import boosting, forest, tree_table
 from wardcast.models.binning import NO_SPLIT, Block
+from wardcast.models.learning import fit_predictors
+from wardcast.models.predictors import TreeEnsemble
+from wardcast.models.training_rows import Fit
 
 
 @pytest.mark.parametrize("n_stays", [1, 300, 40_000])
@@ -25,3 +29,12 @@ def test_stays_are_sent_down_only_the_branches_that_still_grow():
     splits = np.array([0, 0, 0, 0, NO_SPLIT, 0, *[NO_SPLIT] * 6])
     level = forest._Level(np.zeros(2), splits, np.array([8, 9]), None, None, None, 1)
     assert np.flatnonzero(forest._above_open_nodes(level)).tolist() == [0, 3]
+
+
+def test_a_shallow_forest_stays_in_memory_beside_a_deep_one_that_does_not(spark, monkeypatch):
+    examples, fits = examples_of(spark), [Fit(forest.Forest(5, max_depth=2)), Fit(forest.Forest(6, max_depth=4))]
+    (alone,) = fit_predictors(examples, fits[:1])
+    monkeypatch.setattr(tree_table, "MAX_NODES", 70)
+    shallow, deep = fit_predictors(examples, fits)
+    assert (type(shallow), type(deep)) == (TreeEnsemble, tree_table.TreeTable)
+    assert np.allclose(shallow.raw_output(INPUTS), alone.raw_output(INPUTS), rtol=0, atol=1e-14)
