@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, executed_plan, frame, rows_of
+from wardcast.operators import joins
+from wardcast.operators.audits import place_readings
 from wardcast.operators.joins import hot_key_slices, join_by_key, slices_of
 from wardcast.operators.ordering import edges_below, exact_medians, random_order, running_totals, value_order, with_rank
 from wardcast.sources.sizes import fits_broadcast
@@ -87,3 +89,21 @@ def test_exact_medians_equal_numpy(spark):
     rows = [(n, float(value)) for n, values in enumerate(groups) for value in values] + [(0, None), (99, None)]
     found = exact_medians(frame(spark, "part bigint, value double", rows), ["part"], "value")
     assert rows_of(found) == [(n, np.median(values)) for n, values in enumerate(groups)]
+
+
+def test_the_window_check_spreads_a_hot_stay_and_sorts_no_reading(spark, configured):
+    midnight = "TIMESTAMP_NTZ '2024-01-01'"
+    cohort = spark.range(50).selectExpr("id AS stay_id", f"{midnight} AS intime")
+    charttime = f"timestampadd(HOUR, id % 10, {midnight}) AS charttime"
+    readings = spark.range(0, 20_000, numPartitions=8).selectExpr("IF(id < 15000, 7, id % 100) AS stay_id", charttime)
+    with configured("spark.sql.autoBroadcastJoinThreshold", "1"), configured("spark.sql.adaptive.enabled", "false"):
+        placed = place_readings(readings, cohort, "stay_id", 6)
+        assert "Sort" not in executed_plan(placed) and largest_share(placed, F.spark_partition_id()) < 0.5
+        assert rows_of(placed.groupBy("fault").count()) == [(None, 12_250), ("after", 5_250), ("unmapped", 2_500)]
+
+
+def test_a_lookup_too_large_to_hash_is_sorted(spark, configured, monkeypatch):
+    monkeypatch.setattr(joins, "HASHED_BYTES", 10)
+    with configured("spark.sql.autoBroadcastJoinThreshold", "1"), configured("spark.sql.adaptive.enabled", "false"):
+        joined = joins.join_unsorted(spark.range(200), spark.range(100), ["id"])
+        assert "SortMergeJoin" in executed_plan(joined) and joined.count() == 100
