@@ -72,3 +72,10 @@ def test_only_trees_leave_the_jvm_and_only_once(plan_of, query, python_steps):
     assert len(operators(plan, "ArrowEvalPython")) == python_steps
     assert sum("chartevents" in scan for scan in operators(plan, "Scan")) == 1
     assert not re.search("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_replay_shuffles_neither_hourly_totals_nor_features(spark, ward_folder, capsys):
+    explanations.hourly_risk_replay(spark, ward_folder).explain("formatted")
+    hourly = [step for step in operators(capsys.readouterr().out, "Exchange") if "as_of_hour" in step]
+    assert hourly and not any(re.search("feature_name|buf#|predictors", step) for step in hourly)

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from wardcast.functions.sql import summarize
 from wardcast.functions.time import hours_between
 from wardcast.operators.readings import MERGED_TOTALS, SIGNAL_KEY, reading_totals
+from wardcast.session import shuffle_partitions
 
 AS_OF = "as_of_hour"
 
+# A task sorts about this many hourly copies of totals at most, which it can do in memory.
+COPIES_PER_PARTITION = 2_000_000
+
 
 def signal_trends(readings: DataFrame, hours: int) -> DataFrame:
     """Per stay and signal: the sample deviation, the least-squares slope per hour, and how densely it was measured.
@@ -41,6 +45,12 @@ def totals_by_arrival(readings: DataFrame, hours: int) -> DataFrame:
     return reading_totals(timed, [*SIGNAL_KEY, "charted_hour", "known_hour"])
 
 
+def partitioned_by_stay(arrivals: DataFrame, hours: int) -> DataFrame:
+    """A stored result of ``totals_by_arrival``, dealt so that its hourly copies need no shuffle and no spill."""
+    n_partitions = math.ceil(arrivals.count() * hours / COPIES_PER_PARTITION)
+    return arrivals.repartition(max(n_partitions, shuffle_partitions(arrivals.sparkSession)), "stay_id")
+
+
 def known_totals(arrivals: DataFrame, hours: int) -> DataFrame:
     """From ``totals_by_arrival``, each stay's signal totals as they stood after each hour."""
     in_time = arrivals.where(f"known_hour <= {hours}")

@@ -24,10 +24,11 @@ LEAD_QUANTILES = {"lead_q1_hours": 0.25, "lead_median_hours": 0.5, "lead_q3_hour
 def replay_risk(study: Study, model: RiskModel, bands: RiskBands = RiskBands()) -> DataFrame:
     """Each stay's risk after each hour of the observation window, from the readings that were stored by then.
 
-    Readings are reduced to totals once; only those are repeated for every later hour.
+    Readings are reduced to totals once; only those are repeated for every later hour, after their last shuffle.
     """
     hours, key = study.windows.observation_hours, ["stay_id", AS_OF]
-    arrivals = materialize(trends.totals_by_arrival(study.timed_readings("storetime"), hours))
+    totals = materialize(trends.totals_by_arrival(study.timed_readings("storetime"), hours))
+    arrivals = trends.partitioned_by_stay(totals, hours)
     moments = study.cohort.selectExpr("stay_id", f"explode(sequence(1L, {hours}L)) AS {AS_OF}")
     stats = stats_from_totals(trends.known_totals(arrivals, hours), AS_OF)
     matrix = feature_matrix(moments, stats, study.demographics, study.signals, model.inputs.levels(), key)
