@@ -20,7 +20,7 @@ from wardcast.sources.schemas import SCHEMAS
 from wardcast.sources.scratch import shared_folder
 from wardcast.streaming.labels import start_horizon_labels
 from wardcast.streaming.live import Pace
-from wardcast.streaming.readings import start_signal_stats, start_triage, triaged_readings
+from wardcast.streaming.readings import LiveTotals, start_signal_stats, start_triage, triaged_readings
 from wardcast.streaming.risk import start_alert_counts, start_risk_scores
 
 STREAMED = ("chartevents", "labevents", "inputevents", "procedureevents", "risk_scores")
@@ -157,3 +157,21 @@ def test_a_batch_of_one_stay_touches_one_bucket_of_each_table(spark, hospital_fo
     assert len(scanned) == 3 and len({bucket for _, bucket in scanned}) == 1
     assert len(list((tmp_path / "output").glob(f"*/000000001-*/{BUCKET}=*"))) == 2
     assert set(shared.glob("scratch-*")) == scratch
+
+
+@pytest.mark.parametrize("job", ["risk"])
+def test_a_backlog_makes_more_tasks_and_not_larger_ones(spark, ward_folder, tmp_path, configured, monkeypatch, job):
+    (start, sql), n_files = JOBS[job], spark.sparkContext.defaultParallelism + 1
+    for part in range(n_files):
+        deliver_part(ward_folder, tmp_path, part, n_files)
+    n_tasks, add = [], LiveTotals.add
+
+    def note_and_add(totals, batch, load_id):
+        n_tasks.append(batch.rdd.getNumPartitions())
+        return add(totals, batch, load_id)
+
+    monkeypatch.setattr(LiveTotals, "add", note_and_add)
+    with configured("spark.sql.files.maxPartitionBytes", "1m"):
+        result = start(Study.at(spark, str(tmp_path)), str(tmp_path / "output")).drained()
+    assert n_tasks == [2 * n_files]
+    assert_same_rows(result, run_sql(sql, ward_folder))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.errors import ChangedRules, ForeignCheckpoint
-from wardcast.session import cores
 from wardcast.sources.files import child, read_record, write_record
 from wardcast.sources.scratch import cached, short_lived_scratch
 
@@ -66,8 +65,8 @@ def deliver(changes: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFr
     def on_batch(arrived: DataFrame, number: int) -> None:
         if read_record(spark, owner_record) is None:
             write_record(spark, owner_record, read_record(spark, child(checkpoint, "metadata")))
-        # A batch is small, and would otherwise leave a file for each partition of the state.
-        with short_lived_scratch(spark), cached(arrived.coalesce(cores(spark))) as batch:
+        # A batch keeps its partitions, so that a backlog makes more tasks and not larger ones.
+        with short_lived_scratch(spark), cached(arrived) as batch:
             # State is saved only if the batch is computed in full, which a recognised load would skip.
             batch.write.format("noop").mode("append").save()
             apply(batch, f"batch_{number}")
