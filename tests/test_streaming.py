@@ -159,7 +159,7 @@ def test_a_batch_of_one_stay_touches_one_bucket_of_each_table(spark, hospital_fo
     assert set(shared.glob("scratch-*")) == scratch
 
 
-@pytest.mark.parametrize("job", ["risk"])
+@pytest.mark.parametrize("job", ["risk", "stats"])
 def test_a_backlog_makes_more_tasks_and_not_larger_ones(spark, ward_folder, tmp_path, configured, monkeypatch, job):
     (start, sql), n_files = JOBS[job], spark.sparkContext.defaultParallelism + 1
     for part in range(n_files):
