@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, rows_of, write_tables
 from tests.ward import PULSE, ward_tables
+from wardcast.models import shapley
 from wardcast.models.predictors import LinearPredictor, RiskModel, TreeEnsemble
 from wardcast.models.scoring import score
 from wardcast.models.shapley import linear_attributions, tree_attributions
@@ -160,3 +161,19 @@ def test_a_remainder_bar_appears_only_when_features_outnumber_bars(four_shares,
 def test_dependence_falls_back_along_each_list_and_skips_an_empty_one(four_shares):
     chosen = rows_of(explanations.dependence_table(four_shares), "list_number", "feature", "importance_rank")
     assert chosen == [(1, "sbp_last", 3), (3, "lactate_max", 2)]
+
+
+def test_a_large_batch_solves_each_leaf_per_pattern_and_not_per_stay(monkeypatch):
+    random = np.random.default_rng(11)
+    trees = TreeEnsemble.of("boosted", [random_tree(random, 5, 4) for _ in range(4)])
+    rows = random.choice([*trees.threshold[trees.feature >= 0], -9, 9], (2_500, 5))
+    n_solved, solve = [], shapley._leaf_shares
+
+    def note_and_solve(paths, follows, *quadrature):
+        n_solved.append(follows.shape[-1])
+        return solve(paths, follows, *quadrature)
+
+    monkeypatch.setattr(shapley, "_leaf_shares", note_and_solve)
+    looked_up = shapley._shapley_values(trees, rows)
+    assert max(n_solved) <= 2**4
+    assert np.allclose(looked_up[:500], shapley._shapley_values(trees, rows[:500]), rtol=0, atol=1e-13)
