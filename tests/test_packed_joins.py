@@ -5,6 +5,7 @@ import pytest
 from tests.support import assert_same_rows, executed_plan
 from wardcast.clinical import COMPOSITE
 from wardcast.models.learning import Examples, assign_splits, prepare_examples
+from wardcast.operators.cohort import static_attributes
 from wardcast.operators.features import assemble_blocks, pivot_signals
 from wardcast.plans.horizons import run_horizon_sensitivity
 from wardcast.plans.labelling import read_training_sets
@@ -50,3 +51,14 @@ def test_no_horizon_broadcasts_its_population(staged, monkeypatch):
     monkeypatch.setattr(Examples, "of", note_plan)
     run_horizon_sensitivity(staged)
     assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_patients_and_admissions_stay_off_the_driver_however_small_their_files(spark):
+    ids = spark.range(50_000)
+    cohort = materialize(ids.selectExpr("id AS stay_id", "id AS subject_id", "id AS hadm_id", "'a' AS first_careunit"))
+    patients = materialize(ids.selectExpr("2 * id AS subject_id", "'F' AS gender", "id % 90 AS anchor_age"))
+    admissions = materialize(ids.selectExpr("5 * id AS hadm_id", "'b' AS admission_type"))
+    described = static_attributes(cohort, patients, admissions)
+    assert "Broadcast" not in executed_plan(described)
+    known = cohort.where("stay_id % 10 = 0").selectExpr("stay_id", "stay_id div 2 % 90 AS age")
+    assert_same_rows(described.select("stay_id", "age"), known)
