@@ -3,12 +3,16 @@
 import numpy as np
 import pytest
 
-from tests.examples import INPUTS, examples_of
-from wardcast.models import boosting, forest, tree_table
+from tests.examples import INPUTS, N_TRAIN, examples_of
+from tests.support import count_jobs
+from wardcast.models import binning, boosting, forest, training_rows, tree_table
 from wardcast.models.binning import NO_SPLIT, Block
 from wardcast.models.learning import fit_predictors
 from wardcast.models.predictors import TreeEnsemble
-from wardcast.models.training_rows import Fit
+from wardcast.models.search import TUNING_FOLD
+from wardcast.models.training_rows import Fit, Holdout
+
+FOLDS = [Holdout(TUNING_FOLD, fold) for fold in (0, 1)]
 
 
 @pytest.mark.parametrize("n_stays", [1, 300, 40_000])
@@ -38,3 +42,37 @@ def test_a_shallow_forest_stays_in_memory_beside_a_deep_one_that_does_not(spark,
     shallow, deep = fit_predictors(examples, fits)
     assert (type(shallow), type(deep)) == (TreeEnsemble, tree_table.TreeTable)
     assert np.allclose(shallow.raw_output(INPUTS), alone.raw_output(INPUTS), rtol=0, atol=1e-14)
+
+
+def test_depth_adds_no_pass_where_each_fold_fills_one_block(spark, monkeypatch):
+    examples = examples_of(spark)
+    monkeypatch.setattr(training_rows, "ROWS_PER_PARTITION", N_TRAIN // 2)
+
+    def jobs_for(depth):
+        fits = [Fit(forest.Forest(4, depth, min_leaf=1), fold) for fold in FOLDS]
+        return count_jobs(spark, lambda: fit_predictors(examples, fits))
+
+    assert jobs_for(None) <= jobs_for(1) + 2
+
+
+def test_trees_are_the_same_from_lanes_of_one_block_and_from_several_blocks(spark, monkeypatch):
+    forests = forest.Forest(7, None, 2), forest.Forest(11, 3, 2), forest.Forest(2, None, N_TRAIN)
+    candidates = (*forests, *(boosting.Boosted(3, depth) for depth in (1, 2, 3, 4)))
+    examples, fits = examples_of(spark), [Fit(settings, fold) for settings in candidates for fold in FOLDS]
+    monkeypatch.setattr(binning, "cores", lambda _: 6)
+    monkeypatch.setattr(forest, "FOLLOWED_AT_ONCE", N_TRAIN)
+    in_lanes = fit_predictors(examples, fits)
+    monkeypatch.setattr(training_rows, "ROWS_PER_PARTITION", N_TRAIN // 4)
+    for one, several in zip(in_lanes, fit_predictors(examples, fits), strict=True):
+        np.testing.assert_equal(vars(one), vars(several))
+
+
+def test_a_forest_that_heads_beyond_the_bound_is_not_held_meanwhile(spark, monkeypatch):
+    leaf = [-1, 0, 0, 0, 1, 0.5]
+    stump, bare = np.array([[0, 0.5, 1, 2, 2, 0], leaf, leaf]), np.array([leaf])
+    monkeypatch.setattr(tree_table, "MAX_NODES", 5)
+    collector = tree_table.TreeCollector(spark, ["x"], n_trees=2)
+    for tree in (stump, bare):
+        collector.add(TreeEnsemble.of("forest", [tree]))
+        assert not collector._held
+    np.testing.assert_equal(vars(collector.trees()), vars(TreeEnsemble.of("forest", [stump, bare])))
