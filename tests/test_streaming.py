@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same_rows, at, data_folder, rows_of, run_sql
 from tests.ward import DOPAMINE, PULSE
 from wardcast.errors import ChangedRules, ForeignCheckpoint
+from wardcast.operators import readings
 from wardcast.plans.study import Study
 from wardcast.queries import features_sql, labels_sql, streams_sql
+from wardcast.session import shuffle_partitions
 from wardcast.settings import RiskBands, Windows
 from wardcast.sources.incremental import BUCKET, AppendTable
 from wardcast.sources.schemas import SCHEMAS
@@ -175,3 +178,23 @@ def test_a_backlog_makes_more_tasks_and_not_larger_ones(spark, ward_folder, tmp_
         result = start(Study.at(spark, str(tmp_path)), str(tmp_path / "output")).drained()
     assert n_tasks == [2 * n_files]
     assert_same_rows(result, run_sql(sql, ward_folder))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("job", ["risk", "stats"])
+def test_a_backlog_is_joined_in_more_tasks_than_the_session_has(spark, tmp_path, configured, monkeypatch, job):
+    (start, sql), origin = JOBS[job], data_folder("sf0.001")
+    rows_per_task, join = [], readings.join_unsorted
+
+    def join_and_note(*arguments):
+        joined = join(*arguments)
+        rows_per_task.extend(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
+        assert shuffle_partitions(spark) == 1
+        return joined
+
+    monkeypatch.setattr(readings, "join_unsorted", join_and_note)
+    monkeypatch.setattr("wardcast.streaming.live.ROWS_PER_PARTITION", 1_000)
+    with configured("spark.sql.shuffle.partitions", 1), configured("spark.sql.adaptive.enabled", "false"):
+        result = start(Study.at(spark, origin), str(tmp_path)).drained()
+    assert max(rows_per_task) < 2_000 < sum(rows_per_task)
+    assert_same_rows(result, run_sql(sql, origin))

@@ -10,6 +10,7 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from functools import reduce
 from typing import NamedTuple, Self
 
@@ -174,12 +175,17 @@ class KeyedTable(AppendTable):
         return self._overlay(self._layers(layout, range(layout.n_buckets)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The latest rows whose first key column has a value that ``wanted`` has in its column of that name."""
+        """The latest rows whose first key column has a value that ``wanted`` has in its column of that name.
+
+        They are read in the session of ``wanted``, so that what follows has shuffles that are sized for it.
+        """
         if not (layout := self.layout()).layers:
             return self._scan([])
         values = materialize(wanted.select(self.key[0]).distinct())
         buckets = {bucket for (bucket,) in values.selectExpr(self._bucket(layout)).distinct().collect()}
-        return self._overlay([layer.join(values, self.key[0], "left_semi") for layer in self._layers(layout, buckets)])
+        table = copy(self)
+        table.spark = wanted.sparkSession
+        return self._overlay([layer.join(values, self.key[0], "left_semi") for layer in table._layers(layout, buckets)])
 
     def superseded_folders(self) -> list[str]:
         """The folders all of whose buckets have been written again, for the site's retention job to expire."""

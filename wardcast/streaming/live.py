@@ -1,18 +1,24 @@
 """What all streaming jobs share: their pace, their checkpoint and exactly-once delivery of each batch."""
 
 import json
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.errors import ChangedRules, ForeignCheckpoint
+from wardcast.session import shuffle_partitions
 from wardcast.sources.files import child, read_record, write_record
 from wardcast.sources.scratch import cached, short_lived_scratch
 
 CHECKPOINT, OWNER_RECORD, RULES_RECORD = "_checkpoint", "_stream.json", "_rules.json"
 
+# The shuffles of a batch get a partition for every this many of its rows, if the session has fewer.
+ROWS_PER_PARTITION = 1_000_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -51,6 +57,17 @@ def keep_rules(spark: SparkSession, folder: str, **rules: object) -> None:
         raise ChangedRules(f"the tables in {folder} were filled with other {', '.join(changed)}; start in a new folder")
 
 
+@contextmanager
+def _shuffles_for(n_rows: int, of_stream: SparkSession) -> Iterator[None]:
+    """Size the shuffles within a block for ``n_rows``. A stream has a session of its own, so no other job sees it."""
+    usual = shuffle_partitions(of_stream)
+    of_stream.conf.set("spark.sql.shuffle.partitions", max(usual, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    try:
+        yield
+    finally:
+        of_stream.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def deliver(changes: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
     """Call ``apply`` with each batch of new or changed rows, and with a load id for the tables it writes.
 
@@ -65,11 +82,12 @@ def deliver(changes: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFr
     def on_batch(arrived: DataFrame, number: int) -> None:
         if read_record(spark, owner_record) is None:
             write_record(spark, owner_record, read_record(spark, child(checkpoint, "metadata")))
-        # A batch keeps its partitions, so that a backlog makes more tasks and not larger ones.
+        # A batch keeps its partitions and sizes its shuffles, so that a backlog makes more tasks and not larger ones.
         with short_lived_scratch(spark), cached(arrived) as batch:
             # State is saved only if the batch is computed in full, which a recognised load would skip.
-            batch.write.format("noop").mode("append").save()
-            apply(batch, f"batch_{number}")
+            n_rows = batch.count()
+            with _shuffles_for(n_rows, batch.sparkSession):
+                apply(batch, f"batch_{number}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
