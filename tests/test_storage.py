@@ -11,12 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, frame, rows_of
-from wardcast.errors import MissingStamp, MissingTable, SchemaMismatch, WardcastError, WindowMismatch
+from tests.support import assert_same_rows, at, count_jobs, frame, rows_of
+from wardcast.errors import MissingStamp, MissingTable, SchemaMismatch, SizeBoundExceeded, WardcastError, WindowMismatch
 from wardcast.operators.features import predictor_names
 from wardcast.operators.profile import column_profile
 from wardcast.sources import files, scratch
-from wardcast.sources.delimited import land_downloads, publish_report, read_download, write_csv
+from wardcast.sources.delimited import MAX_HEADERS, land_downloads, publish_report, read_download, write_csv
 from wardcast.sources.incremental import AppendTable, KeyedTable
 from wardcast.sources.tables import SourceTables
 
@@ -163,6 +163,37 @@ def test_one_file_without_a_column_rejects_the_download(spark, tmp_path, missing
         read_download(spark, str(tmp_path), PATIENTS)
 
 
+def test_the_headers_of_a_download_are_found_without_scanning_its_rows(spark, tmp_path):
+    patients = spark.range(0, 9_000, 1, 3).selectExpr("id AS subject_id", "'F' AS gender", "id % 90 AS anchor_age")
+    write_csv(patients, location := str(tmp_path / "patients.csv.gz"))
+    assert count_jobs(spark, lambda: read_download(spark, location, PATIENTS)) == 0
+    assert_same_rows(read_download(spark, location, PATIENTS), patients)
+
+
+def test_empty_files_long_headers_null_ids_and_repeats_load(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "_notes.txt").write_text("not a part of the table")
+    (tmp_path / "only header.csv").write_text("subject_id,gender,anchor_age")
+    header = f"x{'é' * 9_000},subject_id,gender,anchor_age"
+    (tmp_path / "50%+.csv").write_bytes(f"{header}\nx,1,M,70\nx,1,M,70\nx,,,5\n".encode())
+    assert rows_of(read_download(spark, str(tmp_path), PATIENTS)) == [(None, None, 5), (1, "M", 70), (1, "M", 70)]
+
+
+@pytest.mark.parametrize("text", ["", "\nsubject_id,gender,anchor_age\n"])
+def test_a_download_that_does_not_begin_with_a_header_is_rejected(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(SchemaMismatch, match=r"a\.csv lacks .* subject_id"):
+        read_download(spark, str(tmp_path / "a.csv"), PATIENTS)
+
+
+def test_a_download_with_too_many_different_headers_is_rejected(spark, tmp_path):
+    for number in range(MAX_HEADERS + 1):
+        (tmp_path / f"{number}.csv").write_text(f"subject_id,gender,anchor_age,extra_{number}\n")
+    with pytest.raises(SizeBoundExceeded, match="different headers"):
+        read_download(spark, str(tmp_path), PATIENTS)
+
+
 @pytest.mark.parametrize("line", ["1,M,old", "1.5,M,70", "9223372036854775808,M,70", "1,M"])
 def test_a_value_that_does_not_fit_fails_the_load(spark, tmp_path, line):
     (tmp_path / "a.csv").write_text(f"subject_id,gender,anchor_age\n{line}\n")

csv_source_load: read only the first line of a file for its header

Symptom: Every CSV download was read twice, once for the headers of its files and once to load it.
Evidence: On 13.9 million source rows, the text scan for headers decompressed every line and took 40 of the 81 stages.
Fix: Open each file just for its first line, several at a time. Mixed headers, empty files and missing columns are handled as before.
Effect: at 1 GB of input CPU 1688 -> 1465 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.67 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7979 -> 7436 s, shuffle 3.54 -> 3.54 GB, spill 1.13 -> 1.13 GB, read 32.46 -> 21.99 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 884 -> 885 MB; with hot keys, at 1 GB of input CPU 1750 -> 1389 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 3.87 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 VERSIONS = "_versions"
+CHUNK_BYTES = 4096
 
 
 def child(folder: str, *names: str) -> str:
@@ -48,6 +49,21 @@ def bytes_in(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def first_line(spark: SparkSession, location: str) -> str | None:
+    """The text before a file's first line feed, decompressed as Spark's readers would; None if it holds no text."""
+    _, path = _resolve(spark, location)
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    stream = codecs.createInputStream(spark._jsparkSession.sessionState().newHadoopConf(), path)
+    try:
+        chunks = [stream.readNBytes(CHUNK_BYTES)]
+        while chunks[-1] and b"\n" not in chunks[-1]:
+            chunks.append(stream.readNBytes(CHUNK_BYTES))
+    finally:
+        stream.close()
+    text = b"".join(chunks).decode("utf-8-sig", "replace")
+    return text.partition("\n")[0] if text else None
+
+
 def write_record(spark: SparkSession, location: str, record: dict) -> None:
     """Write ``record`` as one JSON file."""
     system, path = _resolve(spark, location)
